@@ -82,8 +82,9 @@ def index_books(
     enriched = embed(books, "description", encoder).withColumns({"doc_uuid": stable_uuid(*BOOK_KEY), "stage": F.lit(stage)})
 
     def store(batch: Batch) -> None:
-        topic.publish(encode_messages(batch.rows, "doc_uuid"), "seq", batch.token)
-        collection.upsert(batch.rows, batch.token)
+        documents = batch.keep(batch.rows)
+        topic.publish(encode_messages(documents, "doc_uuid"), "seq", batch.token)
+        collection.upsert(documents, batch.token)
 
     run_stream(enriched, store, f"{output}/checkpoint-{collection.generation}", options)
     return collection.read()

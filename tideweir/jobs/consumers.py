@@ -59,7 +59,7 @@ def track_progress(
         first_rows = first_deliveries(batch).withColumns({"messages": F.lit(1), "redelivered": F.lit(-1)})
         offsets = dict.fromkeys(["first_offset", "last_offset"], F.col("msg_offset"))
         before = progress.notes(before=batch.token).get("processed", 0)
-        processed = before + batch.size
+        processed = before + batch.rows.count()
         progress.merge(add_up(every_row.unionByName(first_rows).withColumns(offsets)), add_up, batch.token, {"processed": processed})
         if before < milestone <= processed:
             log.info("reached %d processed records; now at %d", milestone, processed)

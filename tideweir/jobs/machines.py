@@ -82,10 +82,13 @@ def downsample_to_points(
     means = downsample(identified(_stream(spark, source, options), [field], lateness), "machine_id", field, window)
 
     def store(batch: Batch) -> None:
-        topic.publish(encode_messages(batch.rows, "machine_id"), ["time", "machine_id"], batch.token)
-        points.write_points(to_points(batch.rows, measurement, ["machine_id"], [field]), [field], batch.token)
+        closed = batch.keep(batch.rows)
+        if closed.count():
+            topic.publish(encode_messages(closed, "machine_id"), ["time", "machine_id"], batch.token)
+            points.write_points(to_points(closed, measurement, ["machine_id"], [field]), [field], batch.token)
 
-    run_stream(means.where(F.col(field).isNotNull()).drop("readings"), store, f"{output}/checkpoint", options)
+    measured = means.where(F.col(field).isNotNull()).drop("readings")
+    run_stream(measured, store, f"{output}/checkpoint", options, has_state=True)
     return points.read_points()
 
 

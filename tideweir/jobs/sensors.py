@@ -55,6 +55,6 @@ def export_samples(
     """Hand every sample to ``writer`` in chunks. A batch in which it fails is tried again after a pause."""
 
     def hand_over(batch: Batch) -> None:
-        write_with(batch.rows, writer, "seq", batch.token, chunk_rows, batch.size)
+        write_with(batch.rows, writer, "seq", batch.token, chunk_rows)
 
     run_stream(stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch), hand_over, f"{output}/checkpoint", options)

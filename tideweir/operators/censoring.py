@@ -25,6 +25,9 @@ MAX_INLINE_TERMS = 5_000
 # back over whole code points rather than halves of surrogate pairs.
 _WORD_CHARACTERS = "\\p{L}\\p{N}_\U00010000"
 _WORD_CHARACTER = f"[{_WORD_CHARACTERS}]"
+# Dotted I, theta symbol, capital sharp s, and the ohm, kelvin and angstrom signs: second capitals of letters
+# whose upper case is another character.
+_SPARE_CAPITALS, _THEIR_SMALL_LETTERS = "\u0130\u03f4\u1e9e\u2126\u212a\u212b", "iθßωkå"
 _ALWAYS = ""
 _RULES_TYPE = "array<struct<position: bigint, pattern: string, mask: string>>"
 
@@ -63,7 +66,7 @@ def _anchors(text: Column) -> Column:
 
     The last entry stands for the terms that have no word and so are tried on every text.
     """
-    folded = F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))))
+    folded = F.upper(F.translate(text, _SPARE_CAPITALS, _THEIR_SMALL_LETTERS))
     return F.array_append(F.regexp_extract_all(folded, F.lit(f"{_WORD_CHARACTER}+"), 0), _ALWAYS)
 
 
@@ -71,7 +74,9 @@ def _rules(terms: DataFrame) -> DataFrame:
     term = F.col("term")
     left = F.when(term.rlike(rf"\A{_WORD_CHARACTER}"), "(?<!").otherwise("(?<=")
     right = F.when(term.rlike(rf"{_WORD_CHARACTER}\z"), "(?!").otherwise("(?=")
-    literal = F.regexp_replace(term, f"[^{_WORD_CHARACTERS}]", r"\\$0")
+    escaped = F.regexp_replace(term, f"[^{_WORD_CHARACTERS}]", r"\\$0")
+    # Java does not know the capital of a lone sharp s.
+    literal = F.replace(escaped, F.lit("ß"), F.lit("[ßẞ]"))
     pattern = F.format_string(f"(?iu)%s{_WORD_CHARACTER})%s%s{_WORD_CHARACTER})", left, literal, right)
     rule = F.struct("position", pattern.alias("pattern"), F.repeat(F.lit("*"), F.length(term)).alias("mask"))
     return terms.where(term != "").select(_anchors(term)[0].alias("anchor"), rule.alias("rule"))

@@ -71,9 +71,8 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     def tiled(side: str, other: str) -> DataFrame:
         # The grids have one row per cell, and callers bound the number of cells.
         return sides[side].join(F.broadcast(grids), "cell").select(
-            "id",
-            "vector",
-            "cell",
+            # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
+            *[F.col(name).alias(name) for name in ("id", "vector", "cell")],
             F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part"),
             F.explode(_below(F.col(f"{other}_parts"))).alias(f"{other}_part"),
         )

@@ -27,13 +27,14 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from tideweir.functions.columns import ColumnOrName, Names, as_column, as_names
 from tideweir.operators.keyed import lookup
-from tideweir.session import cached, shuffle_partitions
+from tideweir.session import cached, estimated_bytes, shuffle_partitions
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tideweir.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_CUTS = 65_536
 
+_BYTES_PER_PLACE = 16
 _SAMPLES_PER_SLICE = 24
 _SLICES_PER_TASK = 4
 _KEY_HASH = "key_hash"
@@ -149,7 +150,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Names, order: Names, *, like: DataFrame | None = None) -> Timeline:
-        """Plan the slices of ``rows``, which takes one pass over their key and order columns.
+        """Plan the slices of ``rows``, in one pass over their key and order columns unless they are plainly few.
 
         ``key`` may be empty, for one order over the whole table, and may hold nulls. The ``order``
         columns should tell the rows of a key apart. Where ``rows`` is costly to compute, ``like``
@@ -212,6 +213,8 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     """The sorted places at which a new slice starts: one per full share of a key's sampled rows."""
     spark = places.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if estimated_bytes(places) <= slice_rows * _BYTES_PER_PLACE:
+        return []
     share = min(_SAMPLES_PER_SLICE, slice_rows)
     most_cuts = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
     with cached(places.sample(share / slice_rows, seed=0)) as sample:

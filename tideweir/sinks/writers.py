@@ -23,17 +23,14 @@ CHUNK_ROWS = 1_000
 _CHUNKS_PER_TASK = 32
 
 
-def write_with(
-    rows: DataFrame, writer: Writer, order: Names, token: str, chunk_rows: int = CHUNK_ROWS, size: int | None = None
-) -> None:
+def write_with(rows: DataFrame, writer: Writer, order: Names, token: str, chunk_rows: int = CHUNK_ROWS) -> None:
     """Call ``writer`` with every row once, in chunks of at most ``chunk_rows``.
 
     A chunk's id and content depend only on ``token`` and on the rows, told apart by ``order``. So
-    whether a task or the whole batch is repeated, the writer sees the same chunks again. ``size``
-    saves a count if the number of rows is known.
+    whether a task or the whole batch is repeated, the writer sees the same chunks again.
     """
     order = as_names(order)
-    tasks = max(1, math.ceil((rows.count() if size is None else size) / (chunk_rows * _CHUNKS_PER_TASK)))
+    tasks = max(1, math.ceil(rows.count() / (chunk_rows * _CHUNKS_PER_TASK)))
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()

@@ -46,7 +46,6 @@ class Batch:
     """One micro-batch. Its ``token`` is the same when the batch is replayed, and differs otherwise."""
 
     rows: DataFrame
-    size: int
     token: str
     checkpoint: str
     _caches: ExitStack = field(repr=False)
@@ -67,28 +66,28 @@ Handler = Callable[[Batch], None]
 
 
 def start_stream(
-    stream: DataFrame, handle: Handler, checkpoint: str, every: timedelta | None = None, output_mode: str = "append"
+    stream: DataFrame, handle: Handler, checkpoint: str, every: timedelta | None = None, *, has_state: bool = False
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch.
 
-    Empty batches are skipped, except the very first, which lets the handler create its outputs.
+    Empty batches are skipped, except the very first, which lets the handler create its outputs. If the
+    stream ``has_state`` in Spark's state store, none is skipped, and the handler must compute each in full.
     """
     stream_id = _stream_id(Location(stream.sparkSession, checkpoint))
     states: dict[str, KeyedTable] = {}
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with ExitStack() as caches:
-            size = caches.enter_context(cached(rows)).count()
-            if size or number == 0:
-                handle(Batch(rows, size, f"{stream_id}-{number}", checkpoint, caches, states))
+        if number == 0 or has_state or not rows.isEmpty():
+            with ExitStack() as caches:
+                handle(Batch(rows, f"{stream_id}-{number}", checkpoint, caches, states))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(on_batch)
     return writer.start(checkpointLocation=checkpoint)
 
 
 def run_stream(
-    stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE, output_mode: str = "append"
+    stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE, *, has_state: bool = False
 ) -> None:
     """Run `start_stream` to its end. Another run with the same checkpoint takes only new input."""
     failures = 0
@@ -99,7 +98,7 @@ def run_stream(
         failures = 0
 
     while True:
-        query = start_stream(stream, handle_and_reset, checkpoint, options.every, output_mode)
+        query = start_stream(stream, handle_and_reset, checkpoint, options.every, has_state=has_state)
         try:
             query.awaitTermination()
             return
@@ -121,7 +120,7 @@ def fan_out(outputs: Mapping[AppendTable, Callable[[DataFrame], DataFrame]]) ->
 
     def write_all(batch: Batch) -> None:
         for table, transform in outputs.items():
-            table.append(transform(batch.rows), batch.token)
+            table.append(transform(batch.keep(batch.rows)), batch.token)
 
     return write_all
 
