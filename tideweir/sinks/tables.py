@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +60,7 @@ class _Table:
         self._partition_by = as_names(partition_by)
         self._compression = compression
         self._schema: StructType | None = None
+        self._listing: dict[str, Commit] | None = None
         if isinstance(schema, Mapping):
             schema = ", ".join(f"`{name}` {type_name}" for name, type_name in schema.items())
         if schema is not None:
@@ -98,15 +98,17 @@ class _Table:
             raise ValueError(f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
         self._schema = schema.toNullable()
 
-    @cached_property
+    @property
     def _known(self) -> dict[str, Commit]:
         """The commits by token, oldest first. The only writer need not list them for every batch."""
-        commits = [Commit.parse(name) for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
-        return {commit.token: commit for commit in commits}
+        if self._listing is None:
+            commits = [Commit.parse(name) for name in self.folder.names() if name.startswith(f"{COMMIT}=")]
+            self._listing = {commit.token: commit for commit in commits}
+        return self._listing
 
     def _commits(self, before: str | None = None) -> list[Commit]:
         """The commits as they are now, for readers, less the one under the token ``before``."""
-        self.__dict__.pop("_known", None)
+        self._listing = None
         return [commit for commit in self._known.values() if commit.token != before]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -130,8 +132,10 @@ class _Table:
             (draft / _NOTES_FILE).write_json(notes)
         latest = next(reversed(self._known.values()), None)
         commit = Commit(latest.number + 1 if latest else 0, kind, token or uuid.uuid4().hex)
+        # A rename can fail after it has taken effect, so the listing is trusted again only on success.
+        known, self._listing = self._known, None
         draft.rename_to(self.folder / commit.folder_name)
-        self._known[commit.token] = commit
+        self._listing = known | {commit.token: commit}
         return commit
 
     def _conform(self, rows: DataFrame) -> DataFrame:
