@@ -4,7 +4,7 @@ import random
 from copy import deepcopy
 from datetime import datetime, timedelta
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -88,7 +88,7 @@ def test_merged_peak_states_equal_the_state_of_the_whole_stream(frames, data):
 
     def state_after(part):
         state = deepcopy(function.initial)
-        function.process(pd.DataFrame([(hour * HOUR, count) for hour, count in part], columns=["ts_ns", "vehicles"]), state)
+        function.process(pa.RecordBatch.from_pylist([{"ts_ns": hour * HOUR, "vehicles": count} for hour, count in part]), state)
         return state
 
     cut, whole = data.draw(st.integers(1, len(frames) - 1)), state_after(frames)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, column, frame_of, grouped, physical_plan, pick, rows_of
 from tideweir.operators.messages import decode_records, encode_messages
-from tideweir.operators.points import to_points
 from tideweir.sinks.alerts import Webhook, deliver_alerts
 from tideweir.sinks.collection import VectorCollection
 from tideweir.sinks.points import PointTable
@@ -114,7 +113,7 @@ def test_points_merge_field_by_field_across_writes(spark, tmp_path):
 
     def write(measurement, fields, *readings):
         rows = frame_of(spark, readings).withColumn("time", F.timestamp_seconds(F.lit(0)))
-        table.write_points(to_points(rows, measurement, ["site", "absent"], fields, seq="seq"), fields)
+        table.write_points(rows, measurement, ["site", "absent"], fields)
 
     write("m", ["a", "b"], {"seq": 1, "site": "x", "a": 1, "b": 1}, {"seq": 9, "site": "x", "a": 9, "b": None})
     for measurement in ("m", "m", "other"):

@@ -53,5 +53,8 @@ def document_key(number: ColumnOrName) -> Column:
 
 def stable_uuid(*parts: ColumnOrName) -> Column:
     """A name-based (version 3) UUID of ``parts``, so that a retried task repeats the same ids."""
-    digest = F.md5(json_record(*[as_column(part).alias(str(place)) for place, part in enumerate(parts)]))
-    return F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    text = F.md5(json_record(*[as_column(part).alias(str(place)) for place, part in enumerate(parts)]))
+    # From the right, insert the dashes and overwrite the digits that hold the variant and the version.
+    for place, mark in ((21, "-"), (17, "-8"), (13, "-3"), (9, "-")):
+        text = F.overlay(text, F.lit(mark), place, len(mark) - 1)
+    return text

@@ -44,10 +44,14 @@ def last_boundary(moment: datetime, every: timedelta) -> datetime:
     return EPOCH + (in_utc(moment) - EPOCH) // every * every
 
 
-def parse_iso(text: ColumnOrName, *, needs_fraction: bool = False) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits; null for any other or unreal time."""
+def parse_iso(text: ColumnOrName, *, needs_fraction: bool = False, digits: int = 6) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits, of which the first ``digits`` count.
+
+    Any other text, and a time that does not exist, gives null.
+    """
     shape = _ISO_SECONDS_SHAPE + (r"\.\d{1,6}\z" if needs_fraction else r"(?:\.\d{1,6})?\z")
-    return F.when(as_column(text).rlike(shape), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    counted = F.substring(text, 1, len("yyyy-MM-ddTHH:mm:ss.") + digits)
+    return F.when(as_column(text).rlike(shape), F.concat(counted, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_time(text: ColumnOrName, layout: str) -> Column:

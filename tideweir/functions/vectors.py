@@ -27,7 +27,10 @@ def unit_vector(vector: ColumnOrName) -> Column:
 
 def has_direction(vector: ColumnOrName, dimension: int) -> Column:
     """Whether a cosine is defined: exactly ``dimension`` finite entries, not all 0. Never null."""
-    return F.coalesce((F.size(vector) == dimension) & (finite(norm(vector)) > 0), F.lit(False))
+    # The search for NaN gives null, not false, if an entry is null. None of this needs an interpreted lambda.
+    all_numbers = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.coalesce((F.size(vector) == dimension) & all_numbers & (finite(largest) > 0), F.lit(False))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -14,7 +14,6 @@ from tideweir.functions.times import DAY, HOUR, MINUTE, last_boundary, window_en
 from tideweir.operators.downsampling import coarsen_totals, downsample, window_totals, with_event_time
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import decode_records, encode_messages, header, message_key
-from tideweir.operators.points import to_points
 from tideweir.operators.shaping import merge_topics
 from tideweir.session import cached
 from tideweir.sinks.points import PointTable
@@ -57,7 +56,7 @@ def poll_measurement(
     due = scan_between(readings, start, end).withColumn("poll_time", window_end("event_time", every))
     if not due.isEmpty():
         messages = encode_messages(due, "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
-        topic.publish(messages, ["event_time", "seq"], last_poll=end.isoformat())
+        topic.publish(messages, "seq", last_poll=end.isoformat())
     published = decode_records(topic.read(), due.schema)
     return published.select(*due.columns, message_key().alias("message_key"), header("uuid").alias("uuid"))
 
@@ -85,7 +84,7 @@ def downsample_to_points(
         closed = batch.keep(batch.rows)
         if closed.count():
             topic.publish(encode_messages(closed, "machine_id"), ["time", "machine_id"], batch.token)
-            points.write_points(to_points(closed, measurement, ["machine_id"], [field]), [field], batch.token)
+            points.write_points(closed, measurement, ["machine_id"], [field], batch.token)
 
     measured = means.where(F.col(field).isNotNull()).drop("readings")
     run_stream(measured, store, f"{output}/checkpoint", options, has_state=True)
@@ -132,11 +131,13 @@ def downsample_strictly(
     windows, drops = AppendTable(spark, f"{output}/windows"), AppendTable(spark, f"{output}/dropped")
 
     def close_windows(batch: Batch) -> None:
-        closed, dropped = stateful.downsample_strictly(batch, batch.rows, "machine_id", "seq", field, window)
+        readings = identified(batch.rows, [field])
+        closed, dropped = stateful.downsample_strictly(batch, readings, "machine_id", "seq", field, window)
         windows.append(closed, batch.token)
         drops.append(dropped, batch.token)
 
-    run_stream(identified(_stream(spark, source, options), [field]), close_windows, f"{output}/checkpoint", options)
+    needed = _stream(spark, source, options).select("machine_id", "seq", "time_recorded", field)
+    run_stream(needed, close_windows, f"{output}/checkpoint", options)
     return windows.read()
 
 
@@ -163,7 +164,7 @@ def store_points(
     """Store readings in the table ``points``, merging those that agree in tags and time."""
     points = PointTable(spark, f"{output}/points")
     readings = with_event_time(read_parquet(spark, source, MACHINE_READINGS))
-    points.write_points(to_points(readings, measurement, tags, fields, "event_time", "seq"), fields)
+    points.write_points(readings.withColumnRenamed("event_time", "time"), measurement, tags, fields)
     return points.read_points()
 
 
@@ -184,8 +185,8 @@ def store_rollup_tiers(
                 raise ValueError(f"the tier {name!r} is not a multiple of the one below it")
             below, length = coarsen_totals(caches.enter_context(cached(below)), "machine_id", longer), longer
             totals[name] = below
-        rows, fields = _with_mean(merge_topics(totals, "tier"), field), ["readings", field]
-        points.write_points(to_points(rows, F.concat(F.lit(f"{field}_"), "tier"), ["machine_id", "tier"], fields), fields)
+        means = _with_mean(merge_topics(totals, "tier"), field)
+        points.write_points(means, F.concat(F.lit(f"{field}_"), "tier"), ["machine_id", "tier"], ["readings", field])
     return points.read_points()
 
 

@@ -14,6 +14,7 @@ from tideweir.functions.columns import once
 from tideweir.functions.text import has_words, word_buckets
 from tideweir.functions.vectors import flatten_lists, from_matrix, has_direction
 from tideweir.operators.search import TOP_K, similarity_search
+from tideweir.session import spread
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ DEFAULT_ENCODER = hashing_encoder()
 def embed(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER, into: str = "embeddings") -> DataFrame:
     """The rows whose text holds a letter or digit, with the vector of the whole text."""
     vector = encoder.encode(F.col(text)).cast("array<float>")
-    return rows.where(has_words(text)).withColumn(into, once(vector))
+    return spread(rows.where(has_words(text))).withColumn(into, once(vector))
 
 
 def search_texts(documents: DataFrame, queries: DataFrame, encoder: Encoder = DEFAULT_ENCODER, k: int = TOP_K) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names, as_names, once
-from tideweir.functions.times import MILLISECOND, MINUTE, micros, parse_iso, to_epoch, window_end, window_start
+from tideweir.functions.times import MINUTE, micros, parse_iso, to_epoch, window_end
 from tideweir.operators.timeline import Timeline, running_max
 
 
@@ -17,7 +17,7 @@ def with_event_time(readings: DataFrame, text: str = "time_recorded", lateness:
 
     On a stream, ``lateness`` sets the watermark that closes windows.
     """
-    event_time = window_start(parse_iso(text, needs_fraction=True), MILLISECOND)
+    event_time = parse_iso(text, needs_fraction=True, digits=3)
     timed = readings.withColumn("event_time", once(event_time)).where("event_time IS NOT NULL").drop(text)
     return timed if lateness is None else timed.withWatermark("event_time", f"{micros(lateness)} microseconds")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from copy import deepcopy
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -26,16 +26,17 @@ from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.timeline import SLICE, Timeline
 
 State = dict[str, Any]
+Columns = Mapping[str, Any] | pa.RecordBatch | pd.DataFrame
 
 
 @dataclass(frozen=True)
 class KeyedFunction:
     """A function over the rows of one key, and the state that it keeps for that key.
 
-    ``process(frame, state)`` is called with consecutive runs of a key's rows. It changes ``state``, a
-    dict with the fields of ``state_schema`` that starts as a copy of ``initial``, and returns a
-    frame with any number of rows of ``result_schema``. Its results must not depend on where the runs
-    are cut.
+    ``process(rows, state)`` is called with consecutive runs of a key's rows, as Arrow record batches. It
+    changes ``state``, a dict with the fields of ``state_schema`` that starts as a copy of ``initial``. It
+    returns any number of rows with the columns of ``result_schema``: a dict of arrays, a record batch or
+    a pandas frame. Its results must not depend on where the runs are cut.
 
     Without ``merge``, one task streams through all rows of a key. ``merge(earlier, later)`` returns
     the state after two consecutive stretches of rows, each processed from ``initial``. With it, the
@@ -43,7 +44,7 @@ class KeyedFunction:
     the merged state of the slices before it.
     """
 
-    process: Callable[[pd.DataFrame, State], pd.DataFrame]
+    process: Callable[[pa.RecordBatch, State], Columns]
     result_schema: Schema
     state_schema: Schema
     initial: State
@@ -117,12 +118,8 @@ def _fold_slices(
                 name = run["_group"][:1]
                 if run["_state"][0].is_valid:
                     state, run = run["_state"][0].as_py(maps_as_pydicts="strict"), run[1:]
-                if not len(run):
-                    continue
-                emitted = function.process(run.select(columns).to_pandas(integer_object_nulls=True), state)
-                if len(emitted):
-                    results = pa.RecordBatch.from_pandas(emitted, arrow_result, preserve_index=False)
-                    blanks = [pa.nulls(len(emitted), field.type) for field in list(arrow_schema)[1:]]
+                if len(run) and len(results := _as_batch(function.process(run.select(columns), state), arrow_result)):
+                    blanks = [pa.nulls(len(results), field.type) for field in list(arrow_schema)[1:]]
                     yield pa.record_batch([results.to_struct_array(), *blanks], arrow_schema)
             outcome = {"_group": name[0].as_py(), "_state": state}
             yield pa.RecordBatch.from_pylist([outcome], arrow_schema)
@@ -136,6 +133,10 @@ def _fold_slices(
     )
 
 
+def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
+
+
 def _runs_of_equal(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut batches wherever ``column`` changes, giving each piece with its value."""
     for batch in filter(len, batches):
@@ -161,14 +162,14 @@ def _states_before(summaries: DataFrame, key: list[str], function: KeyedFunction
 
 def _apply_with_state_store(rows: DataFrame, key: list[str], order: list[str], function: KeyedFunction) -> DataFrame:
     result_type, state_type = as_schema(function.result_schema), as_schema(function.state_schema)
-    fields = state_type.fieldNames()
+    fields, arrow_rows, arrow_result = state_type.names, to_arrow_schema(rows.schema), to_arrow_schema(result_type)
 
     def advance(_: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         state = dict(zip(fields, stored.get, strict=True)) if stored.exists else deepcopy(function.initial)
-        emitted = function.process(pd.concat(frames).sort_values(order, ignore_index=True), state)
+        run = pa.RecordBatch.from_pandas(pd.concat(frames).sort_values(order), arrow_rows, preserve_index=False)
+        results = _as_batch(function.process(run, state), arrow_result)
         stored.update(tuple(state[field] for field in fields))
-        if len(emitted):
-            yield emitted[result_type.fieldNames()]
+        yield results.to_pandas(integer_object_nulls=True)
 
     return rows.groupBy(*key).applyInPandasWithState(
         advance, result_type, state_type, "append", GroupStateTimeout.NoTimeout

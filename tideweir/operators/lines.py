@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import Names, as_names, once
+from tideweir.functions.columns import Names, as_names, let, once
 from tideweir.functions.csv_fields import parse_decimal, parse_integer, split_csv
 from tideweir.functions.json_values import json_is_missing, json_object, json_typed
 
@@ -20,18 +20,20 @@ def parse_json_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     A line is good, with a null problem, if it is one JSON object in which each of those keys is
     absent, null or of its column's kind. Other keys and the order of keys do not matter.
     """
-    body = F.col("_body")
-    values = [json_typed(body[key], type_name).alias(key) for key, type_name in types.items()]
-    mismatches = [
-        F.when(F.col(key).isNull() & ~json_is_missing(body[key]), f"{key} is not a valid {type_name}")
-        for key, type_name in types.items()
-    ]
-    return (
-        lines.withColumn("_body", once(json_object("line_text", types)))
-        .select("*", F.inline(F.array(F.struct(*values))))
-        .withColumn("problem", F.coalesce(F.when(body.isNull(), "not one JSON object"), *mismatches))
-        .drop("_body")
-    )
+
+    def checked(body: Column, values: Column) -> Column:
+        mismatches = [
+            F.when(values[key].isNull() & ~json_is_missing(body[key]), f"{key} is not a valid {type_name}")
+            for key, type_name in types.items()
+        ]
+        return values.withField("problem", F.coalesce(F.when(body.isNull(), "not one JSON object"), *mismatches))
+
+    def typed(body: Column) -> Column:
+        values = F.struct(*[json_typed(body[key], type_name).alias(key) for key, type_name in types.items()])
+        return let(values, lambda bound: checked(body, bound))
+
+    # As separate columns, a wide record compiles into one method that is too long for the JVM to optimize.
+    return lines.select("*", F.inline(F.array(let(json_object("line_text", types), typed))))
 
 
 def parse_csv_lines(lines: DataFrame, header: str, parsers: Mapping[str, FieldParser]) -> DataFrame:

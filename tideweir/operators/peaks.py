@@ -6,7 +6,7 @@ from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from tideweir.functions.times import DAY, nanos
 from tideweir.operators.keyed_functions import KeyedFunction, State
@@ -23,13 +23,14 @@ def peak_changes(span: timedelta = DAY) -> KeyedFunction:
     """
     span_ns = nanos(span)
 
-    def process(frames: pd.DataFrame, state: State) -> pd.DataFrame:
+    def process(frames: pa.RecordBatch, state: State) -> pa.RecordBatch:
         maxima = [state["counts"][0] if state["counts"] else 0.0]
-        for time, count in zip(frames["ts_ns"].tolist(), frames["vehicles"].tolist(), strict=True):
+        times, counts = (frames[name].to_numpy().tolist() for name in ("ts_ns", "vehicles"))
+        for time, count in zip(times, counts, strict=True):
             _admit(state["times"], state["counts"], time, count, span_ns)
             maxima.append(state["counts"][0])
         changed = np.flatnonzero(np.diff(maxima))
-        return frames.iloc[changed].assign(max_vehicles=np.take(maxima, changed + 1))
+        return frames.take(changed).append_column("max_vehicles", np.take(maxima, changed + 1))
 
     def merge(earlier: State, later: State) -> State:
         for time, count in zip(later["times"], later["counts"], strict=True):

@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import ColumnOrName, as_column, once
+from tideweir.functions.columns import once
 from tideweir.functions.json_values import json_integer, json_list, json_member, json_string
-from tideweir.functions.times import MILLISECOND, window_start
 from tideweir.operators.messages import with_json_body
 
 
@@ -34,55 +33,30 @@ def flatten_readings(messages: DataFrame, tags: Mapping[str, str], fields: Mappi
     )
 
 
-def to_points(
-    rows: DataFrame,
-    measurement: str | Column,
-    tags: Sequence[str],
-    fields: Sequence[str],
-    time: ColumnOrName = "time",
-    seq: ColumnOrName | None = None,
-) -> DataFrame:
-    """Split rows into points with millisecond times.
+def to_points(rows: DataFrame, tags: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Fold the named columns into the maps ``tags`` and ``fields``. Null and absent ones are left out."""
 
-    Tags and fields that are null, or that ``rows`` lacks, are left out, and so is a row without any
-    field. ``seq`` decides between readings of the same point; see `merge_points`.
-    """
+    def present(names: Sequence[str]) -> dict[str, Column]:
+        return {name: F.col(name) for name in sorted(names) if name in rows.columns}
 
-    def present(names: Sequence[str], type_name: str) -> Column:
-        values = {name: F.col(name).cast(type_name) for name in sorted(names) if name in rows.columns}
-        return _map_without_nulls(values, type_name)
+    maps = {"tags": sparse_map(present(tags), "string"), "fields": sparse_map(present(fields), "double")}
+    return rows.withColumns(maps).drop(*tags, *fields)
 
-    points = rows.select(
-        (F.lit(0) if seq is None else as_column(seq)).cast("long").alias("seq"),
-        F.lit(measurement).alias("measurement"),
-        window_start(time, MILLISECOND).alias("time"),
-        present(tags, "string").alias("tags"),
-        once(present(fields, "double")).alias("fields"),
-    )
-    return points.where(F.size("fields") > 0).withColumn(
-        "field_seqs", F.transform_values("fields", lambda _, __: F.col("seq"))
-    )
 
+def merge_readings(readings: DataFrame, identity: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    """Merge the readings that agree in the ``identity`` columns, field by field.
 
-def merge_points(points: DataFrame, fields: Sequence[str], tie_break: str | None = None) -> DataFrame:
-    """Merge points that agree in every column but ``seq`` and their fields.
-
-    Each field comes from the point with the greatest ``seq`` that has it, then with the greatest
-    ``tie_break``. ``field_seqs`` remembers that ``seq``, so merged points can be merged again.
+    ``ranks`` names the fields and tells how new each one's value is. A field takes its non-null value
+    of the greatest rank, which is returned as ``<field>_rank``. ``seq`` becomes the greatest of all.
     """
-    values, seqs = {}, {}
-    for name in sorted(fields):
-        seq = F.col("field_seqs")[name]
-        rank = seq if tie_break is None else F.when(seq.isNotNull(), F.struct(seq, tie_break))
-        values[name], seqs[name] = F.max_by(F.col("fields")[name], rank), F.max(seq)
-    identity = [name for name in points.columns if name not in ("seq", "fields", "field_seqs", tie_break)]
-    return points.groupBy(*identity).agg(
-        F.max("seq").alias("seq"),
-        _map_without_nulls(values, "double").alias("fields"),
-        _map_without_nulls(seqs, "bigint").alias("field_seqs"),
-    )
+    aggregates = [F.max("seq").alias("seq")]
+    for field, rank in ranks.items():
+        if_present = F.when(F.col(field).isNotNull(), rank)
+        aggregates += [F.max_by(field, if_present).alias(field), F.max(if_present).alias(f"{field}_rank")]
+    return readings.groupBy(*identity).agg(*aggregates)
 
 
-def _map_without_nulls(values: Mapping[str, Column], type_name: str) -> Column:
-    entries = F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value)])
-    return F.map_filter(entries.cast(f"map<string, {type_name}>"), lambda _, value: value.isNotNull())
+def sparse_map(values: Mapping[str, Column], type_name: str) -> Column:
+    """A map of those ``values`` that are not null."""
+    entries = [part for name, value in values.items() for part in (F.lit(name), value.cast(type_name))]
+    return F.map_filter(F.create_map(*entries).cast(f"map<string, {type_name}>"), lambda _, value: value.isNotNull())

@@ -210,25 +210,33 @@ def _sortable(rows: DataFrame, name: str) -> Column:
 
 
 def _choose_cuts(places: DataFrame) -> list[Row]:
-    """The sorted places at which a new slice starts: one per full share of a key's sampled rows."""
+    """The sorted places at which a new slice starts.
+
+    A key is cut if it has more rows than one task's fair part, and more than the least slice size. It
+    then gets a cut after every `_SAMPLES_PER_SLICE` of its sampled rows.
+    """
     spark = places.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if estimated_bytes(places) <= slice_rows * _BYTES_PER_PLACE:
         return []
-    share = min(_SAMPLES_PER_SLICE, slice_rows)
-    most_cuts = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
-    with cached(places.sample(share / slice_rows, seed=0)) as sample:
+    share, tasks = min(_SAMPLES_PER_SLICE, slice_rows), shuffle_partitions(spark)
+    # Unlike ``sample``, a draw by hash is a filter, which Spark moves ahead of costly parsing.
+    draw = F.xxhash64(*places.drop(_KEY_HASH).columns) / 2.0**64 + 0.5
+    with cached(places.where(draw <= share / slice_rows)) as sample:
         sampled = sample.count()
         if sampled <= share:
             return []
-        before = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*places.columns)) - 1
+        kept = min(sampled, share * min(_SLICES_PER_TASK * tasks, MAX_CUTS // 2))
+        same_key = Window.partitionBy(_KEY_HASH)
+        before = F.row_number().over(same_key.orderBy(*places.columns)) - 1
+        is_hot = F.count("*").over(same_key) > kept / tasks
         return (
-            sample.sample(min(1.0, share * most_cuts / sampled), seed=1)
-            .withColumn("starts_slice", (before > 0) & (before % share == 0))
+            sample.sample(kept / sampled, seed=0)
+            .withColumn("starts_slice", is_hot & (before > 0) & (before % share == 0))
             .where("starts_slice")
             .drop("starts_slice")
             .orderBy(*places.columns)
-            .take(min(2 * most_cuts, MAX_CUTS))
+            .take(MAX_CUTS)
         )
 
 

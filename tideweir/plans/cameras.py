@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +60,12 @@ def traffic_camera_job(spark: SparkSession, tables: str) -> DataFrame:
     return cameras.watch_traffic(spark, path_of(tables, _FRAMES), work_folder(spark, "traffic"))
 
 
-def _report_first_sightings(frames: pd.DataFrame, state: State) -> pd.DataFrame:
-    counts, seen = frames["vehicles"].to_numpy(), state["seen"]
-    places = np.flatnonzero(np.isfinite(counts) & ~frames["vehicles"].duplicated().to_numpy())
-    places = places[[count not in seen for count in counts[places]]]
-    sightings = frames.iloc[places].assign(
-        rows_seen=state["rows_seen"] + places + 1, distinct_values=len(seen) + np.arange(len(places)) + 1
-    )
+def _report_first_sightings(frames: pa.RecordBatch, state: State) -> pa.RecordBatch:
+    counts, seen = frames["vehicles"].to_numpy(zero_copy_only=False), state["seen"]
+    firsts = np.sort(np.unique(counts, return_index=True)[1])
+    places = firsts[[np.isfinite(count) and count not in seen for count in counts[firsts]]]
+    sightings = frames.take(places).append_column("rows_seen", state["rows_seen"] + places + 1)
+    sightings = sightings.append_column("distinct_values", len(seen) + np.arange(len(places)) + 1)
     seen.update(dict.fromkeys(counts[places].tolist(), True))
     state["rows_seen"] += len(frames)
     return sightings

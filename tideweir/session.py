@@ -35,6 +35,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_SPREAD_FROM_BYTES = 1 << 20
+_SPREAD_UP_TO_BYTES_PER_SLOT = 4 << 20
+
 
 def build_session(
     app_name: str = "tideweir", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -95,3 +98,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, by which it also chooses broadcasts. It is huge where nothing is known."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every task slot some rows, ahead of work that costs far more per row than a shuffle.
+
+    A large input has enough splits already, and a tiny one is not worth it; both stay as they are.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _SPREAD_FROM_BYTES < estimated_bytes(rows) < slots * _SPREAD_UP_TO_BYTES_PER_SLOT:
+        return rows
+    return rows.repartition(slots)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names
@@ -36,13 +38,13 @@ class VectorCollection:
 
     def upsert(self, documents: DataFrame, token: str | None = None) -> None:
         """Store ``documents``. Those that are `refused` replace nothing."""
-        accepted = documents.where(has_direction("embeddings", self.dimension)).withColumn("norm", norm("embeddings"))
-        accepted = accepted.where("doc_uuid IS NOT NULL").select(*self._table.schema.fieldNames())
-        self._table.merge(accepted, lambda rows: latest_by_key(rows, "doc_uuid", self._newest_by), token, self._notes)
+        accepted = documents.where(self._is_valid()).withColumn("norm", norm("embeddings"))
+        newest = partial(latest_by_key, key="doc_uuid", order=self._newest_by)
+        self._table.merge(accepted.select(*self._table.schema.names), newest, token, self._notes)
 
     def refused(self, documents: DataFrame) -> DataFrame:
         """The documents without an id, or whose vector has the wrong length, a non-finite entry or only zeros."""
-        return documents.where(F.col("doc_uuid").isNull() | ~has_direction("embeddings", self.dimension))
+        return documents.where(~self._is_valid())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -56,3 +58,6 @@ class VectorCollection:
         vectors = stored.select(F.col(tie_break).alias("id"), F.col("embeddings").alias("vector"))
         hits = similarity_search(vectors, queries.where(has_direction("vector", self.dimension)), self.dimension, k)
         return lookup(hits.withColumnRenamed("hit_id", tie_break), stored.drop("embeddings", "norm"), tie_break, "inner")
+
+    def _is_valid(self) -> Column:
+        return F.col("doc_uuid").isNotNull() & has_direction("embeddings", self.dimension)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideweir.functions.times import utc_date
-from tideweir.operators.points import merge_points
+from tideweir.functions.times import MILLISECOND, utc_date, window_start
+from tideweir.operators.points import merge_readings, sparse_map, to_points
+from tideweir.operators.shaping import with_defaults
 from tideweir.sinks.tables import COMMIT, AppendTable
 
 _SCHEMA = """
@@ -18,21 +20,43 @@ _LAYOUT = ("measurement", "date")
 
 
 class PointTable(AppendTable):
-    """Points that agree in measurement, time and tags are one point, within a write and across writes."""
+    """Readings that agree in measurement, time and tags are one point, within a write and across writes.
+
+    Each field comes from the reading with the greatest ``seq`` that has it, then from the latest write.
+    ``field_seqs`` remembers that ``seq`` for the few fields where it is not the point's own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, partition_by=_LAYOUT)
 
-    def write_points(self, points: DataFrame, fields: Sequence[str], token: str | None = None) -> None:
-        """Store the output of `to_points`, whose ``fields`` are named. A failed write stores nothing."""
-        merged = merge_points(points, fields).withColumn("date", utc_date("time"))
-        every_field = sorted({*fields, *self.notes().get("fields", ())})
-        self.append(merged.hint("rebalance", *_LAYOUT), token, {"fields": every_field})
+    def write_points(
+        self,
+        readings: DataFrame,
+        measurement: str | Column,
+        tags: Sequence[str],
+        fields: Sequence[str],
+        token: str | None = None,
+    ) -> None:
+        """Store the readings that have any of ``fields``, at their ``time`` cut to milliseconds."""
+        tags, fields = ([name for name in names if name in readings.columns] for names in (tags, fields))
+        named = with_defaults(readings.dropna(how="all", subset=fields), {"seq": 0}).withColumns(
+            {"measurement": F.lit(measurement), "time": window_start("time", MILLISECOND)}
+        )
+        merged = merge_readings(named, ["measurement", "time", *tags], dict.fromkeys(fields, F.col("seq")))
+        older = {field: F.nullif(F.col(f"{field}_rank"), F.col("seq")) for field in fields}
+        # Plain columns shuffle far better than maps, so the maps are built last.
+        laid_out = merged.withColumn("date", utc_date("time")).hint("rebalance", *_LAYOUT)
+        points = to_points(laid_out.withColumn("field_seqs", sparse_map(older, "bigint")), tags, fields)
+        self.append(points, token, {"fields": sorted({*fields, *self.notes().get("fields", ())})})
 
     def read_points(self) -> DataFrame:
         """All points. Filters on ``measurement`` and ``date`` skip the folders that they exclude."""
         commits = self._commits()
         points = self._scan(commits)
         if len(commits) > 1:
-            points = merge_points(points, self.notes()["fields"], tie_break=COMMIT)
+            fields = self.notes()["fields"]
+            ranks = {name: F.struct(F.coalesce(F.col("field_seqs")[name], "seq"), COMMIT) for name in fields}
+            flat = points.withColumns({name: F.col("fields")[name] for name in fields})
+            merged = merge_readings(flat, [*_LAYOUT, "time", "tags"], ranks)
+            points = merged.withColumn("fields", sparse_map({name: F.col(name) for name in fields}, "double"))
         return points.select("seq", "measurement", "date", "time", "tags", "fields")
