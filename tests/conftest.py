@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.tables import Tables, settings
+from tests.support.tables import Tables
 from tideweir.operators.timeline import SLICE_ROWS_SETTING
-from tideweir.session import build_session
+from tideweir.session import build_session, overridden
 
 AWKWARD = "awkward"
 
@@ -40,7 +40,7 @@ def spark():
 @pytest.fixture
 def tiny_slices(spark):
     """Cut every key of more than a few rows, as a cluster cuts its hot keys."""
-    with settings(spark, {SLICE_ROWS_SETTING: "7"}):
+    with overridden(spark, {SLICE_ROWS_SETTING: "7"}):
         yield
 
 

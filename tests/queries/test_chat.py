@@ -17,7 +17,9 @@ def test_word_list(spark, tables):
 def test_censoring(spark, tables):
     censor = by_hand.censorer(by_hand.banned_terms(tables))
     texts = {row["seq"]: row["chat_message"] for row in tables.rows("chat_events")}
-    expected = [{"seq": seq, "censored_message": censor(text), "changed": censor(text) != text} for seq, text in texts.items()]
+    expected = [
+        {"seq": seq, "censored_message": censor(text), "changed": censor(text) != text} for seq, text in texts.items()
+    ]
     assert_same_rows(chat.chat_censor(spark, tables.folder), expected)
 
 
@@ -29,7 +31,10 @@ def test_room_view(spark, tables):
         for row in tables.sql(chat_sql.CHAT_ATTACH_SENTIMENT_STREAM)
         if row["seq"] in own or row["sentiment"] is not None
     ]
-    assert_same_rows(chat.chat_room_view_job(spark, tables.folder), pick(expected, "seq room ts_ns user_name shown_message sentiment"))
+    assert_same_rows(
+        chat.chat_room_view_job(spark, tables.folder),
+        pick(expected, "seq room ts_ns user_name shown_message sentiment"),
+    )
 
 
 def assert_censored_and_scored(result, tables):
@@ -61,7 +66,11 @@ def test_sentiment_job(spark, tables):
 
 def test_classifier_scores_every_draft(spark, tables):
     result = rows_of(chat.chat_sentiment_classifier(spark, tables.folder))
-    edits = {row["seq"]: row for row in tables.rows("chat_events") if row["topic"] == "drafts" and row["chat_message"] is not None}
+    edits = {
+        row["seq"]: row
+        for row in tables.rows("chat_events")
+        if row["topic"] == "drafts" and row["chat_message"] is not None
+    }
     assert_same_rows(pick(result, "seq room"), pick(edits.values(), "seq room"))
     assert_verdicts_follow_texts(result, edits)
 

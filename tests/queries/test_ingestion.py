@@ -53,6 +53,16 @@ def test_tick_load(spark, tables):
     assert_same_rows(ingestion.tick_load_job(spark, tables.folder), good_ticks(tables))
 
 
+def test_every_line_that_is_not_loaded_has_a_reason(spark, tables):
+    loaded = {row["line_id"] for row in good_ticks(tables)}
+    rejected = grouped([line for line in feed(tables, "ticks") if line["line_id"] not in loaded], "file_name")
+    reasons = grouped(rows_of(ingestion.tick_reject_reasons(spark, tables.folder)), "file_name", "first_line_id")
+    assert reasons.keys() == rejected.keys()
+    for file_name, lines in rejected.items():
+        assert sum(reason["lines"] for reason in reasons[file_name]) == len(lines)
+        assert reasons[file_name][0]["first_line_id"] == lines[0]["line_id"]
+
+
 def assert_published_in_order(result, tables):
     result = rows_of(result)
     expected = [
@@ -100,7 +110,11 @@ def test_log_shipping(spark, tables):
 
 def test_log_hosts(spark, tables):
     expected = [
-        {**message["position"], "message_key": message["key"], "host": host_of(by_hand.json_value(message["msg_value"]))}
+        {
+            **message["position"],
+            "message_key": message["key"],
+            "host": host_of(by_hand.json_value(message["msg_value"])),
+        }
         for message in by_hand.messages(tables, "access_log")
     ]
     assert_same_rows(ingestion.access_log_hosts(spark, tables.folder), expected)
@@ -120,7 +134,9 @@ def events(tables):
 
 def routed_events(tables):
     routes = {"UP": "Up event processed", "DOWN": "Down event processed"}
-    routed = [{**event, "action": routes[event["event_value"]]} for event in events(tables) if event["event_value"] in routes]
+    routed = [
+        {**event, "action": routes[event["event_value"]]} for event in events(tables) if event["event_value"] in routes
+    ]
     return pick(routed, "partition_no msg_offset stream_id ts_ns event_name action")
 
 
@@ -130,9 +146,15 @@ def test_event_handler(spark, tables):
 
 def test_first_event_per_bucket(spark, tables):
     width = 7_791_291_230
-    keyed = [{**event, "bucket_start_ns": event["ts_ns"] // width * width} for event in events(tables) if event["stream_id"] is not None]
+    keyed = [
+        {**event, "bucket_start_ns": event["ts_ns"] // width * width}
+        for event in events(tables)
+        if event["stream_id"] is not None
+    ]
     buckets = grouped(keyed, "stream_id event_name bucket_start_ns", "ts_ns partition_no msg_offset")
-    expected = pick([bucket[0] for bucket in buckets.values()], "stream_id event_name bucket_start_ns ts_ns event_value")
+    expected = pick(
+        [bucket[0] for bucket in buckets.values()], "stream_id event_name bucket_start_ns ts_ns event_value"
+    )
     assert_same_rows(ingestion.event_first_per_bucket(spark, tables.folder), expected)
 
 
@@ -141,7 +163,12 @@ def assert_one_alert_per_post(result, tables):
     for message in by_hand.messages(tables, "feed_posts"):
         title, tag, link = map((by_hand.json_object(message["msg_value"]) or {}).get, ["title", "TAG_MATCH", "id"])
         if all(isinstance(part, str) for part in (title, tag, link)):
-            lines = ["HEY! A new post is up on forum.example!", f"{title} ", f"matched tag '{tag}'", f"see more here {link}"]
+            lines = [
+                "HEY! A new post is up on forum.example!",
+                f"{title} ",
+                f"matched tag '{tag}'",
+                f"see more here {link}",
+            ]
             expected.append({**message["position"], "alert_text": "\n".join(lines)})
     assert_same_rows(pick(result, "partition_no msg_offset alert_text"), expected)
     assert_distinct_uuids(result, "alert_id")
@@ -156,7 +183,9 @@ def assert_one_alert_per_spike(result, tables):
     for row in tables.rows("sensor_samples"):
         if by_hand.is_finite(row["cpu_load"]) and row["cpu_load"] > 50:
             load = format(Decimal(repr(row["cpu_load"])), "f")
-            expected.append({**row, "alert_text": f"Warning! CPU spike of {load if '.' in load else load + '.0'} detected."})
+            expected.append(
+                {**row, "alert_text": f"Warning! CPU spike of {load if '.' in load else load + '.0'} detected."}
+            )
     columns = "seq stream_id sampled_at cpu_load alert_text"
     assert_same_rows(pick(result, columns), pick(expected, columns))
     assert_distinct_uuids(result, "alert_id")

@@ -43,11 +43,15 @@ def test_packing(spark, tables):
     expected = []
     for chunk_no, start in enumerate(range(0, len(lines), 10)):
         chunk = lines[start : start + 10]
-        value = {name: {str(index): cell(line) for index, line in enumerate(chunk, start)} for name, cell in cells.items()}
+        value = {
+            name: {str(index): cell(line) for index, line in enumerate(chunk, start)} for name, cell in cells.items()
+        }
         about = {"chunk_no": chunk_no, "message_key": str(chunk_no), "row_count": len(chunk)}
         expected.append({**about, "first_line_id": chunk[0]["line_id"], "message_value": value})
     result = rows_of(retail.retail_chunks_pack(spark, tables.folder))
-    assert_same_rows([{**row, "message_value": json.loads(row["message_value"])} for row in result], expected, tolerance=0)
+    assert_same_rows(
+        [{**row, "message_value": json.loads(row["message_value"])} for row in result], expected, tolerance=0
+    )
 
 
 def unpacked_lines(tables):
@@ -88,7 +92,14 @@ def test_revenue_totals(spark, tables):
 
 
 def ingested_lines(tables):
-    readers = {"invoice_no": str, "stock_code": str, "description": str, "quantity": as_integer, "invoice_time": as_time, "price": as_decimal}
+    readers = {
+        "invoice_no": str,
+        "stock_code": str,
+        "description": str,
+        "quantity": as_integer,
+        "invoice_time": as_time,
+        "price": as_decimal,
+    }
     for line in feed(tables, "retail"):
         if line["line_text"] not in ("", EXPORT_HEADER):
             fields = fields_of(line["line_text"])
@@ -108,7 +119,11 @@ def test_type_inference(spark, tables):
         header, *rows = (fields_of(line["line_text"]) for line in lines)
         for position, name in enumerate(header):
             values = [row[position] for row in rows if len(row) == len(header) and row[position]]
-            fitting = [kind for kind, read in (("bigint", as_integer), ("double", as_decimal)) if values and None not in map(read, values)]
+            fitting = [
+                kind
+                for kind, read in (("bigint", as_integer), ("double", as_decimal))
+                if values and None not in map(read, values)
+            ]
             column = {"file_name": file_name, "position": position, "column_name": name}
             expected.append({**column, "value_count": len(values), "inferred_type": [*fitting, "string"][0]})
     assert_same_rows(retail.csv_schema_inference(spark, tables.folder), expected)

@@ -15,14 +15,23 @@ def test_catalogue_messages(spark, tables):
     started = time.time_ns() - 10**6
     result = rows_of(search.book_topic_publish(spark, tables.folder))
     expected = [
-        {**row, "doc_id": doc_id, "doc_key": f"A{doc_id:010}", "doc_name": row["title"], "doc_descr": row["description"], "doc_year": row["pub_year"]}
+        {
+            **row,
+            "doc_id": doc_id,
+            "doc_key": f"A{doc_id:010}",
+            "doc_name": row["title"],
+            "doc_descr": row["description"],
+            "doc_year": row["pub_year"],
+        }
         for delivery in grouped(tables.rows("books"), "delivery", "seq").values()
         for doc_id, row in enumerate(delivery)
     ]
     columns = "seq delivery doc_id doc_key doc_name doc_descr doc_year"
     assert_same_rows(pick(result, columns), pick(expected, columns))
     assert_distinct_uuids(result, "doc_uuid")
-    assert all(row["header_uuid"] == row["doc_uuid"] and started <= row["published_ns"] <= time.time_ns() for row in result)
+    assert all(
+        row["header_uuid"] == row["doc_uuid"] and started <= row["published_ns"] <= time.time_ns() for row in result
+    )
 
 
 def indexed_books(rows):
@@ -45,7 +54,9 @@ def test_book_index(spark, tables):
 
 def test_document_search(spark, tables):
     def vectors(name, key):
-        return {row[key]: vector for row in tables.rows(name) if (vector := by_hand.hashed_words(row["text"])) is not None}
+        return {
+            row[key]: vector for row in tables.rows(name) if (vector := by_hand.hashed_words(row["text"])) is not None
+        }
 
     documents = vectors("documents", "doc_id")
     expected = [
@@ -61,9 +72,14 @@ def collection(tables):
     for message in by_hand.messages(tables, "book_vectors"):
         body = by_hand.json_object(message["msg_value"]) or {}
         entries = [by_hand.number(entry) for entry in by_hand.typed(body.get("embeddings"), list) or []]
-        if isinstance(body.get("doc_uuid"), str) and len(entries) == 32 and all(map(by_hand.is_finite, entries)) and any(entries):
+        if isinstance(body.get("doc_uuid"), str) and len(entries) == 32 and all(
+            map(by_hand.is_finite, entries)
+        ) and any(entries):
             vector = np.float32(entries).tolist()
-            payload = {"doc_name": by_hand.typed(body.get("doc_name"), str), "doc_year": by_hand.integer(body.get("doc_year"), 32)}
+            payload = {
+                "doc_name": by_hand.typed(body.get("doc_name"), str),
+                "doc_year": by_hand.integer(body.get("doc_year"), 32),
+            }
             measures = {"embeddings": vector, "norm": float(np.linalg.norm(vector))}
             documents[body["doc_uuid"]] = {"doc_uuid": body["doc_uuid"], **message["position"], **payload, **measures}
     return documents
@@ -93,6 +109,15 @@ def test_cells_are_stable(spark, tables):
     assert settled >= 0.98 * len(result)
 
 
+def test_every_document_finds_its_own_vector_through_the_index(spark, tables):
+    hits = grouped(rows_of(search.vector_index_search(spark, tables.folder)), "doc_uuid", "rank")
+    vectors = unit_vectors(tables)
+    assert hits.keys() == vectors.keys()
+    for own, found in hits.items():
+        assert found[0]["score"] == pytest.approx(1)
+        assert all(hit["score"] == pytest.approx(vectors[own] @ vectors[hit["hit_uuid"]]) for hit in found)
+
+
 def recall_of(result, vectors, k=10):
     """Check rows of (id, rank, neighbour, score) against unit ``vectors``, and return the share that is right."""
     matrix, right = np.array(list(vectors.values())), 0

@@ -14,7 +14,11 @@ MILLIMETRE = 1e-6
 def steps_by_hand(tables, order):
     """Each usable point but a track's first, with its step and running distance."""
     points = [
-        {**row, "point_time": by_hand.parse_time(row["time_text"], "%m/%d/%Y %H:%M"), "stream_id": f"device_{row['track_id']}"}
+        {
+            **row,
+            "point_time": by_hand.parse_time(row["time_text"], "%m/%d/%Y %H:%M"),
+            "stream_id": f"device_{row['track_id']}",
+        }
         for row in tables.rows("track_points")
         if None not in (row["track_id"], row["latitude"], row["longitude"])
         and abs(row["latitude"]) <= 90
@@ -22,13 +26,22 @@ def steps_by_hand(tables, order):
     ]
     points = [point for point in points if "point_time" not in order or point["point_time"]]
     pairs = [pair for track in grouped(points, "track_id", order).values() for pair in pairwise(track)]
-    lengths = by_hand.geodesic_km(*([(pair[end]["latitude"], pair[end]["longitude"]) for pair in pairs] for end in (0, 1)))
+    lengths = by_hand.geodesic_km(
+        *([(pair[end]["latitude"], pair[end]["longitude"]) for pair in pairs] for end in (0, 1))
+    )
     steps = [
-        {**point, **{f"previous_{name}": value for name, value in before.items()}, "step_km": km, "step_miles": km / 1.609344}
+        {
+            **point,
+            **{f"previous_{name}": value for name, value in before.items()},
+            "step_km": km,
+            "step_miles": km / 1.609344,
+        }
         for (before, point), km in zip(pairs, lengths.tolist(), strict=True)
     ]
     for track in grouped(steps, "track_id").values():
-        for number, (step, total) in enumerate(zip(track, accumulate(step["step_km"] for step in track), strict=True), start=1):
+        for number, (step, total) in enumerate(
+            zip(track, accumulate(step["step_km"] for step in track), strict=True), start=1
+        ):
             step.update(distance_km=total, steps=number)
     return steps
 

@@ -37,7 +37,20 @@ CHAT_TEXTS = [
     "_mud mud_ 好mud 𝐀mud 🙂mud mud²",
     "a_b\tA_B\nSTRAẞE x\\E straße,no-space",
 ]
-NOT_OBJECTS = ["", " ", "null", "7", '"text"', "[]", "{", "{'a': 1}", '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', '{"a": 1}]']
+NOT_OBJECTS = [
+    "",
+    " ",
+    "null",
+    "7",
+    '"text"',
+    "[]",
+    "{",
+    "{'a': 1}",
+    '{"a": 1} x',
+    '{"a": 1}{"a": 2}',
+    '{"a": 1},{}',
+    '{"a": 1}]',
+]
 
 
 def write_awkward_tables(folder):
@@ -77,28 +90,51 @@ def _key(pick, *others):
 
 
 def machine_readings(pick):
-    unreadable = [None, "", "2024-02-30T00:00:00.0", "2024-03-10T24:00:00.0", "2024-03-10T02:30:00", "2024-03-10T02:30:00.1\n"]
+    unreadable = [
+        None,
+        "",
+        "2024-02-30T00:00:00.0",
+        "2024-03-10T24:00:00.0",
+        "2024-03-10T02:30:00",
+        "2024-03-10T02:30:00.1\n",
+    ]
     time = START
     for seq in _ids(pick, 400):
         time += timedelta(seconds=pick.choice([0, 0, 10, 20]))
-        shown = time - timedelta(seconds=pick.choice([0] * 6 + [30, 60, 90_000]), microseconds=pick.choice([0, 0, 1, 1_000]))
+        shown = time - timedelta(
+            seconds=pick.choice([0] * 6 + [30, 60, 90_000]), microseconds=pick.choice([0, 0, 1, 1_000])
+        )
         text = f"{shown:%Y-%m-%dT%H:%M:%S.%f}"[: pick.choice([21, 23, 26])]
         yield {
             "seq": seq,
             "machine_id": _key(pick, None),
             "barcode": pick.choice(["007", "007", None]),
             "provider": pick.choice(["", "", None]),
-            **{field: pick.choice([None, pick.randint(-5, 99)]) for field in ("temperature", "machine_load", "power", "vibration")},
+            **{
+                field: pick.choice([None, pick.randint(-5, 99)])
+                for field in ("temperature", "machine_load", "power", "vibration")
+            },
             "time_recorded": text if pick.random() < 0.92 else pick.choice(unreadable),
         }
 
 
 def track_points(pick):
-    places = [(0.0, 0.0), (0.0, 1.0), (10.0, 179.9), (10.0, -179.9), (10.0, 180.0), (10.0, -180.0), (90.0, 5.0), (90.0, 50.0)]
+    places = [
+        (0.0, 0.0),
+        (0.0, 1.0),
+        (10.0, 179.9),
+        (10.0, -179.9),
+        (10.0, 180.0),
+        (10.0, -180.0),
+        (90.0, 5.0),
+        (90.0, 50.0),
+    ]
     broken = [(None, 1.0), (1.0, NAN), (90.5, 0.0), (0.0, -181.0), (INF, 0.0)]
     times = ["3/10/2024 2:30", "3/10/2024 2:30", "03/09/2024 23:59", "12/1/2023 0:00", "2/29/2024 10:05"]
     for point_id in _ids(pick, 160):
-        latitude, longitude = pick.choice([*places, *places, *broken, *[(pick.uniform(1, 60), pick.uniform(-70, 70))] * 9])
+        latitude, longitude = pick.choice(
+            [*places, *places, *broken, *[(pick.uniform(1, 60), pick.uniform(-70, 70))] * 9]
+        )
         yield {
             "point_id": point_id,
             "latitude": latitude,
@@ -115,7 +151,9 @@ def sensor_samples(pick):
             "stream_id": _key(pick),
             "sampled_at": START + timedelta(milliseconds=50 * (number // 4 - pick.choice([0, 0, 0, 9]))),
             "pressure": pick.choice([0.0, -0.5, None, NAN, INF, *[pick.uniform(0, 9)] * 9]),
-            "cpu_load": pick.choice([50.0, 49.9, 50.1, 100.0, None, NAN, INF, 1e22, pick.uniform(0, 100), pick.uniform(50, 100)]),
+            "cpu_load": pick.choice(
+                [50.0, 49.9, 50.1, 100.0, None, NAN, INF, 1e22, pick.uniform(0, 100), pick.uniform(50, 100)]
+            ),
         }
 
 
@@ -126,7 +164,9 @@ def camera_counts(pick):
         yield {
             "seq": seq,
             "stream_id": _key(pick),
-            "ts_ns": (START_NS // HOUR + hours - pick.choice([0] * 5 + [3, 23, 24, 25])) * HOUR + pick.choice([0, 0, 0, 1, -1]),
+            "ts_ns": (
+                START_NS // HOUR + hours - pick.choice([0] * 5 + [3, 23, 24, 25])
+            ) * HOUR + pick.choice([0, 0, 0, 1, -1]),
             **{
                 count: pick.choice([None, NAN, INF, -1.0, 0.0, *[pick.randint(0, 60) / 2] * 8])
                 for count in ("vehicles", "bus", "car", "truck", "motorcycle")
@@ -167,7 +207,10 @@ def chat_scores(pick):
 
 
 def word_list(pick):
-    return [{"line_no": line_no, "line_bytes": line} for line_no, line in zip(_ids(pick, len(WORD_LIST)), WORD_LIST, strict=True)]
+    return [
+        {"line_no": line_no, "line_bytes": line}
+        for line_no, line in zip(_ids(pick, len(WORD_LIST)), WORD_LIST, strict=True)
+    ]
 
 
 def _prose(pick):
@@ -177,7 +220,12 @@ def _prose(pick):
 
 def emails(pick):
     for email_id in _ids(pick, 60):
-        row = {"email_id": email_id, "received_at": START, "message": _prose(pick), "spam_label": pick.choice([0, 1, 2, None])}
+        row = {
+            "email_id": email_id,
+            "received_at": START,
+            "message": _prose(pick),
+            "spam_label": pick.choice([0, 1, 2, None]),
+        }
         yield from [row] * pick.choice([1, 1, 2])
     yield {"email_id": 1, "received_at": START, "message": "𝐀🙂", "spam_label": 0}
 
@@ -199,7 +247,10 @@ def documents(pick):
 
 
 def benchmark(pick):
-    return [{"item_id": item_id, "text": text} for item_id, text in enumerate([None, "!", "Fleet, STAR", "unheard of", "café"])]
+    return [
+        {"item_id": item_id, "text": text}
+        for item_id, text in enumerate([None, "!", "Fleet, STAR", "unheard of", "café"])
+    ]
 
 
 def retail_lines(pick):
@@ -278,10 +329,21 @@ def topic_messages(pick):
         return [round(pick.gauss(0, 1), 3) for _ in range(32)]
 
     copied = vector()
-    broken_vectors = [None, [0] * 32, copied[:31], [*copied[:31], None], [*copied[:31], "1"], [*copied[:31], True], "text"]
+    broken_vectors = [
+        None,
+        [0] * 32,
+        copied[:31],
+        [*copied[:31], None],
+        [*copied[:31], "1"],
+        [*copied[:31], True],
+        "text",
+    ]
     values = {
         "access_log": [
-            *[json.dumps(text) for text in [*NOT_OBJECTS, ' {"host": "Ä:80"}\n', '{"host": 5}', '{"a": {"host": "b"}}']],
+            *[
+                json.dumps(text)
+                for text in [*NOT_OBJECTS, ' {"host": "Ä:80"}\n', '{"host": 5}', '{"a": {"host": "b"}}']
+            ],
             '{"host": "encoded once"}',
             json.dumps('{"host": "a"}') + " trailing",
         ],
@@ -332,7 +394,11 @@ def topic_messages(pick):
             for _ in range(160)
         ],
     }
-    headers = [None, [], [{"key": "uuid", "value": b"first"}, {"key": "uuid", "value": b"last"}, {"key": "other", "value": None}]]
+    headers = [
+        None,
+        [],
+        [{"key": "uuid", "value": b"first"}, {"key": "uuid", "value": b"last"}, {"key": "other", "value": None}],
+    ]
     for topic, texts in values.items():
         payloads = [None, b'{"id": "\xff"}', *[text.encode() for text in [*NOT_OBJECTS, *texts]]]
         for number, payload in enumerate(payloads):

@@ -52,7 +52,9 @@ def parse_time(text, layout):
 
 def messages(tables, topic):
     """Each archived message of a topic once, with its ``position``, and its key as ``key`` text."""
-    unique = {(row["partition_no"], row["msg_offset"]): row for row in tables.rows("topic_messages") if row["topic"] == topic}
+    unique = {
+        (row["partition_no"], row["msg_offset"]): row for row in tables.rows("topic_messages") if row["topic"] == topic
+    }
     return [
         {
             **row,
@@ -108,7 +110,9 @@ def geodesic_km(starts, ends):
     def on_surface(degrees):
         latitude, longitude = np.radians(np.array(degrees, dtype=float).reshape(-1, 2)).T
         east = np.stack([-np.sin(longitude), np.cos(longitude), 0 * longitude], axis=-1)
-        up = np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], axis=-1)
+        up = np.stack(
+            [np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], axis=-1
+        )
         return up * _AXES_KM**2 / np.linalg.norm(up * _AXES_KM, axis=-1, keepdims=True), up, east
 
     def rates(state):

@@ -3,7 +3,7 @@
 import io
 import math
 from collections import defaultdict
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from operator import itemgetter
 from pathlib import Path
@@ -84,7 +84,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float | int):
-            return math.isclose(left, right, rel_tol=1e-12, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+            return math.isclose(left, right, rel_tol=1e-12, abs_tol=tolerance) or (
+                math.isnan(left) and math.isnan(right)
+            )
         if isinstance(left, dict) and isinstance(right, dict):
             return left.keys() == right.keys() and all(same(left[name], right[name]) for name in left)
         return left == right
@@ -94,19 +96,3 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     for got, wanted in zip(actual, expected, strict=False):
         assert same(got, wanted), f"got {got}, expected {wanted} ({len(actual)} rows, expected {len(expected)})"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,8 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -54,11 +53,19 @@ def test_plain_decimals_are_the_shortest_that_read_back(evaluate):
     values = [50.1, 100.0, 0.0, -0.00001, 1e7, 2e23, 1e300, 0.1 + 0.2]
     values += [pick.uniform(50, 100) for _ in range(2_000)] + [10 ** pick.uniform(-9, 15) for _ in range(2_000)]
     written = [format(Decimal(repr(value)), "f") for value in values]
-    assert evaluate(numbers.plain_decimal("x"), values) == [digits if "." in digits else f"{digits}.0" for digits in written]
+    assert evaluate(numbers.plain_decimal("x"), values) == [
+        digits if "." in digits else f"{digits}.0" for digits in written
+    ]
 
 
 def test_iso_times_must_be_whole_and_real(evaluate):
-    unreadable = ["2023-02-29T00:00:00", "2024-01-01T23:59:60", "2024-01-01 00:00:00", "2024-01-01T00:00:00.1234567", "2024"]
+    unreadable = [
+        "2023-02-29T00:00:00",
+        "2024-01-01T23:59:60",
+        "2024-01-01 00:00:00",
+        "2024-01-01T00:00:00.1234567",
+        "2024",
+    ]
     parsed = evaluate(times.parse_iso("x"), ["2024-03-10T02:30:00.5", *unreadable])
     assert parsed == [datetime(2024, 3, 10, 2, 30, 0, 500_000), *[None] * len(unreadable)]
 
@@ -66,7 +73,9 @@ def test_iso_times_must_be_whole_and_real(evaluate):
 def test_times_are_utc_whatever_the_session_zone(evaluate):
     time = times.from_epoch("x", "ns")
     described = F.struct(
-        times.format_time(time).alias("text"), times.utc_date(time).alias("date"), times.to_epoch(time, "ms").alias("ms")
+        times.format_time(time).alias("text"),
+        times.utc_date(time).alias("date"),
+        times.to_epoch(time, "ms").alias("ms"),
     )
     assert evaluate(described, [1_710_037_800_123_999_999, -1]) == [
         {"text": "2024-03-10T02:30:00.123", "date": date(2024, 3, 10), "ms": 1_710_037_800_123},
@@ -124,7 +133,7 @@ def test_long_geodesics_match_numerical_integration():
     assert lengths[clear] == pytest.approx(by_hand.geodesic_km(starts[clear], ends[clear]), abs=1e-6)
 
 
-@hypothesis_settings(deadline=None, database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.floats(-89, 89), st.floats(-0.3, 0.3), st.floats(0, 0.3))
 def test_nearly_antipodal_points_are_about_half_a_meridian_apart(latitude, off_latitude, off_longitude):
     assert vincenty((latitude, 0), (off_latitude - latitude, 180 - off_longitude)) == pytest.approx(20_004, rel=0.003)

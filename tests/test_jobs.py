@@ -41,7 +41,9 @@ def test_storing_points_again_changes_nothing(spark, awkward, tmp_path):
 
 def test_strict_downsampling_counts_what_it_drops(spark, awkward, tmp_path):
     machines.downsample_strictly(spark, awkward.path("machine_readings"), str(tmp_path))
-    expected = awkward.sql(f"SELECT machine_id, count(*) AS dropped FROM ({machines_sql.MACHINE_LATE_READINGS}) GROUP BY ALL")
+    expected = awkward.sql(
+        f"SELECT machine_id, count(*) AS dropped FROM ({machines_sql.MACHINE_LATE_READINGS}) GROUP BY ALL"
+    )
     assert_same_rows(read_table(spark, tmp_path / "dropped"), expected)
 
 
@@ -55,14 +57,20 @@ def test_after_a_replay_the_distance_job_goes_on_in_the_new_unit(spark, tmp_path
     source = write(tmp_path / "points/monday.csv", header, "1,0,0,7,", "2,NaN,0,7,", "3,0,1,7,n/a", "4,5,5,8,")
     for _ in range(2):
         replayed = tracks.replay_distances(spark, source, output)
-    assert_same_rows(replayed, [{"track_id": 7, "distance": DEGREE_KM / 1.609344, "unit": "miles", "previous_km": DEGREE_KM}], 1e-6)
+    assert_same_rows(
+        replayed, [{"track_id": 7, "distance": DEGREE_KM / 1.609344, "unit": "miles", "previous_km": DEGREE_KM}], 1e-6
+    )
     write(tmp_path / "points/tuesday.csv", header, "5,0,2,7,")
     expected = [{"track_id": 7, "distance": 2 * DEGREE_KM / 1.609344, "unit": "miles"}]
     assert_same_rows(tracks.total_distances(spark, source, output), expected, 1e-6)
 
 
 def test_alerts_are_sent_only_when_a_gateway_is_given(spark, awkward, tmp_path):
-    source, parameters = awkward.path("sensor_samples"), {"threshold": 1_000, "sender": "lab", "recipient": "night shift"}
+    source, parameters = awkward.path("sensor_samples"), {
+        "threshold": 1_000,
+        "sender": "lab",
+        "recipient": "night shift",
+    }
     outbox = rows_of(alerts.queue_cpu_alerts(spark, source, f"{tmp_path}/quiet", **parameters))
     assert json.loads(outbox[0]["body"]) == {"from": "lab", "to": "night shift", "text": outbox[0]["alert_text"]}
     assert not (tmp_path / "quiet/deliveries").exists()
@@ -84,7 +92,13 @@ def test_each_email_is_flagged_once_and_no_body_is_published(spark, tmp_path):
     labelled = [f"{number},2024-03-01T00:00:00Z,{bodies[number % 2]},{number % 2}" for number in range(20)]
     source = write(tmp_path / "emails/first.csv", header, *labelled, labelled[0])
     mail.flag_spam(spark, source, output)
-    write(tmp_path / "emails/second.csv", header, labelled[1], "21,2024-03-02T00:00:00Z,CASH!,", "20,2024-03-02T00:00:00Z,,")
+    write(
+        tmp_path / "emails/second.csv",
+        header,
+        labelled[1],
+        "21,2024-03-02T00:00:00Z,CASH!,",
+        "20,2024-03-02T00:00:00Z,,",
+    )
     flags = [{"email_id": number, "spam_flag": number % 2} for number in range(22)]
     assert_same_rows(mail.flag_spam(spark, source, output).select("email_id", "spam_flag"), flags)
     published = values_of(spark, f"{output}/predictions")
@@ -95,16 +109,22 @@ def test_each_email_is_flagged_once_and_no_body_is_published(spark, tmp_path):
 def test_unscored_emails_keep_their_label(spark, awkward, tmp_path):
     labels = {row["email_id"]: row["spam_label"] for row in awkward.rows("emails")}
     first, second, *_ = labels
-    spark.createDataFrame([(first, 0.5), (second, 0.75), (-1, 1.0)], "email_id long, spam_score double").write.parquet(f"{tmp_path}/scores")
+    spark.createDataFrame(
+        [(first, 0.5), (second, 0.75), (-1, 1.0)], "email_id long, spam_score double"
+    ).write.parquet(f"{tmp_path}/scores")
     for _ in range(2):
         stored = mail.write_back_flags(spark, awkward.path("emails"), f"{tmp_path}/scores", f"{tmp_path}/output")
-    expected = [{"email_id": email_id, "spam_label": label} for email_id, label in {**labels, first: 0, second: 1}.items()]
+    expected = [
+        {"email_id": email_id, "spam_label": label} for email_id, label in {**labels, first: 0, second: 1}.items()
+    ]
     assert_same_rows(stored.select("email_id", "spam_label"), expected)
 
 
 def test_a_second_delivery_changes_the_top_hit_and_embeds_only_new_books(spark, tmp_path):
     inbox, output, schema = f"{tmp_path}/inbox", f"{tmp_path}/output", "seq long, title string, description string"
-    for delivery in ([(5, "Garden", "a war of roses"), (6, "Soup", "leek")], [(1, "Armada", "star war"), (2, "Garden", "roses")]):
+    for delivery in (
+        [(5, "Garden", "a war of roses"), (6, "Soup", "leek")], [(1, "Armada", "star war"), (2, "Garden", "roses")]
+    ):
         spark.createDataFrame(delivery, schema).coalesce(1).write.mode("append").parquet(inbox)
         hits = books.refresh_and_search(spark, inbox, output, queries=["Star war"], k=2)
     assert column(hits.orderBy("stage", "rank"), "seq") == [5, 6, 1, 2]
@@ -123,7 +143,9 @@ def test_revenue_is_summed_within_each_chunk(spark, tmp_path):
 
 def test_ticks_load_from_text_files_and_bad_lines_say_why(spark, tmp_path):
     source = write(tmp_path / "ticks/match.jsonl", '{"steamid": "7", "Ping": 12}', "{cut off", '{"Ping": "high"}')
-    table = telemetry.load_ticks(spark, source, f"{tmp_path}/output", types={"Ping": "int"}, load_time=datetime(2024, 3, 12))
+    table = telemetry.load_ticks(
+        spark, source, f"{tmp_path}/output", types={"Ping": "int"}, load_time=datetime(2024, 3, 12)
+    )
     assert pick(table, "line_id ping timestamp") == [{"line_id": 0, "ping": 12, "timestamp": datetime(2024, 3, 12)}]
     quarantine = read_table(spark, tmp_path / "output/quarantine").select("line_id", "line_text", "problem")
     assert sorted(map(tuple, quarantine.collect())) == [
@@ -138,7 +160,9 @@ def test_shipped_log_files_can_be_consumed_from_the_command_line(spark, tmp_path
     shipped = logs.ship_logs(spark, source, f"{tmp_path}/shipped").orderBy("line_no")
     assert column(shipped, "host") == ["a.example", None, None]
     topic = f"{tmp_path}/shipped/access_log"
-    cli.main(["--show", "5", "read-log-topic", topic, f"{tmp_path}/read", "--fields", "request", "--files-per-batch", "1"])
+    cli.main(
+        ["--show", "5", "read-log-topic", topic, f"{tmp_path}/read", "--fields", "request", "--files-per-batch", "1"]
+    )
     assert "GET /" in capsys.readouterr().out
     assert sorted(column(read_table(spark, tmp_path / "read/requests"), "message_key")) == ["0", "1", "2"]
 

@@ -33,14 +33,18 @@ def test_a_saved_word_model_scores_like_the_fitted_one(spark, tmp_path):
     model.save(spark, tmp_path)
     loaded = WordEvidenceModel.load(spark, tmp_path)
     assert np.array_equal(loaded.weights, model.weights)
-    spam, ham, unknown = column(texts_of(spark, "hm " * 50_000 + "Prize", "lunch", None).select(loaded("text").alias("p")), "p")
+    spam, ham, unknown = column(
+        texts_of(spark, "hm " * 50_000 + "Prize", "lunch", None).select(loaded("text").alias("p")), "p"
+    )
     assert spam > unknown == 0.5 > ham
 
 
 def test_cross_validation_cannot_remember_what_it_is_tested_on(spark):
     pick = random.Random(6)
     bodies = [(f"word{number}", pick.randint(0, 1)) for number in range(200)]
-    emails = [{"email_id": number, "message": body, "spam_label": label} for number, (body, label) in enumerate(bodies * 10)]
+    emails = [
+        {"email_id": number, "message": body, "spam_label": label} for number, (body, label) in enumerate(bodies * 10)
+    ]
     held_out = rows_of(cross_validate(frame_of(spark, emails)))
     assert mean(row["spam_flag"] == row["spam_label"] for row in held_out) < 0.6
 
@@ -49,7 +53,10 @@ def test_verdicts_on_drafts_are_never_trained_on(spark):
     place = {"room": "lobby", "ts_ns": 1, "user_name": "ann"}
     chat = frame_of(spark, [{**place, "topic": topic, "chat_message": topic} for topic in ("drafts", "external")])
     verdicts = [("messages", "NEGATIVE"), ("messages", "POSITIVE"), ("messages", "NEUTRAL"), ("drafts", "NEGATIVE")]
-    scores = frame_of(spark, [{**place, "seq": seq, "topic": topic, "model_label": label} for seq, (topic, label) in enumerate(verdicts)])
+    scores = frame_of(
+        spark,
+        [{**place, "seq": seq, "topic": topic, "model_label": label} for seq, (topic, label) in enumerate(verdicts)],
+    )
     assert rows_of(training_examples(chat, scores)) == [{"chat_message": "external", "verdict": "POSITIVE"}]
 
 
@@ -58,7 +65,9 @@ def test_a_learned_encoder_relates_texts_that_share_no_word(spark):
     subjects = [[f"{subject}{number}" for number in range(8)] for subject in ("space", "crime")]
     corpus = texts_of(spark, *[" ".join(pick.sample(words, 4)) for words in subjects * 50]).repartition(3)
     encoder = LatentSemanticModel.fit(corpus, "text", dimension=2).encoder()
-    vectors = np.array(column(embed(texts_of(spark, "space1", "SPACE2", "crime1", "unseen"), "text", encoder), "embeddings"))
+    vectors = np.array(
+        column(embed(texts_of(spark, "space1", "SPACE2", "crime1", "unseen"), "text", encoder), "embeddings")
+    )
     assert vectors @ vectors[0] == pytest.approx([1, 1, 0, 0], abs=0.01)
 
 

@@ -6,8 +6,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,7 +27,9 @@ def series(spark, **columns):
     """The rows of one key, numbered by ``seq``. A value that is not a list is the same in every row."""
     size = max(len(values) for values in columns.values() if isinstance(values, list))
     filled = {name: values if isinstance(values, list) else [values] * size for name, values in columns.items()}
-    return frame_of(spark, [{"key": "k", "seq": seq, **{name: filled[name][seq] for name in filled}} for seq in range(size)])
+    return frame_of(
+        spark, [{"key": "k", "seq": seq, **{name: filled[name][seq] for name in filled}} for seq in range(size)]
+    )
 
 
 def in_order(frame, *names, by="seq"):
@@ -47,7 +48,9 @@ def test_stamping_fills_only_missing_times_when_asked(spark):
 
 def test_lineage_grows_with_each_step(spark):
     first = shaping.with_lineage(series(spark, value=[1]), "key", F.lit("raw"))
-    assert in_order(shaping.with_lineage(first, F.lit("all"), F.lit("clean")), "stream_id", "parents") == [("all", ["raw", "clean"])]
+    assert in_order(
+        shaping.with_lineage(first, F.lit("all"), F.lit("clean")), "stream_id", "parents"
+    ) == [("all", ["raw", "clean"])]
 
 
 def test_without_routes_no_event_is_handled(spark):
@@ -57,7 +60,10 @@ def test_without_routes_no_event_is_handled(spark):
 def test_a_window_is_named_by_its_end(spark):
     recorded = ["2024-01-01T00:00:00.000", "2024-01-01T00:00:59.9999", "2024-01-01T00:01:00.000"]
     means = downsample(with_event_time(series(spark, time_recorded=recorded, heat=[10, 20, 40])), "key", "heat")
-    assert in_order(means, "time", "heat", by="time") == [(datetime(2024, 1, 1, 0, 1), 15), (datetime(2024, 1, 1, 0, 2), 40)]
+    assert in_order(means, "time", "heat", by="time") == [
+        (datetime(2024, 1, 1, 0, 1), 15),
+        (datetime(2024, 1, 1, 0, 2), 40),
+    ]
 
 
 def test_an_episode_mean_skips_the_on_reading_and_counts_the_off_reading(spark):
@@ -78,17 +84,21 @@ def test_a_count_leaves_the_maximum_after_more_than_a_day(spark):
 def test_the_fleet_total_adds_class_records_from_different_frames(spark):
     frames = series(spark, camera=["A", "A", "B"], car=[3.0, 1.0, 4.0], bus=[0.0, 2.0, 1.0])
     totals = maxima.fleet_totals(maxima.high_water_marks(frames, "camera"))
-    assert pick(totals, "total_car total_bus total_vehicles") == [{"total_car": 7, "total_bus": 3, "total_vehicles": 10}]
+    assert pick(totals, "total_car total_bus total_vehicles") == [
+        {"total_car": 7, "total_bus": 3, "total_vehicles": 10}
+    ]
 
 
-@hypothesis_settings(deadline=None, database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 9)), min_size=2, max_size=30), st.data())
 def test_merged_peak_states_equal_the_state_of_the_whole_stream(frames, data):
     function = peak_changes()
 
     def state_after(part):
         state = deepcopy(function.initial)
-        function.process(pa.RecordBatch.from_pylist([{"ts_ns": hour * HOUR, "vehicles": count} for hour, count in part]), state)
+        function.process(
+            pa.RecordBatch.from_pylist([{"ts_ns": hour * HOUR, "vehicles": count} for hour, count in part]), state
+        )
         return state
 
     cut, whole = data.draw(st.integers(1, len(frames) - 1)), state_after(frames)
@@ -116,8 +126,12 @@ def test_first_rows_per_key_and_overall(spark, count):
 
 def test_history_selection_reaches_the_scan(spark, awkward):
     events, since = load(spark, awkward.folder, "chat_events"), awkward.rows("chat_events")[0]["ts_ns"]
-    selected = history.select_history(events, "room", streams=["Lobby"], since_ns=since, tags={"topic": "drafts"}).select("seq")
-    expected = awkward.sql(f"SELECT seq FROM chat_events WHERE room = 'Lobby' AND ts_ns >= {since} AND topic = 'drafts'")
+    selected = history.select_history(
+        events, "room", streams=["Lobby"], since_ns=since, tags={"topic": "drafts"}
+    ).select("seq")
+    expected = awkward.sql(
+        f"SELECT seq FROM chat_events WHERE room = 'Lobby' AND ts_ns >= {since} AND topic = 'drafts'"
+    )
     assert_same_rows(selected, expected)
     assert f"GreaterThanOrEqual(ts_ns,{since})" in physical_plan(selected, "formatted")
 
@@ -130,11 +144,15 @@ def test_neutral_verdicts_count_as_negative(spark):
 
 
 def chat_of(spark, milliseconds, topics="drafts", texts="hello"):
-    return series(spark, room="lobby", user_name="ann", topic=topics, ts_ns=[ms * MS for ms in milliseconds], chat_message=texts)
+    return series(
+        spark, room="lobby", user_name="ann", topic=topics, ts_ns=[ms * MS for ms in milliseconds], chat_message=texts
+    )
 
 
 def test_sessions_end_by_timeout_or_by_message(spark):
-    sessions = typing_activity.typing_sessions(chat_of(spark, [0, 2_000, 10_000, 11_000], ["drafts"] * 3 + ["messages"]))
+    sessions = typing_activity.typing_sessions(
+        chat_of(spark, [0, 2_000, 10_000, 11_000], ["drafts"] * 3 + ["messages"])
+    )
     assert in_order(sessions, "start_ns", "end_ns", "ended_by", by="first_seq") == [
         (0, 5_000 * MS, "timeout"),
         (10_000 * MS, 11_000 * MS, "message"),
@@ -143,11 +161,15 @@ def test_sessions_end_by_timeout_or_by_message(spark):
 
 def test_debouncing_keeps_the_last_edit_of_a_burst_and_drops_one_echo(spark):
     topics = ["drafts"] * 4 + ["messages", "drafts", "drafts"]
-    assert in_order(drafts.debounce(chat_of(spark, [0, 100, 250, 900, 1_000, 2_000, 3_000], topics)), "seq") == [(2,), (3,), (6,)]
+    assert in_order(
+        drafts.debounce(chat_of(spark, [0, 100, 250, 900, 1_000, 2_000, 3_000], topics)), "seq"
+    ) == [(2,), (3,), (6,)]
 
 
 def test_typists_can_be_listed_at_any_pace(spark):
-    typists = typing_activity.typists_over_time(typing_activity.typing_spans(chat_of(spark, [1])), timedelta(milliseconds=1_500))
+    typists = typing_activity.typists_over_time(
+        typing_activity.typing_spans(chat_of(spark, [1])), timedelta(milliseconds=1_500)
+    )
     assert sorted(column(typists, "at_time")) == [datetime(1970, 1, 1, 0, 0, 1, 500_000), datetime(1970, 1, 1, 0, 0, 3)]
 
 
@@ -160,7 +182,9 @@ def test_censoring_equals_applying_every_term_in_turn(spark, max_inline_terms):
 
     terms = [scribble("aaBéßsk  .*$\\_", 3).strip() for _ in range(60)]
     texts = [None, "", *[scribble("aAbÉéßẞſK    .*$\\_\n𝐀🙂", 14) for _ in range(3_000)]]
-    censor = Censor(frame_of(spark, [{"position": place, "term": term} for place, term in enumerate(terms)]), max_inline_terms)
+    censor = Censor(
+        frame_of(spark, [{"position": place, "term": term} for place, term in enumerate(terms)]), max_inline_terms
+    )
     expected = by_hand.censorer(filter(None, terms))
     # The shuffle keeps Spark from evaluating the rows before it has optimized the expressions.
     masked = censor.apply(series(spark, text=texts).repartition(2), "text", "masked")

@@ -18,7 +18,20 @@ import pytest
 from tests.queries import test_chat, test_ingestion, test_retail, test_search, test_tracks
 from tests.support.tables import assert_same_rows, pick, rows_of
 from tideweir.folders import Location
-from tideweir.jobs import alerts, books, cameras, chat, consumers, logs, machines, retail, sensors, telemetry, tracks, vectors
+from tideweir.jobs import (
+    alerts,
+    books,
+    cameras,
+    chat,
+    consumers,
+    logs,
+    machines,
+    retail,
+    sensors,
+    telemetry,
+    tracks,
+    vectors,
+)
 from tideweir.operators.shaping import merge_topics
 from tideweir.plans import cameras_sql, chat_sql, drafts_sql, machines_sql, sensors_sql, tracks_sql
 from tideweir.plans.cameras import FIRST_SIGHTINGS
@@ -70,7 +83,10 @@ def equals(expected):
 
 
 def has_right_totals(result, tables):
-    totals = [{"track_id": track, "distance": step["distance_km"], "unit": "km"} for track, step in test_tracks.last_steps(tables).items()]
+    totals = [
+        {"track_id": track, "distance": step["distance_km"], "unit": "km"}
+        for track, step in test_tracks.last_steps(tables).items()
+    ]
     assert_same_rows(result, totals, tolerance=1e-5)
 
 
@@ -112,17 +128,31 @@ CASES = [
     Case(alerts.queue_post_alerts, *SHUFFLED_ARCHIVE, test_ingestion.assert_one_alert_per_post),
     Case(cameras.watch_traffic, *FRAMES, equals(cameras_sql.TRAFFIC_CAMERA_JOB)),
     Case(cameras.keep_fleet_totals, *FRAMES, equals(cameras_sql.CAMERA_FLEET_TOTALS_STREAM)),
-    Case(cameras.apply_per_camera, *FRAMES, equals(cameras_sql.USER_KEYED_FUNCTION_STREAM), {"function": FIRST_SIGHTINGS}),
+    Case(
+        cameras.apply_per_camera, *FRAMES, equals(cameras_sql.USER_KEYED_FUNCTION_STREAM), {"function": FIRST_SIGHTINGS}
+    ),
     Case(chat.route_chat, *CHAT, equals(chat_sql.CHAT_FAN_OUT), shape=partial(merge_topics, marker="output")),
     Case(chat.average_sentiment, "chat_scores", "seq", equals(chat_sql.CHAT_RUNNING_SENTIMENT_STREAM)),
     Case(chat.settle_drafts, *CHAT, equals(drafts_sql.DRAFT_DEBOUNCE_STREAM), {"lateness": CHAT_DISORDER}),
     Case(chat.track_typing, *CHAT, equals(drafts_sql.TYPING_SESSIONS), {"lateness": CHAT_DISORDER}),
     Case(books.index_books, "books", None, test_search.assert_books_indexed),
     Case(vectors.collect_vectors, *SHUFFLED_ARCHIVE, equals(lambda tables: test_search.collection(tables).values())),
-    Case(retail.ingest_exports, "landing_lines", None, equals(test_retail.ingested_lines), {"feed": "retail"}, partial(merge_topics, marker="status")),
+    Case(
+        retail.ingest_exports,
+        "landing_lines",
+        None,
+        equals(test_retail.ingested_lines),
+        {"feed": "retail"},
+        partial(merge_topics, marker="status"),
+    ),
     Case(retail.keep_revenue_totals, *SHUFFLED_ARCHIVE, equals(test_retail.revenue_totals)),
     Case(telemetry.publish_ticks, *LINES, test_ingestion.assert_published_in_order, {"feed": "ticks"}),
-    Case(telemetry.load_ticks, *LINES, equals(test_ingestion.good_ticks), {"feed": "ticks", "load_time": test_ingestion.LOAD_TIME}),
+    Case(
+        telemetry.load_ticks,
+        *LINES,
+        equals(test_ingestion.good_ticks),
+        {"feed": "ticks", "load_time": test_ingestion.LOAD_TIME},
+    ),
     Case(logs.ship_logs, *LINES, equals(test_ingestion.shipped_lines), {"feed": "access"}),
     Case(consumers.handle_events, *SHUFFLED_ARCHIVE, equals(test_ingestion.routed_events)),
     Case(consumers.track_progress, *SHUFFLED_ARCHIVE, equals(PROGRESS)),
@@ -132,7 +162,9 @@ CASES = [
 def run_in_parts(spark, tables, tmp_path, case):
     for number in arrivals(tables, case.table, case.order, tmp_path / "inbox"):
         with crashing_after_every_commit() if number == 1 else nullcontext():
-            result = case.job(spark, f"{tmp_path}/inbox", output=f"{tmp_path}/output", options=PERSISTENT, **case.parameters)
+            result = case.job(
+                spark, f"{tmp_path}/inbox", output=f"{tmp_path}/output", options=PERSISTENT, **case.parameters
+            )
     case.check(case.shape(result), tables)
 
 
@@ -142,7 +174,9 @@ def test_job_survives_cuts_and_crashes(spark, awkward, tmp_path, case):
 
 
 def test_censoring_and_scoring_survives_cuts_and_crashes(spark, awkward, tmp_path):
-    case = Case(chat.censor_and_score, *CHAT, test_chat.assert_censored_and_scored, {"word_list": awkward.path("word_list")})
+    case = Case(
+        chat.censor_and_score, *CHAT, test_chat.assert_censored_and_scored, {"word_list": awkward.path("word_list")}
+    )
     run_in_parts(spark, awkward, tmp_path, case)
 
 

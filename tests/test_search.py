@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.queries.test_search import recall_of
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, frame_of, physical_plan, settings
+from tests.support.tables import assert_same_rows, frame_of, physical_plan
 from tideweir.operators.neighbours import approximate_neighbours
 from tideweir.operators.search import search_cells, similarity_search
+from tideweir.session import overridden
 
 
 def table_of(spark, matrix):
@@ -30,7 +31,7 @@ def test_every_method_finds_the_same_hits_and_breaks_ties_by_id(spark, method):
         for rank, hit, score in by_hand.best_matches(query, dict(enumerate(stored)))
     ]
     assert ("CoGroup" in physical_plan(hits)) == (method != "broadcast")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         assert_same_rows(hits, expected)
 
 

@@ -125,7 +125,9 @@ def test_points_merge_field_by_field_across_writes(spark, tmp_path):
 
 def test_a_collection_keeps_its_vector_length_until_it_is_recreated(spark, tmp_path):
     vectors = {1: [3.0, 4.0], 2: [0.0, 0.0], 3: [1.0], 4: [float("nan"), 1.0], 0: [9.0, 9.0]}
-    documents = frame_of(spark, [{"doc_uuid": "a", "seq": seq, "embeddings": vector} for seq, vector in vectors.items()])
+    documents = frame_of(
+        spark, [{"doc_uuid": "a", "seq": seq, "embeddings": vector} for seq, vector in vectors.items()]
+    )
     collection = VectorCollection(spark, tmp_path, 2, "seq bigint", "seq")
     collection.upsert(documents.where("seq > 0"))
     collection.upsert(documents.where("seq = 0"))
@@ -161,4 +163,6 @@ def test_a_webhook_posts_the_body_with_an_idempotency_key():
     with mock.patch.object(urllib.request, "urlopen") as urlopen:
         Webhook("https://hooks.example/alerts")("id-1", '{"text": "é"}')
     request = urlopen.call_args.args[0]
-    assert (request.method, request.data.decode(), request.get_header("Idempotency-key")) == ("POST", '{"text": "é"}', "id-1")
+    assert (
+        request.method, request.data.decode(), request.get_header("Idempotency-key")
+    ) == ("POST", '{"text": "é"}', "id-1")

@@ -7,9 +7,10 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.awkward_tables import WORD_LIST
-from tests.support.tables import assert_same_rows, column, grouped, physical_plan, rows_of, settings
+from tests.support.tables import assert_same_rows, column, grouped, physical_plan, rows_of
 from tideweir.functions.columns import as_schema
 from tideweir.plans.catalog import load
+from tideweir.session import overridden
 from tideweir.sources.files import read_csv, read_json_lines
 from tideweir.sources.lines import read_text_lines
 from tideweir.sources.measurements import scan_recent
@@ -22,7 +23,7 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path, tiny_slices)
     lines = [f"line {number}\r" if number % 7 else "" for number in range(500)] + ["last"]
     (tmp_path / "plain.log").write_bytes("\n".join(lines).encode())
     (tmp_path / "packed.log.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         files = grouped(rows_of(read_text_lines(spark, tmp_path)), "file_name", "line_id")
     assert len(files) == 2
     for rows in files.values():
@@ -38,7 +39,9 @@ def test_a_word_list_file_is_read_in_its_own_encoding(spark, tmp_path, awkward):
 
 def test_csv_types_are_inferred(spark, tmp_path):
     (tmp_path / "lines.csv").write_bytes('name,count,price\n"7"" café, red",2,1.5\n'.encode("latin-1"))
-    assert rows_of(read_csv(spark, tmp_path, encoding="ISO-8859-1")) == [{"name": '7" café, red', "count": 2, "price": 1.5}]
+    assert rows_of(read_csv(spark, tmp_path, encoding="ISO-8859-1")) == [
+        {"name": '7" café, red', "count": 2, "price": 1.5}
+    ]
 
 
 def test_a_csv_header_must_match_the_declared_schema(spark, tmp_path):
@@ -56,7 +59,9 @@ def test_json_lines_fail_on_a_malformed_record(spark, tmp_path):
 
 
 def test_a_poll_is_half_open_and_pushed_down(spark, awkward):
-    recent = scan_recent(load(spark, awkward.folder, "machine_readings"), datetime(2024, 3, 10, 2, 40), timedelta(minutes=3))
+    recent = scan_recent(
+        load(spark, awkward.folder, "machine_readings"), datetime(2024, 3, 10, 2, 40), timedelta(minutes=3)
+    )
     expected = awkward.sql("SELECT seq FROM machine_readings WHERE time_recorded SIMILAR TO '2024-03-10T02:3[789].*'")
     assert_same_rows(recent.select("seq"), expected)
     assert "GreaterThanOrEqual(time_recorded,2024-03-10T02:37:00)" in physical_plan(recent, "formatted")

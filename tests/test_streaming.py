@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward_tables import MS
-from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of, settings
+from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of
 from tests.test_restarts import PERSISTENT, arrivals
 from tideweir.jobs import cameras, chat, consumers, sensors
 from tideweir.operators.keyed_functions import apply_per_key
 from tideweir.plans import cameras_sql, mail_sql
 from tideweir.plans.cameras import FIRST_SIGHTINGS
 from tideweir.plans.mail import measured_messages
+from tideweir.session import overridden
 from tideweir.sinks.tables import read_table
 from tideweir.sinks.writers import ParquetChunkWriter
 from tideweir.sources.files import stream_files, stream_json_lines
@@ -47,7 +48,9 @@ def test_a_failing_batch_keeps_its_token_and_fails_the_job_after_the_last_attemp
 
     options = RunOptions(attempts=2, retry_pause=timedelta(seconds=1))
     with pytest.raises(StreamingQueryException, match="the table is away"):
-        run_stream(stream_json_lines(spark, tmp_path / "ticks.jsonl", "tick int"), fail, f"{tmp_path}/checkpoint", options)
+        run_stream(
+            stream_json_lines(spark, tmp_path / "ticks.jsonl", "tick int"), fail, f"{tmp_path}/checkpoint", options
+        )
     (first_token, first_time), (second_token, second_time) = attempts
     assert first_token == second_token
     assert second_time - first_time >= 1
@@ -57,7 +60,12 @@ def test_a_live_stream_takes_files_as_they_come(spark, tmp_path):
     inbox, seen = tmp_path / "inbox", []
     inbox.mkdir()
     ticks = stream_json_lines(spark, inbox, "tick int", files_per_batch=1)
-    query = start_stream(ticks, lambda batch: seen.append(column(batch.rows, "tick")), f"{tmp_path}/checkpoint", timedelta(milliseconds=50))
+    query = start_stream(
+        ticks,
+        lambda batch: seen.append(column(batch.rows, "tick")),
+        f"{tmp_path}/checkpoint",
+        timedelta(milliseconds=50),
+    )
     try:
         for tick in (1, 2):
             (tmp_path / "next.jsonl").write_text(f'{{"tick": {tick}}}\n')
@@ -112,7 +120,7 @@ def test_a_keyed_function_keeps_its_state_in_the_state_store(spark, awkward, tmp
 
 def test_a_function_without_merge_sees_a_hot_key_in_small_runs(spark, awkward, tmp_path, tiny_slices):
     sequential = replace(FIRST_SIGHTINGS, merge=None)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         for _ in arrivals(awkward, "camera_counts", "seq", tmp_path / "inbox", parts=2):
             result = cameras.apply_per_camera(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", function=sequential)
     assert_same_rows(result, awkward.sql(cameras_sql.USER_KEYED_FUNCTION_STREAM))
@@ -128,9 +136,11 @@ def test_a_writer_that_fails_half_way_ends_up_with_every_row_once(spark, awkward
             raise ConnectionError("the store is away")
         store(chunk_id, chunk)
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "47"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "47"}):
         for _ in arrivals(awkward, "sensor_samples", None, tmp_path / "inbox", parts=2):
-            sensors.export_samples(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", writer=unreliable, chunk_rows=30, options=PERSISTENT)
+            sensors.export_samples(
+                spark, f"{tmp_path}/inbox", f"{tmp_path}/output", writer=unreliable, chunk_rows=30, options=PERSISTENT
+            )
     stored = spark.read.parquet(str(chunks))
     assert Path(marker).exists()
     assert max(map(len, grouped(rows_of(stored), "chunk_id").values())) == 30

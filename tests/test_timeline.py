@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, column, frame_of, grouped, physical_plan, rows_of, settings
+from tests.support.tables import assert_same_rows, column, frame_of, grouped, physical_plan, rows_of
 from tideweir.operators.timeline import (
     SLICE,
     SLICE_ROWS_SETTING,
@@ -20,6 +20,7 @@ from tideweir.operators.timeline import (
     running_max,
     running_sum,
 )
+from tideweir.session import overridden
 
 
 def scan_by_hand(rows):
@@ -58,7 +59,7 @@ def test_every_scan_equals_a_loop(spark, key, slice_rows):
         }
         for seq in range(200)
     ]
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    with overridden(spark, {SLICE_ROWS_SETTING: slice_rows}):
         timeline = Timeline.of(frame_of(spark, rows), key, ["name", "seq"])
     assert (timeline.is_cut is None) == (slice_rows == "100000")
     scanned = timeline.scan(
@@ -81,7 +82,7 @@ def test_every_scan_equals_a_loop(spark, key, slice_rows):
 def test_a_hot_key_is_split_even_when_all_its_times_tie(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000)
     rows = spark.range(600_000).select(key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("time"), "id")
-    with settings(spark, {SLICE_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "50"}):
+    with overridden(spark, {SLICE_ROWS_SETTING: "5000", "spark.sql.shuffle.partitions": "50"}):
         timeline = Timeline.of(rows, "key", ["time", "id"])
     assert max(column(timeline.sliced.groupBy("key", SLICE).count(), "count")) < 15_000
     hot = timeline.scan(number=running_count()).rows.where("key = -1")
@@ -89,7 +90,7 @@ def test_a_hot_key_is_split_even_when_all_its_times_tie(spark):
 
 
 def test_the_number_of_cuts_follows_the_cluster_not_the_data(spark):
-    with settings(spark, {SLICE_ROWS_SETTING: "10"}):
+    with overridden(spark, {SLICE_ROWS_SETTING: "10"}):
         timeline = Timeline.of(spark.range(200_000), (), "id")
     assert 8 < timeline.sliced.select(SLICE).distinct().count() <= 33
 

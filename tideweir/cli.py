@@ -120,7 +120,10 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
 def _add_command(commands: Any, job: Callable) -> None:
     about = inspect.getdoc(job).replace("`", "")
     parser = commands.add_parser(
-        job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
+        job.__name__.replace("_", "-"),
+        help=about.splitlines()[0],
+        description=about,
+        argument_default=argparse.SUPPRESS,
     )
     parser.set_defaults(job=job)
     hints = get_type_hints(job)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from functools import cached_property
 from typing import Any
 
@@ -52,7 +53,7 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Create this file whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.draft")
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._target)
         try:
             stream.write(json.dumps(content).encode())

@@ -79,14 +79,14 @@ def index_books(
     """
     topic, collection = TopicFolder(spark, f"{output}/vectors"), _collection(spark, output, encoder, recreate)
     books = stream_files(spark, source, BOOKS, options.files_per_batch).where("title IS NOT NULL")
-    enriched = embed(books, "description", encoder).withColumns({"doc_uuid": stable_uuid(*BOOK_KEY), "stage": F.lit(stage)})
+    identified = books.withColumns({"doc_uuid": stable_uuid(*BOOK_KEY), "stage": F.lit(stage)})
 
     def store(batch: Batch) -> None:
-        documents = batch.keep(batch.rows)
+        documents = batch.keep(embed(batch.rows, "description", encoder))
         topic.publish(encode_messages(documents, "doc_uuid"), "seq", batch.token)
         collection.upsert(documents, batch.token)
 
-    run_stream(enriched, store, f"{output}/checkpoint-{collection.generation}", options)
+    run_stream(identified, store, f"{output}/checkpoint-{collection.generation}", options)
     return collection.read()
 
 
@@ -100,7 +100,13 @@ def search_books(
 
 
 def refresh_and_search(
-    spark: SparkSession, source: str, output: str, *, queries: Sequence[str], encoder: Encoder = DEFAULT_ENCODER, k: int = TOP_K
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    queries: Sequence[str],
+    encoder: Encoder = DEFAULT_ENCODER,
+    k: int = TOP_K,
 ) -> DataFrame:
     """Index what has arrived since the last run, search again, and add the hits to ``searches`` as a new ``stage``."""
     searches = AppendTable(spark, f"{output}/searches")

@@ -26,7 +26,7 @@ def _stream(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
 
 def _update_fleet_totals(batch: Batch, totals: KeyedTable) -> None:
     marks = batch.state("high_water_marks", "stream_id")
-    marks.merge(high_water_marks(batch.rows, "stream_id"), lambda rows: high_water_marks(rows, "stream_id"), batch.token)
+    marks.merge(batch.rows, lambda frames: high_water_marks(frames, "stream_id"), batch.token)
     totals.replace(fleet_totals(marks.read()).select(F.lit(FLEET_STREAM).alias("stream_id"), "*"), batch.token)
 
 

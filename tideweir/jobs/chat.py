@@ -73,7 +73,8 @@ def censor_and_score(
     def publish(batch: Batch) -> None:
         censored.append(censor.apply(batch.rows, "chat_message", "censored_message").drop("chat_message"), batch.token)
         judged = batch.keep(classify_sentiment(batch.rows, "chat_message", model))
-        scored.append(stateful.running_mean(batch, judged, "room", "seq", "sentiment", into="average_sentiment"), batch.token)
+        averaged = stateful.running_mean(batch, judged, "room", "seq", "sentiment", into="average_sentiment")
+        scored.append(averaged, batch.token)
 
     run_stream(_derived_from_room(sent), publish, f"{output}/checkpoint", options)
     sentiments = scored.read().select("seq", "label", "score", "sentiment", "average_sentiment")
@@ -97,7 +98,12 @@ def read_room(spark: SparkSession, output: str, room: str) -> DataFrame:
 
 
 def route_chat(
-    spark: SparkSession, source: str, output: str, *, routes: Mapping[str, str] = DEFAULT_ROUTES, options: RunOptions = ONCE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    routes: Mapping[str, str] = DEFAULT_ROUTES,
+    options: RunOptions = ONCE,
 ) -> dict[str, DataFrame]:
     """Copy each chat event to every output whose SQL condition in ``routes`` it meets."""
 
@@ -118,7 +124,8 @@ def average_sentiment(spark: SparkSession, source: str, output: str, *, options:
         means = stateful.running_mean(batch, batch.rows, "room", "seq", "sentiment", into="average_sentiment")
         averages.append(means.drop("running_total").withColumnRenamed("running_count", "message_count"), batch.token)
 
-    run_stream(_verdicts(spark, source, options).select("seq", "room", "sentiment"), advance, f"{output}/checkpoint", options)
+    sentiments = _verdicts(spark, source, options).select("seq", "room", "sentiment")
+    run_stream(sentiments, advance, f"{output}/checkpoint", options)
     return averages.read()
 
 

@@ -1,4 +1,4 @@
-"""General consumers of topics: dispatching device events, and reporting progress."""
+"""General consumers of topics: dispatching device events, reporting progress and forwarding to Kafka."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tideweir.operators.messages import MESSAGE_ID, device_events
 from tideweir.operators.shaping import route_events
 from tideweir.sinks.tables import AppendTable, KeyedTable
+from tideweir.sinks.topics import publish_to_kafka
 from tideweir.sources.topics import stream_topic
 from tideweir.streaming.redelivery import first_deliveries
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
@@ -50,19 +51,40 @@ def track_progress(
     deliveries = stream_topic(spark, source, None, options.files_per_batch).select(*MESSAGE_ID, "broker_time", size)
 
     def add_up(parts: DataFrame) -> DataFrame:
-        folds = {"messages": F.sum, "redelivered": F.sum, "first_offset": F.min, "last_offset": F.max, "value_bytes": F.sum}
-        return parts.groupBy(*key).agg(*[fold(name).alias(name) for name, fold in folds.items()])
+        sums = [F.sum(name).alias(name) for name in ("messages", "redelivered")]
+        offsets = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+        return parts.groupBy(*key).agg(*sums, *offsets, F.sum("value_bytes").alias("value_bytes"))
 
     def update(batch: Batch) -> None:
         # Every row counts as redelivered, and a message's first delivery takes one off again.
         every_row = batch.rows.withColumns({"messages": F.lit(0), "redelivered": F.lit(1), "value_bytes": F.lit(0)})
         first_rows = first_deliveries(batch).withColumns({"messages": F.lit(1), "redelivered": F.lit(-1)})
         offsets = dict.fromkeys(["first_offset", "last_offset"], F.col("msg_offset"))
+        parts = every_row.unionByName(first_rows).withColumns(offsets)
+
         before = progress.notes(before=batch.token).get("processed", 0)
         processed = before + batch.rows.count()
-        progress.merge(add_up(every_row.unionByName(first_rows).withColumns(offsets)), add_up, batch.token, {"processed": processed})
+        progress.merge(parts, add_up, batch.token, {"processed": processed})
         if before < milestone <= processed:
             log.info("reached %d processed records; now at %d", milestone, processed)
 
     run_stream(deliveries, update, f"{output}/checkpoint", options)
     return progress.read()
+
+
+def forward_to_kafka(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    servers: str,
+    topic: str,
+    compression: str | None = None,
+    options: RunOptions = ONCE,
+) -> None:
+    """Forward the messages of a topic folder to a Kafka topic, at least once and with each key in order."""
+
+    def forward(batch: Batch) -> None:
+        publish_to_kafka(batch.rows, servers, topic, compression)
+
+    run_stream(stream_topic(spark, source, None, options.files_per_batch), forward, f"{output}/checkpoint", options)

@@ -63,8 +63,8 @@ def read_log_topic(
     requests = AppendTable(spark, f"{output}/requests")
 
     def decode(batch: Batch) -> None:
-        decoded = extract_log_fields(first_deliveries(batch), fields)
-        requests.append(decoded.select("partition_no", "msg_offset", message_key().alias("message_key"), *fields), batch.token)
+        decoded = extract_log_fields(first_deliveries(batch), fields).withColumn("message_key", message_key())
+        requests.append(decoded.select("partition_no", "msg_offset", "message_key", *fields), batch.token)
 
     run_stream(stream_topic(spark, source, topic, options.files_per_batch), decode, f"{output}/checkpoint", options)
     return requests.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tideweir.operators.downsampling import coarsen_totals, downsample, window_t
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import decode_records, encode_messages, header, message_key
 from tideweir.operators.shaping import merge_topics
-from tideweir.session import cached
+from tideweir.session import cached, spread
 from tideweir.sinks.points import PointTable
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
@@ -51,11 +52,12 @@ def poll_measurement(
     """
     topic = TopicFolder(spark, f"{output}/readings")
     finished = topic.notes().get("last_poll")
-    start, end = finished and datetime.fromisoformat(finished), last_boundary(until or datetime.now(UTC), every)
+    start = datetime.fromisoformat(finished) if finished else None
+    end = last_boundary(until or datetime.now(UTC), every)
     readings = read_parquet(spark, source, MACHINE_READINGS).where("machine_id IS NOT NULL")
     due = scan_between(readings, start, end).withColumn("poll_time", window_end("event_time", every))
     if not due.isEmpty():
-        messages = encode_messages(due, "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
+        messages = encode_messages(spread(due), "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
         topic.publish(messages, "seq", last_poll=end.isoformat())
     published = decode_records(topic.read(), due.schema)
     return published.select(*due.columns, message_key().alias("message_key"), header("uuid").alias("uuid"))
@@ -83,8 +85,9 @@ def downsample_to_points(
     def store(batch: Batch) -> None:
         closed = batch.keep(batch.rows)
         if closed.count():
-            topic.publish(encode_messages(closed, "machine_id"), ["time", "machine_id"], batch.token)
-            points.write_points(closed, measurement, ["machine_id"], [field], batch.token)
+            messages = topic.publish(encode_messages(closed, "machine_id"), ["time", "machine_id"], batch.token)
+            windows = decode_records(messages, closed.schema)
+            points.write_points(windows, measurement, ["machine_id"], [field], batch.token)
 
     measured = means.where(F.col(field).isNotNull()).drop("readings")
     run_stream(measured, store, f"{output}/checkpoint", options, has_state=True)
@@ -112,9 +115,11 @@ def downsample_open_windows(
         return _with_mean(parts.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("readings", "total")]), field)
 
     def update(batch: Batch) -> None:
-        windows.merge(_with_mean(window_totals(batch.rows, "machine_id", field, window), field), add_up, batch.token)
+        totals = window_totals(batch.rows, "machine_id", field, window)
+        windows.merge(_with_mean(totals, field), add_up, batch.token)
 
-    run_stream(identified(_stream(spark, source, options), [field]).drop("seq"), update, f"{output}/checkpoint", options)
+    readings = identified(_stream(spark, source, options), [field]).drop("seq")
+    run_stream(readings, update, f"{output}/checkpoint", options)
     return windows.read().drop("total")
 
 
@@ -145,8 +150,11 @@ def keep_latest_readings(spark: SparkSession, source: str, output: str, *, optio
     """Keep each machine's newest reading in the keyed table ``latest``. A late one replaces nothing newer."""
     latest = KeyedTable(spark, f"{output}/latest", "machine_id")
 
+    def newest(readings: DataFrame) -> DataFrame:
+        return latest_by_key(readings, "machine_id", ["event_time", "seq"])
+
     def update(batch: Batch) -> None:
-        latest.merge(batch.rows, lambda rows: latest_by_key(rows, "machine_id", ["event_time", "seq"]), batch.token)
+        latest.merge(batch.rows, newest, batch.token)
 
     run_stream(identified(_stream(spark, source, options), MACHINE_FIELDS), update, f"{output}/checkpoint", options)
     return latest.read()
@@ -176,15 +184,14 @@ def store_rollup_tiers(
     The readings are read once; each tier is summed from the one below, whose length must divide its own.
     """
     points = PointTable(spark, f"{output}/points")
-    (finest, length), *coarser = sorted(tiers.items(), key=lambda tier: tier[1])
+    readings = identified(read_parquet(spark, source, MACHINE_READINGS), [field])
+    names = sorted(tiers, key=tiers.get)
+    totals = {names[0]: window_totals(readings, "machine_id", field, tiers[names[0]])}
     with ExitStack() as caches:
-        below = window_totals(identified(read_parquet(spark, source, MACHINE_READINGS), [field]), "machine_id", field, length)
-        totals = {finest: below}
-        for name, longer in coarser:
-            if longer % length:
-                raise ValueError(f"the tier {name!r} is not a multiple of the one below it")
-            below, length = coarsen_totals(caches.enter_context(cached(below)), "machine_id", longer), longer
-            totals[name] = below
+        for finer, coarser in pairwise(names):
+            if tiers[coarser] % tiers[finer]:
+                raise ValueError(f"the tier {coarser!r} is not a multiple of the tier {finer!r}")
+            totals[coarser] = coarsen_totals(caches.enter_context(cached(totals[finer])), "machine_id", tiers[coarser])
         means = _with_mean(merge_topics(totals, "tier"), field)
         points.write_points(means, F.concat(F.lit(f"{field}_"), "tier"), ["machine_id", "tier"], ["readings", field])
     return points.read_points()

@@ -7,7 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tideweir.functions.numbers import score_flag
-from tideweir.models.spam import FOLDS, SpamModel, apply_predictions, cross_validate, flag_quality, predict_spam, train_spam_model
+from tideweir.models.spam import (
+    FOLDS,
+    SpamModel,
+    apply_predictions,
+    cross_validate,
+    flag_quality,
+    predict_spam,
+    train_spam_model,
+)
 from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.messages import encode_messages
 from tideweir.sinks.tables import KeyedTable
@@ -73,7 +81,9 @@ def write_back_flags(spark: SparkSession, source: str, predictions: str, output:
 
 def evaluate_spam_filter(spark: SparkSession, source: str, output: str, *, folds: int = FOLDS) -> DataFrame:
     """Cross-validate the spam model into ``held_out``, and store and log its precision and recall in ``quality``."""
-    held_out, quality = KeyedTable(spark, f"{output}/held_out", "email_id"), KeyedTable(spark, f"{output}/quality", "fold")
+    held_out, quality = KeyedTable(spark, f"{output}/held_out", "email_id"), KeyedTable(
+        spark, f"{output}/quality", "fold"
+    )
     held_out.replace(cross_validate(read_parquet(spark, source, EMAILS), folds))
     quality.replace(flag_quality(held_out.read()))
     overall = quality.read().where("fold IS NULL").first()

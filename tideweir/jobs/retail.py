@@ -12,7 +12,7 @@ from tideweir.operators.chunks import CHUNK_ROWS
 from tideweir.operators.invoices import pack_invoice_lines, revenue_by_code, unpack_invoice_lines
 from tideweir.operators.lines import parse_csv_lines
 from tideweir.operators.messages import encode_messages, message_key
-from tideweir.session import cached
+from tideweir.session import cached, spread
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_csv
@@ -51,7 +51,7 @@ def revenue_per_chunk(
         lines = read_csv(spark, source, RETAIL_LINES, encoding=encoding)
         with cached(lines), cached(pack_invoice_lines(lines, chunk_rows)) as chunks:
             topic.publish(encode_messages(chunks, "message_key", "message_value"), "chunk_no", token)
-    received = unpack_invoice_lines(topic.read()).withColumn("chunk_no", message_key().cast("bigint"))
+    received = unpack_invoice_lines(spread(topic.read())).withColumn("chunk_no", message_key().cast("bigint"))
     return revenue_by_code(received.where("stock_code != ''"), within="chunk_no").drop("line_count")
 
 
@@ -80,10 +80,12 @@ def keep_revenue_totals(
     totals = KeyedTable(spark, f"{output}/totals", "stock_code")
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("stock_code").agg(F.sum("line_count").alias("line_count"), steady_sum("revenue").alias("revenue"))
+        return parts.groupBy("stock_code").agg(
+            F.sum("line_count").alias("line_count"), steady_sum("revenue").alias("revenue")
+        )
 
     def update(batch: Batch) -> None:
-        totals.merge(batch.keep(revenue_by_code(unpack_invoice_lines(first_deliveries(batch)))), add_up, batch.token)
+        totals.merge(revenue_by_code(unpack_invoice_lines(first_deliveries(batch))), add_up, batch.token)
 
     run_stream(stream_topic(spark, source, topic, options.files_per_batch), update, f"{output}/checkpoint", options)
     return totals.read()

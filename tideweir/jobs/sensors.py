@@ -57,4 +57,5 @@ def export_samples(
     def hand_over(batch: Batch) -> None:
         write_with(batch.rows, writer, "seq", batch.token, chunk_rows)
 
-    run_stream(stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch), hand_over, f"{output}/checkpoint", options)
+    samples = stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch)
+    run_stream(samples, hand_over, f"{output}/checkpoint", options)

@@ -25,6 +25,9 @@ from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, run_str
 PLAYER_KEY = "steamid"
 AUDIT_CHUNK_ROWS = 50
 
+_LINE = ("file_name", "line_id", "line_text")
+_STANDARD_COLUMNS = {"file_name": "string", "line_id": "bigint", "timestamp": "timestamp"}
+
 log = logging.getLogger(__name__)
 
 
@@ -88,13 +91,15 @@ def load_ticks(
     ``load_time``, by default the time of its batch.
     """
     topic, quarantine = TopicFolder(spark, f"{output}/ticks"), AppendTable(spark, f"{output}/quarantine")
-    columns = {key.lower(): type_name for key, type_name in types.items()}
-    table = AppendTable(spark, f"{output}/table", {"file_name": "string", "line_id": "bigint", "timestamp": "timestamp", **columns})
+    columns = _STANDARD_COLUMNS | {key.lower(): type_name for key, type_name in types.items()}
+    table = AppendTable(spark, f"{output}/table", columns)
 
     def load(batch: Batch) -> None:
-        records = batch.keep(parse_json_lines(_received(_publish(topic, batch, feed, keep_unkeyed=True)), types))
-        quarantine.append(records.where("problem IS NOT NULL").select("file_name", "line_id", "line_text", "problem"), batch.token)
-        good = stamp(records.where("problem IS NULL"), "timestamp", load_time or datetime.now(UTC), only_if_missing=True)
+        lines = _received(_publish(topic, batch, feed, keep_unkeyed=True)).select(*_LINE)
+        records = batch.keep(parse_json_lines(lines, types))
+        quarantine.append(records.where("problem IS NOT NULL").select(*_LINE, "problem"), batch.token)
+        now = load_time or datetime.now(UTC)
+        good = stamp(records.where("problem IS NULL"), "timestamp", now, only_if_missing=True)
         table.append(good, batch.token)
         log.info("wrote %d records with timestamps from %s to %s", *write_audit(good, "timestamp").first())
 
@@ -105,7 +110,8 @@ def load_ticks(
 def audit_chunks(lines: DataFrame, load_time: datetime | None = None, chunk_rows: int = AUDIT_CHUNK_ROWS) -> DataFrame:
     """The size and time range of each run of ``chunk_rows`` records of a file, and how many lacked a time."""
     timed = parse_json_lines(lines, {"timestamp": "timestamp"}).where("problem IS NULL")
+    marked = timed.select("file_name", "line_id", "timestamp", F.col("timestamp").isNull().alias("is_stamped"))
     # Numbering looks at its input more than once, and parsing is by far the dearest step.
-    records = cut_lineage(timed.select("file_name", "line_id", "timestamp", F.col("timestamp").isNull().alias("is_stamped")))
-    chunked = with_sequence(stamp(records, "timestamp", load_time, only_if_missing=True), "line_id", "file_name", chunk_size=chunk_rows)
+    records = cut_lineage(stamp(marked, "timestamp", load_time, only_if_missing=True))
+    chunked = with_sequence(records, "line_id", "file_name", chunk_size=chunk_rows)
     return write_audit(chunked, "timestamp", ["file_name", "chunk_no"], stamped_records=F.count_if("is_stamped"))

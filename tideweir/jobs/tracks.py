@@ -34,13 +34,17 @@ def _totals(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/totals", "track_id", _TOTALS)
 
 
+def _travelled(batch: Batch, unit: str) -> DataFrame:
+    distances = stateful.cumulative_distance(batch, batch.keep(batch.rows), "track_id", "point_id", unit)
+    return key_by(distances, "track_id", STREAM_PREFIX)
+
+
 def _add_up(points: DataFrame, output: str, totals: KeyedTable, run: dict[str, str], options: RunOptions) -> None:
     topic = TopicFolder(points.sparkSession, f"{output}/distances")
 
     def advance(batch: Batch) -> None:
-        travelled = stateful.cumulative_distance(batch, batch.rows, "track_id", "point_id", run["unit"])
-        travelled = travelled.withColumn("unit", F.lit(run["unit"]))
-        topic.publish(encode_messages(key_by(travelled, "track_id", STREAM_PREFIX), "stream_id"), "point_id", batch.token)
+        travelled = _travelled(batch, run["unit"]).withColumn("unit", F.lit(run["unit"]))
+        topic.publish(encode_messages(travelled, "stream_id"), "point_id", batch.token)
         totals.upsert(travelled.groupBy("track_id", "unit").agg(F.max("distance").alias("distance")), batch.token, run)
 
     run_stream(points, advance, f"{output}/{run['checkpoint']}", options)
@@ -91,23 +95,30 @@ def running_distances(
     running = AppendTable(spark, f"{output}/running")
 
     def advance(batch: Batch) -> None:
-        travelled = key_by(stateful.cumulative_distance(batch, batch.rows, "track_id", "point_id"), "track_id", STREAM_PREFIX)
-        running.append(travelled.select("point_id", "stream_id", F.col("distance").alias("distance_km")), batch.token)
+        travelled = _travelled(batch, "km").withColumnRenamed("distance", "distance_km")
+        running.append(travelled.select("point_id", "stream_id", "distance_km"), batch.token)
 
     run_stream(_stream(spark, source, file_format, options), advance, f"{output}/checkpoint", options)
     return running.read()
 
 
 def buffer_points(
-    spark: SparkSession, source: str, output: str, *, size: int = 5, file_format: str = "csv", options: RunOptions = ONCE
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    size: int = 5,
+    file_format: str = "csv",
+    options: RunOptions = ONCE,
 ) -> DataFrame:
     """Release each device's point ids to the table ``frames``, ``size`` at a time and only when full."""
     frames = AppendTable(spark, f"{output}/frames")
     points = _stream(spark, source, file_format, options).where("track_id IS NOT NULL").select("track_id", "point_id")
 
     def release(batch: Batch) -> None:
-        full = key_by(stateful.count_frames(batch, batch.rows, "track_id", "point_id", "point_id", size), "track_id", STREAM_PREFIX)
-        frames.append(full.select("stream_id", "frame_no", F.col("values").alias("point_ids")), batch.token)
+        full = stateful.count_frames(batch, batch.rows, "track_id", order="point_id", value="point_id", size=size)
+        named = key_by(full, "track_id", STREAM_PREFIX).withColumnRenamed("values", "point_ids")
+        frames.append(named.select("stream_id", "frame_no", "point_ids"), batch.token)
 
     run_stream(points, release, f"{output}/checkpoint", options)
     return frames.read()

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import once
 from tideweir.functions.json_values import json_integer, json_list, json_number, json_string
-from tideweir.functions.vectors import has_direction
+from tideweir.functions.vectors import has_direction, to_matrix
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import with_json_body
-from tideweir.operators.neighbours import cell_centres, fit_centres, with_centre_similarity, with_nearest_cells
-from tideweir.session import cached
+from tideweir.operators.neighbours import (
+    cell_centres,
+    fit_centres,
+    rough_centres,
+    with_centre_similarity,
+    with_nearest_cells,
+)
+from tideweir.operators.search import TOP_K, search_cells
+from tideweir.session import cached, cut_lineage
 from tideweir.sinks.collection import VectorCollection
-from tideweir.sinks.tables import KeyedTable
+from tideweir.sinks.tables import KeyedTable, read_table
 from tideweir.sources.files import read_parquet
 from tideweir.sources.schemas import TOPIC_MESSAGES
 from tideweir.sources.topics import stream_topic
@@ -33,16 +40,19 @@ log = logging.getLogger(__name__)
 def embedded_documents(messages: DataFrame) -> DataFrame:
     """One row per message, with null for whatever is absent or of the wrong type."""
     body = F.col("body")
+    vector = F.transform(json_list(body["embeddings"]), lambda entry: json_number(entry).cast("float"))
     return with_json_body(messages, ["doc_uuid", "doc_name", "doc_year", "embeddings"]).select(
         json_string(body["doc_uuid"]).alias("doc_uuid"),
         *_POSITION,
         json_string(body["doc_name"]).alias("doc_name"),
         json_integer(body["doc_year"], "int").alias("doc_year"),
-        once(F.transform(json_list(body["embeddings"]), lambda entry: json_number(entry).cast("float"))).alias("embeddings"),
+        once(vector).alias("embeddings"),
     )
 
 
-def current_vectors(spark: SparkSession, source: str, topic: str = VECTOR_TOPIC, dimension: int = VECTOR_LENGTH) -> DataFrame:
+def current_vectors(
+    spark: SparkSession, source: str, topic: str = VECTOR_TOPIC, dimension: int = VECTOR_LENGTH
+) -> DataFrame:
     """The ``id`` and the latest valid ``vector`` of every document that a topic folder retains."""
     documents = embedded_documents(read_parquet(spark, source, TOPIC_MESSAGES).where(F.col("topic") == topic))
     valid = documents.where(F.col("doc_uuid").isNotNull() & has_direction("embeddings", dimension))
@@ -65,7 +75,7 @@ def collect_vectors(
     refusals = KeyedTable(spark, f"{output}/refused", _POSITION, "partition_no int, msg_offset bigint, doc_uuid string")
 
     def store(batch: Batch) -> None:
-        collection.upsert(batch.rows, batch.token)
+        collection.upsert(batch.keep(batch.rows), batch.token)
         refused = batch.keep(collection.refused(batch.rows).select(*_POSITION, "doc_uuid").distinct())
         if count := refused.count():
             log.warning("refused %d messages without an id or a valid vector of length %d", count, dimension)
@@ -77,19 +87,43 @@ def collect_vectors(
 
 
 def build_cell_index(
-    spark: SparkSession, source: str, output: str, *, cells: int = 16, topic: str = VECTOR_TOPIC, dimension: int = VECTOR_LENGTH
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    cells: int | None = 16,
+    topic: str = VECTOR_TOPIC,
+    dimension: int = VECTOR_LENGTH,
 ) -> DataFrame:
     """Store a topic's vectors in ``members``, one folder per cell of similar vectors, and the ``centres``.
 
-    Returns each document's ``cell`` and its ``similarity`` to that cell's centre.
+    The given number of ``cells`` is refined until stable. ``None`` asks for a quicker division whose number
+    of cells grows with the collection. Returns each document's ``cell`` and ``similarity`` to its centre.
     """
     schema = "id string, vector array<float>, cell int"
     members = KeyedTable(spark, f"{output}/members", "id", schema, partition_by="cell")
     centres = KeyedTable(spark, f"{output}/centres", "cell")
     with cached(current_vectors(spark, source, topic, dimension)) as vectors:
-        if vectors.count():
-            members.replace(with_nearest_cells(vectors, fit_centres(vectors, cells)).hint("rebalance", "cell"))
-        else:
-            members.replace(vectors)
+        if size := vectors.count():
+            fitted = rough_centres(vectors, size) if cells is None else fit_centres(vectors, cells)
+            vectors = with_nearest_cells(vectors, fitted).hint("rebalance", "cell")
+        members.replace(vectors)
     centres.replace(cell_centres(members.read()))
-    return with_centre_similarity(members.read(), centres.read()).select(F.col("id").alias("doc_uuid"), "cell", "similarity")
+    placed = with_centre_similarity(members.read(), centres.read())
+    return placed.select(F.col("id").alias("doc_uuid"), "cell", "similarity")
+
+
+def search_cell_index(queries: DataFrame, output: str, *, probes: int = 2, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best hits per query (``id``, ``vector``) in its ``probes`` nearest cells of a stored index.
+
+    Only the folders of cells that some query needs are read.
+    """
+    spark = queries.sparkSession
+    centres = read_table(spark, f"{output}/centres").toArrow()
+    members = read_table(spark, f"{output}/members")
+    if not len(centres):
+        return search_cells(members, queries.withColumn("cell", F.lit(0)), k)
+    probing = with_nearest_cells(queries, to_matrix(centres["centre"]), probes, centres["cell"].to_numpy())
+    probing = cut_lineage(probing)
+    needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
+    return search_cells(members.where(F.col("cell").isin(needed)), probing, k)

@@ -49,7 +49,9 @@ def embed(rows: DataFrame, text: str, encoder: Encoder = DEFAULT_ENCODER, into:
     return spread(rows.where(has_words(text))).withColumn(into, once(vector))
 
 
-def search_texts(documents: DataFrame, queries: DataFrame, encoder: Encoder = DEFAULT_ENCODER, k: int = TOP_K) -> DataFrame:
+def search_texts(
+    documents: DataFrame, queries: DataFrame, encoder: Encoder = DEFAULT_ENCODER, k: int = TOP_K
+) -> DataFrame:
     """`similarity_search` between two tables of ``id`` and ``text``, embedded with the same encoder."""
 
     def vectors(texts: DataFrame) -> DataFrame:

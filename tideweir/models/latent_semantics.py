@@ -49,7 +49,8 @@ class LatentSemanticModel:
             rarity = _rarity(word_sets)
             basis = np.random.default_rng(0).normal(size=(dimension + _SPARE_DIRECTIONS, BUCKETS))
             for _ in range(iterations):
-                directions, variances, _ = np.linalg.svd(_times_covariance(word_sets, rarity, basis).T, full_matrices=False)
+                stretched = _times_covariance(word_sets, rarity, basis)
+                directions, variances, _ = np.linalg.svd(stretched.T, full_matrices=False)
                 basis = np.ascontiguousarray(directions.T)
         # Weighting by spread lets the few directions that separate subjects outweigh those that fit noise.
         return cls(basis[:dimension] * np.sqrt(variances[:dimension, None]) * rarity)
@@ -63,7 +64,8 @@ class LatentSemanticModel:
             @F.arrow_udf("array<float>")
             def project(word_sets: pa.Array) -> pa.Array:
                 owners, words = flatten_lists(word_sets)
-                return from_matrix(unit_rows(_gather_sum(owners, words, shared.value, len(word_sets)).T).astype(np.float32))
+                vectors = _gather_sum(owners, words, shared.value, len(word_sets)).T
+                return from_matrix(unit_rows(vectors).astype(np.float32))
 
             return project(_word_set(text))
 
@@ -105,7 +107,8 @@ def _times_covariance(word_sets: DataFrame, rarity: np.ndarray, basis: np.ndarra
         for batch in batches:
             owners, words = flatten_lists(batch["words"])
             squared_lengths = np.bincount(owners, weights[words] ** 2)
-            total += _gather_sum(words, owners, _gather_sum(owners, words, weighted_basis, len(batch)) / squared_lengths, BUCKETS)
+            projections = _gather_sum(owners, words, weighted_basis, len(batch))
+            total += _gather_sum(words, owners, projections / squared_lengths, BUCKETS)
         touched = np.flatnonzero(total.any(axis=0))
         yield pa.record_batch([touched, *total[:, touched]], ["bucket", *names])
 

@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType
 from tideweir.models.encoders import Encoder
 from tideweir.models.sentiment import SentimentModel, from_probability
 
-Loader = Callable[[], Callable[[np.ndarray], np.ndarray]]
+Predictor = Callable[[np.ndarray], np.ndarray]
+Loader = Callable[[], Predictor]
 
 BATCH_TEXTS = 64
 
@@ -60,7 +61,7 @@ class OnnxTextModel:
 
         return batch_encoder(lambda: self._predictor(mean_token), dimension)
 
-    def _predictor(self, read_output: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    def _predictor(self, read_output: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Predictor:
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -91,7 +92,8 @@ class OnnxTextModel:
         def predict(texts: np.ndarray) -> np.ndarray:
             per_text = [windows_of(text) for text in texts]
             windows = [window for text_windows in per_text for window in text_windows]
-            outputs = np.concatenate([run(windows[at : at + BATCH_TEXTS]) for at in range(0, len(windows), BATCH_TEXTS)])
+            batches = [windows[start : start + BATCH_TEXTS] for start in range(0, len(windows), BATCH_TEXTS)]
+            outputs = np.concatenate([run(batch) for batch in batches])
             weights = np.array([max(len(window), 1) for window in windows])
             starts = np.cumsum([0, *map(len, per_text[:-1])])
             return (np.add.reduceat(outputs.T * weights, starts, axis=-1) / np.add.reduceat(weights, starts)).T

@@ -33,7 +33,9 @@ def train_spam_model(emails: DataFrame) -> WordEvidenceModel:
 def predict_spam(emails: DataFrame, model: SpamModel, clock: datetime | None = None) -> DataFrame:
     """Each email's ``spam_score``, ``spam_flag`` and ``inferred_at_ms``, without its body."""
     scored = emails.select("email_id", model(F.coalesce("message", F.lit(""))).cast("double").alias("spam_score"))
-    return scored.withColumns({"spam_flag": score_flag("spam_score"), "inferred_at_ms": to_epoch(processing_time(clock), "ms")})
+    return scored.withColumns(
+        {"spam_flag": score_flag("spam_score"), "inferred_at_ms": to_epoch(processing_time(clock), "ms")}
+    )
 
 
 def apply_predictions(emails: DataFrame, predictions: DataFrame, how: str = "left") -> DataFrame:
@@ -52,7 +54,7 @@ def cross_validate(emails: DataFrame, folds: int = FOLDS) -> DataFrame:
     dealt = labelled(emails).withColumn("fold", F.pmod(F.xxhash64("message"), F.lit(folds)).cast("int"))
     counts = count_words(dealt, "message", F.col("spam_label") == 1, "fold", folds)
     weights = np.array([weigh(others) for others in counts.sum(axis=0) - counts])
-    scored = dealt.select("email_id", "spam_label", "fold", probability("message", weights, F.col("fold")).alias("spam_score"))
+    scored = dealt.withColumn("spam_score", probability("message", weights, F.col("fold"))).drop("message")
     return scored.withColumn("spam_flag", score_flag("spam_score"))
 
 

@@ -28,7 +28,9 @@ def _features(text: ColumnOrName) -> Column:
     return F.array_append(F.array_distinct(word_buckets(text, BUCKETS)), _ANY_TEXT)
 
 
-def count_words(examples: DataFrame, text: str, is_positive: Column, fold: ColumnOrName | None = None, folds: int = 1) -> np.ndarray:
+def count_words(
+    examples: DataFrame, text: str, is_positive: Column, fold: ColumnOrName | None = None, folds: int = 1
+) -> np.ndarray:
     """How many texts hold each feature, indexed by fold, class (0 or 1) and feature."""
     counted = (
         examples.select(

@@ -26,6 +26,7 @@ def pack_chunks(numbered: DataFrame, columns: Mapping[str, ColumnOrName], first:
     row = F.struct("row_no", *[as_column(value).alias(name) for name, value in columns.items()])
     rows = F.col("_rows")
     indexes = rows["row_no"].cast("array<string>")
+    value = json_record(*[F.map_from_arrays(indexes, rows[name]).alias(name) for name in columns])
     firsts = [F.min_by(first, "row_no").alias(f"first_{first}")] if first else []
     return (
         numbered.groupBy("chunk_no")
@@ -35,7 +36,7 @@ def pack_chunks(numbered: DataFrame, columns: Mapping[str, ColumnOrName], first:
             *firsts,
             F.sort_array(F.collect_list(row)).alias("_rows"),
         )
-        .withColumn("message_value", json_record(*[F.map_from_arrays(indexes, rows[name]).alias(name) for name in columns]))
+        .withColumn("message_value", value)
         .drop("_rows")
     )
 
@@ -49,7 +50,9 @@ def unpack_chunks(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     # Spark would read a bare NaN as the string "NaN", which a text column may hold in earnest.
     strict_json = F.regexp_replace(utf8_text("msg_value"), _UP_TO_BARE_NAN, "$1null")
     body, index = F.col("_body"), F.col("_index")
-    cells = {name: F.when(json_is_missing(body[name]), F.create_map()).otherwise(json_map(body[name])) for name in columns}
+    cells = {
+        name: F.when(json_is_missing(body[name]), F.create_map()).otherwise(json_map(body[name])) for name in columns
+    }
     # A column that is not an object has null cells, which leaves the whole message without indexes.
     indexes = F.array_distinct(F.concat(*[F.map_keys(F.col("_cells")[name]) for name in columns]))
     return (

@@ -56,7 +56,9 @@ def unpack_frames(
     return (
         with_json_body(messages, ["topicId", "streamId", "timestamps", *sections])
         .withColumns({"topic_id": json_string(body["topicId"]), "stream_id": json_string(body["streamId"])})
-        .select("partition_no", "msg_offset", F.posexplode(entries).alias("position", "_entry"), "topic_id", "stream_id")
+        .select(
+            "partition_no", "msg_offset", F.posexplode(entries).alias("position", "_entry"), "topic_id", "stream_id"
+        )
         .withColumns({column: reader(F.col("_entry")[column]) for column, reader in readers.items()})
         .drop("_entry")
     )

@@ -71,7 +71,9 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
 
     def cells(rows: DataFrame) -> DataFrame:
         split = rows.select("file_name", once(split_csv("line_text")).alias("_fields"))
-        return split.select("file_name", F.size("_fields").alias("width"), F.posexplode("_fields").alias("position", "cell"))
+        return split.select(
+            "file_name", F.size("_fields").alias("width"), F.posexplode("_fields").alias("position", "cell")
+        )
 
     cell = F.col("cell")
     kinds = {"values": cell != "", "bigint": parse_integer(cell).isNotNull(), "double": parse_decimal(cell).isNotNull()}

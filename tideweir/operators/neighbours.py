@@ -40,17 +40,29 @@ def fit_centres(vectors: DataFrame, cells: int, *, iterations: int = 100, carefu
         return unit_rows(np.array(kmeans.fit(features).clusterCenters()))
 
 
-def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1) -> DataFrame:
-    """Each row once for each of the ``probes`` centres most similar to its vector, numbered in ``cell``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(unit_rows(centres))
+def rough_centres(vectors: DataFrame, size: int) -> np.ndarray:
+    """About √``size`` centres, from a few iterations on a training set of bounded size."""
+    cells = min(max(math.isqrt(size), 2), MAX_CELLS)
+    training = vectors.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / size), seed=0)
+    return fit_centres(training, cells, iterations=6, careful_start=False)
+
+
+def with_nearest_cells(
+    vectors: DataFrame, centres: np.ndarray, probes: int = 1, cells: np.ndarray | None = None
+) -> DataFrame:
+    """Each row once for each of the ``probes`` centres most similar to its vector, with that centre's ``cell``.
+
+    ``cells`` holds the numbers of the centres; by default they count from 0.
+    """
+    cells = np.arange(len(centres)) if cells is None else cells
+    shared = vectors.sparkSession.sparkContext.broadcast((unit_rows(centres), cells.astype(np.int32)))
     probes = min(probes, len(centres))
-    step = max(1, _SCORES_AT_ONCE // len(centres))
 
     @F.arrow_udf("array<int>")
     def nearest(batch: pa.Array) -> pa.Array:
-        matrix = to_matrix(batch)
-        parts = [_top_columns(matrix[start : start + step], shared.value, probes) for start in range(0, len(matrix), step)]
-        return from_matrix(np.concatenate(parts).astype(np.int32))
+        directions, numbers = shared.value
+        blocks = np.array_split(to_matrix(batch), math.ceil(len(batch) * len(numbers) / _SCORES_AT_ONCE))
+        return from_matrix(numbers[np.concatenate([_top_columns(block, directions, probes) for block in blocks])])
 
     return vectors.withColumn("cell", F.explode(nearest("vector")))
 
@@ -98,9 +110,7 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, r
     if size <= _CALIBRATION_QUERIES:
         hits = similarity_search(candidates, distinct, dimension, k + 1)
     else:
-        cells = min(math.isqrt(size), MAX_CELLS)
-        training = distinct.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / size), seed=0)
-        centres = fit_centres(training, cells, iterations=6, careful_start=False)
+        centres = rough_centres(distinct, size)
         members = cut_lineage(with_nearest_cells(candidates.select("id", "vector"), centres))
         trial = distinct.sample(_CALIBRATION_QUERIES / size, seed=1)
         probes = _probes_for_recall(members, trial, centres, k, recall)

@@ -64,9 +64,8 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     """
     sides = {"vector": vectors, "query": queries}
     members = vectors.select("cell", F.lit("vector").alias("side")).union(queries.select("cell", F.lit("query")))
-    grids = members.groupBy("cell").agg(
-        *[F.greatest(F.ceil(F.count_if(F.col("side") == side) / tile_rows), F.lit(1)).alias(f"{side}_parts") for side in sides]
-    )
+    parts = {side: F.greatest(F.ceil(F.count_if(F.col("side") == side) / tile_rows), F.lit(1)) for side in sides}
+    grids = members.groupBy("cell").agg(*[count.alias(f"{side}_parts") for side, count in parts.items()])
 
     def tiled(side: str, other: str) -> DataFrame:
         # The grids have one row per cell, and callers bound the number of cells.

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.times import from_epoch, utc_date
 from tideweir.jobs import cameras
-from tideweir.operators.keyed_functions import KeyedFunction, State
-from tideweir.operators.maxima import VEHICLE_CLASSES, fleet_totals, high_water_marks, running_fleet_totals, trailing_max
+from tideweir.operators.keyed_functions import KeyedFunction, State, apply_per_key
+from tideweir.operators.maxima import (
+    VEHICLE_CLASSES,
+    fleet_totals,
+    high_water_marks,
+    running_fleet_totals,
+    trailing_max,
+)
 from tideweir.operators.ordering import changes_only
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
@@ -87,3 +93,9 @@ def user_keyed_function_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The frames in which a camera reports a vehicle count for the first time, found by a user function."""
     output = work_folder(spark, "first-sightings")
     return cameras.apply_per_camera(spark, path_of(tables, _FRAMES), output, function=FIRST_SIGHTINGS)
+
+
+def user_keyed_function_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The same first sightings from the same function, run over the stored history as a backfill."""
+    frames = load(spark, tables, _FRAMES).select("seq", "stream_id", "vehicles")
+    return apply_per_key(frames, "stream_id", "seq", FIRST_SIGHTINGS)

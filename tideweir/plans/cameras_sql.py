@@ -77,3 +77,5 @@ USER_KEYED_FUNCTION_STREAM = """
     )
     SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY seq) AS distinct_values FROM sightings
 """
+
+USER_KEYED_FUNCTION_TABLE = USER_KEYED_FUNCTION_STREAM

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tideweir.jobs import chat
 from tideweir.operators.censoring import Censor
-from tideweir.operators.chat import MESSAGE_KEY, MESSAGES, message_history, sentiment_chart, verdicts
+from tideweir.operators.chat import MESSAGE_KEY, MESSAGES, is_sent, message_history, sentiment_chart, verdicts
 from tideweir.operators.frames import pack_frames, unpack_frames
 from tideweir.operators.history import CHART_SPAN, select_history
-from tideweir.operators.ordering import running_mean
+from tideweir.operators.ordering import in_time_order, running_mean
 from tideweir.operators.shaping import merge_topics
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
@@ -31,7 +31,8 @@ def word_list_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_censor(spark: SparkSession, tables: str) -> DataFrame:
     """Every chat text, drafts included, with the banned terms masked."""
-    masked = Censor(word_list_load(spark, tables)).apply(load(spark, tables, _EVENTS), "chat_message", "censored_message")
+    censor = Censor(word_list_load(spark, tables))
+    masked = censor.apply(load(spark, tables, _EVENTS), "chat_message", "censored_message")
     changed = ~F.col("censored_message").eqNullSafe(F.col("chat_message"))
     return masked.select("seq", "censored_message", changed.alias("changed"))
 
@@ -78,7 +79,8 @@ def chat_frames_unpack(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_running_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Each verdict on a message with its room's mean sentiment so far, in event-time order."""
-    means = running_mean(_message_verdicts(spark, tables), "room", ["ts_ns", "seq"], "sentiment", into="average_sentiment")
+    scored = _message_verdicts(spark, tables)
+    means = running_mean(scored, "room", ["ts_ns", "seq"], "sentiment", into="average_sentiment")
     return means.select("seq", "room", "ts_ns", "sentiment", "average_sentiment")
 
 
@@ -98,6 +100,12 @@ def chat_message_history(spark: SparkSession, tables: str) -> DataFrame:
     return message_history(messages, _message_verdicts(spark, tables))
 
 
+def chat_transcript(spark: SparkSession, tables: str) -> DataFrame:
+    """All sent messages sorted by room and time, ready to be exported as transcripts."""
+    sent = load(spark, tables, _EVENTS).where(is_sent()).select("seq", *MESSAGE_KEY, "chat_message")
+    return in_time_order(sent, "room", ["ts_ns", "seq"])
+
+
 def chat_recent_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The customers' messages of each room's last five minutes."""
     tags = {"topic": MESSAGES, "user_role": "Customer"}

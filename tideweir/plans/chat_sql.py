@@ -50,6 +50,11 @@ CHAT_MESSAGE_HISTORY = f"""
      AND merged.user_name IS NOT DISTINCT FROM latest.user_name
 """
 
+CHAT_TRANSCRIPT = """
+    SELECT seq, room, ts_ns, user_name, chat_message FROM chat_events
+    WHERE topic IN ('messages', 'external') ORDER BY room, ts_ns, seq
+"""
+
 CHAT_RECENT_MESSAGES = f"""
     SELECT seq, room, ts_ns, user_name, chat_message FROM chat_events
     QUALIFY ts_ns >= max(ts_ns) OVER (PARTITION BY room) - {_FIVE_MINUTES_NS}

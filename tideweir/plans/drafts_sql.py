@@ -33,7 +33,8 @@ DRAFT_DEBOUNCE_STREAM = f"""
 
 DRAFT_GROUPS = f"""
     WITH marked AS (
-        SELECT *, topic = 'drafts' AND (lag(topic, 1, 'messages') OVER author = 'messages' OR chat_message = '') AS starts
+        SELECT *,
+               topic = 'drafts' AND (lag(topic, 1, 'messages') OVER author = 'messages' OR chat_message = '') AS starts
         FROM chat_events WHERE topic IN ('drafts', 'messages') AND user_name IS NOT NULL WINDOW {_AUTHOR_ORDER}
     )
     SELECT seq, room, user_name, topic, if(topic = 'drafts', count(*) FILTER (starts) OVER author, NULL) AS draft_no
@@ -53,7 +54,8 @@ TYPING_SESSIONS = f"""
     )
     SELECT first(seq ORDER BY ts_ns, seq) AS first_seq, room, user_name, min(ts_ns) AS start_ns,
            max(ts_ns) + if(bool_and(topic = 'drafts'), {_TIMEOUT_NS}, 0) AS end_ns,
-           count(*) FILTER (topic = 'drafts') AS drafts, if(bool_and(topic = 'drafts'), 'timeout', 'message') AS ended_by
+           count(*) FILTER (topic = 'drafts') AS drafts,
+           if(bool_and(topic = 'drafts'), 'timeout', 'message') AS ended_by
     FROM members GROUP BY room, user_name, session_no
 """
 
@@ -67,7 +69,8 @@ _TYPISTS = f"""
         WHERE topic = 'drafts' AND isfinite(score) AND score != 0 AND ts_ns >= start_ns AND ts_ns < end_ns
     ),
     seconds AS (
-        SELECT *, unnest(range((start_ns + {_SECOND_NS - 1}) // {_SECOND_NS} * {_SECOND_NS}, end_ns, {_SECOND_NS})) AS at_ns
+        SELECT *, (start_ns + {_SECOND_NS - 1}) // {_SECOND_NS} * {_SECOND_NS} AS first_second_ns,
+               unnest(range(first_second_ns, end_ns, {_SECOND_NS})) AS at_ns
         FROM sessions
     ),
     typists AS (
@@ -79,7 +82,8 @@ _TYPISTS = f"""
 
 TYPING_SESSION_MOOD = f"""
     WITH {_TYPISTS}
-    SELECT first_seq, room, user_name, start_ns, end_ns, count(mood) AS moods, last(mood ORDER BY ts_ns, seq) AS sentiment
+    SELECT first_seq, room, user_name, start_ns, end_ns, count(mood) AS moods,
+           last(mood ORDER BY ts_ns, seq) AS sentiment
     FROM sessions LEFT JOIN moods USING (first_seq, room, user_name) GROUP BY ALL
 """
 
@@ -90,7 +94,8 @@ TYPING_MOOD_SETS = f"""
 
 TYPING_MOOD_BANDS = f"""
     WITH {_TYPISTS}
-    SELECT room, at_time, CASE WHEN mood > 0.5 THEN 'positive' WHEN mood < -0.5 THEN 'negative' ELSE 'neutral' END AS band,
+    SELECT room, at_time,
+           CASE WHEN mood > 0.5 THEN 'positive' WHEN mood < -0.5 THEN 'negative' ELSE 'neutral' END AS band,
            count(*) AS users, list(user_name ORDER BY user_name) AS user_names
     FROM typists WHERE abs(mood) != 0.5 GROUP BY ALL
 """
@@ -103,7 +108,8 @@ TYPING_MOOD_MEAN = f"""
 TYPING_BANNER = f"""
     WITH {_TYPISTS},
     named AS (
-        SELECT *, array_to_string([upper(word[:1]) || lower(word[2:]) FOR word IN string_split(user_name, ' ')], ' ') AS shown
+        SELECT *, [upper(word[:1]) || lower(word[2:]) FOR word IN string_split(user_name, ' ')] AS words,
+               array_to_string(words, ' ') AS shown
         FROM typists
     )
     SELECT room, at_time, count(*) AS users,

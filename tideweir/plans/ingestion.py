@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideweir.jobs import alerts, consumers, logs, telemetry
 from tideweir.operators.history import bucket_first
+from tideweir.operators.lines import parse_json_lines
 from tideweir.operators.messages import device_events
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
 from tideweir.sources.lines import feed_lines
+from tideweir.sources.schemas import TICK_TYPES
 
 # A fixed load time keeps the results repeatable.
 LOAD_TIME = datetime(2024, 3, 12, tzinfo=UTC)
@@ -21,14 +24,21 @@ _LANDING, _ARCHIVE = "landing_lines", "topic_messages"
 
 def tick_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """The typed table that the good lines of the game telemetry are loaded into."""
-    output = work_folder(spark, "tick-load")
-    return telemetry.load_ticks(spark, path_of(tables, _LANDING), output, feed="ticks", load_time=LOAD_TIME).drop("file_name")
+    source, output = path_of(tables, _LANDING), work_folder(spark, "tick-load")
+    return telemetry.load_ticks(spark, source, output, feed="ticks", load_time=LOAD_TIME).drop("file_name")
+
+
+def tick_reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines of each telemetry file a load would set aside for each reason, and the first of them."""
+    records = parse_json_lines(feed_lines(load(spark, tables, _LANDING), "ticks"), TICK_TYPES)
+    rejects = records.where("problem IS NOT NULL").groupBy("file_name", "problem")
+    return rejects.agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
 
 
 def tick_topic_publish(spark: SparkSession, tables: str) -> DataFrame:
     """The telemetry records as messages keyed by player, with their partitions and offsets."""
-    published = telemetry.publish_ticks(spark, path_of(tables, _LANDING), work_folder(spark, "tick-topic"), feed="ticks")
-    return published.drop("file_name")
+    source, output = path_of(tables, _LANDING), work_folder(spark, "tick-topic")
+    return telemetry.publish_ticks(spark, source, output, feed="ticks").drop("file_name")
 
 
 def tick_write_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +64,8 @@ def event_handler_job(spark: SparkSession, tables: str) -> DataFrame:
 def event_first_per_bucket(spark: SparkSession, tables: str) -> DataFrame:
     """The first event of each name per device and chart bucket. Copies of a message cannot change it."""
     events = device_events(load(spark, tables, _ARCHIVE).where("topic = 'device_events' AND msg_key IS NOT NULL"))
-    return bucket_first(events, ["stream_id", "event_name"], ["ts_ns", "partition_no", "msg_offset"], ["ts_ns", "event_value"])
+    order = ["ts_ns", "partition_no", "msg_offset"]
+    return bucket_first(events, ["stream_id", "event_name"], order, keep=["ts_ns", "event_value"])
 
 
 def feed_post_alert_job(spark: SparkSession, tables: str) -> DataFrame:

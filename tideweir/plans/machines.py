@@ -27,7 +27,9 @@ def machine_poll_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every reading as the 30-second polls over the whole history publish it."""
     until = end_of_history(load(spark, tables, _READINGS), machines.POLL_INTERVAL)
     published = machines.poll_measurement(spark, path_of(tables, _READINGS), work_folder(spark, "polls"), until=until)
-    return published.select("seq", "poll_time", "message_key", "event_time", "barcode", "provider", *MACHINE_FIELDS, "uuid")
+    return published.select(
+        "seq", "poll_time", "message_key", "event_time", "barcode", "provider", *MACHINE_FIELDS, "uuid"
+    )
 
 
 def machine_downsample_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,7 +68,9 @@ def machine_latest_reading_stream(spark: SparkSession, tables: str) -> DataFrame
 def machine_recent_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The readings of the last five-minute poll."""
     recent = scan_recent(load(spark, tables, _READINGS))
-    return recent.select("seq", "machine_id", *MACHINE_FIELDS, "event_time", to_epoch("event_time", "ms").alias("event_ms"))
+    return recent.select(
+        "seq", "machine_id", *MACHINE_FIELDS, "event_time", to_epoch("event_time", "ms").alias("event_ms")
+    )
 
 
 def machine_points_store(spark: SparkSession, tables: str) -> DataFrame:

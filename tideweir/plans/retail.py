@@ -37,7 +37,8 @@ def retail_revenue_totals_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def retail_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Each line of the raw CSV exports: typed with the status 'ok', or without values as 'bad'."""
-    loaded = retail.ingest_exports(spark, path_of(tables, "landing_lines"), work_folder(spark, "exports"), feed="retail")
+    output = work_folder(spark, "exports")
+    loaded = retail.ingest_exports(spark, path_of(tables, "landing_lines"), output, feed="retail")
     values = ["invoice_no", "stock_code", "description", "quantity", "invoice_time", "price"]
     return merge_topics(loaded, "status").select("line_id", "file_name", "status", *values)
 

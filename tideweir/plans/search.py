@@ -9,6 +9,7 @@ from tideweir.models.encoders import search_texts
 from tideweir.operators.neighbours import approximate_neighbours
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
+from tideweir.sinks.tables import read_table
 
 _BOOKS, _ARCHIVE = "books", "topic_messages"
 
@@ -17,7 +18,16 @@ def book_topic_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Every catalogue row as a numbered message, read back from its topic."""
     published = books.publish_catalogue(spark, path_of(tables, _BOOKS), work_folder(spark, "book-topic"))
     return published.select(
-        "seq", "delivery", "doc_id", "doc_key", "doc_name", "doc_descr", "doc_year", "doc_uuid", "header_uuid", "published_ns"
+        "seq",
+        "delivery",
+        "doc_id",
+        "doc_key",
+        "doc_name",
+        "doc_descr",
+        "doc_year",
+        "doc_uuid",
+        "header_uuid",
+        "published_ns",
     )
 
 
@@ -55,7 +65,16 @@ def vector_index_cells(spark: SparkSession, tables: str) -> DataFrame:
     return vectors.build_cell_index(spark, path_of(tables, _ARCHIVE), work_folder(spark, "cells"))
 
 
+def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Each archived document looked up in the stored cell index: the ten best hits in its two nearest cells."""
+    source, output = path_of(tables, _ARCHIVE), work_folder(spark, "cells")
+    vectors.build_cell_index(spark, source, output, cells=None)
+    hits = vectors.search_cell_index(read_table(spark, f"{output}/members").drop("cell"), output)
+    return hits.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "hit_uuid"})
+
+
 def vector_neighbours_approx(spark: SparkSession, tables: str) -> DataFrame:
     """About 95% of the ten nearest neighbours of every archived document."""
-    neighbours = approximate_neighbours(vectors.current_vectors(spark, path_of(tables, _ARCHIVE)), vectors.VECTOR_LENGTH)
+    collection = vectors.current_vectors(spark, path_of(tables, _ARCHIVE))
+    neighbours = approximate_neighbours(collection, vectors.VECTOR_LENGTH)
     return neighbours.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "neighbour_uuid"})

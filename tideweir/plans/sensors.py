@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tideweir.jobs import alerts, sensors
 from tideweir.operators.episodes import episode_stats, find_episodes, spike_frames, threshold_events
+from tideweir.operators.ordering import first_rows
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
 
@@ -20,6 +21,11 @@ _SAMPLED_ORDER = ["sampled_at", "seq"]
 _EPISODE_TIMES = {"on_sampled_at": "started_at", "off_sampled_at": "ended_at"}
 
 
+def sensor_stream_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first five samples of every stream, to see what a new device sends."""
+    return first_rows(load(spark, tables, _SAMPLES), _SAMPLED_ORDER, 5, "stream_id")
+
+
 def pressure_state_events(spark: SparkSession, tables: str) -> DataFrame:
     """The samples at which a press switches ON or OFF, in event-time order."""
     switches = threshold_events(load(spark, tables, _SAMPLES), "stream_id", _SAMPLED_ORDER, "pressure")
@@ -48,11 +54,12 @@ def cpu_spike_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def cpu_spike_frames(spark: SparkSession, tables: str) -> DataFrame:
     """All samples of the 100-millisecond frames that begin with a spike."""
-    frames = spike_frames(load(spark, tables, _SAMPLES), "stream_id", _SAMPLED_ORDER, "cpu_load", CPU_FRAME_SPAN, SPIKE_LOAD)
+    samples = load(spark, tables, _SAMPLES)
+    frames = spike_frames(samples, "stream_id", _SAMPLED_ORDER, "cpu_load", CPU_FRAME_SPAN, SPIKE_LOAD)
     return frames.select("seq", "stream_id", "cpu_load", "frame_start", F.col("first_value").alias("first_load"))
 
 
 def cpu_spike_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     """The outbox after one text alert has been queued for each CPU spike."""
-    outbox = alerts.queue_cpu_alerts(spark, path_of(tables, _SAMPLES), work_folder(spark, "cpu-alerts"), threshold=SPIKE_LOAD)
+    outbox = alerts.queue_cpu_alerts(spark, path_of(tables, _SAMPLES), work_folder(spark, "cpu-alerts"))
     return outbox.select("seq", "stream_id", "sampled_at", "cpu_load", "alert_text", "alert_id")

@@ -16,6 +16,10 @@ def _episodes(value: str, threshold: int, order: str) -> str:
     """
 
 
+SENSOR_STREAM_PREVIEW = """
+    SELECT * FROM sensor_samples QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY sampled_at, seq) <= 5
+"""
+
 PRESSURE_STATE_EVENTS = f"""
     WITH {_episodes("pressure", 0, "sampled_at, seq")}
     SELECT seq, stream_id, sampled_at AS event_time, 'PressureState' AS event_name,

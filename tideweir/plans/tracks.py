@@ -38,8 +38,9 @@ def track_step_distances(spark: SparkSession, tables: str) -> DataFrame:
 
 def track_cumulative_distance(spark: SparkSession, tables: str) -> DataFrame:
     """The kilometres travelled up to each point but a track's first, in recorded-time order."""
-    travelled = cumulative_distance(_timed_points(spark, tables), "track_id", _RECORDED_ORDER).where("distance IS NOT NULL")
-    return travelled.select("point_id", "track_id", "point_time", F.col("distance").alias("distance_km"))
+    travelled = cumulative_distance(_timed_points(spark, tables), "track_id", _RECORDED_ORDER)
+    after_first = travelled.where("distance IS NOT NULL")
+    return after_first.select("point_id", "track_id", "point_time", F.col("distance").alias("distance_km"))
 
 
 def track_distance_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +50,8 @@ def track_distance_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def track_cumulative_distance_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The kilometres travelled up to each arriving point."""
-    return tracks.running_distances(spark, path_of(tables, _POINTS), work_folder(spark, "distances"), file_format="parquet")
+    output = work_folder(spark, "distances")
+    return tracks.running_distances(spark, path_of(tables, _POINTS), output, file_format="parquet")
 
 
 def track_count_frames_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,8 @@ class VectorCollection:
     ):
         self.dimension = dimension
         self._newest_by = newest_by
-        self._table = KeyedTable(spark, path, "doc_uuid", f"doc_uuid string, {payload}, embeddings array<float>, norm double")
+        schema = f"doc_uuid string, {payload}, embeddings array<float>, norm double"
+        self._table = KeyedTable(spark, path, "doc_uuid", schema)
         stored = self._table.notes() or {"dimension": dimension, "generation": 0}
         self.generation = stored["generation"] + recreate
         self._notes = {"dimension": dimension, "generation": self.generation}
@@ -57,7 +58,8 @@ class VectorCollection:
         stored = self.read()
         vectors = stored.select(F.col(tie_break).alias("id"), F.col("embeddings").alias("vector"))
         hits = similarity_search(vectors, queries.where(has_direction("vector", self.dimension)), self.dimension, k)
-        return lookup(hits.withColumnRenamed("hit_id", tie_break), stored.drop("embeddings", "norm"), tie_break, "inner")
+        payloads = stored.drop("embeddings", "norm")
+        return lookup(hits.withColumnRenamed("hit_id", tie_break), payloads, tie_break, "inner")
 
     def _is_valid(self) -> Column:
         return F.col("doc_uuid").isNotNull() & has_direction("embeddings", self.dimension)

@@ -88,8 +88,10 @@ class _Table:
     def notes(self, before: str | None = None) -> dict[str, Any]:
         """The notes stored with the latest commit, leaving out the one under the token ``before``."""
         latest = next((commit for commit in reversed(self._known.values()) if commit.token != before), None)
-        notes = latest and self.folder / latest.folder_name / _NOTES_FILE
-        return notes.read_json() if notes and notes.exists() else {}
+        if latest is None:
+            return {}
+        notes = self.folder / latest.folder_name / _NOTES_FILE
+        return notes.read_json() if notes.exists() else {}
 
     def _define(self, schema: StructType) -> None:
         if not self.exists():
@@ -128,7 +130,7 @@ class _Table:
         rows = self._conform(rows)
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft.path, partitionBy=self._partition_by, compression=self._compression)
-        if notes is not None:
+        if notes:
             (draft / _NOTES_FILE).write_json(notes)
         latest = next(reversed(self._known.values()), None)
         commit = Commit(latest.number + 1 if latest else 0, kind, token or uuid.uuid4().hex)
@@ -143,12 +145,9 @@ class _Table:
         if rows.schema.simpleString() == self.schema.simpleString():
             return rows
         present = {name.lower() for name in rows.columns}
-        return rows.select(
-            *[
-                (F.col(field.name) if field.name.lower() in present else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            ]
-        )
+        absent = {name: F.lit(None) for name in self.schema.names if name.lower() not in present}
+        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
+        return rows.withColumns(absent).select(*typed)
 
 
 class AppendTable(_Table):
@@ -223,13 +222,9 @@ class KeyedTable(_Table):
     def upsert(self, rows: DataFrame, token: str | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Insert the new keys of ``rows``, which have one row per key, and overwrite the known ones."""
         live = self._live()
-        if not live:
-            self._write(rows, _FULL, token, notes)
-        elif len(live) <= self._compact_after:
-            self._write(rows, _PART, token, notes)
-        elif not self.has(token):
-            self._write(self.read(), _FULL, None, self.notes() or None)
-            self._write(rows, _PART, token, notes)
+        if len(live) > self._compact_after and not self.has(token):
+            self.replace(self.read(), notes=self.notes())
+        self._write(rows, _PART if live else _FULL, token, notes)
 
     def merge(
         self,
@@ -238,9 +233,15 @@ class KeyedTable(_Table):
         token: str | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Upsert ``reduce`` of ``rows`` and the stored rows of their keys, which gives one row per key."""
-        stored = self.rows_for(rows)
-        self.upsert(reduce(rows if stored is None else rows.unionByName(stored)), token, notes)
+        """Combine ``rows`` with the stored rows of their keys.
+
+        ``reduce`` makes one row of all rows of a key, and must accept its own output as input.
+        """
+        if not self.is_written():
+            self.replace(reduce(rows), token, notes)
+            return
+        with cached(reduce(rows)) as arrived:
+            self.upsert(reduce(arrived.unionByName(self.rows_for(arrived))), token, notes)
 
     def _live(self, before: str | None = None) -> list[Commit]:
         """The last full copy and the upserts after it."""

@@ -32,29 +32,30 @@ class TopicFolder(AppendTable):
         super().__init__(spark, path, TOPIC_MESSAGES, compression=compression)
         self.name = self.folder.path.rpartition("/")[2]
         self.partitions = partitions
-        if self.notes().get("partitions", partitions) != partitions:
-            raise ValueError(f"{path} has {self.notes()['partitions']} partitions; another number would reorder its keys")
+        existing = self.notes().get("partitions", partitions)
+        if existing != partitions:
+            raise ValueError(f"{path} has {existing} partitions; another number would reorder its keys")
 
     def publish(self, messages: DataFrame, order: Names, token: str | None = None, **notes: object) -> DataFrame:
         """Append the output of `encode_messages` in ``order``, and return these messages as stored."""
         if not self.has(token):
-            order, next_offsets = as_names(order), self._next_offsets()
-            spread = F.when(F.col("msg_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("msg_key"))
-            placed = messages.select(
-                *[F.col(name).alias(f"_order_{name}") for name in order],
-                F.pmod(spread, F.lit(self.partitions)).cast("int").alias("partition_no"),
-                "msg_key",
-                "msg_value",
-                "headers",
-            )
-            carried = None
-            if any(next_offsets):
-                carried = self.spark.range(1).select(F.posexplode(F.lit(next_offsets)).alias("partition_no", "rows_before"))
-            numbered = with_sequence(placed, placed.columns[: len(order)], "partition_no", into="msg_offset", carried=carried)
-            stamped = numbered.withColumns({"topic": F.lit(self.name), "broker_time": F.current_timestamp()})
-            token = self.append(stamped, token, {**notes, "partitions": self.partitions, "first_offsets": next_offsets})
+            offsets = self._next_offsets()
+            notes |= {"partitions": self.partitions, "first_offsets": offsets}
+            token = self.append(self._positioned(messages, as_names(order), offsets), token, notes)
         return self.read_commit(token)
 
+    def _positioned(self, messages: DataFrame, order: list[str], first_offsets: list[int]) -> DataFrame:
+        key_hash = F.when(F.col("msg_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("msg_key"))
+        places = {f"_order_{name}": F.col(name) for name in order}
+        partition = F.pmod(key_hash, F.lit(self.partitions)).cast("int").alias("partition_no")
+        placed = messages.withColumns(places).select(*places, partition, "msg_key", "msg_value", "headers")
+        carried = None
+        if any(first_offsets):
+            starts = F.posexplode(F.lit(first_offsets)).alias("partition_no", "rows_before")
+            carried = self.spark.range(1, numPartitions=1).select(starts)
+        numbered = with_sequence(placed, list(places), "partition_no", into="msg_offset", carried=carried)
+        return numbered.withColumns({"topic": F.lit(self.name), "broker_time": F.current_timestamp()})
+
     def _next_offsets(self) -> list[int]:
         """Where each partition goes on: past the latest commit's messages, or where that commit began."""
         offsets = self.notes().get("first_offsets", [0] * self.partitions)
@@ -75,6 +76,10 @@ def kafka_producer_options(servers: str, topic: str, compression: str | None = N
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str, compression: str | None = None) -> None:
-    """Send the output of `encode_messages` at least once. Needs Spark's Kafka connector on the class path."""
-    records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "headers")
+    """Send a topic's messages at least once. Needs Spark's Kafka connector on the class path.
+
+    A key keeps its order only if one producer sends it, so each partition is sent by one task.
+    """
+    ordered = messages.repartition("partition_no").sortWithinPartitions("partition_no", "msg_offset")
+    records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "headers")
     records.write.format("kafka").options(**kafka_producer_options(servers, topic, compression)).save()

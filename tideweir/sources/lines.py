@@ -21,7 +21,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_ids(_located(spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)))
 
 
-def stream_lines(spark: SparkSession, path: str, feed: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, feed: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the text files at ``path``, or of one ``feed`` of the landing table there.
 
     Pass each micro-batch through `with_line_ids`, since a stream cannot number the lines of a file.

@@ -26,7 +26,9 @@ def scan_between(readings: DataFrame, start: datetime | None, end: datetime) ->
     return with_event_time(readings.where(coarse)).where(exact)
 
 
-def scan_recent(readings: DataFrame, as_of: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+def scan_recent(
+    readings: DataFrame, as_of: datetime | None = None, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
     """One poll: the readings in ``[as_of - lookback, as_of)``, by default the poll with the newest reading."""
     as_of = as_of or end_of_history(readings, lookback)
     return scan_between(readings, as_of - lookback, as_of)

@@ -32,12 +32,14 @@ def parse_word_list(lines: DataFrame, header_lines: int = HEADER_LINES, encoding
         .where(F.col("lines_so_far") > header_lines)
         .with_columns(terms=terms)
         .scan(terms_so_far=running_sum(F.size("terms")))
-        .rows.select((F.col("terms_so_far") - F.size("terms")).alias("first"), F.posexplode("terms").alias("place", "term"))
-        .select((F.col("first") + F.col("place")).cast("int").alias("position"), "term")
+        .rows.select("*", F.posexplode("terms").alias("place", "term"))
+        .select((F.col("terms_so_far") - F.size("terms") + F.col("place")).cast("int").alias("position"), "term")
     )
 
 
-def read_word_list(spark: SparkSession, path: str, header_lines: int = HEADER_LINES, encoding: str = ENCODING) -> DataFrame:
+def read_word_list(
+    spark: SparkSession, path: str, header_lines: int = HEADER_LINES, encoding: str = ENCODING
+) -> DataFrame:
     """The terms of a word list file, or of a ``.parquet`` table of its lines."""
     if str(path).rstrip("/").endswith(".parquet"):
         lines = read_parquet(spark, path, WORD_LIST)
