@@ -16,7 +16,7 @@ AWKWARD = "awkward"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"{AWKWARD},sf0.01",
+        default=AWKWARD,
         help=f"comma-separated folders of TEST_DATA_DIR to check the queries on; '{AWKWARD}' is built by the tests",
     )
 

@@ -350,14 +350,18 @@ def topic_messages(pick):
         "machine_health": [
             "{}",
             '{"metadata": 5, "data": {"load": 1}}',
-            '{"metadata": {"machineID": "m", "barcode": 7, "provider": null}, "data": [{"load": 1}, {"power": 2}, {"load": null}]}',
-            '{"data": [5, null, {"Load": 1}, {"vibration": 1.0}, {"temperature": "9"}, {"power": 3}, {"power": 9007199254740993}]}',
+            '{"metadata": {"machineID": "m", "barcode": 7, "provider": null},'
+            ' "data": [{"load": 1}, {"power": 2}, {"load": null}]}',
+            '{"data": [5, null, {"Load": 1}, {"vibration": 1.0}, {"temperature": "9"},'
+            ' {"power": 3}, {"power": 9007199254740993}]}',
         ],
         "transactions": [
             "{}",
-            '{"Invoice": {"0": "1", "1": NaN}, "StockCode": {"1": "NaN", "0": "a\\": NaN"}, "Quantity": {"1": -2, "0": 1.5, "7": 3},'
-            ' "Price": {"0": 1, "1": 0.25, "7": NaN}, "InvoiceDate": {"0": "2024-03-10 02:30:00", "1": "soon"}, "Other": {"9": 1}}',
-            '{"StockCode": {"3": "", "4": 7, "5": "NaN"}, "Quantity": {"3": 2, "5": "2"}, "Price": {"3": 1.5, "5": "1.5"}}',
+            '{"Invoice": {"0": "1", "1": NaN}, "StockCode": {"1": "NaN", "0": "a\\": NaN"},'
+            ' "Quantity": {"1": -2, "0": 1.5, "7": 3}, "Price": {"0": 1, "1": 0.25, "7": NaN},'
+            ' "InvoiceDate": {"0": "2024-03-10 02:30:00", "1": "soon"}, "Other": {"9": 1}}',
+            '{"StockCode": {"3": "", "4": 7, "5": "NaN"}, "Quantity": {"3": 2, "5": "2"},'
+            ' "Price": {"3": 1.5, "5": "1.5"}}',
             '{"StockCode": ["a"], "Quantity": [1]}',
         ],
         "chat_frames": [

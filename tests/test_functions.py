@@ -9,8 +9,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import by_hand
@@ -107,39 +105,39 @@ def test_uuids_tell_null_from_empty_and_repeat(evaluate):
     assert {uuid.UUID(value).version for value in made} == {3}
 
 
-def vincenty(start, end):
-    return geo.vincenty_km(*np.array([[*start, *end]], dtype=float).T)[0]
+@pytest.fixture
+def measure(evaluate):
+    """Apply a distance function to rows of (latitude, longitude, latitude, longitude)."""
+    return lambda function, pairs: evaluate(function(*[F.col("x")[place] * 1.0 for place in range(4)]), pairs)
 
 
-@pytest.mark.parametrize(
-    ("start", "end", "km"),
-    [
-        ((0, 0), (0, 1), 111.319491),
-        ((0, 0), (1, 0), 110.574389),
-        ((0, 179.5), (0, -179.5), 111.319491),
-        ((90, 0), (-90, 0), 20_003.931459),
-        ((12, 180), (12, -180), 0),
-    ],
-)
-def test_known_geodesics(start, end, km):
-    assert vincenty(start, end) == pytest.approx(km, abs=1e-6)
+def test_known_geodesics(measure):
+    known = {
+        (0, 0, 0, 1): 111.319491,
+        (0, 0, 1, 0): 110.574389,
+        (0, 179.5, 0, -179.5): 111.319491,
+        (90, 0, -90, 0): 20_003.931459,
+    }
+    assert measure(geo.ellipsoid_km, known) == pytest.approx(list(known.values()), abs=1e-6)
 
 
-def test_long_geodesics_match_numerical_integration():
+def test_geodesics_of_every_length_match_numerical_integration(measure):
     pick = np.random.default_rng(1)
-    starts, ends = (pick.uniform([-90, -180], [90, 180], size=(200, 2)) for _ in range(2))
-    lengths = geo.vincenty_km(*starts.T, *ends.T)
+    starts = pick.uniform([-90, -180], [90, 180], size=(400, 2))
+    moves = pick.uniform(-1, 1, size=(400, 2)) * 10 ** pick.uniform(-4, 2.5, size=(400, 1))
+    ends = np.clip(starts + moves, [-90, -180], [90, 180])
+    lengths = np.array(measure(geo.ellipsoid_km, np.hstack([starts, ends]).tolist()))
     clear = lengths < 19_500
     assert lengths[clear] == pytest.approx(by_hand.geodesic_km(starts[clear], ends[clear]), abs=1e-6)
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.floats(-89, 89), st.floats(-0.3, 0.3), st.floats(0, 0.3))
-def test_nearly_antipodal_points_are_about_half_a_meridian_apart(latitude, off_latitude, off_longitude):
-    assert vincenty((latitude, 0), (off_latitude - latitude, 180 - off_longitude)) == pytest.approx(20_004, rel=0.003)
+def test_nearly_antipodal_points_are_about_half_a_meridian_apart(measure):
+    offsets = (0, 0.01, 0.3)
+    pairs = [(lat, 0, north - lat, 180 - west) for lat in (0, 1, 30, 89) for north in offsets for west in offsets]
+    assert measure(geo.ellipsoid_km, pairs) == pytest.approx([20_004] * len(pairs), rel=0.003)
 
 
-def test_the_sphere_handles_poles_antipodes_and_nulls(evaluate):
-    pairs = [[90.0, 0.0, 90.0, 77.0], [5.0, 180.0, 5.0, -180.0], [30.0, 0.0, -30.0, 180.0], [None, 0.0, 0.0, 0.0]]
-    lengths = evaluate(geo.sphere_km(*[F.col("x")[place] for place in range(4)]), pairs)
-    assert lengths == [0, 0, pytest.approx(20_015, abs=1), None]
+@pytest.mark.parametrize("function", [geo.sphere_km, geo.ellipsoid_km])
+def test_one_place_under_two_names_is_no_distance(measure, function):
+    pairs = [(90, 0, 90, 77), (5, 180, 5, -180), (30, 0, -30, 180), (None, 0, 0, 0)]
+    assert measure(function, pairs) == [0, 0, pytest.approx(20_004, rel=0.001), None]

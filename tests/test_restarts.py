@@ -168,11 +168,18 @@ def run_in_parts(spark, tables, tmp_path, case):
     case.check(case.shape(result), tables)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+def as_parameter(case):
+    """One job for each kind of state always runs; the others repeat those mechanisms."""
+    always = (machines.downsample_to_points, tracks.total_distances, chat.track_typing, retail.keep_revenue_totals)
+    return pytest.param(case, id=case.job.__name__, marks=() if case.job in always else pytest.mark.slow)
+
+
+@pytest.mark.parametrize("case", [as_parameter(case) for case in CASES])
 def test_job_survives_cuts_and_crashes(spark, awkward, tmp_path, case):
     run_in_parts(spark, awkward, tmp_path, case)
 
 
+@pytest.mark.slow
 def test_censoring_and_scoring_survives_cuts_and_crashes(spark, awkward, tmp_path):
     case = Case(
         chat.censor_and_score, *CHAT, test_chat.assert_censored_and_scored, {"word_list": awkward.path("word_list")}

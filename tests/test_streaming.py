@@ -1,24 +1,31 @@
 """The stream runner, lateness, and user functions on streams. The chat rows here are made up for the tests."""
 
+import json
 import logging
 import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support.awkward_tables import MS
 from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of
 from tests.test_restarts import PERSISTENT, arrivals
 from tideweir.jobs import cameras, chat, consumers, sensors
+from tideweir.operators.downsampling import downsample, with_event_time
 from tideweir.operators.keyed_functions import apply_per_key
+from tideweir.operators.messages import encode_messages
 from tideweir.plans import cameras_sql, mail_sql
 from tideweir.plans.cameras import FIRST_SIGHTINGS
 from tideweir.plans.mail import measured_messages
 from tideweir.session import overridden
 from tideweir.sinks.tables import read_table
+from tideweir.sinks.topics import TopicFolder
 from tideweir.sinks.writers import ParquetChunkWriter
 from tideweir.sources.files import stream_files, stream_json_lines
 from tideweir.sources.schemas import CAMERA_COUNTS, CHAT_EVENTS, CHAT_SCORES, EMAILS
@@ -106,6 +113,30 @@ def test_a_message_and_its_score_find_each_other_across_a_restart(spark, tmp_pat
     assert sorted(column(read_table(spark, f"{output}/settled"), "seq")) == [1, 2]
 
 
+def test_downsampling_in_update_mode_reports_an_open_window_as_it_changes(spark, tmp_path):
+    inbox, means = tmp_path / "inbox", []
+    inbox.mkdir()
+    for second, heat in enumerate([10, 20]):
+        reading = {"machine": "m", "heat": heat, "time_recorded": f"2024-01-01T00:00:0{second}.0"}
+        (inbox / f"{second}.jsonl").write_text(json.dumps(reading))
+        readings = stream_json_lines(spark, inbox, "machine string, heat int, time_recorded string")
+        writer = downsample(with_event_time(readings, lateness=timedelta(0)), "machine", "heat").writeStream
+        writer = writer.outputMode("update").foreachBatch(lambda rows, _: means.extend(column(rows, "heat")))
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert means == [10, 15]
+
+
+def test_forwarding_hands_kafka_each_partition_in_order(spark, tmp_path):
+    rows = spark.range(20).withColumn("key", F.lit("player"))
+    TopicFolder(spark, tmp_path / "ticks").publish(encode_messages(rows, "key", "id"), "id")
+    save = DataFrameWriter.save
+    with mock.patch.object(DataFrameWriter, "save", lambda writer: save(writer, f"{tmp_path}/sent", "parquet")):
+        consumers.forward_to_kafka(spark, f"{tmp_path}/ticks", f"{tmp_path}/output", servers="broker:9092", topic="t")
+    sent = spark.read.parquet(f"{tmp_path}/sent")
+    assert sent.columns == ["key", "value", "headers"]
+    assert [int(value) for value in column(sent, "value")] == list(range(20))
+
+
 def test_row_functions_give_the_same_rows_on_a_stream(spark, awkward, tmp_path):
     messages = measured_messages(stream_files(spark, awkward.path("emails"), EMAILS))
     assert_same_rows(drain(messages, tmp_path), awkward.sql(mail_sql.USER_ROW_FUNCTION))

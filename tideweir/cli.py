@@ -84,6 +84,7 @@ JOBS = (
     logs.read_log_topic,
     consumers.handle_events,
     consumers.track_progress,
+    consumers.forward_to_kafka,
     read_table,
 )
 

@@ -1,10 +1,18 @@
-"""Distances between positions given in degrees."""
+"""Distances between positions given in degrees.
+
+These are column expressions rather than Python functions on purpose: Spark forgets how rows are
+partitioned when they pass through Python, so a running sum of steps would need a second shuffle.
+"""
+
+from __future__ import annotations
+
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tideweir.functions.columns import let, record
+
 # The WGS-84 ellipsoid, the mean radius of the Earth, and the international mile.
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
@@ -12,8 +20,9 @@ MEAN_RADIUS_KM = 6371.0088
 KM_PER_UNIT = {"km": 1.0, "miles": 1.609344}
 
 _POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
+_SHORT_CHORD_KM = 10
 _MAX_ITERATIONS = 200
-_TOLERANCE_RADIANS = 1e-14
+_TOLERANCE_RADIANS = 1e-13
 
 
 def is_position(latitude: Column, longitude: Column) -> Column:
@@ -22,79 +31,106 @@ def is_position(latitude: Column, longitude: Column) -> Column:
 
 
 def sphere_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The haversine distance, within 0.6% of the ellipsoid's and computed without Python."""
+    """The haversine distance, which is within 0.6% of the ellipsoid's."""
+    across = _cos_latitude(lat1) * _cos_latitude(lat2) * F.sin(_longitude_gap(lon1, lon2) / 2) ** 2
+    return _arc_over(2 * MEAN_RADIUS_KM * F.sqrt(F.sin(F.radians(lat2 - lat1) / 2) ** 2 + across))
+
+
+def ellipsoid_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """The WGS-84 geodesic length to under a millimetre, or within 0.4% for nearly antipodal points.
+
+    Almost every GPS step is so short that its straight chord, bent to the mean radius, is exact to a
+    hundredth of a millimetre. Only longer steps need Vincenty's iteration.
+    """
+
+    def length(ends: Column) -> Column:
+        sin1, cos1, sin2, cos2 = _sines_and_cosines(ends)
+        sideways = F.sqrt((cos1 - cos2) ** 2 + 4 * cos1 * cos2 * F.sin(ends["gap"] / 2) ** 2)
+        chord = F.hypot(EQUATORIAL_RADIUS_KM * sideways, _POLAR_RADIUS_KM * (sin1 - sin2))
+        return let(chord, lambda km: F.when(km > _SHORT_CHORD_KM, _vincenty_km(ends)).otherwise(_arc_over(km)))
+
+    return let(
+        record(start=_reduced_latitude(lat1), end=_reduced_latitude(lat2), gap=_longitude_gap(lon1, lon2)), length
+    )
+
+
+def _cos_latitude(latitude: Column) -> Column:
+    """As a sine, it is exactly 0 at the poles."""
+    return F.sin(F.radians(90 - F.abs(latitude)))
+
 
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+def _longitude_gap(lon1: Column, lon2: Column) -> Column:
+    """The angle between two meridians, the short way, in radians."""
+    degrees = F.abs(lon2 - lon1)
+    return F.radians(F.least(degrees, 360 - degrees))
 
-    def parallel_radius(latitude: Column) -> Column:
-        # As a sine, the cosine of the latitude is exactly 0 at the poles.
-        return F.sin(F.radians(90 - F.abs(latitude)))
 
-    apart = F.abs(lon2 - lon1)
-    across = parallel_radius(lat1) * parallel_radius(lat2) * haversine(F.least(apart, 360 - apart))
+def _arc_over(chord_km: Column) -> Column:
     # Rounding can push an antipodal pair just past the domain of the arcsine.
-    return 2 * MEAN_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine(lat2 - lat1) + across)), F.lit(np.pi / 2))
+    return 2 * MEAN_RADIUS_KM * F.nanvl(F.asin(chord_km / (2 * MEAN_RADIUS_KM)), F.lit(math.pi / 2))
 
 
-def ellipsoid_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The WGS-84 geodesic length to under a millimetre, or within 0.2% for nearly antipodal pairs."""
+def _reduced_latitude(latitude: Column) -> Column:
+    """The latitude on the sphere that the ellipsoid is squashed from, as a ``sin`` and a ``cos``."""
+
+    def normalised(direction: Column) -> Column:
+        size = F.sqrt(direction["sin"] ** 2 + direction["cos"] ** 2)
+        return record(sin=direction["sin"] / size, cos=direction["cos"] / size)
 
-    @F.arrow_udf("double")
-    def geodesic(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
-        lengths = vincenty_km(*(degrees.to_numpy(zero_copy_only=False) for degrees in (a, b, c, d)))
-        return pa.array(lengths, mask=np.isnan(lengths))
+    return let(record(sin=(1 - FLATTENING) * F.sin(F.radians(latitude)), cos=_cos_latitude(latitude)), normalised)
 
-    return geodesic(lat1, lon1, lat2, lon2)
 
+def _sines_and_cosines(ends: Column) -> list[Column]:
+    return [ends[end][part] for end in ("start", "end") for part in ("sin", "cos")]
 
-def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    """Vincenty's inverse method (1975) on arrays.
 
-    Where the iteration does not settle the points are nearly antipodal, and the shortest way runs
-    close to a meridian; the length is then measured on the sphere with that circumference.
+def _vincenty_km(ends: Column) -> Column:
+    """Vincenty's inverse method (1975): find the ``turn`` in longitude on the sphere that matches the geodesic.
+
+    It fails to settle only between nearly antipodal points, which lie about half a meridian apart.
     """
-    reduced = [np.arctan((1 - FLATTENING) * np.tan(np.radians(latitude))) for latitude in (lat1, lat2)]
-    ends = np.array([np.sin(reduced[0]), np.cos(reduced[0]), np.sin(reduced[1]), np.cos(reduced[1])])
-    apart = np.abs(lon2 - lon1)
-    apart = np.radians(np.minimum(apart, 360 - apart))
-
-    turn = apart.copy()
-    unsettled = np.arange(len(turn))
-    for _ in range(_MAX_ITERATIONS):
-        arc, sin_azimuth, cos2_azimuth, cos_middle = _auxiliary_arc(ends[:, unsettled], turn[unsettled])
+
+    def is_settled(guess: Column) -> Column:
+        return F.abs(guess["next_turn"] - guess["turn"]) < _TOLERANCE_RADIANS
+
+    def improve(guess: Column, _: Column) -> Column:
+        return F.when(is_settled(guess), guess).otherwise(_try_turn(ends, guess["next_turn"]))
+
+    def finish(guess: Column) -> Column:
+        half_meridian = math.pi * (EQUATORIAL_RADIUS_KM + _POLAR_RADIUS_KM) / 2
+        return F.when(is_settled(guess), _geodesic_km(guess)).otherwise(half_meridian)
+
+    unknown = F.lit(None).cast("double")
+    first = record(turn=unknown, next_turn=ends["gap"], arc=unknown, cos2_azimuth=unknown, cos_middle=unknown)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_ITERATIONS)), first, improve, finish)
+
+
+def _try_turn(ends: Column, turn: Column) -> Column:
+    """The great circle between the two ends if they lay ``turn`` apart, and the better turn that it suggests."""
+    sin1, cos1, sin2, cos2 = _sines_and_cosines(ends)
+
+    def suggest(arc: Column, sin_azimuth: Column) -> Column:
+        cos2_azimuth = 1 - sin_azimuth**2
+        cos_middle = F.when(cos2_azimuth > 0, F.cos(arc) - 2 * sin1 * sin2 / cos2_azimuth).otherwise(0.0)
         c = FLATTENING / 16 * cos2_azimuth * (4 + FLATTENING * (4 - 3 * cos2_azimuth))
-        series = arc + c * np.sin(arc) * (cos_middle + c * np.cos(arc) * (2 * cos_middle**2 - 1))
-        better = apart[unsettled] + (1 - c) * FLATTENING * sin_azimuth * series
-        moved = np.abs(better - turn[unsettled]) > _TOLERANCE_RADIANS
-        turn[unsettled] = better
-        unsettled = unsettled[moved]
-        if not unsettled.size:
-            break
-
-    arc, _, cos2_azimuth, cos_middle = _auxiliary_arc(ends, turn)
-    lengths = _arc_length_km(arc, cos2_azimuth, cos_middle)
-    meridian_radius = (EQUATORIAL_RADIUS_KM + _POLAR_RADIUS_KM) / 2
-    lengths[unsettled] = meridian_radius * _auxiliary_arc(ends[:, unsettled], apart[unsettled])[0]
-    return lengths
-
-
-def _auxiliary_arc(ends: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The great-circle arc between two reduced latitudes that lie ``turn`` apart in longitude."""
-    sin1, cos1, sin2, cos2 = ends
-    sin_arc = np.hypot(cos2 * np.sin(turn), cos1 * sin2 - sin1 * cos2 * np.cos(turn))
-    cos_arc = sin1 * sin2 + cos1 * cos2 * np.cos(turn)
-    sin_azimuth = cos1 * cos2 * np.sin(turn) / np.where(sin_arc == 0, 1, sin_arc)
-    cos2_azimuth = 1 - sin_azimuth**2
-    cos_middle = cos_arc - 2 * sin1 * sin2 / np.where(cos2_azimuth == 0, 1, cos2_azimuth)
-    return np.arctan2(sin_arc, cos_arc), sin_azimuth, cos2_azimuth, cos_middle
-
-
-def _arc_length_km(arc: np.ndarray, cos2_azimuth: np.ndarray, cos_middle: np.ndarray) -> np.ndarray:
-    u2 = cos2_azimuth * ((EQUATORIAL_RADIUS_KM / _POLAR_RADIUS_KM) ** 2 - 1)
+        series = arc + c * F.sin(arc) * (cos_middle + c * F.cos(arc) * (2 * cos_middle**2 - 1))
+        next_turn = ends["gap"] + (1 - c) * FLATTENING * sin_azimuth * series
+        return record(turn=turn, next_turn=next_turn, arc=arc, cos2_azimuth=cos2_azimuth, cos_middle=cos_middle)
+
+    def along(arc: Column) -> Column:
+        return let(F.try_divide(cos1 * cos2 * F.sin(turn), F.sin(arc)), lambda sin_azimuth: suggest(arc, sin_azimuth))
+
+    sin_arc = F.hypot(cos2 * F.sin(turn), cos1 * sin2 - sin1 * cos2 * F.cos(turn))
+    return let(F.atan2(sin_arc, sin1 * sin2 + cos1 * cos2 * F.cos(turn)), along)
+
+
+def _geodesic_km(circle: Column) -> Column:
+    """The length on the ellipsoid of an arc of a great circle."""
+    arc, cos_middle = circle["arc"], circle["cos_middle"]
+    u2 = circle["cos2_azimuth"] * ((EQUATORIAL_RADIUS_KM / _POLAR_RADIUS_KM) ** 2 - 1)
     a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
     b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    second_order = np.cos(arc) * (2 * cos_middle**2 - 1)
-    third_order = b / 6 * cos_middle * (4 * np.sin(arc) ** 2 - 3) * (4 * cos_middle**2 - 3)
-    shortening = b * np.sin(arc) * (cos_middle + b / 4 * (second_order - third_order))
+    second_order = F.cos(arc) * (2 * cos_middle**2 - 1)
+    third_order = b / 6 * cos_middle * (4 * F.sin(arc) ** 2 - 3) * (4 * cos_middle**2 - 3)
+    shortening = b * F.sin(arc) * (cos_middle + b / 4 * (second_order - third_order))
     return _POLAR_RADIUS_KM * a * (arc - shortening)

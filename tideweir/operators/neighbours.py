@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_rows, unit_vector
 from tideweir.operators.keyed import lookup
-from tideweir.operators.search import TOP_K, search_cells, similarity_search
+from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells, similarity_search
 from tideweir.session import cached, cut_lineage
 
-MAX_CELLS = 32_768
-
 _TRAINING_ROWS_PER_CELL = 64
 _CALIBRATION_QUERIES = 400
 _SCORES_AT_ONCE = 2_000_000

@@ -7,6 +7,8 @@ themselves never become rows. Hits are ranked by their score to nine decimals, a
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from tideweir.functions.vectors import to_matrix
 
 TOP_K = 10
 MAX_BROADCAST_ENTRIES = 8_000_000
+MAX_CELLS = 32_768
 TILE_ROWS = 16_384
 
 _SCORES_AT_ONCE = 2_000_000
@@ -59,21 +62,19 @@ def similarity_search(
 def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_rows: int = TILE_ROWS) -> DataFrame:
     """`similarity_search` in which a query meets only the vectors that share its ``cell``.
 
-    A query may be listed in several cells, a vector in one. A cell with more than about
-    ``tile_rows`` rows on either side is covered by a grid of tiles, so no task holds a large cell.
+    Cells are numbered from 0 to at most `MAX_CELLS`. A query may be listed in several, a vector in one.
+    A cell with more than about ``tile_rows`` rows on either side is covered by a grid of tiles, so no
+    task holds a large cell.
     """
     sides = {"vector": vectors, "query": queries}
-    members = vectors.select("cell", F.lit("vector").alias("side")).union(queries.select("cell", F.lit("query")))
-    parts = {side: F.greatest(F.ceil(F.count_if(F.col("side") == side) / tile_rows), F.lit(1)) for side in sides}
-    grids = members.groupBy("cell").agg(*[count.alias(f"{side}_parts") for side, count in parts.items()])
+    parts = {side: _parts_per_cell(rows, tile_rows) for side, rows in sides.items()}
 
     def tiled(side: str, other: str) -> DataFrame:
-        # The grids have one row per cell, and callers bound the number of cells.
-        return sides[side].join(F.broadcast(grids), "cell").select(
+        return sides[side].select(
             # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
             *[F.col(name).alias(name) for name in ("id", "vector", "cell")],
-            F.pmod(F.xxhash64("id"), f"{side}_parts").alias(f"{side}_part"),
-            F.explode(_below(F.col(f"{other}_parts"))).alias(f"{other}_part"),
+            F.pmod(F.hash("id"), parts[side]).alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
         )
 
     schema = _hit_schema(vectors, queries)
@@ -87,8 +88,11 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     return _ranked(tiles.applyInArrow(search, schema), k)
 
 
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), count - 1)
+def _parts_per_cell(rows: DataFrame, tile_rows: int) -> Column:
+    """Into how many parts the rows of each ``cell`` are divided, looked up in a constant of bounded size."""
+    sizes = dict(rows.groupBy("cell").count().collect())
+    parts = [math.ceil(sizes.get(cell, 1) / tile_rows) for cell in range(max(sizes, default=0) + 1)]
+    return F.coalesce(F.get(F.from_json(F.lit(json.dumps(parts)), "array<int>"), "cell"), F.lit(1))
 
 
 def _hit_schema(vectors: DataFrame, queries: DataFrame) -> StructType:

@@ -44,7 +44,7 @@ def track_cumulative_distance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def track_distance_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """The length of each track on a sphere: within 0.6% of the ellipsoid's, and with no Python in the plan."""
+    """The length of each track on a sphere, which is within 0.6% of its length on the ellipsoid."""
     return track_lengths(load(spark, tables, _POINTS), "track_id", "point_id", sphere_km)
 
 
