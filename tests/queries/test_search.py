@@ -42,7 +42,8 @@ def indexed_books(rows):
 
 
 def assert_books_indexed(result, tables):
-    result, columns = rows_of(result), "seq title author description pub_year embeddings"
+    result = rows_of(result)
+    columns = "seq title author description pub_year embeddings"
     expected = indexed_books(sorted(tables.rows("books"), key=lambda row: row["seq"]))
     assert_same_rows(pick(result, columns), pick(expected, columns))
     assert_distinct_uuids(result, "doc_uuid")
@@ -94,7 +95,8 @@ def test_collection(spark, tables):
 
 
 def test_cells_are_stable(spark, tables):
-    result, vectors = rows_of(search.vector_index_cells(spark, tables.folder)), unit_vectors(tables)
+    result = rows_of(search.vector_index_cells(spark, tables.folder))
+    vectors = unit_vectors(tables)
     assert sorted(row["doc_uuid"] for row in result) == sorted(vectors)
     sums = {cell: sum(vectors[row["doc_uuid"]] for row in rows) for cell, rows in grouped(result, "cell").items()}
     centres = {cell: total / np.linalg.norm(total) for cell, total in sums.items()}

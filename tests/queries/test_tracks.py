@@ -77,7 +77,8 @@ def test_distance_in_arrival_order(spark, tables):
 
 
 def test_spherical_length_is_within_its_stated_error(spark, tables):
-    result, totals = rows_of(tracks.track_distance_approx(spark, tables.folder)), last_steps(tables)
+    result = rows_of(tracks.track_distance_approx(spark, tables.folder))
+    totals = last_steps(tables)
     assert sorted(row["track_id"] for row in result) == sorted(totals)
     for row in result:
         assert row["points"] == totals[row["track_id"]]["steps"] + 1
@@ -85,7 +86,8 @@ def test_spherical_length_is_within_its_stated_error(spark, tables):
 
 
 def test_replay_replaces_kilometres_by_miles(spark, tables):
-    result, totals = rows_of(tracks.track_replay_miles_job(spark, tables.folder)), last_steps(tables)
+    result = rows_of(tracks.track_replay_miles_job(spark, tables.folder))
+    totals = last_steps(tables)
     assert sorted(row["track_id"] for row in result) == sorted(totals)
     for row in result:
         total = totals[row["track_id"]]

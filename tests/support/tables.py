@@ -91,7 +91,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             return left.keys() == right.keys() and all(same(left[name], right[name]) for name in left)
         return left == right
 
-    actual, expected = sorted(rows_of(actual), key=exact_part), sorted(rows_of(expected), key=exact_part)
+    actual = sorted(rows_of(actual), key=exact_part)
+    expected = sorted(rows_of(expected), key=exact_part)
     assert expected, "the expected result is empty, so the comparison would prove nothing"
     for got, wanted in zip(actual, expected, strict=False):
         assert same(got, wanted), f"got {got}, expected {wanted} ({len(actual)} rows, expected {len(expected)})"

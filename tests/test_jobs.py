@@ -53,7 +53,8 @@ def test_the_traffic_job_also_keeps_fleet_totals(spark, awkward, tmp_path):
 
 
 def test_after_a_replay_the_distance_job_goes_on_in_the_new_unit(spark, tmp_path):
-    header, output = "point_id,latitude,longitude,track_id,time_text", f"{tmp_path}/output"
+    header = "point_id,latitude,longitude,track_id,time_text"
+    output = f"{tmp_path}/output"
     source = write(tmp_path / "points/monday.csv", header, "1,0,0,7,", "2,NaN,0,7,", "3,0,1,7,n/a", "4,5,5,8,")
     for _ in range(2):
         replayed = tracks.replay_distances(spark, source, output)
@@ -66,7 +67,8 @@ def test_after_a_replay_the_distance_job_goes_on_in_the_new_unit(spark, tmp_path
 
 
 def test_alerts_are_sent_only_when_a_gateway_is_given(spark, awkward, tmp_path):
-    source, parameters = awkward.path("sensor_samples"), {
+    source = awkward.path("sensor_samples")
+    parameters = {
         "threshold": 1_000,
         "sender": "lab",
         "recipient": "night shift",
@@ -121,7 +123,9 @@ def test_unscored_emails_keep_their_label(spark, awkward, tmp_path):
 
 
 def test_a_second_delivery_changes_the_top_hit_and_embeds_only_new_books(spark, tmp_path):
-    inbox, output, schema = f"{tmp_path}/inbox", f"{tmp_path}/output", "seq long, title string, description string"
+    inbox = f"{tmp_path}/inbox"
+    output = f"{tmp_path}/output"
+    schema = "seq long, title string, description string"
     for delivery in (
         [(5, "Garden", "a war of roses"), (6, "Soup", "leek")], [(1, "Armada", "star war"), (2, "Garden", "roses")]
     ):

@@ -41,7 +41,8 @@ def test_only_loads_strictly_above_the_threshold_pass(spark):
 
 
 def test_stamping_fills_only_missing_times_when_asked(spark):
-    rows, clock = series(spark, at=[0, None]).withColumn("at", F.timestamp_seconds("at")), datetime(2024, 3, 12)
+    rows = series(spark, at=[0, None]).withColumn("at", F.timestamp_seconds("at"))
+    clock = datetime(2024, 3, 12)
     stamped = shaping.stamp(shaping.stamp(rows, "at", clock, only_if_missing=True), "seen", clock)
     assert in_order(stamped, "at", "seen") == [(datetime(1970, 1, 1), clock), (clock, clock)]
 
@@ -125,7 +126,8 @@ def test_first_rows_per_key_and_overall(spark, count):
 
 
 def test_history_selection_reaches_the_scan(spark, awkward):
-    events, since = load(spark, awkward.folder, "chat_events"), awkward.rows("chat_events")[0]["ts_ns"]
+    events = load(spark, awkward.folder, "chat_events")
+    since = awkward.rows("chat_events")[0]["ts_ns"]
     selected = history.select_history(
         events, "room", streams=["Lobby"], since_ns=since, tags={"topic": "drafts"}
     ).select("seq")

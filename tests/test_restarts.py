@@ -105,8 +105,12 @@ class Case:
 
 
 PARQUET = {"file_format": "parquet"}
-READINGS, POINTS, SAMPLES = ("machine_readings", "seq"), ("track_points", "point_id"), ("sensor_samples", "seq")
-FRAMES, CHAT, LINES = ("camera_counts", "seq"), ("chat_events", "seq"), ("landing_lines", "line_id")
+READINGS = ("machine_readings", "seq")
+POINTS = ("track_points", "point_id")
+SAMPLES = ("sensor_samples", "seq")
+FRAMES = ("camera_counts", "seq")
+CHAT = ("chat_events", "seq")
+LINES = ("landing_lines", "line_id")
 SHUFFLED_ARCHIVE = ("topic_messages", None)
 
 CASES = [

@@ -30,7 +30,9 @@ def scan_by_hand(rows):
         return [value for value in part if value is not None] or [None]
 
     for place, row in enumerate(rows):
-        through, before, after = known(values[: place + 1]), known(values[:place]), known(values[place + 1 :])
+        through = known(values[: place + 1])
+        before = known(values[:place])
+        after = known(values[place + 1 :])
         yield {
             **row,
             "total": list(accumulate(through))[-1],

@@ -65,7 +65,8 @@ def queue_cpu_alerts(
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Publish the CPU loads above ``threshold`` to the topic ``spikes``, and queue a text alert for each."""
-    topic, outbox = TopicFolder(spark, f"{output}/spikes"), AppendTable(spark, f"{output}/outbox")
+    topic = TopicFolder(spark, f"{output}/spikes")
+    outbox = AppendTable(spark, f"{output}/outbox")
     samples = stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch).drop("pressure")
 
     def queue(batch: Batch) -> None:

@@ -77,7 +77,8 @@ def index_books(
     greatest ``seq``. ``recreate`` empties the collection and embeds the whole source again, as a change
     of encoder requires.
     """
-    topic, collection = TopicFolder(spark, f"{output}/vectors"), _collection(spark, output, encoder, recreate)
+    topic = TopicFolder(spark, f"{output}/vectors")
+    collection = _collection(spark, output, encoder, recreate)
     books = stream_files(spark, source, BOOKS, options.files_per_batch).where("title IS NOT NULL")
     identified = books.withColumns({"doc_uuid": stable_uuid(*BOOK_KEY), "stage": F.lit(stage)})
 

@@ -34,7 +34,8 @@ def watch_traffic(
     spark: SparkSession, source: str, output: str, *, span: timedelta = DAY, options: RunOptions = ONCE
 ) -> DataFrame:
     """Append every change of a camera's trailing maximum to ``maxima``, and keep ``fleet_totals`` current."""
-    maxima, totals = AppendTable(spark, f"{output}/maxima"), KeyedTable(spark, f"{output}/fleet_totals", "stream_id")
+    maxima = AppendTable(spark, f"{output}/maxima")
+    totals = KeyedTable(spark, f"{output}/fleet_totals", "stream_id")
 
     def publish(batch: Batch) -> None:
         frames = clean_counts(batch.rows, ["vehicles"]).select("seq", "stream_id", "ts_ns", "vehicles")

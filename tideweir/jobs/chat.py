@@ -66,7 +66,8 @@ def censor_and_score(
     The model sees the text as it was written. ``average_sentiment`` is the room's mean so far in
     arrival order. Returns the two copies side by side.
     """
-    censored, scored = AppendTable(spark, f"{output}/censored"), AppendTable(spark, f"{output}/scored")
+    censored = AppendTable(spark, f"{output}/censored")
+    scored = AppendTable(spark, f"{output}/scored")
     censor = Censor(read_word_list(spark, word_list))
     sent = _chat(spark, source, options).where(is_sent() & F.col("chat_message").isNotNull())
 
@@ -83,7 +84,8 @@ def censor_and_score(
 
 def build_room_view(spark: SparkSession, source: str, scores: str, word_list: str, output: str) -> DataFrame:
     """Rebuild the table ``view`` of what each room shows. `read_room` reads one room of it."""
-    chat, censor = read_parquet(spark, source, CHAT_EVENTS), Censor(read_word_list(spark, word_list))
+    chat = read_parquet(spark, source, CHAT_EVENTS)
+    censor = Censor(read_word_list(spark, word_list))
     shown = room_view(chat, read_parquet(spark, scores, CHAT_SCORES), censor)
     laid_out = shown.withColumn("room_bucket", _room_bucket(F.col("room"))).hint("rebalance", "room_bucket")
     view = KeyedTable(spark, f"{output}/view", "seq", partition_by="room_bucket")
@@ -180,7 +182,8 @@ def track_typing(
 
 def learn_and_score_drafts(spark: SparkSession, source: str, scores: str, output: str) -> DataFrame:
     """Learn a sentiment model from the scored messages, save it as ``model``, and score drafts into ``drafts``."""
-    chat, drafts = read_parquet(spark, source, CHAT_EVENTS), KeyedTable(spark, f"{output}/drafts", "seq")
+    chat = read_parquet(spark, source, CHAT_EVENTS)
+    drafts = KeyedTable(spark, f"{output}/drafts", "seq")
     train_sentiment_model(chat, read_parquet(spark, scores, CHAT_SCORES)).save(spark, f"{output}/model")
     model = from_probability(WordEvidenceModel.load(spark, f"{output}/model"))
     judged = classify_sentiment(chat.where(F.col("topic") == DRAFTS), "chat_message", model)

@@ -78,7 +78,8 @@ def downsample_to_points(
 
     A window is published once, when the newest reading of any machine is ``lateness`` past its end.
     """
-    topic, points = TopicFolder(spark, f"{output}/downsampled"), PointTable(spark, f"{output}/points")
+    topic = TopicFolder(spark, f"{output}/downsampled")
+    points = PointTable(spark, f"{output}/points")
     # Readings without the field still move the watermark, so they are filtered after the aggregate.
     means = downsample(identified(_stream(spark, source, options), [field], lateness), "machine_id", field, window)
 
@@ -133,7 +134,8 @@ def downsample_strictly(
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Close each machine's windows by its own readings, into ``windows``, and count stragglers in ``dropped``."""
-    windows, drops = AppendTable(spark, f"{output}/windows"), AppendTable(spark, f"{output}/dropped")
+    windows = AppendTable(spark, f"{output}/windows")
+    drops = AppendTable(spark, f"{output}/dropped")
 
     def close_windows(batch: Batch) -> None:
         readings = identified(batch.rows, [field])

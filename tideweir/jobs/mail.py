@@ -54,7 +54,8 @@ def flag_spam(
         if not WordEvidenceModel.is_saved(spark, f"{output}/model"):
             train_spam_filter(spark, source, output)
         model = WordEvidenceModel.load(spark, f"{output}/model")
-    topic, mail = TopicFolder(spark, f"{output}/predictions"), _mail(spark, output)
+    topic = TopicFolder(spark, f"{output}/predictions")
+    mail = _mail(spark, output)
 
     def flag(batch: Batch) -> None:
         emails = batch.keep(_not_yet_stored(batch.rows, mail))
@@ -81,7 +82,8 @@ def write_back_flags(spark: SparkSession, source: str, predictions: str, output:
 
 def evaluate_spam_filter(spark: SparkSession, source: str, output: str, *, folds: int = FOLDS) -> DataFrame:
     """Cross-validate the spam model into ``held_out``, and store and log its precision and recall in ``quality``."""
-    held_out, quality = KeyedTable(spark, f"{output}/held_out", "email_id"), KeyedTable(
+    held_out = KeyedTable(spark, f"{output}/held_out", "email_id")
+    quality = KeyedTable(
         spark, f"{output}/quality", "fold"
     )
     held_out.replace(cross_validate(read_parquet(spark, source, EMAILS), folds))

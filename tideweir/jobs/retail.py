@@ -46,7 +46,8 @@ def revenue_per_chunk(
 
     The export is published once; a second run reads the topic again from its start.
     """
-    topic, token = TopicFolder(spark, f"{output}/transactions"), "export"
+    topic = TopicFolder(spark, f"{output}/transactions")
+    token = "export"
     if not topic.has(token):
         lines = read_csv(spark, source, RETAIL_LINES, encoding=encoding)
         with cached(lines), cached(pack_invoice_lines(lines, chunk_rows)) as chunks:
@@ -62,7 +63,8 @@ def ingest_exports(
 
     ``source`` holds text files, or with ``feed`` a landing table. Returns both, as 'ok' and 'bad'.
     """
-    table, quarantine = AppendTable(spark, f"{output}/lines"), AppendTable(spark, f"{output}/quarantine")
+    table = AppendTable(spark, f"{output}/lines")
+    quarantine = AppendTable(spark, f"{output}/quarantine")
 
     def load(batch: Batch) -> None:
         parsed = batch.keep(parse_csv_lines(with_line_ids(batch.rows), EXPORT_HEADER, _EXPORT_PARSERS))

@@ -28,7 +28,8 @@ def pressure_episodes(
 
     Samples count in arrival order. Returns the events, each OFF with its ``pressure_average``.
     """
-    events, averages = AppendTable(spark, f"{output}/events"), AppendTable(spark, f"{output}/averages")
+    events = AppendTable(spark, f"{output}/events")
+    averages = AppendTable(spark, f"{output}/averages")
     samples = stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch).where("pressure IS NOT NULL")
 
     def publish(batch: Batch) -> None:

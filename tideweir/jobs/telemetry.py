@@ -90,7 +90,8 @@ def load_ticks(
     ``types`` maps JSON keys to column types and creates the table. A record without a ``timestamp`` gets
     ``load_time``, by default the time of its batch.
     """
-    topic, quarantine = TopicFolder(spark, f"{output}/ticks"), AppendTable(spark, f"{output}/quarantine")
+    topic = TopicFolder(spark, f"{output}/ticks")
+    quarantine = AppendTable(spark, f"{output}/quarantine")
     columns = _STANDARD_COLUMNS | {key.lower(): type_name for key, type_name in types.items()}
     table = AppendTable(spark, f"{output}/table", columns)
 

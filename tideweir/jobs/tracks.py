@@ -79,10 +79,12 @@ def replay_distances(
     """
     options = replace(options, every=None)
     before = total_distances(spark, source, output, file_format=file_format, options=options)
-    totals, folder = _totals(spark, output), f"replays/{uuid.uuid4().hex}"
+    totals = _totals(spark, output)
+    folder = f"replays/{uuid.uuid4().hex}"
     previous_km = F.col("distance") * KM_PER_UNIT[(totals.notes() or _FIRST_RUN)["unit"]]
 
-    replayed, run = _totals(spark, f"{output}/{folder}"), {"unit": unit, "checkpoint": f"{folder}/checkpoint"}
+    replayed = _totals(spark, f"{output}/{folder}")
+    run = {"unit": unit, "checkpoint": f"{folder}/checkpoint"}
     _add_up(_stream(spark, source, file_format, options), output, replayed, run, options)
     totals.replace(replayed.read(), notes=run)
     return totals.read().join(before.select("track_id", previous_km.alias("previous_km")), "track_id", "left")

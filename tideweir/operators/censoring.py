@@ -27,7 +27,8 @@ _WORD_CHARACTERS = "\\p{L}\\p{N}_\U00010000"
 _WORD_CHARACTER = f"[{_WORD_CHARACTERS}]"
 # Dotted I, theta symbol, capital sharp s, and the ohm, kelvin and angstrom signs: second capitals of letters
 # whose upper case is another character.
-_SPARE_CAPITALS, _THEIR_SMALL_LETTERS = "\u0130\u03f4\u1e9e\u2126\u212a\u212b", "iθßωkå"
+_SPARE_CAPITALS = "\u0130\u03f4\u1e9e\u2126\u212a\u212b"
+_THEIR_SMALL_LETTERS = "iθßωkå"
 _ALWAYS = ""
 _RULES_TYPE = "array<struct<position: bigint, pattern: string, mask: string>>"
 

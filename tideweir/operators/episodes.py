@@ -20,7 +20,8 @@ from tideweir.operators.timeline import Timeline, opening, previous, running_sum
 
 def _with_switches(samples: DataFrame, key: Names, order: Names) -> Timeline:
     """From ``_active`` to ``_was_active`` and ``_switch``, which is 'ON', 'OFF' or null."""
-    active, was_active = F.col("_active"), F.coalesce("_was_active", F.lit(False))
+    active = F.col("_active")
+    was_active = F.coalesce("_was_active", F.lit(False))
     switch = F.when(active & ~was_active, "ON").when(~active & was_active, "OFF")
     paired = Timeline.of(samples, key, order).scan(_was_active=previous(active))
     return paired.with_columns(_was_active=was_active, _switch=switch)

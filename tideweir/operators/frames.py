@@ -46,7 +46,8 @@ def unpack_frames(
         "tagValues": (tags, json_string),
     }
     body = F.col("body")
-    lists, readers = {"ts_ns": json_list(body["timestamps"])}, {"ts_ns": json_integer}
+    lists = {"ts_ns": json_list(body["timestamps"])}
+    readers = {"ts_ns": json_integer}
     for section, (parameters, reader) in sections.items():
         for column, parameter in parameters.items():
             lists[column], readers[column] = json_list(json_member(body[section], parameter)), reader

@@ -63,6 +63,7 @@ def bucket_first(
     rows: DataFrame, key: Names, order: Names, keep: Names, width_ns: int = CHART_BUCKET_NS, time: str = "ts_ns"
 ) -> DataFrame:
     """The ``keep`` columns of the first row, by ``order``, of each epoch-aligned bucket."""
-    key, bucket = as_names(key), align(time, width_ns).alias("bucket_start_ns")
+    key = as_names(key)
+    bucket = align(time, width_ns).alias("bucket_start_ns")
     first = F.min_by(F.struct(*as_names(keep)), F.struct(*as_names(order))).alias("_first")
     return rows.groupBy(*key, bucket).agg(first).select(*key, "bucket_start_ns", "_first.*")

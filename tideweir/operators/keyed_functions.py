@@ -106,29 +106,33 @@ def _fold_slices(
     """Process each (key, slice) from its seed. Spark sorts, so a task holds one Arrow batch at a time."""
     group = [*key, SLICE]
     columns = [name for name in sliced.columns if name != SLICE]
-    result_type, state_type = as_schema(function.result_schema), as_schema(function.state_schema)
+    result_type = as_schema(function.result_schema)
+    state_type = as_schema(function.state_schema)
     schema = StructType().add("result", result_type).add("_group", sliced.select(*group).schema.toNullable())
     schema = schema.add("_state", state_type)
-    arrow_schema, arrow_result = to_arrow_schema(schema), to_arrow_schema(result_type)
+    arrow_schema = to_arrow_schema(schema)
+    arrow_result = to_arrow_schema(result_type)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_runs_of_equal(batches, "_label"), key=itemgetter(0)):
             state = deepcopy(function.initial)
             for _, run in runs:
                 name = run["_group"][:1]
-                if run["_state"][0].is_valid:
-                    state, run = run["_state"][0].as_py(maps_as_pydicts="strict"), run[1:]
+                if seed := run["_seed"][0].as_py(maps_as_pydicts="strict"):
+                    state, run = seed[0], run[1:]
                 if len(run) and len(results := _as_batch(function.process(run.select(columns), state), arrow_result)):
                     blanks = [pa.nulls(len(results), field.type) for field in list(arrow_schema)[1:]]
                     yield pa.record_batch([results.to_struct_array(), *blanks], arrow_schema)
             outcome = {"_group": name[0].as_py(), "_state": state}
             yield pa.RecordBatch.from_pylist([outcome], arrow_schema)
 
+    # An empty list stands for no seed, since Arrow takes quadratic time to write a run of null lists or maps.
+    seed_if_any = F.when(F.col(FRESH), F.array()).otherwise(F.array("_state")).alias("_seed")
     return (
         after_carried(seeds, sliced.withColumn("_state", F.lit(None).cast(state_type)))
         .repartition(*group)
         .sortWithinPartitions(*group, FRESH, *order)
-        .select(*columns, "_state", F.struct(*group).alias("_group"), json_record(*group).alias("_label"))
+        .select(*columns, seed_if_any, F.struct(*group).alias("_group"), json_record(*group).alias("_label"))
         .mapInArrow(fold, schema)
     )
 
@@ -161,8 +165,11 @@ def _states_before(summaries: DataFrame, key: list[str], function: KeyedFunction
 
 
 def _apply_with_state_store(rows: DataFrame, key: list[str], order: list[str], function: KeyedFunction) -> DataFrame:
-    result_type, state_type = as_schema(function.result_schema), as_schema(function.state_schema)
-    fields, arrow_rows, arrow_result = state_type.names, to_arrow_schema(rows.schema), to_arrow_schema(result_type)
+    result_type = as_schema(function.result_schema)
+    state_type = as_schema(function.state_schema)
+    fields = state_type.names
+    arrow_rows = to_arrow_schema(rows.schema)
+    arrow_result = to_arrow_schema(result_type)
 
     def advance(_: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         state = dict(zip(fields, stored.get, strict=True)) if stored.exists else deepcopy(function.initial)

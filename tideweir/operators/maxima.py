@@ -37,7 +37,9 @@ def trailing_max(
     before, so each row is echoed into the next block at the same offset, and two linear scans over
     one shuffle give the answer.
     """
-    key, counts, width = as_names(key), as_names(counts), nanos(span)
+    key = as_names(key)
+    counts = as_names(counts)
+    width = nanos(span)
     is_echo, offset = F.col("_echo") == 1, F.col("_offset")
     tiled = (
         clean_counts(frames, counts)

@@ -42,7 +42,8 @@ def similarity_search(
     Queries with at most ``max_broadcast_entries`` numbers in all are sent to every task, and the
     vectors are read once, where they lie. More queries meet the vectors tile by tile.
     """
-    vectors, queries = vectors.select("id", "vector"), queries.select("id", "vector")
+    vectors = vectors.select("id", "vector")
+    queries = queries.select("id", "vector")
     most_queries = max_broadcast_entries // dimension
     head = queries.limit(most_queries + 1).toArrow()
     if len(head) > most_queries:
@@ -105,8 +106,10 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     if not len(stored) or not len(asked):
         return schema.empty_table()
     stored = stored.sort_by("id")
-    targets, sources = to_matrix(stored["vector"]), to_matrix(asked["vector"])
-    target_norms, source_norms = np.linalg.norm(targets, axis=1), np.linalg.norm(sources, axis=1)
+    targets = to_matrix(stored["vector"])
+    sources = to_matrix(asked["vector"])
+    target_norms = np.linalg.norm(targets, axis=1)
+    source_norms = np.linalg.norm(sources, axis=1)
     count, kept = len(targets), min(k, len(targets))
     step = max(1, _SCORES_AT_ONCE // count)
     parts = []

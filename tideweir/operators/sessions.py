@@ -32,7 +32,9 @@ def merge_runs(runs: DataFrame, key: Names, gap: timedelta) -> DataFrame:
     ``length`` in rows; it is itself a run, so an open session can be merged with later rows.
     ``stopped_ns`` is the time of the row that ended it within the gap, else null.
     """
-    before, after, gap_ns = F.col("_before"), F.col("_after"), nanos(gap)
+    before = F.col("_before")
+    after = F.col("_after")
+    gap_ns = nanos(gap)
     continues = F.coalesce(~before["stops"] & (F.col("start_ns") - before["ts_ns"] <= gap_ns), F.lit(False))
     is_followed = F.coalesce(after["start_ns"] - F.col("ts_ns") <= gap_ns, F.lit(False))
     head = F.struct("first_seq", "start_ns", (F.col("_rows") - F.col("length")).alias("rows_before"))

@@ -9,9 +9,9 @@ consecutive rows. A scan then
 3. folds the summaries of a slice's neighbours into its rows.
 
 There are at most `MAX_CUTS` cuts whatever the size of the input, so the summaries can be broadcast
-and the rows are shuffled only once, however many scans follow each other. The sample decides only
-where the work is divided, never a result, and the cuts are constants in the plan, so a recomputed
-task sees the same slices. Without hot keys the plan is a plain window.
+and consecutive scans share one shuffle; only the rows of cut keys are read again, for their summaries.
+The sample decides where the work is divided, never a result, and the cuts are constants in the plan,
+so a recomputed task sees the same slices. Without hot keys the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -156,6 +156,8 @@ class Timeline:
         columns should tell the rows of a key apart. Where ``rows`` is costly to compute, ``like``
         names a cheaper frame with about the same keys and order values to sample instead.
         """
+        if rows.isStreaming:
+            raise ValueError("a timeline needs a table; tideweir.streaming carries ordered operators across batches")
         key, order = as_names(key), as_names(order)
         key_hash = F.xxhash64(*key) if key else F.lit(0)
         place = [key_hash.alias(_KEY_HASH)]
@@ -164,11 +166,9 @@ class Timeline:
         cuts = _choose_cuts(places)
         if key and not cuts:
             return cls(rows.withColumn(SLICE, F.lit(0)), key, order, None)
-        slice_number = _cuts_up_to(F.struct(*place), cuts, places.schema)
-        if not cuts:
-            return cls(rows.withColumn(SLICE, slice_number), key, order, None)
-        is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts}))
-        return cls(rows.withColumn(SLICE, F.when(is_cut, slice_number).otherwise(0)), key, order, is_cut)
+        is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts})) if key else F.lit(True)
+        slice_number = F.when(is_cut, _cuts_up_to(F.struct(*place), cuts, places.schema)).otherwise(0)
+        return cls(rows.withColumn(SLICE, slice_number), key, order, is_cut if cuts else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -219,7 +219,8 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if estimated_bytes(places) <= slice_rows * _BYTES_PER_PLACE:
         return []
-    share, tasks = min(_SAMPLES_PER_SLICE, slice_rows), shuffle_partitions(spark)
+    share = min(_SAMPLES_PER_SLICE, slice_rows)
+    tasks = shuffle_partitions(spark)
     # Unlike ``sample``, a draw by hash is a filter, which Spark moves ahead of costly parsing.
     draw = F.xxhash64(*places.drop(_KEY_HASH).columns) / 2.0**64 + 0.5
     with cached(places.where(draw <= share / slice_rows)) as sample:

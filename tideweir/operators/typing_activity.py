@@ -68,7 +68,9 @@ def typing_spans(chat: DataFrame, moods: DataFrame | None = None, timeout: timed
     if moods is not None:
         events = events.unionByName(moods.withColumn("_is_mood", F.lit(True)), allowMissingColumns=True)
 
-    now, is_mood, is_draft = F.col("ts_ns"), F.col("_is_mood"), ~F.col("stops")
+    now = F.col("ts_ns")
+    is_mood = F.col("_is_mood")
+    is_draft = ~F.col("stops")
     expiry_before = F.when(~F.col("_chat.stops"), F.col("_chat.ts_ns") + nanos(timeout))
     opens_session = is_draft & F.coalesce(now > expiry_before, F.lit(True))
     expiry = F.when(is_mood, expiry_before).otherwise(now + nanos(timeout))
@@ -134,7 +136,8 @@ def estimate_mood_counts(moods: DataFrame) -> DataFrame:
 def typists_over_time(spans: DataFrame, every: timedelta = SECOND) -> DataFrame:
     """One row per typing author at each ``at_time``, the epoch-aligned multiples of ``every``."""
     step = nanos(every)
-    first, last = -align(-F.col("ts_ns"), step), F.col("until_ns") - 1
+    first = -align(-F.col("ts_ns"), step)
+    last = F.col("until_ns") - 1
     moments = spans.where(first <= last).withColumn("at_ns", F.explode(F.sequence(first, last, F.lit(step))))
     return moments.select(*AUTHOR, from_epoch("at_ns", "ns").alias("at_time"), "first_seq", "start_ns", "mood")
 
@@ -167,7 +170,9 @@ def typing_banners(typists: DataFrame) -> DataFrame:
     rooms = typists.groupBy("room", "at_time").agg(
         F.count("*").alias("users"), F.min(typist).alias("_first"), F.max(typist).alias("_last")
     )
-    first, second, users = title_case("_first.user_name"), title_case("_last.user_name"), F.col("users")
+    first = title_case("_first.user_name")
+    second = title_case("_last.user_name")
+    users = F.col("users")
     banner = (
         F.when(users == 1, render(ONE_TYPING, first=first))
         .when(users == 2, render(TWO_TYPING, first=first, second=second))

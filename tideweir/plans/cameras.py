@@ -67,7 +67,8 @@ def traffic_camera_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _report_first_sightings(frames: pa.RecordBatch, state: State) -> pa.RecordBatch:
-    counts, seen = frames["vehicles"].to_numpy(zero_copy_only=False), state["seen"]
+    counts = frames["vehicles"].to_numpy(zero_copy_only=False)
+    seen = state["seen"]
     firsts = np.sort(np.unique(counts, return_index=True)[1])
     places = firsts[[np.isfinite(count) and count not in seen for count in counts[firsts]]]
     sightings = frames.take(places).append_column("rows_seen", state["rows_seen"] + places + 1)

@@ -17,7 +17,9 @@ from tideweir.session import work_folder
 from tideweir.sources.topics import read_topic
 from tideweir.sources.word_lists import read_word_list
 
-_EVENTS, _SCORES, _WORD_LIST = "chat_events", "chat_scores", "word_list"
+_EVENTS = "chat_events"
+_SCORES = "chat_scores"
+_WORD_LIST = "word_list"
 
 
 def _message_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,8 @@ _LANDING, _ARCHIVE = "landing_lines", "topic_messages"
 
 def tick_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """The typed table that the good lines of the game telemetry are loaded into."""
-    source, output = path_of(tables, _LANDING), work_folder(spark, "tick-load")
+    source = path_of(tables, _LANDING)
+    output = work_folder(spark, "tick-load")
     return telemetry.load_ticks(spark, source, output, feed="ticks", load_time=LOAD_TIME).drop("file_name")
 
 
@@ -37,7 +38,8 @@ def tick_reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
 
 def tick_topic_publish(spark: SparkSession, tables: str) -> DataFrame:
     """The telemetry records as messages keyed by player, with their partitions and offsets."""
-    source, output = path_of(tables, _LANDING), work_folder(spark, "tick-topic")
+    source = path_of(tables, _LANDING)
+    output = work_folder(spark, "tick-topic")
     return telemetry.publish_ticks(spark, source, output, feed="ticks").drop("file_name")
 
 

@@ -33,7 +33,8 @@ def book_topic_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 def book_upsert_split(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue after the later deliveries are merged into the first, with what became of each book."""
-    source, output = path_of(tables, _BOOKS), work_folder(spark, "catalogue")
+    source = path_of(tables, _BOOKS)
+    output = work_folder(spark, "catalogue")
     books.merge_delivery(spark, source, output, where="delivery = 1")
     return books.merge_delivery(spark, source, output, where="delivery != 1")
 
@@ -67,7 +68,8 @@ def vector_index_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
     """Each archived document looked up in the stored cell index: the ten best hits in its two nearest cells."""
-    source, output = path_of(tables, _ARCHIVE), work_folder(spark, "cells")
+    source = path_of(tables, _ARCHIVE)
+    output = work_folder(spark, "cells")
     vectors.build_cell_index(spark, source, output, cells=None)
     hits = vectors.search_cell_index(read_table(spark, f"{output}/members").drop("cell"), output)
     return hits.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "hit_uuid"})

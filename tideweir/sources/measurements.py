@@ -20,9 +20,11 @@ def scan_between(readings: DataFrame, start: datetime | None, end: datetime) ->
     filter reaches the Parquet scan, which skips the files and row groups outside it.
     """
     text, time = F.col("time_recorded"), F.col("event_time")
-    coarse, exact = text < _whole_second(end + SECOND), time < in_utc(end)
+    coarse = text < _whole_second(end + SECOND)
+    exact = time < in_utc(end)
     if start is not None:
-        coarse, exact = coarse & (text >= _whole_second(start)), exact & (time >= in_utc(start))
+        coarse = coarse & (text >= _whole_second(start))
+        exact = exact & (time >= in_utc(start))
     return with_event_time(readings.where(coarse)).where(exact)
 
 

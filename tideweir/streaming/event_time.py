@@ -47,7 +47,8 @@ class EventTimeOperator(ABC):
         return self.resolve(rows), rows.limit(0)
 
     def __call__(self, batch: Batch) -> None:
-        rows, watermark_ns = batch.rows, self.held.notes(before=batch.token).get("watermark_ns")
+        rows = batch.rows
+        watermark_ns = self.held.notes(before=batch.token).get("watermark_ns")
         newest = rows.agg(F.max("ts_ns")).first()[0]
         if watermark_ns is not None:
             late = rows.where(F.col("ts_ns") < watermark_ns)

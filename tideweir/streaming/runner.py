@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -90,23 +91,24 @@ def run_stream(
     stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE, *, has_state: bool = False
 ) -> None:
     """Run `start_stream` to its end. Another run with the same checkpoint takes only new input."""
-    failures = 0
+    failures: Counter[str | None] = Counter()
+    current = None
 
-    def handle_and_reset(batch: Batch) -> None:
-        nonlocal failures
+    def note_and_handle(batch: Batch) -> None:
+        nonlocal current
+        current = batch.token
         handle(batch)
-        failures = 0
 
     while True:
-        query = start_stream(stream, handle_and_reset, checkpoint, options.every, has_state=has_state)
+        query = start_stream(stream, note_and_handle, checkpoint, options.every, has_state=has_state)
         try:
             query.awaitTermination()
             return
         except StreamingQueryException:
-            failures += 1
-            if failures >= options.attempts:
+            failures[current] += 1
+            if failures[current] >= options.attempts:
                 raise
-            log.warning("a batch failed; attempt %d follows in %s", failures + 1, options.retry_pause)
+            log.warning("a batch failed; attempt %d follows in %s", failures[current] + 1, options.retry_pause)
             time.sleep(options.retry_pause.total_seconds())
         finally:
             query.stop()
