@@ -258,7 +258,9 @@ def retail_lines(pick):
         yield {
             "line_id": line_id,
             "invoice_no": pick.choice(["1", "C2", None]),
-            "stock_code": pick.choice(["007", "007", "7", "7 ", " a", "A", "NaN", 'x",\\: NaN', "", None]),
+            "stock_code": pick.choice(
+                ["007", "007", "7", "7 ", " a", "A", "NaN", 'x",\\: NaN', "a\r\nb", "c\r", "", None]
+            ),
             "quantity": pick.choice([1, -3, 12_000, None]),
             "price": pick.choice([0.1, 0.0, -2.5, 19.99, 1e-5, NAN, INF, None]),
             "invoice_date": pick.choice(["3/10/2024 2:30", "12/31/2023 23:59", "2/30/2024 1:00", "", None]),

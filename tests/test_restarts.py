@@ -137,6 +137,7 @@ CASES = [
     ),
     Case(chat.route_chat, *CHAT, equals(chat_sql.CHAT_FAN_OUT), shape=partial(merge_topics, marker="output")),
     Case(chat.average_sentiment, "chat_scores", "seq", equals(chat_sql.CHAT_RUNNING_SENTIMENT_STREAM)),
+    Case(chat.buffer_chat, *CHAT, equals(chat_sql.CHAT_FRAMES_PACK), {"lateness": CHAT_DISORDER}),
     Case(chat.settle_drafts, *CHAT, equals(drafts_sql.DRAFT_DEBOUNCE_STREAM), {"lateness": CHAT_DISORDER}),
     Case(chat.track_typing, *CHAT, equals(drafts_sql.TYPING_SESSIONS), {"lateness": CHAT_DISORDER}),
     Case(books.index_books, "books", None, test_search.assert_books_indexed),

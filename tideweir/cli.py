@@ -60,6 +60,7 @@ JOBS = (
     chat.route_chat,
     chat.average_sentiment,
     chat.match_sentiment,
+    chat.buffer_chat,
     chat.settle_drafts,
     chat.track_typing,
     chat.learn_and_score_drafts,
@@ -131,11 +132,21 @@ def _add_command(commands: Any, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(name)
-            continue
-        options = get_type_hints(RunOptions) if hints[name] is RunOptions else {name: hints[name]}
-        for option, annotation in options.items():
-            is_required = parameter.default is parameter.empty
-            parser.add_argument(f"--{option.replace('_', '-')}", required=is_required, **_how_to_parse(annotation))
+        elif hints[name] is RunOptions:
+            for option, annotation in get_type_hints(RunOptions).items():
+                _add_option(parser, option, annotation, getattr(parameter.default, option))
+        else:
+            _add_option(parser, name, hints[name], parameter.default)
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+    shown = default.total_seconds() if isinstance(default, timedelta) else default
+    parser.add_argument(
+        f"--{name.replace('_', '-')}",
+        required=default is inspect.Parameter.empty,
+        help=f"default: {shown}" if isinstance(shown, str | int | float | tuple) else None,
+        **_how_to_parse(annotation),
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:

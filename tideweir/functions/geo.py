@@ -42,16 +42,13 @@ def ellipsoid_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     Almost every GPS step is so short that its straight chord, bent to the mean radius, is exact to a
     hundredth of a millimetre. Only longer steps need Vincenty's iteration.
     """
-
-    def length(ends: Column) -> Column:
-        sin1, cos1, sin2, cos2 = _sines_and_cosines(ends)
-        sideways = F.sqrt((cos1 - cos2) ** 2 + 4 * cos1 * cos2 * F.sin(ends["gap"] / 2) ** 2)
-        chord = F.hypot(EQUATORIAL_RADIUS_KM * sideways, _POLAR_RADIUS_KM * (sin1 - sin2))
-        return let(chord, lambda km: F.when(km > _SHORT_CHORD_KM, _vincenty_km(ends)).otherwise(_arc_over(km)))
-
-    return let(
-        record(start=_reduced_latitude(lat1), end=_reduced_latitude(lat2), gap=_longitude_gap(lon1, lon2)), length
-    )
+    sin1, cos1 = _reduced_latitude(lat1)
+    sin2, cos2 = _reduced_latitude(lat2)
+    gap = _longitude_gap(lon1, lon2)
+    sideways = (cos1 - cos2) ** 2 + 4 * cos1 * cos2 * F.sin(gap / 2) ** 2
+    chord = F.sqrt(EQUATORIAL_RADIUS_KM**2 * sideways + (_POLAR_RADIUS_KM * (sin1 - sin2)) ** 2)
+    ends = record(sin1=sin1, cos1=cos1, sin2=sin2, cos2=cos2, gap=gap)
+    return F.when(chord > _SHORT_CHORD_KM, let(ends, _vincenty_km)).otherwise(_arc_over(chord))
 
 
 def _cos_latitude(latitude: Column) -> Column:
@@ -70,18 +67,11 @@ def _arc_over(chord_km: Column) -> Column:
     return 2 * MEAN_RADIUS_KM * F.nanvl(F.asin(chord_km / (2 * MEAN_RADIUS_KM)), F.lit(math.pi / 2))
 
 
-def _reduced_latitude(latitude: Column) -> Column:
-    """The latitude on the sphere that the ellipsoid is squashed from, as a ``sin`` and a ``cos``."""
-
-    def normalised(direction: Column) -> Column:
-        size = F.sqrt(direction["sin"] ** 2 + direction["cos"] ** 2)
-        return record(sin=direction["sin"] / size, cos=direction["cos"] / size)
-
-    return let(record(sin=(1 - FLATTENING) * F.sin(F.radians(latitude)), cos=_cos_latitude(latitude)), normalised)
-
-
-def _sines_and_cosines(ends: Column) -> list[Column]:
-    return [ends[end][part] for end in ("start", "end") for part in ("sin", "cos")]
+def _reduced_latitude(latitude: Column) -> tuple[Column, Column]:
+    """The sine and cosine of the latitude on the sphere that the ellipsoid is squashed from."""
+    sine = F.sin(F.radians(latitude))
+    scale = F.sqrt(1 - FLATTENING * (2 - FLATTENING) * sine**2)
+    return (1 - FLATTENING) * sine / scale, _cos_latitude(latitude) / scale
 
 
 def _vincenty_km(ends: Column) -> Column:
@@ -102,12 +92,14 @@ def _vincenty_km(ends: Column) -> Column:
 
     unknown = F.lit(None).cast("double")
     first = record(turn=unknown, next_turn=ends["gap"], arc=unknown, cos2_azimuth=unknown, cos_middle=unknown)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_ITERATIONS)), first, improve, finish)
+    # Each step gains about two digits, except where the points lie on nearly opposite meridians.
+    steps = F.when(ends["gap"] < 0.75 * math.pi, 10).otherwise(_MAX_ITERATIONS)
+    return F.aggregate(F.sequence(F.lit(1), steps), first, improve, finish)
 
 
 def _try_turn(ends: Column, turn: Column) -> Column:
     """The great circle between the two ends if they lay ``turn`` apart, and the better turn that it suggests."""
-    sin1, cos1, sin2, cos2 = _sines_and_cosines(ends)
+    sin1, cos1, sin2, cos2 = (ends[name] for name in ("sin1", "cos1", "sin2", "cos2"))
 
     def suggest(arc: Column, sin_azimuth: Column) -> Column:
         cos2_azimuth = 1 - sin_azimuth**2

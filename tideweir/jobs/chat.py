@@ -20,6 +20,7 @@ from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.censoring import Censor
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGE_KEY, MESSAGES, is_sent, room_view, verdicts
 from tideweir.operators.drafts import QUIET_PERIOD, describe_bursts, edit_runs
+from tideweir.operators.frames import FRAME_SPAN
 from tideweir.operators.shaping import with_lineage
 from tideweir.operators.typing_activity import TYPING_TIMEOUT, describe_sessions, typing_runs
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
@@ -27,9 +28,11 @@ from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.schemas import CHAT_EVENTS, CHAT_SCORES
 from tideweir.sources.word_lists import read_word_list
 from tideweir.streaming import stateful
-from tideweir.streaming.event_time import DEFAULT_LATENESS, SentimentMatcher, SessionTracker
+from tideweir.streaming.event_time import DEFAULT_LATENESS, FrameBuffer, SentimentMatcher, SessionTracker
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, fan_out, run_stream
 
+CHAT_STREAM = ("topic", "room")
+FRAME_ARRAYS = {"user_names": "user_name", "chat_messages": "chat_message"}
 DEFAULT_ROUTES = {"drafts": "topic = 'drafts'", "messages": "topic IN ('messages', 'external')"}
 
 _ROOM_BUCKETS = 16
@@ -150,6 +153,22 @@ def match_sentiment(
     return matcher.read()
 
 
+def buffer_chat(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    span: timedelta = FRAME_SPAN,
+    lateness: timedelta = DEFAULT_LATENESS,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Pack each topic and room into frames of parallel arrays, into ``settled``. The result adds the open frames."""
+    buffer = FrameBuffer(spark, output, CHAT_STREAM, FRAME_ARRAYS, span, lateness)
+    events = _chat(spark, source, options).select("seq", "topic", *MESSAGE_KEY, "chat_message")
+    run_stream(events, buffer, f"{output}/checkpoint", options)
+    return buffer.read()
+
+
 def settle_drafts(
     spark: SparkSession,
     source: str,

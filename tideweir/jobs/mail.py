@@ -20,7 +20,7 @@ from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.messages import encode_messages
 from tideweir.sinks.tables import KeyedTable
 from tideweir.sinks.topics import TopicFolder
-from tideweir.sources.files import read_csv, read_parquet, stream_csv
+from tideweir.sources.files import read_csv, read_parquet, stream_files
 from tideweir.sources.schemas import EMAILS
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
 
@@ -63,7 +63,7 @@ def flag_spam(
         topic.publish(encode_messages(predictions, "email_id"), "email_id", batch.token)
         mail.upsert(apply_predictions(emails, predictions), batch.token)
 
-    emails = stream_csv(spark, source, EMAILS, options.files_per_batch, multiLine="true")
+    emails = stream_files(spark, source, EMAILS, options.files_per_batch, "csv", multiLine="true")
     run_stream(emails, flag, f"{output}/checkpoint", options)
     return mail.read()
 
@@ -83,9 +83,7 @@ def write_back_flags(spark: SparkSession, source: str, predictions: str, output:
 def evaluate_spam_filter(spark: SparkSession, source: str, output: str, *, folds: int = FOLDS) -> DataFrame:
     """Cross-validate the spam model into ``held_out``, and store and log its precision and recall in ``quality``."""
     held_out = KeyedTable(spark, f"{output}/held_out", "email_id")
-    quality = KeyedTable(
-        spark, f"{output}/quality", "fold"
-    )
+    quality = KeyedTable(spark, f"{output}/quality", "fold")
     held_out.replace(cross_validate(read_parquet(spark, source, EMAILS), folds))
     quality.replace(flag_quality(held_out.read()))
     overall = quality.read().where("fold IS NULL").first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +42,22 @@ _EXPORT_PARSERS = {
 
 
 def revenue_per_chunk(
-    spark: SparkSession, source: str, output: str, *, chunk_rows: int = CHUNK_ROWS, encoding: str = "UTF-8"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    chunk_rows: int = CHUNK_ROWS,
+    csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish a CSV export in chunks to the topic ``transactions``, and sum each chunk's revenue per stock code.
 
-    The export is published once; a second run reads the topic again from its start.
+    The export is published once; a second run reads the topic again from its start. ``csv_options``
+    go to Spark's CSV reader, such as an ``encoding``.
     """
     topic = TopicFolder(spark, f"{output}/transactions")
     token = "export"
     if not topic.has(token):
-        lines = read_csv(spark, source, RETAIL_LINES, encoding=encoding)
+        lines = read_csv(spark, source, RETAIL_LINES, **(csv_options or {}))
         with cached(lines), cached(pack_invoice_lines(lines, chunk_rows)) as chunks:
             topic.publish(encode_messages(chunks, "message_key", "message_value"), "chunk_no", token)
     received = unpack_invoice_lines(spread(topic.read())).withColumn("chunk_no", message_key().cast("bigint"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import ColumnOrName, as_column
 from tideweir.functions.numbers import finite
+from tideweir.functions.times import nanos
 from tideweir.operators.censoring import Censor
-from tideweir.operators.history import CHART_BUCKET_NS, CHART_SPAN, bucket_mean, with_recency
+from tideweir.operators.history import CHART_BUCKET_NS, CHART_SPAN, bucket_mean
 from tideweir.operators.keyed import lookup
-from tideweir.operators.ordering import running_mean
-from tideweir.operators.timeline import Timeline, running_count
+from tideweir.operators.timeline import Timeline, overall_max, running_count, running_sum
 
 DRAFTS, MESSAGES, EXTERNAL = "drafts", "messages", "external"
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
@@ -100,18 +100,14 @@ def message_history(messages: DataFrame, message_verdicts: DataFrame) -> DataFra
 def sentiment_chart(
     message_verdicts: DataFrame, lookback: timedelta = CHART_SPAN, bucket_ns: int = CHART_BUCKET_NS
 ) -> DataFrame:
-    """Per room and recent bucket: its ``messages`` and the mean of the room's running sentiment.
+    """Per room and bucket of its last ``lookback``: the ``messages`` and the mean of the running sentiment.
 
-    The running mean reaches back over the whole history, but only the recent rows are sorted; all
-    older ones enter as one total per room.
+    The running sentiment itself reaches back over the room's whole history.
     """
-    rows = with_recency(message_verdicts.select("seq", "room", "ts_ns", "sentiment"), "room", lookback)
-    older = (
-        rows.where(~F.col("is_recent"))
-        .groupBy("room")
-        .agg(F.sum("sentiment").alias("running_total"), F.count("seq").alias("running_count"))
+    recent = (
+        Timeline.of(message_verdicts, "room", ["ts_ns", "seq"])
+        .scan(total=running_sum("sentiment"), count=running_count(), present_ns=overall_max("ts_ns"))
+        .rows.where(F.col("ts_ns") >= F.col("present_ns") - nanos(lookback))
+        .withColumn("average_sentiment", F.col("total") / F.col("count"))
     )
-    running = running_mean(
-        rows.where("is_recent"), "room", ["ts_ns", "seq"], "sentiment", into="average_sentiment", carried=older
-    )
-    return bucket_mean(running, "room", "average_sentiment", bucket_ns).withColumnRenamed("row_count", "messages")
+    return bucket_mean(recent, "room", "average_sentiment", bucket_ns).withColumnRenamed("row_count", "messages")

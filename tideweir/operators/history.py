@@ -18,13 +18,6 @@ CHART_BUCKET_NS = 7_791_291_230
 CHART_SPAN = timedelta(minutes=5)
 
 
-def with_recency(rows: DataFrame, key: str, lookback: timedelta, time: str = "ts_ns") -> DataFrame:
-    """Add ``is_recent``: whether a row lies within ``lookback`` of the newest row of its stream."""
-    present = rows.groupBy(key).agg(F.max(time).alias("_present"))
-    is_recent = F.col(time) >= F.col("_present") - nanos(lookback)
-    return lookup(rows, present, key, "inner").withColumn("is_recent", is_recent).drop("_present")
-
-
 def select_history(
     rows: DataFrame,
     key: str,
@@ -45,7 +38,8 @@ def select_history(
     if since_ns is not None:
         rows = rows.where(F.col(time) >= since_ns)
     if lookback is not None:
-        rows = with_recency(rows, key, lookback, time).where("is_recent").drop("is_recent")
+        starts = rows.groupBy(key).agg((F.max(time) - nanos(lookback)).alias("_since"))
+        rows = lookup(rows, starts, key, "inner").where(F.col(time) >= F.col("_since")).drop("_since")
     for tag, wanted in (tags or {}).items():
         rows = rows.where(F.col(tag) == wanted)
     return rows

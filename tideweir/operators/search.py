@@ -25,7 +25,7 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 MAX_CELLS = 32_768
 TILE_ROWS = 16_384
 
-_SCORES_AT_ONCE = 2_000_000
+_SCORES_AT_ONCE = 1_000_000
 _SCORE_SCALE = 10**9
 
 
@@ -110,21 +110,31 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     sources = to_matrix(asked["vector"])
     target_norms = np.linalg.norm(targets, axis=1)
     source_norms = np.linalg.norm(sources, axis=1)
-    count, kept = len(targets), min(k, len(targets))
-    step = max(1, _SCORES_AT_ONCE // count)
+    kept = min(k, len(targets))
+    step = max(1, _SCORES_AT_ONCE // len(targets))
     parts = []
     for start in range(0, len(sources), step):
         scores = sources[start : start + step] @ targets.T
         scores /= np.outer(source_norms[start : start + step], target_norms)
-        closeness = np.rint(scores * _SCORE_SCALE).astype(np.int64)
-        # One integer orders by closeness first and by the place of the id second.
-        columns = np.argpartition(np.arange(count) - closeness * count, kept - 1, axis=1)[:, :kept].ravel()
+        closeness, columns = _best_columns(scores, kept)
         rows = np.repeat(np.arange(len(scores)), kept)
         found = [asked["id"].take(rows + start), stored["id"].take(columns)]
-        parts.append(pa.table([*found, scores[rows, columns], closeness[rows, columns]], schema=schema))
+        parts.append(pa.table([*found, scores[rows, columns], closeness], schema=schema))
     return pa.concat_tables(parts)
 
 
+def _best_columns(scores: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row after row, the ``kept`` best scores as whole billionths, and their columns. Ties go to the left."""
+    width = scores.shape[1]
+    # One whole number, exact in a double, orders by score first and by column second.
+    ranking = np.rint(scores * -_SCORE_SCALE)
+    ranking *= width
+    ranking += np.arange(width)
+    ranking.partition(kept - 1, axis=1)
+    distance, columns = np.divmod(ranking[:, :kept].ravel().astype(np.int64), width)
+    return -distance, columns
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("closeness"), "hit_id"))
     return hits.select("query_id", rank.alias("rank"), "hit_id", "score").where(F.col("rank") <= k)

@@ -65,8 +65,12 @@ def chat_room_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_frames_pack(spark: SparkSession, tables: str) -> DataFrame:
     """Each topic and room buffered into 200-millisecond frames of parallel arrays."""
-    arrays = {"user_names": "user_name", "chat_messages": "chat_message"}
-    return pack_frames(load(spark, tables, _EVENTS), ["topic", "room"], arrays)
+    return pack_frames(load(spark, tables, _EVENTS), chat.CHAT_STREAM, chat.FRAME_ARRAYS)
+
+
+def chat_frames_pack_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The same frames, buffered from the chat as a stream."""
+    return chat.buffer_chat(spark, path_of(tables, _EVENTS), work_folder(spark, "chat-frames"))
 
 
 def chat_frames_unpack(spark: SparkSession, tables: str) -> DataFrame:

@@ -84,3 +84,5 @@ CHAT_FRAMES_PACK = """
            list(user_name ORDER BY ts_ns, seq) AS user_names, list(chat_message ORDER BY ts_ns, seq) AS chat_messages
     FROM chat_events GROUP BY ALL
 """
+
+CHAT_FRAMES_PACK_STREAM = CHAT_FRAMES_PACK

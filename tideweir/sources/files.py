@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tideweir.folders import Location
 from tideweir.functions.columns import Schema, as_schema
 
-# Standard CSV with a header: quotes are doubled, and the header must match a declared schema.
+# Standard CSV with a header: quotes are doubled, and the header must match a declared schema. Fields with
+# line breaks need the option multiLine, which keeps Spark from splitting a file between tasks.
 CSV_DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
@@ -34,6 +35,8 @@ def stream_files(
         # The stream source takes a plain path for a folder, but accepts a pattern that matches one file.
         folder, slash, name = str(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    if file_format == "csv":
+        options = CSV_DIALECT | options
     reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup="true", **options)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,15 +44,8 @@ def stream_files(
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, **options: str) -> DataFrame:
-    """CSV files with a header. Without a ``schema``, types are inferred in a pass over all rows."""
-    return spark.read.options(**{**CSV_DIALECT, **options}).csv(str(path), schema, inferSchema=schema is None)
-
-
-def stream_csv(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None, **options: str
-) -> DataFrame:
-    """CSV files with a header as a stream. Pass ``multiLine="true"`` if fields hold line breaks."""
-    return stream_files(spark, path, schema, files_per_batch, "csv", **{**CSV_DIALECT, **options})
+    """CSV files in `CSV_DIALECT`. Without a ``schema``, types are inferred in a pass over all rows."""
+    return spark.read.options(**CSV_DIALECT | options).csv(str(path), schema, inferSchema=schema is None)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -9,15 +9,17 @@ watermark operators do not allow.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names
+from tideweir.functions.numbers import align
 from tideweir.functions.times import nanos
 from tideweir.operators.chat import attach_sentiment
+from tideweir.operators.frames import FRAME_SPAN, pack_frames
 from tideweir.operators.sessions import merge_runs
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.streaming.runner import Batch
@@ -95,6 +97,29 @@ class SessionTracker(EventTimeOperator):
         return self._describe(sessions.where(~is_open)), sessions.where(is_open).drop("stopped_ns")
 
 
+class FrameBuffer(EventTimeOperator):
+    """`pack_frames` on a stream. A frame is released once the watermark has passed its end."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Names,
+        arrays: Mapping[str, str],
+        span: timedelta = FRAME_SPAN,
+        lateness: timedelta = DEFAULT_LATENESS,
+    ):
+        super().__init__(spark, folder, lateness)
+        self._key, self._arrays, self._span = key, arrays, span
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return pack_frames(rows, self._key, self._arrays, self._span)
+
+    def release(self, batch: Batch, rows: DataFrame, watermark_ns: int | None) -> tuple[DataFrame, DataFrame]:
+        is_complete = align("ts_ns", nanos(self._span)) + nanos(self._span) <= watermark_ns
+        return self.resolve(rows.where(is_complete)), rows.where(~is_complete)
+
+
 class SentimentMatcher(EventTimeOperator):
     """`attach_sentiment` on two streams. A message and its verdicts share a time, so they are released together."""
 
