@@ -4,21 +4,17 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.columns import once
 from tideweir.functions.json_values import json_integer, json_list, json_number, json_string
-from tideweir.functions.vectors import has_direction, to_matrix
+from tideweir.functions.vectors import from_matrix, has_direction, to_matrix
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import with_json_body
-from tideweir.operators.neighbours import (
-    cell_centres,
-    fit_centres,
-    rough_centres,
-    with_centre_similarity,
-    with_nearest_cells,
-)
+from tideweir.operators.neighbours import fit_centres, rough_centres, with_cell_similarity, with_nearest_cells
 from tideweir.operators.search import TOP_K, search_cells
 from tideweir.session import cached, cut_lineage
 from tideweir.sinks.collection import VectorCollection
@@ -98,19 +94,20 @@ def build_cell_index(
     """Store a topic's vectors in ``members``, one folder per cell of similar vectors, and the ``centres``.
 
     The given number of ``cells`` is refined until stable. ``None`` asks for a quicker division whose number
-    of cells grows with the collection. Returns each document's ``cell`` and ``similarity`` to its centre.
+    of cells grows with the collection. Returns each document's ``cell``, and its ``similarity`` to the
+    mean of that cell.
     """
     schema = "id string, vector array<float>, cell int"
     members = KeyedTable(spark, f"{output}/members", "id", schema, partition_by="cell")
-    centres = KeyedTable(spark, f"{output}/centres", "cell")
     with cached(current_vectors(spark, source, topic, dimension)) as vectors:
+        centres = np.eye(1, dimension)
         if size := vectors.count():
-            fitted = rough_centres(vectors, size) if cells is None else fit_centres(vectors, cells)
-            vectors = with_nearest_cells(vectors, fitted).hint("rebalance", "cell")
-        members.replace(vectors)
-    centres.replace(cell_centres(members.read()))
-    placed = with_centre_similarity(members.read(), centres.read())
-    return placed.select(F.col("id").alias("doc_uuid"), "cell", "similarity")
+            centres = rough_centres(vectors, size) if cells is None else fit_centres(vectors, cells)
+        members.replace(with_nearest_cells(vectors, centres).hint("rebalance", "cell"))
+    # A search must choose its cells by the very centres that placed the members.
+    numbered = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
+    KeyedTable(spark, f"{output}/centres", "cell").replace(spark.createDataFrame(numbered).coalesce(1))
+    return with_cell_similarity(members.read()).select(F.col("id").alias("doc_uuid"), "cell", "similarity")
 
 
 def search_cell_index(queries: DataFrame, output: str, *, probes: int = 2, k: int = TOP_K) -> DataFrame:
@@ -119,11 +116,7 @@ def search_cell_index(queries: DataFrame, output: str, *, probes: int = 2, k: in
     Only the folders of cells that some query needs are read.
     """
     spark = queries.sparkSession
-    centres = read_table(spark, f"{output}/centres").toArrow()
-    members = read_table(spark, f"{output}/members")
-    if not len(centres):
-        return search_cells(members, queries.withColumn("cell", F.lit(0)), k)
-    probing = with_nearest_cells(queries, to_matrix(centres["centre"]), probes, centres["cell"].to_numpy())
-    probing = cut_lineage(probing)
+    centres = read_table(spark, f"{output}/centres").toArrow().sort_by("cell")
+    probing = cut_lineage(with_nearest_cells(queries, to_matrix(centres["centre"]), probes))
     needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
-    return search_cells(members.where(F.col("cell").isin(needed)), probing, k)
+    return search_cells(read_table(spark, f"{output}/members").where(F.col("cell").isin(needed)), probing, k)

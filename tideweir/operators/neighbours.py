@@ -45,22 +45,16 @@ def rough_centres(vectors: DataFrame, size: int) -> np.ndarray:
     return fit_centres(training, cells, iterations=6, careful_start=False)
 
 
-def with_nearest_cells(
-    vectors: DataFrame, centres: np.ndarray, probes: int = 1, cells: np.ndarray | None = None
-) -> DataFrame:
-    """Each row once for each of the ``probes`` centres most similar to its vector, with that centre's ``cell``.
-
-    ``cells`` holds the numbers of the centres; by default they count from 0.
-    """
-    cells = np.arange(len(centres)) if cells is None else cells
-    shared = vectors.sparkSession.sparkContext.broadcast((unit_rows(centres), cells.astype(np.int32)))
+def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1) -> DataFrame:
+    """Each row once for each of the ``probes`` centres most similar to its vector, numbered in ``cell``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
     probes = min(probes, len(centres))
 
     @F.arrow_udf("array<int>")
     def nearest(batch: pa.Array) -> pa.Array:
-        directions, numbers = shared.value
-        blocks = np.array_split(to_matrix(batch), math.ceil(len(batch) * len(numbers) / _SCORES_AT_ONCE))
-        return from_matrix(numbers[np.concatenate([_top_columns(block, directions, probes) for block in blocks])])
+        blocks = np.array_split(to_matrix(batch), math.ceil(len(batch) * len(shared.value) / _SCORES_AT_ONCE))
+        cells = np.concatenate([_top_columns(block, shared.value, probes) for block in blocks])
+        return from_matrix(cells.astype(np.int32))
 
     return vectors.withColumn("cell", F.explode(nearest("vector")))
 
@@ -71,22 +65,19 @@ def _top_columns(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndar
     return np.argpartition(distances, count - 1, axis=1)[:, :count]
 
 
-def cell_centres(members: DataFrame) -> DataFrame:
-    """The ``centre`` of each ``cell``: the mean of its vectors, each first scaled to length 1."""
-    return (
+def with_cell_similarity(members: DataFrame) -> DataFrame:
+    """Add each vector's ``similarity`` to the mean of its cell's vectors, each first scaled to length 1."""
+    means = (
         members.select("cell", F.posexplode(unit_vector("vector")).alias("axis", "entry"))
         .groupBy("cell", "axis")
         .agg(F.avg("entry").alias("entry"))
         .groupBy("cell")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "entry")))["entry"].alias("centre"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "entry")))["entry"].alias("mean"))
     )
-
-
-def with_centre_similarity(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each vector's ``similarity`` to the centre of its cell. There are at most `MAX_CELLS` centres."""
-    cosine = F.try_divide(dot("vector", "centre"), norm("vector") * norm("centre"))
-    joined = members.join(F.broadcast(centres), "cell")
-    return joined.withColumn("similarity", F.coalesce(cosine, F.lit(0.0))).drop("centre")
+    cosine = F.try_divide(dot("vector", "mean"), norm("vector") * norm("mean"))
+    # There are at most MAX_CELLS means.
+    joined = members.join(F.broadcast(means), "cell")
+    return joined.withColumn("similarity", F.coalesce(cosine, F.lit(0.0))).drop("mean")
 
 
 def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, recall: float = 0.95) -> DataFrame:
