@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tideweir.functions.columns import Names, as_names
 from tideweir.functions.numbers import as_count, floor_div
 from tideweir.functions.times import DAY, nanos
+from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.shaping import with_defaults
 from tideweir.operators.timeline import Timeline, running_max, running_sum
+from tideweir.session import cut_lineage
 
 VEHICLE_CLASSES = ("bus", "car", "truck", "motorcycle")
 
@@ -76,20 +78,28 @@ def fleet_totals(marks: DataFrame, by: Names = (), classes: Sequence[str] = VEHI
 
 
 def running_fleet_totals(
-    frames: DataFrame, key: Names, arrival: Names, classes: Sequence[str] = VEHICLE_CLASSES
+    frames: DataFrame, key: Names, arrival: str, classes: Sequence[str] = VEHICLE_CLASSES
 ) -> DataFrame:
-    """The fleet totals as they stood after each frame, with that frame's ``arrival`` columns.
+    """The fleet totals as they stood after each frame, beside that frame's unique ``arrival`` number.
 
-    A frame moves a total only by what it adds to its own camera's record, so the totals are the
-    running sums of those gains over all frames.
+    A frame moves a total only by what it adds to its own camera's record, so the totals are running
+    sums of those rare gains. Of all other frames, only the arrival number is shuffled.
     """
-    arrival = as_names(arrival)
-    counted = clean_counts(frames, classes).select(*as_names(key), *arrival, *classes)
-    records = {f"_record_{name}": running_max(name, inclusive=False) for name in classes}
-    gains = [as_count(F.col(name) - as_count(f"_record_{name}")).alias(name) for name in classes]
-    gained = Timeline.of(counted, key, arrival).scan(**records).rows.select(*arrival, *gains)
-    summed = Timeline.of(gained, (), arrival, like=counted).scan(**{name: running_sum(name) for name in classes})
-    return summed.rows.select(*arrival, *_totals(classes))
+    gains = _record_gains(frames, as_names(key), arrival, classes)
+    arrivals = frames.select(arrival)
+    sums = {name: running_sum(F.when(F.col("class") == name, F.col("gain")).otherwise(0.0)) for name in classes}
+    timeline = Timeline.of(after_carried(gains, arrivals), (), [arrival, FRESH], like=after_carried(None, arrivals))
+    return timeline.scan(**sums).rows.where(FRESH).select(arrival, *_totals(classes))
+
+
+def _record_gains(frames: DataFrame, key: list[str], arrival: str, classes: Sequence[str]) -> DataFrame:
+    """The arrivals that raise a key's record for a ``class``, and the ``gain``. Only a count's first sighting can."""
+    counts = clean_counts(frames, classes).unpivot([*key, arrival], list(classes), "class", "count")
+    sightings = cut_lineage(
+        counts.where("count > 0").groupBy(*key, "class", "count").agg(F.min(arrival).alias(arrival))
+    )
+    records = Timeline.of(sightings, [*key, "class"], arrival).scan(record=running_max("count", inclusive=False))
+    return records.rows.select(arrival, "class", (F.col("count") - as_count("record")).alias("gain")).where("gain > 0")
 
 
 def _totals(classes: Sequence[str]) -> list[Column]:

@@ -31,13 +31,14 @@ from tideweir.session import cached, estimated_bytes, shuffle_partitions
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tideweir.minSliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 30_000
 MAX_CUTS = 65_536
 
-_BYTES_PER_PLACE = 16
+_BYTES_PER_PLACE = 24
 _SAMPLES_PER_SLICE = 24
 _SLICES_PER_TASK = 4
 _KEY_HASH = "key_hash"
+_PLACE = "_timeline_place"
 
 
 class _Frames:
@@ -167,8 +168,9 @@ class Timeline:
         if key and not cuts:
             return cls(rows.withColumn(SLICE, F.lit(0)), key, order, None)
         is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts})) if key else F.lit(True)
-        slice_number = F.when(is_cut, _cuts_up_to(F.struct(*place), cuts, places.schema)).otherwise(0)
-        return cls(rows.withColumn(SLICE, slice_number), key, order, is_cut if cuts else None)
+        located = _count_cuts_passed(rows.withColumn(_PLACE, F.struct(*place)), cuts, places.schema)
+        sliced = located.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(0)).drop(_PLACE)
+        return cls(sliced, key, order, is_cut if cuts else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -241,12 +243,18 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
         )
 
 
-def _cuts_up_to(place: Column, cuts: list[Row], schema: StructType) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search."""
-    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(schema))
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+def _count_cuts_passed(rows: DataFrame, cuts: list[Row], schema: StructType) -> DataFrame:
+    """Set `SLICE` to the number of sorted ``cuts`` at or before each row's place.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides).cast("array<int>"), F.lit(0), advance)
+    This is a binary search with one projection per level of its tree, each of which finds one more bit
+    of that number. Unlike a loop in a lambda, it is compiled with the rest of the stage.
+    """
+    # A table too small to cut is one slice. A cut before all of its rows spares it Spark's warning about
+    # windows without partitions.
+    bounds = [cut.asDict() for cut in cuts] or [{_KEY_HASH: -1}]
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(len(bounds).bit_length())):
+        level = bounds[2**bit - 1 :: 2 ** (bit + 1)]
+        middle = F.get(F.from_json(F.lit(json.dumps(level, default=str)), ArrayType(schema)), SLICE)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(middle <= F.col(_PLACE), 1).otherwise(0))
+    return rows
