@@ -171,6 +171,12 @@ def test_shipped_log_files_can_be_consumed_from_the_command_line(spark, tmp_path
     assert sorted(column(read_table(spark, tmp_path / "read/requests"), "message_key")) == ["0", "1", "2"]
 
 
+def test_a_ready_made_query_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    cli.main(["query", "camera_high_water_marks", awkward.folder, "--output", f"{tmp_path}/marks"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/marks"), awkward.sql(cameras_sql.CAMERA_HIGH_WATER_MARKS))
+
+
 def test_command_line_values_are_parsed_by_their_types():
     parse = cli.build_parser().parse_args
     assert parse(["downsample-to-points", "in", "out", "--window", "0.5"]).window.microseconds == 500_000

@@ -1,8 +1,5 @@
 """Every query runs on tables in which all that may be null is null, so that most steps see no rows at all."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.tables import physical_plan
-from tideweir import plans
+from tideweir.plans.catalog import all_queries
 
 NEVER_NULL = {
     *("seq", "point_id", "line_id", "line_no", "email_id", "doc_id", "item_id", "msg_offset", "partition_no"),
@@ -19,13 +16,6 @@ NEVER_NULL = {
 }
 
 
-def all_queries():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "tables"]:
-                yield pytest.param(function, id=name)
-
-
 @pytest.fixture(scope="module")
 def hollow_tables(awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("hollow")
@@ -37,7 +27,7 @@ def hollow_tables(awkward, tmp_path_factory):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("query", list(all_queries()))
+@pytest.mark.parametrize("query", list(all_queries().values()))
 def test_query_runs_and_pairs_no_rows_blindly(spark, hollow_tables, query):
     result = query(spark, hollow_tables)
     plan = physical_plan(result)

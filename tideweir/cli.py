@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, Union, get_args, get_origin, get_type_hints
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tideweir.jobs import (
     alerts,
@@ -30,6 +30,7 @@ from tideweir.jobs import (
     tracks,
     vectors,
 )
+from tideweir.plans.catalog import all_queries
 from tideweir.session import build_session
 from tideweir.sinks.tables import read_table
 from tideweir.streaming.runner import RunOptions
@@ -149,6 +150,28 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
+def run_query(spark: SparkSession, name: str, tables: str, output: str | None) -> DataFrame:
+    result = all_queries()[name](spark, tables)
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def _add_query_command(commands: Any) -> None:
+    queries = all_queries()
+    parser = commands.add_parser(
+        "query",
+        help="Run a ready-made query over a folder of tables.",
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in sorted(queries.items())),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.set_defaults(job=run_query)
+    parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    parser.add_argument("tables", help="the folder of Parquet tables")
+    parser.add_argument("--output", help="a new folder for the result")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideweir", description="Run one of the library's jobs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -156,6 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         _add_command(commands, job)
+    _add_query_command(commands)
     return parser
 
 

@@ -1,9 +1,15 @@
-"""The tables that the ready-made queries expect in their folder."""
+"""The ready-made queries by name, and the tables that they expect in their folder."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tideweir import plans
 from tideweir.sources import schemas
 from tideweir.sources.files import read_parquet
 
@@ -32,3 +38,14 @@ def path_of(tables: str, name: str) -> str:
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_parquet(spark, path_of(tables, name), SCHEMAS[name])
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of ``(spark, tables)`` in this package."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "tables"]
+    }
