@@ -51,8 +51,11 @@ class Censor:
         if self._inline is None:
             return self._apply_by_join(rows, text, into)
         index = F.from_json(F.lit(json.dumps(self._inline)), f"map<string, {_RULES_TYPE}>")
-        found = F.array_distinct(F.filter(_anchors(text), lambda word: word.isin(list(self._inline))))
-        return rows.withColumn(into, _mask(text, F.flatten(F.transform(found, lambda anchor: index[anchor]))))
+        # Anchors hold only word characters. As SQL text the set costs one call to Spark, not one per anchor.
+        anchors = ", ".join(f"'{anchor}'" for anchor in self._inline) or "NULL"
+        found = F.array_distinct(F.expr(f"filter(_words, word -> word IN ({anchors}))"))
+        rules = F.flatten(F.transform(found, lambda anchor: index[anchor]))
+        return rows.withColumn("_words", _anchors(text)).withColumn(into, _mask(text, rules)).drop("_words")
 
     def _apply_by_join(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
         rows = rows.withColumn("_digest", F.sha2(text, 256))
