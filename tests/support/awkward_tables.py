@@ -98,6 +98,7 @@ def machine_readings(pick):
         "2024-03-10T02:30:00",
         "2024-03-10T02:30:00.1\n",
     ]
+    unset_clock = "1969-12-31T23:58:59.9995"
     time = START
     for seq in _ids(pick, 400):
         time += timedelta(seconds=pick.choice([0, 0, 10, 20]))
@@ -114,7 +115,7 @@ def machine_readings(pick):
                 field: pick.choice([None, pick.randint(-5, 99)])
                 for field in ("temperature", "machine_load", "power", "vibration")
             },
-            "time_recorded": text if pick.random() < 0.92 else pick.choice(unreadable),
+            "time_recorded": text if pick.random() < 0.92 else pick.choice([*unreadable, unset_clock, unset_clock]),
         }
 
 

@@ -87,6 +87,12 @@ def test_json_strings_survive_quoting(evaluate):
     assert evaluate(json_values.unquote_json(json_values.quote_json("x")), values) == values
 
 
+def test_the_last_of_two_equal_keys_counts_but_only_at_the_top_level(evaluate):
+    body = json_values.json_object("x", ["a"])
+    found = F.coalesce(*map(json_values.json_integer, [body["a"], json_values.json_member(body["a"], "b")]))
+    assert evaluate(found, ['{"a": 1, "a": 2}', '{"a": {"b": 1}}', '{"a": {"b": 1, "b": 2}}']) == [2, 1, None]
+
+
 def test_very_long_csv_fields_are_split_whole(evaluate):
     field = 'a,"' * 50_000
     quoted = field.replace('"', '""')

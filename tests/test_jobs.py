@@ -27,7 +27,7 @@ def values_of(spark, topic):
 
 
 def test_polls_resume_after_the_last_finished_one(spark, awkward, tmp_path):
-    for until in (datetime(2020, 1, 1), datetime(2024, 3, 10, 2, 45, 10), datetime(2024, 3, 10, 2, 45, 20), None, None):
+    for until in (datetime(1960, 1, 1), datetime(2024, 3, 10, 2, 45, 10), datetime(2024, 3, 10, 2, 45, 20), None, None):
         published = machines.poll_measurement(spark, awkward.path("machine_readings"), str(tmp_path), until=until)
     test_ingestion.assert_each_reading_polled_once(published, awkward)
     assert len(list(tmp_path.glob("readings/commit=*"))) == 2

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.awkward_tables import MS
+from tests.support.awkward_tables import MS, START
 from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of
 from tests.test_restarts import PERSISTENT, arrivals
 from tideweir.jobs import cameras, chat, consumers, sensors
@@ -28,7 +28,8 @@ from tideweir.sinks.tables import read_table
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sinks.writers import ParquetChunkWriter
 from tideweir.sources.files import stream_files, stream_json_lines
-from tideweir.sources.schemas import CAMERA_COUNTS, CHAT_EVENTS, CHAT_SCORES, EMAILS
+from tideweir.sources.schemas import CAMERA_COUNTS, CHAT_EVENTS, CHAT_SCORES, EMAILS, TOPIC_MESSAGES
+from tideweir.streaming.redelivery import first_deliveries
 from tideweir.streaming.runner import RunOptions, run_stream, start_stream
 
 
@@ -120,7 +121,7 @@ def test_downsampling_in_update_mode_reports_an_open_window_as_it_changes(spark,
         reading = {"machine": "m", "heat": heat, "time_recorded": f"2024-01-01T00:00:0{second}.0"}
         (inbox / f"{second}.jsonl").write_text(json.dumps(reading))
         readings = stream_json_lines(spark, inbox, "machine string, heat int, time_recorded string")
-        writer = downsample(with_event_time(readings, lateness=timedelta(0)), "machine", "heat").writeStream
+        writer = downsample(with_event_time(readings), "machine", "heat").writeStream
         writer = writer.outputMode("update").foreachBatch(lambda rows, _: means.extend(column(rows, "heat")))
         writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert means == [10, 15]
@@ -137,6 +138,19 @@ def test_forwarding_hands_kafka_each_partition_in_order(spark, tmp_path):
     assert [int(value) for value in column(sent, "value")] == list(range(20))
 
 
+def test_a_copy_is_recognised_however_many_batches_later_it_comes(spark, tmp_path):
+    inbox, taken = f"{tmp_path}/inbox", []
+    for offsets in ([1, 2], [3], [0, 3], [5], [1, 4, 5, 5]):
+        messages = [(offset, "events", 0, None, None, START + timedelta(minutes=offset), None) for offset in offsets]
+        spark.createDataFrame(messages, TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(inbox)
+
+    def take(batch):
+        taken.append(sorted(column(first_deliveries(batch), "msg_offset")))
+
+    run_stream(stream_files(spark, inbox, TOPIC_MESSAGES, files_per_batch=1), take, f"{tmp_path}/checkpoint")
+    assert taken == [[1, 2], [3], [0], [5], [4]]
+
+
 def test_row_functions_give_the_same_rows_on_a_stream(spark, awkward, tmp_path):
     messages = measured_messages(stream_files(spark, awkward.path("emails"), EMAILS))
     assert_same_rows(drain(messages, tmp_path), awkward.sql(mail_sql.USER_ROW_FUNCTION))

@@ -31,10 +31,10 @@ DEFAULT_MEASUREMENT = "measurement1"
 TIERS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
-def identified(readings: DataFrame, fields: Sequence[str], lateness: timedelta | None = None) -> DataFrame:
+def identified(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The readings that name their machine and have a readable time, with only the given ``fields``."""
     named = readings.where("machine_id IS NOT NULL").select("machine_id", "seq", "time_recorded", *fields)
-    return with_event_time(named, lateness=lateness).select("machine_id", "seq", "event_time", *fields)
+    return with_event_time(named).select("machine_id", "seq", "event_time", *fields)
 
 
 def _stream(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
@@ -81,7 +81,7 @@ def downsample_to_points(
     topic = TopicFolder(spark, f"{output}/downsampled")
     points = PointTable(spark, f"{output}/points")
     # Readings without the field still move the watermark, so they are filtered after the aggregate.
-    means = downsample(identified(_stream(spark, source, options), [field], lateness), "machine_id", field, window)
+    means = downsample(identified(_stream(spark, source, options), [field]), "machine_id", field, window, lateness)
 
     def store(batch: Batch) -> None:
         closed = batch.keep(batch.rows)

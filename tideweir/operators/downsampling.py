@@ -8,31 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names, as_names, once
-from tideweir.functions.times import MINUTE, micros, parse_iso, to_epoch, window_end
+from tideweir.functions.times import EPOCH, MINUTE, micros, parse_iso, to_epoch, window_end
 from tideweir.operators.timeline import Timeline, running_max
 
 
-def with_event_time(readings: DataFrame, text: str = "time_recorded", lateness: timedelta | None = None) -> DataFrame:
-    """Replace the ISO ``text`` column by ``event_time``, cut to milliseconds, and skip unreadable times.
-
-    On a stream, ``lateness`` sets the watermark that closes windows.
-    """
+def with_event_time(readings: DataFrame, text: str = "time_recorded") -> DataFrame:
+    """Replace the ISO ``text`` column by ``event_time``, cut to milliseconds, and skip unreadable times."""
     event_time = parse_iso(text, needs_fraction=True, digits=3)
-    timed = readings.withColumn("event_time", once(event_time)).where("event_time IS NOT NULL").drop(text)
-    return timed if lateness is None else timed.withWatermark("event_time", f"{micros(lateness)} microseconds")
+    return readings.withColumn("event_time", once(event_time)).where("event_time IS NOT NULL").drop(text)
 
 
-def downsample(readings: DataFrame, key: Names, fields: Names, every: timedelta = MINUTE) -> DataFrame:
+def downsample(
+    readings: DataFrame, key: Names, fields: Names, every: timedelta = MINUTE, lateness: timedelta = timedelta(0)
+) -> DataFrame:
     """One row per key and window: its end ``time``, its number of ``readings`` and each field's mean.
 
-    On a stream, append mode emits a window once, when the watermark closes it, and update mode
-    emits it whenever it changes.
+    On a stream, a window closes when the newest reading is ``lateness`` past its end. Append mode emits
+    it once, at that moment, and update mode emits it whenever it changes until then.
     """
     key, fields = as_names(key), as_names(fields)
+    groups = [*key, window_end("event_time", every).alias("time")]
+    if readings.isStreaming:
+        # Spark's watermark starts at the epoch, which would make any earlier reading late from the outset.
+        clocked = readings.withColumn("_clock", F.greatest("event_time", F.lit(EPOCH)))
+        readings = clocked.withWatermark("_clock", f"{micros(lateness)} microseconds")
+        groups.append(F.window("_clock", f"{micros(every)} microseconds"))
     return (
-        readings.groupBy(*key, F.window("event_time", f"{micros(every)} microseconds"))
+        readings.groupBy(*groups)
         .agg(F.count("*").alias("readings"), *[F.avg(field).alias(field) for field in fields])
-        .select(*key, F.col("window.end").alias("time"), "readings", *fields)
+        .select(*key, "time", "readings", *fields)
     )
 
 

@@ -9,7 +9,8 @@ renames and one writer per table at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +89,13 @@ class _Table:
 
     def notes(self, before: str | None = None) -> dict[str, Any]:
         """The notes stored with the latest commit, leaving out the one under the token ``before``."""
-        latest = next((commit for commit in reversed(self._known.values()) if commit.token != before), None)
-        if latest is None:
-            return {}
-        notes = self.folder / latest.folder_name / _NOTES_FILE
+        return next(map(self._notes_of, self._newest_first(before)), {})
+
+    def _newest_first(self, before: str | None = None) -> Iterator[Commit]:
+        return (commit for commit in reversed(self._known.values()) if commit.token != before)
+
+    def _notes_of(self, commit: Commit) -> dict[str, Any]:
+        notes = self.folder / commit.folder_name / _NOTES_FILE
         return notes.read_json() if notes.exists() else {}
 
     def _define(self, schema: StructType) -> None:
@@ -133,7 +137,7 @@ class _Table:
         rows.write.parquet(draft.path, partitionBy=self._partition_by, compression=self._compression)
         if notes:
             (draft / _NOTES_FILE).write_json(notes)
-        latest = next(reversed(self._known.values()), None)
+        latest = next(self._newest_first(), None)
         commit = Commit(latest.number + 1 if latest else 0, kind, token or uuid.uuid4().hex)
         # A rename can fail after it has taken effect, so the listing is trusted again only on success.
         known, self._listing = self._known, None
@@ -173,6 +177,11 @@ class AppendTable(_Table):
         """All rows, or all but those appended under the token ``before``."""
         return self._scan(self._commits(before)).drop(COMMIT)
 
+    def read_latest(self, is_wanted: Callable[[dict[str, Any]], bool], before: str | None = None) -> DataFrame:
+        """The rows of the newest commits, going back for as long as their notes are wanted."""
+        wanted = takewhile(lambda commit: is_wanted(self._notes_of(commit)), self._newest_first(before))
+        return self._scan(list(wanted)).drop(COMMIT)
+
     def read_commit(self, token: str) -> DataFrame:
         """The rows appended under ``token``."""
         return self._scan([self._known[token]]).drop(COMMIT)

@@ -59,9 +59,8 @@ class TopicFolder(AppendTable):
     def _next_offsets(self) -> list[int]:
         """Where each partition goes on: past the latest commit's messages, or where that commit began."""
         offsets = self.notes().get("first_offsets", [0] * self.partitions)
-        if self._known:
-            latest = self.read_commit(next(reversed(self._known)))
-            for partition, last in latest.groupBy("partition_no").max("msg_offset").collect():
+        if latest := next(self._newest_first(), None):
+            for partition, last in self.read_commit(latest.token).groupBy("partition_no").max("msg_offset").collect():
                 offsets[partition] = last + 1
         return offsets
 

@@ -49,7 +49,7 @@ class EventTimeOperator(ABC):
         return self.resolve(rows), rows.limit(0)
 
     def __call__(self, batch: Batch) -> None:
-        rows = batch.rows
+        rows = batch.keep(batch.rows)
         watermark_ns = self.held.notes(before=batch.token).get("watermark_ns")
         newest = rows.agg(F.max("ts_ns")).first()[0]
         if watermark_ns is not None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.operators.messages import MESSAGE_ID
-from tideweir.sinks.tables import AppendTable
 from tideweir.streaming.runner import Batch
 
 
@@ -15,16 +14,18 @@ def first_deliveries(batch: Batch) -> DataFrame:
 
     A streaming ``dropDuplicates`` must either hold every id in executor state for ever or let old
     copies through. Here the ids go to a Parquet ledger in the checkpoint. A copy has the broker time
-    of its original, so a batch reads only the part of the ledger that overlaps it in time, which for
-    a live topic is next to nothing.
+    of its original, so a batch looks back only until the ledger is older than its own oldest message,
+    which on a live topic is a batch or two.
     """
-    ledger = AppendTable(batch.rows.sparkSession, f"{batch.checkpoint}/delivered")
+    ledger = batch.ledger("delivered")
     entry = [*MESSAGE_ID, F.unix_micros("broker_time").alias("broker_micros")]
-    fresh = batch.rows.dropDuplicates(list(MESSAGE_ID))
-    if ledger.exists():
-        earliest, latest = batch.rows.select(*entry).agg(F.min("broker_micros"), F.max("broker_micros")).first()
-        overlap = ledger.read(before=batch.token).where(F.col("broker_micros").between(earliest, latest))
-        fresh = fresh.join(overlap, list(MESSAGE_ID), "left_anti")
-    fresh = batch.keep(fresh)
-    ledger.append(fresh.select(*entry), batch.token)
+    fresh = batch.keep(batch.rows.dropDuplicates(list(MESSAGE_ID)))
+    oldest, newest = fresh.select(*entry).agg(F.min("broker_micros"), F.max("broker_micros")).first()
+    if oldest is None:
+        return fresh
+    newest_before = ledger.notes(before=batch.token).get("newest", oldest - 1)
+    if newest_before >= oldest:
+        overlap = ledger.read_latest(lambda notes: notes["newest"] >= oldest, before=batch.token)
+        fresh = fresh.join(overlap.where(F.col("broker_micros").between(oldest, newest)), list(MESSAGE_ID), "left_anti")
+    ledger.append(fresh.select(*entry), batch.token, {"newest": max(newest, newest_before)})
     return fresh

@@ -50,7 +50,7 @@ class Batch:
     token: str
     checkpoint: str
     _caches: ExitStack = field(repr=False)
-    _states: dict[str, KeyedTable] = field(repr=False)
+    _tables: dict[str, AppendTable | KeyedTable] = field(repr=False)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch is done, for a result that feeds several writes."""
@@ -58,9 +58,14 @@ class Batch:
 
     def state(self, name: str, key: Names) -> KeyedTable:
         """A keyed table that belongs to this stream's checkpoint."""
-        if name not in self._states:
-            self._states[name] = KeyedTable(self.rows.sparkSession, f"{self.checkpoint}/carried/{name}", key)
-        return self._states[name]
+        return self._tables.setdefault(name, KeyedTable(self.rows.sparkSession, self._carried(name), key))
+
+    def ledger(self, name: str) -> AppendTable:
+        """A growing table that belongs to this stream's checkpoint."""
+        return self._tables.setdefault(name, AppendTable(self.rows.sparkSession, self._carried(name)))
+
+    def _carried(self, name: str) -> str:
+        return f"{self.checkpoint}/carried/{name}"
 
 
 Handler = Callable[[Batch], None]
@@ -75,12 +80,12 @@ def start_stream(
     stream ``has_state`` in Spark's state store, none is skipped, and the handler must compute each in full.
     """
     stream_id = _stream_id(Location(stream.sparkSession, checkpoint))
-    states: dict[str, KeyedTable] = {}
+    tables: dict[str, AppendTable | KeyedTable] = {}
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if number == 0 or has_state or not rows.isEmpty():
             with ExitStack() as caches:
-                handle(Batch(rows, f"{stream_id}-{number}", checkpoint, caches, states))
+                handle(Batch(rows, f"{stream_id}-{number}", checkpoint, caches, tables))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
     writer = stream.writeStream.trigger(**trigger).foreachBatch(on_batch)
