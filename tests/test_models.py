@@ -39,6 +39,15 @@ def test_a_saved_word_model_scores_like_the_fitted_one(spark, tmp_path):
     assert spam > unknown == 0.5 > ham
 
 
+def test_a_mass_mailing_does_not_turn_its_ordinary_words_into_evidence(spark):
+    letters = [f"{subject} letter{number}" for subject in ("hello team", "lunch", "cash") for number in range(40)]
+    model = WordEvidenceModel.fit(
+        texts_of(spark, *letters, *["hello cash"] * 2_000), "text", F.expr("text LIKE '%cash%'")
+    )
+    greeting, offer = column(texts_of(spark, "hello", "hello cash").select(model("text").alias("p")), "p")
+    assert greeting < 0.5 < offer
+
+
 def test_cross_validation_cannot_remember_what_it_is_tested_on(spark):
     pick = random.Random(6)
     bodies = [(f"word{number}", pick.randint(0, 1)) for number in range(200)]
@@ -63,7 +72,8 @@ def test_verdicts_on_drafts_are_never_trained_on(spark):
 def test_a_learned_encoder_relates_texts_that_share_no_word(spark):
     pick = random.Random(7)
     subjects = [[f"{subject}{number}" for number in range(8)] for subject in ("space", "crime")]
-    corpus = texts_of(spark, *[" ".join(pick.sample(words, 4)) for words in subjects * 50]).repartition(3)
+    boilerplate = ["no description yet"] * 500
+    corpus = texts_of(spark, *boilerplate, *[" ".join(pick.sample(words, 4)) for words in subjects * 50])
     encoder = LatentSemanticModel.fit(corpus, "text", dimension=2).encoder()
     vectors = np.array(
         column(embed(texts_of(spark, "space1", "SPACE2", "crime1", "unseen"), "text", encoder), "embeddings")

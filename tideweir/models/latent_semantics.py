@@ -45,7 +45,8 @@ class LatentSemanticModel:
 
     @classmethod
     def fit(cls, texts: DataFrame, text: str, dimension: int = 32, iterations: int = 2) -> LatentSemanticModel:
-        with cached(texts.where(has_words(text)).select(_word_set(text).alias("words"))) as word_sets:
+        """Learn from each distinct text once, so that a boilerplate text cannot claim the leading direction."""
+        with cached(texts.where(has_words(text)).select(_word_set(text).alias("words")).distinct()) as word_sets:
             rarity = _rarity(word_sets)
             basis = np.random.default_rng(0).normal(size=(dimension + _SPARE_DIRECTIONS, BUCKETS))
             for _ in range(iterations):

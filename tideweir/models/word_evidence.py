@@ -1,6 +1,6 @@
 """A two-class text classifier that trains in one pass: naive Bayes over hashed words.
 
-Training is a single grouped count. Words are hashed into `BUCKETS` buckets, so the counts and the
+Training is a grouped count. Words are hashed into `BUCKETS` buckets, so the counts and the
 model have a fixed size however large the corpus is.
 """
 
@@ -31,15 +31,18 @@ def _features(text: ColumnOrName) -> Column:
 def count_words(
     examples: DataFrame, text: str, is_positive: Column, fold: ColumnOrName | None = None, folds: int = 1
 ) -> np.ndarray:
-    """How many texts hold each feature, indexed by fold, class (0 or 1) and feature."""
+    """How many texts hold each feature, indexed by fold, class (0 or 1) and feature.
+
+    The copies of a text count by their logarithm. Otherwise one mass mailing would make all of its words,
+    however ordinary, the marks of its class.
+    """
+    groups = [(F.lit(0) if fold is None else as_column(fold)).alias("fold"), is_positive.cast("int").alias("label")]
     counted = (
-        examples.select(
-            (F.lit(0) if fold is None else as_column(fold)).alias("fold"),
-            is_positive.cast("int").alias("label"),
-            F.explode(_features(text)).alias("feature"),
-        )
+        examples.groupBy(*groups, text)
+        .agg((1 + F.floor(F.log2(F.count("*")))).alias("weight"))
+        .select("fold", "label", "weight", F.explode(_features(text)).alias("feature"))
         .groupBy("fold", "label", "feature")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .toArrow()
     )
     counts = np.zeros((folds, 2, BUCKETS + 1))
