@@ -38,6 +38,10 @@ class Location:
         """The path with its scheme and authority filled in."""
         return self._files.makeQualified(self._target).toUri().toString()
 
+    def qualified(self) -> str:
+        """As `uri`, but with spaces and other special characters unescaped."""
+        return self._files.makeQualified(self._target).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
