@@ -15,7 +15,7 @@ import posixpath
 import zlib
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def read_index(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> Dat
     schema = to_arrow_schema(as_schema(INDEX_SCHEMA))
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for uri in batch["path"].to_pylist() for entry in _entries(unquote(uri)))
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _entries(path))
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
