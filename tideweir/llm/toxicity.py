@@ -28,7 +28,7 @@ from tideweir.session import cached
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 # The value of a likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _SPARSITY = 0.1
@@ -131,10 +131,10 @@ def _distinct_words(texts: pa.Array) -> Words:
 
 
 def _cues_of(words: pa.Array) -> list[pa.Array]:
-    """The words themselves, and their stems of each length; null where a word is too short."""
+    """The words themselves, and their stems of each length; null where a word is no longer than that."""
     lengths, hyphen, nothing = pc.utf8_length(words), pa.scalar("-", words.type), pa.scalar("", words.type)
     stems = {size: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), hyphen, nothing) for size in _STEM_LENGTHS}
-    return [words, *[pc.if_else(pc.greater_equal(lengths, size), stem, None) for size, stem in stems.items()]]
+    return [words, *[pc.if_else(pc.greater(lengths, size), stem, None) for size, stem in stems.items()]]
 
 
 def _count_cues(texts: pa.Array, cues: Sequence[str]) -> list[pa.ListArray]:
