@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,8 @@ from tideweir.llm.batches import as_binaries, as_lists, bytes_of, lengths_of, of
 from tideweir.llm.words import Memo, Words, cut_words
 
 _SPACE = 0x20
-_TOKENS = pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
+_WORDS_PER_CALL = 4_096
+_TOKEN_FIELDS = ("id", "start", "end")
 
 
 def byte_characters() -> dict[int, str]:
@@ -65,19 +67,27 @@ def _model_from_ranks(ranks: Mapping[bytes, int]) -> models.BPE:
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", *, offsets: bool = True, packed: bool = False
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    text: str = "text",
+    *,
+    offsets: bool = True,
+    packed: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for every whole text, by a tokenizer from `load_tokenizer`.
 
     With ``offsets``, ``token_starts`` and ``token_ends`` give each token's span in code points. Tokens
     that share the bytes of one character each cover all of it, so their spans overlap. With ``packed``,
     ``packed_ids`` has the ids as little-endian unsigned 32-bit integers, as training loaders read them.
+    With ``decoded``, the same Python worker also computes the ``decoded_bytes`` of `decode`, to check them by.
 
     A null or empty text has no tokens. Every row is kept, repeated or not, and columns with the names
     of the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     tokens_of = Memo(lambda words: _tokenize(shared.value, words))
+    spellings = _token_bytes(tokenizer) if decoded else None
 
     def compute(texts: pa.Array) -> list:
         words = _independent_words(texts)
@@ -90,11 +100,14 @@ def encode(
             results += [as_lists(starts + shifts, counts), as_lists(ends + shifts, counts)]
         if packed:
             results.append(as_binaries(ids.astype("<u4"), offsets_of(counts)))
+        if decoded:
+            results.append(_join_tokens(results[0], spellings))
         return results
 
     outputs = "token_ids array<int>, n_tokens long"
     outputs += ", token_starts array<int>, token_ends array<int>" if offsets else ""
     outputs += ", packed_ids binary" if packed else ""
+    outputs += ", decoded_bytes binary" if decoded else ""
     return with_computed(docs, [whole_text(text)], outputs, compute)
 
 
@@ -112,8 +125,15 @@ def _independent_words(texts: pa.Array) -> Words:
 
 
 def _tokenize(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    encodings = tokenizer.encode_batch(words, add_special_tokens=False)
-    return pa.array([[(token, *span) for token, span in zip(one.ids, one.offsets)] for one in encodings], _TOKENS)
+    """For each word, the id, start and end of its tokens. The library's result is bulky, so it gets few at a time."""
+    parts = []
+    for first in range(0, max(len(words), 1), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
+        tokens = pa.StructArray.from_arrays([np.array(encoding.ids, np.int32), spans[::2], spans[1::2]], _TOKEN_FIELDS)
+        parts.append(as_lists(tokens, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))))
+    return pa.concat_arrays(parts)
 
 
 def _word_starts(words: Words) -> np.ndarray:
@@ -130,21 +150,21 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     text has U+FFFD there and ``decoded_whole`` is false. A null or unknown id decodes as U+FFFD, and a
     null or empty array as the empty text. Columns with the names of the results are replaced.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
-
-    def compute(lists: pa.ListArray) -> list:
-        unknown = len(spellings.value) - 1
-        tokens = lists.flatten().fill_null(-1).to_numpy()
-        data, ends = bytes_of(spellings.value.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens)))
-        return [as_binaries(data, ends[offsets_of(lengths_of(lists))])]
-
-    decoded = with_computed(rows, [F.col(ids).try_cast("array<int>")], "decoded_bytes binary", compute)
+    spellings, inputs = _token_bytes(tokenizer), [F.col(ids).try_cast("array<int>")]
+    decoded = with_computed(rows, inputs, "decoded_bytes binary", lambda lists: [_join_tokens(lists, spellings)])
     raw = F.col("decoded_bytes").cast("string")
     return decoded.withColumns({"decoded_text": F.make_valid_utf8(raw), "decoded_whole": F.is_valid_utf8(raw)})
 
 
+def _join_tokens(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    unknown = len(spellings) - 1
+    tokens = lists.flatten().fill_null(-1).to_numpy()
+    data, ends = bytes_of(spellings.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens)))
+    return as_binaries(data, ends[offsets_of(lengths_of(lists))])
+
+
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of every token by id, followed by those that stand for an unknown id."""
     reverse = {ord(character): byte for byte, character in byte_characters().items()}
     known = {number: token.translate(reverse).encode("latin-1") for token, number in tokenizer.get_vocab().items()}
-    return pa.array([known.get(number, "�".encode()) for number in range(max(known) + 2)], pa.large_binary())
+    return pa.array([known.get(number, "\ufffd".encode()) for number in range(max(known) + 2)], pa.large_binary())

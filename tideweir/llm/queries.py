@@ -53,13 +53,14 @@ def top_inner_products(spark: SparkSession, tables: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, with checksums of the ids and of what they decode to."""
     tokenizer = byte_bpe.load_tokenizer(tokenizer_file(BYTE_RANKS, tokenizers))
-    encoded = byte_bpe.encode(spread(load(spark, tables, "documents")), tokenizer, packed=True)
+    encoded = byte_bpe.encode(spread(load(spark, tables, "documents")), tokenizer, packed=True, decoded=True)
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long")
-    summary = encoded.select(
-        "doc_id", "token_ids", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), covered.alias("chars_covered")
-    )
-    return byte_bpe.decode(summary, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_bytes", 256).alias("decoded_sha256"), "chars_covered"
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        covered.alias("chars_covered"),
     )
 
 

@@ -12,7 +12,7 @@ import xxhash
 
 from tideweir.llm.batches import as_binaries, lengths_of, offsets_of
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
