@@ -52,9 +52,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back."""
     tokenizer = byte_bpe.load_tokenizer(tokenizer_file(BYTE_RANKS))
-    decoded = byte_bpe.decode(byte_bpe.encode(spread(docs), tokenizer, offsets=False), tokenizer)
-    is_lossless = decoded["decoded_bytes"] == whole_text("text").cast("binary")
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", is_lossless.alias("round_trip_ok"))
+    encoded = byte_bpe.encode(spread(docs), tokenizer, offsets=False, decoded=True)
+    is_lossless = encoded["decoded_bytes"] == whole_text("text").cast("binary")
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", is_lossless.alias("round_trip_ok"))
 
 
 STAGES = [
