@@ -87,10 +87,21 @@ def test_json_strings_survive_quoting(evaluate):
     assert evaluate(json_values.unquote_json(json_values.quote_json("x")), values) == values
 
 
-def test_the_last_of_two_equal_keys_counts_but_only_at_the_top_level(evaluate):
-    body = json_values.json_object("x", ["a"])
-    found = F.coalesce(*map(json_values.json_integer, [body["a"], json_values.json_member(body["a"], "b")]))
-    assert evaluate(found, ['{"a": 1, "a": 2}', '{"a": {"b": 1}}', '{"a": {"b": 1, "b": 2}}']) == [2, 1, None]
+def parsed(spark, texts):
+    return json_values.with_json_object(frame_of(spark, [{"x": text} for text in texts]), "body", "x", ["a"])
+
+
+def test_the_last_of_two_equal_keys_counts_at_every_depth(spark):
+    top = F.col("body")["a"]
+    found = F.coalesce(*map(json_values.json_integer, [top, json_values.json_member(top, "b")]))
+    texts = ['{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}', '{"a": {"b": 3, "c": [{"z": 1, "z": 2}]}}']
+    assert column(parsed(spark.newSession(), texts).select(found.alias("y")), "y") == [2, 2, 3]
+
+
+def test_a_text_cannot_pretend_to_have_ended(spark, evaluate):
+    tails = [" junk", "] junk", ',{"__end_of_text__":1}] junk', ',{"end_":0}] junk', ",{}"]
+    assert parsed(spark, ['{"a": 1}' + tail for tail in tails]).where("body IS NOT NULL").count() == 0
+    assert evaluate(json_values.unquote_json("x"), ['"a"' + tail for tail in tails]) == [None] * len(tails)
 
 
 def test_very_long_csv_fields_are_split_whole(evaluate):

@@ -7,16 +7,18 @@ which remember their JSON type, and each ``json_*`` accessor gives null for any
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from tideweir.functions.columns import ColumnOrName, as_column, let
+from tideweir.functions.columns import ColumnOrName, as_column, let, once
 from tideweir.functions.times import parse_iso
 
-_END_KEY = "__end_of_text__"
+# A text that could guess this key could pretend to have ended. It never shows in a result.
+_END_KEY = f"end_{secrets.token_hex(12)}"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -29,13 +31,21 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def json_object(text: ColumnOrName, keys: Iterable[str], *, allow_nan: bool = False) -> Column:
-    """A struct with one variant per key; null unless ``text`` is exactly one JSON object."""
+def with_json_object(
+    rows: DataFrame, into: str, text: ColumnOrName, keys: Iterable[str], *, allow_nan: bool = False
+) -> DataFrame:
+    """Add ``into``, a struct with one variant per key; null unless ``text`` is exactly one JSON object.
+
+    Where an object repeats a key, at any depth, the last value counts. Spark offers that only as a setting
+    that it reads while a query runs, so this turns ``spark.sql.variant.allowDuplicateKeys`` on for the session.
+    """
     members = StructType([StructField(key, VariantType()) for key in [*keys, _END_KEY]])
-    return let(
+    parsed = let(
         _followed_by_marker(text, members, allow_nan),
         lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[_END_KEY].isNotNull(), F.get(pair, 0)),
     )
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(into, once(parsed))
 
 
 def unquote_json(text: ColumnOrName) -> Column:

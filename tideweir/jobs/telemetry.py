@@ -9,8 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import once
-from tideweir.functions.json_values import json_object, json_string
+from tideweir.functions.json_values import json_string, with_json_object
 from tideweir.operators.lines import parse_json_lines, write_audit
 from tideweir.operators.messages import encode_messages, header, message_key
 from tideweir.operators.ordering import with_sequence
@@ -33,7 +32,7 @@ log = logging.getLogger(__name__)
 
 def _with_player(lines: DataFrame) -> DataFrame:
     """Add ``player``; null unless the line is one JSON object with a string under the player key."""
-    parsed = lines.withColumn("_record", once(json_object("line_text", [PLAYER_KEY])))
+    parsed = with_json_object(lines, "_record", "line_text", [PLAYER_KEY])
     return parsed.withColumn("player", json_string(F.col("_record")[PLAYER_KEY])).drop("_record")
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import ColumnOrName, as_column, once
 from tideweir.functions.csv_fields import parse_integer
-from tideweir.functions.json_values import json_is_missing, json_map, json_object, json_record, json_typed, utf8_text
+from tideweir.functions.json_values import (
+    json_is_missing,
+    json_map,
+    json_record,
+    json_typed,
+    utf8_text,
+    with_json_object,
+)
 
 CHUNK_ROWS = 10
 
@@ -56,7 +63,7 @@ def unpack_chunks(messages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     # A column that is not an object has null cells, which leaves the whole message without indexes.
     indexes = F.array_distinct(F.concat(*[F.map_keys(F.col("_cells")[name]) for name in columns]))
     return (
-        messages.withColumn("_body", once(json_object(strict_json, columns)))
+        with_json_object(messages, "_body", strict_json, columns)
         .withColumn("_cells", once(F.struct(*[cell.alias(name) for name, cell in cells.items()])))
         .withColumn("_index", F.explode(indexes))
         .select(

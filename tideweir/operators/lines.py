@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names, as_names, let, once
 from tideweir.functions.csv_fields import parse_decimal, parse_integer, split_csv
-from tideweir.functions.json_values import json_is_missing, json_object, json_typed
+from tideweir.functions.json_values import json_is_missing, json_typed, with_json_object
 
 FieldParser = Callable[[Column], Column]
 
@@ -33,7 +33,8 @@ def parse_json_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return let(values, lambda bound: checked(body, bound))
 
     # As separate columns, a wide record compiles into one method that is too long for the JVM to optimize.
-    return lines.select("*", F.inline(F.array(let(json_object("line_text", types), typed))))
+    parsed = with_json_object(lines, "_body", "line_text", types)
+    return parsed.select("*", F.inline(F.array(let(F.col("_body"), typed)))).drop("_body")
 
 
 def parse_csv_lines(lines: DataFrame, header: str, parsers: Mapping[str, FieldParser]) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import ColumnOrName, Schema, as_column, once
 from tideweir.functions.json_values import (
-    json_object,
     json_record,
     json_string,
     json_typed,
     unquote_json,
     utf8_text,
+    with_json_object,
 )
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
@@ -60,8 +60,8 @@ def decode_records(messages: DataFrame, schema: Schema) -> DataFrame:
 
 
 def with_json_body(messages: DataFrame, keys: Iterable[str], *, allow_nan: bool = False) -> DataFrame:
-    """Add ``body``, the `json_object` of an untrusted value: null unless that is one UTF-8 JSON object."""
-    return messages.withColumn("body", once(json_object(utf8_text("msg_value"), keys, allow_nan=allow_nan)))
+    """Add ``body`` by `with_json_object`: null unless the untrusted value is one UTF-8 JSON object."""
+    return with_json_object(messages, "body", utf8_text("msg_value"), keys, allow_nan=allow_nan)
 
 
 def decode_complete(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -87,9 +87,6 @@ def extract_log_fields(messages: DataFrame, fields: Sequence[str] = ("host",)) -
 
     Every message stays; what cannot be decoded is null.
     """
-    return (
-        messages.withColumn("line_text", once(unquote_json(utf8_text("msg_value"))))
-        .withColumn("_line", once(json_object("line_text", fields)))
-        .withColumns({field: json_string(F.col("_line")[field]) for field in fields})
-        .drop("_line")
-    )
+    lines = messages.withColumn("line_text", once(unquote_json(utf8_text("msg_value"))))
+    parsed = with_json_object(lines, "_line", "line_text", fields)
+    return parsed.withColumns({field: json_string(F.col("_line")[field]) for field in fields}).drop("_line")
