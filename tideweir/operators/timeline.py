@@ -9,7 +9,8 @@ consecutive rows. A scan then
 3. folds the summaries of a slice's neighbours into its rows.
 
 There are at most `MAX_CUTS` cuts whatever the size of the input, so the summaries can be broadcast
-and consecutive scans share one shuffle; only the rows of cut keys are read again, for their summaries.
+and consecutive scans share one shuffle. The summaries are taken from the output of that shuffle, so
+beside the sample the source is read and parsed once; pass only the columns that are needed.
 The sample decides where the work is divided, never a result, and the cuts are constants in the plan,
 so a recomputed task sees the same slices. Without hot keys the plan is a plain window.
 """
@@ -170,7 +171,9 @@ class Timeline:
         is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts})) if key else F.lit(True)
         located = _count_cuts_passed(rows.withColumn(_PLACE, F.struct(*place)), cuts, places.schema)
         sliced = located.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(0)).drop(_PLACE)
-        return cls(sliced, key, order, is_cut if cuts else None)
+        if not cuts:
+            return cls(sliced, key, order, None)
+        return cls(_shuffled_once(sliced, [*key, SLICE]), key, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -206,6 +209,17 @@ class Timeline:
         return replace(self, sliced=joined.withColumns(combined).drop(*carry.values()))
 
 
+def _shuffled_once(rows: DataFrame, group: list[str]) -> DataFrame:
+    """``rows`` partitioned by ``group`` in one shuffle that all their uses in a query share.
+
+    Spark reuses a shuffle only among identical plans, and would first push each use's own filters and
+    column pruning below it. Neither passes this filter, which is always true but is not deterministic
+    as far as Spark knows, and mentions every column.
+    """
+    barrier = (F.spark_partition_id() >= 0) | (F.struct("*").cast("string") == "")
+    return rows.repartition(*group).where(barrier)
+
+
 def _sortable(rows: DataFrame, name: str) -> Column:
     """An order column in a form that passes through JSON unchanged."""
     return F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)

@@ -33,7 +33,7 @@ def camera_trailing_max(spark: SparkSession, tables: str) -> DataFrame:
 
 def camera_max_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The times at which a camera's 24-hour vehicle maximum rises or falls."""
-    frames = load(spark, tables, _FRAMES)
+    frames = load(spark, tables, _FRAMES).select("seq", "stream_id", "ts_ns", "vehicles")
     maxima = trailing_max(frames, "stream_id", "vehicles")
     changes = changes_only(maxima, "stream_id", ["ts_ns", "seq"], "max_vehicles", like=frames)
     return changes.select("stream_id", "ts_ns", "max_vehicles", F.col("previous_value").alias("previous_max"))

@@ -21,6 +21,10 @@ _SAMPLED_ORDER = ["sampled_at", "seq"]
 _EPISODE_TIMES = {"on_sampled_at": "started_at", "off_sampled_at": "ended_at"}
 
 
+def _samples(spark: SparkSession, tables: str, parameter: str) -> DataFrame:
+    return load(spark, tables, _SAMPLES).select("seq", "stream_id", "sampled_at", parameter)
+
+
 def sensor_stream_preview(spark: SparkSession, tables: str) -> DataFrame:
     """The first five samples of every stream, to see what a new device sends."""
     return first_rows(load(spark, tables, _SAMPLES), _SAMPLED_ORDER, 5, "stream_id")
@@ -28,13 +32,13 @@ def sensor_stream_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 def pressure_state_events(spark: SparkSession, tables: str) -> DataFrame:
     """The samples at which a press switches ON or OFF, in event-time order."""
-    switches = threshold_events(load(spark, tables, _SAMPLES), "stream_id", _SAMPLED_ORDER, "pressure")
+    switches = threshold_events(_samples(spark, tables, "pressure"), "stream_id", _SAMPLED_ORDER, "pressure")
     return sensors.as_pressure_events(switches)
 
 
 def pressure_episode_means(spark: SparkSession, tables: str) -> DataFrame:
     """The start, end, number of readings and mean pressure of every finished episode."""
-    episodes = episode_stats(load(spark, tables, _SAMPLES), "stream_id", _SAMPLED_ORDER, "pressure")
+    episodes = episode_stats(_samples(spark, tables, "pressure"), "stream_id", _SAMPLED_ORDER, "pressure")
     return episodes.withColumnsRenamed(_EPISODE_TIMES).select(
         "stream_id", "episode_no", "started_at", "ended_at", "readings", F.col("mean").alias("pressure_average")
     )
@@ -47,14 +51,14 @@ def pressure_episode_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def cpu_spike_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Each run of consecutive CPU spikes as one incident, open ones included."""
-    incidents = find_episodes(load(spark, tables, _SAMPLES), "stream_id", _SAMPLED_ORDER, "cpu_load", SPIKE_LOAD)
+    incidents = find_episodes(_samples(spark, tables, "cpu_load"), "stream_id", _SAMPLED_ORDER, "cpu_load", SPIKE_LOAD)
     named = incidents.withColumnsRenamed({**_EPISODE_TIMES, "on_seq": "first_seq", "peak": "peak_load"})
     return named.select("first_seq", "stream_id", "started_at", "ended_at", "spikes", "peak_load")
 
 
 def cpu_spike_frames(spark: SparkSession, tables: str) -> DataFrame:
     """All samples of the 100-millisecond frames that begin with a spike."""
-    samples = load(spark, tables, _SAMPLES)
+    samples = _samples(spark, tables, "cpu_load")
     frames = spike_frames(samples, "stream_id", _SAMPLED_ORDER, "cpu_load", CPU_FRAME_SPAN, SPIKE_LOAD)
     return frames.select("seq", "stream_id", "cpu_load", "frame_start", F.col("first_value").alias("first_load"))
 
