@@ -16,11 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tideweir.functions.columns import Names, Schema, as_names, as_schema
-from tideweir.functions.json_values import json_record
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.timeline import SLICE, Timeline
@@ -52,14 +50,9 @@ class KeyedFunction:
 
 
 def apply_per_key(rows: DataFrame, key: Names, order: Names, function: KeyedFunction) -> DataFrame:
-    """The rows that ``function`` emits, for a table or, in append mode, a stream.
-
-    On a stream the state lives in Spark's state store, and a key's share of one micro-batch is sorted
-    in memory. That suits small, frequent batches. For backlogs and hot keys, use
-    `tideweir.streaming.stateful.apply_per_key`.
-    """
+    """The rows that ``function`` emits for a table. For a stream, use `tideweir.streaming.stateful.apply_per_key`."""
     if rows.isStreaming:
-        return _apply_with_state_store(rows, as_names(key), as_names(order), function)
+        raise ValueError("this needs a table; tideweir.streaming.stateful.apply_per_key carries state across batches")
     return emitted_rows(fold_per_key(rows, key, order, function))
 
 
@@ -114,7 +107,7 @@ def _fold_slices(
     arrow_result = to_arrow_schema(result_type)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_runs_of_equal(batches, "_label"), key=itemgetter(0)):
+        for _, runs in groupby(_runs_of_equal(batches, "_group"), key=itemgetter(0)):
             state = deepcopy(function.initial)
             for _, run in runs:
                 name = run["_group"][:1]
@@ -132,7 +125,7 @@ def _fold_slices(
         after_carried(seeds, sliced.withColumn("_state", F.lit(None).cast(state_type)))
         .repartition(*group)
         .sortWithinPartitions(*group, FRESH, *order)
-        .select(*columns, seed_if_any, F.struct(*group).alias("_group"), json_record(*group).alias("_label"))
+        .select(*columns, seed_if_any, F.struct(*group).alias("_group"))
         .mapInArrow(fold, schema)
     )
 
@@ -141,13 +134,24 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
-def _runs_of_equal(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever ``column`` changes, giving each piece with its value."""
+def _runs_of_equal(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches wherever the struct ``column`` changes, giving each piece with a number that changes with it."""
+    number, last = 0, None
     for batch in filter(len, batches):
-        labels = batch[column]
-        changes = np.flatnonzero(pc.not_equal(labels[1:], labels[:-1])) + 1
-        for start, end in pairwise([0, *changes, len(batch)]):
-            yield labels[start].as_py(), batch[start:end]
+        values = batch[column]
+        changes = _differs(values, pa.concat_arrays([values[:1] if last is None else last, values[:-1]]))
+        for start, end in pairwise([0, *np.flatnonzero(changes[1:]) + 1, len(batch)]):
+            number += changes[start]
+            yield number, batch[start:end]
+        last = values[-1:]
+
+
+def _differs(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """Compare scalars, or structs of them, as Spark groups them: null equals null, and NaN equals NaN."""
+    if pa.types.is_struct(first.type):
+        return np.any([_differs(*pair) for pair in zip(first.flatten(), second.flatten(), strict=True)], axis=0)
+    unequal = pc.and_(pc.not_equal(first, second), pc.or_(pc.equal(first, first), pc.equal(second, second)))
+    return pc.coalesce(unequal, pc.xor(first.is_null(), second.is_null())).to_numpy(zero_copy_only=False)
 
 
 def _states_before(summaries: DataFrame, key: list[str], function: KeyedFunction) -> DataFrame:
@@ -162,22 +166,3 @@ def _states_before(summaries: DataFrame, key: list[str], function: KeyedFunction
         return pa.Table.from_pylist(seeds, slices.schema)
 
     return summaries.groupBy(*key).applyInArrow(accumulate, summaries.schema)
-
-
-def _apply_with_state_store(rows: DataFrame, key: list[str], order: list[str], function: KeyedFunction) -> DataFrame:
-    result_type = as_schema(function.result_schema)
-    state_type = as_schema(function.state_schema)
-    fields = state_type.names
-    arrow_rows = to_arrow_schema(rows.schema)
-    arrow_result = to_arrow_schema(result_type)
-
-    def advance(_: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        state = dict(zip(fields, stored.get, strict=True)) if stored.exists else deepcopy(function.initial)
-        run = pa.RecordBatch.from_pandas(pd.concat(frames).sort_values(order), arrow_rows, preserve_index=False)
-        results = _as_batch(function.process(run, state), arrow_result)
-        stored.update(tuple(state[field] for field in fields))
-        yield results.to_pandas(integer_object_nulls=True)
-
-    return rows.groupBy(*key).applyInPandasWithState(
-        advance, result_type, state_type, "append", GroupStateTimeout.NoTimeout
-    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 import numpy as np
@@ -24,18 +23,19 @@ def peak_changes(span: timedelta = DAY) -> KeyedFunction:
     span_ns = nanos(span)
 
     def process(frames: pa.RecordBatch, state: State) -> pa.RecordBatch:
-        maxima = [state["counts"][0] if state["counts"] else 0.0]
-        times, counts = (frames[name].to_numpy().tolist() for name in ("ts_ns", "vehicles"))
-        for time, count in zip(times, counts, strict=True):
-            _admit(state["times"], state["counts"], time, count, span_ns)
-            maxima.append(state["counts"][0])
-        changed = np.flatnonzero(np.diff(maxima))
-        return frames.take(changed).append_column("max_vehicles", np.take(maxima, changed + 1))
+        carried, before = len(state["times"]), state["counts"][:1] or [0.0]
+        times = np.concatenate([np.array(state["times"], np.int64), frames["ts_ns"].to_numpy()])
+        counts = np.concatenate([state["counts"], frames["vehicles"].to_numpy()])
+        # A count holds from its own arrival until the first arrival that takes the clock out of its span.
+        expiries = np.searchsorted(np.maximum.accumulate(times) - span_ns, times, side="right")
+        maxima = _covering_max(counts, expiries)[carried:]
+        changed = np.flatnonzero(maxima != np.concatenate([before, maxima[:-1]]))
+        state.update(_contenders(times, counts, span_ns))
+        return frames.take(changed).append_column("max_vehicles", maxima[changed])
 
     def merge(earlier: State, later: State) -> State:
-        for time, count in zip(later["times"], later["counts"], strict=True):
-            _admit(earlier["times"], earlier["counts"], time, count, span_ns)
-        return earlier
+        times, counts = (np.array(earlier[name] + later[name]) for name in ("times", "counts"))
+        return _contenders(times, counts, span_ns)
 
     return KeyedFunction(
         process,
@@ -46,13 +46,26 @@ def peak_changes(span: timedelta = DAY) -> KeyedFunction:
     )
 
 
-def _admit(times: list[int], counts: list[float], time: int, count: float, span_ns: int) -> None:
-    start = bisect_left(times, time)
-    if start < len(times) and counts[start] >= count:
-        return
-    while start and counts[start - 1] <= count:
-        start -= 1
-    end = bisect_right(times, time)
-    times[start:end], counts[start:end] = [time], [count]
-    expired = bisect_left(times, times[-1] - span_ns)
-    del times[:expired], counts[:expired]
+def _covering_max(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """At each position, the greatest value whose stretch, from its own position up to its end, covers it.
+
+    Every stretch is two overlapping blocks whose length is a power of two. From the longest length down,
+    the blocks of one length are entered at their starts, and each is then split into its halves.
+    """
+    starts = np.arange(len(values))
+    levels = np.frexp(np.maximum(ends - starts, 0))[1] - 1
+    blocks = np.zeros(len(values))
+    for level in range(levels.max(), -1, -1):
+        length, own = 1 << level, np.flatnonzero(levels == level)
+        blocks[length:] = np.maximum(blocks[length:], blocks[:-length])
+        np.maximum.at(blocks, own, values[own])
+        np.maximum.at(blocks, ends[own] - length, values[own])
+    return blocks
+
+
+def _contenders(times: np.ndarray, counts: np.ndarray, span_ns: int) -> State:
+    inside = np.flatnonzero(times >= times.max() - span_ns)
+    newest_first = inside[np.lexsort([counts[inside], times[inside]])[::-1]]
+    best_so_far = np.maximum.accumulate(counts[newest_first])
+    kept = newest_first[np.concatenate([[True], best_so_far[1:] > best_so_far[:-1]])][::-1]
+    return {"times": times[kept].tolist(), "counts": counts[kept].tolist()}
