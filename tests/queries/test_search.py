@@ -111,13 +111,17 @@ def test_cells_are_stable(spark, tables):
     assert settled >= 0.98 * len(result)
 
 
-def test_every_document_finds_its_own_vector_through_the_index(spark, tables):
+def test_the_index_finds_nearly_all_exact_hits(spark, tables):
     hits = grouped(rows_of(search.vector_index_search(spark, tables.folder)), "doc_uuid", "rank")
     vectors = unit_vectors(tables)
     assert hits.keys() == vectors.keys()
     for own, found in hits.items():
         assert found[0]["score"] == pytest.approx(1)
         assert all(hit["score"] == pytest.approx(vectors[own] @ vectors[hit["hit_uuid"]]) for hit in found)
+    matrix = np.array(list(vectors.values()))
+    tenth_best = {own: np.sort(matrix @ vector)[-10] for own, vector in vectors.items()}
+    right = sum(hit["score"] >= tenth_best[own] - 1e-6 for own, found in hits.items() for hit in found)
+    assert right >= 0.95 * 10 * len(vectors)
 
 
 def recall_of(result, vectors, k=10):

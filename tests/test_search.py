@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.queries.test_search import recall_of
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, frame_of, physical_plan
-from tideweir.operators.neighbours import approximate_neighbours
-from tideweir.operators.search import search_cells, similarity_search
+from tests.support.tables import assert_same_rows, column, frame_of, physical_plan
+from tideweir.functions.columns import as_schema
+from tideweir.operators.neighbours import approximate_neighbours, measure_recall
+from tideweir.operators.search import best_per_task, search_cells, similarity_search
 from tideweir.session import overridden
 
 
@@ -41,10 +42,29 @@ def test_a_small_collection_gives_fewer_hits_and_no_queries_give_none(spark):
     assert similarity_search(vectors, vectors.limit(0), 3).count() == 0
 
 
-@pytest.mark.parametrize("spread", [0.2, 50], ids=["clustered", "without structure"])
-def test_neighbours_reach_their_recall_when_a_third_are_copies(spark, spread):
+def test_a_task_gives_at_most_k_hits_per_query(spark):
+    vectors = table_of(spark, np.random.default_rng(3).normal(size=(400, 4))).coalesce(1)
+    schema = as_schema("query_id long, hit_id long, score double, closeness long")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        hits = best_per_task(vectors, vectors.limit(5).toArrow(), schema, k=3)
+        assert column(hits.groupBy("query_id").count(), "count") == [3] * 5
+
+
+def test_recall_is_the_share_of_exact_hits_that_were_found(spark):
+    vectors = table_of(spark, np.random.default_rng(3).normal(size=(50, 4)))
+    exact = similarity_search(vectors, vectors.where("id < 4"), 4)
+    assert measure_recall(exact.where("query_id > 0 AND rank <= 8"), exact) == pytest.approx(0.6)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_tiny_collections_use_cells_too(spark, size):
+    assert approximate_neighbours(table_of(spark, np.eye(3)).limit(size), 3).count() == size * (size - 1)
+
+
+@pytest.mark.parametrize(("spread", "probes"), [(0.2, 4), (50, 20)], ids=["clustered", "without structure"])
+def test_neighbours_reach_their_recall_when_a_third_are_copies(spark, spread, probes):
     pick = np.random.default_rng(4)
     matrix = pick.normal(size=(30, 16))[pick.integers(30, size=3_000)] + spread * pick.normal(size=(3_000, 16))
     matrix[::3] = matrix[0]
     units = dict(enumerate(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
-    assert recall_of(approximate_neighbours(table_of(spark, matrix), 16, recall=0.9), units) >= 0.88
+    assert recall_of(approximate_neighbours(table_of(spark, matrix), 16, probes=probes), units) >= 0.88

@@ -6,7 +6,6 @@ cosines. Tables have the columns ``id`` and ``vector``, as in `tideweir.operator
 
 from __future__ import annotations
 
-import logging
 import math
 
 import numpy as np
@@ -18,14 +17,13 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_rows, unit_vector
 from tideweir.operators.keyed import lookup
-from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells, similarity_search
+from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells
 from tideweir.session import cached, cut_lineage
 
-_TRAINING_ROWS_PER_CELL = 64
-_CALIBRATION_QUERIES = 400
-_SCORES_AT_ONCE = 2_000_000
+PROBES = 12
+"""How many cells a search reads unless told otherwise. `measure_recall` tells whether that is enough."""
 
-log = logging.getLogger(__name__)
+_SCORES_AT_ONCE = 2_000_000
 
 
 def fit_centres(vectors: DataFrame, cells: int, *, iterations: int = 100, careful_start: bool = True) -> np.ndarray:
@@ -39,10 +37,8 @@ def fit_centres(vectors: DataFrame, cells: int, *, iterations: int = 100, carefu
 
 
 def rough_centres(vectors: DataFrame, size: int) -> np.ndarray:
-    """About √``size`` centres, from a few iterations on a training set of bounded size."""
-    cells = min(max(math.isqrt(size), 2), MAX_CELLS)
-    training = vectors.sample(min(1.0, cells * _TRAINING_ROWS_PER_CELL / size), seed=0)
-    return fit_centres(training, cells, iterations=6, careful_start=False)
+    """About √``size`` centres, from a few iterations over all ``size`` vectors."""
+    return fit_centres(vectors, min(max(math.isqrt(size), 2), MAX_CELLS), iterations=6, careful_start=False)
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1) -> DataFrame:
@@ -80,12 +76,11 @@ def with_cell_similarity(members: DataFrame) -> DataFrame:
     return joined.withColumn("similarity", F.coalesce(cosine, F.lit(0.0))).drop("mean")
 
 
-def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, recall: float = 0.95) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, probes: int = PROBES) -> DataFrame:
     """The ``k`` most similar other vectors of every vector, in the columns of `similarity_search`.
 
     The collection is divided into about √n cells, and each vector is compared with the members of
-    its nearest cells. How many cells that takes is measured, not guessed: a random set of vectors is
-    searched exactly, and the number is chosen that finds the share ``recall`` of their true neighbours.
+    its ``probes`` nearest cells. Clustered embeddings need few; vectors without structure need more.
 
     Copies of a vector are searched for once, and only their ``k + 1`` least ids can be anybody's
     neighbour, so a large group of copies costs no more than a small one.
@@ -96,16 +91,9 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, r
     distinct = candidates.where("copy_no = 1").select(F.col("digest").alias("id"), "vector")
 
     size = distinct.count()
-    if size <= _CALIBRATION_QUERIES:
-        hits = similarity_search(candidates, distinct, dimension, k + 1)
-    else:
-        centres = rough_centres(distinct, size)
-        members = cut_lineage(with_nearest_cells(candidates.select("id", "vector"), centres))
-        trial = distinct.sample(_CALIBRATION_QUERIES / size, seed=1)
-        probes = _probes_for_recall(members, trial, centres, k, recall)
-        log.info("searching %d of %d cells for a recall of %.2f", probes, len(centres), recall)
-        hits = search_cells(members, with_nearest_cells(distinct, centres, probes), k + 1)
-
+    centres = rough_centres(distinct, size) if size else np.eye(1, dimension)
+    members = cut_lineage(with_nearest_cells(candidates.select("id", "vector"), centres))
+    hits = search_cells(members, with_nearest_cells(distinct, centres, probes), k + 1)
     best = hits.groupBy(F.col("query_id").alias("digest")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "hit_id", "score"))).alias("hits")
     )
@@ -122,13 +110,12 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, r
     )
 
 
-def _probes_for_recall(members: DataFrame, trial: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the trial vectors' true neighbours."""
-    asked = trial.limit(2 * _CALIBRATION_QUERIES).toArrow()
-    numbered = members.sparkSession.createDataFrame(pa.table({"id": np.arange(len(asked)), "vector": asked["vector"]}))
-    # With its cell as its id, each hit names the cell in which it lies. Rank 1 is the vector itself.
-    by_cell = members.select(F.col("cell").alias("id"), "vector")
-    truth = similarity_search(by_cell, numbered, centres.shape[1], k + 1).where("rank > 1").toArrow()
-    cell_ranks = np.argsort(np.argsort(-to_matrix(asked["vector"]) @ centres.T, axis=1), axis=1)
-    needed = cell_ranks[truth["query_id"].to_numpy(), truth["hit_id"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
+def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the ``exact`` hits, for any of the queries, that ``found`` matches; ``None`` without any.
+
+    A hit is right if it scores as well as its query's last exact hit, so that ties do not count against it.
+    """
+    bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
+    right = F.least(F.count_if(F.col("score") >= F.col("bar") - 1e-6), F.col("wanted")).alias("right")
+    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(right)
+    return per_query.agg(F.try_divide(F.sum("right"), F.sum("wanted"))).first()[0]

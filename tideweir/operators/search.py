@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideweir.functions.vectors import to_matrix
+from tideweir.session import cut_lineage
 
 TOP_K = 10
 MAX_BROADCAST_ENTRIES = 8_000_000
@@ -47,17 +49,24 @@ def similarity_search(
     most_queries = max_broadcast_entries // dimension
     head = queries.limit(most_queries + 1).toArrow()
     if len(head) > most_queries:
-        return search_cells(vectors.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k)
+        # Both sides are counted before they are tiled, and may be costly to compute.
+        return search_cells(*[cut_lineage(side).withColumn("cell", F.lit(0)) for side in (vectors, queries)], k)
+    return _ranked(best_per_task(vectors, head, _hit_schema(vectors, queries), k), k)
 
-    shared = vectors.sparkSession.sparkContext.broadcast(head.combine_chunks())
-    schema = _hit_schema(vectors, queries)
+
+def best_per_task(vectors: DataFrame, queries: pa.Table, schema: StructType, k: int) -> DataFrame:
+    """From each task, at most ``k`` hits for each of the broadcast ``queries``, however much it reads."""
+    shared = vectors.sparkSession.sparkContext.broadcast(queries.combine_chunks())
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = arrow_schema.empty_table()
         for batch in batches:
-            yield from _best_hits(pa.table(batch), shared.value, k, arrow_schema).to_batches()
+            found = _best_hits(pa.table(batch), shared.value, k, arrow_schema)
+            best = _best_of(pa.concat_tables([best, found]), k) if len(best) else found
+        yield from best.to_batches()
 
-    return _ranked(vectors.mapInArrow(search, schema), k)
+    return vectors.mapInArrow(search, schema)
 
 
 def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -123,6 +132,12 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     return pa.concat_tables(parts)
 
 
+def _best_of(hits: pa.Table, k: int) -> pa.Table:
+    ordered = hits.sort_by([("query_id", "ascending"), ("closeness", "descending"), ("hit_id", "ascending")])
+    firsts = pc.rank(ordered["query_id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
+    return ordered.filter(np.arange(len(ordered)) - firsts < k)
+
+
 def _best_columns(scores: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
     """Row after row, the ``kept`` best scores as whole billionths, and their columns. Ties go to the left."""
     width = scores.shape[1]

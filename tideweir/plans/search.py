@@ -67,7 +67,7 @@ def vector_index_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Each archived document looked up in the stored cell index: the ten best hits in its two nearest cells."""
+    """Each archived document looked up in the nearest cells of a stored index: over 95% of its ten best hits."""
     source = path_of(tables, _ARCHIVE)
     output = work_folder(spark, "cells")
     vectors.build_cell_index(spark, source, output, cells=None)
@@ -76,7 +76,7 @@ def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vector_neighbours_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """About 95% of the ten nearest neighbours of every archived document."""
+    """Over 95% of the ten nearest neighbours of every archived document."""
     collection = vectors.current_vectors(spark, path_of(tables, _ARCHIVE))
     neighbours = approximate_neighbours(collection, vectors.VECTOR_LENGTH)
     return neighbours.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "neighbour_uuid"})
