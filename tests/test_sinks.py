@@ -1,5 +1,6 @@
 """Tables, topics, collections and deliveries: atomic, and unchanged by a repeated write."""
 
+import shutil
 import urllib.request
 from pathlib import Path
 from unittest import mock
@@ -14,8 +15,9 @@ from tideweir.operators.messages import decode_records, encode_messages
 from tideweir.sinks.alerts import Webhook, deliver_alerts
 from tideweir.sinks.collection import VectorCollection
 from tideweir.sinks.points import PointTable
-from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
+from tideweir.sinks.tables import KEPT_VERSIONS, AppendTable, KeyedTable, list_superseded, read_table
 from tideweir.sinks.topics import TopicFolder, kafka_producer_options
+from tideweir.sinks.writers import ParquetChunkWriter, write_with
 
 
 def pairs(spark, **values):
@@ -74,11 +76,57 @@ def test_compaction_keeps_the_content_and_removes_only_this_writers_old_commits(
         table.upsert(pairs(spark, latest=step, **{f"k{step}": step}), f"step{step}", {"step": step})
     assert as_dict(table.read()) == {"old": 0, "latest": 5, **{f"k{step}": step for step in range(6)}}
     assert as_dict(table.read(before="step5"))["latest"] == table.notes(before="step5")["step"] == 4
-    tokens = {folder.name.split("-", 2)[-1] for folder in tmp_path.glob("commit=*")}
+    tokens = {folder.name.split("-", 1)[-1] for folder in tmp_path.glob("commit=*")}
     assert "earlier-run" in tokens
     assert "step0" not in tokens
 
 
+def test_a_write_replaces_all_rows_of_a_key_or_removes_it(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "key", compact_after=2)
+    table.upsert(pairs(spark, a=1, b=1, c=1).union(pairs(spark, a=2)))
+    table.upsert(pairs(spark, a=3).union(pairs(spark, a=4)), remove=pairs(spark, a=0, b=0))
+    assert sorted(column(table.read(), "value")) == [1, 3, 4]
+    for value in (5, 6):
+        table.upsert(pairs(spark, c=value))
+    assert sorted(column(table.read(), "value")) == [3, 4, 6]
+
+
+def test_one_key_is_read_and_rewritten_without_the_other_buckets(spark, tmp_path):
+    def buckets(paths):
+        return {part for path in paths for part in Path(path).parts if part.startswith("key_bucket=")}
+
+    table = KeyedTable(spark, tmp_path, "id", compact_after=2, bucket_bytes=30_000)
+    table.upsert(spark.range(10_000).withColumn("value", F.xxhash64("id")))
+    one_key = spark.range(7, 8)
+    for step in range(4):
+        table.upsert(one_key.withColumn("value", F.lit(step)))
+    _, divided, *later = sorted(tmp_path.glob("commit=*"))
+    assert len(buckets(divided.iterdir())) > 4
+    assert len(later) == 5
+    assert len(buckets(path for commit in later for path in commit.iterdir())) == 1
+    assert len(buckets(table.rows_for(one_key).inputFiles())) == 1
+    assert column(table.rows_for(one_key), "value") == [3]
+    assert read_table(spark, tmp_path).count() == 10_000
+
+
+def test_the_copies_of_earlier_runs_are_listed_for_deletion(spark, tmp_path):
+    for run in range(KEPT_VERSIONS + 2):
+        KeyedTable(spark, tmp_path / "keyed", "key").replace(pairs(spark, a=run))
+    for folder in column(list_superseded(spark, tmp_path / "keyed"), "folder"):
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.glob("keyed/commit=*"))) == KEPT_VERSIONS
+    assert as_dict(read_table(spark, tmp_path / "keyed")) == {"a": KEPT_VERSIONS + 1}
+
+
+def test_a_writer_runs_in_a_bounded_number_of_tasks_with_stable_chunks(spark, tmp_path):
+    for splits in (1, 5):
+        writer = ParquetChunkWriter((tmp_path / str(splits)).as_uri())
+        write_with(spark.range(400, numPartitions=splits), writer, "id", "batch", chunk_rows=2, max_tasks=3)
+    first, second = ({file.name: pq.read_table(file) for file in (tmp_path / name).iterdir()} for name in "15")
+    assert first == second
+    assert {name.split("-")[1] for name in first} == {"0", "1", "2"}
+
+
 def test_offsets_go_on_without_gaps_across_batches_and_writers(spark, tmp_path, tiny_slices):
     batches = [[(seq, f"key {seq % 5}") for seq in range(40)], [(40, "key 0")], [(seq, None) for seq in range(41, 80)]]
     for batch in batches:
@@ -123,6 +171,18 @@ def test_points_merge_field_by_field_across_writes(spark, tmp_path):
     assert "measurement" in physical_plan(points, "formatted").partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_points_are_read_without_a_shuffle_and_only_a_repeat_rewrites_its_date(spark, tmp_path):
+    table = PointTable(spark, tmp_path)
+    for seq, second in enumerate([0, 86_400, 60, 120, 60]):
+        rows = frame_of(spark, [{"seq": seq, "heat": seq}]).withColumn("time", F.timestamp_seconds(F.lit(second)))
+        table.write_points(rows, "m", [], ["heat"])
+    assert "Exchange" not in physical_plan(table.read_points())
+    assert sorted(column(table.read_points(), "seq")) == [0, 1, 3, 4]
+    commits = sorted(tmp_path.glob("commit=*"))
+    written = [sum(pq.read_metadata(file).num_rows for file in commit.rglob("*.parquet")) for commit in commits]
+    assert written == [1, 1, 1, 1, 3]
+
+
 def test_a_collection_keeps_its_vector_length_until_it_is_recreated(spark, tmp_path):
     vectors = {1: [3.0, 4.0], 2: [0.0, 0.0], 3: [1.0], 4: [float("nan"), 1.0], 0: [9.0, 9.0]}
     documents = frame_of(

@@ -48,6 +48,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._target))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._target).getLength()
+
     def read_json(self) -> Any:
         stream = self._files.open(self._target)
         try:

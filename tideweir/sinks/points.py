@@ -1,4 +1,4 @@
-"""A table of time-series points, laid out by measurement and UTC date."""
+"""A table of time-series points, laid out by UTC date and measurement."""
 
 from __future__ import annotations
 
@@ -7,27 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideweir.functions.columns import record
 from tideweir.functions.times import MILLISECOND, utc_date, window_start
+from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.points import merge_readings, sparse_map, to_points
 from tideweir.operators.shaping import with_defaults
-from tideweir.sinks.tables import COMMIT, AppendTable
+from tideweir.session import cached
+from tideweir.sinks.tables import PartedTable
 
 _SCHEMA = """
     time timestamp, tags map<string, string>, seq bigint, fields map<string, double>,
     field_seqs map<string, bigint>, measurement string, date date
 """
-_LAYOUT = ("measurement", "date")
+_LAYOUT = ("date", "measurement")
+_MAX_LAYERS = 64
 
 
-class PointTable(AppendTable):
+class PointTable(PartedTable):
     """Readings that agree in measurement, time and tags are one point, within a write and across writes.
 
     Each field comes from the reading with the greatest ``seq`` that has it, then from the latest write.
     ``field_seqs`` remembers that ``seq`` for the few fields where it is not the point's own.
+
+    Points are merged when they are written, so reading never shuffles. A write is simply added to its
+    dates; a date is rewritten only if it has one of the new points already, or has been added to often.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, partition_by=_LAYOUT)
+        super().__init__(spark, path, _SCHEMA, key=None, partition_by="measurement", compression=None)
 
     def write_points(
         self,
@@ -38,6 +45,8 @@ class PointTable(AppendTable):
         token: str | None = None,
     ) -> None:
         """Store the readings that have any of ``fields``, at their ``time`` cut to milliseconds."""
+        if self.has(token):
+            return
         tags, fields = ([name for name in names if name in readings.columns] for names in (tags, fields))
         named = with_defaults(readings.dropna(how="all", subset=fields), {"seq": 0}).withColumns(
             {"measurement": F.lit(measurement), "time": window_start("time", MILLISECOND)}
@@ -47,16 +56,34 @@ class PointTable(AppendTable):
         # Plain columns shuffle far better than maps, so the maps are built last.
         laid_out = merged.withColumn("date", utc_date("time")).hint("rebalance", *_LAYOUT)
         points = to_points(laid_out.withColumn("field_seqs", sparse_map(older, "bigint")), tags, fields)
-        self.append(points, token, {"fields": sorted({*fields, *self.notes().get("fields", ())})})
+        points, notes = self._conform(points), {"fields": sorted({*fields, *self.notes().get("fields", ())})}
+        if not (layers := self._layers()):
+            self._write(points, "date", (), token, notes)
+            return
+        with cached(points):
+            touched = self._touched(layers, points.select("date"))
+            due = self._touched(touched, _repeated(self._stacked(touched), points).select("date"))
+            due |= {part: stack for part, stack in touched.items() if len(stack) >= _MAX_LAYERS}
+            rows = self._conform(_merge(self._stacked(due), points, notes["fields"])) if due else points
+            self._write(rows, "date", due, token, notes)
 
     def read_points(self) -> DataFrame:
         """All points. Filters on ``measurement`` and ``date`` skip the folders that they exclude."""
-        commits = self._commits()
-        points = self._scan(commits)
-        if len(commits) > 1:
-            fields = self.notes()["fields"]
-            ranks = {name: F.struct(F.coalesce(F.col("field_seqs")[name], "seq"), COMMIT) for name in fields}
-            flat = points.withColumns({name: F.col("fields")[name] for name in fields})
-            merged = merge_readings(flat, [*_LAYOUT, "time", "tags"], ranks)
-            points = merged.withColumn("fields", sparse_map({name: F.col(name) for name in fields}, "double"))
-        return points.select("seq", "measurement", "date", "time", "tags", "fields")
+        return self.read().select("seq", "measurement", "date", "time", "tags", "fields")
+
+
+def _repeated(stored: DataFrame, points: DataFrame) -> DataFrame:
+    """The stored points that come again. Only the files that overlap the new points in time are read."""
+    first, last = points.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+    overlapping = stored.where(F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    old, new = (rows.select(*_LAYOUT, "time", F.map_entries("tags").alias("tags")) for rows in (overlapping, points))
+    return old.join(new, new.columns, "left_semi")
+
+
+def _merge(stored: DataFrame, points: DataFrame, fields: Sequence[str]) -> DataFrame:
+    ranks = {name: record(seq=F.coalesce(F.col("field_seqs")[name], "seq"), is_new=F.col(FRESH)) for name in fields}
+    flat = after_carried(stored, points).withColumns({name: F.col("fields")[name] for name in fields})
+    older = {name: F.nullif(F.col(f"{name}_rank")["seq"], F.col("seq")) for name in fields}
+    values = {name: F.col(name) for name in fields}
+    maps = {"fields": sparse_map(values, "double"), "field_seqs": sparse_map(older, "bigint")}
+    return merge_readings(flat, [*_LAYOUT, "time", "tags"], ranks).withColumns(maps).hint("rebalance", *_LAYOUT)

@@ -1,15 +1,17 @@
 """Parquet tables that take a batch wholly or not at all, and only once.
 
 ``foreachBatch`` may hand over the same batch twice, and plain Parquet has no transactions. So each
-write goes to a hidden folder and is then renamed to ``commit=<number>-<kind>-<token>``. A write whose
+write goes to a hidden folder and is then renamed to ``commit=<number>-<token>``. A write whose
 token is already there is skipped. Like a streaming checkpoint, this needs a file system with atomic
 renames and one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from datetime import date
 from itertools import takewhile
 from typing import Any, NamedTuple
 
@@ -19,29 +21,35 @@ from pyspark.sql.types import StructType
 
 from tideweir.folders import Location
 from tideweir.functions.columns import Names, Schema, as_names, as_schema
-from tideweir.operators.keyed import latest_by_key, lookup
+from tideweir.operators.keyed import lookup
 from tideweir.session import cached
 
 COMMIT = "commit"
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 16_384
+KEPT_VERSIONS = 8
 
 _DEFINITION_FILE = "_table.json"
 _NOTES_FILE = "_notes.json"
-_FULL, _PART = "full", "part"
+_LAYERS, _BUCKETS = "_layers", "_buckets"
+_BUCKET, _REMOVED = "key_bucket", "_removed"
+
+Notes = Mapping[str, Any]
+Layers = dict[str, list[str]]
 
 
 class Commit(NamedTuple):
     number: int
-    kind: str
     token: str
 
     @property
     def folder_name(self) -> str:
-        return f"{COMMIT}={self.number:012d}-{self.kind}-{self.token}"
+        return f"{COMMIT}={self.number:012d}-{self.token}"
 
     @classmethod
     def parse(cls, folder_name: str) -> Commit:
-        number, kind, token = folder_name.removeprefix(f"{COMMIT}=").split("-", 2)
-        return cls(int(number), kind, token)
+        number, token = folder_name.removeprefix(f"{COMMIT}=").split("-", 1)
+        return cls(int(number), token)
 
 
 class _Table:
@@ -63,6 +71,7 @@ class _Table:
         self._compression = compression
         self._schema: StructType | None = None
         self._listing: dict[str, Commit] | None = None
+        self._written: set[Commit] = set()
         if isinstance(schema, Mapping):
             schema = ", ".join(f"`{name}` {type_name}" for name, type_name in schema.items())
         if schema is not None:
@@ -89,6 +98,9 @@ class _Table:
 
     def notes(self, before: str | None = None) -> dict[str, Any]:
         """The notes stored with the latest commit, leaving out the one under the token ``before``."""
+        return {name: note for name, note in self._latest_notes(before).items() if not name.startswith("_")}
+
+    def _latest_notes(self, before: str | None = None) -> dict[str, Any]:
         return next(map(self._notes_of, self._newest_first(before)), {})
 
     def _newest_first(self, before: str | None = None) -> Iterator[Commit]:
@@ -118,35 +130,46 @@ class _Table:
         self._listing = None
         return [commit for commit in self._known.values() if commit.token != before]
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        """The rows of some commits, with a `COMMIT` column that sorts in the order they were made."""
-        schema = StructType(list(self.schema)).add(COMMIT, "string")
-        paths = [(self.folder / commit.folder_name).path for commit in commits]
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some commits or their parts, with a `COMMIT` column that sorts in the order they were made."""
+        schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(COMMIT, "string")
+        paths = [(self.folder / name).path for name in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.fieldNames())
 
-    def _commit(self, rows: DataFrame, kind: str, token: str | None, notes: Mapping[str, Any] | None) -> Commit:
-        if self.has(token):
-            return self._known[token]
-        if not self.exists():
-            self._define(rows.schema)
-        rows = self._conform(rows)
+    def _commit(
+        self,
+        rows: DataFrame,
+        partition_by: list[str],
+        token: str | None,
+        notes_for: Callable[[Location, Commit], Notes | None],
+    ) -> Commit:
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path, partitionBy=self._partition_by, compression=self._compression)
-        if notes:
-            (draft / _NOTES_FILE).write_json(notes)
+        rows.write.parquet(draft.path, partitionBy=partition_by, compression=self._compression)
         latest = next(self._newest_first(), None)
-        commit = Commit(latest.number + 1 if latest else 0, kind, token or uuid.uuid4().hex)
+        commit = Commit(latest.number + 1 if latest else 0, token or uuid.uuid4().hex)
+        if notes := notes_for(draft, commit):
+            (draft / _NOTES_FILE).write_json(notes)
         # A rename can fail after it has taken effect, so the listing is trusted again only on success.
         known, self._listing = self._known, None
         draft.rename_to(self.folder / commit.folder_name)
         self._listing = known | {commit.token: commit}
+        self._written.add(commit)
         return commit
 
+    def _remove_own(self, commits: Iterable[Commit]) -> None:
+        """Remove those of ``commits`` that this very object wrote. Nothing else is ever removed."""
+        for commit in self._written.intersection(commits):
+            del self._known[commit.token]
+            self._written.remove(commit)
+            (self.folder / commit.folder_name).remove()
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name and cast them to the table's types; one that ``rows`` lacks is null."""
+        if not self.exists():
+            self._define(rows.schema)
         if rows.schema.simpleString() == self.schema.simpleString():
             return rows
         present = {name.lower() for name in rows.columns}
@@ -169,30 +192,93 @@ class AppendTable(_Table):
     ):
         super().__init__(spark, path, schema, None, partition_by, compression)
 
-    def append(self, rows: DataFrame, token: str | None = None, notes: Mapping[str, Any] | None = None) -> str:
+    def append(self, rows: DataFrame, token: str | None = None, notes: Notes | None = None) -> str:
         """Add ``rows`` unless ``token`` has been used before, and return the token of the commit."""
-        return self._commit(rows, _PART, token, notes).token
+        if self.has(token):
+            return token
+        return self._commit(self._conform(rows), self._partition_by, token, lambda *_: notes).token
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or all but those appended under the token ``before``."""
-        return self._scan(self._commits(before)).drop(COMMIT)
+        return self._rows_of(self._commits(before))
 
     def read_latest(self, is_wanted: Callable[[dict[str, Any]], bool], before: str | None = None) -> DataFrame:
         """The rows of the newest commits, going back for as long as their notes are wanted."""
-        wanted = takewhile(lambda commit: is_wanted(self._notes_of(commit)), self._newest_first(before))
-        return self._scan(list(wanted)).drop(COMMIT)
+        return self._rows_of(takewhile(lambda commit: is_wanted(self._notes_of(commit)), self._newest_first(before)))
 
     def read_commit(self, token: str) -> DataFrame:
         """The rows appended under ``token``."""
-        return self._scan([self._known[token]]).drop(COMMIT)
+        return self._rows_of([self._known[token]])
+
+    def take_back(self) -> None:
+        """Remove what this object has appended, for a table that only hands rows from one step to the next."""
+        self._remove_own(self._commits())
+
+    def _rows_of(self, commits: Iterable[Commit]) -> DataFrame:
+        return self._scan(commit.folder_name for commit in commits).select(*self.schema.names)
+
+
+class PartedTable(_Table):
+    """A table whose parts, its outermost partition folders, are added to and replaced one by one.
+
+    Each commit notes the *layers* of every part: the folders, oldest first, that make it up from then on.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows of all layers."""
+        return self._stacked(self._layers()).select(*self.schema.names)
+
+    def superseded(self) -> list[str]:
+        """The folders that none of the last `KEPT_VERSIONS` versions needs, which are safe to delete."""
+        return [(self.folder / commit.folder_name).path for commit in self._superseded()]
+
+    def _superseded(self) -> list[Commit]:
+        commits = self._commits()
+        stacks = self._layers_after(commits[: 1 - KEPT_VERSIONS]).values()
+        needed = {layer.partition("/")[0] for stack in stacks for layer in stack}
+        return [commit for commit in commits[:-KEPT_VERSIONS] if commit.folder_name not in needed]
+
+    def _layers(self, before: str | None = None) -> Layers:
+        return self._layers_after(self._commits(before))
 
+    def _layers_after(self, commits: list[Commit]) -> Layers:
+        """A table that notes no layers only grows, and so is one part with a layer per commit."""
+        if not commits:
+            return {}
+        return self._notes_of(commits[-1]).get(_LAYERS, {"": [commit.folder_name for commit in commits]})
 
-class KeyedTable(_Table):
-    """A table with one row per key.
+    def _stacked(self, layers: Layers) -> DataFrame:
+        return self._scan(layer for stack in layers.values() for layer in stack)
 
-    An upsert writes only its own rows, which override the last full copy of the table when it is
-    read. After ``compact_after`` upserts the next one writes a full copy again. A reader sees the
-    table before or after a write, never a mix.
+    def _write(
+        self, rows: DataFrame, part_column: str | None, replaced: Collection[str], token: str | None, notes: Notes
+    ) -> None:
+        """Put ``rows`` on top of their parts, after emptying the ``replaced`` ones."""
+        kept = {part: stack for part, stack in self._layers().items() if part not in replaced}
+
+        def with_layers(draft: Location, commit: Commit) -> Notes:
+            parts = [name for name in draft.names() if name.startswith(f"{part_column}=")] if part_column else [""]
+            grown = {part: [*kept.get(part, []), f"{commit.folder_name}/{part}"] for part in parts}
+            return {**notes, _LAYERS: kept | grown}
+
+        self._commit(rows, [*filter(None, [part_column]), *self._partition_by], token, with_layers)
+        if len(self._written) > KEPT_VERSIONS:
+            self._remove_own(self._superseded())
+
+    @staticmethod
+    def _touched(layers: Layers, parts: DataFrame) -> Layers:
+        """The layers of the parts that the only column of ``parts`` names."""
+        names = {f"{parts.columns[0]}={value}" for value in parts.distinct().toArrow()[0].to_pylist()}
+        return {part: stack for part, stack in layers.items() if part in names}
+
+
+class KeyedTable(PartedTable):
+    """A table in which the latest write of a key, usually one row, overrides the earlier ones.
+
+    An upsert writes only its own rows, a lookup reads only the parts that its keys lie in, and a part is
+    rewritten alone once it has had ``compact_after`` upserts. The parts are the values of the key column
+    ``by_date`` or else hash buckets of the key, which multiply as they outgrow ``bucket_bytes``. A reader
+    sees the table before or after a write, never a mix.
     """
 
     def __init__(
@@ -202,46 +288,54 @@ class KeyedTable(_Table):
         key: Names,
         schema: Schema | Mapping[str, str] | None = None,
         *,
+        by_date: str | None = None,
         partition_by: Names = (),
         compact_after: int = 16,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         super().__init__(spark, path, schema, key, partition_by, None)
-        self._compact_after = compact_after
-        self._written: list[Commit] = []
+        self._by_date, self._compact_after, self._bucket_bytes = by_date, compact_after, bucket_bytes
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is, or as it was before the write under the token ``before``."""
-        live = self._live(before)
-        full = self._scan(live[:1]).drop(COMMIT)
-        if len(live) <= 1:
-            return full
-        changes = self._scan(live[1:])
-        untouched = lookup(full, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(latest_by_key(changes, self.key, COMMIT).drop(COMMIT))
+    def read(self, before: str | None = None, since: date | None = None) -> DataFrame:
+        """The table as it is, or was before the write under the token ``before``; of dated parts, those ``since``."""
+        first = f"{self._by_date}={since}" if since else ""
+        return self._merged({part: stack for part, stack in self._layers(before).items() if part >= first})
 
     def rows_for(self, rows: DataFrame, before: str | None = None) -> DataFrame | None:
         """The stored rows with a key that occurs in ``rows``; ``None`` until the first write."""
-        if not self._live(before):
+        if not self._commits(before):
             return None
-        return lookup(self.read(before), rows.select(*self.key).distinct(), self.key, "left_semi")
-
-    def replace(self, rows: DataFrame, token: str | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows``, which have one row per key, the whole table."""
-        self._write(rows, _FULL, token, notes)
-
-    def upsert(self, rows: DataFrame, token: str | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert the new keys of ``rows``, which have one row per key, and overwrite the known ones."""
-        live = self._live()
-        if len(live) > self._compact_after and not self.has(token):
-            self.replace(self.read(), notes=self.notes())
-        self._write(rows, _PART if live else _FULL, token, notes)
+        keys, layers = rows.select(*self.key).distinct(), self._layers(before)
+        placed, part_column = self._placed(keys, self._buckets(before))
+        if part_column:
+            layers = self._touched(layers, placed.select(part_column))
+        return lookup(self._merged(layers), keys, self.key, "left_semi")
+
+    def replace(self, rows: DataFrame, token: str | None = None, notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        if not self.has(token):
+            self._store(self._conform(rows), self._layers(), self._buckets(), token, notes)
+
+    def upsert(
+        self, rows: DataFrame, token: str | None = None, notes: Notes | None = None, *, remove: DataFrame | None = None
+    ) -> None:
+        """Insert the new keys of ``rows`` and overwrite the known ones. Other keys that occur in ``remove`` go."""
+        if self.has(token):
+            return
+        rows = self._conform(rows)
+        if layers := self._layers():
+            self._tidy(layers)
+            if remove is not None:
+                gone = remove.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
+                rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._store(rows, (), self._buckets(), token, notes)
 
     def merge(
         self,
         rows: DataFrame,
         reduce: Callable[[DataFrame], DataFrame],
         token: str | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Combine ``rows`` with the stored rows of their keys.
 
@@ -249,31 +343,59 @@ class KeyedTable(_Table):
         """
         if not self.is_written():
             self.replace(reduce(rows), token, notes)
-            return
-        with cached(reduce(rows)) as arrived:
-            self.upsert(reduce(arrived.unionByName(self.rows_for(arrived))), token, notes)
+        elif not self.has(token):
+            with cached(reduce(rows)) as arrived:
+                self.upsert(reduce(arrived.unionByName(self.rows_for(arrived))), token, notes)
+
+    def _buckets(self, before: str | None = None) -> int:
+        return self._latest_notes(before).get(_BUCKETS, 1)
+
+    def _placed(self, rows: DataFrame, buckets: int) -> tuple[DataFrame, str | None]:
+        """``rows``, and the column that tells their part; none while the table is one part."""
+        if self._by_date or buckets == 1:
+            return rows, self._by_date
+        key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets))), _BUCKET
+
+    def _store(
+        self, rows: DataFrame, replaced: Collection[str], buckets: int, token: str | None, notes: Notes | None
+    ) -> None:
+        rows, part_column = self._placed(rows, buckets)
+        laid_out = rows.hint("rebalance", part_column) if part_column else rows
+        self._write(laid_out, part_column, replaced, token, {**(notes or {}), _BUCKETS: buckets})
+
+    def _tidy(self, layers: Layers) -> None:
+        """Split the buckets if they have outgrown their size, or else compact the parts with too many layers."""
+        buckets = self._buckets()
+        size = 0 if self._by_date else (self.folder / max(layers.values())[0]).size()
+        if size > self._bucket_bytes and buckets < MAX_BUCKETS:
+            buckets = min(buckets * math.ceil(2 * size / self._bucket_bytes), MAX_BUCKETS)
+        else:
+            layers = {part: stack for part, stack in layers.items() if len(stack) > self._compact_after}
+        if layers:
+            self._store(self._merged(layers), layers, buckets, None, self.notes())
+
+    def _merged(self, layers: Layers) -> DataFrame:
+        rows = self._stacked(layers)
+        if changes := [layer for stack in layers.values() for layer in stack[1:]]:
+            newest = self._scan(changes).groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
+            rows = lookup(rows, newest, self.key).where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
+        return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
+
+
+def _open(spark: SparkSession, path: str) -> PartedTable:
+    key = (Location(spark, path) / _DEFINITION_FILE).read_json()["key"]
+    return PartedTable(spark, path, None, None, (), None) if key is None else KeyedTable(spark, path, key)
 
-    def _live(self, before: str | None = None) -> list[Commit]:
-        """The last full copy and the upserts after it."""
-        commits = self._commits(before)
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0) :]
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None, notes: Mapping[str, Any] | None) -> None:
-        """Commit, then drop what this object itself wrote before the last three full copies.
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read back any table or topic folder, also while a job is writing to it."""
+    return _open(spark, path).read()
 
-        Those three serve running readers and a replay of the latest batch.
-        """
-        if self.has(token):
-            return
-        self._written.append(self._commit(rows, kind, token, notes))
-        copies = [commit for commit in self._written if commit.kind == _FULL]
-        while len(copies) >= 3 and self._written[0] < copies[-3]:
-            outdated = self._written.pop(0)
-            (self.folder / outdated.folder_name).remove()
-            del self._known[outdated.token]
 
+def list_superseded(spark: SparkSession, path: str) -> DataFrame:
+    """List the folders of a table that no recent version needs, for a retention task to delete.
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read back an `AppendTable` or a `KeyedTable`, also while a job is writing to it."""
-    key = (Location(spark, path) / _DEFINITION_FILE).read_json()["key"]
-    return (AppendTable(spark, path) if key is None else KeyedTable(spark, path, key)).read()
+    A job removes only what it has written in the same run, so those of earlier runs stay until then.
+    """
+    return spark.createDataFrame([(folder,) for folder in _open(spark, path).superseded()], "folder string")

@@ -77,8 +77,10 @@ def kafka_producer_options(servers: str, topic: str, compression: str | None = N
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str, compression: str | None = None) -> None:
     """Send a topic's messages at least once. Needs Spark's Kafka connector on the class path.
 
-    A key keeps its order only if one producer sends it, so each partition is sent by one task.
+    A key keeps its order only if one producer sends it, so the tasks share out the keys. Messages
+    without a key have no order to keep and are spread over all tasks.
     """
-    ordered = messages.repartition("partition_no").sortWithinPartitions("partition_no", "msg_offset")
+    loose = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
+    ordered = messages.repartition(F.col("msg_key"), loose).sortWithinPartitions("partition_no", "msg_offset")
     records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), "headers")
     records.write.format("kafka").options(**kafka_producer_options(servers, topic, compression)).save()

@@ -19,18 +19,21 @@ Writer = Callable[[str, pa.Table], None]
 """Stores one chunk under its id. It may be given the same chunk again, and must then keep it once."""
 
 CHUNK_ROWS = 1_000
+MAX_TASKS = 2_048
 
-_CHUNKS_PER_TASK = 32
+_LEAST_CHUNKS_PER_TASK = 32
 
 
-def write_with(rows: DataFrame, writer: Writer, order: Names, token: str, chunk_rows: int = CHUNK_ROWS) -> None:
-    """Call ``writer`` with every row once, in chunks of at most ``chunk_rows``.
+def write_with(
+    rows: DataFrame, writer: Writer, order: Names, token: str, chunk_rows: int = CHUNK_ROWS, max_tasks: int = MAX_TASKS
+) -> None:
+    """Call ``writer`` with every row once, in chunks of at most ``chunk_rows``, from at most ``max_tasks`` tasks.
 
     A chunk's id and content depend only on ``token`` and on the rows, told apart by ``order``. So
     whether a task or the whole batch is repeated, the writer sees the same chunks again.
     """
     order = as_names(order)
-    tasks = max(1, math.ceil(rows.count() / (chunk_rows * _CHUNKS_PER_TASK)))
+    tasks = min(max(1, math.ceil(rows.count() / (chunk_rows * _LEAST_CHUNKS_PER_TASK))), max_tasks)
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
