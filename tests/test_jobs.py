@@ -137,12 +137,16 @@ def test_a_second_delivery_changes_the_top_hit_and_embeds_only_new_books(spark,
     assert [len(vector) for vector in column(rebuilt, "embeddings")] == [8, 8, 8]
 
 
-def test_revenue_is_summed_within_each_chunk(spark, tmp_path):
+def test_revenue_is_summed_within_each_chunk_of_every_export(spark, tmp_path):
     lines = ["3,1,007,1,,soon", "1,1,007,2,1.5,3/1/2024 9:00", "2,1,007,-1,1.0,", "4,1,,1,1.0,", "5,1,7 ,1,NaN,"]
-    source = write(tmp_path / "export/lines.csv", "line_id,invoice_no,stock_code,quantity,price,invoice_date", *lines)
+    header = "line_id,invoice_no,stock_code,quantity,price,invoice_date"
+    source = write(tmp_path / "export/lines.csv", header, *lines)
     for _ in range(2):
         revenue = retail.revenue_per_chunk(spark, source, f"{tmp_path}/output", chunk_rows=2)
     assert sorted(map(tuple, revenue.collect())) == [(0, "007", 2.0), (1, "007", 0.0), (2, "7 ", 0.0)]
+    write(tmp_path / "export/later.csv", header, "1,2,007,4,2.0,")
+    revenue = retail.revenue_per_chunk(spark, source, f"{tmp_path}/output", chunk_rows=2)
+    assert sorted(map(tuple, revenue.collect()))[3:] == [(3, "007", 8.0)]
 
 
 def test_ticks_load_from_text_files_and_bad_lines_say_why(spark, tmp_path):

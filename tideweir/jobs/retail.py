@@ -14,10 +14,10 @@ from tideweir.operators.chunks import CHUNK_ROWS
 from tideweir.operators.invoices import pack_invoice_lines, revenue_by_code, unpack_invoice_lines
 from tideweir.operators.lines import parse_csv_lines
 from tideweir.operators.messages import encode_messages, message_key
-from tideweir.session import cached, spread
+from tideweir.session import spread
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
-from tideweir.sources.files import read_csv
+from tideweir.sources.files import stream_files
 from tideweir.sources.lines import stream_lines, with_line_ids
 from tideweir.sources.schemas import RETAIL_LINES
 from tideweir.sources.topics import stream_topic
@@ -49,17 +49,21 @@ def revenue_per_chunk(
     chunk_rows: int = CHUNK_ROWS,
     csv_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Publish a CSV export in chunks to the topic ``transactions``, and sum each chunk's revenue per stock code.
+    """Publish CSV exports in chunks to the topic ``transactions``, and sum each chunk's revenue per stock code.
 
-    The export is published once; a second run reads the topic again from its start. ``csv_options``
-    go to Spark's CSV reader, such as an ``encoding``.
+    Each file is published once. Those that are new in a run form one export, whose chunks are numbered on
+    from the last. ``csv_options`` go to Spark's CSV reader, such as an ``encoding``.
     """
     topic = TopicFolder(spark, f"{output}/transactions")
-    token = "export"
-    if not topic.has(token):
-        lines = read_csv(spark, source, RETAIL_LINES, **(csv_options or {}))
-        with cached(lines), cached(pack_invoice_lines(lines, chunk_rows)) as chunks:
-            topic.publish(encode_messages(chunks, "message_key", "message_value"), "chunk_no", token)
+
+    def publish(batch: Batch) -> None:
+        before = topic.notes(before=batch.token).get("chunks", 0)
+        chunks = batch.keep(pack_invoice_lines(batch.keep(batch.rows), chunk_rows, first_chunk=before))
+        messages = encode_messages(chunks, "message_key", "message_value")
+        topic.publish(messages, "chunk_no", batch.token, chunks=before + chunks.count())
+
+    lines = stream_files(spark, source, RETAIL_LINES, file_format="csv", **(csv_options or {}))
+    run_stream(lines, publish, f"{output}/checkpoint")
     received = unpack_invoice_lines(spread(topic.read())).withColumn("chunk_no", message_key().cast("bigint"))
     return revenue_by_code(received.where("stock_code != ''"), within="chunk_no").drop("line_count")
 

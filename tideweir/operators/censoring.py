@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ _RULES_TYPE = "array<struct<position: bigint, pattern: string, mask: string>>"
 class Censor:
     """Masks the ``terms`` of a table with the columns ``position`` and ``term``.
 
-    Up to ``max_inline_terms`` terms become constants of the plan, which then needs no shuffle and
-    also runs on streams. A longer list is joined to the words of the texts instead.
+    Up to ``max_inline_terms`` terms become constants of the plan, which then needs no shuffle. A longer
+    list is joined to the words of a table instead. A stream cannot be grouped for that join, so there a
+    list of any length becomes constants.
     """
 
     def __init__(self, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
@@ -48,11 +50,12 @@ class Censor:
     def apply(self, rows: DataFrame, text: ColumnOrName, into: str) -> DataFrame:
         """Add the masked ``text`` as the column ``into``. Null stays null."""
         text = as_column(text)
-        if self._inline is None:
+        if self._inline is None and not rows.isStreaming:
             return self._apply_by_join(rows, text, into)
-        index = F.from_json(F.lit(json.dumps(self._inline)), f"map<string, {_RULES_TYPE}>")
+        inline = _by_anchor(self._rules.toLocalIterator()) if self._inline is None else self._inline
+        index = F.from_json(F.lit(json.dumps(inline)), f"map<string, {_RULES_TYPE}>")
         # Anchors hold only word characters. As SQL text the set costs one call to Spark, not one per anchor.
-        anchors = ", ".join(f"'{anchor}'" for anchor in self._inline) or "NULL"
+        anchors = ", ".join(f"'{anchor}'" for anchor in inline) or "NULL"
         found = F.array_distinct(F.expr(f"filter(_words, word -> word IN ({anchors}))"))
         rules = F.flatten(F.transform(found, lambda anchor: index[anchor]))
         return rows.withColumn("_words", _anchors(text)).withColumn(into, _mask(text, rules)).drop("_words")
@@ -86,7 +89,7 @@ def _rules(terms: DataFrame) -> DataFrame:
     return terms.where(term != "").select(_anchors(term)[0].alias("anchor"), rule.alias("rule"))
 
 
-def _by_anchor(rules: list[Row]) -> dict[str, list[dict]]:
+def _by_anchor(rules: Iterable[Row]) -> dict[str, list[dict]]:
     index = defaultdict(list)
     for anchor, rule in rules:
         index[anchor].append(rule.asDict())

@@ -20,8 +20,8 @@ _MESSAGE_TYPES = {
 }
 
 
-def pack_invoice_lines(lines: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """All lines, in ``line_id`` order, as column-oriented messages of strict JSON.
+def pack_invoice_lines(lines: DataFrame, chunk_rows: int = CHUNK_ROWS, first_chunk: int = 0) -> DataFrame:
+    """All lines, in ``line_id`` order, as column-oriented messages of strict JSON from ``first_chunk`` on.
 
     Unreadable dates and non-finite prices become null; their lines keep their place.
     """
@@ -32,7 +32,9 @@ def pack_invoice_lines(lines: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFr
         "Price": finite("price"),
         "InvoiceDate": format_time(parse_time("invoice_date", SLASHED_MINUTES), DASHED_SECONDS),
     }
-    return pack_chunks(with_sequence(lines, "line_id", chunk_size=chunk_rows), columns, first="line_id")
+    numbered = with_sequence(lines, "line_id", chunk_size=chunk_rows)
+    shifted = {"row_no": F.col("row_no") + first_chunk * chunk_rows, "chunk_no": F.col("chunk_no") + first_chunk}
+    return pack_chunks(numbered.withColumns(shifted), columns, first="line_id")
 
 
 def unpack_invoice_lines(messages: DataFrame) -> DataFrame:
