@@ -51,6 +51,8 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,6 +1,8 @@
 """The chat queries that SQL cannot state, against plain Python."""
 
-from itertools import accumulate
+import json
+import uuid
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -126,3 +128,59 @@ def test_estimated_mood_counts_are_close(spark, tables):
     for row in exact:
         for name in ("happy_users", "unhappy_users"):
             assert result[row["room"]][name] == pytest.approx(row[name], rel=0.06)
+
+
+def published_by_hand(tables):
+    """The published rows, each edit with the ``seq`` that began its draft."""
+    rows = [row for row in tables.rows("chat_events") if row["topic"] in ("drafts", "messages")]
+    for (_, user), own in grouped(rows, "room user_name", "ts_ns seq").items():
+        edits = [row for row in own if row["topic"] == "drafts"]
+        overtaken = {row["seq"] for row, after in pairwise(edits) if after["ts_ns"] - row["ts_ns"] <= 300_000_000}
+        awaited = draft = None
+        for row in own if user is not None else []:
+            if row["topic"] == "messages":
+                awaited, draft = row["chat_message"], None
+            elif row["seq"] in overtaken:
+                continue
+            elif awaited is not None and row["chat_message"] == awaited:
+                awaited = None
+                continue
+            elif draft is None or row["chat_message"] == "":
+                draft = row["seq"]
+            yield {**row, "draft": draft}
+
+
+def assert_drafts_published(result, tables):
+    result, expected = rows_of(result), list(published_by_hand(tables))
+    columns = "seq topic room user_name ts_ns chat_message"
+    assert_same_rows(pick(result, columns), pick(expected, columns))
+    ids = {row["seq"]: row["draft_id"] for row in result}
+    pairs = {(row["draft"], ids[row["seq"]]) for row in expected}
+    assert len(pairs) == len({draft for draft, _ in pairs}) == len(set(ids.values()))
+    assert all(name is None if draft is None else uuid.UUID(name) for draft, name in pairs)
+
+
+def test_published_drafts(spark, tables):
+    assert_drafts_published(drafts.draft_publish_job(spark, tables.folder), tables)
+
+
+def assert_frames_hold_the_chat(result, tables):
+    tags = {"role": "user_role", "name": "user_name", "profilePic": "profile_pic", "profilePicColor": "profile_color"}
+    unpacked = []
+    for message in rows_of(result):
+        frame = json.loads(message["message_value"])
+        assert (frame["topicId"], frame["streamId"]) == (message["topic_id"], message["message_key"])
+        assert frame["numericValues"] == {}
+        assert frame["timestamps"] == sorted(frame["timestamps"])
+        assert len(frame["timestamps"]) == message["entries"]
+        assert {time // 200_000_000 * 200_000_000 for time in frame["timestamps"]} == {message["frame_start_ns"]}
+        lists = {"ts_ns": frame["timestamps"], "chat_message": frame["stringValues"]["chat-message"]}
+        lists |= {tags.get(name, name): values for name, values in frame["tagValues"].items()}
+        unpacked += [dict(zip(lists, entry), topic=frame["topicId"]) for entry in zip(*lists.values(), strict=True)]
+    assert_same_rows(unpacked, pick(tables.rows("chat_events"), " ".join(unpacked[0])))
+
+
+def test_published_frames(spark, tables):
+    result = rows_of(chat.chat_frames_publish_job(spark, tables.folder))
+    assert_frames_hold_the_chat(result, tables)
+    assert len(grouped(result, "topic_id message_key frame_start_ns")) == len(result)

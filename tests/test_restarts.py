@@ -1,13 +1,14 @@
 """Streaming jobs give the same result wherever their input is cut and wherever they crash.
 
-The input arrives in three parts, and the job is started anew for each. While it handles the second
-part it is made to crash after every single write, and must each time go on from its checkpoint.
+The input arrives in parts, and the job is started anew for each. Where it is made to crash, it does so
+after every single write for the second of three parts, and must each time go on from its checkpoint.
 """
 
+import random
 from collections.abc import Callable
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from unittest import mock
@@ -35,11 +36,17 @@ from tideweir.jobs import (
 from tideweir.operators.shaping import merge_topics
 from tideweir.plans import cameras_sql, chat_sql, drafts_sql, machines_sql, sensors_sql, tracks_sql
 from tideweir.plans.cameras import FIRST_SIGHTINGS
+from tideweir.sinks.tables import read_table
 from tideweir.streaming.runner import RunOptions
 
-PERSISTENT = RunOptions(attempts=6, retry_pause=timedelta(0))
+PERSISTENT = RunOptions(attempts=9, retry_pause=timedelta(0))
 # The awkward chat runs backwards by up to three seconds and a nanosecond.
 CHAT_DISORDER = timedelta(seconds=3, microseconds=1)
+SHUFFLED = "in random order"
+SLOW = pytest.mark.slow
+CALM_AND_CRASHING = pytest.mark.parametrize(
+    "crashing", [pytest.param(False, id="calm"), pytest.param(True, id="crashing", marks=SLOW)]
+)
 
 PROGRESS = """
     SELECT topic, partition_no, count(*) AS messages, sum(copies - 1) AS redelivered, min(msg_offset) AS first_offset,
@@ -65,7 +72,10 @@ def crashing_after_every_commit():
 def arrivals(tables, name, order, inbox, parts=3):
     """Write a table into ``inbox`` in consecutive parts, pausing after each."""
     table = pq.read_table(tables.path(name))
-    table = table.sort_by(order) if order else table
+    if order == SHUFFLED:
+        table = table.take(random.Random(1).sample(range(len(table)), len(table)))
+    elif order:
+        table = table.sort_by(order)
     inbox.mkdir()
     for number, (start, end) in enumerate(pairwise(len(table) * part // parts for part in range(parts + 1))):
         pq.write_table(table[start:end], inbox / f"part-{number}.parquet")
@@ -140,6 +150,9 @@ CASES = [
     Case(chat.buffer_chat, *CHAT, equals(chat_sql.CHAT_FRAMES_PACK), {"lateness": CHAT_DISORDER}),
     Case(chat.settle_drafts, *CHAT, equals(drafts_sql.DRAFT_DEBOUNCE_STREAM), {"lateness": CHAT_DISORDER}),
     Case(chat.track_typing, *CHAT, equals(drafts_sql.TYPING_SESSIONS), {"lateness": CHAT_DISORDER}),
+    Case(chat.track_typing_strictly, *CHAT, equals(drafts_sql.TYPING_SESSIONS_LATE_STREAM)),
+    Case(chat.publish_drafts, *CHAT, test_chat.assert_drafts_published, {"lateness": CHAT_DISORDER}),
+    Case(chat.publish_frames, *CHAT, test_chat.assert_frames_hold_the_chat),
     Case(books.index_books, "books", None, test_search.assert_books_indexed),
     Case(vectors.collect_vectors, *SHUFFLED_ARCHIVE, equals(lambda tables: test_search.collection(tables).values())),
     Case(
@@ -164,32 +177,76 @@ CASES = [
 ]
 
 
-def run_in_parts(spark, tables, tmp_path, case):
-    for number in arrivals(tables, case.table, case.order, tmp_path / "inbox"):
-        with crashing_after_every_commit() if number == 1 else nullcontext():
+def run_in_parts(spark, tables, tmp_path, case, crashing):
+    for number in arrivals(tables, case.table, case.order, tmp_path / "inbox", parts=3 if crashing else 2):
+        with crashing_after_every_commit() if crashing and number == 1 else nullcontext():
             result = case.job(
                 spark, f"{tmp_path}/inbox", output=f"{tmp_path}/output", options=PERSISTENT, **case.parameters
             )
     case.check(case.shape(result), tables)
 
 
-def as_parameter(case):
-    """One job for each kind of state always runs; the others repeat those mechanisms."""
+def as_parameters(case):
+    """Every job is restarted. One for each kind of state always crashes too; the others repeat those mechanisms."""
     always = (machines.downsample_to_points, tracks.total_distances, chat.track_typing, retail.keep_revenue_totals)
-    return pytest.param(case, id=case.job.__name__, marks=() if case.job in always else pytest.mark.slow)
+    yield pytest.param(case, True, id=f"{case.job.__name__}-crashing", marks=() if case.job in always else SLOW)
+    if case.job not in always:
+        yield pytest.param(case, False, id=case.job.__name__)
 
 
-@pytest.mark.parametrize("case", [as_parameter(case) for case in CASES])
-def test_job_survives_cuts_and_crashes(spark, awkward, tmp_path, case):
-    run_in_parts(spark, awkward, tmp_path, case)
+@pytest.mark.parametrize(("case", "crashing"), [parameter for case in CASES for parameter in as_parameters(case)])
+def test_job_survives_cuts_and_crashes(spark, awkward, tmp_path, case, crashing):
+    run_in_parts(spark, awkward, tmp_path, case, crashing)
 
 
-@pytest.mark.slow
-def test_censoring_and_scoring_survives_cuts_and_crashes(spark, awkward, tmp_path):
+@CALM_AND_CRASHING
+def test_censoring_and_scoring_survives_cuts_and_crashes(spark, awkward, tmp_path, crashing):
     case = Case(
         chat.censor_and_score, *CHAT, test_chat.assert_censored_and_scored, {"word_list": awkward.path("word_list")}
     )
-    run_in_parts(spark, awkward, tmp_path, case)
+    run_in_parts(spark, awkward, tmp_path, case, crashing)
+
+
+@CALM_AND_CRASHING
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(chat.match_sentiment, chat_sql.CHAT_ATTACH_SENTIMENT_STREAM, id="match_sentiment"),
+        pytest.param(chat.keep_mood_panel, drafts_sql.TYPING_MOOD_LIVE_JOB, id="keep_mood_panel"),
+    ],
+)
+def test_chat_rows_and_scores_count_in_whichever_run_they_come(spark, awkward, tmp_path, job, sql, crashing):
+    inboxes = {name: tmp_path / name for name in ("chat_events", "chat_scores")}
+    for number, _ in zip(*[arrivals(awkward, name, SHUFFLED, inbox, 2) for name, inbox in inboxes.items()]):
+        with crashing_after_every_commit() if crashing and number == 1 else nullcontext():
+            result = job(spark, *map(str, inboxes.values()), f"{tmp_path}/output", options=PERSISTENT)
+    assert_same_rows(result, awkward.sql(sql))
+    if job is chat.keep_mood_panel:
+        sessions = read_table(spark, f"{tmp_path}/output/sessions").drop("date")
+        assert_same_rows(sessions, awkward.sql(drafts_sql.TYPING_SESSION_MOOD))
+
+
+@CALM_AND_CRASHING
+def test_polling_and_downsampling_survives_cuts_and_crashes(spark, awkward, tmp_path, crashing):
+    source = awkward.path("machine_readings")
+    for until in (datetime(2024, 3, 10, 2, 45, 40), None):
+        with crashing_after_every_commit() if crashing and until is None else nullcontext():
+            points = machines.poll_and_downsample(spark, source, str(tmp_path), until=until, options=PERSISTENT)
+    result = points.select("tags.machine_id", "time", "fields.temperature")
+    assert_same_rows(result, awkward.sql(machines_sql.MACHINE_POLL_DOWNSAMPLE_JOB))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [machines.downsample_to_points, chat.buffer_chat, chat.settle_drafts, chat.track_typing, chat.publish_drafts],
+    ids=lambda job: job.__name__,
+)
+def test_nothing_that_waits_is_late_however_it_is_cut_into_batches(spark, awkward, tmp_path, job):
+    case = next(case for case in CASES if case.job is job)
+    list(arrivals(awkward, case.table, SHUFFLED, tmp_path / "inbox"))
+    options = RunOptions(files_per_batch=1)
+    result = job(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", lateness=timedelta(0), options=options)
+    case.check(case.shape(result), awkward)
 
 
 @pytest.mark.parametrize("job", [cameras.watch_traffic, sensors.pressure_episodes], ids=lambda job: job.__name__)

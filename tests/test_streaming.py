@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tests.support.awkward_tables import MS, START
 from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of
 from tests.test_restarts import PERSISTENT, arrivals
-from tideweir.jobs import cameras, chat, consumers, sensors
+from tideweir.jobs import cameras, chat, consumers, machines, sensors
+from tideweir.operators.censoring import MAX_INLINE_TERMS, Censor
 from tideweir.operators.downsampling import downsample, with_event_time
 from tideweir.operators.keyed_functions import apply_per_key
 from tideweir.operators.messages import encode_messages
@@ -28,9 +29,9 @@ from tideweir.sinks.tables import read_table
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sinks.writers import ParquetChunkWriter
 from tideweir.sources.files import stream_files, stream_json_lines
-from tideweir.sources.schemas import CAMERA_COUNTS, CHAT_EVENTS, CHAT_SCORES, EMAILS, TOPIC_MESSAGES
+from tideweir.sources.schemas import CAMERA_COUNTS, CHAT_EVENTS, CHAT_SCORES, EMAILS, MACHINE_READINGS, TOPIC_MESSAGES
 from tideweir.streaming.redelivery import first_deliveries
-from tideweir.streaming.runner import RunOptions, run_stream, start_stream
+from tideweir.streaming.runner import RunOptions, repeat, run_stream, start_stream
 
 
 def drain(stream, folder):
@@ -40,9 +41,9 @@ def drain(stream, folder):
     return stream.sparkSession.read.parquet(f"{folder}/rows")
 
 
-def send_chat(spark, folder, *rows):
+def send_chat(spark, folder, *rows, room="lobby"):
     """Let rows of (seq, topic, user, milliseconds) arrive."""
-    events = [(seq, topic, "lobby", ms * MS, user, None, None, None, "hello") for seq, topic, user, ms in rows]
+    events = [(seq, topic, room, ms * MS, user, None, None, None, "hello") for seq, topic, user, ms in rows]
     spark.createDataFrame(events, CHAT_EVENTS).coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -84,7 +85,7 @@ def test_a_live_stream_takes_files_as_they_come(spark, tmp_path):
     assert seen == [[1], [2]]
 
 
-def test_sessions_settle_once_idle_users_are_forgotten_and_late_rows_are_kept(spark, tmp_path):
+def test_sessions_settle_once_idle_users_are_forgotten_and_late_rows_are_kept(spark, tmp_path, caplog):
     inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
 
     def run(*rows):
@@ -97,6 +98,59 @@ def test_sessions_settle_once_idle_users_are_forgotten_and_late_rows_are_kept(sp
     assert settled == [{"first_seq": 1, "drafts": 3, "end_ns": 7_000 * MS}]
     assert column(read_table(spark, f"{output}/held"), "user_name") == ["bob"]
     assert column(read_table(spark, f"{output}/late"), "seq") == [5]
+    assert "1 rows came too late" in caplog.text
+
+
+def test_a_row_from_the_future_closes_no_other_room(spark, tmp_path):
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    send_chat(spark, inbox, (1, "drafts", "ann", 0))
+    send_chat(spark, inbox, (2, "drafts", "eve", 1_900_000_000_000), room="attic")
+    chat.track_typing(spark, inbox, output)
+    send_chat(spark, inbox, (3, "drafts", "ann", 1_000))
+    sessions = pick(chat.track_typing(spark, inbox, output), "first_seq drafts")
+    assert_same_rows(sessions, [{"first_seq": 1, "drafts": 2}, {"first_seq": 2, "drafts": 1}])
+
+
+def test_an_echo_and_a_draft_are_remembered_across_runs(spark, tmp_path):
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    runs = [
+        [(1, "messages", "ann", 0), (2, "messages", "bob", 900)],
+        [(3, "drafts", "ann", 1_000), (4, "drafts", "ann", 2_000), (5, "messages", "bob", 2_900)],
+        [(6, "drafts", "ann", 3_000)],
+    ]
+    for rows in runs:
+        send_chat(spark, inbox, *rows)
+        result = chat.publish_drafts(spark, inbox, output, lateness=timedelta(0))
+    ids = {row["seq"]: row["draft_id"] for row in rows_of(result)}
+    assert sorted(ids) == [1, 2, 4, 5, 6]
+    assert ids[4] == ids[6] is not None
+    assert read_table(spark, f"{output}/drafts").count() == 1
+
+
+def test_readings_for_a_published_window_are_counted_and_kept(spark, tmp_path, caplog):
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    for times in (["00:10", "01:10"], ["00:20", "00:30", "01:20", "02:00"]):
+        readings = [(0, "m", None, None, 10, None, None, None, f"2024-01-01T00:{time}.0") for time in times]
+        spark.createDataFrame(readings, MACHINE_READINGS).coalesce(1).write.mode("append").parquet(inbox)
+        points = machines.downsample_to_points(spark, inbox, output)
+    assert points.count() == 2
+    assert pick(read_table(spark, f"{output}/late"), "readings total") == [{"readings": 2, "total": 20}]
+    assert "2 readings came after their window had closed" in caplog.text
+
+
+def test_a_repeated_step_is_retried_and_goes_on_until_it_is_stopped():
+    step = mock.Mock(side_effect=[None, OSError(), None, OSError(), None, KeyboardInterrupt()])
+    with pytest.raises(KeyboardInterrupt):
+        repeat(step, RunOptions(every=timedelta(0), attempts=2, retry_pause=timedelta(0)))
+    assert step.call_count == 6
+
+
+def test_a_long_word_list_censors_a_stream_too(spark, tmp_path):
+    send_chat(spark, f"{tmp_path}/inbox", (1, "messages", "ann", 0))
+    terms = [f"term{number}" for number in range(MAX_INLINE_TERMS)] + ["hello"]
+    censor = Censor(spark.createDataFrame(list(enumerate(terms)), "position long, term string"))
+    masked = censor.apply(stream_files(spark, f"{tmp_path}/inbox", CHAT_EVENTS), "chat_message", "masked")
+    assert column(drain(masked, tmp_path), "masked") == ["*****"]
 
 
 def test_a_message_and_its_score_find_each_other_across_a_restart(spark, tmp_path):
@@ -106,12 +160,12 @@ def test_a_message_and_its_score_find_each_other_across_a_restart(spark, tmp_pat
         send_chat(spark, events, *messages)
         verdict = (seq, "messages", "lobby", 1_000 * MS, user, "POSITIVE", 0.5)
         spark.createDataFrame([verdict], CHAT_SCORES).coalesce(1).write.mode("append").parquet(scores)
-        matched = chat.match_sentiment(spark, events, scores, output, lateness=timedelta(seconds=5))
+        matched = chat.match_sentiment(spark, events, scores, output)
         return {row["seq"]: row["score_seq"] for row in rows_of(matched)}
 
     assert run([(1, "messages", "ann", 1_000)], 11, "bob") == {1: None}
     assert run([(2, "external", "bob", 1_000), (3, "messages", "ann", 60_000)], 12, "ann") == {1: 12, 2: 11, 3: None}
-    assert sorted(column(read_table(spark, f"{output}/settled"), "seq")) == [1, 2]
+    assert run([(4, "messages", "ann", 86_400_000)], 13, "ann") == {1: 13, 2: 11, 3: None, 4: None}
 
 
 def test_downsampling_in_update_mode_reports_an_open_window_as_it_changes(spark, tmp_path):
@@ -127,15 +181,20 @@ def test_downsampling_in_update_mode_reports_an_open_window_as_it_changes(spark,
     assert means == [10, 15]
 
 
-def test_forwarding_hands_kafka_each_partition_in_order(spark, tmp_path):
-    rows = spark.range(20).withColumn("key", F.lit("player"))
-    TopicFolder(spark, tmp_path / "ticks").publish(encode_messages(rows, "key", "id"), "id")
+def test_forwarding_spreads_keys_over_tasks_and_keeps_each_in_order(spark, tmp_path):
+    rows = spark.range(200).withColumn("key", F.col("id") % 20)
+    TopicFolder(spark, tmp_path / "ticks", partitions=1).publish(encode_messages(rows, "key", "id"), "id")
     save = DataFrameWriter.save
-    with mock.patch.object(DataFrameWriter, "save", lambda writer: save(writer, f"{tmp_path}/sent", "parquet")):
+    with (
+        mock.patch.object(DataFrameWriter, "save", lambda writer: save(writer, f"{tmp_path}/sent", "parquet")),
+        overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
         consumers.forward_to_kafka(spark, f"{tmp_path}/ticks", f"{tmp_path}/output", servers="broker:9092", topic="t")
     sent = spark.read.parquet(f"{tmp_path}/sent")
     assert sent.columns == ["key", "value", "headers"]
-    assert [int(value) for value in column(sent, "value")] == list(range(20))
+    assert len(sent.inputFiles()) > 1
+    for key, records in grouped(rows_of(sent), "key").items():
+        assert [int(value) for value in column(records, "value")] == list(range(int(key), 200, 20))
 
 
 def test_a_copy_is_recognised_however_many_batches_later_it_comes(spark, tmp_path):
@@ -156,11 +215,10 @@ def test_row_functions_give_the_same_rows_on_a_stream(spark, awkward, tmp_path):
     assert_same_rows(drain(messages, tmp_path), awkward.sql(mail_sql.USER_ROW_FUNCTION))
 
 
-def test_a_keyed_function_keeps_its_state_in_the_state_store(spark, awkward, tmp_path):
-    for _ in arrivals(awkward, "camera_counts", "seq", tmp_path / "inbox", parts=2):
-        frames = stream_files(spark, tmp_path / "inbox", CAMERA_COUNTS)
-        result = drain(apply_per_key(frames, "stream_id", "seq", FIRST_SIGHTINGS), tmp_path)
-    assert_same_rows(result, awkward.sql(cameras_sql.USER_KEYED_FUNCTION_STREAM))
+def test_the_table_form_of_a_keyed_function_points_streams_to_theirs(spark, awkward):
+    frames = stream_files(spark, awkward.path("camera_counts"), CAMERA_COUNTS)
+    with pytest.raises(ValueError, match="carries state across batches"):
+        apply_per_key(frames, "stream_id", "seq", FIRST_SIGHTINGS)
 
 
 def test_a_function_without_merge_sees_a_hot_key_in_small_runs(spark, awkward, tmp_path, tiny_slices):

@@ -32,11 +32,13 @@ from tideweir.jobs import (
 )
 from tideweir.plans.catalog import all_queries
 from tideweir.session import build_session
-from tideweir.sinks.tables import read_table
+from tideweir.sinks.tables import list_superseded, read_table
 from tideweir.streaming.runner import RunOptions
 
 JOBS = (
     machines.poll_measurement,
+    machines.poll_and_downsample,
+    machines.downsample_topic,
     machines.downsample_to_points,
     machines.downsample_open_windows,
     machines.downsample_strictly,
@@ -62,8 +64,12 @@ JOBS = (
     chat.average_sentiment,
     chat.match_sentiment,
     chat.buffer_chat,
+    chat.publish_frames,
     chat.settle_drafts,
+    chat.publish_drafts,
     chat.track_typing,
+    chat.track_typing_strictly,
+    chat.keep_mood_panel,
     chat.learn_and_score_drafts,
     mail.train_spam_filter,
     mail.evaluate_spam_filter,
@@ -88,6 +94,7 @@ JOBS = (
     consumers.track_progress,
     consumers.forward_to_kafka,
     read_table,
+    list_superseded,
 )
 
 

@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideweir.functions.numbers import align
+from tideweir.functions.times import SECOND, nanos
 from tideweir.models.sentiment import (
     SentimentModel,
     classify_sentiment,
@@ -19,21 +21,40 @@ from tideweir.models.sentiment import (
 from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.censoring import Censor
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGE_KEY, MESSAGES, is_sent, room_view, verdicts
-from tideweir.operators.drafts import QUIET_PERIOD, describe_bursts, edit_runs
-from tideweir.operators.frames import FRAME_SPAN
-from tideweir.operators.shaping import with_lineage
-from tideweir.operators.typing_activity import TYPING_TIMEOUT, describe_sessions, typing_runs
+from tideweir.operators.drafts import QUIET_PERIOD, describe_bursts, edit_runs, edits_and_sends
+from tideweir.operators.frames import FRAME_SPAN, encode_frames, unpack_frames
+from tideweir.operators.messages import message_key
+from tideweir.operators.shaping import merge_topics, with_lineage
+from tideweir.operators.typing_activity import (
+    TYPING_TIMEOUT,
+    describe_sessions,
+    draft_moods,
+    typing_events,
+    typing_runs,
+)
+from tideweir.session import spread
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
+from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.schemas import CHAT_EVENTS, CHAT_SCORES
 from tideweir.sources.word_lists import read_word_list
 from tideweir.streaming import stateful
-from tideweir.streaming.event_time import DEFAULT_LATENESS, FrameBuffer, SentimentMatcher, SessionTracker
-from tideweir.streaming.runner import ONCE, Batch, RunOptions, fan_out, run_stream
+from tideweir.streaming.event_time import DEFAULT_LATENESS, DraftPublisher, FrameBuffer, SessionTracker
+from tideweir.streaming.revisions import MoodPanel, SentimentMatcher, with_verdicts
+from tideweir.streaming.runner import ONCE, Batch, RunOptions, fan_out, run_per_backlog, run_stream
 
 CHAT_STREAM = ("topic", "room")
 FRAME_ARRAYS = {"user_names": "user_name", "chat_messages": "chat_message"}
 DEFAULT_ROUTES = {"drafts": "topic = 'drafts'", "messages": "topic IN ('messages', 'external')"}
+# The names under which chat clients expect the columns in a frame.
+FRAME_STRINGS = {"chat_message": "chat-message"}
+FRAME_TAGS = {
+    "room": "room",
+    "user_role": "role",
+    "user_name": "name",
+    "profile_pic": "profilePic",
+    "profile_color": "profilePicColor",
+}
 
 _ROOM_BUCKETS = 16
 
@@ -135,22 +156,66 @@ def average_sentiment(spark: SparkSession, source: str, output: str, *, options:
 
 
 def match_sentiment(
+    spark: SparkSession, source: str, scores: str, output: str, *, options: RunOptions = ONCE
+) -> DataFrame:
+    """Keep each message with its latest score in ``messages``, however long one arrives after the other."""
+    matcher = SentimentMatcher(spark, output)
+    messages = _chat(spark, source, options).where(is_sent()).select("seq", *MESSAGE_KEY, "chat_message")
+    run_stream(with_verdicts(messages, _verdicts(spark, scores, options)), matcher, f"{output}/checkpoint", options)
+    return matcher.messages.read().drop("date")
+
+
+def keep_mood_panel(
     spark: SparkSession,
     source: str,
     scores: str,
     output: str,
     *,
-    lateness: timedelta = DEFAULT_LATENESS,
+    timeout: timedelta = TYPING_TIMEOUT,
     options: RunOptions = ONCE,
 ) -> DataFrame:
-    """Join a stream of messages to the stream of their scores, each waiting up to ``lateness`` for the other.
+    """Keep each room's typing users and their moods, second by second, in ``panel``, and their ``sessions``.
 
-    Final rows go to ``settled``. The result also has the messages that are still waiting.
+    A chat row or score counts whenever it arrives. Open sessions show as they would time out.
     """
-    matcher = SentimentMatcher(spark, output, lateness)
-    messages = _chat(spark, source, options).where(is_sent()).select("seq", *MESSAGE_KEY, "chat_message")
-    run_stream(matcher.combine(messages, _verdicts(spark, scores, options)), matcher, f"{output}/checkpoint", options)
-    return matcher.read()
+    panel = MoodPanel(spark, output, timeout)
+    events = typing_events(_chat(spark, source, options)).select("seq", "topic", *MESSAGE_KEY)
+    moods = draft_moods(stream_files(spark, scores, CHAT_SCORES, options.files_per_batch))
+    run_per_backlog(with_verdicts(events, moods), panel, f"{output}/checkpoint", options)
+    return panel.panel.read().drop("date")
+
+
+def publish_frames(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    span: timedelta = FRAME_SPAN,
+    numbers: Mapping[str, str] | None = None,
+    strings: Mapping[str, str] = FRAME_STRINGS,
+    tags: Mapping[str, str] = FRAME_TAGS,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Publish the waiting chat rows as JSON parameter frames, keyed by room, to the topic ``frames``.
+
+    The mappings go from a column to its name in a frame. Nothing is held back, so rows that come later
+    for the same span make a further frame. Returns each message with the ``entries`` that it unpacks to.
+    """
+    topic, sections = TopicFolder(spark, f"{output}/frames"), (numbers or {}, strings, tags)
+
+    def publish(batch: Batch) -> None:
+        frames = batch.keep(encode_frames(batch.rows, *CHAT_STREAM, *sections, span))
+        topic.publish(frames, ["frame_start_ns", *CHAT_STREAM], batch.token)
+
+    run_per_backlog(_chat(spark, source, options), publish, f"{output}/checkpoint", options)
+    position = ["partition_no", "msg_offset"]
+    contents = (
+        unpack_frames(spread(topic.read()), *sections)
+        .groupBy(*position, "topic_id")
+        .agg(align(F.min("ts_ns"), nanos(span)).alias("frame_start_ns"), F.count("*").alias("entries"))
+    )
+    key, value = message_key().alias("message_key"), F.col("msg_value").cast("string").alias("message_value")
+    return topic.read().join(contents, position).select("topic_id", key, "frame_start_ns", "entries", value)
 
 
 def buffer_chat(
@@ -165,7 +230,7 @@ def buffer_chat(
     """Pack each topic and room into frames of parallel arrays, into ``settled``. The result adds the open frames."""
     buffer = FrameBuffer(spark, output, CHAT_STREAM, FRAME_ARRAYS, span, lateness)
     events = _chat(spark, source, options).select("seq", "topic", *MESSAGE_KEY, "chat_message")
-    run_stream(events, buffer, f"{output}/checkpoint", options)
+    run_per_backlog(events, buffer, f"{output}/checkpoint", options)
     return buffer.read()
 
 
@@ -179,11 +244,30 @@ def settle_drafts(
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Thin a stream of edits to the last of each burst, into ``settled``. The result adds the open bursts."""
-    tracker = SessionTracker(spark, output, AUTHOR, quiet, describe_bursts, lateness)
-    run_stream(edit_runs(_chat(spark, source, options)), tracker, f"{output}/checkpoint", options)
+    tracker = SessionTracker(spark, output, edit_runs, quiet, describe_bursts, lateness)
+    edits = edits_and_sends(_chat(spark, source, options)).where(F.col("topic") == DRAFTS)
+    run_per_backlog(edits, tracker, f"{output}/checkpoint", options)
     return tracker.read()
 
 
+def publish_drafts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    quiet: timedelta = QUIET_PERIOD,
+    lateness: timedelta = DEFAULT_LATENESS,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Publish settled edits, without echoes and with a draft id, to ``drafts``, and sends to ``messages``.
+
+    The result adds the edits that are still pending, as they would settle.
+    """
+    publisher = DraftPublisher(spark, output, quiet, lateness)
+    run_per_backlog(edits_and_sends(_chat(spark, source, options)), publisher, f"{output}/checkpoint", options)
+    return publisher.read()
+
+
 def track_typing(
     spark: SparkSession,
     source: str,
@@ -194,11 +278,36 @@ def track_typing(
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Write each typing session to ``settled`` once it has ended. The result lets the open ones time out."""
-    tracker = SessionTracker(spark, output, AUTHOR, timeout, partial(describe_sessions, timeout=timeout), lateness)
-    run_stream(typing_runs(_chat(spark, source, options)), tracker, f"{output}/checkpoint", options)
+    tracker = SessionTracker(spark, output, typing_runs, timeout, partial(describe_sessions, timeout=timeout), lateness)
+    events = typing_events(_chat(spark, source, options)).select("seq", "topic", *MESSAGE_KEY)
+    run_per_backlog(events, tracker, f"{output}/checkpoint", options)
     return tracker.read()
 
 
+def track_typing_strictly(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    timeout: timedelta = TYPING_TIMEOUT,
+    lateness: timedelta = SECOND,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Track typing sessions, setting aside in ``late`` each row that lags its room by more than ``lateness``.
+
+    Lag is judged in the order of ``seq``, so the result does not depend on when the job runs. Returns the
+    sessions and the late rows together, told apart by ``kind``.
+    """
+    describe = partial(describe_sessions, timeout=timeout)
+    tracker = SessionTracker(spark, output, typing_runs, timeout, describe, lateness, by_arrival=True)
+    run_per_backlog(typing_events(_chat(spark, source, options)), tracker, f"{output}/checkpoint", options)
+    kinds = {
+        "session": tracker.read().withColumnsRenamed({"first_seq": "seq", "start_ns": "ts_ns"}),
+        "late": tracker.late.read(),
+    }
+    return merge_topics(kinds, "kind").select("seq", "kind", *AUTHOR, "ts_ns", "end_ns", "drafts", "ended_by", "lag_ns")
+
+
 def learn_and_score_drafts(spark: SparkSession, source: str, scores: str, output: str) -> DataFrame:
     """Learn a sentiment model from the scored messages, save it as ``model``, and score drafts into ``drafts``."""
     chat = read_parquet(spark, source, CHAT_EVENTS)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import stable_uuid
-from tideweir.functions.times import DAY, HOUR, MINUTE, last_boundary, window_end
-from tideweir.operators.downsampling import coarsen_totals, downsample, window_totals, with_event_time
+from tideweir.functions.times import DAY, EPOCH, HOUR, MINUTE, last_boundary, window_end
+from tideweir.operators.downsampling import coarsen_totals, window_progress, window_totals, with_event_time
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import decode_records, encode_messages, header, message_key
 from tideweir.operators.shaping import merge_topics
@@ -23,13 +26,16 @@ from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.measurements import scan_between
 from tideweir.sources.schemas import MACHINE_FIELDS, MACHINE_READINGS, MACHINE_TAGS
+from tideweir.sources.topics import stream_topic
 from tideweir.streaming import stateful
-from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
+from tideweir.streaming.runner import ONCE, Batch, RunOptions, repeat, run_per_backlog, run_stream
 
 POLL_INTERVAL = timedelta(seconds=30)
 DEFAULT_MEASUREMENT = "measurement1"
 TIERS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
+log = logging.getLogger(__name__)
+
 
 def identified(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The readings that name their machine and have a readable time, with only the given ``fields``."""
@@ -42,25 +48,52 @@ def _stream(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
 
 
 def poll_measurement(
-    spark: SparkSession, source: str, output: str, *, every: timedelta = POLL_INTERVAL, until: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    interval: timedelta = POLL_INTERVAL,
+    until: datetime | None = None,
+    options: RunOptions = ONCE,
 ) -> DataFrame:
     """Publish each reading of a measurement table once, keyed by machine, to the topic ``readings``.
 
-    Polls fall on the epoch-aligned multiples of ``every``, and the poll at T takes ``[T - every, T)``.
-    A run makes all polls after the last finished one and up to ``until`` (by default now) in a single
-    scan, so it can be scheduled at any pace and catches up after a pause.
+    Polls fall on the epoch-aligned multiples of ``interval``, and the poll at T takes ``[T - interval, T)``.
+    A pass makes all polls after the last finished one and up to ``until`` (by default now) in a single
+    scan, so it can be repeated at any pace and catches up after a pause.
     """
     topic = TopicFolder(spark, f"{output}/readings")
-    finished = topic.notes().get("last_poll")
-    start = datetime.fromisoformat(finished) if finished else None
-    end = last_boundary(until or datetime.now(UTC), every)
+    repeat(partial(_poll, source, topic, interval, until), options)
+    schema = _due(spark, source, None, EPOCH, interval).schema
+    published = decode_records(topic.read(), schema)
+    return published.select(*schema.names, message_key().alias("message_key"), header("uuid").alias("uuid"))
+
+
+def _due(spark: SparkSession, source: str, start: datetime | None, end: datetime, interval: timedelta) -> DataFrame:
     readings = read_parquet(spark, source, MACHINE_READINGS).where("machine_id IS NOT NULL")
-    due = scan_between(readings, start, end).withColumn("poll_time", window_end("event_time", every))
+    return scan_between(readings, start, end).withColumn("poll_time", window_end("event_time", interval))
+
+
+def _poll(source: str, topic: TopicFolder, interval: timedelta, until: datetime | None) -> None:
+    finished = topic.notes().get("last_poll")
+    end = last_boundary(until or datetime.now(UTC), interval)
+    due = _due(topic.spark, source, datetime.fromisoformat(finished) if finished else None, end, interval)
     if not due.isEmpty():
         messages = encode_messages(spread(due), "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
         topic.publish(messages, "seq", last_poll=end.isoformat())
-    published = decode_records(topic.read(), due.schema)
-    return published.select(*due.columns, message_key().alias("message_key"), header("uuid").alias("uuid"))
+
+
+def _publish_closed(
+    batch: Batch, output: str, topic: TopicFolder, field: str, *, lateness: timedelta, own_clocks: bool
+) -> DataFrame:
+    """Publish and return the means of the windows that a batch closes. What is too late goes to ``late``."""
+    closed, late = stateful.close_windows(batch, batch.rows, "machine_id", lateness, own_clocks=own_clocks)
+    if late is not None and (count := late.agg(F.sum("readings")).first()[0]):
+        log.warning("%d readings came after their window had closed; their totals are in %s/late", count, output)
+        AppendTable(topic.spark, f"{output}/late").append(late, batch.token, {"late_readings": count})
+    means = _with_mean(closed, field).select("machine_id", "time", field)
+    topic.publish(encode_messages(means, "machine_id"), ["time", "machine_id"], batch.token)
+    return means
 
 
 def downsample_to_points(
@@ -76,25 +109,92 @@ def downsample_to_points(
 ) -> DataFrame:
     """Average a field per machine and window, into the topic ``downsampled`` and the table ``points``.
 
-    A window is published once, when the newest reading of any machine is ``lateness`` past its end.
+    A window is published once: when all waiting input has been read, and the newest reading of any
+    machine is ``lateness`` past its end. Readings that come for it after that are added up in ``late``.
     """
     topic = TopicFolder(spark, f"{output}/downsampled")
     points = PointTable(spark, f"{output}/points")
-    # Readings without the field still move the watermark, so they are filtered after the aggregate.
-    means = downsample(identified(_stream(spark, source, options), [field]), "machine_id", field, window, lateness)
 
     def store(batch: Batch) -> None:
-        closed = batch.keep(batch.rows)
-        if closed.count():
-            messages = topic.publish(encode_messages(closed, "machine_id"), ["time", "machine_id"], batch.token)
-            windows = decode_records(messages, closed.schema)
-            points.write_points(windows, measurement, ["machine_id"], [field], batch.token)
-
-    measured = means.where(F.col(field).isNotNull()).drop("readings")
-    run_stream(measured, store, f"{output}/checkpoint", options, has_state=True)
+        means = _publish_closed(batch, output, topic, field, lateness=lateness, own_clocks=False)
+        points.write_points(means, measurement, ["machine_id"], [field], batch.token)
+
+    readings = identified(_stream(spark, source, options), [field]).drop("seq")
+    add_up = partial(window_progress, key="machine_id", field=field, every=window)
+    run_per_backlog(readings, store, f"{output}/checkpoint", options, add_up)
+    return points.read_points()
+
+
+def downsample_topic(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    topic: str = "readings",
+    field: str = "temperature",
+    window: timedelta = MINUTE,
+    lateness: timedelta = timedelta(0),
+    measurement: str = DEFAULT_MEASUREMENT,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Average a topic of polled readings into the topic ``downsampled``, and store that topic in ``points``.
+
+    Event time comes from the payload. Only a machine's own readings that have the field close its windows.
+    """
+    downsampled = TopicFolder(spark, f"{output}/downsampled")
+    points = PointTable(spark, f"{output}/points")
+    each_pass = replace(options, every=None, attempts=1)
+
+    def records(folder: str, name: str, time: str) -> DataFrame:
+        values = stream_topic(spark, folder, name, options.files_per_batch).select("msg_value")
+        schema = f"machine_id string, {time} timestamp, `{field}` double"
+        return decode_records(values, schema).drop("msg_value").dropna()
+
+    def publish(batch: Batch) -> None:
+        _publish_closed(batch, output, downsampled, field, lateness=lateness, own_clocks=True)
+
+    def store(batch: Batch) -> None:
+        points.write_points(batch.rows, measurement, ["machine_id"], [field], batch.token)
+
+    def advance() -> None:
+        add_up = partial(window_progress, key="machine_id", field=field, every=window)
+        run_per_backlog(records(source, topic, "event_time"), publish, f"{output}/checkpoint", each_pass, add_up)
+        run_stream(records(downsampled.folder.path, downsampled.name, "time"), store, f"{output}/storing", each_pass)
+
+    repeat(advance, options)
     return points.read_points()
 
 
+def poll_and_downsample(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    interval: timedelta = POLL_INTERVAL,
+    until: datetime | None = None,
+    field: str = "temperature",
+    window: timedelta = MINUTE,
+    measurement: str = DEFAULT_MEASUREMENT,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Poll a measurement table into ``readings``, average that into ``downsampled``, and store that in ``points``.
+
+    This is `poll_measurement` followed by `downsample_topic`. Each step keeps its own progress, so the two
+    can also run as separate programs.
+    """
+    readings = TopicFolder(spark, f"{output}/readings")
+    each_pass = replace(options, every=None, attempts=1)
+
+    def advance() -> None:
+        _poll(source, readings, interval, until)
+        downsample_topic(
+            spark, readings.folder.path, output, field=field, window=window, measurement=measurement, options=each_pass
+        )
+
+    repeat(advance, options)
+    return PointTable(spark, f"{output}/points").read_points()
+
+
 def downsample_open_windows(
     spark: SparkSession,
     source: str,

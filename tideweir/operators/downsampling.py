@@ -49,6 +49,15 @@ def window_totals(readings: DataFrame, key: Names, field: str, every: timedelta)
     )
 
 
+def window_progress(readings: DataFrame, key: Names, field: str, every: timedelta) -> DataFrame:
+    """`window_totals` with each window's ``newest`` event time, towards which readings without the field count too."""
+    return readings.groupBy(*as_names(key), window_end("event_time", every).alias("time")).agg(
+        F.count(field).alias("readings"),
+        F.sum(F.col(field).cast("double")).alias("total"),
+        F.max("event_time").alias("newest"),
+    )
+
+
 def coarsen_totals(totals: DataFrame, key: Names, every: timedelta) -> DataFrame:
     """Add `window_totals` up into longer windows, so that a mean is never a mean of means."""
     inside = F.col("time") - F.lit(timedelta(microseconds=1))

@@ -10,45 +10,91 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideweir.functions.columns import record
+from tideweir.functions.text import stable_uuid
 from tideweir.functions.times import nanos
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
+from tideweir.operators.keyed import latest_by_key
+from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.sessions import as_runs
 from tideweir.operators.timeline import Timeline, nearest, previous, running_sum
 
 QUIET_PERIOD = timedelta(milliseconds=300)
+PUBLISHED_SCHEMA = (
+    "seq bigint, topic string, room string, user_name string, ts_ns bigint, chat_message string, draft_id string"
+)
 
 _EDIT_COLUMNS = ("seq", *AUTHOR, "ts_ns", "chat_message")
 
 
-def _edits_and_sends(chat: DataFrame) -> DataFrame:
-    return chat.where(F.col("topic").isin(DRAFTS, MESSAGES) & F.col("user_name").isNotNull())
+def edits_and_sends(chat: DataFrame) -> DataFrame:
+    """The edits and sent messages of named authors, with only the columns that matter here."""
+    rows = chat.where(F.col("topic").isin(DRAFTS, MESSAGES) & F.col("user_name").isNotNull())
+    return rows.select("topic", *_EDIT_COLUMNS)
 
 
-def debounce(chat: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
-    """The edits that no other edit follows within ``quiet``, less the echoes.
-
-    An echo is the first such edit after a sent message that repeats its text: the input box
-    reporting what has just been sent.
-    """
+def _mark_echoes(rows: DataFrame, quiet: timedelta) -> Timeline:
+    """The sends and settled edits, with ``is_echo`` and the sent text whose echo is still ``awaited``."""
     is_edit = F.col("topic") == DRAFTS
-    is_settled = is_edit & F.coalesce(F.col("_next_edit_ns") - F.col("ts_ns") > nanos(quiet), F.lit(True))
-    repeated_send = F.when(F.col("chat_message") == F.col("_sent.chat_message"), F.col("_sent.seq"))
+    is_settled = F.coalesce(F.col("_next_edit_ns") - F.col("ts_ns") > nanos(quiet), F.lit(True))
+    repeated_send = F.when(is_edit & (F.col("chat_message") == F.col("_sent.chat_message")), F.col("_sent.seq"))
+    was_echoed = F.col("_echoed_send").eqNullSafe(F.col("_sent.seq"))
     return (
-        Timeline.of(_edits_and_sends(chat).select("topic", *_EDIT_COLUMNS), AUTHOR, ["ts_ns", "seq"])
+        Timeline.of(rows, AUTHOR, ["ts_ns", "seq"])
         .scan(
             _next_edit_ns=nearest(F.when(is_edit, F.col("ts_ns")), ahead=True, inclusive=False),
             _sent=nearest(F.when(~is_edit, F.struct("seq", "chat_message"))),
         )
-        .where(is_settled)
+        .where(~is_edit | is_settled)
         .scan(_echoed_send=nearest(repeated_send, inclusive=False))
-        .rows.where(repeated_send.isNull() | (repeated_send == F.col("_echoed_send")))
-        .select(*_EDIT_COLUMNS)
+        .with_columns(
+            is_echo=repeated_send.isNotNull() & ~was_echoed,
+            awaited=F.when(repeated_send.isNull() & ~was_echoed, F.col("_sent.chat_message")),
+        )
     )
 
 
+def debounce(chat: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
+    """The edits that no other edit follows within ``quiet``, less the echoes.
+
+    An echo is the first such edit after a sent message that repeats its text: the input box
+    reporting what has just been sent.
+    """
+    marked = _mark_echoes(edits_and_sends(chat), quiet).rows
+    return marked.where((F.col("topic") == DRAFTS) & ~F.col("is_echo")).select(*_EDIT_COLUMNS)
+
+
+def follow_drafts(rows: DataFrame, quiet: timedelta = QUIET_PERIOD, carried: DataFrame | None = None) -> DataFrame:
+    """Of `edits_and_sends`: the sends and settled edits, with ``is_echo`` and the current ``draft_id``.
+
+    An edit that is no echo starts a draft if none is open or if it empties the box, and a send closes the
+    draft. ``carried`` holds the `draft_contexts` of earlier rows. `published` picks what clients see.
+    """
+    is_edit, is_kept = F.col("topic") == DRAFTS, ~F.col("is_echo")
+    starts_draft = is_kept & (F.col("chat_message").eqNullSafe("") | ~F.coalesce("_in_draft", F.lit(False)))
+    new_draft = record(id=stable_uuid(*AUTHOR, "seq"))
+    followed = (
+        _mark_echoes(after_carried(carried, rows.withColumn("draft_id", F.lit(None).cast("string"))), quiet)
+        .scan(_in_draft=nearest(F.when(is_kept, is_edit | F.col("draft_id").isNotNull()), inclusive=False))
+        .scan(_draft=nearest(F.when(~is_edit, record(id=F.col("draft_id"))).when(starts_draft, new_draft)))
+    )
+    return followed.rows.where(FRESH).select(*rows.columns, "is_echo", "awaited", F.col("_draft.id").alias("draft_id"))
+
+
+def published(followed: DataFrame) -> DataFrame:
+    """The result of `follow_drafts` without its echoes."""
+    return followed.where(~F.col("is_echo")).select("seq", "topic", *AUTHOR, "ts_ns", "chat_message", "draft_id")
+
+
+def draft_contexts(followed: DataFrame) -> DataFrame:
+    """Per author, one send that stands for all rows so far: it has the awaited text and leaves the draft open."""
+    needed = followed.select("seq", *AUTHOR, "ts_ns", F.col("awaited").alias("chat_message"), "draft_id")
+    return latest_by_key(needed, AUTHOR, ["ts_ns", "seq"]).withColumn("topic", F.lit(MESSAGES))
+
+
 def edit_runs(chat: DataFrame) -> DataFrame:
     """The edits as runs for `merge_runs`, whose sessions are then the bursts of typing."""
-    return as_runs(_edits_and_sends(chat).where(F.col("topic") == DRAFTS).select(*_EDIT_COLUMNS))
+    return as_runs(edits_and_sends(chat).where(F.col("topic") == DRAFTS).select(*_EDIT_COLUMNS))
 
 
 def describe_bursts(sessions: DataFrame) -> DataFrame:
@@ -62,7 +108,7 @@ def number_drafts(chat: DataFrame) -> DataFrame:
     A draft starts with the first edit, with an edit after a send, and with an edit that empties the box.
     """
     is_edit = F.col("topic") == DRAFTS
-    rows = _edits_and_sends(chat).select(
+    rows = edits_and_sends(chat).select(
         "seq", *AUTHOR, "topic", "ts_ns", F.col("chat_message").eqNullSafe("").alias("_is_cleared")
     )
     starts_draft = is_edit & (F.col("_is_cleared") | ~F.coalesce("_after_edit", F.lit(False)))

@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import Names, as_names
-from tideweir.functions.json_values import json_integer, json_list, json_member, json_number, json_string
-from tideweir.functions.numbers import align
+from tideweir.functions.columns import Names, as_names, record
+from tideweir.functions.json_values import json_integer, json_list, json_member, json_number, json_record, json_string
+from tideweir.functions.numbers import align, finite
 from tideweir.functions.times import nanos
-from tideweir.operators.messages import with_json_body
+from tideweir.operators.messages import encode_messages, with_json_body
 
 FRAME_SPAN = timedelta(milliseconds=200)
 
@@ -32,6 +32,32 @@ def pack_frames(rows: DataFrame, key: Names, arrays: Mapping[str, str], span: ti
     )
 
 
+def encode_frames(
+    rows: DataFrame,
+    topic: str,
+    stream: str,
+    numbers: Mapping[str, str],
+    strings: Mapping[str, str],
+    tags: Mapping[str, str],
+    span: timedelta = FRAME_SPAN,
+) -> DataFrame:
+    """`pack_frames` by the columns ``topic`` and ``stream``, as the JSON messages that `unpack_frames` reads.
+
+    The messages are keyed by their stream. The three mappings go from a column to a parameter of the frame.
+    """
+    sections = {"numericValues": numbers, "stringValues": strings, "tagValues": tags}
+    values = {f"_numericValues_{column}": finite(F.col(column).cast("double")) for column in numbers}
+    for section in ("stringValues", "tagValues"):
+        values |= {f"_{section}_{column}": F.col(column).cast("string") for column in sections[section]}
+    frames = pack_frames(rows.withColumns(values), [topic, stream], {name: name for name in values}, span)
+    parameters = [
+        record(**{name: F.col(f"_{section}_{column}") for column, name in names.items()}).alias(section)
+        for section, names in sections.items()
+    ]
+    body = json_record(F.col(topic).alias("topicId"), F.col(stream).alias("streamId"), "timestamps", *parameters)
+    return encode_messages(frames, stream, body).drop("timestamps", *values)
+
+
 def unpack_frames(
     messages: DataFrame, numbers: Mapping[str, str], strings: Mapping[str, str], tags: Mapping[str, str]
 ) -> DataFrame:

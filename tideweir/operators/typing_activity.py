@@ -27,10 +27,14 @@ TWO_TYPING = "<b>{first} and {second}</b> are typing..."
 MANY_TYPING = "<b>{users}</b> users are typing..."
 
 
+def typing_events(chat: DataFrame) -> DataFrame:
+    """The rows that start, extend or end a session: the drafts and messages of named authors."""
+    return chat.where(((F.col("topic") == DRAFTS) | is_sent()) & F.col("user_name").isNotNull())
+
+
 def typing_runs(chat: DataFrame) -> DataFrame:
     """The drafts of named authors as runs for `merge_runs`, with their messages as stops."""
-    activity = chat.where(((F.col("topic") == DRAFTS) | is_sent()) & F.col("user_name").isNotNull())
-    return as_runs(activity.select("seq", *AUTHOR, "ts_ns", "topic"), is_sent()).drop("topic")
+    return as_runs(typing_events(chat).select("seq", *AUTHOR, "ts_ns", "topic"), is_sent()).drop("topic")
 
 
 def describe_sessions(sessions: DataFrame, timeout: timedelta = TYPING_TIMEOUT) -> DataFrame:
@@ -142,14 +146,26 @@ def typists_over_time(spans: DataFrame, every: timedelta = SECOND) -> DataFrame:
     return moments.select(*AUTHOR, from_epoch("at_ns", "ns").alias("at_time"), "first_seq", "start_ns", "mood")
 
 
-def mood_bands(typists: DataFrame, positive: float = 0.5, negative: float = -0.5) -> DataFrame:
-    """The typing users of each room, time and ``band``. A mood exactly on a bound is in no band."""
+def _band(positive: float, negative: float) -> Column:
     mood = F.col("mood")
-    band = (
+    return (
         F.when(mood > positive, "positive")
         .when(mood < negative, "negative")
         .when((mood > negative) & (mood < positive), "neutral")
     )
+
+
+def mood_panel(typists: DataFrame, positive: float = 0.5, negative: float = -0.5) -> DataFrame:
+    """Per room and time, the number of typing ``users``, how many are in each band, and their mean mood."""
+    bands = [F.count_if(_band(positive, negative) == name).alias(name) for name in ("positive", "neutral", "negative")]
+    return typists.groupBy("room", "at_time").agg(
+        F.count("*").alias("users"), *bands, F.avg(F.coalesce("mood", F.lit(0.0))).alias("mean_sentiment")
+    )
+
+
+def mood_bands(typists: DataFrame, positive: float = 0.5, negative: float = -0.5) -> DataFrame:
+    """The typing users of each room, time and ``band``. A mood exactly on a bound is in no band."""
+    band = _band(positive, negative)
     return (
         typists.where(band.isNotNull())
         .groupBy("room", "at_time", band.alias("band"))

@@ -73,6 +73,11 @@ def chat_frames_pack_stream(spark: SparkSession, tables: str) -> DataFrame:
     return chat.buffer_chat(spark, path_of(tables, _EVENTS), work_folder(spark, "chat-frames"))
 
 
+def chat_frames_publish_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The chat as JSON parameter frames on a topic, each with the number of rows that it unpacks to."""
+    return chat.publish_frames(spark, path_of(tables, _EVENTS), work_folder(spark, "published-frames"))
+
+
 def chat_frames_unpack(spark: SparkSession, tables: str) -> DataFrame:
     """The archived chat frames as one row per timestamp."""
     return unpack_frames(

@@ -31,6 +31,11 @@ def draft_debounce_stream(spark: SparkSession, tables: str) -> DataFrame:
     return chat.settle_drafts(spark, path_of(tables, _EVENTS), work_folder(spark, "bursts"))
 
 
+def draft_publish_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What chat clients publish for a stream of edits and sends: settled drafts with their ids, and messages."""
+    return chat.publish_drafts(spark, path_of(tables, _EVENTS), work_folder(spark, "published-drafts"))
+
+
 def draft_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every edit and send, the edits numbered by the draft that they belong to."""
     return number_drafts(load(spark, tables, _EVENTS))
@@ -46,6 +51,17 @@ def typing_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
     return chat.track_typing(spark, path_of(tables, _EVENTS), work_folder(spark, "typing"))
 
 
+def typing_sessions_late_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The typing sessions when a row may lag its room by a second, and the rows that lagged by more."""
+    return chat.track_typing_strictly(spark, path_of(tables, _EVENTS), work_folder(spark, "strict-typing"))
+
+
+def typing_mood_live_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Second by second, how many users of each room are typing and in what mood, from both streams."""
+    inputs = [path_of(tables, name) for name in (_EVENTS, "chat_scores")]
+    return chat.keep_mood_panel(spark, *inputs, work_folder(spark, "mood-panel"))
+
+
 def typing_session_mood(spark: SparkSession, tables: str) -> DataFrame:
     """Each typing session with the last mood scored during it."""
     return typing_activity.session_moods(_spans_with_moods(spark, tables))

@@ -61,6 +61,19 @@ TYPING_SESSIONS = f"""
 
 TYPING_SESSIONS_STREAM = TYPING_SESSIONS
 
+TYPING_SESSIONS_LATE_STREAM = f"""
+    WITH judged AS (
+        SELECT *, max(ts_ns) OVER (PARTITION BY room ORDER BY seq) - ts_ns AS lag_ns
+        FROM chat_events WHERE topic IN ('drafts', 'messages', 'external') AND user_name IS NOT NULL
+    ),
+    timely AS (SELECT * FROM judged WHERE lag_ns <= {_SECOND_NS})
+    SELECT first_seq AS seq, 'session' AS kind, room, user_name, start_ns AS ts_ns, end_ns, drafts, ended_by,
+           NULL::BIGINT AS lag_ns
+    FROM ({TYPING_SESSIONS.replace("chat_events", "timely")})
+    UNION ALL
+    SELECT seq, 'late', room, user_name, ts_ns, NULL, NULL, NULL, lag_ns FROM judged WHERE lag_ns > {_SECOND_NS}
+"""
+
 _TYPISTS = f"""
     sessions AS ({TYPING_SESSIONS}),
     moods AS (
@@ -105,6 +118,14 @@ TYPING_MOOD_MEAN = f"""
     SELECT room, at_time, count(*) AS users, avg(coalesce(mood, 0)) AS mean_sentiment FROM typists GROUP BY ALL
 """
 
+TYPING_MOOD_LIVE_JOB = f"""
+    WITH {_TYPISTS}
+    SELECT room, at_time, count(*) AS users, count(*) FILTER (mood > 0.5) AS positive,
+           count(*) FILTER (abs(mood) < 0.5) AS neutral, count(*) FILTER (mood < -0.5) AS negative,
+           avg(coalesce(mood, 0)) AS mean_sentiment
+    FROM typists GROUP BY ALL
+"""
+
 TYPING_BANNER = f"""
     WITH {_TYPISTS},
     named AS (

@@ -38,6 +38,13 @@ def machine_downsample_job(spark: SparkSession, tables: str) -> DataFrame:
     return points.select("tags.machine_id", "time", "fields.temperature")
 
 
+def machine_poll_downsample_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The points left by polling the whole history into a topic and downsampling that, machine by machine."""
+    until = end_of_history(load(spark, tables, _READINGS), machines.POLL_INTERVAL)
+    points = machines.poll_and_downsample(spark, path_of(tables, _READINGS), work_folder(spark, "polled"), until=until)
+    return points.select("tags.machine_id", "time", "fields.temperature")
+
+
 def machine_downsample_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The one-minute means of all four fields per machine."""
     return downsample(machines.identified(load(spark, tables, _READINGS), MACHINE_FIELDS), "machine_id", MACHINE_FIELDS)

@@ -26,6 +26,13 @@ MACHINE_DOWNSAMPLE_JOB = f"""
     GROUP BY machine_id, time
 """
 
+MACHINE_POLL_DOWNSAMPLE_JOB = f"""
+    WITH {_TIMED}
+    SELECT machine_id, time, avg(temperature) AS temperature
+    FROM measured GROUP BY machine_id, time
+    QUALIFY time < max(time) OVER (PARTITION BY machine_id)
+"""
+
 MACHINE_DOWNSAMPLE_FIELDS = f"""
     WITH {_TIMED}
     SELECT machine_id, time, count(*) AS readings, avg(temperature) AS temperature,

@@ -1,13 +1,14 @@
-"""Operators on a stream that need their rows in event-time order, exact to the nanosecond.
+"""Chat operators on a stream that need their rows in event-time order, exact to the nanosecond.
 
-Rows are held back in a table until the watermark, the newest ``ts_ns`` less the allowed lateness, has
-passed them. The rows that a batch releases then go through the table operator. Since the held rows
-are an ordinary table, the results that are still open can be read at any time, which Spark's own
-watermark operators do not allow.
+Spark's watermark is one clock for a whole stream, so one busy or badly stamped room would close the
+sessions of all others. These handlers for `run_per_backlog` keep each room's newest ``ts_ns`` in a table
+instead. The rows of a batch are joined to it and go through the ordinary table operator together with
+their rooms' unfinished rows. What lies more than the allowed lateness behind its room is final.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from datetime import timedelta
@@ -18,87 +19,110 @@ from pyspark.sql import functions as F
 from tideweir.functions.columns import Names
 from tideweir.functions.numbers import align
 from tideweir.functions.times import nanos
-from tideweir.operators.chat import attach_sentiment
+from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
+from tideweir.operators.drafts import PUBLISHED_SCHEMA, QUIET_PERIOD, draft_contexts, follow_drafts, published
 from tideweir.operators.frames import FRAME_SPAN, pack_frames
+from tideweir.operators.keyed import lookup
+from tideweir.operators.messages import decode_records, encode_messages
+from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.sessions import merge_runs
+from tideweir.operators.timeline import Timeline, running_max
 from tideweir.sinks.tables import AppendTable, KeyedTable
+from tideweir.sinks.topics import TopicFolder
 from tideweir.streaming.runner import Batch
 
 DEFAULT_LATENESS = timedelta(minutes=10)
 
+_HORIZON = "_horizon_ns"
 
-class EventTimeOperator(ABC):
-    """A batch handler that keeps three tables in ``folder``.
+log = logging.getLogger(__name__)
 
-    ``settled`` gets each final result once, ``held`` has the rows that still wait, and ``late`` keeps
-    the rows that came after the watermark had passed them, so that none is lost.
+
+class RoomOperator(ABC):
+    """Keeps three tables in ``folder``, of which a batch reads and writes only its own rooms.
+
+    ``clocks`` has each room's newest time and ``held`` its unfinished rows. ``late`` gets, with their
+    ``lag_ns``, the rows that lie more than ``lateness`` behind what earlier batches have seen of their
+    room; with ``by_arrival``, behind any row of that room with a smaller ``seq``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = DEFAULT_LATENESS):
-        self.settled = AppendTable(spark, f"{folder}/settled")
-        self.held = KeyedTable(spark, f"{folder}/held", key=())
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta, by_arrival: bool = False):
+        self.clocks = KeyedTable(spark, f"{folder}/clocks", "room")
+        self.held = KeyedTable(spark, f"{folder}/held", "room")
         self.late = AppendTable(spark, f"{folder}/late")
-        self._lateness_ns = nanos(lateness)
+        self._lateness_ns, self._by_arrival = nanos(lateness), by_arrival
 
-    @abstractmethod
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """The results of ``rows`` if no further row were to come."""
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """New rows in the form in which they are held."""
+        return rows
 
-    def release(self, batch: Batch, rows: DataFrame, watermark_ns: int | None) -> tuple[DataFrame, DataFrame]:
-        """From the rows behind the watermark: the final results, and the rows that stand for the open ones."""
-        return self.resolve(rows), rows.limit(0)
+    @abstractmethod
+    def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Write the results that no row from `_HORIZON` on can change, and return the rows to hold."""
 
     def __call__(self, batch: Batch) -> None:
-        rows = batch.keep(batch.rows)
-        watermark_ns = self.held.notes(before=batch.token).get("watermark_ns")
-        newest = rows.agg(F.max("ts_ns")).first()[0]
-        if watermark_ns is not None:
-            late = rows.where(F.col("ts_ns") < watermark_ns)
-            if not late.isEmpty():
-                self.late.append(late, batch.token)
-            rows = rows.where(F.col("ts_ns") >= watermark_ns).unionByName(self.held.read(before=batch.token))
-        if newest is not None and (watermark_ns is None or newest - self._lateness_ns > watermark_ns):
-            watermark_ns = newest - self._lateness_ns
-
-        is_released = F.col("ts_ns") < watermark_ns
-        final, still_open = self.release(batch, rows.where(is_released), watermark_ns)
-        self.settled.append(final, batch.token)
-        self.held.replace(rows.where(~is_released).unionByName(still_open), batch.token, {"watermark_ns": watermark_ns})
-
-    def read(self) -> DataFrame:
-        """The settled results, and the open ones as they would settle if the stream ended now."""
-        return self.settled.read().unionByName(self.resolve(self.held.read()))
-
-
-class SessionTracker(EventTimeOperator):
-    """`merge_runs` on a stream of runs. An open session is held as one row, and an idle key as none.
-
-    ``describe`` gives merged runs the columns that the results should have.
+        before = self.clocks.rows_for(batch.rows, before=batch.token)
+        times = after_carried(before, batch.rows.select("room", F.col("ts_ns").alias("clock_ns")))
+        clocks = batch.keep(times.groupBy("room").agg(F.max("clock_ns").alias("clock_ns")))
+        timely = self.admit(self._set_late_aside(batch, before))
+        rows = after_carried(self.held.rows_for(clocks, before=batch.token), timely).drop(FRESH)
+        horizons = clocks.select("room", (F.col("clock_ns") - self._lateness_ns).alias(_HORIZON))
+        unfinished = self.settle(batch, batch.keep(lookup(rows, horizons, "room")))
+        self.held.upsert(unfinished.drop(_HORIZON), batch.token, remove=clocks)
+        self.clocks.upsert(clocks, batch.token)
+
+    def _set_late_aside(self, batch: Batch, clocks: DataFrame | None) -> DataFrame:
+        rows = batch.rows
+        rows = rows.withColumn("clock_ns", F.col("ts_ns")) if clocks is None else lookup(rows, clocks, "room")
+        if self._by_arrival:
+            timeline = Timeline.of(rows, "room", "seq", like=batch.rows)
+            rows = batch.keep(timeline.scan(clock_ns=running_max(F.greatest("clock_ns", "ts_ns"))).rows)
+        judged = rows.select(*batch.rows.columns, (F.greatest("clock_ns", "ts_ns") - F.col("ts_ns")).alias("lag_ns"))
+        late = judged.where(F.col("lag_ns") > self._lateness_ns)
+        if count := late.count():
+            log.warning("%d rows came too late to count; they are kept in %s", count, self.late.folder.path)
+        if count or not self.late.exists():
+            self.late.append(late, batch.token, {"late_rows": count})
+        return judged.where(F.col("lag_ns") <= self._lateness_ns).drop("lag_ns")
+
+
+class SessionTracker(RoomOperator):
+    """`merge_runs` per author, into ``settled``. An open session is held as one row, and an idle author as none.
+
+    ``to_runs`` makes runs of chat rows, and ``describe`` gives merged runs the columns of the results.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        key: Names,
+        to_runs: Callable[[DataFrame], DataFrame],
         gap: timedelta,
         describe: Callable[[DataFrame], DataFrame],
         lateness: timedelta = DEFAULT_LATENESS,
+        by_arrival: bool = False,
     ):
-        super().__init__(spark, folder, lateness)
-        self._key, self._gap, self._describe = key, gap, describe
+        super().__init__(spark, folder, lateness, by_arrival)
+        self.settled = AppendTable(spark, f"{folder}/settled")
+        self._to_runs, self._gap, self._describe = to_runs, gap, describe
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return self._describe(merge_runs(rows, self._key, self._gap))
+    def admit(self, rows: DataFrame) -> DataFrame:
+        return self._to_runs(rows)
 
-    def release(self, batch: Batch, rows: DataFrame, watermark_ns: int | None) -> tuple[DataFrame, DataFrame]:
-        sessions = batch.keep(merge_runs(rows, self._key, self._gap))
-        is_open = F.col("stopped_ns").isNull() & (F.col("ts_ns") + nanos(self._gap) >= watermark_ns)
-        return self._describe(sessions.where(~is_open)), sessions.where(is_open).drop("stopped_ns")
+    def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        is_behind = F.col("ts_ns") < F.col(_HORIZON)
+        sessions = batch.keep(merge_runs(rows.where(is_behind), AUTHOR, self._gap))
+        is_open = F.col("stopped_ns").isNull() & (F.col("ts_ns") + nanos(self._gap) >= F.col(_HORIZON))
+        self.settled.append(self._describe(sessions.where(~is_open)), batch.token)
+        return rows.where(~is_behind).unionByName(sessions.where(is_open).drop("stopped_ns"))
 
+    def read(self) -> DataFrame:
+        """The settled sessions, and the open ones as they would settle if the stream ended now."""
+        return self.settled.read().unionByName(self._describe(merge_runs(self.held.read(), AUTHOR, self._gap)))
 
-class FrameBuffer(EventTimeOperator):
-    """`pack_frames` on a stream. A frame is released once the watermark has passed its end."""
+
+class FrameBuffer(RoomOperator):
+    """`pack_frames` into ``settled``. ``key`` must include the room."""
 
     def __init__(
         self,
@@ -110,25 +134,47 @@ class FrameBuffer(EventTimeOperator):
         lateness: timedelta = DEFAULT_LATENESS,
     ):
         super().__init__(spark, folder, lateness)
+        self.settled = AppendTable(spark, f"{folder}/settled")
         self._key, self._arrays, self._span = key, arrays, span
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return pack_frames(rows, self._key, self._arrays, self._span)
+    def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        is_complete = align("ts_ns", nanos(self._span)) + nanos(self._span) <= F.col(_HORIZON)
+        self.settled.append(pack_frames(rows.where(is_complete), self._key, self._arrays, self._span), batch.token)
+        return rows.where(~is_complete)
 
-    def release(self, batch: Batch, rows: DataFrame, watermark_ns: int | None) -> tuple[DataFrame, DataFrame]:
-        is_complete = align("ts_ns", nanos(self._span)) + nanos(self._span) <= watermark_ns
-        return self.resolve(rows.where(is_complete)), rows.where(~is_complete)
+    def read(self) -> DataFrame:
+        """The settled frames, and the open ones as they stand."""
+        return self.settled.read().unionByName(pack_frames(self.held.read(), self._key, self._arrays, self._span))
 
 
-class SentimentMatcher(EventTimeOperator):
-    """`attach_sentiment` on two streams. A message and its verdicts share a time, so they are released together."""
+class DraftPublisher(RoomOperator):
+    """`follow_drafts` into the topics ``drafts`` and ``messages``. ``authors`` keeps each author's context."""
 
-    @staticmethod
-    def combine(messages: DataFrame, message_verdicts: DataFrame) -> DataFrame:
-        """The one stream that this operator handles."""
-        scores = message_verdicts.withColumn("is_verdict", F.lit(True))
-        return messages.withColumn("is_verdict", F.lit(False)).unionByName(scores, allowMissingColumns=True)
+    def __init__(
+        self, spark: SparkSession, folder: str, quiet: timedelta = QUIET_PERIOD, lateness: timedelta = DEFAULT_LATENESS
+    ):
+        super().__init__(spark, folder, lateness)
+        self.topics = {name: TopicFolder(spark, f"{folder}/{name}") for name in (DRAFTS, MESSAGES)}
+        self.authors = KeyedTable(spark, f"{folder}/authors", AUTHOR, PUBLISHED_SCHEMA)
+        self._quiet = quiet
+
+    def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        is_decided = F.col("ts_ns") + nanos(self._quiet) < F.col(_HORIZON)
+        carried = self.authors.rows_for(rows, before=batch.token)
+        decided = batch.keep(follow_drafts(rows, self._quiet, carried).where(is_decided))
+        self._publish(batch, DRAFTS, published(decided))
+        # Nothing can change a send, so it need not wait and cannot be too late.
+        self._publish(batch, MESSAGES, batch.rows)
+        self.authors.upsert(draft_contexts(decided), batch.token)
+        return rows.where(~is_decided)
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        messages = rows.where(~F.col("is_verdict")).drop("is_verdict", "sentiment")
-        return attach_sentiment(messages, rows.where("is_verdict"))
+    def read(self) -> DataFrame:
+        """All that is published, and the pending edits as they would settle if the stream ended now."""
+        pending = published(follow_drafts(self.held.read(), self._quiet, self.authors.read()))
+        messages = self.topics[DRAFTS].read().union(self.topics[MESSAGES].read()).select("msg_value")
+        sent = decode_records(messages, PUBLISHED_SCHEMA).drop("msg_value")
+        return sent.unionByName(pending.where(F.col("topic") == DRAFTS))
+
+    def _publish(self, batch: Batch, topic: str, rows: DataFrame) -> None:
+        messages = encode_messages(rows.where(F.col("topic") == topic), "room")
+        self.topics[topic].publish(messages, ["ts_ns", "seq"], batch.token)

@@ -8,10 +8,11 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,7 @@ from tideweir.functions.columns import Names
 from tideweir.functions.times import MILLISECOND
 from tideweir.session import cached
 from tideweir.sinks.tables import AppendTable, KeyedTable
+from tideweir.sources.files import stream_files
 
 log = logging.getLogger(__name__)
 
@@ -71,19 +73,16 @@ class Batch:
 Handler = Callable[[Batch], None]
 
 
-def start_stream(
-    stream: DataFrame, handle: Handler, checkpoint: str, every: timedelta | None = None, *, has_state: bool = False
-) -> StreamingQuery:
+def start_stream(stream: DataFrame, handle: Handler, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch.
 
-    Empty batches are skipped, except the very first, which lets the handler create its outputs. If the
-    stream ``has_state`` in Spark's state store, none is skipped, and the handler must compute each in full.
+    Empty batches are skipped, except the very first, which lets the handler create its outputs.
     """
     stream_id = _stream_id(Location(stream.sparkSession, checkpoint))
     tables: dict[str, AppendTable | KeyedTable] = {}
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if number == 0 or has_state or not rows.isEmpty():
+        if number == 0 or not rows.isEmpty():
             with ExitStack() as caches:
                 handle(Batch(rows, f"{stream_id}-{number}", checkpoint, caches, tables))
 
@@ -92,9 +91,7 @@ def start_stream(
     return writer.start(checkpointLocation=checkpoint)
 
 
-def run_stream(
-    stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE, *, has_state: bool = False
-) -> None:
+def run_stream(stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE) -> None:
     """Run `start_stream` to its end. Another run with the same checkpoint takes only new input."""
     failures: Counter[str | None] = Counter()
     current = None
@@ -105,7 +102,7 @@ def run_stream(
         handle(batch)
 
     while True:
-        query = start_stream(stream, note_and_handle, checkpoint, options.every, has_state=has_state)
+        query = start_stream(stream, note_and_handle, checkpoint, options.every)
         try:
             query.awaitTermination()
             return
@@ -119,6 +116,55 @@ def run_stream(
             query.stop()
 
 
+def run_per_backlog(
+    stream: DataFrame,
+    handle: Handler,
+    checkpoint: str,
+    options: RunOptions = ONCE,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """`run_stream` for a handler that closes windows or sessions, and so must see all waiting input first.
+
+    Waiting files come in no useful order, so closing anything between two of them would make rows late
+    that arrived in good time. One stream therefore lands the input in an inbox, in batches as ``options``
+    bounds them and each shrunk by ``reduce``. Then a second hands all of that to ``handle``.
+    """
+    spark, each_pass = stream.sparkSession, replace(options, every=None)
+    inbox = AppendTable(spark, f"{checkpoint}/inbox")
+
+    def land(batch: Batch) -> None:
+        inbox.append(reduce(batch.rows), batch.token)
+
+    def catch_up() -> None:
+        run_stream(stream, land, f"{checkpoint}/landing", each_pass)
+        if inbox.exists():
+            backlog = stream_files(spark, inbox.folder.path, inbox.schema)
+            run_stream(backlog, handle, f"{checkpoint}/handling", each_pass)
+            inbox.take_back()
+
+    repeat(catch_up, replace(options, attempts=1))
+
+
+def repeat(step: Callable[[], None], options: RunOptions) -> None:
+    """Call ``step`` once or, with ``options.every``, that often until stopped. A failed call is tried again."""
+    failures = 0
+    while True:
+        started = time.monotonic()
+        try:
+            step()
+        except (PySparkException, Py4JJavaError, OSError):
+            failures += 1
+            if failures >= options.attempts:
+                raise
+            log.warning("a step failed; attempt %d follows in %s", failures + 1, options.retry_pause)
+            time.sleep(options.retry_pause.total_seconds())
+            continue
+        if options.every is None:
+            return
+        failures = 0
+        time.sleep(max(0.0, started + options.every.total_seconds() - time.monotonic()))
+
+
 def fan_out(outputs: Mapping[AppendTable, Callable[[DataFrame], DataFrame]]) -> Handler:
     """A handler that feeds each table its own transformation of one input, which is read once.
 

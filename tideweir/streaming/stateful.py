@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.columns import Names, as_names
 from tideweir.functions.numbers import floor_div
-from tideweir.functions.times import MINUTE, window_end
+from tideweir.functions.times import MINUTE, micros, window_end
 from tideweir.operators import distance, episodes, keyed_functions, ordering
-from tideweir.operators.keyed import latest_by_key
+from tideweir.operators.keyed import latest_by_key, lookup
 from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.timeline import Timeline, overall_max, running_max
 from tideweir.streaming.runner import Batch
@@ -166,6 +166,41 @@ def downsample_strictly(
     return closed.select(*state.key, "time", "readings", (F.col("total") / F.col("readings")).alias(field)), dropped
 
 
+def close_windows(
+    batch: Batch, progress: DataFrame, key: Names, lateness: timedelta, *, own_clocks: bool, name: str = "open_windows"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Add up pieces of `window_progress`, and return the windows that close and the pieces that come too late.
+
+    A window closes once a reading lies ``lateness`` or more past its end: one of any key or, with
+    ``own_clocks``, of its own. A piece is late only if an earlier batch has closed its window, so the
+    first batch has none. Carries the open windows.
+    """
+    state = batch.state(name, key)
+
+    def with_is_over(windows: DataFrame, seen: DataFrame) -> DataFrame:
+        newest = F.unix_micros(F.max("newest")).alias("_clock")
+        if own_clocks:
+            clocked = lookup(windows, seen.groupBy(*state.key).agg(newest), key)
+        else:
+            clocked = windows.withColumn("_clock", F.lit(seen.agg(newest).first()[0]))
+        is_over = F.coalesce(F.col("_clock") >= F.unix_micros("time") + micros(lateness), F.lit(False))
+        return clocked.select(*windows.columns, is_over.alias("is_over"))
+
+    late = carried = None
+    if state.exists():
+        carried = state.rows_for(progress, before=batch.token) if own_clocks else state.read(before=batch.token)
+    if carried is not None:
+        judged = batch.keep(with_is_over(progress, batch.keep(carried)))
+        late = judged.where("is_over AND readings > 0").drop("is_over")
+        progress = judged.where("NOT is_over").drop("is_over").unionByName(carried)
+    sums = [F.sum(column).alias(column) for column in ("readings", "total")]
+    windows = batch.keep(progress.groupBy(*state.key, "time").agg(*sums, F.max("newest").alias("newest")))
+    windows = with_is_over(windows, windows)
+    store = state.upsert if own_clocks else state.replace
+    store(windows.where("NOT is_over").drop("is_over"), batch.token)
+    return windows.where("is_over AND readings > 0").drop("is_over", "newest"), late
+
+
 def apply_per_key(
     batch: Batch,
     rows: DataFrame,
