@@ -19,10 +19,10 @@ AWKWARD_TEXTS = [
     " y",
     "I'll say it's 'S and they've",
     "naïve café Ünïcödé ẞ İ",
-    "日本語のテキスト 𠮷 🙂👩‍👩‍👧 é",
-    "no break  em 　wide \u0085next  é \x1c x",
+    "日本語のテキスト 𠮷 🙂👩\u200d👩\u200d👧 é",
+    "no\u00a0break\u2003 em \u3000wide \u0085next\u2028 é \x1c x",
     "<s> </s> <unk> <0x41> <|endoftext|> ▁already▁▁marked",
-    "nul\x00byte � \U0010ffff ﻿",
+    "nul\x00byte \ufffd \U0010ffff \ufeff",
     "1234567890 3.14159 -7",
     "x" * 5_000,
     " " * 100 + "indented",

@@ -52,4 +52,5 @@ def test_sliced_sums_equal_a_matrix_product():
     values, weights = pick.integers(1_000, size=(130, 11)), pick.integers(-300, 300, size=(6, 11))
     sums, constants = bitmaps.weighted_sums(bitmaps.to_slices(values), weights)
     queries, rows = np.indices((6, 130)).reshape(2, -1)
-    assert (bitmaps.read_sums(sums, queries, rows) + constants[queries]).tolist() == (weights @ values.T).ravel().tolist()
+    scores = bitmaps.read_sums(sums, queries, rows) + constants[queries]
+    assert scores.tolist() == (weights @ values.T).ravel().tolist()

@@ -14,9 +14,11 @@ BODY = f"<h1>A new weir</h1><p>{FIRST}</p><h2>Reactions</h2><p>{SECOND}</p><ul><
 ARTICLE = f"A new weir\n{FIRST}\nReactions\n{SECOND}\nGates\nLadder"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>All the news, every day</a></li></ul>"
 REMARKS = "<div><p>I remember the old one, and it was better.</p></div>" * 4
+SCRAPS = "< > </ <p> </p> <div> </div> <li> <td> <b> </b> <![ <!-- &# x; <svg> </svg> <h1 <i hidden> a".split() + [" "]
 
 PAGES = {
-    "semantic": f"""<html><head><title>Site</title><style>p {{}}</style></head><body><header><h1>Site</h1>{MENU}</header>
+    "semantic": f"""<html><head><title>Site</title><style>p {{}}</style></head>
+        <body><header><h1>Site</h1>{MENU}</header>
         <main><article>{BODY}<footer>Filed under rivers.</footer></article>
         <section id="comments"><p>{FIRST * 5}</p></section></main><aside><p>{SECOND}</p></aside>
         <form><p>Sign up, today.</p><button>Go</button></form><footer>Copyright, all rights.</footer>""",
@@ -26,7 +28,8 @@ PAGES = {
     "meaningless names": f"""<div class="x1">{MENU}</div><div class="x2">Buy nets, rods, boots.</div>
         <div class="x3">{BODY}</div><div class="x4">{REMARKS}</div><div class="x5"><p>Copyright, 2020.</p></div>""",
     "table layout": f"""<table><tr><td class="l">{MENU}<p>Weather: mild.<td class="m">{BODY}<tr><td>Imprint.</table>""",
-    "wrapped in a form": f"""<form><div class="has-sidebar"><div>{BODY}</div><div class="sidebar">Hi, there.</div></div>""",
+    "wrapped in a form": f"""<form><div class="has-sidebar"><div>{BODY}</div>
+        <div class="sidebar">Hi, there.</div></div>""",
     "header in the article": f"""<article><header><h1>A new weir</h1><p class="byline">By A. Writer</p></header>
         <div><div>{BODY.partition("</h1>")[2]}</div></div></article><div><p>Elsewhere, a fair.</p></div>""",
     "bare": BODY,
@@ -55,7 +58,7 @@ def test_a_tiny_article_beats_longer_furniture_and_no_article_gives_nothing():
     assert main_text(page.format(menu=MENU, advert=FIRST, article="")) == ""
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <td> <b> </b> <![ <!-- &# x; <svg> <h1 hidden> a".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_soup_of_tags_breaks_it(pieces):
     assert all(block == block.strip() != "" for block in main_text("".join(pieces)).splitlines())
 

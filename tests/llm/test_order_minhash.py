@@ -1,6 +1,7 @@
 """Fingerprints follow edits, order and repeats. The texts are made up for the tests."""
 
 from statistics import mean
+from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tideweir.session import overridden
 def likenesses(spark, sketch, pairs):
     firsts, seconds = zip(*pairs)
     both = sketch.apply(sketch.apply(documents(spark, firsts, other=list(seconds))), "other", "other_fingerprint")
-    return by_id(both.select("doc_id", sketch.likeness("fingerprint", "other_fingerprint").alias("likeness")), "likeness")
+    likeness = sketch.likeness("fingerprint", "other_fingerprint")
+    return by_id(both.select("doc_id", likeness.alias("likeness")), "likeness")
 
 
 def test_only_equal_texts_have_equal_fingerprints_however_they_are_batched(spark):
@@ -35,7 +37,8 @@ def test_likeness_falls_with_the_number_of_edits(spark):
         places = set(prose.random.sample(range(len(words)), count))
         return " ".join("zzz" if place in places else word for place, word in enumerate(words))
 
-    found = likenesses(spark, OrderMinHash(slots=512), [(with_edits(0), with_edits(n)) for n in (0, 10, 50, 200, 1_000)])
+    pairs = [(with_edits(0), with_edits(count)) for count in (0, 10, 50, 200, 1_000)]
+    found = likenesses(spark, OrderMinHash(slots=512), pairs)
     assert found == sorted(set(found), reverse=True)
     assert (found[0], found[-1]) == (1, 0)
 
@@ -50,7 +53,7 @@ def test_order_and_repeats_count_where_the_set_of_kmers_is_the_same(spark):
 @pytest.mark.parametrize("length", [6, 60, 600])
 def test_slots_agree_as_often_as_theory_says(spark, length):
     pick, k = Prose(3).random, 4
-    parts = [["".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=length)) for _ in range(3)] for _ in range(150)]
+    parts = [["".join(pick.choices(ascii_lowercase + digits, k=length)) for _ in range(3)] for _ in range(150)]
     found = likenesses(spark, OrderMinHash(k=k), [(f"{same}A{one}", f"{same}B{other}") for same, one, other in parts])
     shared = length - k + 1
     union = shared + 2 * (length + 1)

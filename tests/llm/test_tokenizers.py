@@ -32,7 +32,7 @@ def counter(tokenizer_folder):
 @pytest.fixture(scope="module")
 def texts():
     pick = random.Random(1)
-    alphabet = [*"   \n\t\r''stlleA1.é日🙂▁  ", "the", "  "]
+    alphabet = [*"   \n\t\r''stlleA1.é日🙂▁\u00a0\u2003", "the", "  "]
     return AWKWARD_TEXTS + ["".join(pick.choices(alphabet, k=pick.randint(0, 20))) for _ in range(3_000)]
 
 
@@ -68,12 +68,13 @@ def test_a_split_character_keeps_its_bytes_and_unknown_ids_are_marked(spark, tok
     whole, head, tail, *_ = by_id(rows, "decoded_bytes")
     assert whole == head + tail == "🙂".encode()
     assert by_id(rows, "decoded_whole")[:3] == [True, False, False]
-    assert by_id(rows, "decoded_text")[3:] == ["", "", "�" * 3]
+    assert by_id(rows, "decoded_text")[3:] == ["", "", "\ufffd" * 3]
 
 
 def test_a_json_vocabulary_gives_the_same_ids_and_other_kinds_are_refused(tokenizer, tokenizer_folder):
     text = "naïve <|endoftext|> tokens"
-    assert byte_bpe.load_tokenizer(tokenizer_folder / "byte_bpe_50k.json").encode(text).ids == tokenizer.encode(text).ids
+    from_json = byte_bpe.load_tokenizer(tokenizer_folder / "byte_bpe_50k.json")
+    assert from_json.encode(text).ids == tokenizer.encode(text).ids
     with pytest.raises(ValueError, match="byte-level"):
         byte_bpe.load_tokenizer(tokenizer_folder / "word_bpe_49k.json")
 

@@ -1,4 +1,4 @@
-"""Packages are written and range-read back exactly. The pages, and the damage done to them, are made up for the tests."""
+"""Packages are written and range-read back exactly. The pages and their damage are made up for the tests."""
 
 import gzip
 import io
@@ -69,7 +69,8 @@ def foreign_package(payloads, archive_method=zipfile.ZIP_STORED):
             headers = {"WARC-Type": "resource", "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
             record = encode(format_record(headers, payload))
             zipped.writestr(f"archive/{name}", b"unindexed" + record, archive_method)
-            lines.append(f"key 2024 {json.dumps({'url': name, 'filename': name, 'offset': '9', 'length': len(record)})}")
+            entry = {"url": name, "filename": name, "offset": "9", "length": len(record)}
+            lines.append(f"key 2024 {json.dumps(entry)}")
         zipped.writestr("indexes/index.cdx.gz", b"".join(gzip.compress(f"{line}\n".encode()) for line in lines))
     return buffer.getvalue()
 

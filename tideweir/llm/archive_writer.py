@@ -63,7 +63,8 @@ def write_packages(
         own = (page for batch in batches for part in slices(batch["payload"]) for page in batch[part].to_pylist())
         if first := next(own, None):
             package = f"{destination}/part-{TaskContext.get().partitionId():06d}.wacz"
-            yield pa.record_batch({"package": [package], "records": [_write_package(package, chain([first], own), moment)]})
+            count = _write_package(package, chain([first], own), moment)
+            yield pa.record_batch({"package": [package], "records": [count]})
 
     with staging(spark, "archiving") as stage:
         slim = stage(rows.drop("payload"))

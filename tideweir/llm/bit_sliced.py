@@ -20,7 +20,7 @@ from tideweir.llm import bitmaps
 from tideweir.llm.batches import lengths_of, places_in
 from tideweir.session import cut_lineage, shuffle_partitions
 
-INDEX_SCHEMA = "ids binary, floors binary, digits int, slices binary"
+INDEX_SCHEMA = "ids binary, floors binary, slices binary"
 
 _BLOCKS_PER_TILE = 32
 _WORDS_AT_ONCE = 1 << 17
@@ -54,10 +54,8 @@ def build_index(vectors: DataFrame, block_rows: int = 5_000) -> DataFrame:
                 ids, levels = _as_matrix(batch.slice(start, block_rows))
                 floors = levels.min(axis=0)
                 slices = bitmaps.to_slices(levels - floors)
-                digits = pa.array([len(slices)], pa.int32())
-                yield pa.record_batch(
-                    {"ids": [ids.tobytes()], "floors": [floors.tobytes()], "digits": digits, "slices": [slices.tobytes()]}
-                )
+                arrays = {"ids": ids, "floors": floors, "slices": slices}
+                yield pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
 
     return vectors.select("id", "levels").mapInArrow(slice_blocks, INDEX_SCHEMA)
 
@@ -116,7 +114,7 @@ def _search_block(
     """One block's hits, for as many queries at a time as keep the bitmaps in the processor's cache."""
     ids, floors = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["floors"], np.int64)
     shared = min(len(floors), weights.shape[1])
-    slices = np.frombuffer(block["slices"], "<u8").reshape(block["digits"], len(floors), -1)[:, :shared]
+    slices = np.frombuffer(block["slices"], "<u8").reshape(-1, len(floors), math.ceil(len(ids) / 64))[:, :shared]
     step = max(1, _WORDS_AT_ONCE // slices[0].size)
     for start in range(0, len(query_ids), step):
         asking, factors = query_ids[start : start + step], weights[start : start + step, :shared]

@@ -34,9 +34,8 @@ def swapped_sentences(
     A term gives way to every other word of its family, and to no word at all: otherwise a model could
     treat all groups alike by finding every mention of them toxic. Terms are single words.
     """
-    swaps = {
-        (term.lower(), other.lower()) for family in families for term in family for other in ("", *family) if other != term
-    }
+    families = [[term.lower() for term in family] for family in families]
+    swaps = {(term, other) for family in families for term in family for other in ("", *family) if other != term}
     if not all(term.isalnum() for term, _ in swaps):
         raise ValueError("identity terms must be single words")
     table = texts.sparkSession.createDataFrame(sorted(swaps), "term string, other string")

@@ -16,16 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.llm.batches import (
-    SLICE_BYTES,
-    as_binaries,
-    as_lists,
-    offsets_of,
-    places_in,
-    runs,
-    starts_run,
-    unpack,
-)
+from tideweir.llm.batches import SLICE_BYTES, as_binaries, as_lists, offsets_of, runs, starts_run, unpack
 from tideweir.llm.staging import Stage, join_summary
 from tideweir.llm.words import scramble, split_words
 from tideweir.session import shuffle_partitions

@@ -82,7 +82,8 @@ class JaccardJoin:
             originals = matrix.select("id", "size").join(connected_components(late.union(known), stage), "id", "left")
             joined = join_summary(members, originals.withColumnRenamed("id", "original"), "original")
             component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.coalesce("component", "original"))
-            return cut_lineage(joined.select("id", "size", component).toDF(self.id_column, "n_shingles", "component_id"))
+            result = joined.select("id", "size", component).toDF(self.id_column, "n_shingles", "component_id")
+            return cut_lineage(result)
 
     def links(self, docs: DataFrame) -> Links:
         """Every link between different texts. There are as many as the square of a group of near copies."""
@@ -190,7 +191,7 @@ class JaccardJoin:
         own = record(group=group, part=F.pmod(F.xxhash64("id"), parts_of(group)))
         facing = record(group=other, part=F.col("other_part"))
         tile = record(left=F.least(own, facing), right=F.greatest(own, facing))
-        return dealt.select("id", tile.alias("tile"), (own <= facing).alias("is_left"), (own >= facing).alias("is_right"))
+        return dealt.select("id", tile, own <= facing, own >= facing).toDF("id", "tile", "is_left", "is_right")
 
     def _parts(self, load: Column) -> Column:
         return F.ceil(F.sum(load) / self.tile_rows)

@@ -123,7 +123,7 @@ class Mixture:
     expected: Mapping[str, float]
 
     def rate(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-        """Add ``n_words``, ``posterior`` (in the order of the domains), the likeliest ``domain``, ``rate`` and ``copies``.
+        """Add ``n_words``, the ``posterior`` by domain, the likeliest ``domain``, ``rate`` and ``copies``.
 
         ``copies`` is the rate rounded up or down by a hash of the id, the text and ``seed``, such that its
         mean is the rate. A null text counts as empty, and of tied domains the first is the likeliest.
@@ -134,7 +134,8 @@ class Mixture:
             posteriors, words = self.model.judge(texts)
             rates = self.descent.rates(posteriors)
             lists = as_lists(posteriors.ravel(), np.full(len(texts), len(self.model.domains)))
-            return [words, lists, pa.array(self.model.domains).take(posteriors.argmax(axis=1)), rates, _copies(rates, draws)]
+            likeliest = pa.array(self.model.domains).take(posteriors.argmax(axis=1))
+            return [words, lists, likeliest, rates, _copies(rates, draws)]
 
         outputs = "n_words long, posterior array<float>, domain string, rate double, copies int"
         return with_computed(docs, _text_and_draw(id_column, text, seed), outputs, compute)
@@ -201,7 +202,8 @@ def fit_mixture(
         available = gram.sum(axis=1)
         targets = budget * available.sum() * _shares(model.domains, weights, available**smoothing)
         expected = min(budget, max_rate) * available
-        # With the residuals weighted by the inverse Gram matrix, a step of length one is safe and, short of the bounds, exact.
+        # With the residuals weighted by the inverse Gram matrix, a step of length one never overshoots,
+        # and is exact unless a bound is in the way.
         weighting = np.linalg.inv(gram + _DAMPING * np.diag(available + 1))
         for _ in range(max_steps):
             if np.abs(expected - targets).max() <= tolerance * targets.sum():
@@ -210,7 +212,8 @@ def fit_mixture(
             before, expected = expected, _expected_tokens(corpus, descent, size)
             if np.abs(expected - before).max() <= tolerance * targets.sum():
                 break
-    return Mixture(model, descent, *[dict(zip(model.domains, totals.tolist())) for totals in (available, targets, expected)])
+    by_domain = [dict(zip(model.domains, totals.tolist())) for totals in (available, targets, expected)]
+    return Mixture(model, descent, *by_domain)
 
 
 def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, default: np.ndarray) -> np.ndarray:

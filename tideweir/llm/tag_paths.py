@@ -66,7 +66,7 @@ class _Element(NamedTuple):
 def parse_page(html: str) -> tuple[list[TagPath], list[tuple[int, str]]]:
     """The paths of a page, parents first, and its visible blocks in order, each with the number of its path."""
     page = _Page()
-    page.feed(html.removeprefix("﻿"))
+    page.feed(html.removeprefix("\ufeff"))
     page.close()
     page.end_block()
     return page.paths, page.blocks
@@ -152,7 +152,8 @@ class _Page(HTMLParser):
         number = self._numbers.setdefault((parent, tag, names), len(self.paths))
         if number == len(self.paths):
             in_article = self.paths[parent].in_article
-            self.paths.append(TagPath(parent, tag, _is_furniture(tag, names, in_article), in_article or tag == "article"))
+            is_furniture = _is_furniture(tag, names, in_article)
+            self.paths.append(TagPath(parent, tag, is_furniture, in_article or tag == "article"))
         return number
 
 

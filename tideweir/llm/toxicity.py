@@ -99,7 +99,8 @@ def train_toxicity(
 
     targets = examples["label"].to_numpy().astype(float)
     pairing = fairness * len(examples) / max(len(pairs), 1)
-    weights, offset = _fit(matrix(examples, "text"), targets, matrix(pairs, "sentence"), matrix(pairs, "swapped"), pairing)
+    sentences, swapped = matrix(pairs, "sentence"), matrix(pairs, "swapped")
+    weights, offset = _fit(matrix(examples, "text"), targets, sentences, swapped, pairing)
     matter = np.flatnonzero(weights > 1e-3)
     return ToxicityModel([cues[place] for place in matter], weights[matter], offset)
 
@@ -133,8 +134,10 @@ def _distinct_words(texts: pa.Array) -> Words:
 def _cues_of(words: pa.Array) -> list[pa.Array]:
     """The words themselves, and their stems of each length; null where a word is no longer than that."""
     lengths, hyphen, nothing = pc.utf8_length(words), pa.scalar("-", words.type), pa.scalar("", words.type)
-    stems = {size: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), hyphen, nothing) for size in _STEM_LENGTHS}
-    return [words, *[pc.if_else(pc.greater(lengths, size), stem, None) for size, stem in stems.items()]]
+    stems = [
+        pc.if_else(pc.greater(lengths, size), pc.utf8_slice_codeunits(words, 0, size), None) for size in _STEM_LENGTHS
+    ]
+    return [words, *[pc.binary_join_element_wise(stem, hyphen, nothing) for stem in stems]]
 
 
 def _count_cues(texts: pa.Array, cues: Sequence[str]) -> list[pa.ListArray]:

@@ -16,7 +16,7 @@ _MEMO_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
-    """``codes`` has every word in text order as a position in ``vocabulary``; ``counts`` says how many each text has."""
+    """``codes`` has every word in text order as a position in ``vocabulary``; ``counts``, how many per text."""
 
     vocabulary: pa.Array
     codes: np.ndarray
