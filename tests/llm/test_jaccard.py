@@ -9,10 +9,12 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, Prose, by_id, documents
 from tests.support.tables import column, rows_of
+from tests.test_lost_executors import lose_every_executor
 from tideweir.llm.components import connected_components
 from tideweir.llm.jaccard import JaccardJoin
 from tideweir.llm.overlaps import overlap_counts
@@ -112,6 +114,19 @@ def test_one_row_of_each_group_stays_and_a_similarity_of_exactly_the_threshold_l
     assert sorted(column(kept, "doc_id"), key=str) == [2, 3, 4, 6, 7, None]
 
 
+def test_executors_may_be_lost_after_any_pass(spark):
+    texts, write = families()[:150], DataFrameWriter.parquet
+
+    def write_and_lose(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        lose_every_executor(spark)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_lose):
+        result = JaccardJoin().components(documents(spark, texts))
+    lose_every_executor(spark)
+    assert by_id(result, "component_id") == smallest_reached(150, all_links([shingles(text, 5) for text in texts], 0.8))
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, ["x"]).limit(0)).collect() == []
 

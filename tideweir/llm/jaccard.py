@@ -149,7 +149,8 @@ class JaccardJoin:
     def _regrouped(self, matrix: DataFrame, components: DataFrame) -> DataFrame:
         """The rows with their ``group``: a component that fills a good part of a tile, or else the first anchor."""
         large = components.groupBy("component").count().where(F.col("count") * 16 >= self.tile_rows)
-        rows = matrix.join(join_summary(components, large, "component", "left_semi"), "id", "left")
+        roots = large.select("component", F.col("component").alias("id"))
+        rows = matrix.join(join_summary(components, large, "component", "left_semi").unionByName(roots), "id", "left")
         is_connected = F.col("component").isNotNull()
         group = F.when(is_connected, F.xxhash64("component")).otherwise(F.col("anchors")[0])
         return rows.withColumns({"group": group, "is_connected": is_connected})
