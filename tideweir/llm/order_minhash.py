@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import ColumnOrName, as_column
+from tideweir.functions.columns import ColumnOrName
 from tideweir.llm.batches import bytes_of, pack_rows, starts_run, whole_text, with_computed
 from tideweir.llm.words import scramble
 
@@ -57,11 +57,12 @@ class OrderMinHash:
 
     def likeness(self, first: ColumnOrName, second: ColumnOrName) -> Column:
         """The share of slots in which two fingerprints agree, from 0 to 1; null if either is null."""
-        agreements = (
-            as_column(first).substr(start, SLOT_BYTES) == as_column(second).substr(start, SLOT_BYTES)
-            for start in range(1, self.slots * SLOT_BYTES, SLOT_BYTES)
-        )
-        return F.aggregate(F.array(*agreements), F.lit(0), lambda total, same: total + same.cast("int")) / self.slots
+
+        def count_slot(total: Column, start: Column) -> Column:
+            return total + (F.substring(first, start, SLOT_BYTES) == F.substring(second, start, SLOT_BYTES)).cast("int")
+
+        starts = F.sequence(F.lit(1), F.lit(self.slots * SLOT_BYTES), F.lit(SLOT_BYTES))
+        return F.aggregate(starts, F.lit(0), count_slot) / self.slots
 
     def _kmers(self, data: np.ndarray) -> np.ndarray:
         """The hash of the k-mer at each position."""
