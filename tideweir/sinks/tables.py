@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from copy import deepcopy
 from datetime import date
 from itertools import takewhile
 from typing import Any, NamedTuple
@@ -33,6 +34,7 @@ _DEFINITION_FILE = "_table.json"
 _NOTES_FILE = "_notes.json"
 _LAYERS, _BUCKETS = "_layers", "_buckets"
 _BUCKET, _REMOVED = "key_bucket", "_removed"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
 Layers = dict[str, list[str]]
@@ -72,6 +74,7 @@ class _Table:
         self._schema: StructType | None = None
         self._listing: dict[str, Commit] | None = None
         self._written: set[Commit] = set()
+        self._last_read: dict[Commit, dict[str, Any]] = {}
         if isinstance(schema, Mapping):
             schema = ", ".join(f"`{name}` {type_name}" for name, type_name in schema.items())
         if schema is not None:
@@ -107,8 +110,10 @@ class _Table:
         return (commit for commit in reversed(self._known.values()) if commit.token != before)
 
     def _notes_of(self, commit: Commit) -> dict[str, Any]:
-        notes = self.folder / commit.folder_name / _NOTES_FILE
-        return notes.read_json() if notes.exists() else {}
+        if commit not in self._last_read:
+            notes = self.folder / commit.folder_name / _NOTES_FILE
+            self._last_read = {commit: notes.read_json() if notes.exists() else {}}
+        return deepcopy(self._last_read[commit])
 
     def _define(self, schema: StructType) -> None:
         if not self.exists():
@@ -268,7 +273,9 @@ class PartedTable(_Table):
     @staticmethod
     def _touched(layers: Layers, parts: DataFrame) -> Layers:
         """The layers of the parts that the only column of ``parts`` names."""
-        names = {f"{parts.columns[0]}={value}" for value in parts.distinct().toArrow()[0].to_pylist()}
+        (column,) = parts.columns
+        values = parts.select(F.col(column).cast("string")).distinct().fillna(_NULL_PART).collect()
+        names = {f"{column}={value}" for (value,) in values}
         return {part: stack for part, stack in layers.items() if part in names}
 
 
