@@ -29,10 +29,10 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     # A zone with a half-hour offset and daylight saving exposes any reliance on the session's zone.
-    session = build_session(
-        master="local[4]",
-        settings={"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/St_Johns"},
-    )
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/St_Johns"}
+    # Thousands of tiny queries end before the optimizing compiler could pay for itself.
+    settings["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = build_session(master="local[4]", settings=settings | {"spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
