@@ -32,6 +32,11 @@ PAGES = {
         <div class="sidebar">Hi, there.</div></div>""",
     "header in the article": f"""<article><header><h1>A new weir</h1><p class="byline">By A. Writer</p></header>
         <div><div>{BODY.partition("</h1>")[2]}</div></div></article><div><p>Elsewhere, a fair.</p></div>""",
+    "no names, long comments": f"""<div><a href="/">Home</a> | <a href="/a">Archive</a></div><div><div>{BODY}</div>
+        <div><p>{SECOND}</p><p>{FIRST}</p><p>{SECOND}</p></div><p>Copyright, 2020.</p></div>""",
+    "title set apart": f"""<div class="a">{MENU}</div><div class="b"><div class="c"><h1>A new weir</h1></div>
+        <div class="d">{BODY.partition("</h1>")[2]}{MENU}</div></div><div class="e">Imprint.</div>""",
+    "lines in a div": f"""<div class="a">Hello.</div><div class="b">{"<br><br>".join(ARTICLE.splitlines())}</div>""",
     "bare": BODY,
 }
 

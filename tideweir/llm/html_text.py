@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tideweir.llm.batches import whole_text, with_computed
 from tideweir.llm.tag_paths import CELLS, PROSE_TAGS, TagPath, parse_page
 
-# How much of a score passes between a path and its parent, and what text outside a marked article counts.
+# How much of a score passes between a path and its parent, and what text away from the article counts.
 _OUT_OF_WRAPPER, _INTO_WRAPPER, _OUT_OF_REGION = 0.6, 0.4, 0.3
 _OUTSIDE_ARTICLE = 0.25
 
@@ -59,19 +59,27 @@ def _ratio(total: int, path: TagPath) -> float:
 
 
 def _weights(paths: Sequence[TagPath]) -> list[float]:
-    """How much each path's own text counts: nothing for page furniture and lists of links."""
-    below, has_headline = [path.characters for path in paths], [path.tag in ("h1", "main") for path in paths]
+    """How much each path's own text counts: nothing in page furniture, and little away from the article.
+
+    The article is expected in an ``article`` element or, failing that, in the closest wrapper of the
+    headline that has a good deal more text than the headline itself.
+    """
+    below = [path.characters for path in paths]
     for number in range(len(paths) - 1, 0, -1):
         below[paths[number].parent] += below[number]
-        has_headline[paths[number].parent] |= has_headline[number]
-    in_furniture = [False] * len(paths)
+    counts = [True] * len(paths)
     for number, path in enumerate(paths):
         # Whatever its name, an element with the headline and most of the text frames the article.
-        is_frame = has_headline[number] and 2 * below[number] > below[0]
-        in_furniture[number] = in_furniture[path.parent] or (path.is_furniture and not is_frame)
-    counts = [not barred and 3 * path.characters > path.linked for path, barred in zip(paths, in_furniture)]
-    outside = _OUTSIDE_ARTICLE if any(path.in_article for path, count in zip(paths, counts) if count) else 1.0
-    return [count * (1.0 if path.in_article else outside) for path, count in zip(paths, counts)]
+        is_frame = path.has_headline and 2 * below[number] > below[0]
+        counts[number] = counts[path.parent] and (is_frame or not path.is_furniture)
+
+    is_near = [path.in_article for path in paths]
+    if not any(count and path.in_article and path.characters for path, count in zip(paths, counts)):
+        around = [number for number, path in enumerate(paths) if path.has_headline]
+        roomy = [number for number in around if counts[around[-1]] and below[number] >= 3 * below[around[-1]]]
+        for number, path in enumerate(paths):
+            is_near[number] = number == (roomy or [0])[-1] or is_near[path.parent]
+    return [count * (1.0 if near else _OUTSIDE_ARTICLE) for count, near in zip(counts, is_near)]
 
 
 def _smooth(paths: Sequence[TagPath], values: list[float]) -> list[float]:
@@ -93,4 +101,7 @@ def _fading(path: TagPath, parent: TagPath) -> tuple[float, float]:
         return _OUT_OF_REGION, _INTO_WRAPPER
     if parent.in_article or path.tag in PROSE_TAGS:
         return 1.0, 1.0
-    return (_OUT_OF_REGION, 1.0) if path.tag in CELLS else (_OUT_OF_WRAPPER, _INTO_WRAPPER)
+    if path.tag in CELLS:
+        return _OUT_OF_REGION, 1.0
+    # The wrapper of the headline either is the article, and so ends it, or only sets its title apart.
+    return (_OUT_OF_REGION, 1.0) if path.has_headline else (_OUT_OF_WRAPPER, _INTO_WRAPPER)

@@ -10,8 +10,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by their part in a page. Inline elements are not listed, and are no steps of a path.
-PROSE_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup pre blockquote ul ol li dl dt dd figure figcaption details summary "
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = _HEADINGS | frozenset(
+    "p hgroup pre blockquote ul ol li dl dt dd figure figcaption details summary "
     "table caption thead tbody tfoot tr".split()
 )
 CELLS = frozenset({"td", "th"})
@@ -33,9 +34,10 @@ _FURNITURE_WORDS = frozenset(
     "promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
+_MOSTLY_LINKS = 0.8
 
 
 @dataclass
@@ -45,73 +47,106 @@ class TagPath:
     parent: int
     tag: str
     is_furniture: bool = False
+    """Whether the tag or the names of the last step announce a menu, an advert or the like."""
     in_article: bool = False
+    has_headline: bool = False
     characters: int = 0
-    """Characters outside links."""
-    linked: int = 0
+    """All characters but the letters and digits of links."""
     punctuation: int = 0
     containers: set[int] = field(default_factory=set)
 
 
-class _Element(NamedTuple):
+class _Node(NamedTuple):
+    parent: int
+    tag: str
+    names: str
+    container: int
+
+
+class _Block(NamedTuple):
+    node: int
+    text: str
+    unlinked: int
+
+
+class _Open(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
     tag: str
-    path: int
-    container: int
+    node: int
     is_unseen: bool
     is_link: bool
 
 
 def parse_page(html: str) -> tuple[list[TagPath], list[tuple[int, str]]]:
-    """The paths of a page, parents first, and its visible blocks in order, each with the number of its path."""
+    """The paths of a page, parents first, and its blocks in order, each with the number of its path.
+
+    Hidden blocks are left out, and so are those that are little more than links, unless they are headings.
+    Wrappers are different steps if their names differ, or if only one holds the headline, the longest ``h1``.
+    """
     page = _Page()
-    page.feed(html.removeprefix("\ufeff"))
+    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     page.end_block()
-    return page.paths, page.blocks
+
+    titles = [block for block in page.blocks if page.nodes[block.node].tag == "h1"]
+    above_headline, node = set(), max(titles, key=lambda block: block.unlinked).node if titles else 0
+    while node:
+        above_headline.add(node)
+        node = page.nodes[node].parent
+
+    paths, path_of, numbers = [TagPath(0, "")], [0], {}
+    for node, (parent, tag, names, _) in enumerate(page.nodes[1:], 1):
+        before, has_headline = path_of[parent], node in above_headline
+        in_article = paths[before].in_article or tag == "article"
+        step = (before, tag, _is_furniture(tag, names, in_article), in_article, has_headline)
+        path_of.append(numbers.setdefault((*step, "" if tag in PROSE_TAGS else names), len(paths)))
+        if path_of[-1] == len(paths):
+            paths.append(TagPath(*step))
+    for block in page.blocks:
+        path = paths[path_of[block.node]]
+        path.characters += block.unlinked
+        path.punctuation += sum(map(block.text.count, _PUNCTUATION))
+        path.containers.add(page.nodes[block.node].container)
+    return paths, [(path_of[block.node], block.text) for block in page.blocks]
 
 
 class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(0, "")]
-        self.blocks: list[tuple[int, str]] = []
-        self._numbers: dict[tuple, int] = {}
-        self._open = [_Element("", 0, 0, False, False)]
+        self.nodes = [_Node(0, "", "", 0)]
+        self.blocks: list[_Block] = []
+        self._open = [_Open("", 0, False, False)]
         self._open_tags: Counter[str] = Counter()
-        self._containers = 0
         self._pieces: list[str] = []
-        self._linked = 0
+        self._holder = self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag in ("br", "hr"):
+            if tag in ("br", "hr") and not self._open[-1].is_unseen:
                 self.end_block()
             return
-        if tag in _BLOCKS and not self._in_unseen_inline():
-            while (block := self.paths[self._open[-1].path].tag) == "p" or block in _ENDS.get(tag, ()):
-                self.handle_endtag(block)
-        _, path, container, is_unseen, is_link = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
+        if tag in _BLOCKS:
+            self._end_implied(tag)
+        _, node, is_unseen, is_link = self._open[-1]
         if tag in _BLOCKS:
             if not is_unseen:
                 self.end_block()
-            path = self._step(path, tag, attributes)
-            if tag not in PROSE_TAGS or tag == "li":
-                container = self._containers = self._containers + 1
+            names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+            container = self.nodes[node].container if tag in PROSE_TAGS and tag != "li" else len(self.nodes)
+            self.nodes.append(_Node(node, tag, names, container))
+            node = len(self.nodes) - 1
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(attributes)
-        self._open.append(_Element(tag, path, container, is_unseen, is_link or (tag == "a" and "href" in attributes)))
+        self._open.append(_Open(tag, node, is_unseen, is_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            return
-        may_end_blocks = tag in _BLOCKS or tag in _UNSEEN
-        while True:
+        """Close up to the matching element. An inline end tag that would cut through a block is ignored."""
+        while self._open_tags[tag]:
             element = self._open[-1]
             if element.tag in _BLOCKS:
-                if not may_end_blocks:
+                if tag not in _BLOCKS and tag not in _UNSEEN:
                     return
                 if not element.is_unseen:
                     self.end_block()
@@ -123,45 +158,37 @@ class _Page(HTMLParser):
         element = self._open[-1]
         if not element.is_unseen:
             self._pieces.append(data)
+            self._holder = element.node
             if element.is_link:
-                self._linked += len(" ".join(data.split()))
+                self._linked += _letters(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML has no marked sections, and some Python versions raise an error on a malformed one."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
-            element = next(element for element in reversed(self._open) if not element.is_unseen)
-            path = self.paths[element.path]
-            path.characters += len(text) - self._linked
-            path.linked += self._linked
-            path.punctuation += sum(map(text.count, _PUNCTUATION))
-            path.containers.add(element.container)
-            self.blocks.append((element.path, text))
+        text = " ".join("".join(self._pieces).split())
+        is_link_list = self._linked and self._linked >= _MOSTLY_LINKS * _letters(text)
+        if text and (not is_link_list or self.nodes[self._holder].tag in _HEADINGS):
+            self.blocks.append(_Block(self._holder, text, len(text) - self._linked))
         self._pieces, self._linked = [], 0
 
-    def _in_unseen_inline(self) -> bool:
-        return self._open[-1].is_unseen and self._open[-1].tag not in _BLOCKS
+    def _end_implied(self, tag: str) -> None:
+        if self._open[-1].is_unseen and self._open[-1].tag not in _BLOCKS:
+            return
+        while (block := self.nodes[self._open[-1].node].tag) == "p" or block in _ENDS.get(tag, ()):
+            self.handle_endtag(block)
+
 
-    def _step(self, parent: int, tag: str, attributes: Mapping[str, str]) -> int:
-        """The number of the path that continues ``parent`` by an element. Its class, id and role tell steps apart."""
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        number = self._numbers.setdefault((parent, tag, names), len(self.paths))
-        if number == len(self.paths):
-            in_article = self.paths[parent].in_article
-            is_furniture = _is_furniture(tag, names, in_article)
-            self.paths.append(TagPath(parent, tag, is_furniture, in_article or tag == "article"))
-        return number
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
 
 
 def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
     if tag in ("html", "body", "main"):
         return False
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    is_page_header = not in_article and (tag == "header" or "header" in words)
+    words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+    is_page_header = not in_article and tag not in _HEADINGS and (tag == "header" or "header" in words)
     return tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
 
 
