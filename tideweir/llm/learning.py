@@ -15,15 +15,24 @@ _REMEMBERED_STEPS = 10
 _HALVINGS = 30
 
 
+def hash_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the smallest hash of ``key``, the same in every run.
+
+    A threshold first thins them to about twice that, or every task would send ``limit`` rows to one.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    thinned = rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    return thinned.orderBy(F.xxhash64(key), *rows.columns).limit(limit)
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` of ``rows`` (with ``id`` and ``digest``) with their ``labels`` (``id`` and ``label``).
 
-    The choice is by a hash of the id, so it is the same in every run. Null ids and labels are ignored.
-    Rows with the same digest and label count once, so that a mass of copies does not sway a model.
-    Only the chosen ids are broadcast, and the other rows are not shuffled.
+    Null ids and labels are ignored. Rows with the same digest and label count once, so that a mass of
+    copies does not sway a model. Only the chosen ids are broadcast; of other rows, only ids are shuffled.
     """
     present = labels.select("id", "label").dropna().distinct().join(rows.select("id"), "id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("id"), "id", "label").limit(limit)
+    chosen = hash_sample(present, "id", limit)
     others = [name for name in rows.columns if name != "digest"]
     firsts = (
         rows.join(F.broadcast(chosen), "id")

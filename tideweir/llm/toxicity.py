@@ -163,7 +163,7 @@ def _as_matrix(places: pa.Array | pa.ChunkedArray, counts: pa.Array | pa.Chunked
 
 
 def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
-    """The cues that toxic documents have significantly more often than others, most significant first."""
+    """The cues that toxic documents have over twice as often as others, most significant first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -181,7 +181,7 @@ def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
     toxic, harmless = F.col("toxic"), F.col("harmless")
     apart = _log_likelihood(toxic, harmless) + _log_likelihood(all_toxic - toxic, all_harmless - harmless)
     significance = 2 * (apart - _log_likelihood(F.lit(all_toxic), F.lit(all_harmless)))
-    telling = counts.where((toxic * all_harmless > harmless * all_toxic) & (significance >= _SIGNIFICANT))
+    telling = counts.where((toxic * all_harmless > 2 * harmless * all_toxic) & (significance >= _SIGNIFICANT))
     return [row.cue for row in telling.orderBy(significance.desc(), "cue").limit(limit).collect()]
 
 
