@@ -82,6 +82,15 @@ def test_abuse_is_found_anywhere_in_a_text_of_any_length(spark):
     assert by_id(scored, "predicted") == [*truth[500:], 0, 1, *[0] * len(AWKWARD_TEXTS)]
 
 
+def test_a_mass_of_abusive_near_copies_does_not_crowd_out_other_abuse(spark):
+    prose = Prose(4)
+    chain_letter = " ".join(Prose(5, "xo zu qi vy da fe").words(300)) + " grubwit"
+    truth = [int(number % 8 == 0) for number in range(400)]
+    texts = [prose.abuse() if toxic else prose.text() for toxic in truth] + [f"{chain_letter} {n}" for n in range(200)]
+    model = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(truth + [1] * 200))), max_cues=50)
+    assert model.chances(pa.array(["snarfle plonkard"]))[0] > 0.9
+
+
 def test_swapping_identity_terms_removes_false_alarms_on_neutral_mentions(spark):
     prose = Prose(3)
     # In these labels, only abuse ever mentions the first group.

@@ -18,32 +18,12 @@ from pyspark.sql import functions as F
 
 from tideweir.llm.batches import SLICE_BYTES, as_binaries, as_lists, offsets_of, runs, starts_run, unpack
 from tideweir.llm.staging import Stage, join_summary
-from tideweir.llm.words import scramble, split_words
+from tideweir.llm.words import shingle_sets
 from tideweir.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 64
 
 
-def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's distinct word n-grams, laid end to end, and how many each text has.
-
-    A-Z are lower-cased and words end at ASCII white space. A text of fewer than ``n`` words has one
-    n-gram, all of them, and a text without words has none.
-    """
-    words = split_words(pc.ascii_lower(texts))
-    # Each text is followed by n blanks, so that no window sees two texts.
-    firsts = offsets_of(words.counts + n)
-    padded = np.zeros(firsts[-1] + n, np.uint64)
-    padded[np.arange(len(words.codes)) + words.owners() * n] = words.hashes()[words.codes]
-    windows = np.zeros(firsts[-1], np.uint64)
-    for shift in range(n):
-        windows = scramble(windows + padded[shift : shift + len(windows)])
-    counts = np.maximum(words.counts - n + 1, words.counts > 0)
-    ordered = (np.sort(windows[first : first + count]) for first, count in zip(firsts.tolist(), counts.tolist()))
-    sets = [hashes[starts_run(hashes)] for hashes in ordered]
-    return np.concatenate([windows[:0], *sets]), np.array([len(hashes) for hashes in sets], np.int64)
-
-
 def incidence_matrix(
     texts: DataFrame, n: int, threshold: Fraction, block_bytes: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,11 +6,16 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideweir.llm.batches import offsets_of, whole_text, with_computed
+from tideweir.llm.words import shingle_sets
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_SHINGLE_WORDS = 5
 _REMEMBERED_STEPS = 10
 _HALVINGS = 30
 
@@ -31,14 +36,31 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     Null ids and labels are ignored. Rows with the same digest and label count once, so that a mass of
     copies does not sway a model. Only the chosen ids are broadcast; of other rows, only ids are shuffled.
     """
-    present = labels.select("id", "label").dropna().distinct().join(rows.select("id"), "id", "left_semi")
-    chosen = hash_sample(present, "id", limit)
-    others = [name for name in rows.columns if name != "digest"]
-    firsts = (
-        rows.join(F.broadcast(chosen), "id")
-        .groupBy("digest", "label")
-        .agg(F.min_by(F.struct(*others), "id").alias("first"))
-    )
+    return _without_copies(_with_chosen_labels(rows, labels, limit))
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: Column, id_column: str, text: str, limit: int
+) -> DataFrame:
+    """`labelled_sample` of whole texts. The digest is a min-hash, so that most near copies count once too."""
+
+    def least_shingle(texts: pa.Array) -> list:
+        hashes, sizes = shingle_sets(texts, _SHINGLE_WORDS)
+        return [np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0)]
+
+    rows = docs.select(F.col(id_column), whole_text(text)).toDF("id", "text")
+    chosen = _with_chosen_labels(rows, labels.select(F.col(id_column), label).toDF("id", "label"), limit)
+    return _without_copies(with_computed(chosen, [F.col("text")], "digest long", least_shingle))
+
+
+def _with_chosen_labels(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    present = labels.select("id", "label").dropna().join(rows.select("id"), "id", "left_semi").distinct()
+    return rows.join(F.broadcast(hash_sample(present, "id", limit)), "id")
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    others = F.struct(*rows.drop("digest", "label").columns)
+    firsts = rows.groupBy("digest", "label").agg(F.min_by(others, "id").alias("first"))
     return firsts.select("digest", "label", "first.*")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.batches import as_lists, pack_rows, unpack, whole_text, with_computed
-from tideweir.llm.learning import labelled_sample, minimise, softmax
+from tideweir.llm.learning import labelled_texts, minimise, softmax
 from tideweir.llm.staging import staging
 from tideweir.llm.words import hashed_bags, split_words
 
@@ -60,16 +60,15 @@ def train_domains(
 ) -> DomainModel:
     """Learn the domains from at most ``max_labelled`` documents that the table ``labels`` names one for.
 
-    Null labels and labels of absent documents are ignored, and copies of a text count once. Without
-    any labels there is one domain, `UNKNOWN_DOMAIN`.
+    Null labels and labels of absent documents are ignored, and near copies of a text count once.
+    Without any labels there is one domain, `UNKNOWN_DOMAIN`.
     """
-    rows = docs.select(F.col(id_column), F.xxhash64(whole_text(text)), whole_text(text)).toDF("id", "digest", "text")
-    known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("string").alias("label"))
+    labelled = labelled_texts(docs, labels, F.col(label).cast("string"), id_column, text, max_labelled)
 
     def describe(texts: pa.Array) -> list:
         return [pack_rows(_bags(texts, buckets)[0].astype(np.float16))]
 
-    described = with_computed(labelled_sample(rows, known, max_labelled), [F.col("text")], "bag binary", describe)
+    described = with_computed(labelled, [F.col("text")], "bag binary", describe)
     sample = described.select("digest", "label", "bag").toArrow()
     if not len(sample):
         return DomainModel([UNKNOWN_DOMAIN], np.zeros((buckets + 1, 1)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tideweir.llm.batches import as_lists, lengths_of, slices, where_computed, whole_text, with_computed
 from tideweir.llm.counterfactuals import IDENTITY_TERMS, NOT_A_WORD, swapped_sentences
-from tideweir.llm.learning import SparseRows, labelled_sample, log_losses, minimise, sigmoid
+from tideweir.llm.learning import SparseRows, labelled_texts, log_losses, minimise, sigmoid
 from tideweir.llm.words import Words, split_words
 from tideweir.session import cached
 
@@ -80,13 +80,12 @@ def train_toxicity(
     sentences and the ``max_cues`` most telling cues. ``fairness`` weighs the mean squared change of
     log-odds within a pair against the mean log loss; 0 gives a plain classifier.
 
-    Null labels and labels of absent documents are ignored, and copies of a text count once. Without
-    any labels no document is toxic.
+    Null labels and labels of absent documents are ignored, and near copies of a text count once.
+    Without any labels no document is toxic.
     """
-    rows = docs.select(F.col(id_column), F.xxhash64(whole_text(text)), whole_text(text)).toDF("id", "digest", "text")
-    known = labels.select(F.col(id_column).alias("id"), (F.col(label).cast("int") > 0).alias("label"))
+    labelled = labelled_texts(docs, labels, F.col(label).cast("int") > 0, id_column, text, max_labelled)
     slots = docs.sparkSession.sparkContext.defaultParallelism
-    with cached(labelled_sample(rows, known, max_labelled).repartition(slots, "digest")) as sample:
+    with cached(labelled.repartition(slots, "digest")) as sample:
         cues = _telling_cues(sample, max_cues)
         examples = _with_cues(sample, "text", cues).drop("id").toArrow()
         examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
