@@ -1,6 +1,7 @@
 """Publishing, indexing and search against brute force."""
 
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.queries.test_ingestion import assert_distinct_uuids
 from tests.support import by_hand
 from tests.support.tables import Tables, assert_same_rows, grouped, pick, rows_of
+from tideweir.jobs import vectors as vector_jobs
 from tideweir.plans import search
 
 
@@ -124,6 +126,39 @@ def test_the_index_finds_nearly_all_exact_hits(spark, tables):
     assert right >= 0.95 * 10 * len(vectors)
 
 
+def valid_queries(tables):
+    for row in tables.rows("vector_queries"):
+        vector = row["embedding"] or []
+        if len(vector) == 32 and all(map(by_hand.is_finite, vector)) and any(vector):
+            yield row["query_id"], np.array(vector) / np.linalg.norm(vector)
+
+
+def recall_of_answers(result, tables):
+    answers, queries, vectors = grouped(rows_of(result), "query_id"), dict(valid_queries(tables)), unit_vectors(tables)
+    assert answers.keys() == queries.keys()
+    matrix, right = np.array(list(vectors.values())), 0
+    for query_id, hits in answers.items():
+        query = queries[query_id]
+        assert all(hit["score"] == pytest.approx(query @ vectors[hit["doc_uuid"]], abs=1e-6) for hit in hits)
+        # Copies of a document stand in for each other, but not for a better document that was missed.
+        scores = dict(zip(vectors, (matrix @ query).round(9), strict=True))
+        right += (Counter(sorted(scores.values())[-10:]) & Counter(scores[hit["doc_uuid"]] for hit in hits)).total()
+    return right / (10 * len(queries))
+
+
+def test_streamed_queries_get_nearly_all_exact_hits(spark, tables):
+    assert recall_of_answers(search.vector_query_job(spark, tables.folder), tables) >= 0.95
+
+
+def test_the_recall_curve_predicts_what_a_search_finds(spark, tables, tmp_path):
+    index, queries = f"{tmp_path}/index", tables.path("vector_queries")
+    vector_jobs.build_cell_index(spark, tables.path("topic_messages"), index, cells=None)
+    curve = {row["probes"]: row["recall"] for row in rows_of(vector_jobs.measure_recall(spark, queries, index))}
+    answers = vector_jobs.answer_queries(spark, queries, index, f"{tmp_path}/answers", probes=2)
+    assert curve[2] == pytest.approx(recall_of_answers(answers, tables), abs=0.01)
+    assert curve[max(curve)] == 1
+
+
 def recall_of(result, vectors, k=10):
     """Check rows of (id, rank, neighbour, score) against unit ``vectors``, and return the share that is right."""
     matrix, right = np.array(list(vectors.values())), 0

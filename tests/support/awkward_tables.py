@@ -69,13 +69,15 @@ def write_awkward_tables(folder):
         topic_messages,
         documents,
         benchmark,
+        vector_queries,
     ]
-    narrow = {"spam_label", "delivery", "pub_year", "partition_no"}
+    narrow = dict.fromkeys(["spam_label", "delivery", "pub_year", "partition_no"], pa.int32())
+    narrow["embedding"] = pa.list_(pa.float32())
     for build in builders:
         rows = list(build(random.Random(1)))
         random.Random(2).shuffle(rows)
         table = pa.Table.from_pylist(rows)
-        schema = pa.schema([field.with_type(pa.int32()) if field.name in narrow else field for field in table.schema])
+        schema = pa.schema([field.with_type(narrow.get(field.name, field.type)) for field in table.schema])
         pq.write_table(table.cast(schema), folder / f"{build.__name__}.parquet")
     return folder
 
@@ -254,6 +256,14 @@ def benchmark(pick):
     ]
 
 
+def vector_queries(pick):
+    popular = [pick.gauss(0, 1) for _ in range(32)]
+    broken = [None, [], [0.0] * 32, popular[1:], [None, *popular[1:]], [NAN, *popular[1:]]]
+    for query_id in _ids(pick, 80):
+        own = [pick.gauss(0, 1) for _ in range(32)]
+        yield {"query_id": query_id, "embedding": pick.choice([own, own, popular, pick.choice(broken)])}
+
+
 def retail_lines(pick):
     for line_id in _ids(pick, 123):
         yield {
@@ -353,6 +363,7 @@ def topic_messages(pick):
         "machine_health": [
             "{}",
             '{"metadata": 5, "data": {"load": 1}}',
+            '{"metadata": {"machineID": "a", "note": 1, "note": 2}, "data": [{"z": 1, "z": 2}, {"temperature": 5}]}',
             '{"metadata": {"machineID": "m", "barcode": 7, "provider": null},'
             ' "data": [{"load": 1}, {"power": 2}, {"load": null}]}',
             '{"data": [5, null, {"Load": 1}, {"vibration": 1.0}, {"temperature": "9"},'
@@ -366,10 +377,12 @@ def topic_messages(pick):
             '{"StockCode": {"3": "", "4": 7, "5": "NaN"}, "Quantity": {"3": 2, "5": "2"},'
             ' "Price": {"3": 1.5, "5": "1.5"}}',
             '{"StockCode": ["a"], "Quantity": [1]}',
+            '{"StockCode": {"0": "a", "1": "b"}, "Quantity": {"0": 1, "1": 2, "0": 3}, "Price": {"0": 2, "1": 2}}',
         ],
         "chat_frames": [
             '{"timestamps": []}',
             '{"timestamps": 5}',
+            '{"timestamps": [7], "tagValues": {"name": ["n"], "other": ["x"], "other": ["y"]}}',
             '{"topicId": 1, "timestamps": [1710000000000000001, 1710000000000000001]}',
             '{"topicId": "t", "streamId": "s", "timestamps": [1, null, "3"], "numericValues": {"sentiment": [1, "x"]},'
             ' "stringValues": {"chat-message": [null, 5, "c", "beyond"]}, "tagValues": {"name": ["n"], "role": "r"}}',

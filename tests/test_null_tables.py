@@ -12,7 +12,7 @@ from tideweir.plans.catalog import all_queries
 NEVER_NULL = {
     *("seq", "point_id", "line_id", "line_no", "email_id", "doc_id", "item_id", "msg_offset", "partition_no"),
     *("stream_id", "room", "topic", "feed", "file_name", "delivery", "line_text", "line_bytes"),
-    *("sampled_at", "ts_ns", "received_at", "broker_time"),
+    *("sampled_at", "ts_ns", "received_at", "query_id", "broker_time"),
 }
 
 

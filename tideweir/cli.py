@@ -83,6 +83,8 @@ JOBS = (
     books.learn_embeddings,
     vectors.collect_vectors,
     vectors.build_cell_index,
+    vectors.answer_queries,
+    vectors.measure_recall,
     retail.revenue_per_chunk,
     retail.ingest_exports,
     retail.keep_revenue_totals,

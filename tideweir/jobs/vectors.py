@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,21 @@ from tideweir.functions.json_values import json_integer, json_list, json_number,
 from tideweir.functions.vectors import from_matrix, has_direction, to_matrix
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import with_json_body
-from tideweir.operators.neighbours import PROBES, fit_centres, rough_centres, with_cell_similarity, with_nearest_cells
+from tideweir.operators.neighbours import (
+    PROBES,
+    fit_centres,
+    recall_by_probes,
+    rough_centres,
+    search_distinct,
+    with_cell_similarity,
+    with_nearest_cells,
+)
 from tideweir.operators.search import TOP_K, search_cells
 from tideweir.session import cached, cut_lineage
 from tideweir.sinks.collection import VectorCollection
-from tideweir.sinks.tables import KeyedTable, read_table
-from tideweir.sources.files import read_parquet
-from tideweir.sources.schemas import TOPIC_MESSAGES
+from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
+from tideweir.sources.files import read_parquet, stream_files
+from tideweir.sources.schemas import TOPIC_MESSAGES, VECTOR_QUERIES
 from tideweir.sources.topics import stream_topic
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
 
@@ -117,7 +126,46 @@ def search_cell_index(queries: DataFrame, output: str, *, probes: int = PROBES,
     over 95% of the exact hits; `measure_recall` checks that for a collection.
     """
     spark = queries.sparkSession
-    centres = read_table(spark, f"{output}/centres").toArrow().sort_by("cell")
-    probing = cut_lineage(with_nearest_cells(queries, to_matrix(centres["centre"]), probes))
+    probing = cut_lineage(with_nearest_cells(queries, _centres(spark, output), probes))
     needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
     return search_cells(read_table(spark, f"{output}/members").where(F.col("cell").isin(needed)), probing, k)
+
+
+def _centres(spark: SparkSession, index: str) -> np.ndarray:
+    return to_matrix(read_table(spark, f"{index}/centres").toArrow().sort_by("cell")["centre"])
+
+
+def answer_queries(
+    spark: SparkSession,
+    source: str,
+    index: str,
+    output: str,
+    *,
+    probes: int = PROBES,
+    k: int = TOP_K,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Answer a stream of embedded queries from a cell index, into ``hits``, and list invalid ones in ``refused``.
+
+    A vector that many queries of a batch share is searched once.
+    """
+    hits, refused = (AppendTable(spark, f"{output}/{name}") for name in ("hits", "refused"))
+    is_valid = has_direction("vector", _centres(spark, index).shape[1])
+    search = partial(search_cell_index, output=index, probes=probes, k=k)
+
+    def answer(batch: Batch) -> None:
+        found = search_distinct(batch.rows.where(is_valid), search)
+        hits.append(found.withColumnRenamed("hit_id", "doc_uuid"), batch.token)
+        refused.append(batch.rows.where(~is_valid).toDF("query_id", "embedding"), batch.token)
+
+    queries = stream_files(spark, source, VECTOR_QUERIES, options.files_per_batch).toDF("id", "vector")
+    run_stream(queries, answer, f"{output}/checkpoint", options)
+    return hits.read()
+
+
+def measure_recall(spark: SparkSession, source: str, index: str, *, k: int = TOP_K) -> DataFrame:
+    """Tell, from a table of past queries, what share of the exact hits each number of probes finds in an index."""
+    centres = _centres(spark, index)
+    queries = read_parquet(spark, source, VECTOR_QUERIES).toDF("id", "vector")
+    valid = queries.where(has_direction("vector", centres.shape[1]))
+    return recall_by_probes(read_table(spark, f"{index}/members"), valid, centres, k)

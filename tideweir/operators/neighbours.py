@@ -7,6 +7,7 @@ cosines. Tables have the columns ``id`` and ``vector``, as in `tideweir.operator
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_rows, unit_vector
 from tideweir.operators.keyed import lookup
-from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells
+from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells, similarity_search
+from tideweir.operators.timeline import Timeline, overall_max, running_sum
 from tideweir.session import cached, cut_lineage
 
 PROBES = 12
-"""How many cells a search reads unless told otherwise. `measure_recall` tells whether that is enough."""
+"""How many cells a search reads unless told otherwise. `recall_by_probes` tells whether that is enough."""
 
 _SCORES_AT_ONCE = 2_000_000
 
@@ -85,7 +87,7 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, p
     Copies of a vector are searched for once, and only their ``k + 1`` least ids can be anybody's
     neighbour, so a large group of copies costs no more than a small one.
     """
-    vectors = cut_lineage(vectors.select("id", "vector", F.md5(F.to_json("vector")).alias("digest")))
+    vectors = cut_lineage(_with_digest(vectors))
     copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
     candidates = cut_lineage(vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     distinct = candidates.where("copy_no = 1").select(F.col("digest").alias("id"), "vector")
@@ -110,12 +112,37 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, p
     )
 
 
-def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
-    """The share of the ``exact`` hits, for any of the queries, that ``found`` matches; ``None`` without any.
+def _with_digest(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "vector", F.md5(F.to_json("vector")).alias("digest"))
 
-    A hit is right if it scores as well as its query's last exact hit, so that ties do not count against it.
+
+def search_distinct(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The hits of ``search`` for all ``queries``, for which each distinct vector is searched only once."""
+    named = _with_digest(queries)
+    hits = search(named.select(F.col("digest").alias("id"), "vector").distinct())
+    askers = named.select(F.col("id").alias("query_id"), "digest")
+    return lookup(askers, hits.withColumnRenamed("query_id", "digest"), "digest", "inner").drop("digest")
+
+
+def recall_by_probes(members: DataFrame, queries: DataFrame, centres: np.ndarray, k: int = TOP_K) -> DataFrame:
+    """For each number of ``probes`` that finds more than one fewer does: the exact ``hits`` found, and the ``recall``.
+
+    One exact search serves all settings, since a hit is found as soon as its ``cell`` is probed.
     """
-    bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
-    right = F.least(F.count_if(F.col("score") >= F.col("bar") - 1e-6), F.col("wanted")).alias("right")
-    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(right)
-    return per_query.agg(F.try_divide(F.sum("right"), F.sum("wanted"))).first()[0]
+    shared = members.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("long")
+    def probes_to_reach(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        parts, counts = math.ceil(len(vectors) * len(shared.value) / _SCORES_AT_ONCE), []
+        for block, own in zip(np.array_split(to_matrix(vectors), parts), np.array_split(cells.to_numpy(), parts)):
+            scores = block @ shared.value.T
+            counts.append((scores >= np.take_along_axis(scores, own[:, None], axis=1)).sum(axis=1))
+        return pa.array(np.concatenate(counts))
+
+    # With its cell as its id, each hit names the cell in which it lies.
+    by_cell = members.select(F.col("cell").alias("id"), "vector")
+    hits = search_distinct(queries, lambda distinct: similarity_search(by_cell, distinct, centres.shape[1], k))
+    asked = hits.join(queries.select(F.col("id").alias("query_id"), "vector"), "query_id")
+    gains = asked.select(probes_to_reach("vector", "hit_id").alias("probes")).groupBy("probes").count()
+    curve = Timeline.of(cut_lineage(gains), (), "probes").scan(hits=running_sum("count")).scan(all=overall_max("hits"))
+    return curve.rows.select("probes", "hits", (F.col("hits") / F.col("all")).alias("recall"))

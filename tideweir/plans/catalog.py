@@ -28,6 +28,7 @@ SCHEMAS = {
     "sensor_samples": schemas.SENSOR_SAMPLES,
     "topic_messages": schemas.TOPIC_MESSAGES,
     "track_points": schemas.TRACK_POINTS,
+    "vector_queries": schemas.VECTOR_QUERIES,
     "word_list": schemas.WORD_LIST,
 }
 

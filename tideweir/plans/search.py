@@ -66,15 +66,30 @@ def vector_index_cells(spark: SparkSession, tables: str) -> DataFrame:
     return vectors.build_cell_index(spark, path_of(tables, _ARCHIVE), work_folder(spark, "cells"))
 
 
+def _new_index(spark: SparkSession, tables: str) -> str:
+    index = work_folder(spark, "cells")
+    vectors.build_cell_index(spark, path_of(tables, _ARCHIVE), index, cells=None)
+    return index
+
+
 def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
     """Each archived document looked up in the nearest cells of a stored index: over 95% of its ten best hits."""
-    source = path_of(tables, _ARCHIVE)
-    output = work_folder(spark, "cells")
-    vectors.build_cell_index(spark, source, output, cells=None)
-    hits = vectors.search_cell_index(read_table(spark, f"{output}/members").drop("cell"), output)
+    index = _new_index(spark, tables)
+    hits = vectors.search_cell_index(read_table(spark, f"{index}/members").drop("cell"), index)
     return hits.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "hit_uuid"})
 
 
+def vector_query_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents that the cell index gives for each valid query of a stream of searches."""
+    source = path_of(tables, "vector_queries")
+    return vectors.answer_queries(spark, source, _new_index(spark, tables), work_folder(spark, "answers"))
+
+
+def vector_probe_recall(spark: SparkSession, tables: str) -> DataFrame:
+    """How the recall of those searches grows with the number of cells that each reads."""
+    return vectors.measure_recall(spark, path_of(tables, "vector_queries"), _new_index(spark, tables))
+
+
 def vector_neighbours_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Over 95% of the ten nearest neighbours of every archived document."""
     collection = vectors.current_vectors(spark, path_of(tables, _ARCHIVE))

@@ -50,6 +50,7 @@ DOCUMENTS = "doc_id bigint, text string"
 QUERY_TEXTS = "item_id bigint, text string"
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
+VECTOR_QUERIES = "query_id bigint, embedding array<float>"
 
 # The JSON keys of a game telemetry record and their column types.
 TICK_TYPES = {
