@@ -91,18 +91,27 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert sorted(tuple(row.values()) for row in rows_of(pairs)) == sorted(expected)
 
 
-def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark):
-    prose, multiply, placed = Prose(3), JaccardJoin._multiply, []
-    base = prose.words(200)
-    docs = documents(spark, [" ".join([*base, f"serial{number}"]) for number in range(1_500)])
+def components_and_work(spark, texts):
+    """Each text's component, and how many rows were sent to tiles."""
+    multiply, placed = JaccardJoin._multiply, []
 
     def counting(join, matrix, tiles, *rest):
         placed.append(tiles.count())
         return multiply(join, matrix, tiles, *rest)
 
     with mock.patch.object(JaccardJoin, "_multiply", counting):
-        assert set(column(JaccardJoin(tile_rows=50).components(docs), "component_id")) == {0}
-    assert sum(placed) == 2 * 1_500
+        return by_id(JaccardJoin(tile_rows=50).components(documents(spark, texts)), "component_id"), sum(placed)
+
+
+def test_a_mass_of_near_copies_is_not_compared_pair_by_pair(spark):
+    base = Prose(3).words(200)
+    assert components_and_work(spark, [" ".join([*base, f"no{n}"]) for n in range(1_500)]) == ([0] * 1_500, 2 * 1_500)
+
+
+def test_twins_that_share_boilerplate_with_all_others_go_to_three_tiles_each(spark):
+    boilerplate = Prose(3).words(170)
+    texts = [" ".join([*boilerplate, *[f"own{n // 2}-{word}" for word in range(30)], f"no{n}"]) for n in range(1_000)]
+    assert components_and_work(spark, texts) == ([n - n % 2 for n in range(1_000)], 3 * 1_000)
 
 
 def test_one_row_of_each_group_stays_and_a_similarity_of_exactly_the_threshold_links(spark):

@@ -16,22 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.llm.batches import SLICE_BYTES, as_binaries, as_lists, offsets_of, runs, starts_run, unpack
+from tideweir.llm.batches import SLICE_BYTES, as_binaries, as_lists, offsets_of, places_in, runs, starts_run, unpack
 from tideweir.llm.staging import Stage, join_summary
 from tideweir.llm.words import shingle_sets
 from tideweir.session import shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 64
+_LEVELS_PER_DOUBLING = 4
+_DOUBLINGS_PER_TIER = 4
 
 
 def incidence_matrix(
-    texts: DataFrame, n: int, threshold: Fraction, block_bytes: int, stage: Stage
+    texts: DataFrame, n: int, threshold: Fraction, block_bytes: int, rare_rows: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
     """From ``id`` and ``text``: each id's ``original``, the smallest id with its text, and the rows of the originals.
 
     A row has ``id``, ``size``, the number of its n-grams, and ``columns``, those that other rows have
     too, rarest first and in the same order for all rows. Any link needs an overlap of ``threshold``
     times the size; a row that shares less than that has no columns.
+
+    A link must share one of the first columns, the ``prefix``, since too few come after them. Columns
+    fall into tiers: those of up to ``rare_rows`` rows, and one more for every sixteenfold. For each
+    column of the prefix, ``homes`` has the row's least column of the same tier, a min-hash that similar
+    rows share but that is hardly more frequent than the column itself. ``anchors`` has the least and
+    the greatest column of the prefix's last tier.
     """
     texts = texts.withColumn("digest", _digest(F.col("text")))
     digests = stage(texts.select("id", "digest", F.octet_length("text").alias("bytes")))
@@ -58,8 +66,8 @@ def incidence_matrix(
         row_blocks()
         .cogroup(levels.groupBy("row_block"))
         .applyInArrow(
-            lambda block, cells: _shared_columns(block, cells, n, blocks, threshold),
-            "id long, size long, columns array<long>",
+            lambda block, cells: _shared_columns(block, cells, n, blocks, threshold, rare_rows),
+            "id long, size long, columns array<long>, prefix array<long>, homes array<long>, anchors array<long>",
         )
     )
     return members, matrix
@@ -106,21 +114,38 @@ def _frequency_levels(cells: pa.Table) -> pa.Table:
     """For every key of every cell, one byte that grows with the column's total and is 0 for a total of one."""
     _, column = np.unique(unpack(cells["keys"], np.uint32), return_inverse=True)
     totals = np.bincount(column, unpack(cells["counts"], np.uint32))
-    levels = (4 * np.log2(totals)).astype(np.uint8)[column]
+    levels = (_LEVELS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[column]
     offsets = offsets_of(pc.binary_length(cells["keys"]).to_numpy() // 4)
     return cells.select(["row_block", "column_block"]).append_column(
         "levels", as_binaries(levels, offsets).cast(pa.binary())
     )
 
 
-def _shared_columns(block: pa.Table, cells: pa.Table, n: int, blocks: int, threshold: Fraction) -> pa.Table:
+def _shared_columns(
+    block: pa.Table, cells: pa.Table, n: int, blocks: int, threshold: Fraction, rare_rows: int
+) -> pa.Table:
     ids, hashes, sizes = _read_block(block, n)
     _, column = np.unique(_column_keys(hashes, blocks), return_inverse=True)
     levels = unpack(cells.sort_by("column_block")["levels"], np.uint8)[column]
     owners = np.repeat(np.arange(len(ids)), sizes)
     shared = np.bincount(owners[levels > 0], minlength=len(ids))
-    may_link = shared * threshold.denominator >= sizes * threshold.numerator
+    needed = -(-sizes * threshold.numerator // threshold.denominator)
+    may_link = (shared >= needed) & (sizes > 0)
     kept = np.flatnonzero((levels > 0) & may_link[owners])
     # A row's hashes are sorted already, so a stable sort leaves equally frequent columns in hash order.
     kept = kept[np.argsort(owners[kept] << 8 | levels[kept], kind="stable")]
-    return pa.table({"id": ids, "size": sizes, "columns": as_lists(hashes[kept].view(np.int64), shared * may_link)})
+    columns, lengths, prefix_lengths = hashes[kept].view(np.int64), shared * may_link, (shared - needed + 1) * may_link
+
+    doublings = np.maximum(levels[kept] / _LEVELS_PER_DOUBLING - math.log2(rare_rows), 0)
+    starts_tier = starts_run(owners[kept]) | starts_run(np.ceil(doublings / _DOUBLINGS_PER_TIER))
+    extremes = np.stack([pick.reduceat(columns, np.flatnonzero(starts_tier)) for pick in (np.minimum, np.maximum)], 1)
+    in_prefix = places_in(lengths) < np.repeat(prefix_lengths, lengths)
+    tiers = (np.cumsum(starts_tier) - 1)[in_prefix]
+    last_tiers = tiers[np.cumsum(prefix_lengths)[may_link] - 1]
+    lists = {
+        "columns": as_lists(columns, lengths),
+        "prefix": as_lists(columns[in_prefix], prefix_lengths),
+        "homes": as_lists(extremes[tiers, 0], prefix_lengths),
+        "anchors": as_lists(extremes[last_tiers].ravel(), 2 * may_link),
+    }
+    return pa.table({"id": ids, "size": sizes, **lists})

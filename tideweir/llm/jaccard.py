@@ -4,7 +4,8 @@ The overlaps of all documents are the product of the document by n-gram matrix w
 Almost all of that product is zero or too small to matter, so it is computed in tiles:
 
 1. `incidence_matrix` folds equal texts into one row and drops the columns that only one row has.
-2. Rows are grouped by a min-hash of their frequent columns, which puts most links on the diagonal.
+2. Rows are grouped by min-hashes, which puts most links on the diagonal. Rare and frequent columns
+   have groups of their own, so a passage that many documents share does not throw them together.
 3. A row meets a group only if they share one of its rarest columns and their sizes leave room for a
    link. These are the prefix and positional bounds of Xiao, Wang, Lin and Yu, "Efficient similarity
    joins for near duplicate detection" (2008), and they lose nothing.
@@ -77,7 +78,7 @@ class JaccardJoin:
         with staging(docs.sparkSession, "jaccard") as stage:
             members, matrix = self._matrix(docs, stage)
             early = connected_components(self._spanning(matrix, self._crowd_tiles(matrix)), stage)
-            late = self._spanning(matrix, self._tiles(self._regrouped(matrix, early), stage))
+            late = self._spanning(matrix, self._tiles(self._with_large_components(matrix, early), stage))
             known = early.select(F.col("component").alias("low"), F.col("id").alias("high"))
             originals = matrix.select("id", "size").join(connected_components(late.union(known), stage), "id", "left")
             joined = join_summary(members, originals.withColumnRenamed("id", "original"), "original")
@@ -89,10 +90,10 @@ class JaccardJoin:
         """Every link between different texts. There are as many as the square of a group of near copies."""
         with staging(docs.sparkSession, "jaccard") as stage:
             members, matrix = self._matrix(docs, stage)
-            grouped = matrix.withColumns({"group": F.col("anchors")[0], "is_connected": F.lit(False)})
+            ungrouped = matrix.withColumn("component", F.lit(None).cast("long"))
             schema = "low long, high long, overlap long, `union` long"
-            pairs = self._multiply(matrix, self._tiles(grouped, stage), lambda links: links, schema)
-            return Links(cut_lineage(members), cut_lineage(pairs))
+            pairs = self._multiply(matrix, self._tiles(ungrouped, stage), lambda links: links, schema)
+            return Links(cut_lineage(members), cut_lineage(pairs.distinct()))
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """``docs`` with one row for each component, that of its smallest id. Rows without an id stay.
@@ -113,26 +114,12 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def _matrix(self, docs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-        """The members, and the rows with what is needed to place them in tiles.
-
-        A link must share one of the columns in the ``prefix``, since too few come after it. The
-        ``anchors`` are the least and the greatest hash from the end of the prefix on. A row's ``load``
-        is how many rows it counts as in a tile.
-        """
+        """The result of `incidence_matrix`, with each row's ``load``: how many rows it counts as in a tile."""
         texts = docs.select(F.col(self.id_column).cast("long").alias("id"), whole_text(self.text).alias("text"))
-        ratio = self._ratio
-        members, rows = incidence_matrix(texts.dropna(subset="id"), self.n, ratio, self.block_bytes, stage)
-        needed = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}").cast("int")
-        shared = F.size("columns")
-        prefix_length = F.greatest(shared - needed + 1, F.lit(1))
-        frequent = F.slice("columns", prefix_length, needed)
-        placing = {
-            "shared": shared.cast("long"),
-            "prefix": F.slice("columns", 1, prefix_length),
-            "anchors": F.when(shared > 0, F.array(F.array_min(frequent), F.array_max(frequent))),
-            "load": F.ceil(shared / _COLUMNS_PER_ROW),
-        }
-        return members, stage(rows.withColumns(placing))
+        named = texts.dropna(subset="id")
+        members, rows = incidence_matrix(named, self.n, self._ratio, self.block_bytes, self.tile_rows, stage)
+        shared = F.size("columns").cast("long")
+        return members, stage(rows.withColumns({"shared": shared, "load": F.ceil(shared / _COLUMNS_PER_ROW)}))
 
     def _crowd_tiles(self, matrix: DataFrame) -> DataFrame:
         """Diagonal tiles for the anchors that have more rows than fit in one.
@@ -146,39 +133,40 @@ class JaccardJoin:
         dealt = join_summary(rows, crowds, ["deal", "anchor"])
         return dealt.select("id", tile.alias("tile"), F.lit(True).alias("is_left"), F.lit(True).alias("is_right"))
 
-    def _regrouped(self, matrix: DataFrame, components: DataFrame) -> DataFrame:
-        """The rows with their ``group``: a component that fills a good part of a tile, or else the first anchor."""
+    def _with_large_components(self, matrix: DataFrame, components: DataFrame) -> DataFrame:
+        """The rows with their ``component``, if that fills a good part of a tile."""
         large = components.groupBy("component").count().where(F.col("count") * 16 >= self.tile_rows)
         roots = large.select("component", F.col("component").alias("id"))
-        rows = matrix.join(join_summary(components, large, "component", "left_semi").unionByName(roots), "id", "left")
-        is_connected = F.col("component").isNotNull()
-        group = F.when(is_connected, F.xxhash64("component")).otherwise(F.col("anchors")[0])
-        return rows.withColumns({"group": group, "is_connected": is_connected})
+        return matrix.join(join_summary(components, large, "component", "left_semi").unionByName(roots), "id", "left")
 
-    def _meetings(self, grouped: DataFrame) -> DataFrame:
-        """For each row, the groups in which it may have a link that is not yet implied.
+    def _meetings(self, rows: DataFrame) -> DataFrame:
+        """For each row, the groups in which it may have a link that its ``component`` does not imply.
 
         If a column is the rarest that two rows share, their overlap is at most what either has from that
         column on. This bounds the size of a partner, the row's ``reach`` at that column.
         """
         ratio = self._ratio
         reach = f"(shared - place) * {ratio.numerator + ratio.denominator} div {ratio.numerator} - size"
-        entries = grouped.select("*", F.posexplode("prefix").alias("place", "column")).select(
-            "id", "size", "load", "group", "is_connected", "column", F.expr(reach).alias("reach")
+        is_loose = F.col("component").isNull()
+        group = F.when(is_loose, F.col("entry.homes")).otherwise(F.xxhash64("component"))
+        entries = (
+            rows.select("*", F.posexplode(F.arrays_zip("prefix", "homes")).alias("place", "entry"))
+            .select("id", "size", "load", group, is_loose, "entry.prefix", F.expr(reach))
+            .toDF("id", "size", "load", "group", "is_loose", "column", "reach")
         )
         offers = entries.groupBy("column", F.col("group").alias("other")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("widest_reach"), F.count("*").alias("rows")
         )
         fits = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("widest_reach"))
-        is_news = (F.col("group") != F.col("other")) | (~F.col("is_connected") & (F.col("rows") > 1))
+        is_news = (F.col("group") != F.col("other")) | (F.col("is_loose") & (F.col("rows") > 1))
         met = join_summary(entries, offers, "column").where(fits & is_news)
         return met.select("id", "load", "group", "other").distinct()
 
-    def _tiles(self, grouped: DataFrame, stage: Stage) -> DataFrame:
+    def _tiles(self, rows: DataFrame, stage: Stage) -> DataFrame:
         """Cut the rows by which two groups meet into parts, and send each part to one tile per part of the other."""
         group, other, load = F.col("group"), F.col("other"), F.col("load")
         pair = {"first": F.least(group, other), "second": F.greatest(group, other)}
-        meetings = stage(self._meetings(grouped)).withColumns(pair)
+        meetings = stage(self._meetings(rows)).withColumns(pair)
         grids = meetings.groupBy(*pair).agg(
             self._parts(F.when(group <= other, load)).alias("first_parts"),
             self._parts(F.when(group >= other, load)).alias("second_parts"),
