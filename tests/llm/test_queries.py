@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.samples import by_id
 from tests.llm.test_tokenizers import tiktoken_encoding
 from tests.support.tables import assert_same_rows, column, rows_of
+from tideweir.llm import __main__ as command_line
 from tideweir.llm import queries, queries_sql
 from tideweir.llm.quality import co_train
 
@@ -45,13 +46,15 @@ def test_document_token_counts(spark, corpus, tokenizer_folder):
     assert counts == [len(ids) for ids in model.encode(texts_of(corpus))]
 
 
-def test_page_main_texts(spark, corpus):
+def test_page_main_texts_from_the_command_line(spark, corpus, tmp_path, monkeypatch):
     def article_of(source):
         blocks = re.split(r"<[^>]*>", source.partition("<article>")[2].partition("</article>")[0])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = [article_of(source) for source in by_id(corpus.rows("pages"), "html", "page_id")]
-    assert by_id(queries.page_main_texts(spark, corpus.folder), "text", "page_id") == expected
+    monkeypatch.setattr(command_line, "build_session", lambda *_: spark)
+    command_line.main(["page_main_texts", corpus.folder, f"{tmp_path}/texts"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/texts"), "text", "page_id") == expected
 
 
 def test_quality_scores_cover_all_documents_and_hold_on_unseen_labels(spark, corpus):
