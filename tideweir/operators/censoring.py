@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from tideweir.functions.columns import ColumnOrName, as_column
 from tideweir.operators.keyed import lookup
 
 MAX_INLINE_TERMS = 5_000
+MAX_STREAM_TERMS = 1_000_000
 
 # U+10000 is a letter anyway. Naming one character beyond 16 bits makes Java's look-behind step
 # back over whole code points rather than halves of surrogate pairs.
@@ -38,8 +38,8 @@ class Censor:
     """Masks the ``terms`` of a table with the columns ``position`` and ``term``.
 
     Up to ``max_inline_terms`` terms become constants of the plan, which then needs no shuffle. A longer
-    list is joined to the words of a table instead. A stream cannot be grouped for that join, so there a
-    list of any length becomes constants.
+    list is joined to the words of a table instead. A stream cannot be grouped for that join, so there
+    up to `MAX_STREAM_TERMS` become constants; the batches of ``foreachBatch`` are tables and have no bound.
     """
 
     def __init__(self, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
@@ -52,7 +52,7 @@ class Censor:
         text = as_column(text)
         if self._inline is None and not rows.isStreaming:
             return self._apply_by_join(rows, text, into)
-        inline = _by_anchor(self._rules.toLocalIterator()) if self._inline is None else self._inline
+        inline = self._inline_for_stream() if self._inline is None else self._inline
         index = F.from_json(F.lit(json.dumps(inline)), f"map<string, {_RULES_TYPE}>")
         # Anchors hold only word characters. As SQL text the set costs one call to Spark, not one per anchor.
         anchors = ", ".join(f"'{anchor}'" for anchor in inline) or "NULL"
@@ -60,6 +60,12 @@ class Censor:
         rules = F.flatten(F.transform(found, lambda anchor: index[anchor]))
         return rows.withColumn("_words", _anchors(text)).withColumn(into, _mask(text, rules)).drop("_words")
 
+    def _inline_for_stream(self) -> dict[str, list[dict]]:
+        rules = self._rules.take(MAX_STREAM_TERMS + 1)
+        if len(rules) > MAX_STREAM_TERMS:
+            raise ValueError(f"censor a stream with over {MAX_STREAM_TERMS} terms batch by batch, in foreachBatch")
+        return _by_anchor(rules)
+
     def _apply_by_join(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
         rows = rows.withColumn("_digest", F.sha2(text, 256))
         anchors = rows.select("_digest", F.explode(_anchors(text)).alias("anchor"))
@@ -89,7 +95,7 @@ def _rules(terms: DataFrame) -> DataFrame:
     return terms.where(term != "").select(_anchors(term)[0].alias("anchor"), rule.alias("rule"))
 
 
-def _by_anchor(rules: Iterable[Row]) -> dict[str, list[dict]]:
+def _by_anchor(rules: list[Row]) -> dict[str, list[dict]]:
     index = defaultdict(list)
     for anchor, rule in rules:
         index[anchor].append(rule.asDict())
