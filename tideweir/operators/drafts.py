@@ -10,7 +10,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import record
 from tideweir.functions.text import stable_uuid
 from tideweir.functions.times import nanos
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
@@ -67,27 +66,24 @@ def debounce(chat: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
 def follow_drafts(rows: DataFrame, quiet: timedelta = QUIET_PERIOD, carried: DataFrame | None = None) -> DataFrame:
     """Of `edits_and_sends`: the sends and settled edits, with ``is_echo`` and the current ``draft_id``.
 
-    An edit that is no echo starts a draft if none is open or if it empties the box, and a send closes the
-    draft. ``carried`` holds the `draft_contexts` of earlier rows. `published` picks what clients see.
+    A draft is named after the row that last left the box empty: a send, or an empty edit that is no echo.
+    ``carried`` holds the `draft_contexts` of earlier rows. `published` picks what clients see.
     """
-    is_edit, is_kept = F.col("topic") == DRAFTS, ~F.col("is_echo")
-    starts_draft = is_kept & (F.col("chat_message").eqNullSafe("") | ~F.coalesce("_in_draft", F.lit(False)))
-    new_draft = record(id=stable_uuid(*AUTHOR, "seq"))
-    followed = (
-        _mark_echoes(after_carried(carried, rows.withColumn("draft_id", F.lit(None).cast("string"))), quiet)
-        .scan(_in_draft=nearest(F.when(is_kept, is_edit | F.col("draft_id").isNotNull()), inclusive=False))
-        .scan(_draft=nearest(F.when(~is_edit, record(id=F.col("draft_id"))).when(starts_draft, new_draft)))
-    )
-    return followed.rows.where(FRESH).select(*rows.columns, "is_echo", "awaited", F.col("_draft.id").alias("draft_id"))
+    empties_box = (F.col("topic") == MESSAGES) | (~F.col("is_echo") & (F.col("chat_message") == ""))
+    marked = _mark_echoes(after_carried(carried, rows.withColumn("draft_id", F.lit(None).cast("string"))), quiet)
+    followed = marked.scan(_emptied=nearest(F.when(empties_box, F.struct("seq", "draft_id"))))
+    draft_id = F.coalesce("_emptied.draft_id", stable_uuid(*AUTHOR, "_emptied.seq"))
+    return followed.rows.where(FRESH).select(*rows.columns, "is_echo", "awaited", draft_id.alias("draft_id"))
 
 
 def published(followed: DataFrame) -> DataFrame:
-    """The result of `follow_drafts` without its echoes."""
-    return followed.where(~F.col("is_echo")).select("seq", "topic", *AUTHOR, "ts_ns", "chat_message", "draft_id")
+    """The result of `follow_drafts` without its echoes. A send belongs to no draft."""
+    draft_id = F.when(F.col("topic") == DRAFTS, F.col("draft_id")).alias("draft_id")
+    return followed.where(~F.col("is_echo")).select("seq", "topic", *AUTHOR, "ts_ns", "chat_message", draft_id)
 
 
 def draft_contexts(followed: DataFrame) -> DataFrame:
-    """Per author, one send that stands for all rows so far: it has the awaited text and leaves the draft open."""
+    """Per author, one send that stands for all rows so far: it has the awaited text and the current draft id."""
     needed = followed.select("seq", *AUTHOR, "ts_ns", F.col("awaited").alias("chat_message"), "draft_id")
     return latest_by_key(needed, AUTHOR, ["ts_ns", "seq"]).withColumn("topic", F.lit(MESSAGES))
 
