@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,17 @@ def with_computed(
     schema = as_schema(outputs)
     fields = list(to_arrow_type(schema))
 
+    def compute_slices(batch: pa.Array) -> Iterator[pa.Array]:
+        release_memory()
+        columns = batch.flatten()
+        for part in slices(columns[0]):
+            results = compute(*[column[part] for column in columns])
+            arrays = [_as_arrow(values, field.type) for values, field in zip(results, fields, strict=True)]
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch.flatten()
-            for part in slices(columns[0]):
-                results = compute(*[column[part] for column in columns])
-                arrays = [_as_arrow(values, field.type) for values, field in zip(results, fields, strict=True)]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        yield from chain.from_iterable(map(compute_slices, batches))
+        release_memory()
 
     arguments = F.struct(*[column.alias(f"input_{place}") for place, column in enumerate(inputs)])
     holder = f"computed_{uuid.uuid4().hex}"
@@ -59,6 +63,16 @@ def where_computed(rows: DataFrame, inputs: Sequence[Column], test: Callable[...
     return tested.where(F.col(verdict)).drop(verdict)
 
 
+def release_memory() -> None:
+    """Hand what this process has freed back to the system.
+
+    Spark reuses a Python worker for task after task, and Arrow and the C library each keep freed memory
+    for themselves. The worker would otherwise hold the sum of their peaks for good, also while it idles.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut texts, binaries or lists of numbers into stretches of about `SLICE_BYTES`."""
     if pa.types.is_list(values.type):

@@ -6,6 +6,8 @@ Both directions are map-only. The vocabulary, a few megabytes, is the only thing
 from __future__ import annotations
 
 import base64
+import json
+import sys
 from collections.abc import Mapping
 from itertools import chain
 from pathlib import Path
@@ -17,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tideweir.llm.batches import as_binaries, as_lists, bytes_of, lengths_of, offsets_of, whole_text, with_computed
+from tideweir.llm.batches import (
+    as_binaries,
+    as_lists,
+    bytes_of,
+    lengths_of,
+    offsets_of,
+    release_memory,
+    whole_text,
+    with_computed,
+)
 from tideweir.llm.words import Memo, Words, cut_words
 
 _SPACE = 0x20
@@ -44,10 +55,12 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
         stored = Tokenizer.from_file(str(path))
         if stored.normalizer or not isinstance(stored.pre_tokenizer, pre_tokenizers.ByteLevel):
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        model = stored.model
-    else:
-        lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        model = _model_from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
+        return _byte_level(stored.model)
+    lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
+    return _byte_level(_model_from_ranks({base64.b64decode(token): int(rank) for token, rank in lines}))
+
+
+def _byte_level(model: models.BPE) -> Tokenizer:
     tokenizer = Tokenizer(model)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     return tokenizer
@@ -66,6 +79,22 @@ def _model_from_ranks(ranks: Mapping[bytes, int]) -> models.BPE:
     return models.BPE(ids, merges, ignore_merges=True)
 
 
+class _Shipment:
+    """Unpickles as ``tokenizer``, rebuilt from plain lists. Parsed from JSON, it takes over twice the memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        model = json.loads(tokenizer.to_str())["model"]
+        self._settings = {name: value for name, value in model.items() if name != "type" and value is not None}
+        self._settings["merges"] = [tuple(map(sys.intern, pair)) for pair in model["merges"]]
+
+    def __reduce__(self) -> tuple:
+        return _rebuild, (self._settings,)
+
+
+def _rebuild(settings: Mapping) -> Tokenizer:
+    return _byte_level(models.BPE(**settings))
+
+
 def encode(
     docs: DataFrame,
     tokenizer: Tokenizer,
@@ -85,7 +114,7 @@ def encode(
     A null or empty text has no tokens. Every row is kept, repeated or not, and columns with the names
     of the results are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(_Shipment(tokenizer))
     tokens_of = Memo(lambda words: _tokenize(shared.value, words))
     spellings = _token_bytes(tokenizer) if decoded else None
 
@@ -133,6 +162,7 @@ def _tokenize(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
         spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
         tokens = pa.StructArray.from_arrays([np.array(encoding.ids, np.int32), spans[::2], spans[1::2]], _TOKEN_FIELDS)
         parts.append(as_lists(tokens, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))))
+    release_memory()
     return pa.concat_arrays(parts)
 
 

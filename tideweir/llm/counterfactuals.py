@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,9 @@ def swapped_sentences(
     swaps = {(term, other) for family in families for term in family for other in ("", *family) if other != term}
     if not all(term.isalnum() for term, _ in swaps):
         raise ValueError("identity terms must be single words")
-    table = texts.sparkSession.createDataFrame(sorted(swaps), "term string, other string")
+    # Unlike a list, an Arrow table reaches the JVM without starting another pool of Python workers.
+    columns = [pa.array([swap[side] for swap in sorted(swaps)], pa.string()) for side in (0, 1)]
+    table = texts.sparkSession.createDataFrame(pa.table(columns, ["term", "other"]))
     sentences = texts.select(F.explode(F.split(F.lower(text), _SENTENCE_END)).alias("sentence"))
     mentions = sentences.withColumn("term", F.explode(F.array_distinct(F.split("sentence", NOT_A_WORD))))
     whole_word = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])"), "term", F.lit(r"(?![\p{L}\p{M}\p{N}])"))

@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.llm.batches import SLICE_BYTES, as_binaries, as_lists, offsets_of, places_in, runs, starts_run, unpack
+from tideweir.llm.batches import (
+    SLICE_BYTES,
+    as_binaries,
+    as_lists,
+    offsets_of,
+    places_in,
+    release_memory,
+    runs,
+    starts_run,
+    unpack,
+)
 from tideweir.llm.staging import Stage, join_summary
 from tideweir.llm.words import shingle_sets
 from tideweir.session import shuffle_partitions
@@ -85,6 +95,7 @@ def _read_block(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.nda
     texts = block["text"].combine_chunks()
     parts = list(runs(np.cumsum(lengths[kept]) // SLICE_BYTES)) or [slice(0)]
     hashes, sizes = zip(*[shingle_sets(texts.take(kept[part]), n) for part in parts])
+    release_memory()
     return ids[kept], np.concatenate(hashes), np.concatenate(sizes)
 
 

@@ -120,7 +120,10 @@ class Memo:
         if self._words is None or self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
             self._words, self._results = vocabulary, self._compute(vocabulary.to_pylist())
             return self._results
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # The second argument becomes a hash table, so it is the smaller of the two.
+        asked_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         is_new = places < 0
         new = vocabulary.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
