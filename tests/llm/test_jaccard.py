@@ -1,5 +1,6 @@
 """The Jaccard join and connected components against brute force. The texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 from fractions import Fraction
@@ -123,6 +124,14 @@ def test_one_row_of_each_group_stays_and_a_similarity_of_exactly_the_threshold_l
     assert sorted(column(kept, "doc_id"), key=str) == [2, 3, 4, 6, 7, None]
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_rows_that_share_an_id_the_one_whose_text_was_compared_stays(spark, step):
+    compared, other = sorted(["one text", "another text"], key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [(1, other, {"n": 0}), (1, compared, {"n": 1}), (1, compared, {"n": 2}), (2, other, None)]
+    docs = spark.createDataFrame(rows[::step], "doc_id long, text string, `row` map<string, int>").coalesce(1)
+    assert sorted(map(tuple, JaccardJoin().drop_duplicates(docs).collect())) == [rows[1], rows[3]]
+
+
 def test_executors_may_be_lost_after_any_pass(spark):
     texts, write = families()[:150], DataFrameWriter.parquet
 

@@ -51,7 +51,7 @@ def incidence_matrix(
     rows share but that is hardly more frequent than the column itself. ``anchors`` has the least and
     the greatest column of the prefix's last tier.
     """
-    texts = texts.withColumn("digest", _digest(F.col("text")))
+    texts = texts.withColumn("digest", text_digest(F.col("text")))
     digests = stage(texts.select("id", "digest", F.octet_length("text").alias("bytes")))
     total = digests.agg(F.sum(F.col("bytes") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     blocks = max(math.ceil(total / block_bytes), shuffle_partitions(texts.sparkSession))
@@ -83,7 +83,8 @@ def incidence_matrix(
     return members, matrix
 
 
-def _digest(text: Column) -> Column:
+def text_digest(text: Column) -> Column:
+    """The first 128 bits of a text's SHA-256."""
     return F.unhex(F.sha2(text, 256).substr(1, 32))
 
 

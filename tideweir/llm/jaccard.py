@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tideweir.functions.columns import record
 from tideweir.llm.batches import whole_text
 from tideweir.llm.components import connected_components, spanning_links
-from tideweir.llm.incidence import incidence_matrix
+from tideweir.llm.incidence import incidence_matrix, text_digest
 from tideweir.llm.overlaps import overlap_counts
 from tideweir.llm.staging import Stage, join_summary, staging
 from tideweir.session import cut_lineage
@@ -51,8 +51,9 @@ class JaccardJoin:
     """Two documents link if their sets of ``n``-word shingles have a similarity of ``threshold`` or more.
 
     A text of fewer than ``n`` words is one shingle. A null or wordless text has none and links with
-    nothing, not even its copies. Rows that share an id are one document, and rows without an id take no
-    part. An empty table gives an empty result, and other columns are ignored, whatever their names.
+    nothing, not even its copies. Rows that share an id are one document, whose text is that with the
+    smallest SHA-256, and rows without an id take no part. An empty table gives an empty result, and other
+    columns are ignored, whatever their names.
 
     ``block_bytes`` of text are shingled at a time, and a tile has about ``tile_rows`` rows a side, or
     fewer long ones. Both bound the memory of a task and do not affect the result.
@@ -98,16 +99,19 @@ class JaccardJoin:
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """``docs`` with one row for each component, that of its smallest id. Rows without an id stay.
 
-        Up to `MAX_BROADCAST_IDS` ids to drop are broadcast; more are joined by a shuffle.
+        Of rows that share an id, the one whose text was compared stays; ties go to the row that sorts
+        first as text. Up to `MAX_BROADCAST_IDS` ids are broadcast; more are joined by a shuffle.
         """
-        key = self.id_column
-        dropped = self.components(docs).where(F.col(key) != F.col("component_id")).select(key)
-        kept = _without(docs, dropped, key)
-        repeated = docs.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
+        key = F.col(self.id_column)
+        dropped = self.components(docs).where(key != F.col("component_id")).select(key)
+        kept = _split(docs, self.id_column, dropped)[1]
+        repeated = docs.groupBy(key.alias("id")).count().where("id IS NOT NULL AND count > 1").select("id")
         if repeated.isEmpty():
             return kept
-        has_id = F.col(key).isNotNull()
-        return kept.where(has_id).dropDuplicates([key]).to(kept.schema).union(kept.where(~has_id))
+        rivals, alone = _split(kept, self.id_column, cut_lineage(repeated))
+        rivals = rivals.select(key, text_digest(whole_text(self.text)), F.struct("*")).toDF("id", "digest", "row")
+        first = F.min_by("row", F.struct("digest", F.col("row").cast("string")))
+        return alone.union(rivals.groupBy("id").agg(first.alias("row")).select("row.*"))
 
     @property
     def _ratio(self) -> Fraction:
@@ -216,6 +220,8 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"low": low, "high": high, "overlap": overlap[at], "union": union[at]})
 
 
-def _without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+def _split(docs: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in the only column of ``ids``, and the others."""
     side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    return docs.join(side, docs[key] == side[key], "left_anti")
+    is_listed = docs[key] == side[0]
+    return docs.join(side, is_listed, "left_semi"), docs.join(side, is_listed, "left_anti")
