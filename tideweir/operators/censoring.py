@@ -79,7 +79,9 @@ def _anchors(text: Column) -> Column:
 
     The last entry stands for the terms that have no word and so are tried on every text.
     """
-    folded = F.upper(F.translate(text, _SPARE_CAPITALS, _THEIR_SMALL_LETTERS))
+    # Translating looks up every character in a map, and has nothing to change in ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    folded = F.upper(F.when(is_ascii, text).otherwise(F.translate(text, _SPARE_CAPITALS, _THEIR_SMALL_LETTERS)))
     return F.array_append(F.regexp_extract_all(folded, F.lit(f"{_WORD_CHARACTER}+"), 0), _ALWAYS)
 
 
