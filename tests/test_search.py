@@ -1,13 +1,16 @@
 """Exact and approximate vector search against brute force."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.queries.test_search import recall_of
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, column, frame_of, physical_plan
+from tests.support.tables import assert_same_rows, column, frame_of, physical_plan, rows_of
 from tideweir.functions.columns import as_schema
+from tideweir.jobs.vectors import VECTOR_TOPIC, build_cell_index, search_cell_index
 from tideweir.operators.neighbours import approximate_neighbours
 from tideweir.operators.search import best_per_task, search_cells, similarity_search
 from tideweir.session import overridden
@@ -62,3 +65,27 @@ def test_neighbours_reach_their_recall_when_a_third_are_copies(spark, spread, pr
     matrix[::3] = matrix[0]
     units = dict(enumerate(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
     assert recall_of(approximate_neighbours(table_of(spark, matrix), 16, probes=probes), units) >= 0.88
+
+
+@pytest.mark.parametrize("dimension", [3, 32], ids=["most cells ruled out", "no cell ruled out"])
+def test_by_default_no_neighbour_is_missed(spark, dimension):
+    matrix = np.random.default_rng(5).normal(size=(2_000, dimension))
+    units = dict(enumerate(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+    assert recall_of(approximate_neighbours(table_of(spark, matrix), dimension), units) == 1
+
+
+def test_a_stored_index_gives_the_hits_of_an_exact_search(spark, tmp_path):
+    pick = np.random.default_rng(6)
+    stored, asked = (pick.choice([-1.0, 1.0], size=(count, 32)) for count in (900, 20))
+    vectors = table_of(spark, stored).withColumn("id", F.col("id").cast("string"))
+    # The messages are made up for the test.
+    bodies = [json.dumps({"doc_uuid": str(number), "embeddings": row}) for number, row in enumerate(stored.tolist())]
+    messages = [(VECTOR_TOPIC, 0, offset, body.encode()) for offset, body in enumerate(bodies)]
+    schema = "topic string, partition_no int, msg_offset long, msg_value binary"
+    spark.createDataFrame(messages, schema).write.parquet(f"{tmp_path}/topic")
+    build_cell_index(spark, f"{tmp_path}/topic", f"{tmp_path}/index", cells=None)
+    queries = table_of(spark, asked)
+    # The nearest cells hold ten hits, but not two hundred.
+    for k in (10, 200):
+        expected = rows_of(similarity_search(vectors, queries, 32, k))
+        assert_same_rows(search_cell_index(queries, f"{tmp_path}/index", k=k), expected)

@@ -16,11 +16,12 @@ from tideweir.functions.vectors import from_matrix, has_direction, to_matrix
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import with_json_body
 from tideweir.operators.neighbours import (
-    PROBES,
+    cell_radii,
     fit_centres,
     recall_by_probes,
     rough_centres,
     search_distinct,
+    search_index,
     with_cell_similarity,
     with_nearest_cells,
 )
@@ -115,24 +116,37 @@ def build_cell_index(
         members.replace(with_nearest_cells(vectors, centres).hint("rebalance", "cell"))
     # A search must choose its cells by the very centres that placed the members.
     numbered = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
+    numbered = numbered.append_column("radius", pa.array(cell_radii(members.read(), centres)))
     KeyedTable(spark, f"{output}/centres", "cell").replace(spark.createDataFrame(numbered).coalesce(1))
     return with_cell_similarity(members.read()).select(F.col("id").alias("doc_uuid"), "cell", "similarity")
 
 
-def search_cell_index(queries: DataFrame, output: str, *, probes: int = PROBES, k: int = TOP_K) -> DataFrame:
-    """The ``k`` best hits per query (``id``, ``vector``) in its ``probes`` nearest cells of a stored index.
+def search_cell_index(queries: DataFrame, output: str, *, probes: int | None = None, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best hits per query (``id``, ``vector``) in a stored index.
 
-    Only the folders of cells that some query needs are read. On clustered embeddings the default finds
-    over 95% of the exact hits; `measure_recall` checks that for a collection.
+    Only the folders of cells that some query needs are read. The hits are exact, unless ``probes`` limits
+    each query to so many nearest cells; `measure_recall` tells what that misses in a collection.
     """
     spark = queries.sparkSession
-    probing = cut_lineage(with_nearest_cells(queries, _centres(spark, output), probes))
-    needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
-    return search_cells(read_table(spark, f"{output}/members").where(F.col("cell").isin(needed)), probing, k)
+    members = read_table(spark, f"{output}/members")
+
+    def search(probing: DataFrame, count: int) -> DataFrame:
+        probing = cut_lineage(probing)
+        needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
+        return search_cells(members.where(F.col("cell").isin(needed)), probing, count)
+
+    return search_index(queries, search, *_cells(spark, output), k, probes)
+
+
+def _cells(spark: SparkSession, index: str) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and radii. In an index stored without radii, a member may lie at any angle."""
+    cells = read_table(spark, f"{index}/centres").toArrow().sort_by("cell")
+    radii = cells["radius"].to_numpy() if "radius" in cells.column_names else np.full(len(cells), np.pi)
+    return to_matrix(cells["centre"]), radii
 
 
 def _centres(spark: SparkSession, index: str) -> np.ndarray:
-    return to_matrix(read_table(spark, f"{index}/centres").toArrow().sort_by("cell")["centre"])
+    return _cells(spark, index)[0]
 
 
 def answer_queries(
@@ -141,13 +155,14 @@ def answer_queries(
     index: str,
     output: str,
     *,
-    probes: int = PROBES,
+    probes: int | None = None,
     k: int = TOP_K,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Answer a stream of embedded queries from a cell index, into ``hits``, and list invalid ones in ``refused``.
 
-    A vector that many queries of a batch share is searched once.
+    A vector that many queries of a batch share is searched once. The hits are exact, unless ``probes``
+    limits each query to so many nearest cells.
     """
     hits, refused = (AppendTable(spark, f"{output}/{name}") for name in ("hits", "refused"))
     is_valid = has_direction("vector", _centres(spark, index).shape[1])

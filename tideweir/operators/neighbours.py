@@ -1,4 +1,4 @@
-"""Cells of similar vectors, and approximate search that reads only the nearest cells.
+"""Cells of similar vectors, and search that reads only the cells in which a hit can lie.
 
 This is an inverted file (Jégou, Douze and Schmid, 2011) without compression, so scores are true
 cosines. Tables have the columns ``id`` and ``vector``, as in `tideweir.operators.search`.
@@ -7,7 +7,8 @@ cosines. Tables have the columns ``id`` and ``vector``, as in `tideweir.operator
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_rows, unit_vector
 from tideweir.operators.keyed import lookup
@@ -22,10 +24,11 @@ from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells, similarity
 from tideweir.operators.timeline import Timeline, overall_max, running_sum
 from tideweir.session import cached, cut_lineage
 
-PROBES = 12
-"""How many cells a search reads unless told otherwise. `recall_by_probes` tells whether that is enough."""
-
 _SCORES_AT_ONCE = 2_000_000
+# So many cells give a query the score to beat. This affects only the work, never the hits.
+_FIRST_CELLS = 3
+# Widens every bound beyond the rounding of scores, so that tied hits are found too.
+_SLACK = 1e-6
 
 
 def fit_centres(vectors: DataFrame, cells: int, *, iterations: int = 100, careful_start: bool = True) -> np.ndarray:
@@ -63,6 +66,78 @@ def _top_columns(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndar
     return np.argpartition(distances, count - 1, axis=1)[:, :count]
 
 
+def cell_radii(members: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each cell, the widest angle between its centre and a member."""
+    shared = members.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        return pa.array(_angles((unit_rows(to_matrix(vectors)) * shared.value[cells.to_numpy()]).sum(axis=1)))
+
+    angles = members.select("cell", angle("vector", "cell").alias("angle"))
+    widest = dict(angles.groupBy("cell").max("angle").collect())
+    return np.array([widest.get(cell, 0.0) for cell in range(len(centres))])
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def search_index(
+    queries: DataFrame,
+    search: Callable[[DataFrame, int], DataFrame],
+    centres: np.ndarray,
+    radii: np.ndarray,
+    k: int = TOP_K,
+    probes: int | None = None,
+) -> DataFrame:
+    """The exact ``k`` best hits per query, from a ``search`` that looks queries up in their ``cell``.
+
+    The nearest cells give each query a ``k``-th best score. It then meets every cell in which a member
+    could score as much: few among clustered vectors, and up to all among vectors without structure.
+
+    With ``probes``, only so many nearest cells are read; `recall_by_probes` tells what that misses.
+    """
+    if probes is not None:
+        return search(with_nearest_cells(queries, centres, probes), k)
+    queries = cut_lineage(queries.select("id", "vector"))
+    first = search(with_nearest_cells(queries, centres, _FIRST_CELLS), k)
+    to_beat = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("to_beat"))
+    bounded = cut_lineage(lookup(queries, to_beat, "id").fillna({"to_beat": -1.0}))
+    return search(_with_cells_in_reach(bounded, centres, radii), k)
+
+
+def _with_cells_in_reach(queries: DataFrame, centres: np.ndarray, radii: np.ndarray) -> DataFrame:
+    """Each query once for each ``cell`` that could hold a vector with the score ``to_beat``."""
+    shared = queries.sparkSession.sparkContext.broadcast((centres, radii))
+    step = max(1, _SCORES_AT_ONCE // len(centres))
+
+    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                block = batch.slice(start, step)
+                reach = _angles(block["to_beat"].to_numpy() - _SLACK)
+                in_reach = _least_angles(unit_rows(to_matrix(block["vector"])), *shared.value) <= reach[:, None]
+                offsets = np.append(0, in_reach.sum(axis=1).cumsum()).astype(np.int32)
+                cells = pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].astype(np.int32))
+                yield block.select(["id", "vector"]).append_column("cells", cells)
+
+    schema = StructType([queries.schema["id"], queries.schema["vector"]]).add("cells", ArrayType(IntegerType()))
+    return queries.mapInArrow(list_cells, schema).select("id", "vector", F.explode("cells").alias("cell"))
+
+
+def _least_angles(units: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each of the unit vectors and each cell, a lower bound on the angle to any member.
+
+    A member lies within the cell's radius, and beyond the plane halfway between the cell's centre and
+    the centre nearest to the vector.
+    """
+    cosines = units @ centres.T
+    gaps = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, 0))
+    to_planes = (cosines.max(axis=1, keepdims=True) - cosines - _SLACK) / (gaps + _SLACK)
+    return np.maximum(_angles(cosines) - radii, to_planes)
+
+
 def with_cell_similarity(members: DataFrame) -> DataFrame:
     """Add each vector's ``similarity`` to the mean of its cell's vectors, each first scaled to length 1."""
     means = (
@@ -78,11 +153,11 @@ def with_cell_similarity(members: DataFrame) -> DataFrame:
     return joined.withColumn("similarity", F.coalesce(cosine, F.lit(0.0))).drop("mean")
 
 
-def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, probes: int = PROBES) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, probes: int | None = None) -> DataFrame:
     """The ``k`` most similar other vectors of every vector, in the columns of `similarity_search`.
 
-    The collection is divided into about √n cells, and each vector is compared with the members of
-    its ``probes`` nearest cells. Clustered embeddings need few; vectors without structure need more.
+    The collection is divided into about √n cells for `search_index`. The neighbours are exact, unless
+    ``probes`` limits each vector to so many nearest cells.
 
     Copies of a vector are searched for once, and only their ``k + 1`` least ids can be anybody's
     neighbour, so a large group of copies costs no more than a small one.
@@ -95,7 +170,7 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, p
     size = distinct.count()
     centres = rough_centres(distinct, size) if size else np.eye(1, dimension)
     members = cut_lineage(with_nearest_cells(candidates.select("id", "vector"), centres))
-    hits = search_cells(members, with_nearest_cells(distinct, centres, probes), k + 1)
+    hits = search_index(distinct, partial(search_cells, members), centres, cell_radii(members, centres), k + 1, probes)
     best = hits.groupBy(F.col("query_id").alias("digest")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "hit_id", "score"))).alias("hits")
     )

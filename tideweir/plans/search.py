@@ -73,7 +73,7 @@ def _new_index(spark: SparkSession, tables: str) -> str:
 
 
 def vector_index_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Each archived document looked up in the nearest cells of a stored index: over 95% of its ten best hits."""
+    """Each archived document looked up in a stored cell index: its exact ten best hits."""
     index = _new_index(spark, tables)
     hits = vectors.search_cell_index(read_table(spark, f"{index}/members").drop("cell"), index)
     return hits.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "hit_uuid"})
@@ -91,7 +91,7 @@ def vector_probe_recall(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vector_neighbours_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Over 95% of the ten nearest neighbours of every archived document."""
+    """The ten nearest neighbours of every archived document, with a recall of 100%."""
     collection = vectors.current_vectors(spark, path_of(tables, _ARCHIVE))
     neighbours = approximate_neighbours(collection, vectors.VECTOR_LENGTH)
     return neighbours.withColumnsRenamed({"query_id": "doc_uuid", "hit_id": "neighbour_uuid"})
