@@ -46,6 +46,16 @@ def test_only_the_article_is_kept(style):
     assert main_text(PAGES[style]) == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_linked_paragraphs_items_and_cells_stay_but_paths_of_links_go(wrapper):
+    linked = """<p><a href='/r'>The council's full report</a>.</p>
+        <ul><li>Sluice<li><a href='/p'>Plans</a></ul>
+        <table><tr><td class='who'><a href='/m'>Millers</a><td>paid for it</table>"""
+    links = "<div><a href='/1'>Older</a> | <a href='/3'>Newer</a></div>"
+    html = f"{MENU}<{wrapper}>{BODY}{linked}{links}</{wrapper}>"
+    assert main_text(html) == f"{ARTICLE}\nThe council's full report.\nSluice\nPlans\nMillers\npaid for it"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<p>  Fish &amp;\n chips&nbsp;&#8364;3, <b>un<i>be</b>liev</i>able &lt;b&gt; <a href='/'>here</a>.<br>Next"
     assert main_text(html) == "Fish & chips €3, unbelievable <b> here.\nNext"

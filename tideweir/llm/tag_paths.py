@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -16,6 +16,7 @@ PROSE_TAGS = _HEADINGS | frozenset(
     "table caption thead tbody tfoot tr".split()
 )
 CELLS = frozenset({"td", "th"})
+_LISTS = frozenset({"ul", "ol"})
 _FURNITURE_TAGS = frozenset("nav menu aside footer address form fieldset dialog".split())
 _WRAPPERS = frozenset("html body main article section header div center".split())
 _BLOCKS = PROSE_TAGS | CELLS | _FURNITURE_TAGS | _WRAPPERS
@@ -66,7 +67,11 @@ class _Node(NamedTuple):
 class _Block(NamedTuple):
     node: int
     text: str
-    unlinked: int
+    linked: int
+
+    @property
+    def unlinked(self) -> int:
+        return len(self.text) - self.linked
 
 
 class _Open(NamedTuple):
@@ -81,8 +86,11 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> tuple[list[TagPath], list[tuple[int, str]]]:
     """The paths of a page, parents first, and its blocks in order, each with the number of its path.
 
-    Hidden blocks are left out, and so are those that are little more than links, unless they are headings.
+    Hidden blocks are left out, and so are paths that hold little more than links, unless they end in a heading.
+    A linked block among plain ones on its path stays, and all cells below a path of rows are judged together.
+
     Wrappers are different steps if their names differ, or if only one holds the headline, the longest ``h1``.
+    Outside an ``article``, a list of little more than links is a menu, and a different step from other lists.
     """
     page = _Page()
     page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
@@ -95,20 +103,43 @@ def parse_page(html: str) -> tuple[list[TagPath], list[tuple[int, str]]]:
         above_headline.add(node)
         node = page.nodes[node].parent
 
+    parents = [(page.nodes[block.node].parent, block) for block in page.blocks]
+    menus = _mostly_links([(parent, block) for parent, block in parents if page.nodes[parent].tag in _LISTS])
+
     paths, path_of, numbers = [TagPath(0, "")], [0], {}
     for node, (parent, tag, names, _) in enumerate(page.nodes[1:], 1):
         before, has_headline = path_of[parent], node in above_headline
         in_article = paths[before].in_article or tag == "article"
         step = (before, tag, _is_furniture(tag, names, in_article), in_article, has_headline)
-        path_of.append(numbers.setdefault((*step, "" if tag in PROSE_TAGS else names), len(paths)))
+        is_menu = node in menus and not in_article
+        path_of.append(numbers.setdefault((*step, is_menu, "" if tag in PROSE_TAGS else names), len(paths)))
         if path_of[-1] == len(paths):
             paths.append(TagPath(*step))
-    for block in page.blocks:
-        path = paths[path_of[block.node]]
+    blocks = _without_link_paths(paths, [(path_of[block.node], block) for block in page.blocks])
+    for number, block in blocks:
+        path = paths[number]
         path.characters += block.unlinked
         path.punctuation += sum(map(block.text.count, _PUNCTUATION))
         path.containers.add(page.nodes[block.node].container)
-    return paths, [(path_of[block.node], block.text) for block in page.blocks]
+    return paths, [(number, block.text) for number, block in blocks]
+
+
+def _without_link_paths(paths: Sequence[TagPath], blocks: Sequence[tuple[int, _Block]]) -> list[tuple[int, _Block]]:
+    judged_as = [path.parent if path.tag in CELLS else number for number, path in enumerate(paths)]
+    links = _mostly_links([(judged_as[number], block) for number, block in blocks])
+    stays = [group not in links or path.tag in _HEADINGS for group, path in zip(judged_as, paths)]
+    return [(number, block) for number, block in blocks if stays[number]]
+
+
+def _mostly_links(blocks: Sequence[tuple[int, _Block]]) -> set[int]:
+    """Of blocks with the number of their group, the groups whose letters nearly all belong to links."""
+    with_links = {group for group, block in blocks if block.linked}
+    linked, letters = Counter(), Counter()
+    for group, block in blocks:
+        if group in with_links:
+            linked[group] += block.linked
+            letters[group] += _letters(block.text)
+    return {group for group in with_links if linked[group] >= _MOSTLY_LINKS * letters[group]}
 
 
 class _Page(HTMLParser):
@@ -168,9 +199,8 @@ class _Page(HTMLParser):
 
     def end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
-        is_link_list = self._linked and self._linked >= _MOSTLY_LINKS * _letters(text)
-        if text and (not is_link_list or self.nodes[self._holder].tag in _HEADINGS):
-            self.blocks.append(_Block(self._holder, text, len(text) - self._linked))
+        if text:
+            self.blocks.append(_Block(self._holder, text, self._linked))
         self._pieces, self._linked = [], 0
 
     def _end_implied(self, tag: str) -> None:
