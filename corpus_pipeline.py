@@ -22,9 +22,6 @@ from tideweir.llm.queries import BYTE_RANKS, load, tokenizer_file
 from tideweir.llm.toxicity import train_toxicity
 from tideweir.session import build_session, spread, work_folder
 
-TOKEN_BUDGET = 0.6
-"""The share of the cleaned corpus's tokens that the mix should have."""
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier bad than good. Without labels, all stay."""
@@ -43,10 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages more than the smaller ones. No document is repeated."""
+    """Thin out the larger languages only as far as the mix needs. No document is repeated."""
     model = train_domains(docs, docs.select("doc_id", "lang"), "lang")
     docs = spread(docs)
-    return fit_mixture(docs, model, budget=TOKEN_BUDGET, max_rate=1.0).draw(docs)
+    return fit_mixture(docs, model, budget=None, max_rate=1.0).draw(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import AWKWARD_TEXTS, Prose
+from tests.llm.samples import AWKWARD_TEXTS, Prose, documents
 from tests.support.tables import column, rows_of
 
 DOCUMENTS = pa.schema(
@@ -49,5 +49,20 @@ def test_stages_remove_junk_abuse_and_copies_and_keep_the_rest(spark, tmp_path):
     assert column(encoded.select("round_trip_ok"), "round_trip_ok") == [True] * filtered[-1].count()
 
 
+def test_mixing_keeps_all_of_a_corpus_in_one_language(spark):
+    writer = Prose(1)
+    docs = documents(spark, [writer.text() for _ in range(200)], lang=["ba"] * 200)
+    assert corpus_pipeline.mix_languages(spark, docs, "").count() == 200
+
+
+def test_mixing_thins_out_only_the_larger_language(spark):
+    common, rare = Prose(1), Prose(2, "xo zu qi vy da fe")
+    texts = [common.text() for _ in range(600)] + [rare.text() for _ in range(200)]
+    docs = documents(spark, texts, lang=["ba"] * 600 + ["xx"] * 200)
+    kept = dict(corpus_pipeline.mix_languages(spark, docs, "").groupBy("lang").count().collect())
+    assert kept["xx"] == 200
+    assert kept["ba"] == pytest.approx(200 * 3**0.7, rel=0.1)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert [rows_of(stage) for stage in run(spark, tmp_path, [], [])] == [[]] * 5

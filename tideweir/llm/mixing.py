@@ -165,7 +165,7 @@ def fit_mixture(
     weights: Mapping[str, float] | None = None,
     *,
     smoothing: float = 0.7,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     text: str = "text",
     tokens: str | None = None,
@@ -178,11 +178,13 @@ def fit_mixture(
     Without ``weights``, each domain gets its own share to the power ``smoothing``. Tokens are words,
     or the counts in the column ``tokens``, where null counts as 0. Repeated rows each count.
 
+    A ``budget`` of ``None`` is the largest at which no domain needs a rate above ``max_rate``.
+
     The descent ends once a step moves no total by more than ``tolerance`` of the budget. Targets out of
     reach are approached as nearly as the bounds allow; compare ``expected`` with ``targets``. In a corpus
     without tokens, an empty one included, every rate is ``budget``, up to ``max_rate``.
     """
-    if budget < 0 or max_rate <= 0 or any(weight < 0 for weight in (weights or {}).values()):
+    if (budget or 0) < 0 or max_rate <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("the budget and the weights must not be negative, and max_rate must be positive")
 
     def judge(texts: pa.Array) -> list:
@@ -192,14 +194,17 @@ def fit_mixture(
     rows = docs.select(whole_text(text).alias("text"), (F.col(tokens) if tokens else F.lit(None)).alias("given"))
     judged = with_computed(rows, [F.col("text")], "posterior binary, words long", judge)
     counted = F.greatest(F.col("given" if tokens else "words").cast("long"), F.lit(0))
-    size, descent = len(model.domains), Descent(budget, max_rate)
+    size = len(model.domains)
 
     with staging(docs.sparkSession, "mixing") as stage:
         corpus = stage(judged.select("posterior", counted.alias("tokens")))
         gram = _total(corpus, size * size, lambda posteriors, counts: (posteriors.T * counts) @ posteriors)
         gram = gram.reshape(size, size)
         available = gram.sum(axis=1)
-        targets = budget * available.sum() * _shares(model.domains, weights, available**smoothing)
+        shares = _shares(model.domains, weights, available**smoothing)
+        if budget is None:
+            budget = max_rate * _share_in_reach(available, available.sum() * shares)
+        descent, targets = Descent(budget, max_rate), budget * available.sum() * shares
         expected = min(budget, max_rate) * available
         # With the residuals weighted by the inverse Gram matrix, a step of length one never overshoots,
         # and is exact unless a bound is in the way.
@@ -222,6 +227,11 @@ def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, default
     return shares / shares.sum() if shares.any() else shares
 
 
+def _share_in_reach(available: np.ndarray, wanted: np.ndarray) -> float:
+    """The share of its ``wanted`` tokens that the scarcest domain has. No budget would help one that has none."""
+    return float(min((has / wants for has, wants in zip(available, wanted) if has and wants), default=1))
+
+
 def _expected_tokens(corpus: DataFrame, descent: Descent, size: int) -> np.ndarray:
     return _total(corpus, size, lambda posteriors, counts: (descent.rates(posteriors) * counts) @ posteriors)
 
