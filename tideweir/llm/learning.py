@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.llm.batches import offsets_of, whole_text, with_computed
@@ -43,19 +43,52 @@ def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: Column, id_column: str, text: str, limit: int
 ) -> DataFrame:
     """`labelled_sample` of whole texts. The digest is a min-hash, so that most near copies count once too."""
+    rows = docs.select(F.col(id_column), whole_text(text)).toDF("id", "text")
+    chosen = _with_chosen_labels(rows, labels.select(F.col(id_column), label).toDF("id", "label"), limit)
+    return _without_near_copies(chosen)
 
-    def least_shingle(texts: pa.Array) -> list:
-        hashes, sizes = shingle_sets(texts, _SHINGLE_WORDS)
-        return [np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0)]
 
+def stratified_texts(
+    docs: DataFrame, labels: DataFrame, label: Column, id_column: str, text: str, limit: int
+) -> tuple[DataFrame, dict[str, float]]:
+    """`labelled_texts` drawn per label, and for every label, as a string, the share of its documents drawn.
+
+    The labels share ``limit`` equally, and what a rare one cannot use goes to the others. Each gets at
+    least one document, even where there are more labels than ``limit``.
+    """
     rows = docs.select(F.col(id_column), whole_text(text)).toDF("id", "text")
-    chosen = _with_chosen_labels(rows, labels.select(F.col(id_column), label).toDF("id", "label"), limit)
-    return _without_copies(with_computed(chosen, [F.col("text")], "digest long", least_shingle))
+    present = _present_labels(rows, labels.select(F.col(id_column), label.cast("string")).toDF("id", "label"))
+    sizes = present.groupBy("label").count().toArrow().sort_by([("count", "ascending"), ("label", "ascending")])
+    counts = sizes["count"].to_numpy()
+    quotas = np.zeros_like(counts)
+    for place, count in enumerate(counts):
+        quotas[place] = min(count, max(1, limit // (len(counts) - place)))
+        limit -= quotas[place]
+
+    allowed = docs.sparkSession.createDataFrame(sizes.append_column("quota", pa.array(quotas)))
+    # As in `hash_sample`, a threshold keeps a dominant label from sending all its rows to one task.
+    share = (2 * F.col("quota") + 100) / F.col("count")
+    thinned = present.join(F.broadcast(allowed), "label").where(F.xxhash64("id") / 2.0**64 + 0.5 <= share)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= F.col("quota")).select("id", "label")
+    drawn = dict(zip(sizes["label"].to_pylist(), (quotas / counts).tolist()))
+    return _without_near_copies(rows.join(F.broadcast(chosen), "id")), drawn
+
+
+def _present_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return labels.select("id", "label").dropna().join(rows.select("id"), "id", "left_semi").distinct()
 
 
 def _with_chosen_labels(rows: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    present = labels.select("id", "label").dropna().join(rows.select("id"), "id", "left_semi").distinct()
-    return rows.join(F.broadcast(hash_sample(present, "id", limit)), "id")
+    return rows.join(F.broadcast(hash_sample(_present_labels(rows, labels), "id", limit)), "id")
+
+
+def _without_near_copies(rows: DataFrame) -> DataFrame:
+    def least_shingle(texts: pa.Array) -> list:
+        hashes, sizes = shingle_sets(texts, _SHINGLE_WORDS)
+        return [np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0)]
+
+    return _without_copies(with_computed(rows, [F.col("text")], "digest long", least_shingle))
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:

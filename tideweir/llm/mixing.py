@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.batches import as_lists, pack_rows, unpack, whole_text, with_computed
-from tideweir.llm.learning import labelled_texts, minimise, softmax
+from tideweir.llm.learning import minimise, softmax, stratified_texts
 from tideweir.llm.staging import staging
 from tideweir.llm.words import hashed_bags, split_words
 
@@ -60,10 +60,13 @@ def train_domains(
 ) -> DomainModel:
     """Learn the domains from at most ``max_labelled`` documents that the table ``labels`` names one for.
 
+    Every domain is learned, however rare: the documents are drawn per domain, at least one of each even
+    beyond ``max_labelled``, and the offsets are then corrected to the domains' true frequencies.
+
     Null labels and labels of absent documents are ignored, and near copies of a text count once.
     Without any labels there is one domain, `UNKNOWN_DOMAIN`.
     """
-    labelled = labelled_texts(docs, labels, F.col(label).cast("string"), id_column, text, max_labelled)
+    labelled, drawn = stratified_texts(docs, labels, F.col(label), id_column, text, max_labelled)
 
     def describe(texts: pa.Array) -> list:
         return [pack_rows(_bags(texts, buckets)[0].astype(np.float16))]
@@ -83,8 +86,9 @@ def train_domains(
         loss = -np.log(np.maximum((chances * targets).sum(axis=1), 1e-300)).sum() + _RIDGE * (flat @ flat) / 2
         return loss, ((chances - targets).astype(np.float32).T @ features).T.ravel() + _RIDGE * flat
 
-    weights = minimise(objective, np.zeros((buckets + 1) * len(domains)), tolerance=1e-5)
-    return DomainModel(domains.tolist(), weights.reshape(buckets + 1, -1))
+    weights = minimise(objective, np.zeros((buckets + 1) * len(domains)), tolerance=1e-5).reshape(buckets + 1, -1)
+    weights[-1] -= np.log([drawn[domain] for domain in domains])
+    return DomainModel(domains.tolist(), weights)
 
 
 def _bags(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
