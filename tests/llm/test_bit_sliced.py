@@ -16,7 +16,7 @@ def table_of(spark, rows):
 
 
 def best_by_hand(rows, k, skip_own_id=True):
-    usable = [row for row in rows if None not in (*row, *(row[1] or [])) and all(abs(x) < 1e9 for x in row[1])]
+    usable = [row for row in rows if None not in (*row, *(row[1] or [])) and all(map(math.isfinite, row[1]))]
     levels = {number: [math.floor(256 * x) for x in vector] for number, vector in usable}
     for query, weights in levels.items():
         others = [number for number in levels if number != query or not skip_own_id]
@@ -30,7 +30,7 @@ def test_hits_are_exact_with_ties_copies_and_broken_vectors(spark, block_rows, t
     matrix = pick.normal(size=(200, 9))
     matrix[::3], matrix[1::7] = matrix[0], pick.choice([-1 / 256, 0, 1 / 256], size=(29, 9))
     rows = list(zip((pick.permutation(200) - 50).tolist(), matrix.tolist()))
-    broken = [None, [1.0, None], [math.nan], [math.inf], [1e30], [], [0.5, -0.5], [2e5] * 12]
+    broken = [None, [1.0, None], [math.nan], [math.inf], [1e7], [], [0.5, -0.5], [2e5] * 12]
     rows += [*rows[:20], (None, [1.0]), *enumerate(broken, 2**60)]
     vectors = quantise(table_of(spark, rows).withColumns({"id": F.lit("x"), "levels": F.lit(0)}))
     hits = search(build_index(vectors, block_rows), vectors, k=5, tile_queries=tile_queries)
@@ -47,6 +47,26 @@ def test_fewer_candidates_give_fewer_hits(spark, size, skip_own_id):
     assert sorted(map(tuple, hits.collect())) == sorted(best_by_hand(rows, 5, skip_own_id))
 
 
+@pytest.mark.parametrize("block_rows", [1, 5_000])
+@pytest.mark.parametrize(
+    "large",
+    [[[1e7, 0.0]], [[1e12, 0.0], [0.0, 1e12]], [[3e16, 0.0], [-3e16, 0.0]]],
+    ids=["one", "orthogonal", "too low a score that is no hit"],
+)
+def test_large_vectors_are_queries_and_candidates(spark, large, block_rows):
+    rows = list(enumerate([*large, [1 / 256, 0.5], [-1 / 256, 0.25], [0.0, -1.0]]))
+    vectors = quantise(table_of(spark, rows).coalesce(1))
+    hits = search(build_index(vectors, block_rows), vectors, k=2)
+    assert sorted(map(tuple, hits.collect())) == sorted(best_by_hand(rows, 2))
+
+
+@pytest.mark.parametrize("pair", [(1e8, 1e8), (1e8, -1e8), (1e30, 1.0)], ids=["too high", "too low", "component"])
+def test_a_hit_that_does_not_fit_a_long_is_an_error(spark, pair):
+    vectors = quantise(table_of(spark, [(number, [component]) for number, component in enumerate(pair)]))
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        search(build_index(vectors), vectors).collect()
+
+
 def test_sliced_sums_equal_a_matrix_product():
     pick = np.random.default_rng(2)
     values, weights = pick.integers(1_000, size=(130, 11)), pick.integers(-300, 300, size=(6, 11))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.llm import bitmaps
@@ -24,21 +24,26 @@ INDEX_SCHEMA = "ids binary, floors binary, slices binary"
 
 _BLOCKS_PER_TILE = 32
 _WORDS_AT_ONCE = 1 << 17
-_MAX_SQUARED_NORM = 2.0**62
+_LONG_LIMIT = 2**63
+_SCORE_OVERFLOW = "one of the best inner products does not fit in 64 bits; quantise with a smaller scale"
+_LEVEL_OVERFLOW = "a quantised component does not fit in 64 bits; quantise with a smaller scale"
 _HIT_COLUMNS = ["query_id", "vec_id", "score"]
 
 
 def quantise(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding", scale: float = 256) -> DataFrame:
     """``id`` and ``levels``, each component x as floor(``scale`` * x), for indexing or as queries.
 
-    Rows with a null id or vector, or a null or non-finite component, are left out. So are vectors whose
-    quantised norm reaches 2**31, since their scores might not fit in 64 bits.
+    Rows with a null id or vector, or a null or non-finite component, are left out. All others stay;
+    a level whose size reaches 2**63 is an error.
     """
-    scaled = F.transform(F.col(vector).cast("array<double>"), lambda component: component * scale)
-    named = rows.select(F.col(id_column).cast("long").alias("id"), scaled.alias("levels"))
-    squared_norm = F.aggregate("levels", F.lit(0.0), lambda total, level: total + level * level)
-    usable = named.where(F.col("id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    return usable.withColumn("levels", F.transform("levels", lambda level: F.floor(level)))
+
+    def level_of(component: Column) -> Column:
+        fits = F.abs(component * scale) < float(_LONG_LIMIT)
+        return F.when(fits, F.floor(component * scale)).otherwise(F.raise_error(_LEVEL_OVERFLOW))
+
+    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("levels"))
+    is_finite = F.forall("levels", lambda component: F.abs(component) < math.inf)
+    return named.where(F.col("id").isNotNull() & is_finite).withColumn("levels", F.transform("levels", level_of))
 
 
 def build_index(vectors: DataFrame, block_rows: int = 5_000) -> DataFrame:
@@ -53,7 +58,7 @@ def build_index(vectors: DataFrame, block_rows: int = 5_000) -> DataFrame:
             for start in range(0, len(batch), block_rows):
                 ids, levels = _as_matrix(batch.slice(start, block_rows))
                 floors = levels.min(axis=0)
-                slices = bitmaps.to_slices(levels - floors)
+                slices = bitmaps.to_slices((levels - floors).view(np.uint64))
                 arrays = {"ids": ids, "floors": floors, "slices": slices}
                 yield pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
 
@@ -67,7 +72,8 @@ def search(
 
     ``queries`` come from `quantise`. Ties go to the smaller id, and a query with fewer candidates gets
     them all. Rows that share an id are taken to be copies and count once. A shorter vector counts as
-    padded with zeros. Without queries or vectors the result is empty.
+    padded with zeros. Without queries or vectors the result is empty. A score whose size reaches 2**63
+    is an error only if it is among a query's ``k`` best.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -96,7 +102,9 @@ def search(
         .applyInArrow(search_tile, "query_id long, vec_id long, score long")
     )
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    fits = F.col("score") > -_LONG_LIMIT
+    return best.withColumn("score", F.when(fits, F.col("score")).otherwise(F.raise_error(_SCORE_OVERFLOW)))
 
 
 def _as_matrix(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -116,19 +124,34 @@ def _search_block(
     shared = min(len(floors), weights.shape[1])
     slices = np.frombuffer(block["slices"], "<u8").reshape(-1, len(floors), math.ceil(len(ids) / 64))[:, :shared]
     step = max(1, _WORDS_AT_ONCE // slices[0].size)
+    greatest_norm = np.linalg.norm(np.abs(floors[:shared]) + 2.0 ** len(slices))
     for start in range(0, len(query_ids), step):
         asking, factors = query_ids[start : start + step], weights[start : start + step, :shared]
         sums, constants = bitmaps.weighted_sums(slices, factors)
         eligible = bitmaps.to_bitmaps((ids != asking[:, None]) | (not skip_own_id))
         queries, rows = bitmaps.top_rows(sums, eligible, k)
         scores = bitmaps.read_sums(sums, queries, rows) + (constants + factors @ floors[:shared])[queries]
+        # The scores are right modulo 2**64, and none exceeds the product of the norms.
+        may_wrap = (np.linalg.norm(factors, axis=1) * greatest_norm >= _LONG_LIMIT / 2)[queries]
+        for hit in np.flatnonzero(may_wrap):
+            levels = bitmaps.read_sums(slices, np.arange(shared), np.full(shared, rows[hit])) + floors[:shared]
+            scores[hit] = _checked_score(factors[queries[hit]], levels)
         yield np.stack([asking[queries], ids[rows], scores])
 
 
+def _checked_score(weights: np.ndarray, levels: np.ndarray) -> int:
+    """An inner product in unbounded integers. One too low becomes the least long, as better hits may displace it."""
+    score = sum(weight * level for weight, level in zip(weights.tolist(), levels.tolist()))
+    if score >= _LONG_LIMIT:
+        raise OverflowError(_SCORE_OVERFLOW)
+    return max(score, -_LONG_LIMIT)
+
+
 def _best(hits: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` best distinct hits of each query."""
     query_ids, ids, scores = hits
-    ordered = hits[:, np.lexsort([ids, -scores, query_ids])]
+    # Unlike negation, the complement reverses the order of the least long too.
+    ordered = hits[:, np.lexsort([ids, ~scores, query_ids])]
     is_new = np.ones(ordered.shape[1], bool)
     is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
     ordered = ordered[:, is_new]

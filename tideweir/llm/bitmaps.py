@@ -47,7 +47,7 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     """For each row of integer ``weights``, the weighted sum of the attributes of every row of ``slices``.
 
     Returns unsigned sums of shape (digit, query, word), and per query the constant to add to them. A
-    negative weight takes the complement of its attribute, which the constant makes up for.
+    negative weight takes the complement of its attribute, which the constant makes up for, modulo 2**64.
     """
     digits, attributes, words = slices.shape
     terms = np.concatenate([slices, ~slices, np.zeros((digits, 1, words), np.uint64)], axis=1)
@@ -59,7 +59,7 @@ def weighted_sums(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
         if has_bit.any():
             picks = np.sort(np.where(has_bit, term_of, nothing))[:, : has_bit.sum(axis=1).max()]
             total = add(total, np.concatenate([*[zero] * shift, _sum_terms(terms.take(picks.T, axis=1))]))
-    return total, np.minimum(weights, 0).sum(axis=1) * ((1 << digits) - 1)
+    return total, np.minimum(weights, 0).sum(axis=1) * np.uint64((1 << digits) - 1).astype(np.int64)
 
 
 def _sum_terms(terms: np.ndarray) -> np.ndarray:
