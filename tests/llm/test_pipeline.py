@@ -64,5 +64,13 @@ def test_mixing_thins_out_only_the_larger_language(spark):
     assert kept["ba"] == pytest.approx(200 * 3**0.7, rel=0.1)
 
 
+def test_a_stray_language_is_kept_and_does_not_shrink_the_corpus(spark):
+    common, rare = Prose(1), Prose(2, "xo zu qi vy da fe")
+    docs = documents(spark, [common.text() for _ in range(3_000)] + [rare.text()], lang=["ba"] * 3_000 + ["xx"])
+    kept = dict(corpus_pipeline.mix_languages(spark, docs, "").groupBy("lang").count().collect())
+    assert kept["xx"] == 1
+    assert kept["ba"] >= 0.99 * 3_000
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert [rows_of(stage) for stage in run(spark, tmp_path, [], [])] == [[]] * 5

@@ -33,6 +33,7 @@ UNKNOWN_DOMAIN = "unknown"
 
 _RIDGE = 0.05
 _DAMPING = 1e-6
+_MINOR_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -182,7 +183,9 @@ def fit_mixture(
     Without ``weights``, each domain gets its own share to the power ``smoothing``. Tokens are words,
     or the counts in the column ``tokens``, where null counts as 0. Repeated rows each count.
 
-    A ``budget`` of ``None`` is the largest at which no domain needs a rate above ``max_rate``.
+    A ``budget`` of ``None`` is the largest at which no domain needs a rate above ``max_rate``. So that a few
+    stray documents do not shrink the whole corpus, the scarcest domains may fall short of their targets as
+    long as these add up to less than 1% of the mix.
 
     The descent ends once a step moves no total by more than ``tolerance`` of the budget. Targets out of
     reach are approached as nearly as the bounds allow; compare ``expected`` with ``targets``. In a corpus
@@ -232,8 +235,13 @@ def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, default
 
 
 def _share_in_reach(available: np.ndarray, wanted: np.ndarray) -> float:
-    """The share of its ``wanted`` tokens that the scarcest domain has. No budget would help one that has none."""
-    return float(min((has / wants for has, wants in zip(available, wanted) if has and wants), default=1))
+    """The share of its ``wanted`` tokens that the scarcest domain has, minor and empty ones aside."""
+    passed = 0.0
+    for share, wants in sorted((has / wants, wants) for has, wants in zip(available, wanted) if has and wants):
+        passed += wants
+        if passed >= _MINOR_SHARE * wanted.sum():
+            return float(share)
+    return 1.0
 
 
 def _expected_tokens(corpus: DataFrame, descent: Descent, size: int) -> np.ndarray:
