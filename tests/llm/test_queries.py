@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import by_id
 from tests.llm.test_tokenizers import tiktoken_encoding
-from tests.support.tables import assert_same_rows, column, rows_of
+from tests.support.tables import assert_same_rows, column, pick, rows_of
 from tideweir.llm import __main__ as command_line
 from tideweir.llm import queries, queries_sql
 from tideweir.llm.quality import co_train
@@ -27,11 +27,20 @@ def with_labels(result, tables):
     return [row | labels[row["doc_id"]] for row in rows_of(result) if row["doc_id"] in labels]
 
 
-@pytest.mark.parametrize("name", ["top_inner_products", "near_duplicate_components"])
+@pytest.mark.parametrize(
+    "name", ["top_inner_products", "near_duplicate_components", "fill_in_middle_round_trip", "source_divergences"]
+)
 def test_query_equals_its_sql(spark, corpus, name):
     assert_same_rows(getattr(queries, name)(spark, corpus.folder), corpus.sql(getattr(queries_sql, name.upper())))
 
 
+def test_language_model_scores_have_the_exact_baseline(spark, corpus):
+    rows = rows_of(queries.language_model_scores(spark, corpus.folder))
+    expected = corpus.sql(queries_sql.UNIGRAM_BASELINE)
+    assert_same_rows(pick(rows, " ".join(expected[0])), expected, tolerance=1e-7)
+    assert all(-np.inf < row["score"] < 0 for row in rows)
+
+
 def test_token_round_trip(spark, corpus, tokenizer_folder):
     rows, texts = rows_of(queries.token_round_trip(spark, corpus.folder)), texts_of(corpus)
     packed = [np.array(ids, "<u4").tobytes() for ids in map(tiktoken_encoding(tokenizer_folder).encode_ordinary, texts)]

@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
-Reading: ``web_archives`` and ``html_text``. Filtering: ``quality`` and ``toxicity``. Finding similar
-rows: ``jaccard``, ``order_minhash`` and ``bit_sliced``. Composing: ``mixing``. Tokenizing:
-``byte_bpe`` and ``token_counts``. ``queries`` applies them to a folder of tables.
+Reading: ``web_archives`` and ``html_text``. Filtering: ``quality``, ``toxicity`` and ``language_model``.
+Finding similar rows: ``jaccard``, ``order_minhash`` and ``bit_sliced``. Auditing: ``divergence``.
+Composing: ``mixing`` and ``fill_in_middle``. Tokenizing: ``byte_bpe`` and ``token_counts``.
+``queries`` applies them to a folder of tables.
 
 Nothing else in the library imports this package.
 """

@@ -12,9 +12,12 @@ QUERIES = (
     queries.page_main_texts,
     queries.quality_scores,
     queries.toxicity_scores,
+    queries.language_model_scores,
     queries.near_duplicate_components,
     queries.top_inner_products,
+    queries.source_divergences,
     queries.mixing_rates,
+    queries.fill_in_middle_round_trip,
     queries.document_token_counts,
     queries.token_round_trip,
 )

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.llm import bit_sliced, byte_bpe
+from tideweir.llm.divergence import SourceAudit
+from tideweir.llm.fill_in_middle import FillInMiddle
 from tideweir.llm.html_text import extract_main_text
 from tideweir.llm.jaccard import JaccardJoin
+from tideweir.llm.language_model import train_language_model
 from tideweir.llm.mixing import fit_mixture, train_domains
 from tideweir.llm.quality import co_train
 from tideweir.llm.token_counts import PieceCounter, count_tokens
@@ -91,9 +94,40 @@ def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's chance of being toxic. A quarter of the labels is held out, to measure the model by."""
     docs = load(spark, tables, "documents")
-    model = train_toxicity(docs, load(spark, tables, "labels").where(~_is_held_out()))
-    return model.score(spread(docs)).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    held_out = _is_in_fold(2, folds=4)
+    model = train_toxicity(docs, load(spark, tables, "labels").where(~held_out))
+    return model.score(spread(docs)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def fill_in_middle_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is cut for learning to fill gaps, with checksums of the result and of its inverse."""
+    transform = FillInMiddle()
+    return transform.restore(transform.apply(spread(load(spark, tables, "documents")))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's probability under an n-gram model of the corpus. A fifth is held out from training."""
+    docs = spread(load(spark, tables, "documents")).withColumn("held_out", _is_in_fold(1, folds=5))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.facts.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def source_divergences(spark: SparkSession, tables: str) -> DataFrame:
+    """For each source in each language: how far its words are from every other source's, and which it overuses."""
+    return SourceAudit().report(spread(load(spark, tables, "documents")))
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
