@@ -11,6 +11,9 @@ from tideweir.functions.columns import Schema, as_schema
 # line breaks need the option multiLine, which keeps Spark from splitting a file between tasks.
 CSV_DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
+MAX_FILE_AGE_SETTING = "spark.tideweir.maxFileAge"
+_FOR_EVER = "3650000d"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A Parquet file or folder. Declaring the schema saves a job that would read it from the footers."""
@@ -30,6 +33,9 @@ def stream_files(
 
     Without ``files_per_batch``, a micro-batch takes all files that are waiting. With it, files are
     taken oldest first, so order-sensitive jobs need each file to continue where the last one ended.
+
+    A new file is read however old its modification time, so the stream remembers every name. To bound that
+    memory, set `MAX_FILE_AGE_SETTING`, say to ``7d``: files that much older than the newest are then ignored.
     """
     if Location(spark, path).is_file():
         # The stream source takes a plain path for a folder, but accepts a pattern that matches one file.
@@ -37,6 +43,7 @@ def stream_files(
         path = f"{folder}{slash}{{{name}}}"
     if file_format == "csv":
         options = CSV_DIALECT | options
+    options = {"maxFileAge": spark.conf.get(MAX_FILE_AGE_SETTING, _FOR_EVER)} | options
     reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup="true", **options)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
