@@ -135,6 +135,12 @@ CASES = [
     Case(machines.downsample_strictly, *READINGS, equals(machines_sql.MACHINE_DOWNSAMPLE_STRICT_STREAM)),
     Case(machines.keep_latest_readings, "machine_readings", None, equals(machines_sql.MACHINE_LATEST_READING_STREAM)),
     Case(tracks.total_distances, *POINTS, has_right_totals, PARQUET),
+    Case(
+        tracks.keep_distance_table,
+        *POINTS,
+        has_right_totals,
+        PARQUET | {"statement": "SELECT *, 'km' AS unit FROM dist_calc"},
+    ),
     Case(tracks.running_distances, *POINTS, has_right_running_distances, PARQUET),
     Case(tracks.buffer_points, *POINTS, equals(tracks_sql.TRACK_COUNT_FRAMES_STREAM), PARQUET),
     Case(sensors.pressure_episodes, *SAMPLES, equals(sensors_sql.PRESSURE_EPISODE_JOB)),
@@ -222,7 +228,7 @@ def test_chat_rows_and_scores_count_in_whichever_run_they_come(spark, awkward, t
             result = job(spark, *map(str, inboxes.values()), f"{tmp_path}/output", options=PERSISTENT)
     assert_same_rows(result, awkward.sql(sql))
     if job is chat.keep_mood_panel:
-        sessions = read_table(spark, f"{tmp_path}/output/sessions").drop("date")
+        sessions = read_table(spark, f"{tmp_path}/output/sessions").drop("hour")
         assert_same_rows(sessions, awkward.sql(drafts_sql.TYPING_SESSION_MOOD))
 
 

@@ -15,7 +15,7 @@ from tideweir.operators.messages import decode_records, encode_messages
 from tideweir.sinks.alerts import Webhook, deliver_alerts
 from tideweir.sinks.collection import VectorCollection
 from tideweir.sinks.points import PointTable
-from tideweir.sinks.tables import KEPT_VERSIONS, AppendTable, KeyedTable, list_superseded, read_table
+from tideweir.sinks.tables import KEPT_VERSIONS, AppendTable, KeyedTable, list_folders, list_superseded, read_table
 from tideweir.sinks.topics import TopicFolder, kafka_producer_options
 from tideweir.sinks.writers import ParquetChunkWriter, write_with
 
@@ -69,20 +69,20 @@ def test_upserts_override_by_key_and_a_reader_keeps_its_version(spark, tmp_path)
     assert sorted(column(read_table(spark, tmp_path), "value")) == [1, 2, 2, 3]
 
 
-def test_compaction_keeps_the_content_and_removes_only_this_writers_old_commits(spark, tmp_path):
+def test_many_upserts_keep_the_content_and_remove_only_this_writers_old_commits(spark, tmp_path):
     KeyedTable(spark, tmp_path, "key").upsert(pairs(spark, old=0), "earlier-run")
-    table = KeyedTable(spark, tmp_path, "key", compact_after=1)
-    for step in range(6):
+    table = KeyedTable(spark, tmp_path, "key")
+    for step in range(10):
         table.upsert(pairs(spark, latest=step, **{f"k{step}": step}), f"step{step}", {"step": step})
-    assert as_dict(table.read()) == {"old": 0, "latest": 5, **{f"k{step}": step for step in range(6)}}
-    assert as_dict(table.read(before="step5"))["latest"] == table.notes(before="step5")["step"] == 4
+    assert as_dict(table.read()) == {"old": 0, "latest": 9, **{f"k{step}": step for step in range(10)}}
+    assert as_dict(table.read(before="step9"))["latest"] == table.notes(before="step9")["step"] == 8
     tokens = {folder.name.split("-", 1)[-1] for folder in tmp_path.glob("commit=*")}
     assert "earlier-run" in tokens
     assert "step0" not in tokens
 
 
 def test_a_write_replaces_all_rows_of_a_key_or_removes_it(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, "key", compact_after=2)
+    table = KeyedTable(spark, tmp_path, "key")
     table.upsert(pairs(spark, a=1, b=1, c=1).union(pairs(spark, a=2)))
     table.upsert(pairs(spark, a=3).union(pairs(spark, a=4)), remove=pairs(spark, a=0, b=0))
     assert sorted(column(table.read(), "value")) == [1, 3, 4]
@@ -91,23 +91,28 @@ def test_a_write_replaces_all_rows_of_a_key_or_removes_it(spark, tmp_path):
     assert sorted(column(table.read(), "value")) == [3, 4, 6]
 
 
-def test_one_key_is_read_and_rewritten_without_the_other_buckets(spark, tmp_path):
-    def buckets(paths):
-        return {part for path in paths for part in Path(path).parts if part.startswith("key_bucket=")}
+def test_one_key_is_read_and_rewritten_without_the_other_partitions(spark, tmp_path):
+    def partitions(paths):
+        return {part for path in paths for part in Path(path).parts if part.startswith("range=")}
 
-    table = KeyedTable(spark, tmp_path, "id", compact_after=2, bucket_bytes=30_000)
-    table.upsert(spark.range(10_000).withColumn("value", F.xxhash64("id")))
-    one_key = spark.range(7, 8)
-    for step in range(4):
+    rows = spark.range(10_000).selectExpr("id", "nullif(id div 1000, 0) AS range", "-1 AS value")
+    table = KeyedTable(spark, tmp_path, ["range", "id"], divided_by="range")
+    table.upsert(rows)
+    one_key = rows.where("id = 7")
+    for step in range(2):
         table.upsert(one_key.withColumn("value", F.lit(step)))
-    _, divided, *later = sorted(tmp_path.glob("commit=*"))
-    assert len(buckets(divided.iterdir())) > 4
-    assert len(later) == 5
-    assert len(buckets(path for commit in later for path in commit.iterdir())) == 1
-    assert len(buckets(table.rows_for(one_key).inputFiles())) == 1
-    assert column(table.rows_for(one_key), "value") == [3]
+    first, *later = sorted(tmp_path.glob("commit=*"))
+    assert len(partitions(first.iterdir())) == 10
+    assert len(later) == 2
+    assert len(partitions(path for commit in later for path in commit.iterdir())) == 1
+    assert len(partitions(table.rows_for(one_key).inputFiles())) == 1
+    assert column(table.rows_for(one_key), "value") == [1]
     assert read_table(spark, tmp_path).count() == 10_000
 
+    table.upsert(rows.limit(0), remove=rows.where("range = 9"))
+    plain = spark.read.parquet(*column(list_folders(spark, tmp_path), "folder"))
+    assert sorted(map(tuple, plain.collect())) == [(key, 1 if key == 7 else -1) for key in range(9_000)]
+
 
 def test_the_copies_of_earlier_runs_are_listed_for_deletion(spark, tmp_path):
     for run in range(KEPT_VERSIONS + 2):

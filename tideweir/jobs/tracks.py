@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import replace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tideweir.functions.geo import KM_PER_UNIT
 from tideweir.operators.messages import encode_messages
 from tideweir.operators.shaping import key_by
+from tideweir.sinks.catalog import BUCKETS, NamedTable
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import stream_files
@@ -88,6 +90,34 @@ def replay_distances(
     return totals.read().join(before.select("track_id", previous_km.alias("previous_km")), "track_id", "left")
 
 
+def keep_distance_table(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    table: str = "dist_calc",
+    statement: str | None = None,
+    buckets: int = BUCKETS,
+    file_format: str = "csv",
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Keep each track's kilometres in the catalog ``table``, stored below ``output`` under the same name.
+
+    A SQL ``statement`` is answered after every load, into a table of its own below ``answers``. Returns its
+    answer now or, without one, the table.
+    """
+    totals = NamedTable(spark, table, f"{output}/{table}", "track_id", "track_id bigint, distance double", buckets)
+    answers = AppendTable(spark, f"{output}/answers/{hashlib.sha256(str(statement).encode()).hexdigest()[:16]}")
+
+    def load(batch: Batch) -> None:
+        totals.upsert(_travelled(batch, "km").groupBy("track_id").agg(F.max("distance").alias("distance")), batch.token)
+        if statement:
+            answers.append(spark.sql(statement).withColumn("load_no", F.lit(totals.version())), batch.token)
+
+    run_stream(_stream(spark, source, file_format, options), load, f"{output}/{table}-checkpoint", options)
+    return spark.sql(statement) if statement else spark.table(table)
+
+
 def running_distances(
     spark: SparkSession, source: str, output: str, *, file_format: str = "csv", options: RunOptions = ONCE
 ) -> DataFrame:

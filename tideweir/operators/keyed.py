@@ -28,7 +28,12 @@ def latest_by_key(rows: DataFrame, key: Names, order: Names) -> DataFrame:
     return rows.groupBy(*key).agg(latest.alias("_latest")).select(*key, "_latest.*").select(*rows.columns)
 
 
-def split_new_existing(batch: DataFrame, stored: DataFrame, key: Names) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``batch`` whose key ``stored`` lacks, and those whose key it has."""
-    keys = stored.select(*as_names(key))
-    return lookup(batch, keys, key, "left_anti"), lookup(batch, keys, key, "left_semi")
+def split_new_existing(
+    batch: DataFrame, stored: DataFrame, key: Names, *, null_keys: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``batch`` whose key ``stored`` lacks, and those whose key it has.
+
+    Say so if ``stored`` has no ``null_keys``: only a plain equality can use its buckets in place of a shuffle.
+    """
+    key, join = as_names(key), lookup if null_keys else type(batch).join
+    return join(batch, stored.select(*key), key, "left_anti"), join(batch, stored.select(*key), key, "left_semi")

@@ -13,26 +13,27 @@ from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.points import merge_readings, sparse_map, to_points
 from tideweir.operators.shaping import with_defaults
 from tideweir.session import cached
-from tideweir.sinks.tables import PartedTable
+from tideweir.sinks.tables import RewrittenTable
 
 _SCHEMA = """
     time timestamp, tags map<string, string>, seq bigint, fields map<string, double>,
     field_seqs map<string, bigint>, measurement string, date date
 """
 _LAYOUT = ("date", "measurement")
-_MAX_LAYERS = 64
 
 
-class PointTable(PartedTable):
+class PointTable(RewrittenTable):
     """Readings that agree in measurement, time and tags are one point, within a write and across writes.
 
     Each field comes from the reading with the greatest ``seq`` that has it, then from the latest write.
     ``field_seqs`` remembers that ``seq`` for the few fields where it is not the point's own.
 
     Points are merged when they are written, so reading never shuffles. A write is simply added to its
-    dates; a date is rewritten only if it has one of the new points already, or has been added to often.
+    dates; a date is rewritten only if it has one of the new points already.
     """
 
+    divided_by = "date"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA, key=None, partition_by="measurement", compression=None)
 
@@ -57,15 +58,14 @@ class PointTable(PartedTable):
         laid_out = merged.withColumn("date", utc_date("time")).hint("rebalance", *_LAYOUT)
         points = to_points(laid_out.withColumn("field_seqs", sparse_map(older, "bigint")), tags, fields)
         points, notes = self._conform(points), {"fields": sorted({*fields, *self.notes().get("fields", ())})}
-        if not (layers := self._layers()):
-            self._write(points, "date", (), token, notes)
+        if not (folders := self.folders()):
+            self._write(points, (), token, notes)
             return
         with cached(points):
-            touched = self._touched(layers, points.select("date"))
-            due = self._touched(touched, _repeated(self._stacked(touched), points).select("date"))
-            due |= {part: stack for part, stack in touched.items() if len(stack) >= _MAX_LAYERS}
-            rows = self._conform(_merge(self._stacked(due), points, notes["fields"])) if due else points
-            self._write(rows, "date", due, token, notes)
+            touched = self._touched(folders, points)
+            due = self._touched(touched, _repeated(self._scan(touched), points))
+            rows = self._conform(_merge(self._scan(due), points, notes["fields"])) if due else points
+            self._write(rows, due, token, notes)
 
     def read_points(self) -> DataFrame:
         """All points. Filters on ``measurement`` and ``date`` skip the folders that they exclude."""

@@ -8,11 +8,9 @@ renames and one writer per table at a time.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from copy import deepcopy
-from datetime import date
 from itertools import takewhile
 from typing import Any, NamedTuple
 
@@ -26,18 +24,14 @@ from tideweir.operators.keyed import lookup
 from tideweir.session import cached
 
 COMMIT = "commit"
-BUCKET_BYTES = 256 << 20
-MAX_BUCKETS = 16_384
 KEPT_VERSIONS = 8
 
 _DEFINITION_FILE = "_table.json"
 _NOTES_FILE = "_notes.json"
-_LAYERS, _BUCKETS = "_layers", "_buckets"
-_BUCKET, _REMOVED = "key_bucket", "_removed"
+_FOLDERS = "_folders"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
-Layers = dict[str, list[str]]
 
 
 class Commit(NamedTuple):
@@ -136,13 +130,12 @@ class _Table:
         return [commit for commit in self._known.values() if commit.token != before]
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in some commits or their parts, with a `COMMIT` column that sorts in the order they were made."""
-        schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(COMMIT, "string")
+        """The rows in some commits or their partitions."""
         paths = [(self.folder / name).path for name in folders]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.fieldNames())
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _commit(
         self,
@@ -152,7 +145,7 @@ class _Table:
         notes_for: Callable[[Location, Commit], Notes | None],
     ) -> Commit:
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft.path, partitionBy=partition_by, compression=self._compression)
+        self._save(rows, draft, partition_by)
         latest = next(self._newest_first(), None)
         commit = Commit(latest.number + 1 if latest else 0, token or uuid.uuid4().hex)
         if notes := notes_for(draft, commit):
@@ -164,6 +157,9 @@ class _Table:
         self._written.add(commit)
         return commit
 
+    def _save(self, rows: DataFrame, draft: Location, partition_by: list[str]) -> None:
+        rows.write.parquet(draft.path, partitionBy=partition_by, compression=self._compression)
+
     def _remove_own(self, commits: Iterable[Commit]) -> None:
         """Remove those of ``commits`` that this very object wrote. Nothing else is ever removed."""
         for commit in self._written.intersection(commits):
@@ -220,18 +216,25 @@ class AppendTable(_Table):
         self._remove_own(self._commits())
 
     def _rows_of(self, commits: Iterable[Commit]) -> DataFrame:
-        return self._scan(commit.folder_name for commit in commits).select(*self.schema.names)
+        return self._scan(commit.folder_name for commit in commits)
 
 
-class PartedTable(_Table):
-    """A table whose parts, its outermost partition folders, are added to and replaced one by one.
+class RewrittenTable(_Table):
+    """A table in which a write may take the place of whole partitions, those of the column ``divided_by``.
 
-    Each commit notes the *layers* of every part: the folders, oldest first, that make it up from then on.
+    Each commit lists the `folders` that make up the table from then on. They are plain Parquet, and nothing
+    is merged when they are read. A reader sees the table before or after a write, never a mix.
     """
 
-    def read(self) -> DataFrame:
-        """The rows of all layers."""
-        return self._stacked(self._layers()).select(*self.schema.names)
+    divided_by: str | None = None
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is, or as it was before the write under the token ``before``."""
+        return self._scan(self.folders(before))
+
+    def folders(self, before: str | None = None) -> list[str]:
+        """Where the rows of `read` lie, below the table's own folder."""
+        return self._folders_after(self._commits(before))
 
     def superseded(self) -> list[str]:
         """The folders that none of the last `KEPT_VERSIONS` versions needs, which are safe to delete."""
@@ -239,53 +242,41 @@ class PartedTable(_Table):
 
     def _superseded(self) -> list[Commit]:
         commits = self._commits()
-        stacks = self._layers_after(commits[: 1 - KEPT_VERSIONS]).values()
-        needed = {layer.partition("/")[0] for stack in stacks for layer in stack}
+        needed = {folder.partition("/")[0] for folder in self._folders_after(commits[: 1 - KEPT_VERSIONS])}
         return [commit for commit in commits[:-KEPT_VERSIONS] if commit.folder_name not in needed]
 
-    def _layers(self, before: str | None = None) -> Layers:
-        return self._layers_after(self._commits(before))
-
-    def _layers_after(self, commits: list[Commit]) -> Layers:
-        """A table that notes no layers only grows, and so is one part with a layer per commit."""
-        if not commits:
-            return {}
-        return self._notes_of(commits[-1]).get(_LAYERS, {"": [commit.folder_name for commit in commits]})
-
-    def _stacked(self, layers: Layers) -> DataFrame:
-        return self._scan(layer for stack in layers.values() for layer in stack)
-
-    def _write(
-        self, rows: DataFrame, part_column: str | None, replaced: Collection[str], token: str | None, notes: Notes
-    ) -> None:
-        """Put ``rows`` on top of their parts, after emptying the ``replaced`` ones."""
-        kept = {part: stack for part, stack in self._layers().items() if part not in replaced}
-
-        def with_layers(draft: Location, commit: Commit) -> Notes:
-            parts = [name for name in draft.names() if name.startswith(f"{part_column}=")] if part_column else [""]
-            grown = {part: [*kept.get(part, []), f"{commit.folder_name}/{part}"] for part in parts}
-            return {**notes, _LAYERS: kept | grown}
-
-        self._commit(rows, [*filter(None, [part_column]), *self._partition_by], token, with_layers)
+    def _folders_after(self, commits: list[Commit]) -> list[str]:
+        """A table that lists no folders only grows, and so consists of all its commits."""
+        notes = self._notes_of(commits[-1]) if commits else {}
+        if any(name.startswith("_") and name != _FOLDERS for name in notes):
+            raise ValueError(f"{self.folder.path} has a layout that this version cannot read")
+        return notes.get(_FOLDERS, [commit.folder_name for commit in commits])
+
+    def _touched(self, folders: list[str], rows: DataFrame) -> list[str]:
+        """Those of ``folders`` that belong to a partition of ``rows``."""
+        if self.divided_by is None or not folders:
+            return folders
+        values = rows.select(F.col(self.divided_by).cast("string")).distinct().fillna(_NULL_PART).collect()
+        names = {f"{self.divided_by}={value}" for (value,) in values}
+        return [folder for folder in folders if folder.partition("/")[2] in names]
+
+    def _write(self, rows: DataFrame, replaced: Collection[str], token: str | None, notes: Notes | None) -> None:
+        kept = sorted(set(self.folders()).difference(replaced))
+
+        def with_folders(draft: Location, commit: Commit) -> Notes:
+            parts = [f"/{name}" for name in draft.names() if "=" in name] if self.divided_by else [""]
+            return {**(notes or {}), _FOLDERS: kept + [commit.folder_name + part for part in parts]}
+
+        self._commit(rows, [*filter(None, [self.divided_by]), *self._partition_by], token, with_folders)
         if len(self._written) > KEPT_VERSIONS:
             self._remove_own(self._superseded())
 
-    @staticmethod
-    def _touched(layers: Layers, parts: DataFrame) -> Layers:
-        """The layers of the parts that the only column of ``parts`` names."""
-        (column,) = parts.columns
-        values = parts.select(F.col(column).cast("string")).distinct().fillna(_NULL_PART).collect()
-        names = {f"{column}={value}" for (value,) in values}
-        return {part: stack for part, stack in layers.items() if part in names}
 
-
-class KeyedTable(PartedTable):
+class KeyedTable(RewrittenTable):
     """A table in which the latest write of a key, usually one row, overrides the earlier ones.
 
-    An upsert writes only its own rows, a lookup reads only the parts that its keys lie in, and a part is
-    rewritten alone once it has had ``compact_after`` upserts. The parts are the values of the key column
-    ``by_date`` or else hash buckets of the key, which multiply as they outgrow ``bucket_bytes``. A reader
-    sees the table before or after a write, never a mix.
+    An upsert is an anti-join and a union over the partitions that it touches. ``divided_by`` is a date or an
+    integer among the key columns; without it, as suits one row per device or room, the table is one partition.
     """
 
     def __init__(
@@ -295,47 +286,36 @@ class KeyedTable(PartedTable):
         key: Names,
         schema: Schema | Mapping[str, str] | None = None,
         *,
-        by_date: str | None = None,
+        divided_by: str | None = None,
         partition_by: Names = (),
-        compact_after: int = 16,
-        bucket_bytes: int = BUCKET_BYTES,
     ):
         super().__init__(spark, path, schema, key, partition_by, None)
-        self._by_date, self._compact_after, self._bucket_bytes = by_date, compact_after, bucket_bytes
-
-    def read(self, before: str | None = None, since: date | None = None) -> DataFrame:
-        """The table as it is, or was before the write under the token ``before``; of dated parts, those ``since``."""
-        first = f"{self._by_date}={since}" if since else ""
-        return self._merged({part: stack for part, stack in self._layers(before).items() if part >= first})
+        self.divided_by = divided_by
 
     def rows_for(self, rows: DataFrame, before: str | None = None) -> DataFrame | None:
         """The stored rows with a key that occurs in ``rows``; ``None`` until the first write."""
         if not self._commits(before):
             return None
-        keys, layers = rows.select(*self.key).distinct(), self._layers(before)
-        placed, part_column = self._placed(keys, self._buckets(before))
-        if part_column:
-            layers = self._touched(layers, placed.select(part_column))
-        return lookup(self._merged(layers), keys, self.key, "left_semi")
+        keys = rows.select(*self.key).distinct()
+        return lookup(self._scan(self._touched(self.folders(before), keys)), keys, self.key, "left_semi")
 
     def replace(self, rows: DataFrame, token: str | None = None, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(token):
-            self._store(self._conform(rows), self._layers(), self._buckets(), token, notes)
+            self._write(self._laid_out(self._conform(rows)), self.folders(), token, notes)
 
     def upsert(
         self, rows: DataFrame, token: str | None = None, notes: Notes | None = None, *, remove: DataFrame | None = None
     ) -> None:
         """Insert the new keys of ``rows`` and overwrite the known ones. Other keys that occur in ``remove`` go."""
-        if self.has(token):
-            return
-        rows = self._conform(rows)
-        if layers := self._layers():
-            self._tidy(layers)
-            if remove is not None:
-                gone = remove.select(*self.key).distinct().withColumn(_REMOVED, F.lit(True))
-                rows = rows.unionByName(gone, allowMissingColumns=True)
-        self._store(rows, (), self._buckets(), token, notes)
+        if not self.is_written():
+            self.replace(rows, token, notes)
+        elif not self.has(token):
+            with cached(self._conform(rows)) as arrived:
+                keys = arrived.select(*self.key)
+                keys = keys if remove is None else keys.union(remove.select(*self.key))
+                touched = self._touched(self.folders(), keys)
+                self._write(self._overridden(touched, keys.distinct(), arrived), touched, token, notes)
 
     def merge(
         self,
@@ -354,45 +334,20 @@ class KeyedTable(PartedTable):
             with cached(reduce(rows)) as arrived:
                 self.upsert(reduce(arrived.unionByName(self.rows_for(arrived))), token, notes)
 
-    def _buckets(self, before: str | None = None) -> int:
-        return self._latest_notes(before).get(_BUCKETS, 1)
+    def _overridden(self, folders: list[str], keys: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._laid_out(lookup(self._scan(folders), keys, self.key, "left_anti").unionByName(rows))
 
-    def _placed(self, rows: DataFrame, buckets: int) -> tuple[DataFrame, str | None]:
-        """``rows``, and the column that tells their part; none while the table is one part."""
-        if self._by_date or buckets == 1:
-            return rows, self._by_date
-        key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets))), _BUCKET
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.divided_by) if self.divided_by else rows
 
-    def _store(
-        self, rows: DataFrame, replaced: Collection[str], buckets: int, token: str | None, notes: Notes | None
-    ) -> None:
-        rows, part_column = self._placed(rows, buckets)
-        laid_out = rows.hint("rebalance", part_column) if part_column else rows
-        self._write(laid_out, part_column, replaced, token, {**(notes or {}), _BUCKETS: buckets})
-
-    def _tidy(self, layers: Layers) -> None:
-        """Split the buckets if they have outgrown their size, or else compact the parts with too many layers."""
-        buckets = self._buckets()
-        size = 0 if self._by_date else (self.folder / max(layers.values())[0]).size()
-        if size > self._bucket_bytes and buckets < MAX_BUCKETS:
-            buckets = min(buckets * math.ceil(2 * size / self._bucket_bytes), MAX_BUCKETS)
-        else:
-            layers = {part: stack for part, stack in layers.items() if len(stack) > self._compact_after}
-        if layers:
-            self._store(self._merged(layers), layers, buckets, None, self.notes())
-
-    def _merged(self, layers: Layers) -> DataFrame:
-        rows = self._stacked(layers)
-        if changes := [layer for stack in layers.values() for layer in stack[1:]]:
-            newest = self._scan(changes).groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
-            rows = lookup(rows, newest, self.key).where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
-        return rows.where(F.col(_REMOVED).isNull()).select(*self.schema.names)
-
-
-def _open(spark: SparkSession, path: str) -> PartedTable:
-    key = (Location(spark, path) / _DEFINITION_FILE).read_json()["key"]
-    return PartedTable(spark, path, None, None, (), None) if key is None else KeyedTable(spark, path, key)
+
+def stored_key(spark: SparkSession, path: str) -> list[str] | None:
+    """The key columns of the table at ``path``, if it has any."""
+    return (Location(spark, path) / _DEFINITION_FILE).read_json()["key"]
+
+
+def _open(spark: SparkSession, path: str) -> RewrittenTable:
+    return RewrittenTable(spark, path, None, None, (), None)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -400,6 +355,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _open(spark, path).read()
 
 
+def list_folders(spark: SparkSession, path: str) -> DataFrame:
+    """List the plain Parquet folders that hold a table's current rows, for any other engine to read."""
+    table = _open(spark, path)
+    return spark.createDataFrame([((table.folder / name).path,) for name in table.folders()], "folder string")
+
+
 def list_superseded(spark: SparkSession, path: str) -> DataFrame:
     """List the folders of a table that no recent version needs, for a retention task to delete.
 

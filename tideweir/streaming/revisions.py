@@ -1,21 +1,25 @@
 """Results of two chat streams that are revised whenever a row arrives, so that no row is ever too late.
 
-Everything is kept in tables by UTC date. A live batch touches only the latest dates, and a straggler
-makes its own date be read again.
+Rows are appended to the table ``events``, sorted by time. A batch reads back only the stretches of time that
+its rows can affect, runs the ordinary table operators on those, and upserts the results, which lie in one
+partition per hour. A straggler therefore costs its own stretch and hour, however old it is.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import ColumnOrName
-from tideweir.functions.times import from_epoch, to_epoch, utc_date
-from tideweir.operators.chat import MESSAGE_KEY, attach_sentiment
-from tideweir.operators.keyed import latest_by_key, lookup
-from tideweir.operators.ordering import after_carried
+from tideweir.functions.columns import ColumnOrName, as_column
+from tideweir.functions.numbers import align, floor_div
+from tideweir.functions.times import HOUR, MINUTE, from_epoch, nanos, to_epoch, utc_date
+from tideweir.operators.chat import AUTHOR, MESSAGE_KEY, attach_sentiment
+from tideweir.operators.keyed import lookup
 from tideweir.operators.typing_activity import (
     TYPING_TIMEOUT,
     mood_panel,
@@ -27,77 +31,148 @@ from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.streaming.runner import Batch
 
 _IS_VERDICT = "is_verdict"
+_MAX_STRETCHES = 16
+_SLOT_NS = nanos(MINUTE)
 
 
 def with_verdicts(chat: DataFrame, chat_verdicts: DataFrame) -> DataFrame:
     """The one stream that the handlers here take."""
     scores = chat_verdicts.withColumn(_IS_VERDICT, F.lit(True))
-    both = chat.withColumn(_IS_VERDICT, F.lit(False)).unionByName(scores, allowMissingColumns=True)
-    return both.withColumn("date", _date_of("ts_ns"))
+    return chat.withColumn(_IS_VERDICT, F.lit(False)).unionByName(scores, allowMissingColumns=True)
 
 
 def _date_of(nanoseconds: ColumnOrName) -> Column:
     return utc_date(from_epoch(nanoseconds, "ns"))
 
 
+def _hour_of(nanoseconds: ColumnOrName) -> Column:
+    return floor_div(nanoseconds, nanos(HOUR))
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """A few closed ranges of epoch nanoseconds. As constants of a filter, they reach the Parquet scan."""
+
+    ranges: list[tuple[int, int]]
+
+    @classmethod
+    def around(cls, rows: DataFrame, time: str, length: int = 1) -> Stretches:
+        """Ranges that cover ``length`` from each row's ``time`` on, parted at the widest gaps between their hours."""
+        hours = sorted(rows.groupBy(_hour_of(time)).agg(F.min(time), F.max(time) + (length - 1)).collect())
+        widest = sorted(range(1, len(hours)), key=lambda at: hours[at - 1][2] - hours[at][1])[: _MAX_STRETCHES - 1]
+        starts = sorted([0, *widest]) if hours else []
+        return cls([(hours[start][1], hours[end - 1][2]) for start, end in zip(starts, [*starts[1:], len(hours)])])
+
+    def touch(self, start: str, end: str) -> Column:
+        """Whether a row's own range meets any of these."""
+        return self._any([(F.col(start) <= last) & (F.col(end) >= first) for first, last in self.ranges])
+
+    def in_dates(self) -> Column:
+        return self._any([F.col("date").between(*[_date_of(F.lit(end)) for end in ends]) for ends in self.ranges])
+
+    def in_hours(self, later_by: int) -> Column:
+        hours = [(first // nanos(HOUR), (last + later_by) // nanos(HOUR)) for first, last in self.ranges]
+        return self._any([F.col("hour").between(*ends) for ends in hours])
+
+    @staticmethod
+    def _any(conditions: list[Column]) -> Column:
+        return reduce(or_, conditions, F.lit(False))
+
+
+class EventLog(AppendTable):
+    """Rows with a ``ts_ns``, by date and sorted by time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="date")
+
+    def add(self, batch: Batch) -> None:
+        dated = batch.rows.withColumn("date", _date_of("ts_ns")).hint("rebalance", "date")
+        self.append(dated.sortWithinPartitions("date", "ts_ns"), batch.token)
+
+    def during(self, stretches: Stretches) -> DataFrame:
+        return self.read().where(stretches.in_dates()).where(stretches.touch("ts_ns", "ts_ns"))
+
+
 class SentimentMatcher:
-    """`attach_sentiment` on streams: ``verdicts`` keeps the latest verdicts, and ``messages`` the joined rows."""
+    """`attach_sentiment` on streams, into ``messages``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        key = ["date", *MESSAGE_KEY]
-        self.verdicts = KeyedTable(spark, f"{folder}/verdicts", key, by_date="date")
-        self.messages = KeyedTable(spark, f"{folder}/messages", key, by_date="date")
+        self.events = EventLog(spark, f"{folder}/events")
+        self.messages = KeyedTable(spark, f"{folder}/messages", ["hour", *MESSAGE_KEY], divided_by="hour")
 
     def __call__(self, batch: Batch) -> None:
-        rows, key = batch.keep(batch.rows), self.verdicts.key
-        arrived = rows.where(_IS_VERDICT).select(*key, "seq", "sentiment")
-        self.verdicts.merge(arrived, lambda verdicts: latest_by_key(verdicts, key, "seq"), batch.token)
-        affected = after_carried(self.messages.rows_for(rows, before=batch.token), rows.where(~F.col(_IS_VERDICT)))
-        messages = affected.select("seq", *MESSAGE_KEY, "chat_message", "date")
-        self.messages.upsert(attach_sentiment(messages, self.verdicts.rows_for(rows)), batch.token)
+        self.events.add(batch)
+        events = self.events.read()
+        if self.messages.is_written():
+            keys = batch.keep(batch.rows.select(*MESSAGE_KEY).distinct())
+            events = lookup(self.events.during(Stretches.around(keys, "ts_ns")), keys, MESSAGE_KEY, "left_semi")
+        messages = events.where(~F.col(_IS_VERDICT)).select("seq", *MESSAGE_KEY, "chat_message")
+        matched = attach_sentiment(messages, events.where(_IS_VERDICT))
+        self.messages.upsert(matched.withColumn("hour", _hour_of("ts_ns")), batch.token)
 
 
 class MoodPanel:
-    """Keeps `mood_panel` in ``panel`` and `session_moods` in ``sessions``, from the rows logged in ``events``.
+    """Keeps `mood_panel` in ``panel`` and `session_moods` in ``sessions``.
 
-    A row can change only what comes after it. So a batch works each of its rooms out again from that
-    room's earliest new row on, going back just far enough to have the sessions then open from their start.
+    Time is cut into *slots* of a minute. A new row can change only those sessions of its author that reach
+    into the slots from its own time to a timeout later. The panel is drawn again for the slots of those
+    sessions, which takes the other sessions of the room in these slots too, each from its start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, timeout: timedelta = TYPING_TIMEOUT):
-        self.events = AppendTable(spark, f"{folder}/events", partition_by="date")
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["date", "first_seq"], by_date="date")
-        self.panel = KeyedTable(spark, f"{folder}/panel", ["date", "room", "at_time"], by_date="date")
+        self.events = EventLog(spark, f"{folder}/events")
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["hour", "first_seq"], divided_by="hour")
+        self.panel = KeyedTable(spark, f"{folder}/panel", ["hour", "room", "slot"], divided_by="hour")
         self._timeout = timeout
 
     def __call__(self, batch: Batch) -> None:
-        self.events.append(batch.rows.hint("rebalance", "date"), batch.token)
-        rooms = batch.keep(batch.rows.groupBy("room").agg(F.min("ts_ns").alias("changed_ns")))
-        is_revised = F.col("end_ns") >= F.col("changed_ns")
-        is_redrawn = to_epoch("at_time", "ns") >= F.col("changed_ns")
-
-        def outdated(table: KeyedTable, condition: Column) -> DataFrame | None:
-            if not table.exists():
-                return None
-            stored = table.read(before=batch.token, since=_first_date(rooms, "changed_ns"))
-            return lookup(stored, rooms, "room", "inner").where(condition)
-
-        reopened = outdated(self.sessions, is_revised)
-        starts = after_carried(reopened, rooms.withColumn("start_ns", F.col("changed_ns")))
-        starts = batch.keep(starts.groupBy("room").agg(F.min("start_ns").alias("since_ns")))
-        recent = self.events.read().where(F.col("date") >= _first_date(starts, "since_ns"))
-        events = batch.keep(lookup(recent, starts, "room", "inner").where(F.col("ts_ns") >= F.col("since_ns")))
+        self.events.add(batch)
+        longest = self.sessions.notes(before=batch.token).get("longest_ns")
+        if longest is None:
+            panel, sessions = self._work_out(batch, self.events.read())
+            redrawn = reopened = None
+        else:
+            near = batch.keep(self._slots(batch.rows, "ts_ns", "ts_ns").select(*AUTHOR, "slot").distinct())
+            reopened = batch.keep(self._stored_in(near, longest, batch))
+            redrawn = batch.keep(self._with_slots_of(reopened, near))
+            needed = batch.keep(self._with_slots_of(self._stored_in(redrawn, longest, batch), redrawn))
+            events = self.events.during(Stretches.around(needed, "slot", _SLOT_NS))
+            panel, sessions = self._work_out(batch, _among(events.withColumn("slot", align("ts_ns", _SLOT_NS)), needed))
+            panel, sessions = _among(panel, redrawn), _reaching(sessions, near)
+            redrawn = redrawn.withColumn("hour", _hour_of("slot"))
+        sessions = batch.keep(sessions)
+        longest = max(longest or 0, sessions.agg(F.max(F.col("end_ns") - F.col("start_ns"))).first()[0] or 0)
+        self.panel.upsert(panel, batch.token, remove=redrawn)
+        self.sessions.upsert(sessions, batch.token, {"longest_ns": longest}, remove=reopened)
+
+    def _work_out(self, batch: Batch, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         moods = events.where(_IS_VERDICT).select("seq", *MESSAGE_KEY, "sentiment")
         spans = batch.keep(typing_spans(events.where(~F.col(_IS_VERDICT)), moods, self._timeout))
+        panel = mood_panel(typists_over_time(spans)).withColumn("slot", align(to_epoch("at_time", "ns"), _SLOT_NS))
+        return panel.withColumn("hour", _hour_of("slot")), session_moods(spans).withColumn("hour", _hour_of("end_ns"))
+
+    def _stored_in(self, slots: DataFrame, longest: int, batch: Batch) -> DataFrame:
+        """The sessions from before the batch that reach into ``slots``. None lasts over ``longest``."""
+        stretches = Stretches.around(slots, "slot", _SLOT_NS)
+        stored = self.sessions.read(before=batch.token).where(stretches.in_hours(later_by=longest))
+        return _reaching(stored.where(stretches.touch("start_ns", "end_ns")), slots)
+
+    def _with_slots_of(self, sessions: DataFrame, slots: DataFrame) -> DataFrame:
+        own = self._slots(sessions, "start_ns", "end_ns").select("room", "slot")
+        return own.union(slots.select("room", "slot")).distinct()
+
+    def _slots(self, rows: DataFrame, start: str, end: str) -> DataFrame:
+        return _in_slots(rows, start, F.col(end) + nanos(self._timeout))
+
+
+def _in_slots(rows: DataFrame, start: str, end: ColumnOrName) -> DataFrame:
+    """Each row once for every ``slot`` from ``start`` to ``end``. A slot is named by its first nanosecond."""
+    return rows.withColumn("slot", F.explode(F.sequence(align(start, _SLOT_NS), as_column(end), F.lit(_SLOT_NS))))
 
-        def current(rows: DataFrame, condition: Column, day: Column) -> DataFrame:
-            return lookup(rows, rooms, "room").where(condition).drop("changed_ns").withColumn("date", day)
 
-        panel = current(mood_panel(typists_over_time(spans)), is_redrawn, utc_date("at_time"))
-        self.panel.upsert(panel, batch.token, remove=outdated(self.panel, is_redrawn))
-        sessions = current(session_moods(spans), is_revised, _date_of("end_ns"))
-        self.sessions.upsert(sessions, batch.token, remove=reopened)
+def _among(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return lookup(rows, slots, slots.columns, "left_semi")
 
 
-def _first_date(rows: DataFrame, nanoseconds: str) -> date:
-    return rows.agg(_date_of(F.min(nanoseconds))).first()[0] or date.max
+def _reaching(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    return _among(_in_slots(sessions, "start_ns", "end_ns"), slots).drop("slot").distinct()
