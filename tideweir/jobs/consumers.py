@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
 # The action for each event value.
 DEFAULT_ROUTES = {"UP": "Up event processed", "DOWN": "Down event processed"}
 
-log = logging.getLogger(__name__)
-
 
 def handle_events(
     spark: SparkSession,
@@ -41,10 +39,8 @@ def handle_events(
     return actions.read()
 
 
-def track_progress(
-    spark: SparkSession, source: str, output: str, *, milestone: int = 1_000, options: RunOptions = ONCE
-) -> DataFrame:
-    """Consume every topic, keep counts and offsets per partition in ``progress``, and log the ``milestone``."""
+def track_progress(spark: SparkSession, source: str, output: str, *, options: RunOptions = ONCE) -> DataFrame:
+    """Consume every topic, keep counts and offsets per partition in ``progress``, and log the milestone."""
     key = ["topic", "partition_no"]
     progress = KeyedTable(spark, f"{output}/progress", key)
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes")
@@ -60,15 +56,9 @@ def track_progress(
         every_row = batch.rows.withColumns({"messages": F.lit(0), "redelivered": F.lit(1), "value_bytes": F.lit(0)})
         first_rows = first_deliveries(batch).withColumns({"messages": F.lit(1), "redelivered": F.lit(-1)})
         offsets = dict.fromkeys(["first_offset", "last_offset"], F.col("msg_offset"))
-        parts = every_row.unionByName(first_rows).withColumns(offsets)
-
-        before = progress.notes(before=batch.token).get("processed", 0)
-        processed = before + batch.rows.count()
-        progress.merge(parts, add_up, batch.token, {"processed": processed})
-        if before < milestone <= processed:
-            log.info("reached %d processed records; now at %d", milestone, processed)
+        progress.merge(every_row.unionByName(first_rows).withColumns(offsets), add_up, batch.token)
 
-    run_stream(deliveries, update, f"{output}/checkpoint", options)
+    run_stream(deliveries, update, f"{output}/checkpoint", replace(options, counter=options.counter or "processed"))
     return progress.read()
 
 

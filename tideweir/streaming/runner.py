@@ -13,8 +13,8 @@ from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideweir.folders import Location
 from tideweir.functions.columns import Names
@@ -22,6 +22,7 @@ from tideweir.functions.times import MILLISECOND
 from tideweir.session import cached
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sources.files import stream_files
+from tideweir.streaming.progress import MILESTONE, ProgressLog
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,10 @@ class RunOptions:
     """How often a batch is tried before the job fails. Spark retries single tasks by itself."""
     retry_pause: timedelta = timedelta(seconds=60)
     """How long to wait before trying a failed batch again."""
+    counter: str | None = None
+    """Count the rows that the job takes under this name, in the table ``progress`` of its checkpoint."""
+    milestone: int = MILESTONE
+    """Report when a counter's total reaches this."""
 
 
 ONCE = RunOptions()
@@ -53,6 +58,8 @@ class Batch:
     checkpoint: str
     _caches: ExitStack = field(repr=False)
     _tables: dict[str, AppendTable | KeyedTable] = field(repr=False)
+    counts: dict[str, int] = field(default_factory=dict)
+    """What each counter of the stream's `ProgressLog` has counted for this batch."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch is done, for a result that feeds several writes."""
@@ -73,44 +80,80 @@ class Batch:
 Handler = Callable[[Batch], None]
 
 
-def start_stream(stream: DataFrame, handle: Handler, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
-    """Start calling ``handle`` with each micro-batch.
+def start_stream(
+    stream: DataFrame,
+    handle: Handler,
+    checkpoint: str,
+    every: timedelta | None = None,
+    progress: ProgressLog | None = None,
+) -> StreamingQuery:
+    """Start calling ``handle`` with each micro-batch, and record the counters of ``progress`` after it.
 
     Empty batches are skipped, except the very first, which lets the handler create its outputs.
     """
-    stream_id = _stream_id(Location(stream.sparkSession, checkpoint))
+    own_id = stream_id(stream.sparkSession, checkpoint)
     tables: dict[str, AppendTable | KeyedTable] = {}
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if number == 0 or not rows.isEmpty():
-            with ExitStack() as caches:
-                handle(Batch(rows, f"{stream_id}-{number}", checkpoint, caches, tables))
+        with ExitStack() as caches:
+            batch = Batch(rows, f"{own_id}-{number}", checkpoint, caches, tables)
+            if progress is not None:
+                batch.counts.update(progress.measure(batch.keep(rows)))
+            if number == 0 or not rows.isEmpty():
+                handle(batch)
+            if any(batch.counts.values()):
+                progress.record(batch.counts, batch.token)
 
+    return start_writer(stream.writeStream.foreachBatch(on_batch), checkpoint, every)
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+    """Start a batch ``every`` so often or, without that, take what is waiting and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every // MILLISECOND} milliseconds"}
-    writer = stream.writeStream.trigger(**trigger).foreachBatch(on_batch)
-    return writer.start(checkpointLocation=checkpoint)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def run_stream(stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE) -> None:
+def run_stream(
+    stream: DataFrame, handle: Handler, checkpoint: str, options: RunOptions = ONCE, progress: ProgressLog | None = None
+) -> None:
     """Run `start_stream` to its end. Another run with the same checkpoint takes only new input."""
-    failures: Counter[str | None] = Counter()
-    current = None
+    spark = stream.sparkSession
+    if options.counter is not None:
+        progress = progress or ProgressLog(spark, f"{checkpoint}/progress", options.milestone)
+        stream = progress.counted(stream, options.counter)
+    if progress is not None:
+        progress.open_run()
+    _run_to_end(spark, lambda: start_stream(stream, handle, checkpoint, options.every, progress), checkpoint, options)
 
-    def note_and_handle(batch: Batch) -> None:
-        nonlocal current
-        current = batch.token
-        handle(batch)
+
+def run_writer(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, options: RunOptions = ONCE) -> None:
+    """`run_stream` for a stream that has a sink of its own."""
+    if options.counter is not None:
+        raise ValueError("this job keeps no progress log; Spark's own progress reports count its input")
+    _run_to_end(spark, lambda: start_writer(writer, checkpoint, options.every), checkpoint, options)
+
+
+def _run_to_end(spark: SparkSession, start: Callable[[], StreamingQuery], checkpoint: str, options: RunOptions) -> None:
+    failures: Counter[int] = Counter()
+
+    def last_batch(batch_log: str) -> int:
+        names = (Location(spark, checkpoint) / batch_log).names()
+        return max(map(int, filter(str.isdigit, names)), default=-1)
 
     while True:
-        query = start_stream(stream, note_and_handle, checkpoint, options.every)
+        # With a source written in Python, a run that finds an unfinished batch stops after that one.
+        is_resuming = last_batch("offsets") > last_batch("commits")
+        query = start()
         try:
             query.awaitTermination()
-            return
+            if not is_resuming or options.every is not None:
+                return
         except StreamingQueryException:
-            failures[current] += 1
-            if failures[current] >= options.attempts:
+            failed = last_batch("commits") + 1
+            failures[failed] += 1
+            if failures[failed] >= options.attempts:
                 raise
-            log.warning("a batch failed; attempt %d follows in %s", failures[current] + 1, options.retry_pause)
+            log.warning("a batch failed; attempt %d follows in %s", failures[failed] + 1, options.retry_pause)
             time.sleep(options.retry_pause.total_seconds())
         finally:
             query.stop()
@@ -139,7 +182,7 @@ def run_per_backlog(
         run_stream(stream, land, f"{checkpoint}/landing", each_pass)
         if inbox.exists():
             backlog = stream_files(spark, inbox.folder.path, inbox.schema)
-            run_stream(backlog, handle, f"{checkpoint}/handling", each_pass)
+            run_stream(backlog, handle, f"{checkpoint}/handling", replace(each_pass, counter=None))
             inbox.take_back()
 
     repeat(catch_up, replace(options, attempts=1))
@@ -178,9 +221,9 @@ def fan_out(outputs: Mapping[AppendTable, Callable[[DataFrame], DataFrame]]) ->
     return write_all
 
 
-def _stream_id(checkpoint: Location) -> str:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """An id that lives and dies with the checkpoint, so a fresh checkpoint never repeats a token."""
-    marker = checkpoint / "stream.json"
+    marker = Location(spark, checkpoint) / "stream.json"
     if not marker.exists():
         marker.write_json({"id": uuid.uuid4().hex[:16]})
     return marker.read_json()["id"]
