@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tideweir.functions.times import DAY
 from tideweir.operators.keyed_functions import KeyedFunction
 from tideweir.operators.maxima import clean_counts, fleet_totals, high_water_marks
-from tideweir.operators.peaks import peak_changes
+from tideweir.operators.peaks import peak_changes, peak_tracker
+from tideweir.session import overridden
 from tideweir.sinks.tables import AppendTable, KeyedTable
-from tideweir.sources.files import stream_files
+from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.schemas import CAMERA_COUNTS
-from tideweir.streaming import stateful
-from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
+from tideweir.streaming import managed_state, stateful
+from tideweir.streaming.managed_state import STATE_STORE_SETTINGS, StatefulFunction, saved_state
+from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream, run_writer
 
 FLEET_STREAM = "aggregated_data"
 
@@ -65,3 +67,38 @@ def apply_per_camera(
 
     run_stream(_stream(spark, source, options), apply, f"{output}/checkpoint", options)
     return results.read()
+
+
+def keep_camera_state(
+    spark: SparkSession, source: str, output: str, *, function: StatefulFunction, options: RunOptions = ONCE
+) -> DataFrame:
+    """Run a user's function over each camera's frames, with its named states in the stream's ``checkpoint``.
+
+    What it emits goes, exactly once, to the plain Parquet folder ``results``. `saved_state` reads the states.
+    """
+    emitted = managed_state.apply_per_key(_stream(spark, source, options), "stream_id", "seq", function)
+    writer = emitted.writeStream.format("parquet").option("path", f"{output}/results")
+    with overridden(spark, STATE_STORE_SETTINGS):
+        run_writer(spark, writer, f"{output}/checkpoint", options)
+    return read_parquet(spark, f"{output}/results", function.result_schema)
+
+
+def export_peak_state(
+    spark: SparkSession, source: str, output: str, *, span: timedelta = DAY, options: RunOptions = ONCE
+) -> DataFrame:
+    """Publish each change of a camera's trailing maximum to ``results``, then return `saved_peaks`."""
+    keep_camera_state(spark, source, output, function=peak_tracker(span), options=options)
+    return saved_peaks(spark, output)
+
+
+def saved_peaks(spark: SparkSession, output: str) -> DataFrame:
+    """List the counts that each camera still holds, from nothing but the checkpoint of `export_peak_state`.
+
+    A count of which a camera holds nothing is listed as 0 at the camera's clock.
+    """
+    checkpoint = f"{output}/checkpoint"
+    cameras = saved_state(spark, checkpoint, "peaks").toDF("stream_id", "count_name", "held")
+    for name in ("clock", "last_max", "changes"):
+        cameras = cameras.join(saved_state(spark, checkpoint, name).toDF("stream_id", name), "stream_id")
+    pairs = cameras.select("stream_id", "count_name", F.inline_outer("held"), "last_max", "changes", "clock")
+    return pairs.withColumn("ts_ns", F.coalesce("ts_ns", "clock")).fillna({"value": 0.0}).drop("clock")

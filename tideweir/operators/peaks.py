@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Row
 
 from tideweir.functions.times import DAY, nanos
 from tideweir.operators.keyed_functions import KeyedFunction, State
+from tideweir.operators.maxima import VEHICLE_CLASSES
+from tideweir.streaming.managed_state import Dictionary, Scalar, StatefulFunction
 
 
 def peak_changes(span: timedelta = DAY) -> KeyedFunction:
@@ -46,6 +52,51 @@ def peak_changes(span: timedelta = DAY) -> KeyedFunction:
     )
 
 
+def peak_tracker(span: timedelta = DAY, counts: Sequence[str] = ("vehicles", *VEHICLE_CLASSES)) -> StatefulFunction:
+    """`peak_changes` of the first of ``counts``, for raw frames and with state that Spark keeps.
+
+    For each of ``counts``, the dictionary ``peaks`` has the (``ts_ns``, ``value``) pairs that can still become
+    its maximum, oldest and highest first. The scalars are the camera's ``clock``, its ``last_max``, and the
+    number of ``changes`` of that. A null, non-finite or negative count is 0, and 0 is never held.
+    """
+    span_ns = nanos(span)
+
+    def process(frame: Row, state: State) -> Iterator[dict]:
+        values = frame.asDict()
+        time = values["ts_ns"]
+        state["clock"] = time if state["clock"] is None else max(state["clock"], time)
+        for name in counts:
+            held = state["peaks"][name]
+            if 0 < (values[name] or 0) < math.inf:
+                _enter(held, time, values[name])
+            del held[: bisect_left(held, (state["clock"] - span_ns,))]
+        held = state["peaks"][counts[0]]
+        if (highest := held[0][1] if held else 0.0) != state["last_max"]:
+            state["last_max"] = highest
+            state["changes"] += 1
+            yield values | {"max_vehicles": highest}
+
+    return StatefulFunction(
+        process,
+        result_schema="seq bigint, stream_id string, ts_ns bigint, max_vehicles double",
+        states={
+            "peaks": Dictionary("string", "array<struct<ts_ns: bigint, value: double>>", {name: [] for name in counts}),
+            "clock": Scalar("bigint"),
+            "last_max": Scalar("double", 0.0),
+            "changes": Scalar("bigint", 0),
+        },
+    )
+
+
+def _enter(held: list[tuple[int, float]], time: int, value: float) -> None:
+    """Add a pair in place of those that it outlasts, unless one at least as new and as high is held."""
+    end = bisect_left(held, (time,))
+    if end < len(held) and held[end][1] >= value:
+        return
+    start = bisect_left(held, -value, hi=end, key=lambda pair: -pair[1])
+    held[start : bisect_left(held, (time + 1,))] = [(time, value)]
+
+
 def _covering_max(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """At each position, the greatest value whose stretch, from its own position up to its end, covers it.
 

@@ -100,3 +100,8 @@ def user_keyed_function_table(spark: SparkSession, tables: str) -> DataFrame:
     """The same first sightings from the same function, run over the stored history as a backfill."""
     frames = load(spark, tables, _FRAMES).select("seq", "stream_id", "vehicles")
     return apply_per_key(frames, "stream_id", "seq", FIRST_SIGHTINGS)
+
+
+def camera_state_export_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What a stopped stream remembers of each camera's last 24 hours, read from Spark's state store."""
+    return cameras.export_peak_state(spark, path_of(tables, _FRAMES), work_folder(spark, "camera-state"))

@@ -79,3 +79,27 @@ USER_KEYED_FUNCTION_STREAM = """
 """
 
 USER_KEYED_FUNCTION_TABLE = USER_KEYED_FUNCTION_STREAM
+
+CAMERA_STATE_EXPORT_JOB = f"""
+    WITH {_FRAMES},
+    counts AS (
+        SELECT DISTINCT stream_id, count_name, ts_ns, value, max(ts_ns) OVER (PARTITION BY stream_id) AS clock
+        FROM frames UNPIVOT (value FOR count_name IN ({_each("{0}")}))
+    ),
+    recent AS (SELECT * FROM counts WHERE value > 0 AND ts_ns >= clock - {_DAY_NS}),
+    held AS (
+        SELECT * FROM recent a WHERE NOT EXISTS (
+            SELECT * FROM recent b
+            WHERE b.stream_id = a.stream_id AND b.count_name = a.count_name AND b.ts_ns >= a.ts_ns
+              AND b.value >= a.value AND (b.ts_ns, b.value) != (a.ts_ns, a.value)
+        )
+    ),
+    scalars AS (
+        SELECT stream_id, arg_max(max_vehicles, seq) AS last_max, count(*) AS changes
+        FROM ({TRAFFIC_CAMERA_JOB}) GROUP BY stream_id
+    )
+    SELECT stream_id, count_name, coalesce(ts_ns, clock) AS ts_ns, coalesce(value, 0) AS value,
+           coalesce(last_max, 0) AS last_max, coalesce(changes, 0) AS changes
+    FROM (SELECT DISTINCT stream_id, count_name, clock FROM counts)
+    LEFT JOIN held USING (stream_id, count_name, clock) LEFT JOIN scalars USING (stream_id)
+"""

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideweir.folders import Location
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,7 +31,7 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Without its native library, Hadoop starts a process for every local file that it creates or renames.
     # These spare a local session the checksum files and link look-ups that double that cost.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -46,7 +48,13 @@ def build_session(
     """A session tuned for this library. Results are the same in any other session."""
     local = LOCAL_SETTINGS if master and _is_local(master) else {}
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if local:
+        # Hadoop's raw local file system would do without checksums too, but Spark's state store refuses that one.
+        files = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getLocal(spark._jsc.hadoopConfiguration())
+        files.setWriteChecksum(False)
+        files.setVerifyChecksum(False)
+    return spark
 
 
 def _is_local(master: str) -> bool:
@@ -71,6 +79,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A `work_folder` that is removed when the block ends."""
+    folder = Location(spark, work_folder(spark, name))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, so that every later use agrees."""
     shared_folder(rows.sparkSession)
