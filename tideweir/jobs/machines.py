@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import stable_uuid
-from tideweir.functions.times import DAY, EPOCH, HOUR, MINUTE, last_boundary, window_end
+from tideweir.functions.times import DAY, HOUR, MINUTE, utc_date, window_end
 from tideweir.operators.downsampling import coarsen_totals, window_progress, window_totals, with_event_time
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import decode_records, encode_messages, header, message_key
@@ -24,11 +24,12 @@ from tideweir.sinks.points import PointTable
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_parquet, stream_files
-from tideweir.sources.measurements import scan_between
+from tideweir.sources.polling import MISSED_POLL, stream_polls
 from tideweir.sources.schemas import MACHINE_FIELDS, MACHINE_READINGS, MACHINE_TAGS
 from tideweir.sources.topics import stream_topic
 from tideweir.streaming import stateful
-from tideweir.streaming.runner import ONCE, Batch, RunOptions, repeat, run_per_backlog, run_stream
+from tideweir.streaming.progress import ProgressLog
+from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, repeat, run_per_backlog, run_stream
 
 POLL_INTERVAL = timedelta(seconds=30)
 DEFAULT_MEASUREMENT = "measurement1"
@@ -58,29 +59,63 @@ def poll_measurement(
 ) -> DataFrame:
     """Publish each reading of a measurement table once, keyed by machine, to the topic ``readings``.
 
-    Polls fall on the epoch-aligned multiples of ``interval``, and the poll at T takes ``[T - interval, T)``.
-    A pass makes all polls after the last finished one and up to ``until`` (by default now) in a single
-    scan, so it can be repeated at any pace and catches up after a pause.
+    Polls fall on the epoch-aligned multiples of ``interval``, and the poll at T takes the event times in
+    ``[T - interval, T)``. A batch makes all polls after the last finished one and up to ``until``, by default now.
+    A reading that is stored after its poll is kept in ``late``, and ``progress`` counts both kinds.
     """
-    topic = TopicFolder(spark, f"{output}/readings")
-    repeat(partial(_poll, source, topic, interval, until), options)
-    schema = _due(spark, source, None, EPOCH, interval).schema
-    published = decode_records(topic.read(), schema)
-    return published.select(*schema.names, message_key().alias("message_key"), header("uuid").alias("uuid"))
+    polls = stream_polls(spark, source, MACHINE_READINGS, "time_recorded", interval, until=until)
+    readings = timed(polls).withColumn("poll_time", window_end("event_time", interval))
+    return _publish_polls(readings.withColumnRenamed(MISSED_POLL, "is_late"), output, options)["published"]
 
 
-def _due(spark: SparkSession, source: str, start: datetime | None, end: datetime, interval: timedelta) -> DataFrame:
-    readings = read_parquet(spark, source, MACHINE_READINGS).where("machine_id IS NOT NULL")
-    return scan_between(readings, start, end).withColumn("poll_time", window_end("event_time", interval))
+def follow_measurement(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    interval: timedelta = POLL_INTERVAL,
+    settle: timedelta = POLL_INTERVAL,
+    until: datetime | None = None,
+    options: RunOptions = RETRYING,
+) -> dict[str, DataFrame]:
+    """Poll a measurement table by its column ``stored_at`` while it is being written.
 
+    A poll publishes the readings of its own interval, keyed by machine, to the topic ``readings``. Those that it
+    finds from other intervals are kept whole in ``late``, and ``progress`` counts both kinds for each run. Each
+    poll waits ``settle`` for writes that are under way. Returns the 'published' and the 'late' readings.
+    """
+    schema = f"{MACHINE_READINGS}, stored_at timestamp"
+    polls = stream_polls(spark, source, schema, "stored_at", interval, settle=settle, until=until)
+    readings = timed(polls.drop(MISSED_POLL)).withColumn("poll_time", window_end("stored_at", interval))
+    is_late = window_end("event_time", interval) != F.col("poll_time")
+    return _publish_polls(readings.withColumn("is_late", is_late), output, options)
+
+
+def timed(readings: DataFrame) -> DataFrame:
+    """As `identified`, but with all columns."""
+    named = readings.where("machine_id IS NOT NULL")
+    return with_event_time(named.withColumn("time_text", F.col("time_recorded")), "time_text")
+
+
+def _publish_polls(readings: DataFrame, output: str, options: RunOptions) -> dict[str, DataFrame]:
+    spark, record = readings.sparkSession, readings.drop("is_late", "time_recorded").schema
+    topic = TopicFolder(spark, f"{output}/readings")
+    late = AppendTable(spark, f"{output}/late", readings.drop("is_late").schema)
+    progress = ProgressLog(spark, f"{output}/progress", options.milestone)
+
+    def publish(batch: Batch) -> None:
+        fresh = spread(batch.rows.where("NOT is_late").select(*record.names))
+        messages = encode_messages(fresh, "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
+        if batch.counts["published"]:
+            topic.publish(messages, "seq", batch.token)
+        if batch.counts["late"]:
+            late.append(batch.rows.where("is_late"), batch.token)
 
-def _poll(source: str, topic: TopicFolder, interval: timedelta, until: datetime | None) -> None:
-    finished = topic.notes().get("last_poll")
-    end = last_boundary(until or datetime.now(UTC), interval)
-    due = _due(topic.spark, source, datetime.fromisoformat(finished) if finished else None, end, interval)
-    if not due.isEmpty():
-        messages = encode_messages(spread(due), "machine_id", headers={"uuid": stable_uuid("machine_id", "seq")})
-        topic.publish(messages, "seq", last_poll=end.isoformat())
+    counted = progress.counted(progress.counted(readings, "published", ~F.col("is_late")), "late", F.col("is_late"))
+    run_stream(counted, publish, f"{output}/polling", options, progress)
+    log.info("this run published %(published)d readings and set %(late)d aside as late", progress.this_run)
+    sent = [message_key().alias("message_key"), header("uuid").alias("uuid")]
+    return {"published": decode_records(topic.read(), record).select(*record.names, *sent), "late": late.read()}
 
 
 def _publish_closed(
@@ -182,13 +217,12 @@ def poll_and_downsample(
     This is `poll_measurement` followed by `downsample_topic`. Each step keeps its own progress, so the two
     can also run as separate programs.
     """
-    readings = TopicFolder(spark, f"{output}/readings")
     each_pass = replace(options, every=None, attempts=1)
 
     def advance() -> None:
-        _poll(source, readings, interval, until)
+        poll_measurement(spark, source, output, interval=interval, until=until, options=each_pass)
         downsample_topic(
-            spark, readings.folder.path, output, field=field, window=window, measurement=measurement, options=each_pass
+            spark, f"{output}/readings", output, field=field, window=window, measurement=measurement, options=each_pass
         )
 
     repeat(advance, options)
@@ -207,21 +241,21 @@ def downsample_open_windows(
     """Keep the mean of every window, open ones too, current in the keyed table ``windows``.
 
     Each batch adds its own count and total to the stored ones, so no reading is ever too late and
-    executors hold no state.
+    executors hold no state. It reads only the dates that it touches.
     """
-    key = ["machine_id", "time"]
-    windows = KeyedTable(spark, f"{output}/windows", key)
+    key = ["date", "machine_id", "time"]
+    windows = KeyedTable(spark, f"{output}/windows", key, divided_by="date")
 
     def add_up(parts: DataFrame) -> DataFrame:
         return _with_mean(parts.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("readings", "total")]), field)
 
     def update(batch: Batch) -> None:
-        totals = window_totals(batch.rows, "machine_id", field, window)
+        totals = window_totals(batch.rows, "machine_id", field, window).withColumn("date", utc_date("time"))
         windows.merge(_with_mean(totals, field), add_up, batch.token)
 
     readings = identified(_stream(spark, source, options), [field]).drop("seq")
     run_stream(readings, update, f"{output}/checkpoint", options)
-    return windows.read().drop("total")
+    return windows.read().drop("date", "total")
 
 
 def downsample_strictly(
