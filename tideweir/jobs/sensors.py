@@ -1,16 +1,20 @@
-"""Jobs on sensor samples: pressure episodes, and delivery to a user's own writer."""
+"""Jobs on sensor samples: pressure episodes, CPU spikes, and delivery to a user's own writer or store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideweir.folders import Location
+from tideweir.operators.shaping import threshold_filter
+from tideweir.sinks.chunk_stream import ChunkStore, ParquetChunkStore, write_stream_with
 from tideweir.sinks.tables import AppendTable
 from tideweir.sinks.writers import CHUNK_ROWS, Writer, write_with
 from tideweir.sources.files import stream_files
 from tideweir.sources.schemas import SENSOR_SAMPLES
 from tideweir.streaming import stateful
-from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, run_stream
+from tideweir.streaming.progress import ProgressLog
+from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, run_stream, run_writer, stream_id
 
 PRESSURE_EVENT = "PressureState"
 
@@ -60,3 +64,47 @@ def export_samples(
 
     samples = stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch)
     run_stream(samples, hand_over, f"{output}/checkpoint", options)
+
+
+def export_chunks(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    store: ChunkStore | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+    options: RunOptions = RETRYING,
+) -> None:
+    """Deliver every sample exactly once to a two-phase ``store``, by default as Parquet files below ``chunks``.
+
+    Unlike a writer of `export_samples`, the store's readers never see part of a batch.
+    """
+    checkpoint, store = f"{output}/checkpoint", store or ParquetChunkStore((Location(spark, output) / "chunks").uri())
+    samples = stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch)
+    run_writer(spark, write_stream_with(samples, store, stream_id(spark, checkpoint), chunk_rows), checkpoint, options)
+
+
+def forward_spikes(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    above: float = 50.0,
+    input_counter: str = "input",
+    spike_counter: str = "spikes",
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Append the samples with a CPU load ``above`` a limit to ``spikes``, and count both sides in ``progress``.
+
+    Returns, for every run so far and each counter, its records, the total, and whether that reached the milestone.
+    """
+    spikes = AppendTable(spark, f"{output}/spikes", SENSOR_SAMPLES)
+    progress = ProgressLog(spark, f"{output}/progress", options.milestone)
+    samples = progress.counted(stream_files(spark, source, SENSOR_SAMPLES, options.files_per_batch), input_counter)
+    forwarded = progress.counted(threshold_filter(samples, "cpu_load", above), spike_counter)
+
+    def store(batch: Batch) -> None:
+        spikes.append(batch.rows, batch.token)
+
+    run_stream(forwarded, store, f"{output}/checkpoint", options, progress)
+    return progress.by_run()

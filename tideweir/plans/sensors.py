@@ -12,6 +12,7 @@ from tideweir.operators.episodes import episode_stats, find_episodes, spike_fram
 from tideweir.operators.ordering import first_rows
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
+from tideweir.sources.schemas import SENSOR_SAMPLES
 
 SPIKE_LOAD = 50.0
 CPU_FRAME_SPAN = timedelta(milliseconds=100)
@@ -67,3 +68,11 @@ def cpu_spike_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     """The outbox after one text alert has been queued for each CPU spike."""
     outbox = alerts.queue_cpu_alerts(spark, path_of(tables, _SAMPLES), work_folder(spark, "cpu-alerts"))
     return outbox.select("seq", "stream_id", "sampled_at", "cpu_load", "alert_text", "alert_id")
+
+
+def sample_chunk_export_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sample with its ``chunk_id``, as a two-phase stream sink has published it."""
+    output = work_folder(spark, "chunk-export")
+    sensors.export_chunks(spark, path_of(tables, _SAMPLES), output)
+    reader = spark.read.schema(f"{SENSOR_SAMPLES}, chunk_id string")
+    return reader.parquet(f"{output}/chunks", recursiveFileLookup=True)

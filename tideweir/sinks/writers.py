@@ -37,7 +37,7 @@ def write_with(
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, chunk in enumerate(_chunks(batches, chunk_rows)):
+        for number, chunk in enumerate(in_chunks(batches, chunk_rows)):
             writer(f"{token}-{task}-{number}", chunk)
         yield from ()
 
@@ -45,7 +45,8 @@ def write_with(
     arranged.mapInArrow(hand_over, "chunk_id string").write.format("noop").mode("append").save()
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows, ``size`` at a time; the last chunk may have fewer."""
     waiting = []
     for batch in batches:
         table = pa.Table.from_batches([*waiting, batch])
