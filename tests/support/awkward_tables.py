@@ -70,8 +70,9 @@ def write_awkward_tables(folder):
         documents,
         benchmark,
         vector_queries,
+        embeddings,
     ]
-    narrow = dict.fromkeys(["spam_label", "delivery", "pub_year", "partition_no"], pa.int32())
+    narrow = dict.fromkeys(["spam_label", "delivery", "pub_year", "partition_no", "label"], pa.int32())
     narrow["embedding"] = pa.list_(pa.float32())
     for build in builders:
         rows = list(build(random.Random(1)))
@@ -256,14 +257,19 @@ def benchmark(pick):
     ]
 
 
-def vector_queries(pick):
-    popular = [pick.gauss(0, 1) for _ in range(32)]
-    broken = [None, [], [0.0] * 32, popular[1:], [None, *popular[1:]], [NAN, *popular[1:]]]
+def vector_queries(pick, length=32):
+    popular = [pick.gauss(0, 1) for _ in range(length)]
+    broken = [None, [], [0.0] * length, popular[1:], [None, *popular[1:]], [NAN, *popular[1:]]]
     for query_id in _ids(pick, 80):
-        own = [pick.gauss(0, 1) for _ in range(32)]
+        own = [pick.gauss(0, 1) for _ in range(length)]
         yield {"query_id": query_id, "embedding": pick.choice([own, own, popular, pick.choice(broken)])}
 
 
+def embeddings(pick):
+    for row in vector_queries(pick, length=64):
+        yield {"vec_id": row["query_id"], "embedding": row["embedding"], "label": pick.choice([None, 1])}
+
+
 def retail_lines(pick):
     for line_id in _ids(pick, 123):
         yield {

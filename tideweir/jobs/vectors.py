@@ -15,6 +15,7 @@ from tideweir.functions.json_values import json_integer, json_list, json_number,
 from tideweir.functions.vectors import from_matrix, has_direction, to_matrix
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import with_json_body
+from tideweir.operators.neighbour_graph import COMPARISONS, graph_recall, neighbour_graph
 from tideweir.operators.neighbours import (
     cell_radii,
     fit_centres,
@@ -26,12 +27,15 @@ from tideweir.operators.neighbours import (
     with_nearest_cells,
 )
 from tideweir.operators.search import TOP_K, search_cells
-from tideweir.session import cached, cut_lineage
+from tideweir.session import cached, cut_lineage, scratch_folder
+from tideweir.sinks.catalog import BUCKETS, NamedTable
+from tideweir.sinks.cell_index import RECALL, CellIndex
 from tideweir.sinks.collection import VectorCollection
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
 from tideweir.sources.files import read_parquet, stream_files
-from tideweir.sources.schemas import TOPIC_MESSAGES, VECTOR_QUERIES
+from tideweir.sources.schemas import EMBEDDINGS, TOPIC_MESSAGES, VECTOR_QUERIES
 from tideweir.sources.topics import stream_topic
+from tideweir.streaming.progress import ProgressLog
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
 
 VECTOR_TOPIC = "book_vectors"
@@ -184,3 +188,72 @@ def measure_recall(spark: SparkSession, source: str, index: str, *, k: int = TOP
     queries = read_parquet(spark, source, VECTOR_QUERIES).toDF("id", "vector")
     valid = queries.where(has_direction("vector", centres.shape[1]))
     return recall_by_probes(read_table(spark, f"{index}/members"), valid, centres, k)
+
+
+def refresh_index(
+    spark: SparkSession,
+    source: str,
+    queries: str,
+    output: str,
+    *,
+    topic: str = VECTOR_TOPIC,
+    dimension: int = VECTOR_LENGTH,
+    k: int = TOP_K,
+    recall: float = RECALL,
+    probes: int | None = None,
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Bring the cell ``index`` up to date with a topic's new vectors, then answer a table of queries from it.
+
+    Each call is one more ``stage`` of ``hits``. A search reads ``probes`` cells or, without that, as few as reach
+    ``recall``. Invalid vectors are counted in ``progress``, and invalid queries are listed in ``refused_queries``.
+    """
+    index = CellIndex(spark, f"{output}/index", "id string, partition_no int, msg_offset bigint", _POSITION)
+    hits, refused = (AppendTable(spark, f"{output}/{name}") for name in ("hits", "refused_queries"))
+    progress = ProgressLog(spark, f"{output}/progress", options.milestone)
+    is_valid = F.col("id").isNotNull() & has_direction("vector", dimension)
+
+    documents = embedded_documents(stream_topic(spark, source, topic, options.files_per_batch))
+    documents = documents.select(F.col("doc_uuid").alias("id"), F.col("embeddings").alias("vector"), *_POSITION)
+    accepted = progress.counted(progress.counted(documents, "refused", ~is_valid).where(is_valid), "accepted")
+    run_stream(accepted, lambda batch: index.upsert(batch.rows, batch.token), f"{output}/checkpoint", options, progress)
+
+    stage = hits.notes().get("stage", 0) + 1
+    asked = read_parquet(spark, queries, VECTOR_QUERIES).toDF("id", "vector")
+    refused.append(asked.where(~is_valid).select(F.lit(stage).alias("stage"), "*"), f"stage{stage}")
+    found = index.search(asked.where(is_valid), k, recall, probes).withColumnRenamed("hit_id", "doc_uuid")
+    hits.append(found.select(F.lit(stage).alias("stage"), "*"), notes={"stage": stage})
+    counts = progress.this_run["refused"], refused.read_commit(f"stage{stage}").count()
+    log.info("stage %d refused %d vectors and %d queries", stage, *counts)
+    return hits.read()
+
+
+def link_neighbours(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    dimension: int,
+    k: int = TOP_K,
+    comparisons: int = COMPARISONS,
+    table: str = "neighbour_graph",
+    buckets: int = BUCKETS,
+    audited_vectors: int = 1_000,
+) -> DataFrame:
+    """Store the ``k`` most similar others of every usable vector in ``graph``, a catalog ``table`` bucketed by id.
+
+    No vector is compared in full with more than ``comparisons`` others. ``recall`` gains a row that holds the
+    neighbours of ``audited_vectors`` vectors against an exact search; 0 spares that search.
+    """
+    schema = "vec_id bigint, rank int, neighbour_id bigint, score double"
+    graph = NamedTable(spark, table, f"{output}/graph", "vec_id", schema, buckets)
+    vectors = read_parquet(spark, source, EMBEDDINGS).select("vec_id", "embedding").toDF("id", "vector")
+    vectors = vectors.where(F.col("id").isNotNull() & has_direction("vector", dimension))
+    with scratch_folder(spark, "neighbour-codes") as scratch:
+        graph.replace(neighbour_graph(vectors, scratch, k, comparisons).toDF(*graph.schema.names))
+    if audited_vectors:
+        reports = AppendTable(spark, f"{output}/recall")
+        links = graph.read().toDF("query_id", "rank", "hit_id", "score")
+        token = reports.append(graph_recall(vectors, links, dimension, k, audited_vectors))
+        log.info("against an exact search: %s", reports.read_commit(token).first().asDict())
+    return graph.read()

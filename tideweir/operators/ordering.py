@@ -106,3 +106,12 @@ def first_rows(rows: DataFrame, order: Names, count: int, key: Names = ()) -> Da
     # Up to that threshold Spark applies the limit before the shuffle too, which tames hot keys.
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def sample_by_hash(rows: DataFrame, key: str, limit: int, size: int | None = None) -> DataFrame:
+    """The ``limit`` of all ``size`` rows with the smallest hash of the unique ``key``, the same in every run.
+
+    A threshold first thins them to about twice that, or every task would send ``limit`` rows to one.
+    """
+    share = (2 * limit + 100) / max(rows.count() if size is None else size, 1)
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key), key).limit(limit)
