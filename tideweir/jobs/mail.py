@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideweir.functions.numbers import score_flag
+from tideweir.functions.times import in_utc, utc_date
 from tideweir.models.spam import (
     FOLDS,
     SpamModel,
     apply_predictions,
+    balanced_quality,
     cross_validate,
+    cross_validate_pipeline,
     flag_quality,
+    labelled,
     predict_spam,
     train_spam_model,
+    train_spam_pipeline,
+    unseen,
+    with_spam_score,
 )
 from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.messages import encode_messages
-from tideweir.sinks.tables import KeyedTable
+from tideweir.operators.shaping import merge_topics
+from tideweir.session import cached
+from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_csv, read_parquet, stream_files
 from tideweir.sources.schemas import EMAILS
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, run_stream
 
-_MAIL = f"{EMAILS}, spam_score double, spam_flag int, inferred_at_ms bigint"
+_MAIL = f"{EMAILS}, spam_score double, spam_flag int, inferred_at_ms bigint, date date"
+_REPORT = """
+    model string, folder string, trained_until timestamp, training_rows bigint, emails bigint, accuracy double,
+    precision double, recall double, in_service boolean
+"""
 
 log = logging.getLogger(__name__)
 
 
 def _mail(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/mail", "email_id", _MAIL)
+    return KeyedTable(spark, f"{output}/mail", ["date", "email_id"], _MAIL, divided_by="date")
 
 
 def _not_yet_stored(emails: DataFrame, mail: KeyedTable) -> DataFrame:
+    """An email that comes again has the same time, so only the dates of ``emails`` are looked at."""
+    emails = emails.withColumn("date", utc_date("received_at"))
     stored = mail.rows_for(emails)
     return (emails if stored is None else emails.join(stored, "email_id", "left_anti")).distinct()
 
@@ -48,8 +67,10 @@ def flag_spam(
 ) -> DataFrame:
     """Score each new email of a CSV stream, publish its flag to the topic ``predictions``, and store it in ``mail``.
 
-    Without a ``model`` the saved one is loaded; if there is none yet, it is first trained on ``source``.
+    Without a ``model``, the one that `retrain_spam_filter` has put into service is loaded, or else that of
+    `train_spam_filter`. If there is neither, the latter is first trained on ``source``.
     """
+    model = model or model_in_service(spark, output)
     if model is None:
         if not WordEvidenceModel.is_saved(spark, f"{output}/model"):
             train_spam_filter(spark, source, output)
@@ -65,7 +86,7 @@ def flag_spam(
 
     emails = stream_files(spark, source, EMAILS, options.files_per_batch, "csv", multiLine="true")
     run_stream(emails, flag, f"{output}/checkpoint", options)
-    return mail.read()
+    return mail.read().drop("date")
 
 
 def write_back_flags(spark: SparkSession, source: str, predictions: str, output: str) -> DataFrame:
@@ -77,7 +98,7 @@ def write_back_flags(spark: SparkSession, source: str, predictions: str, output:
     mail.upsert(_not_yet_stored(read_parquet(spark, source, EMAILS), mail))
     scores = read_parquet(spark, predictions, "email_id bigint, spam_score double")
     mail.upsert(apply_predictions(mail.read(), scores.withColumn("spam_flag", score_flag("spam_score")), "inner"))
-    return mail.read()
+    return mail.read().drop("date")
 
 
 def evaluate_spam_filter(spark: SparkSession, source: str, output: str, *, folds: int = FOLDS) -> DataFrame:
@@ -90,3 +111,49 @@ def evaluate_spam_filter(spark: SparkSession, source: str, output: str, *, folds
     if overall is not None:
         log.info("%d held-out emails: precision %s, recall %s", overall.emails, overall.precision, overall.recall)
     return held_out.read()
+
+
+def compare_spam_models(spark: SparkSession, source: str, *, folds: int = FOLDS) -> DataFrame:
+    """Measure the one-pass spam model and the logistic regression on the same held-out folds."""
+    with cached(labelled(read_parquet(spark, source, EMAILS))) as emails:
+        scored = {"word_evidence": cross_validate(emails, folds), "regression": cross_validate_pipeline(emails, folds)}
+    return balanced_quality(merge_topics(scored, "model"), ["model", "fold"])
+
+
+def retrain_spam_filter(
+    spark: SparkSession, source: str, output: str, *, serving_until: datetime, candidate_until: datetime
+) -> DataFrame:
+    """Train a serving model and a candidate on all labels before two times, and put the better into service.
+
+    Both are saved below ``models`` and, as loaded from there, score the later emails with a message that
+    neither has seen. ``report`` gains a row for each, and in the same write names the model that `flag_spam`
+    loads: the candidate only if it is strictly more accurate. Returns the scores, and the winner's flags.
+    """
+    emails, folder = read_parquet(spark, source, EMAILS), f"models/{uuid.uuid4().hex}"
+    cut_offs = {"serving": in_utc(serving_until), "candidate": in_utc(candidate_until)}
+    is_past = F.col("received_at") < max(cut_offs.values())
+    scored, described = unseen(emails.where(~is_past), emails.where(is_past)), {}
+    for name, until in cut_offs.items():
+        training, path = emails.where(F.col("received_at") < until), f"{output}/{folder}/{name}"
+        train_spam_pipeline(training).save(path)
+        scored = with_spam_score(scored, PipelineModel.load(path), f"{name}_score")
+        size = labelled(training).agg(F.count("*").alias("training_rows"))
+        described[name] = size.withColumns({"folder": F.lit(f"{folder}/{name}"), "trained_until": F.lit(until)})
+
+    scores = KeyedTable(spark, f"{output}/{folder}/held_out", "email_id")
+    scores.replace(scored.drop("message"))
+    flags = {name: scores.read().withColumn("spam_flag", score_flag(f"{name}_score")) for name in cut_offs}
+    with cached(balanced_quality(merge_topics(flags, "model"), "model")) as quality:
+        accuracy = dict(quality.select("model", "accuracy").collect())
+        winner = "candidate" if accuracy.get("candidate", 0) > accuracy.get("serving", 0) else "serving"
+        report = merge_topics(described, "model").join(quality, "model", "left")
+        report = report.withColumn("in_service", F.col("model") == winner)
+        AppendTable(spark, f"{output}/report", _REPORT).append(report, notes={"in_service": f"{folder}/{winner}"})
+    log.info("the %s model is in service; accuracies: %s", winner, accuracy)
+    return flags[winner].select(*scores.schema.names, F.lit(winner == "candidate").alias("promoted"), "spam_flag")
+
+
+def model_in_service(spark: SparkSession, output: str) -> PipelineModel | None:
+    """The winner of the latest `retrain_spam_filter`, if there has been one."""
+    folder = AppendTable(spark, f"{output}/report").notes().get("in_service")
+    return None if folder is None else PipelineModel.load(f"{output}/{folder}")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideweir.functions.columns import Names, as_names
 from tideweir.functions.numbers import score_flag
 from tideweir.functions.times import processing_time, to_epoch
+from tideweir.models.text_pipeline import fit_text_pipeline, with_probability
 from tideweir.models.word_evidence import WordEvidenceModel, count_words, probability, weigh
+from tideweir.operators.keyed import lookup
 from tideweir.operators.shaping import with_defaults
 
 SpamModel = Callable[[Column], Column]
@@ -30,9 +35,21 @@ def train_spam_model(emails: DataFrame) -> WordEvidenceModel:
     return WordEvidenceModel.fit(labelled(emails), "message", F.col("spam_label") == 1)
 
 
-def predict_spam(emails: DataFrame, model: SpamModel, clock: datetime | None = None) -> DataFrame:
+def train_spam_pipeline(emails: DataFrame) -> PipelineModel:
+    """A model that takes longer to train than `train_spam_model`, weighs words jointly, and scores in the JVM."""
+    return fit_text_pipeline(labelled(emails), "message", F.col("spam_label") == 1)
+
+
+def with_spam_score(emails: DataFrame, model: SpamModel | PipelineModel, into: str = "spam_score") -> DataFrame:
+    """Add a model's score for each ``message`` of a table or stream. A null message counts as empty."""
+    if isinstance(model, PipelineModel):
+        return with_probability(emails, "message", model, into)
+    return emails.withColumn(into, model(F.coalesce("message", F.lit(""))).cast("double"))
+
+
+def predict_spam(emails: DataFrame, model: SpamModel | PipelineModel, clock: datetime | None = None) -> DataFrame:
     """Each email's ``spam_score``, ``spam_flag`` and ``inferred_at_ms``, without its body."""
-    scored = emails.select("email_id", model(F.coalesce("message", F.lit(""))).cast("double").alias("spam_score"))
+    scored = with_spam_score(emails.select("email_id", "message"), model).drop("message")
     return scored.withColumns(
         {"spam_flag": score_flag("spam_score"), "inferred_at_ms": to_epoch(processing_time(clock), "ms")}
     )
@@ -51,13 +68,47 @@ def cross_validate(emails: DataFrame, folds: int = FOLDS) -> DataFrame:
     A message's hash picks its ``fold``, so copies of a body never test a model that saw that body.
     Counts add up, so one pass trains all models: each gets the total less its own fold.
     """
-    dealt = labelled(emails).withColumn("fold", F.pmod(F.xxhash64("message"), F.lit(folds)).cast("int"))
+    dealt = _in_folds(emails, folds)
     counts = count_words(dealt, "message", F.col("spam_label") == 1, "fold", folds)
     weights = np.array([weigh(others) for others in counts.sum(axis=0) - counts])
     scored = dealt.withColumn("spam_score", probability("message", weights, F.col("fold"))).drop("message")
     return scored.withColumn("spam_flag", score_flag("spam_score"))
 
 
+def cross_validate_pipeline(emails: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """`cross_validate` for `train_spam_pipeline`, on the same folds."""
+    dealt, parts = _in_folds(emails, folds), []
+    for fold in range(folds):
+        model = train_spam_pipeline(dealt.where(F.col("fold") != fold))
+        parts.append(with_spam_score(dealt.where(F.col("fold") == fold), model).drop("message"))
+    return reduce(DataFrame.unionByName, parts).withColumn("spam_flag", score_flag("spam_score"))
+
+
+def _in_folds(emails: DataFrame, folds: int) -> DataFrame:
+    return labelled(emails).withColumn("fold", F.pmod(F.xxhash64("message"), F.lit(folds)).cast("int"))
+
+
+def unseen(emails: DataFrame, training: DataFrame) -> DataFrame:
+    """The `labelled` emails whose message is that of no labelled email in ``training``."""
+    digest = F.sha2("message", 256).alias("digest")
+    seen = labelled(training).select(digest).distinct()
+    return lookup(labelled(emails).select("*", digest), seen, "digest", "left_anti").drop("digest")
+
+
+def balanced_quality(scored: DataFrame, by: Names) -> DataFrame:
+    """Per group: its ``emails``, the flags' ``accuracy`` as the mean over its classes, ``precision`` and ``recall``."""
+    is_spam, is_flagged = F.col("spam_label") == 1, F.col("spam_flag") == 1
+    spam, ham, caught, passed = map(F.count_if, (is_spam, ~is_spam, is_spam & is_flagged, ~is_spam & ~is_flagged))
+    # One division of whole numbers, so that equal accuracies compare as equal.
+    accuracy = F.coalesce(F.try_divide(caught * ham + passed * spam, 2 * spam * ham), (caught + passed) / F.count("*"))
+    return scored.groupBy(*as_names(by)).agg(
+        F.count("*").alias("emails"),
+        accuracy.alias("accuracy"),
+        F.try_divide(caught, F.count_if(is_flagged)).alias("precision"),
+        F.try_divide(caught, spam).alias("recall"),
+    )
+
+
 def flag_quality(scored: DataFrame) -> DataFrame:
     """The ``precision`` and ``recall`` of the flags per fold, and overall in the row with a null fold."""
     caught = F.sum(F.col("spam_flag") * F.col("spam_label"))

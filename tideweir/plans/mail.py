@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideweir.jobs import mail
@@ -9,12 +11,24 @@ from tideweir.operators.row_functions import Record, apply_column, apply_rows
 from tideweir.plans.catalog import load, path_of
 from tideweir.session import work_folder
 
+CUT_OFFS = {"serving_until": datetime(2024, 2, 27, tzinfo=UTC), "candidate_until": datetime(2024, 3, 8, tzinfo=UTC)}
+
 
 def spam_model_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Each labelled email, scored by a spam model that has not seen it."""
     return mail.evaluate_spam_filter(spark, path_of(tables, "emails"), work_folder(spark, "spam-evaluation"))
 
 
+def spam_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """The accuracy, precision and recall of both kinds of spam model on each of five held-out folds."""
+    return mail.compare_spam_models(spark, path_of(tables, "emails"))
+
+
+def spam_retrain_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest labelled emails as an older and a retrained model score them, and whether the latter takes over."""
+    return mail.retrain_spam_filter(spark, path_of(tables, "emails"), work_folder(spark, "retraining"), **CUT_OFFS)
+
+
 def _as_message(email: Record) -> Record:
     return {"message_id": str(email["email_id"]), "message_body": email["message"] or ""}
 
