@@ -83,6 +83,17 @@ def censorer(terms):
     return censor
 
 
+def term_usage(terms, chat):
+    """What each term masks, when they are applied to every text in turn."""
+    texts = [(row["chat_message"], row["room"]) for row in chat if row["chat_message"]]
+    for position, term in enumerate(terms):
+        pattern = re.compile(rf"\b{re.escape(term)}\b", re.IGNORECASE)
+        masked = [(*pattern.subn("*" * len(term), text), room) for text, room in texts]
+        texts, hits = [(text, room) for text, _, room in masked], [hit for hit in masked if hit[1]]
+        counts = {"matches": sum(hit[1] for hit in hits), "texts": len(hits), "rooms": len({hit[2] for hit in hits})}
+        yield {"position": position, "term": term, **counts}
+
+
 def hashed_words(text, dimension=384):
     """The word-count vector of a text; ``None`` if it has no words."""
     buckets = [zlib.crc32(word.encode()) % dimension for word in re.findall(r"[^\W_]+", (text or "").lower())]

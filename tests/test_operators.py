@@ -175,8 +175,8 @@ def test_typists_can_be_listed_at_any_pace(spark):
     assert sorted(column(typists, "at_time")) == [datetime(1970, 1, 1, 0, 0, 1, 500_000), datetime(1970, 1, 1, 0, 0, 3)]
 
 
-@pytest.mark.parametrize("max_inline_terms", [1_000, 3], ids=["inline", "joined"])
-def test_censoring_equals_applying_every_term_in_turn(spark, max_inline_terms):
+@pytest.mark.parametrize("max_chars", [1_000, 100], ids=["one broadcast", "several"])
+def test_censoring_equals_applying_every_term_in_turn(spark, max_chars):
     pick_from = random.Random(5)
 
     def scribble(alphabet, longest):
@@ -185,7 +185,7 @@ def test_censoring_equals_applying_every_term_in_turn(spark, max_inline_terms):
     terms = [scribble("aaBéßsk  .*$\\_", 3).strip() for _ in range(60)]
     texts = [None, "", *[scribble("aAbÉéßẞſK    .*$\\_\n𝐀🙂", 14) for _ in range(3_000)]]
     censor = Censor(
-        frame_of(spark, [{"position": place, "term": term} for place, term in enumerate(terms)]), max_inline_terms
+        frame_of(spark, [{"position": place, "term": term} for place, term in enumerate(terms)]), max_chars
     )
     expected = by_hand.censorer(filter(None, terms))
     # The shuffle keeps Spark from evaluating the rows before it has optimized the expressions.

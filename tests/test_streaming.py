@@ -17,7 +17,7 @@ from tests.support.awkward_tables import MS, START
 from tests.support.tables import assert_same_rows, column, grouped, pick, rows_of
 from tests.test_restarts import PERSISTENT, arrivals
 from tideweir.jobs import cameras, chat, consumers, machines, sensors
-from tideweir.operators.censoring import MAX_INLINE_TERMS, Censor
+from tideweir.operators.censoring import Censor
 from tideweir.operators.downsampling import downsample, with_event_time
 from tideweir.operators.keyed_functions import apply_per_key
 from tideweir.operators.messages import encode_messages
@@ -147,8 +147,8 @@ def test_a_repeated_step_is_retried_and_goes_on_until_it_is_stopped():
 
 def test_a_long_word_list_censors_a_stream_too(spark, tmp_path):
     send_chat(spark, f"{tmp_path}/inbox", (1, "messages", "ann", 0))
-    terms = [f"term{number}" for number in range(MAX_INLINE_TERMS)] + ["hello"]
-    censor = Censor(spark.createDataFrame(list(enumerate(terms)), "position long, term string"))
+    terms = [f"term{number}" for number in range(5_000)] + ["hello"]
+    censor = Censor(spark.createDataFrame(list(enumerate(terms)), "position long, term string"), 25_000)
     masked = censor.apply(stream_files(spark, f"{tmp_path}/inbox", CHAT_EVENTS), "chat_message", "masked")
     assert column(drain(masked, tmp_path), "masked") == ["*****"]
 
@@ -252,7 +252,8 @@ def test_a_writer_that_fails_half_way_ends_up_with_every_row_once(spark, awkward
 
 def test_the_milestone_is_reported_once_and_an_idle_run_changes_nothing(spark, awkward, tmp_path, caplog):
     def run():
-        return rows_of(consumers.track_progress(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", milestone=100))
+        options = RunOptions(milestone=100)
+        return rows_of(consumers.track_progress(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", options=options))
 
     with caplog.at_level(logging.INFO, "tideweir"):
         for _ in arrivals(awkward, "topic_messages", None, tmp_path / "inbox", parts=2):

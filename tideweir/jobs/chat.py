@@ -19,7 +19,7 @@ from tideweir.models.sentiment import (
     train_sentiment_model,
 )
 from tideweir.models.word_evidence import WordEvidenceModel
-from tideweir.operators.censoring import Censor
+from tideweir.operators.censoring import Censor, term_usage
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGE_KEY, MESSAGES, is_sent, room_view, verdicts
 from tideweir.operators.drafts import QUIET_PERIOD, describe_bursts, edit_runs, edits_and_sends
 from tideweir.operators.frames import FRAME_SPAN, encode_frames, unpack_frames
@@ -36,7 +36,7 @@ from tideweir.session import spread
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
 from tideweir.sinks.topics import TopicFolder
 from tideweir.sources.files import read_parquet, stream_files
-from tideweir.sources.schemas import CHAT_EVENTS, CHAT_SCORES
+from tideweir.sources.schemas import BANNED_TERMS, CHAT_EVENTS, CHAT_SCORES
 from tideweir.sources.word_lists import read_word_list
 from tideweir.streaming import stateful
 from tideweir.streaming.event_time import DEFAULT_LATENESS, DraftPublisher, FrameBuffer, SessionTracker
@@ -82,14 +82,19 @@ def censor_and_score(
     word_list: str,
     output: str,
     *,
-    model: SentimentModel = lexicon_model,
+    model: SentimentModel | None = None,
+    scores: str | None = None,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Write each sent message masked to ``censored``, and unmasked with its sentiment to ``scored``.
 
     The model sees the text as it was written. ``average_sentiment`` is the room's mean so far in
     arrival order. Returns the two copies side by side.
+
+    Without a ``model``, the one saved as ``model`` is used. The first run learns that from the table ``scores``
+    of past verdicts on messages in ``source``. Where there is none either, a small word list has to do.
     """
+    model = model or _saved_sentiment_model(spark, source, scores, f"{output}/model")
     censored = AppendTable(spark, f"{output}/censored")
     scored = AppendTable(spark, f"{output}/scored")
     censor = Censor(read_word_list(spark, word_list))
@@ -106,6 +111,29 @@ def censor_and_score(
     return censored.read().select("seq", *MESSAGE_KEY, "censored_message").join(sentiments, "seq")
 
 
+def _saved_sentiment_model(spark: SparkSession, source: str, scores: str | None, path: str) -> SentimentModel:
+    if WordEvidenceModel.is_saved(spark, path):
+        return from_probability(WordEvidenceModel.load(spark, path))
+    if scores is None:
+        return lexicon_model
+    learned = train_sentiment_model(read_parquet(spark, source, CHAT_EVENTS), read_parquet(spark, scores, CHAT_SCORES))
+    learned.save(spark, path)
+    return from_probability(learned)
+
+
+def try_blocklist(spark: SparkSession, source: str, terms: str, output: str) -> DataFrame:
+    """Mask the whole chat history into ``trial`` by a Parquet table of ``terms``, and ``report`` what each does.
+
+    The report has every entry's ``position`` and ``term``, its ``matches``, and in how many ``texts`` and ``rooms``.
+    """
+    listed = read_parquet(spark, terms, BANNED_TERMS)
+    trial, report = KeyedTable(spark, f"{output}/trial", "seq"), KeyedTable(spark, f"{output}/report", "position")
+    chat = spread(read_parquet(spark, source, CHAT_EVENTS))
+    trial.replace(Censor(listed).apply(chat, "chat_message", "censored_message", hits="hits"))
+    report.replace(term_usage(listed, trial.read(), "hits", "room").withColumnRenamed("groups", "rooms"))
+    return report.read()
+
+
 def build_room_view(spark: SparkSession, source: str, scores: str, word_list: str, output: str) -> DataFrame:
     """Rebuild the table ``view`` of what each room shows. `read_room` reads one room of it."""
     chat = read_parquet(spark, source, CHAT_EVENTS)
@@ -162,7 +190,7 @@ def match_sentiment(
     matcher = SentimentMatcher(spark, output)
     messages = _chat(spark, source, options).where(is_sent()).select("seq", *MESSAGE_KEY, "chat_message")
     run_stream(with_verdicts(messages, _verdicts(spark, scores, options)), matcher, f"{output}/checkpoint", options)
-    return matcher.messages.read().drop("date")
+    return matcher.messages.read().drop("hour")
 
 
 def keep_mood_panel(
@@ -181,8 +209,8 @@ def keep_mood_panel(
     panel = MoodPanel(spark, output, timeout)
     events = typing_events(_chat(spark, source, options)).select("seq", "topic", *MESSAGE_KEY)
     moods = draft_moods(stream_files(spark, scores, CHAT_SCORES, options.files_per_batch))
-    run_per_backlog(with_verdicts(events, moods), panel, f"{output}/checkpoint", options)
-    return panel.panel.read().drop("date")
+    run_stream(with_verdicts(events, moods), panel, f"{output}/checkpoint", options)
+    return panel.panel.read().drop("hour", "slot")
 
 
 def publish_frames(

@@ -3,109 +3,156 @@
 Terms apply one after another in list order, each to the text as the earlier ones left it. A match is
 literal, ignores case and lies between word boundaries; it becomes one ``*`` per character.
 
-Running every term over every text would cost hundreds of passes. But a match never splits a word,
-so a term can match only where its first word, its *anchor*, is a word of the text. Each text is
-split once, and only the few terms whose anchors it holds are applied.
+Running every term over every text would cost one pass per term. Instead, an automaton (Aho and Corasick,
+1975) finds all terms of a text in one pass, and only those are applied. Terms and texts enter it with their
+word boundaries marked, so it does not stop at the many terms that merely lie inside longer words.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import ahocorasick
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tideweir.functions.columns import ColumnOrName, as_column
-from tideweir.operators.keyed import lookup
+from tideweir.functions.columns import ColumnOrName, as_column, as_schema, once
+from tideweir.session import cut_lineage
 
-MAX_INLINE_TERMS = 5_000
-MAX_STREAM_TERMS = 1_000_000
+# An automaton takes up to about 60 bytes per character.
+MAX_BROADCAST_CHARS = 2_000_000
 
-# U+10000 is a letter anyway. Naming one character beyond 16 bits makes Java's look-behind step
-# back over whole code points rather than halves of surrogate pairs.
-_WORD_CHARACTERS = "\\p{L}\\p{N}_\U00010000"
-_WORD_CHARACTER = f"[{_WORD_CHARACTERS}]"
-# Dotted I, theta symbol, capital sharp s, and the ohm, kelvin and angstrom signs: second capitals of letters
-# whose upper case is another character.
-_SPARE_CAPITALS = "\u0130\u03f4\u1e9e\u2126\u212a\u212b"
-_THEIR_SMALL_LETTERS = "iθßωkå"
-_ALWAYS = ""
-_RULES_TYPE = "array<struct<position: bigint, pattern: string, mask: string>>"
+_CHARS_PER_TERM = 4
+_BOUNDARY, _MARK, _STAR = re.compile(r"\b"), "\x01", "*"
+_HITS = "array<struct<position: bigint, matches: bigint>>"
 
 
 class Censor:
-    """Masks the ``terms`` of a table with the columns ``position`` and ``term``.
+    """Masks the ``terms`` of a table with the columns ``position`` and ``term``, in tables and streams alike.
 
-    Up to ``max_inline_terms`` terms become constants of the plan, which then needs no shuffle. A longer
-    list is joined to the words of a table instead. A stream cannot be grouped for that join, so there
-    up to `MAX_STREAM_TERMS` become constants; the batches of ``foreachBatch`` are tables and have no bound.
+    The list is broadcast in consecutive parts of about ``max_broadcast_chars``, which apply one after another
+    like the terms within them, so no list is too long. A table is checkpointed between two parts, so that
+    executors hold one at a time; a stream holds all, unless it is masked batch by batch.
     """
 
-    def __init__(self, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        self._rules = _rules(terms)
-        head = self._rules.take(max_inline_terms + 1)
-        self._inline = _by_anchor(head) if len(head) <= max_inline_terms else None
-
-    def apply(self, rows: DataFrame, text: ColumnOrName, into: str) -> DataFrame:
-        """Add the masked ``text`` as the column ``into``. Null stays null."""
-        text = as_column(text)
-        if self._inline is None and not rows.isStreaming:
-            return self._apply_by_join(rows, text, into)
-        inline = self._inline_for_stream() if self._inline is None else self._inline
-        index = F.from_json(F.lit(json.dumps(inline)), f"map<string, {_RULES_TYPE}>")
-        # Anchors hold only word characters. As SQL text the set costs one call to Spark, not one per anchor.
-        anchors = ", ".join(f"'{anchor}'" for anchor in inline) or "NULL"
-        found = F.array_distinct(F.expr(f"filter(_words, word -> word IN ({anchors}))"))
-        rules = F.flatten(F.transform(found, lambda anchor: index[anchor]))
-        return rows.withColumn("_words", _anchors(text)).withColumn(into, _mask(text, rules)).drop("_words")
-
-    def _inline_for_stream(self) -> dict[str, list[dict]]:
-        rules = self._rules.take(MAX_STREAM_TERMS + 1)
-        if len(rules) > MAX_STREAM_TERMS:
-            raise ValueError(f"censor a stream with over {MAX_STREAM_TERMS} terms batch by batch, in foreachBatch")
-        return _by_anchor(rules)
-
-    def _apply_by_join(self, rows: DataFrame, text: Column, into: str) -> DataFrame:
-        rows = rows.withColumn("_digest", F.sha2(text, 256))
-        anchors = rows.select("_digest", F.explode(_anchors(text)).alias("anchor"))
-        needed = anchors.join(self._rules, "anchor").groupBy("_digest").agg(F.collect_set("rule").alias("_rules"))
-        masked = F.coalesce(_mask(text, F.col("_rules")), text)
-        return lookup(rows, needed, "_digest").withColumn(into, masked).drop("_digest", "_rules")
-
-
-def _anchors(text: Column) -> Column:
-    """The words of a text, folded at least as far as case-insensitive matching folds them.
-
-    The last entry stands for the terms that have no word and so are tried on every text.
-    """
-    # Translating looks up every character in a map, and has nothing to change in ASCII.
-    is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.upper(F.when(is_ascii, text).otherwise(F.translate(text, _SPARE_CAPITALS, _THEIR_SMALL_LETTERS)))
-    return F.array_append(F.regexp_extract_all(folded, F.lit(f"{_WORD_CHARACTER}+"), 0), _ALWAYS)
-
-
-def _rules(terms: DataFrame) -> DataFrame:
-    term = F.col("term")
-    left = F.when(term.rlike(rf"\A{_WORD_CHARACTER}"), "(?<!").otherwise("(?<=")
-    right = F.when(term.rlike(rf"{_WORD_CHARACTER}\z"), "(?!").otherwise("(?=")
-    escaped = F.regexp_replace(term, f"[^{_WORD_CHARACTERS}]", r"\\$0")
-    # Java does not know the capital of a lone sharp s.
-    literal = F.replace(escaped, F.lit("ß"), F.lit("[ßẞ]"))
-    pattern = F.format_string(f"(?iu)%s{_WORD_CHARACTER})%s%s{_WORD_CHARACTER})", left, literal, right)
-    rule = F.struct("position", pattern.alias("pattern"), F.repeat(F.lit("*"), F.length(term)).alias("mask"))
-    return terms.where(term != "").select(_anchors(term)[0].alias("anchor"), rule.alias("rule"))
-
-
-def _by_anchor(rules: list[Row]) -> dict[str, list[dict]]:
-    index = defaultdict(list)
-    for anchor, rule in rules:
-        index[anchor].append(rule.asDict())
-    return index
-
-
-def _mask(text: Column, rules: Column) -> Column:
-    def apply_rule(masked: Column, rule: Column) -> Column:
-        return F.regexp_replace(masked, rule["pattern"], rule["mask"])
-
-    return F.aggregate(F.sort_array(rules), text, apply_rule)
+    def __init__(self, terms: DataFrame, max_broadcast_chars: int = MAX_BROADCAST_CHARS):
+        in_order = terms.where(F.col("term") != "").select("position", "term").orderBy("position", "term")
+        parts = _parts(in_order.toLocalIterator(), max_broadcast_chars)
+        # A broadcast holds plain data, since executors need not be able to import this package.
+        self._parts = [terms.sparkSession.sparkContext.broadcast(tuple(_Matcher.of(part))) for part in parts]
+
+    def apply(self, rows: DataFrame, text: ColumnOrName, into: str, hits: str | None = None) -> DataFrame:
+        """Add the masked ``text`` as the column ``into``. Null stays null.
+
+        The column ``hits``, if named, lists the ``position`` of each term that has matched, and its ``matches``.
+        """
+        holder = f"_masked_{uuid.uuid4().hex}"
+        masked, found = F.make_valid_utf8(as_column(text)), F.array().cast(_HITS)
+        for number, part in enumerate(self._parts):
+            if number and not rows.isStreaming:
+                rows = cut_lineage(rows)
+            rows = rows.withColumn(holder, once(_mask(masked, found, part)))
+            masked, found = F.col(holder)["text"], F.col(holder)["hits"]
+        return rows.withColumns({into: masked} | ({hits: found} if hits else {})).drop(holder)
+
+
+def term_usage(terms: DataFrame, masked: DataFrame, hits: str, group: str) -> DataFrame:
+    """Every entry of ``terms`` with its ``matches`` in ``masked`` rows, and in how many ``texts`` and ``groups``."""
+    per_group = masked.select(group, F.inline(hits)).groupBy("position", group)
+    counts = per_group.agg(F.sum("matches").alias("matches"), F.count("*").alias("texts")).groupBy("position")
+    counts = counts.agg(*[F.sum(name).alias(name) for name in ("matches", "texts")], F.count("*").alias("groups"))
+    return terms.select("position", "term").join(counts, "position", "left").fillna(0, counts.columns[1:])
+
+
+def _parts(terms: Iterable[tuple[int, str]], most_chars: int) -> Iterator[list[tuple[int, str]]]:
+    part, chars = [], 0
+    for position, term in terms:
+        if part and chars + len(term) > most_chars:
+            yield part
+            part, chars = [], 0
+        part.append((position, term))
+        chars += len(term) + _CHARS_PER_TERM
+    if part:
+        yield part
+
+
+def _mask(text: Column, earlier_hits: Column, part: Broadcast) -> Column:
+    schema = as_schema(f"text string, hits {_HITS}")
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def mask(texts: pa.Array) -> pa.Array:
+        encoded, matcher = texts.dictionary_encode(), _Matcher(*part.value)
+        distinct = encoded.dictionary.to_pylist()
+        return pa.array(list(map(matcher.mask, distinct, _marked(distinct))), arrow_type).take(encoded.indices)
+
+    result = mask(text)
+    return F.struct(result["text"].alias("text"), F.concat(earlier_hits, result["hits"]).alias("hits"))
+
+
+class _Matcher(NamedTuple):
+    automaton: ahocorasick.Automaton
+    """From a marked term to its places in the two lists."""
+    positions: list[int]
+    folded_terms: list[str]
+    has_stars: bool
+    """Whether masking one term can make another appear."""
+
+    @classmethod
+    def of(cls, part: Sequence[tuple[int, str]]) -> _Matcher:
+        positions, terms = map(list, zip(*part, strict=True))
+        automaton, places = ahocorasick.Automaton(), {}
+        for place, term in enumerate(_marked(terms)):
+            places.setdefault(term, []).append(place)
+            automaton.add_word(term, places[term])
+        automaton.make_automaton()
+        return cls(automaton, positions, _folded(terms), any(_STAR in term for term in terms))
+
+    def mask(self, text: str, marked: str) -> tuple[str, list[tuple[int, int]]]:
+        """The masked text, and the position and the number of matches of each term that has any."""
+        due, hits = self._found_in(marked, 0), []
+        folded = due and (_folded([text])[0] if _MARK in text else marked.replace(_MARK, ""))
+        while due:
+            place = due.pop()
+            term = self.folded_terms[place]
+            if starts := list(_matches(text, folded, term)):
+                text, folded = _starred(text, starts, len(term)), _starred(folded, starts, len(term))
+                hits.append((self.positions[place], len(starts)))
+                if self.has_stars:
+                    due = self._found_in(_marked([text])[0], place + 1)
+        return text, hits
+
+    def _found_in(self, marked: str, first: int) -> list[int]:
+        """The places from ``first`` on of the terms in a marked text, the last one first."""
+        places = {place for _, places in self.automaton.iter(marked) for place in places if place >= first}
+        return sorted(places, reverse=True)
+
+
+def _folded(texts: Sequence[str]) -> list[str]:
+    """Without case, and as long as before: unlike Python, Arrow maps each character to exactly one."""
+    return pc.utf8_lower(pc.utf8_upper(pa.array(texts, pa.large_string()))).to_pylist()
+
+
+def _marked(texts: Sequence[str]) -> list[str]:
+    return _folded([_BOUNDARY.sub(_MARK, text) for text in texts])
+
+
+def _matches(text: str, folded: str, term: str) -> Iterator[int]:
+    start = folded.find(term)
+    while start >= 0:
+        is_match = _BOUNDARY.match(text, start) and _BOUNDARY.match(text, start + len(term))
+        if is_match:
+            yield start
+        start = folded.find(term, start + (len(term) if is_match else 1))
+
+
+def _starred(text: str, starts: list[int], length: int) -> str:
+    ends = [0, *[start + length for start in starts]]
+    return (_STAR * length).join(text[end:start] for end, start in zip(ends, [*starts, len(text)], strict=True))

@@ -13,7 +13,7 @@ from tideweir.operators.history import CHART_SPAN, select_history
 from tideweir.operators.ordering import in_time_order, running_mean
 from tideweir.operators.shaping import merge_topics
 from tideweir.plans.catalog import load, path_of
-from tideweir.session import work_folder
+from tideweir.session import spread, work_folder
 from tideweir.sources.topics import read_topic
 from tideweir.sources.word_lists import read_word_list
 
@@ -34,15 +34,15 @@ def word_list_load(spark: SparkSession, tables: str) -> DataFrame:
 def chat_censor(spark: SparkSession, tables: str) -> DataFrame:
     """Every chat text, drafts included, with the banned terms masked."""
     censor = Censor(word_list_load(spark, tables))
-    masked = censor.apply(load(spark, tables, _EVENTS), "chat_message", "censored_message")
+    masked = censor.apply(spread(load(spark, tables, _EVENTS)), "chat_message", "censored_message")
     changed = ~F.col("censored_message").eqNullSafe(F.col("chat_message"))
     return masked.select("seq", "censored_message", changed.alias("changed"))
 
 
 def chat_sentiment_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Each sent message of the chat as a stream: censored, scored, and with its room's mean so far."""
-    output = work_folder(spark, "sentiment")
-    return chat.censor_and_score(spark, path_of(tables, _EVENTS), path_of(tables, _WORD_LIST), output)
+    """Each sent message of the chat as a stream: censored, scored by a learned model, and with its room's mean."""
+    source, word_list, scores = (path_of(tables, name) for name in (_EVENTS, _WORD_LIST, _SCORES))
+    return chat.censor_and_score(spark, source, word_list, work_folder(spark, "sentiment"), scores=scores)
 
 
 def chat_room_view_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,6 +29,7 @@ CHAT_SCORES = """
 """
 
 WORD_LIST = "line_no bigint, line_bytes binary"
+BANNED_TERMS = "position bigint, term string"
 
 EMAILS = "email_id bigint, received_at timestamp, message string, spam_label int"
 
