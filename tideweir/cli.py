@@ -32,11 +32,14 @@ from tideweir.jobs import (
 )
 from tideweir.plans.catalog import all_queries
 from tideweir.session import build_session
-from tideweir.sinks.tables import list_superseded, read_table
+from tideweir.sinks.catalog import run_sql
+from tideweir.sinks.tables import list_folders, list_superseded, read_table
+from tideweir.streaming.managed_state import saved_state
 from tideweir.streaming.runner import RunOptions
 
 JOBS = (
     machines.poll_measurement,
+    machines.follow_measurement,
     machines.poll_and_downsample,
     machines.downsample_topic,
     machines.downsample_to_points,
@@ -46,18 +49,25 @@ JOBS = (
     machines.store_points,
     machines.store_rollup_tiers,
     tracks.total_distances,
+    tracks.keep_distance_table,
     tracks.replay_distances,
     tracks.running_distances,
     tracks.buffer_points,
     sensors.pressure_episodes,
     sensors.export_samples,
+    sensors.export_chunks,
+    sensors.forward_spikes,
     alerts.queue_cpu_alerts,
     alerts.queue_post_alerts,
     alerts.send_alerts,
     cameras.watch_traffic,
     cameras.keep_fleet_totals,
     cameras.apply_per_camera,
+    cameras.keep_camera_state,
+    cameras.export_peak_state,
+    cameras.saved_peaks,
     chat.censor_and_score,
+    chat.try_blocklist,
     chat.build_room_view,
     chat.read_room,
     chat.route_chat,
@@ -73,6 +83,8 @@ JOBS = (
     chat.learn_and_score_drafts,
     mail.train_spam_filter,
     mail.evaluate_spam_filter,
+    mail.compare_spam_models,
+    mail.retrain_spam_filter,
     mail.flag_spam,
     mail.write_back_flags,
     books.publish_catalogue,
@@ -85,6 +97,8 @@ JOBS = (
     vectors.build_cell_index,
     vectors.answer_queries,
     vectors.measure_recall,
+    vectors.refresh_index,
+    vectors.link_neighbours,
     retail.revenue_per_chunk,
     retail.ingest_exports,
     retail.keep_revenue_totals,
@@ -96,7 +110,10 @@ JOBS = (
     consumers.track_progress,
     consumers.forward_to_kafka,
     read_table,
+    run_sql,
+    list_folders,
     list_superseded,
+    saved_state,
 )
 
 
