@@ -1,12 +1,16 @@
 """Main text extraction on pages of several styles, all made up for the tests."""
 
+import math
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id
-from tideweir.llm.html_text import extract_main_text, main_text
+from tideweir.llm.html_text import extract_main_text, main_text, path_scores
+from tideweir.llm.tag_paths import parse_page
 
 FIRST = "The weir was rebuilt in spring, after the floods had carried off its gates, its ladder and half of its crest."
 SECOND = "Anglers welcomed the work; millers, who had paid for it, said less. Both expect the eels back by autumn."
@@ -38,6 +42,18 @@ PAGES = {
         <div class="d">{BODY.partition("</h1>")[2]}{MENU}</div></div><div class="e">Imprint.</div>""",
     "lines in a div": f"""<div class="a">Hello.</div><div class="b">{"<br><br>".join(ARTICLE.splitlines())}</div>""",
     "bare": BODY,
+    "ids that only sound like furniture": f"""<article><h1>A new weir</h1><p>{FIRST}</p>
+        <section id="related-work"><h2 id="social-impact">Reactions</h2><p>{SECOND}</p></section>
+        <section id="market-share"><ul><li>Gates<li>Ladder</ul></section></article><aside>{SECOND}</aside>""",
+    "a doubtful class and longer comments": f"""<article class="post tag-cookies">{BODY}</article>
+        <div id="comments">{REMARKS * 20}</div>""",
+    "a lesser title in a doubtful wrapper": f"""<header><h1>The River Post</h1></header>
+        <div class="has-sidebar">{BODY.replace("h1", "h2")}</div><div class="sidebar">Hi, there.</div>""",
+    "comments as articles": f"""<div>{BODY}</div>{f"<article><p>{FIRST} {SECOND}</p></article>" * 6}""",
+    "unnamed comments and adverts in the article": f"""<article>{BODY}<div>Buy nets, rods, boots.</div>
+        <div>{REMARKS * 5}</div></article>""",
+    "only the site has a title": f"""<header><h1>The River Post</h1></header>
+        <div>{"".join(f"<p>{line}" for line in ARTICLE.splitlines())}</div><div class="b">Imprint.</div>""",
 }
 
 
@@ -56,6 +72,28 @@ def test_linked_paragraphs_items_and_cells_stay_but_paths_of_links_go(wrapper):
     assert main_text(html) == f"{ARTICLE}\nThe council's full report.\nSluice\nPlans\nMillers\npaid for it"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_linked_sources_and_wrapped_tables_and_code_stay(wrapper):
+    extras = """<div class="scroll"><table><tr><td>Eels<td>40</table></div><div><div><pre>make weir</pre></div></div>
+        <h2>Sources</h2><ul><li><a href='/1'>The minutes</a><li><a href='/2'>The survey</a></ul>"""
+    html = f"{MENU}<{wrapper}>{BODY}{extras}</{wrapper}>"
+    assert main_text(html) == f"{ARTICLE}\nEels\n40\nmake weir\nSources\nThe minutes\nThe survey"
+
+
+def test_only_the_threshold_removes_text_and_ratios_outvote_a_name():
+    everything = main_text(PAGES["semantic"], threshold=0)
+    assert all(text in everything for text in ("Site", "Home", "Filed under rivers.", FIRST * 5, "Sign up, today."))
+    assert main_text(f"<div class='widget'>{f'<p>{FIRST}' * 60}</div><div>Imprint</div>") == "\n".join([FIRST] * 60)
+
+
+def test_scores_are_the_plainly_computed_ratios_of_their_paths():
+    paths, blocks = parse_page(f"<div class='a'><p>{FIRST}<p>{SECOND}</div>{REMARKS}<div class='b'>Hi</div>")
+    scores = [path_scores(paths)[number] for number, _ in blocks]
+    article = math.sqrt(len(FIRST + SECOND) * (len(re.findall("[.,;]", FIRST + SECOND)) + 1))
+    remarks = math.sqrt(4 * len(blocks[2][1]) * (4 * 2 + 1) / 4)
+    assert scores == pytest.approx([article] * 2 + [remarks] * 4 + [article * 0.3 * 0.4])
+
+
 def test_references_white_space_and_inline_markup():
     html = "<p>  Fish &amp;\n chips&nbsp;&#8364;3, <b>un<i>be</b>liev</i>able &lt;b&gt; <a href='/'>here</a>.<br>Next"
     assert main_text(html) == "Fish & chips €3, unbelievable <b> here.\nNext"

@@ -4,6 +4,9 @@ After Wu, Li, Hu and Wu, "Web news extraction via path ratios" (2013). The parag
 on the same root-to-leaf path of tags, and that path carries much text and punctuation in few containers.
 So both are added up per path, smoothed over neighbouring paths, which rescues headings and lists, fused
 into one score, and compared with the page's best. Pages are independent, so nothing is shuffled.
+
+Tags, names, links and the place of the headline remove nothing by themselves. They only weigh a path's ratios,
+and how much of a neighbour's ratios reaches it.
 """
 
 from __future__ import annotations
@@ -16,11 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.batches import whole_text, with_computed
-from tideweir.llm.tag_paths import CELLS, PROSE_TAGS, TagPath, parse_page
+from tideweir.llm.page_roles import CELLS, DOUBTFUL, FURNITURE, HEADER, PROSE, PROSE_TAGS, WRAPPER
+from tideweir.llm.tag_paths import TagPath, lineage, parse_page
 
-# How much of a score passes between a path and its parent, and what text away from the article counts.
-_OUT_OF_WRAPPER, _INTO_WRAPPER, _OUT_OF_REGION = 0.6, 0.4, 0.3
-_OUTSIDE_ARTICLE = 0.25
+# By the role of an element: how much its own text counts, and how much of a score passes into it.
+_OWN = {PROSE: 1.0, WRAPPER: 1.0, HEADER: 0.1, DOUBTFUL: 0.25, FURNITURE: 0.01}
+_INTO = {PROSE: 1.0, WRAPPER: 0.4, HEADER: 0.4, DOUBTFUL: 0.2, FURNITURE: 0.01}
+_OUT_OF_WRAPPER, _OUT_OF_FRAME = 0.6, 0.3
+# How much text counts for each wrapper that parts it from the headline, at the least, and outside its frame.
+_PER_WRAPPER, _FARTHEST, _OUTSIDE_FRAME = 0.4, 0.1, 0.25
+# A page's best score is taken to be at least this, so that a page of nothing but brief furniture gives no text.
+_LEAST_BEST = 1.8
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.5) -> DataFrame:
@@ -42,12 +51,22 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
 def main_text(html: str, threshold: float = 0.5) -> str:
     """`extract_main_text` for one page."""
     paths, blocks = parse_page(html)
-    weights = _weights(paths)
-    text = _smooth(paths, [weight * _ratio(path.characters, path) for path, weight in zip(paths, weights)])
-    marks = _smooth(paths, [weight * _ratio(path.punctuation + 1, path) for path, weight in zip(paths, weights)])
-    scores = [math.sqrt(first * second) if weight else 0.0 for first, second, weight in zip(text, marks, weights)]
-    least = threshold * max(scores)
-    return "\n".join(block for number, block in blocks if weights[number] and scores[number] >= least)
+    scores = path_scores(paths)
+    least = threshold * max(_LEAST_BEST, *scores)
+    return "\n".join(block for number, block in blocks if scores[number] >= least)
+
+
+def path_scores(paths: Sequence[TagPath]) -> list[float]:
+    """For each path, the geometric mean of its weighted and smoothed ratios of text and of punctuation."""
+    below = [path.characters for path in paths]
+    for number in range(len(paths) - 1, 0, -1):
+        below[paths[number].parent] += below[number]
+    around = _around_headline(paths, below)
+    weights = _weights(paths, below, around)
+    text = [weight * _ratio(path.characters, path) for path, weight in zip(paths, weights)]
+    marks = [weight * _ratio(path.punctuation + 1, path) for path, weight in zip(paths, weights)]
+    passing = _passing(paths, around, best=max(range(len(paths)), key=lambda number: text[number] * marks[number]))
+    return [math.sqrt(a * b) for a, b in zip(_smooth(paths, text, passing), _smooth(paths, marks, passing))]
 
 
 def _ratio(total: int, path: TagPath) -> float:
@@ -55,53 +74,77 @@ def _ratio(total: int, path: TagPath) -> float:
 
     An article fills one container, whereas comments and teasers spread as much text over many.
     """
-    return total / math.sqrt(len(path.containers) or 1)
+    return path.containers and total / math.sqrt(path.containers)
 
 
-def _weights(paths: Sequence[TagPath]) -> list[float]:
-    """How much each path's own text counts: nothing in page furniture, and little away from the article.
+def _around_headline(paths: Sequence[TagPath], below: Sequence[int]) -> list[int]:
+    """The path of the headline and all before it, innermost first; none if it only names the site.
 
-    The article is expected in an ``article`` element or, failing that, in the closest wrapper of the
-    headline that has a good deal more text than the headline itself.
+    It does so in furniture with the lesser part of the page's text, and in a header of the page's body.
     """
-    below = [path.characters for path in paths]
+    around = [number for number, path in enumerate(paths) if path.has_headline][::-1]
+    for number in around:
+        path = paths[number]
+        is_page_header = path.role == HEADER and paths[path.parent].tag in ("", "body")
+        if (path.role == FURNITURE or is_page_header) and path.tag != "article" and 2 * below[number] <= below[0]:
+            return []
+    return around
+
+
+def _frame(paths: Sequence[TagPath], number: int) -> int:
+    """The element whose text goes on around a path: the closest ``article`` or, without one, the closest wrapper."""
+    wrappers = [step for step in lineage(paths, number) if paths[step].tag not in PROSE_TAGS | {"section"}]
+    return next((step for step in wrappers if paths[step].tag == "article"), (wrappers or [0])[0])
+
+
+def _weights(paths: Sequence[TagPath], below: Sequence[int], around: Sequence[int]) -> list[float]:
+    """How much each path's own text counts: little in furniture, and less the farther from the headline.
+
+    The headline's frame is an ``article``, or the closest wrapper with a good deal more text than the headline.
+    """
+    roomy = [number for number in around if below[number] >= 3 * below[around[0]] or paths[number].tag == "article"]
+    roomy = [number for number in roomy if paths[number].role != HEADER]
+    frame, holds_headline = _frame(paths, (roomy or [0])[0]), set(around)
+    own, nearness, in_frame = [1.0], [1.0], [frame == 0]
+    for number, path in enumerate(paths[1:], 1):
+        is_aside = number not in holds_headline
+        parts = bool(around) and is_aside and path.role != PROSE
+        own.append(own[path.parent] * (_OWN[path.role] if is_aside else 1))
+        nearness.append(max(nearness[path.parent] * (_PER_WRAPPER if parts else 1), _FARTHEST))
+        in_frame.append(in_frame[path.parent] or number == frame)
+    return [weight * near * (1 if inside else _OUTSIDE_FRAME) for weight, near, inside in zip(own, nearness, in_frame)]
+
+
+def _passing(paths: Sequence[TagPath], around: Sequence[int], best: int) -> list[tuple[float, float]]:
+    """The shares of a score that pass out of the last element of each path, and into it.
+
+    Nothing fades between the ``best`` path and the headline, nor in a wrapper of only a table, a list or the like.
+    """
+    holds_headline, above_best = set(around), list(lineage(paths, best))
+    frame = _frame(paths, next((number for number in above_best if number in holds_headline), 0) if around else best)
+    between = {number for number in (*around, *above_best) if number > frame}
+    has_paragraphs = [bool(path.containers) and (path.tag == "p" or path.tag not in PROSE_TAGS) for path in paths]
     for number in range(len(paths) - 1, 0, -1):
-        below[paths[number].parent] += below[number]
-    counts = [True] * len(paths)
-    for number, path in enumerate(paths):
-        # Whatever its name, an element with the headline and most of the text frames the article.
-        is_frame = path.has_headline and 2 * below[number] > below[0]
-        counts[number] = counts[path.parent] and (is_frame or not path.is_furniture)
+        if paths[paths[number].parent].tag not in PROSE_TAGS:
+            has_paragraphs[paths[number].parent] |= has_paragraphs[number]
 
-    is_near = [path.in_article for path in paths]
-    if not any(count and path.in_article and path.characters for path, count in zip(paths, counts)):
-        around = [number for number, path in enumerate(paths) if path.has_headline]
-        roomy = [number for number in around if counts[around[-1]] and below[number] >= 3 * below[around[-1]]]
-        for number, path in enumerate(paths):
-            is_near[number] = number == (roomy or [0])[-1] or is_near[path.parent]
-    return [count * (1.0 if near else _OUTSIDE_ARTICLE) for count, near in zip(counts, is_near)]
+    passing = []
+    for number, path in enumerate(paths):
+        is_open = number in between or path.role == PROSE or (path.role == WRAPPER and not has_paragraphs[number])
+        out, into = (1.0, 1.0) if is_open else (_OUT_OF_WRAPPER, _INTO[path.role])
+        ends_text = number == frame or (path.tag in CELLS and number not in between)
+        passing.append((_OUT_OF_FRAME if ends_text else out, into * min(1.0, 2.5 * (1 - path.link_share))))
+    return passing
 
 
-def _smooth(paths: Sequence[TagPath], values: list[float]) -> list[float]:
+def _smooth(paths: Sequence[TagPath], values: list[float], passing: Sequence[tuple[float, float]]) -> list[float]:
     """Raise each value to what reaches it from any other path, fading with every wrapper on the way.
 
     Parents precede their children, so one pass up the tree of paths and one pass down cover all pairs.
     """
     for number in range(len(paths) - 1, 0, -1):
-        path = paths[number]
-        values[path.parent] = max(values[path.parent], values[number] * _fading(path, paths[path.parent])[0])
+        parent = paths[number].parent
+        values[parent] = max(values[parent], values[number] * passing[number][0])
     for number, path in enumerate(paths):
-        values[number] = max(values[number], values[path.parent] * _fading(path, paths[path.parent])[1])
+        values[number] = max(values[number], values[path.parent] * passing[number][1])
     return values
-
-
-def _fading(path: TagPath, parent: TagPath) -> tuple[float, float]:
-    """The shares of a score that pass out of the last element of a path, and into it."""
-    if path.tag == "article":
-        return _OUT_OF_REGION, _INTO_WRAPPER
-    if parent.in_article or path.tag in PROSE_TAGS:
-        return 1.0, 1.0
-    if path.tag in CELLS:
-        return _OUT_OF_REGION, 1.0
-    # The wrapper of the headline either is the article, and so ends it, or only sets its title apart.
-    return (_OUT_OF_REGION, 1.0) if path.has_headline else (_OUT_OF_WRAPPER, _INTO_WRAPPER)

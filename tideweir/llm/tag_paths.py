@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
-# HTML elements by their part in a page. Inline elements are not listed, and are no steps of a path.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = _HEADINGS | frozenset(
-    "p hgroup pre blockquote ul ol li dl dt dd figure figcaption details summary "
-    "table caption thead tbody tfoot tr".split()
-)
-CELLS = frozenset({"td", "th"})
+from tideweir.llm.page_roles import BLOCKS, CELLS, FURNITURE, HEADER, HEADINGS, PROSE_TAGS, WRAPPER, role_of
+
+# HTML elements that hold lists, that hold no visible text, and that have no end tag.
 _LISTS = frozenset({"ul", "ol"})
-_FURNITURE_TAGS = frozenset("nav menu aside footer address form fieldset dialog".split())
-_WRAPPERS = frozenset("html body main article section header div center".split())
-_BLOCKS = PROSE_TAGS | CELLS | _FURNITURE_TAGS | _WRAPPERS
 _UNSEEN = frozenset(
     "title script style noscript template iframe object svg canvas audio video button select textarea label".split()
 )
@@ -27,15 +22,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # The elements, besides a paragraph, whose end tag a start tag implies.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
 
-# Words by which classes, ids and roles commonly name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 _MOSTLY_LINKS = 0.8
@@ -47,14 +33,14 @@ class TagPath:
 
     parent: int
     tag: str
-    is_furniture: bool = False
-    """Whether the tag or the names of the last step announce a menu, an advert or the like."""
-    in_article: bool = False
+    role: str = WRAPPER
     has_headline: bool = False
     characters: int = 0
     """All characters but the letters and digits of links."""
     punctuation: int = 0
-    containers: set[int] = field(default_factory=set)
+    containers: int = 0
+    link_share: float = 0.0
+    """How many of the letters belong to links. Cells are judged by their rows, and headings not at all."""
 
 
 class _Node(NamedTuple):
@@ -69,10 +55,6 @@ class _Block(NamedTuple):
     text: str
     linked: int
 
-    @property
-    def unlinked(self) -> int:
-        return len(self.text) - self.linked
-
 
 class _Open(NamedTuple):
     """An open element, and what holds for the text inside it."""
@@ -84,62 +66,89 @@ class _Open(NamedTuple):
 
 
 def parse_page(html: str) -> tuple[list[TagPath], list[tuple[int, str]]]:
-    """The paths of a page, parents first, and its blocks in order, each with the number of its path.
+    """The paths of a page, parents first, and all its visible blocks in order, each with the number of its path.
 
-    Hidden blocks are left out, and so are paths that hold little more than links, unless they end in a heading.
-    A linked block among plain ones on its path stays, and all cells below a path of rows are judged together.
-
-    Wrappers are different steps if their names differ, or if only one holds the headline, the longest ``h1``.
-    Outside an ``article``, a list of little more than links is a menu, and a different step from other lists.
+    Inline elements are no steps of a path. Wrappers are different steps if their names differ, or if only one
+    holds the headline. So is a list of little more than links from other lists.
     """
     page = _Page()
     page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.close()
     page.end_block()
 
-    titles = [block for block in page.blocks if page.nodes[block.node].tag == "h1"]
-    above_headline, node = set(), max(titles, key=lambda block: block.unlinked).node if titles else 0
-    while node:
-        above_headline.add(node)
-        node = page.nodes[node].parent
-
-    parents = [(page.nodes[block.node].parent, block) for block in page.blocks]
-    menus = _mostly_links([(parent, block) for parent, block in parents if page.nodes[parent].tag in _LISTS])
+    nodes, contents = page.nodes, _grouped(page.blocks, lambda block: page.nodes[block.node].container)
+    roles = [role_of(node.tag, node.names, _title(nodes, contents.get(number))) for number, node in enumerate(nodes)]
+    above_headline = set(lineage(nodes, _headline(nodes, roles, contents)))
+    items = _grouped(page.blocks, lambda block: nodes[block.node].parent)
+    link_lists = {node for node in items if nodes[node].tag in _LISTS and _link_share(items[node]) >= _MOSTLY_LINKS}
+    # Links that a heading or a colon announces, or that an article lists itself, are its sources and no menu.
+    announced = {nodes[block.node].parent for before, block in pairwise(page.blocks) if _announces(nodes, before)}
+    sources = {node for node in link_lists if node in announced or nodes[nodes[node].container].tag == "article"}
 
     paths, path_of, numbers = [TagPath(0, "")], [0], {}
-    for node, (parent, tag, names, _) in enumerate(page.nodes[1:], 1):
-        before, has_headline = path_of[parent], node in above_headline
-        in_article = paths[before].in_article or tag == "article"
-        step = (before, tag, _is_furniture(tag, names, in_article), in_article, has_headline)
-        is_menu = node in menus and not in_article
-        path_of.append(numbers.setdefault((*step, is_menu, "" if tag in PROSE_TAGS else names), len(paths)))
+    for node, (parent, tag, names, _) in enumerate(nodes[1:], 1):
+        step = (path_of[parent], tag, roles[node], node in above_headline)
+        kind = (node in link_lists, node in sources) if tag in PROSE_TAGS or tag == "section" else names
+        path_of.append(numbers.setdefault((*step, kind), len(paths)))
         if path_of[-1] == len(paths):
             paths.append(TagPath(*step))
-    blocks = _without_link_paths(paths, [(path_of[block.node], block) for block in page.blocks])
-    for number, block in blocks:
-        path = paths[number]
-        path.characters += block.unlinked
-        path.punctuation += sum(map(block.text.count, _PUNCTUATION))
-        path.containers.add(page.nodes[block.node].container)
-    return paths, [(number, block.text) for number, block in blocks]
+    for number, blocks in _grouped(page.blocks, lambda block: path_of[block.node]).items():
+        path, parents = paths[number], {nodes[block.node].parent for block in blocks}
+        path.characters = sum(len(block.text) - block.linked for block in blocks)
+        path.punctuation = sum(block.text.count(mark) for block in blocks for mark in _PUNCTUATION)
+        path.containers = len({nodes[block.node].container for block in blocks})
+        if path.tag not in HEADINGS and parents.isdisjoint(sources):
+            judged = [cell for row in parents for cell in items[row]] if path.tag in CELLS else blocks
+            path.link_share = _link_share(judged)
+    return paths, [(path_of[block.node], block.text) for block in page.blocks]
+
+
+def lineage(tree: Sequence[TagPath | _Node], number: int) -> Iterator[int]:
+    """A member of a tree and its ancestors, without the root."""
+    while number:
+        yield number
+        number = tree[number].parent
+
+
+def _grouped(blocks: Sequence[_Block], key: Callable[[_Block], int]) -> dict[int, list[_Block]]:
+    groups = {}
+    for block in blocks:
+        groups.setdefault(key(block), []).append(block)
+    return groups
+
+
+def _title(nodes: Sequence[_Node], blocks: Sequence[_Block] | None) -> str:
+    """The heading that opens the blocks of a container, if they are more than headings."""
+    is_titled = blocks and nodes[blocks[0].node].tag in HEADINGS and nodes[blocks[-1].node].tag not in HEADINGS
+    return blocks[0].text if is_titled else ""
+
+
+def _headline(nodes: Sequence[_Node], roles: Sequence[str], contents: Mapping[int, Sequence[_Block]]) -> int:
+    """The node of the article's title, or the root.
+
+    That is the longest ``h1``, unless it lies in the page's own header or furniture and so may name the site.
+    Then a lesser heading comes first: the one that opens the container with the most text.
+    """
+    in_article, in_frame = [False], [False]
+    for node, role in zip(nodes[1:], roles[1:], strict=True):
+        in_article.append(in_article[node.parent] or node.tag in ("article", "main"))
+        in_frame.append(in_frame[node.parent] or role == FURNITURE or (role == HEADER and not in_article[-1]))
+    ranked = [(0, 0, 0)]
+    for blocks in contents.values():
+        tops = [block for block in blocks if nodes[block.node].tag == "h1"]
+        ranked += [(1 if in_frame[block.node] else 3, len(block.text) - block.linked, block.node) for block in tops]
+        if _title(nodes, blocks) and not in_frame[blocks[0].node]:
+            ranked.append((2, sum(len(block.text) for block in blocks), blocks[0].node))
+    return max(ranked)[2]
 
 
-def _without_link_paths(paths: Sequence[TagPath], blocks: Sequence[tuple[int, _Block]]) -> list[tuple[int, _Block]]:
-    judged_as = [path.parent if path.tag in CELLS else number for number, path in enumerate(paths)]
-    links = _mostly_links([(judged_as[number], block) for number, block in blocks])
-    stays = [group not in links or path.tag in _HEADINGS for group, path in zip(judged_as, paths)]
-    return [(number, block) for number, block in blocks if stays[number]]
+def _announces(nodes: Sequence[_Node], block: _Block) -> bool:
+    return nodes[block.node].tag in HEADINGS - {"h1"} or block.text.endswith(":")
 
 
-def _mostly_links(blocks: Sequence[tuple[int, _Block]]) -> set[int]:
-    """Of blocks with the number of their group, the groups whose letters nearly all belong to links."""
-    with_links = {group for group, block in blocks if block.linked}
-    linked, letters = Counter(), Counter()
-    for group, block in blocks:
-        if group in with_links:
-            linked[group] += block.linked
-            letters[group] += _letters(block.text)
-    return {group for group in with_links if linked[group] >= _MOSTLY_LINKS * letters[group]}
+def _link_share(blocks: Sequence[_Block]) -> float:
+    linked = sum(block.linked for block in blocks)
+    return linked and linked / sum(_letters(block.text) for block in blocks)
 
 
 class _Page(HTMLParser):
@@ -158,15 +167,14 @@ class _Page(HTMLParser):
                 self.end_block()
             return
         attributes = {name: value or "" for name, value in attrs}
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             self._end_implied(tag)
         _, node, is_unseen, is_link = self._open[-1]
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             if not is_unseen:
                 self.end_block()
-            names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
             container = self.nodes[node].container if tag in PROSE_TAGS and tag != "li" else len(self.nodes)
-            self.nodes.append(_Node(node, tag, names, container))
+            self.nodes.append(_Node(node, tag, _names(tag, attributes), container))
             node = len(self.nodes) - 1
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         self._open.append(_Open(tag, node, is_unseen, is_link or (tag == "a" and "href" in attributes)))
@@ -176,8 +184,8 @@ class _Page(HTMLParser):
         """Close up to the matching element. An inline end tag that would cut through a block is ignored."""
         while self._open_tags[tag]:
             element = self._open[-1]
-            if element.tag in _BLOCKS:
-                if tag not in _BLOCKS and tag not in _UNSEEN:
+            if element.tag in BLOCKS:
+                if tag not in BLOCKS and tag not in _UNSEEN:
                     return
                 if not element.is_unseen:
                     self.end_block()
@@ -204,7 +212,7 @@ class _Page(HTMLParser):
         self._pieces, self._linked = [], 0
 
     def _end_implied(self, tag: str) -> None:
-        if self._open[-1].is_unseen and self._open[-1].tag not in _BLOCKS:
+        if self._open[-1].is_unseen and self._open[-1].tag not in BLOCKS:
             return
         while (block := self.nodes[self._open[-1].node].tag) == "p" or block in _ENDS.get(tag, ()):
             self.handle_endtag(block)
@@ -214,12 +222,10 @@ def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
-    is_page_header = not in_article and tag not in _HEADINGS and (tag == "header" or "header" in words)
-    return tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+def _names(tag: str, attributes: Mapping[str, str]) -> str:
+    """The id of a heading only repeats its words, and the digits of any id only number its siblings."""
+    identifier = "" if tag in HEADINGS else attributes.get("id", "").rstrip(string.digits)
+    return " ".join([attributes.get("class", ""), identifier, attributes.get("role", "")])
 
 
 def _is_hidden(attributes: Mapping[str, str]) -> bool:
