@@ -1,5 +1,7 @@
 """The quality and toxicity classifiers on held-out rows. All texts, insults included, are made up for the tests."""
 
+import re
+from collections import Counter
 from statistics import mean
 
 import numpy as np
@@ -12,7 +14,7 @@ from tests.support.tables import column, physical_plan, rows_of
 from tideweir.llm.counterfactuals import swapped_sentences
 from tideweir.llm.learning import fit_logistic, labelled_sample, sigmoid
 from tideweir.llm.quality import co_train
-from tideweir.llm.toxicity import train_toxicity
+from tideweir.llm.toxicity import ToxicityModel, train_toxicity
 
 
 def labels_of(spark, values):
@@ -82,12 +84,29 @@ def test_abuse_is_found_anywhere_in_a_text_of_any_length(spark):
     assert by_id(scored, "predicted") == [*truth[500:], 0, 1, *[0] * len(AWKWARD_TEXTS)]
 
 
+def test_a_score_is_that_of_the_worst_passage_counted_by_hand():
+    prose, weights = Prose(6), {"grubwit": 1.5, "snar-": 0.7, "plonka-": 0.4}
+    insults = ["Grubwit!", "snarfle", "snarky,snarfle", "snar", "plonkard"]
+    texts = [" ".join(prose.random.choices(prose.words(300) + insults, k=count)) for count in range(0, 2_000, 50)]
+
+    def by_hand(text):
+        words, evidence = re.findall(r"\w+", text.lower()), [0]
+        for start in range(-128, len(words), 128):
+            passage = set(words[max(start, 0) : start + 256])
+            cues = Counter([*passage, *[f"{word[:size]}-" for word in passage for size in range(4, len(word))]])
+            evidence.append(sum(weight * cues[cue] ** 0.5 for cue, weight in weights.items()))
+        return sigmoid(max(max(evidence) - np.log(max(len(words) / 256, 1)) / 2, 0) - 3)
+
+    model = ToxicityModel(list(weights), np.array(list(weights.values())), -3.0)
+    assert model.chances(pa.array(texts)) == pytest.approx(list(map(by_hand, texts)))
+
+
 def test_a_mass_of_abusive_near_copies_does_not_crowd_out_other_abuse(spark):
     prose = Prose(4)
     chain_letter = " ".join(Prose(5, "xo zu qi vy da fe").words(300)) + " grubwit"
     truth = [int(number % 8 == 0) for number in range(400)]
     texts = [prose.abuse() if toxic else prose.text() for toxic in truth] + [f"{chain_letter} {n}" for n in range(200)]
-    model = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(truth + [1] * 200))), max_cues=50)
+    model = train_toxicity(documents(spark, texts), labels_of(spark, list(enumerate(truth + [1] * 200))))
     assert model.chances(pa.array(["snarfle plonkard"]))[0] > 0.9
 
 

@@ -5,14 +5,16 @@ robustness" (2019). Abuse often names its target, so a plain classifier learns t
 abusive. Here each labelled sentence with an identity term is paired with rewrites about other groups,
 and the squared change of the log-odds within a pair is added to the loss.
 
-The cues are words and word stems. Their weights are sparse and never negative, so harmless text can
-neither dilute abuse nor add up to it, however long the document. Scoring is map-only.
+The cues are words and word stems. Their weights are sparse and never negative. A document scores as its worst
+passage, so faint cues that lie far apart do not add up, less a small allowance for the number of passages among
+which that one is the worst. Scoring is map-only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.llm.batches import as_lists, lengths_of, slices, where_computed, whole_text, with_computed
+from tideweir.llm.batches import as_lists, lengths_of, offsets_of, slices, where_computed, whole_text, with_computed
 from tideweir.llm.counterfactuals import IDENTITY_TERMS, NOT_A_WORD, swapped_sentences
 from tideweir.llm.learning import SparseRows, labelled_texts, log_losses, minimise, sigmoid
 from tideweir.llm.words import Words, split_words
 from tideweir.session import cached
 
 THRESHOLD = 0.3
+PASSAGE_WORDS = 256
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The value of a likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+_NEARLY_ALL = 0.9
 _SPARSITY = 0.1
+_NEGLIGIBLE = 0.01
 # What holds before any label is seen: about one document in fifty is toxic.
 _PRIOR_LOG_ODDS, _PRIOR_STRENGTH = -4.0, 0.5
 
@@ -57,8 +62,14 @@ class ToxicityModel:
         return where_computed(docs, [whole_text(text)], lambda texts: self.chances(texts) < threshold)
 
     def chances(self, texts: pa.Array) -> np.ndarray:
-        """The scores of some texts."""
-        return sigmoid(_as_matrix(*_count_cues(texts, self.cues), len(self.cues)) @ self.weights + self.offset)
+        """The scores of some texts, by passages of `PASSAGE_WORDS` that overlap by half."""
+        words = _inner_words(split_words(texts))
+        places = _cue_places(words, self.cues)
+        passages, owners = _passages(words, (places >= 0).any(axis=0))
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, owners, _as_matrix(*_count_cues(passages, places), len(self.cues)) @ self.weights)
+        allowance = np.log(np.maximum(words.counts / PASSAGE_WORDS, 1)) / 2
+        return sigmoid(np.maximum(worst - allowance, 0) + self.offset)
 
 
 def train_toxicity(
@@ -72,12 +83,11 @@ def train_toxicity(
     fairness: float = 1.0,
     max_labelled: int = 40_000,
     max_pairs: int = 100_000,
-    max_cues: int = 4_096,
 ) -> ToxicityModel:
     """Learn from ``labels`` (1 toxic, 0 not) for some of ``docs``. Only the text enters a score.
 
-    The model is fitted on at most ``max_labelled`` labelled documents, ``max_pairs`` rewrites of their
-    sentences and the ``max_cues`` most telling cues. ``fairness`` weighs the mean squared change of
+    The model is fitted on at most ``max_labelled`` labelled documents and ``max_pairs`` rewrites of their
+    sentences, with every cue that is telling there. ``fairness`` weighs the mean squared change of
     log-odds within a pair against the mean log loss; 0 gives a plain classifier.
 
     Null labels and labels of absent documents are ignored, and near copies of a text count once.
@@ -86,7 +96,7 @@ def train_toxicity(
     labelled = labelled_texts(docs, labels, F.col(label).cast("int") > 0, id_column, text, max_labelled)
     slots = docs.sparkSession.sparkContext.defaultParallelism
     with cached(labelled.repartition(slots, "digest")) as sample:
-        cues = _telling_cues(sample, max_cues)
+        cues = _telling_cues(sample)
         examples = _with_cues(sample, "text", cues).drop("id").toArrow()
         examples = examples.sort_by([("digest", "ascending"), ("label", "ascending")])
         rewrites = swapped_sentences(sample, identity_terms).distinct()
@@ -100,34 +110,54 @@ def train_toxicity(
     pairing = fairness * len(examples) / max(len(pairs), 1)
     sentences, swapped = matrix(pairs, "sentence"), matrix(pairs, "swapped")
     weights, offset = _fit(matrix(examples, "text"), targets, sentences, swapped, pairing)
-    matter = np.flatnonzero(weights > 1e-3)
+    matter = np.flatnonzero(weights > _NEGLIGIBLE)
     return ToxicityModel([cues[place] for place in matter], weights[matter], offset)
 
 
 def _fit(
     examples: SparseRows, targets: np.ndarray, sentences: SparseRows, swapped: SparseRows, pairing: float
 ) -> tuple[np.ndarray, float]:
-    """Each weight is the square of a parameter, which keeps it non-negative and makes its lasso penalty smooth."""
+    """Each weight is the square of a parameter, which keeps it non-negative and makes its lasso penalty smooth.
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    A first fit chooses the cues, under a penalty that grows as the support of chance cues does. A second weighs
+    those without shrinking them as much (Meinshausen, "Relaxed lasso", 2007).
+    """
+
+    def objective(sparsity: float, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         shift, roots = parameters[0], parameters[1:]
         weights = roots**2
         log_odds = examples @ weights + _PRIOR_LOG_ODDS + shift
         gaps = sentences @ weights - swapped @ weights
         residuals = sigmoid(log_odds) - targets
-        penalty = pairing * (gaps @ gaps) + _SPARSITY * weights.sum() + _PRIOR_STRENGTH * shift**2 / 2
-        slopes = residuals @ examples + 2 * pairing * (gaps @ sentences - gaps @ swapped) + _SPARSITY
+        penalty = pairing * (gaps @ gaps) + sparsity * weights.sum() + _PRIOR_STRENGTH * shift**2 / 2
+        slopes = residuals @ examples + 2 * pairing * (gaps @ sentences - gaps @ swapped) + sparsity
         gradient = np.append(residuals.sum() + _PRIOR_STRENGTH * shift, 2 * roots * slopes)
         return log_losses(log_odds, targets).sum() + penalty, gradient
 
-    fitted = minimise(objective, np.append(0.0, np.full(examples.shape[1], 0.1)), steps=1_000)
+    is_chosen = np.ones(examples.shape[1], bool)
+    for sparsity in (_SPARSITY * np.sqrt(1 + targets.sum()), _SPARSITY):
+        # A parameter that starts at 0 has no slope, and stays there.
+        fitted = minimise(partial(objective, sparsity), np.append(0.0, 0.1 * is_chosen), steps=1_000)
+        is_chosen = fitted[1:] ** 2 > _NEGLIGIBLE
     return fitted[1:] ** 2, float(_PRIOR_LOG_ODDS + fitted[0])
 
 
+def _inner_words(spaced: Words) -> Words:
+    """The runs of letters and digits, in lower case."""
+    return spaced.expand(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), NOT_A_WORD))
+
+
 def _distinct_words(texts: pa.Array) -> Words:
-    """Each text's runs of letters and digits, in lower case and once each."""
-    spaced = split_words(texts).distinct()[0]
-    return spaced.expand(pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), NOT_A_WORD)).distinct()[0]
+    return _inner_words(split_words(texts).distinct()[0]).distinct()[0]
+
+
+def _passages(words: Words, matters: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The passages with any word that ``matters``, as those words once each, and the number of each one's text."""
+    at, owners = np.flatnonzero(matters[words.codes]), words.owners()[matters[words.codes]]
+    earlier = owners << 32 | (at - offsets_of(words.counts)[owners]) // (PASSAGE_WORDS // 2)
+    named = np.concatenate([earlier, earlier + 1])
+    passages, counts = np.unique(named, return_counts=True)
+    return Words(words.vocabulary, np.tile(words.codes[at], 2)[np.argsort(named)], counts).distinct()[0], passages >> 32
 
 
 def _cues_of(words: pa.Array) -> list[pa.Array]:
@@ -139,21 +169,27 @@ def _cues_of(words: pa.Array) -> list[pa.Array]:
     return [words, *[pc.binary_join_element_wise(stem, hyphen, nothing) for stem in stems]]
 
 
-def _count_cues(texts: pa.Array, cues: Sequence[str]) -> list[pa.ListArray]:
-    """Per text, the positions of the ``cues`` that it has, and in how many distinct words."""
-    words, listed = _distinct_words(texts), pa.array(cues, texts.type)
-    owners, found = words.owners(), []
-    for kind in _cues_of(words.vocabulary):
-        places = pc.index_in(kind, listed).fill_null(-1).to_numpy()[words.codes]
-        found.append(owners[places >= 0] << 32 | places[places >= 0])
+def _cue_places(words: Words, cues: Sequence[str]) -> np.ndarray:
+    """For each kind of cue and each word of the vocabulary, the position in ``cues``, or -1."""
+    listed = pa.array(cues, words.vocabulary.type)
+    return np.array([pc.index_in(kind, listed).fill_null(-1).to_numpy() for kind in _cues_of(words.vocabulary)])
+
+
+def _count_cues(words: Words, places: np.ndarray) -> list[pa.ListArray]:
+    """Per text, the positions of the cues that it has, and in how many of its distinct ``words``."""
+    owners = words.owners()
+    found = [owners[kind >= 0] << 32 | kind[kind >= 0] for kind in places[:, words.codes]]
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
-    lengths = np.bincount(cells >> 32, minlength=len(texts))
+    lengths = np.bincount(cells >> 32, minlength=len(words.counts))
     return [as_lists(cells.astype(np.int32), lengths), as_lists(counts.astype(np.int32), lengths)]
 
 
 def _with_cues(rows: DataFrame, name: str, cues: Sequence[str]) -> DataFrame:
-    outputs = f"{name}_cues array<int>, {name}_counts array<int>"
-    return with_computed(rows, [F.col(name)], outputs, lambda texts: _count_cues(texts, cues)).drop(name)
+    def count(texts: pa.Array) -> list[pa.ListArray]:
+        words = _distinct_words(texts)
+        return _count_cues(words, _cue_places(words, cues))
+
+    return with_computed(rows, [F.col(name)], f"{name}_cues array<int>, {name}_counts array<int>", count).drop(name)
 
 
 def _as_matrix(places: pa.Array | pa.ChunkedArray, counts: pa.Array | pa.ChunkedArray, width: int) -> SparseRows:
@@ -161,8 +197,12 @@ def _as_matrix(places: pa.Array | pa.ChunkedArray, counts: pa.Array | pa.Chunked
     return SparseRows(lengths_of(places), pc.list_flatten(places).to_numpy(), width, strengths)
 
 
-def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
-    """The cues that toxic documents have over twice as often as others, most significant first."""
+def _telling_cues(sample: DataFrame) -> list[str]:
+    """The cues that toxic documents have over twice as often as others.
+
+    A stem is left out if a longer stem or a word accounts for nearly all of its toxic documents. It would
+    only blame other words that happen to begin alike.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -181,7 +221,9 @@ def _telling_cues(sample: DataFrame, limit: int) -> list[str]:
     apart = _log_likelihood(toxic, harmless) + _log_likelihood(all_toxic - toxic, all_harmless - harmless)
     significance = 2 * (apart - _log_likelihood(F.lit(all_toxic), F.lit(all_harmless)))
     telling = counts.where((toxic * all_harmless > 2 * harmless * all_toxic) & (significance >= _SIGNIFICANT))
-    return [row.cue for row in telling.orderBy(significance.desc(), "cue").limit(limit).collect()]
+    support = dict(telling.select("cue", "toxic").collect())
+    stems = [(f"{cue[:size]}-", cue) for cue in support for size in _STEM_LENGTHS if size < len(cue.rstrip("-"))]
+    return sorted(set(support) - {stem for stem, cue in stems if support[cue] >= _NEARLY_ALL * support.get(stem, 0)})
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:
