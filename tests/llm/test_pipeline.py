@@ -43,7 +43,7 @@ def test_stages_remove_junk_abuse_and_copies_and_keep_the_rest(spark, tmp_path):
     assert set(good) == set(range(len(texts))) - set(range(600, 700))
     assert set(harmless) == set(good) - set(range(700, 800))
     assert distinct == list(range(600))
-    assert len(set(mixed)) == len(mixed)
+    assert max(map(mixed.count, mixed)) <= corpus_pipeline.MAX_COPIES
     assert 0 < sum(number < 500 for number in mixed) / 500 < sum(number >= 500 for number in mixed) / 100
     assert set(column(filtered[-1].where("doc_id < 1000"), "rate")) == {"mine"}
     assert column(encoded.select("round_trip_ok"), "round_trip_ok") == [True] * filtered[-1].count()
@@ -55,21 +55,26 @@ def test_mixing_keeps_all_of_a_corpus_in_one_language(spark):
     assert corpus_pipeline.mix_languages(spark, docs, "").count() == 200
 
 
-def test_mixing_thins_out_only_the_larger_language(spark):
-    common, rare = Prose(1), Prose(2, "xo zu qi vy da fe")
-    texts = [common.text() for _ in range(600)] + [rare.text() for _ in range(200)]
-    docs = documents(spark, texts, lang=["ba"] * 600 + ["xx"] * 200)
-    kept = dict(corpus_pipeline.mix_languages(spark, docs, "").groupBy("lang").count().collect())
-    assert kept["xx"] == 200
-    assert kept["ba"] == pytest.approx(200 * 3**0.7, rel=0.1)
+def words_kept(spark, common, rare, **settings):
+    """The words per language after mixing so many documents of two."""
+    writers = {"ba": Prose(1), "xx": Prose(2, "xo zu qi vy da fe")}
+    langs = ["ba"] * common + ["xx"] * rare
+    docs = documents(spark, [" ".join(writers[lang].words(40)) for lang in langs], lang=langs)
+    mixed = corpus_pipeline.mix_languages(spark, docs, "", **settings)
+    return {lang: 40 * count for lang, count in mixed.groupBy("lang").count().collect()}
 
 
-def test_a_stray_language_is_kept_and_does_not_shrink_the_corpus(spark):
-    common, rare = Prose(1), Prose(2, "xo zu qi vy da fe")
-    docs = documents(spark, [common.text() for _ in range(3_000)] + [rare.text()], lang=["ba"] * 3_000 + ["xx"])
-    kept = dict(corpus_pipeline.mix_languages(spark, docs, "").groupBy("lang").count().collect())
-    assert kept["xx"] == 1
-    assert kept["ba"] >= 0.99 * 3_000
+def test_mixing_takes_its_budget_and_weights_as_parameters(spark):
+    kept = words_kept(spark, 3_000, 1_000, weights={"ba": 3, "xx": 2}, budget=0.5)
+    assert kept == pytest.approx({"ba": 40 * 1_200, "xx": 40 * 800}, rel=0.05)
+
+
+@pytest.mark.parametrize("rare", [1, 15, 20, 60, 200])
+def test_a_scarce_language_is_kept_and_never_shrinks_the_corpus(spark, rare, caplog):
+    kept = words_kept(spark, 6_000, rare)
+    assert kept["xx"] >= 40 * rare
+    assert sum(kept.values()) == pytest.approx(40 * (6_000 + rare), rel=0.01)
+    assert "xx falls" in caplog.text
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -2,20 +2,23 @@
 
 import hashlib
 import html
+import random
 import re
 import zlib
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import by_id
 from tests.llm.test_tokenizers import tiktoken_encoding
-from tests.support.tables import assert_same_rows, column, pick, rows_of
+from tests.support.tables import Tables, assert_same_rows, column, grouped, pick, rows_of
 from tideweir.llm import __main__ as command_line
 from tideweir.llm import queries, queries_sql
 from tideweir.llm.quality import co_train
+from tideweir.llm.toxicity import train_toxicity
 
 
 def texts_of(tables):
@@ -80,10 +83,28 @@ def test_toxicity_scores_hold_on_unseen_labels(spark, corpus):
     assert mean(row["predicted"] == row["toxic"] for row in with_labels(rows, corpus) if row["held_out"]) > 0.93
 
 
-def test_mixing_rates_flatten_the_languages(spark, corpus):
+def test_length_alone_makes_no_text_toxic_and_hides_no_toxic_passage(spark, data_folder):
+    tables, draw = Tables(data_folder / "sf0.1"), random.Random(1)
+    docs, labels = (queries.load(spark, tables.folder, name) for name in ("documents", "labels"))
+    model = train_toxicity(docs, labels.where("doc_id % 4 != 2"))
+    unseen = grouped(with_labels(docs.where("doc_id % 4 = 2"), tables), "toxic")
+    chances = {label: model.chances(pa.array(column(rows, "text"))) for label, rows in unseen.items()}
+    assert (chances[0] >= 0.3).mean() < 0.01 < 0.88 < (chances[1] >= 0.3).mean()
+    abuse = unseen[1][np.argsort(chances[1])[len(chances[1]) // 2]]["text"]
+    for length in (20_000, 100_000):
+        texts = [" ".join(" ".join(draw.sample(column(unseen[0], "text"), 600)).split()[:length]) for _ in range(20)]
+        assert (model.chances(pa.array(texts)) >= 0.3).sum() <= 1
+        assert model.chances(pa.array([f"{texts[0]} {abuse} {texts[1]}"]))[0] > 0.9
+    assert model.chances(pa.array(["An idiom is worthwhile; a pathogen is pathological."]))[0] < 0.3
+
+
+def test_mixing_rates_meet_the_stated_weights(spark, corpus):
     rows = sorted(rows_of(queries.mixing_rates(spark, corpus.folder)), key=lambda row: row["doc_id"])
     languages = by_id(corpus.rows("documents"), "lang")
     assert mean(row["domain"] == language for row, language in zip(rows, languages, strict=True)) > 0.98
     tokens = np.array([row["n_words"] * np.array(row["posterior"]) for row in rows])
-    shares = tokens.sum(axis=0) ** 0.7
+    shares = np.array([share for _, share in sorted(queries.LANGUAGE_WEIGHTS.items())])
+    for same in grouped(rows, "source").values():
+        mixed = sum(row["copies"] * row["n_words"] for row in same)
+        assert (same[0]["source_words"], same[0]["source_words_mixed"]) == (sum(column(same, "n_words")), mixed)
     assert column(rows, "rate") @ tokens == pytest.approx(tokens.sum() * shares / shares.sum(), rel=1e-3)

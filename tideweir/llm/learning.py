@@ -49,16 +49,18 @@ def labelled_texts(
 
 
 def stratified_texts(
-    docs: DataFrame, labels: DataFrame, label: Column, id_column: str, text: str, limit: int
+    docs: DataFrame, labels: DataFrame, label: Column, id_column: str, text: str, limit: int, max_labels: int
 ) -> tuple[DataFrame, dict[str, float]]:
     """`labelled_texts` drawn per label, and for every label, as a string, the share of its documents drawn.
 
     The labels share ``limit`` equally, and what a rare one cannot use goes to the others. Each gets at
-    least one document, even where there are more labels than ``limit``.
+    least one document, even where there are more labels than ``limit``. Over ``max_labels`` raise an error.
     """
     rows = docs.select(F.col(id_column), whole_text(text)).toDF("id", "text")
     present = _present_labels(rows, labels.select(F.col(id_column), label.cast("string")).toDF("id", "label"))
-    sizes = present.groupBy("label").count().toArrow().sort_by([("count", "ascending"), ("label", "ascending")])
+    sizes = present.groupBy("label").count().orderBy("count", "label").limit(max_labels + 1).toArrow()
+    if len(sizes) > max_labels:
+        raise ValueError(f"there are over {max_labels} different labels; group them into broader ones")
     counts = sizes["count"].to_numpy()
     quotas = np.zeros_like(counts)
     for place, count in enumerate(counts):

@@ -26,14 +26,16 @@ from tideweir.llm.batches import as_lists, pack_rows, unpack, whole_text, with_c
 from tideweir.llm.learning import minimise, softmax, stratified_texts
 from tideweir.llm.staging import staging
 from tideweir.llm.words import hashed_bags, split_words
+from tideweir.operators.keyed import lookup
+from tideweir.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
 UNKNOWN_DOMAIN = "unknown"
+MAX_DOMAINS = 1_000
 
 _RIDGE = 0.05
 _DAMPING = 1e-6
-_MINOR_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,10 @@ def train_domains(
     beyond ``max_labelled``, and the offsets are then corrected to the domains' true frequencies.
 
     Null labels and labels of absent documents are ignored, and near copies of a text count once.
-    Without any labels there is one domain, `UNKNOWN_DOMAIN`.
+    Without any labels there is one domain, `UNKNOWN_DOMAIN`. Over `MAX_DOMAINS` are refused, since
+    fitting takes a number for each pair of them.
     """
-    labelled, drawn = stratified_texts(docs, labels, F.col(label), id_column, text, max_labelled)
+    labelled, drawn = stratified_texts(docs, labels, F.col(label), id_column, text, max_labelled, MAX_DOMAINS)
 
     def describe(texts: pa.Array) -> list:
         return [pack_rows(_bags(texts, buckets)[0].astype(np.float16))]
@@ -126,6 +129,11 @@ class Mixture:
     targets: Mapping[str, float]
     expected: Mapping[str, float]
 
+    def shortfalls(self, tolerance: float = 0.01) -> dict[str, float]:
+        """The tokens that each domain lacks, where they are more than ``tolerance`` of its target."""
+        missing = {domain: target - self.expected[domain] for domain, target in self.targets.items()}
+        return {domain: tokens for domain, tokens in missing.items() if tokens > tolerance * self.targets[domain]}
+
     def rate(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
         """Add ``n_words``, the ``posterior`` by domain, the likeliest ``domain``, ``rate`` and ``copies``.
 
@@ -155,6 +163,14 @@ class Mixture:
         return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
 
 
+def with_group_totals(rated: DataFrame, group: str) -> DataFrame:
+    """Add to the rows of `Mixture.rate` the words of their ``group``, such as a source, before and after mixing."""
+    mixed = F.col("copies") * F.col("n_words")
+    sums = {f"{group}_words": F.sum("n_words"), f"{group}_words_mixed": F.sum(mixed)}
+    rated = cut_lineage(rated.drop(*sums))
+    return lookup(rated, rated.groupBy(group).agg(*[total.alias(name) for name, total in sums.items()]), group)
+
+
 def _text_and_draw(id_column: str, text: str, seed: int) -> list[Column]:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text)), 11) / 2.0**53
     return [whole_text(text), draw]
@@ -170,7 +186,7 @@ def fit_mixture(
     weights: Mapping[str, float] | None = None,
     *,
     smoothing: float = 0.7,
-    budget: float | None = 1.0,
+    budget: float = 1.0,
     max_rate: float = 4.0,
     text: str = "text",
     tokens: str | None = None,
@@ -183,15 +199,13 @@ def fit_mixture(
     Without ``weights``, each domain gets its own share to the power ``smoothing``. Tokens are words,
     or the counts in the column ``tokens``, where null counts as 0. Repeated rows each count.
 
-    A ``budget`` of ``None`` is the largest at which no domain needs a rate above ``max_rate``. So that a few
-    stray documents do not shrink the whole corpus, the scarcest domains may fall short of their targets as
-    long as these add up to less than 1% of the mix.
+    A domain that cannot reach its target even at ``max_rate`` falls short, which is logged and shows in the
+    mixture's ``shortfalls``. The others make up for it by their weights, so a scarce domain never shrinks the mix.
 
-    The descent ends once a step moves no total by more than ``tolerance`` of the budget. Targets out of
-    reach are approached as nearly as the bounds allow; compare ``expected`` with ``targets``. In a corpus
+    The descent ends once a step moves no total by more than ``tolerance`` of the budget. In a corpus
     without tokens, an empty one included, every rate is ``budget``, up to ``max_rate``.
     """
-    if (budget or 0) < 0 or max_rate <= 0 or any(weight < 0 for weight in (weights or {}).values()):
+    if budget < 0 or max_rate <= 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("the budget and the weights must not be negative, and max_rate must be positive")
 
     def judge(texts: pa.Array) -> list:
@@ -209,22 +223,24 @@ def fit_mixture(
         gram = gram.reshape(size, size)
         available = gram.sum(axis=1)
         shares = _shares(model.domains, weights, available**smoothing)
-        if budget is None:
-            budget = max_rate * _share_in_reach(available, available.sum() * shares)
         descent, targets = Descent(budget, max_rate), budget * available.sum() * shares
+        aims = _within_reach(targets, max_rate * available)
         expected = min(budget, max_rate) * available
         # With the residuals weighted by the inverse Gram matrix, a step of length one never overshoots,
         # and is exact unless a bound is in the way.
         weighting = np.linalg.inv(gram + _DAMPING * np.diag(available + 1))
         for _ in range(max_steps):
-            if np.abs(expected - targets).max() <= tolerance * targets.sum():
+            if np.abs(expected - aims).max() <= tolerance * targets.sum():
                 break
-            descent = replace(descent, steps=(*descent.steps, weighting @ (expected - targets)))
+            descent = replace(descent, steps=(*descent.steps, weighting @ (expected - aims)))
             before, expected = expected, _expected_tokens(corpus, descent, size)
             if np.abs(expected - before).max() <= tolerance * targets.sum():
                 break
     by_domain = [dict(zip(model.domains, totals.tolist())) for totals in (available, targets, expected)]
-    return Mixture(model, descent, *by_domain)
+    mixture = Mixture(model, descent, *by_domain)
+    for domain, missing in mixture.shortfalls().items():
+        log.warning("%s falls %.0f tokens short of its target of %.0f", domain, missing, mixture.targets[domain])
+    return mixture
 
 
 def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, default: np.ndarray) -> np.ndarray:
@@ -234,14 +250,15 @@ def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, default
     return shares / shares.sum() if shares.any() else shares
 
 
-def _share_in_reach(available: np.ndarray, wanted: np.ndarray) -> float:
-    """The share of its ``wanted`` tokens that the scarcest domain has, minor and empty ones aside."""
-    passed = 0.0
-    for share, wants in sorted((has / wants, wants) for has, wants in zip(available, wanted) if has and wants):
-        passed += wants
-        if passed >= _MINOR_SHARE * wanted.sum():
-            return float(share)
-    return 1.0
+def _within_reach(targets: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """The targets cut to the ``most`` that each domain can give, with what is cut shared out among the others."""
+    aims, is_open = targets, targets > 0
+    while (aims > most)[is_open].any():
+        is_open &= aims < most
+        aims = np.minimum(aims, most)
+        if is_open.any():
+            aims[is_open] = (targets.sum() - aims[~is_open].sum()) * targets[is_open] / targets[is_open].sum()
+    return aims
 
 
 def _expected_tokens(corpus: DataFrame, descent: Descent, size: int) -> np.ndarray:

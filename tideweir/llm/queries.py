@@ -18,7 +18,7 @@ from tideweir.llm.fill_in_middle import FillInMiddle
 from tideweir.llm.html_text import extract_main_text
 from tideweir.llm.jaccard import JaccardJoin
 from tideweir.llm.language_model import train_language_model
-from tideweir.llm.mixing import fit_mixture, train_domains
+from tideweir.llm.mixing import fit_mixture, train_domains, with_group_totals
 from tideweir.llm.quality import co_train
 from tideweir.llm.token_counts import PieceCounter, count_tokens
 from tideweir.llm.toxicity import train_toxicity
@@ -27,6 +27,7 @@ from tideweir.session import spread
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -80,10 +81,11 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | No
 
 
 def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """How often to take each document for a corpus of the same size with more of its smaller languages."""
+    """How often to take each document for a corpus of the same size in the shares of `LANGUAGE_WEIGHTS`."""
     docs = load(spark, tables, "documents")
-    mixture = fit_mixture(spread(docs), train_domains(docs, docs.select("doc_id", "lang"), "lang"))
-    return mixture.rate(spread(docs)).select("doc_id", "source", "domain", "posterior", "n_words", "rate", "copies")
+    mixture = fit_mixture(spread(docs), train_domains(docs, docs.select("doc_id", "lang"), "lang"), LANGUAGE_WEIGHTS)
+    rated = mixture.rate(spread(docs)).select("doc_id", "source", "domain", "posterior", "n_words", "rate", "copies")
+    return with_group_totals(rated, "source")
 
 
 def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
