@@ -10,6 +10,7 @@ columns included. A null text counts as empty throughout, and an empty table pas
 from __future__ import annotations
 
 import argparse
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from tideweir.llm.queries import BYTE_RANKS, load, tokenizer_file
 from tideweir.llm.toxicity import train_toxicity
 from tideweir.session import build_session, spread, work_folder
 
+MAX_COPIES = 2
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier bad than good. Without labels, all stay."""
@@ -39,11 +42,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return JaccardJoin().drop_duplicates(docs)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages only as far as the mix needs. No document is repeated."""
+def mix_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Mapping[str, float] | None = None, budget: float = 1.0
+) -> DataFrame:
+    """Draw ``budget`` times the corpus's words, shared out by ``weights``, by default each share to the power 0.7.
+
+    Large languages are thinned out and small ones repeated. One too scarce for its share falls short, and is logged.
+    """
     model = train_domains(docs, docs.select("doc_id", "lang"), "lang")
     docs = spread(docs)
-    return fit_mixture(docs, model, budget=None, max_rate=1.0).draw(docs)
+    return fit_mixture(docs, model, weights, budget=budget, max_rate=MAX_COPIES).draw(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
