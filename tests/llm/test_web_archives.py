@@ -15,7 +15,7 @@ from tests.llm.samples import AWKWARD_TEXTS, by_id
 from tests.support.tables import column, rows_of
 from tideweir.llm import zip_directory
 from tideweir.llm.archive_writer import write_packages
-from tideweir.llm.warc_records import format_record, payload_digest
+from tideweir.llm.warc_records import format_record, parse_record, payload_digest
 from tideweir.llm.web_archives import read_index, read_records, resolve_revisits
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
@@ -106,3 +106,22 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
         "the payload does not match its digest",
         "there is no ZIP directory",
     ]
+
+
+def test_resolving_revisits_keeps_columns_of_any_name(spark):
+    rows = [(1, "a", "response", None, 5), (2, "b", "revisit", "a", None)]
+    schema = "page_id long, record_id string, record_type string, refers_to_record string, payload_bytes long"
+    mine = dict.fromkeys(["original", "original_record", "key_hash"], F.lit("mine"))
+    resolved = resolve_revisits(spark.createDataFrame(rows, schema).withColumns(mine)).where("page_id = 2")
+    assert resolved.select("refers_to", "payload_bytes", *mine).collect() == [(1, 5, "mine", "mine", "mine")]
+
+
+@pytest.mark.parametrize(
+    "body",
+    [b"4\r\n<p>\r\r\nA;name=value\r\n\n0\r\nHello!\r\n0\r\nTrailer: x\r\n\r\n", b"<p>\r\n0\r\nHello!"],
+    ids=["framed", "already joined"],
+)
+def test_a_chunked_body_comes_back_without_its_framing(body):
+    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body
+    record = parse_record(format_record({"Content-Type": "application/http; msgtype=response"}, message))
+    assert record.payload == b"<p>\r\n0\r\nHello!"

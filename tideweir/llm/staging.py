@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -43,6 +44,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Names, how: str = "inn
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
     aggregate that is already partitioned by the key does not. One more join key forces that shuffle.
     """
-    keys, extra = as_names(on), "key_hash"
+    keys, extra = as_names(on), f"key_hash_{uuid.uuid4().hex}"
     left, right = (side.withColumn(extra, F.xxhash64(*keys)) for side in (rows, summary))
     return left.join(right, [*keys, extra], how).drop(extra)

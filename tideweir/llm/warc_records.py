@@ -14,6 +14,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 3
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_START = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _WEB_ADDRESS = re.compile(r"https?://(?:www\.)?([^/:?#]+)(:\d+)?/?([^#]*)")
 
 
@@ -49,7 +51,19 @@ def parse_record(data: bytes) -> Record:
     if not 0 <= length <= len(rest):
         raise ValueError("the record is cut off")
     is_http = headers.get("content-type", "").startswith("application/http")
-    return Record(headers, rest[:length].partition(_BLANK_LINE)[2] if is_http else rest[:length])
+    return Record(headers, _http_body(rest[:length]) if is_http else rest[:length])
+
+
+def _http_body(message: bytes) -> bytes:
+    """The body without the framing of chunked transfer. Many crawlers remove that, yet keep the header."""
+    head, _, body = message.partition(_BLANK_LINE)
+    if not _CHUNKED.search(head) or not _CHUNK_START.match(body):
+        return body
+    chunks, end = [], 0
+    while (start := _CHUNK_START.match(body, end)) and (size := int(start[1], 16)):
+        end = start.end() + size
+        chunks.append(body[start.end() : end])
+    return b"".join(chunks)
 
 
 def index_key(url: str) -> str:

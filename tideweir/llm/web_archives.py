@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -169,18 +170,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Add ``refers_to``, the page that a revisit repeats, and fill in its ``payload_bytes`` and ``payload``.
 
     Leave out ``payload`` where it is not needed, and store ``records`` first, since they are read twice.
-    A revisit whose original is not among them keeps its nulls.
+    A revisit whose original is not among them keeps its nulls. A column named ``refers_to`` is replaced,
+    and all others stay, whatever their names.
     """
     filled = [name for name in ("payload_bytes", "payload") if name in records.columns]
+    wanted, original = (f"{name}_{uuid.uuid4().hex}" for name in ("wanted", "original"))
     originals = (
         records.where(F.col("record_type") != "revisit")
-        .groupBy(F.col("record_id").alias("original_record"))
-        .agg(F.min(F.struct("page_id", *filled)).alias("original"))
+        .groupBy(F.col("record_id").alias(wanted))
+        .agg(F.min(F.struct("page_id", *filled)).alias(original))
     )
     # Other records look for themselves, so that they do not all meet under a null key.
-    looking = records.withColumn("original_record", F.coalesce("refers_to_record", "record_id"))
-    joined = join_summary(looking, originals, "original_record", "left")
-    is_revisit, original = F.col("record_type") == "revisit", F.col("original")
-    results = {name: F.when(is_revisit, original[name]).otherwise(F.col(name)) for name in filled}
-    results["refers_to"] = F.when(is_revisit, original["page_id"])
-    return joined.withColumns(results).drop("original_record", "original")
+    looking = records.withColumn(wanted, F.coalesce("refers_to_record", "record_id"))
+    joined = join_summary(looking, originals, wanted, "left")
+    is_revisit = F.col("record_type") == "revisit"
+    results = {name: F.when(is_revisit, F.col(original)[name]).otherwise(F.col(name)) for name in filled}
+    results["refers_to"] = F.when(is_revisit, F.col(original)["page_id"])
+    return joined.withColumns(results).drop(wanted, original)
