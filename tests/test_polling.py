@@ -109,9 +109,10 @@ def test_following_a_table_survives_a_crash_in_mid_interval_and_reports_each_run
     assert sorted(report.collect()) == [(1, "late", 1), (1, "published", 2), (2, "late", 1), (2, "published", 2)]
 
 
-def test_polling_by_event_time_keeps_what_is_stored_after_its_poll(spark, tmp_path):
-    for readings in ([(1, "a", 0, 0), (2, "a", 40, 40)], [(3, "a", 59, 70), (4, "a", 60, 70)]):
+def test_polling_by_event_time_never_goes_back_and_keeps_what_is_stored_after_its_poll(spark, tmp_path):
+    runs = [([(1, "a", 0, 0), (2, "a", 40, 40)], None), ([(3, "a", 59, 70)], at(0)), ([(4, "a", 60, 70)], None)]
+    for readings, until in runs:
         store_readings(tmp_path / "table", *readings)
-        published = machines.poll_measurement(spark, f"{tmp_path}/table", f"{tmp_path}/output")
+        published = machines.poll_measurement(spark, f"{tmp_path}/table", f"{tmp_path}/output", until=until)
     assert sorted(column(published, "seq")) == [1, 2, 4]
     assert column(read_table(spark, tmp_path / "output/late"), "seq") == [3]

@@ -56,13 +56,16 @@ class Location:
         """The bytes of all files in and below this folder."""
         return self._files.getContentSummary(self._target).getLength()
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         stream = self._files.open(self._target)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
+
     def write_json(self, content: Any) -> None:
         """Create this file whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")

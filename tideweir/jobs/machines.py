@@ -35,6 +35,8 @@ POLL_INTERVAL = timedelta(seconds=30)
 DEFAULT_MEASUREMENT = "measurement1"
 TIERS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
+_POLLING = "polling"
+
 log = logging.getLogger(__name__)
 
 
@@ -63,7 +65,8 @@ def poll_measurement(
     ``[T - interval, T)``. A batch makes all polls after the last finished one and up to ``until``, by default now.
     A reading that is stored after its poll is kept in ``late``, and ``progress`` counts both kinds.
     """
-    polls = stream_polls(spark, source, MACHINE_READINGS, "time_recorded", interval, until=until)
+    checkpoint = f"{output}/{_POLLING}"
+    polls = stream_polls(spark, source, MACHINE_READINGS, "time_recorded", interval, until=until, checkpoint=checkpoint)
     readings = timed(polls).withColumn("poll_time", window_end("event_time", interval))
     return _publish_polls(readings.withColumnRenamed(MISSED_POLL, "is_late"), output, options)["published"]
 
@@ -84,9 +87,9 @@ def follow_measurement(
     finds from other intervals are kept whole in ``late``, and ``progress`` counts both kinds for each run. Each
     poll waits ``settle`` for writes that are under way. Returns the 'published' and the 'late' readings.
     """
-    schema = f"{MACHINE_READINGS}, stored_at timestamp"
-    polls = stream_polls(spark, source, schema, "stored_at", interval, settle=settle, until=until)
-    readings = timed(polls.drop(MISSED_POLL)).withColumn("poll_time", window_end("stored_at", interval))
+    schema, checkpoint = f"{MACHINE_READINGS}, stored_at timestamp", f"{output}/{_POLLING}"
+    rows = stream_polls(spark, source, schema, "stored_at", interval, settle=settle, until=until, checkpoint=checkpoint)
+    readings = timed(rows.drop(MISSED_POLL)).withColumn("poll_time", window_end("stored_at", interval))
     is_late = window_end("event_time", interval) != F.col("poll_time")
     return _publish_polls(readings.withColumn("is_late", is_late), output, options)
 
@@ -112,7 +115,7 @@ def _publish_polls(readings: DataFrame, output: str, options: RunOptions) -> dic
             late.append(batch.rows.where("is_late"), batch.token)
 
     counted = progress.counted(progress.counted(readings, "published", ~F.col("is_late")), "late", F.col("is_late"))
-    run_stream(counted, publish, f"{output}/polling", options, progress)
+    run_stream(counted, publish, f"{output}/{_POLLING}", options, progress)
     log.info("this run published %(published)d readings and set %(late)d aside as late", progress.this_run)
     sent = [message_key().alias("message_key"), header("uuid").alias("uuid")]
     return {"published": decode_records(topic.read(), record).select(*record.names, *sent), "late": late.read()}

@@ -12,6 +12,7 @@ appear at once, let a *settling* time pass before each poll.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +41,8 @@ _FOOTERS_AT_ONCE = 16
 
 Offset = dict[str, int]
 
+_START = {"poll": _LEAST, "seq": _LEAST}
+
 
 def stream_polls(
     spark: SparkSession,
@@ -51,12 +54,16 @@ def stream_polls(
     sequence: str = "seq",
     settle: timedelta = timedelta(0),
     until: datetime | None = None,
+    checkpoint: str | None = None,
     task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Each row of the table at ``path`` once, when its poll is due, with the further column `MISSED_POLL`.
 
     ``time_column`` is a timestamp or ISO text in UTC; rows in which it is null are never seen. A poll is due
-    once the clock, or ``until``, is ``settle`` past it. Times before the first poll ever made miss nothing.
+    once the clock, or ``until``, is ``settle`` past it.
+
+    Name the ``checkpoint`` of a stream that has no other source. Polling then waits, rather than fails, while
+    the clock, ``until`` or the table is behind what an earlier run has seen.
     """
     declared = StructType([*as_schema(schema).toNullable()]).add(MISSED_POLL, "boolean")
     if interval <= timedelta(0) or (declared[time_column].dataType.typeName() == "string" and interval % SECOND):
@@ -64,10 +71,17 @@ def stream_polls(
     spark.dataSource.register(PolledTable)
     options = {"time": time_column, "sequence": sequence, "interval": micros(interval), "settle": micros(settle)}
     options |= {"until": _GREATEST if until is None else micros(in_utc(until) - EPOCH), "task_bytes": task_bytes}
+    options["reached"] = json.dumps(_START if checkpoint is None else _last_offset(Location(spark, checkpoint)))
     reader = spark.readStream.format(PolledTable.name()).schema(declared)
     return reader.options(uri=Location(spark, path).uri(), **options).load()
 
 
+def _last_offset(checkpoint: Location) -> Offset:
+    """Spark asks a source for its latest offset without telling it the one before."""
+    batches = [int(name) for name in (checkpoint / "offsets").names() if name.isdigit()]
+    return json.loads((checkpoint / f"offsets/{max(batches)}").read_text().splitlines()[-1]) if batches else _START
+
+
 class PolledTable(DataSource):
     """The format behind `stream_polls`."""
 
@@ -78,7 +92,7 @@ class PolledTable(DataSource):
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         numbers = {name: int(self.options[name]) for name in ("interval", "settle", "until", "task_bytes")}
         names = [self.options[name] for name in ("uri", "time", "sequence")]
-        return PollReader(to_arrow_schema(schema), *names, **numbers)
+        return PollReader(to_arrow_schema(schema), *names, **numbers, reached=json.loads(self.options["reached"]))
 
 
 class _RowGroup(NamedTuple):
@@ -121,19 +135,20 @@ class PollReader(DataSourceStreamReader):
     settle: int
     until: int
     task_bytes: int
+    reached: Offset = field(default_factory=lambda: dict(_START))
     _footers: dict[str, list[_RowGroup]] = field(default_factory=dict)
 
     def initialOffset(self) -> Offset:
-        return {"poll": _LEAST, "seq": _LEAST}
+        return dict(_START)
 
     def latestOffset(self) -> Offset:
         """The last poll that is due. Polls after the one that sees the newest row would find nothing, and wait."""
-        groups = self._row_groups()
-        if not groups:
-            return self.initialOffset()
-        due = min(self.until, time.time_ns() // 1_000) - self.settle
-        poll = min(due, max(group.last_time for group in groups) + self.interval)
-        return {"poll": poll - poll % self.interval, "seq": max(group.last_seq for group in groups)}
+        if groups := self._row_groups():
+            due = min(self.until, time.time_ns() // 1_000) - self.settle
+            poll = min(due, max(group.last_time for group in groups) + self.interval)
+            found = {"poll": poll - poll % self.interval, "seq": max(group.last_seq for group in groups)}
+            self.reached = {part: max(found[part], self.reached[part]) for part in found}
+        return self.reached
 
     def partitions(self, start: Offset, end: Offset) -> list[_Share]:
         if any(end[part] < start[part] for part in start):
