@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -53,14 +52,33 @@ class ModelFacts:
     vocabulary: int
 
 
-class _Shard(NamedTuple):
-    bits: bytes = bytes(8)
-    tokens: bytes = b""
-    token_counts: bytes = b""
+class _Shards(NamedTuple):
+    """Some or all shards of a model in memory, laid end to end so that one step probes them all."""
 
-    def look_up(self, keys: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
+    base: float
+    bits: bytearray
+    starts: np.ndarray
+    sizes: np.ndarray
+    tokens: bytes
+    token_counts: bytes
+
+    @classmethod
+    def of(cls, rows: Iterable[Mapping], facts: ModelFacts) -> _Shards:
+        # The first word stays empty, and is the filter of every shard that has no row.
+        bits, starts, sizes = bytearray(8), np.zeros(facts.shards, np.int64), np.ones(facts.shards, np.int64)
+        singles = {}
+        for row in rows:
+            starts[row["shard"]], sizes[row["shard"]] = len(bits) // 8, len(row["bits"]) // 8
+            bits += row["bits"]
+            singles[row["shard"]] = row["tokens"], row["token_counts"]
+        in_order = [b"".join(singles[shard][side] for shard in sorted(singles)) for side in (0, 1)]
+        return cls(facts.base, bits, starts, sizes, *in_order)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The filter's level for each key, and the exact count for each one that is a single token."""
-        levels = LogFrequencyFilter(np.frombuffer(self.bits, np.uint64), base).levels(keys)
+        stored = LogFrequencyFilter(np.frombuffer(self.bits, np.uint64), self.base)
+        shards = _shard_of(keys, len(self.starts))
+        levels = stored.levels(keys, self.starts[shards], self.sizes[shards])
         known, asked = np.frombuffer(self.tokens, np.uint64), keys[is_token(keys)]
         if not len(known):
             return levels, np.zeros(len(asked), np.int64)
@@ -107,12 +125,15 @@ def train_language_model(
         keys, places = np.unique(unpack(parts["keys"], np.uint64), return_inverse=True)
         counts = np.bincount(places, unpack(parts["counts"], np.uint32)).astype(np.int64)
         bits, is_single = LogFrequencyFilter.of(keys, counts, base, bits_per_entry).words, is_token(keys)
-        shard = _Shard(bits.tobytes(), keys[is_single].tobytes(), counts[is_single].tobytes())
-        sums = {"size": sum(map(len, shard)), "n_tokens": counts[is_single].sum(), "vocabulary": is_single.sum()}
-        return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **shard._asdict(), **sums}])
+        arrays = {"bits": bits, "tokens": keys[is_single], "token_counts": counts[is_single]}
+        row = {name: values.tobytes() for name, values in arrays.items()}
+        row |= {"size": sum(map(len, row.values())), "n_tokens": counts[is_single].sum(), "vocabulary": is_single.sum()}
+        return pa.Table.from_pylist([{"shard": parts["shard"][0].as_py(), **row}])
 
     counted = texts.mapInArrow(count, "shard long, keys binary, counts binary")
-    built = counted.groupBy("shard").applyInArrow(build, f"{_SHARDS}, size long, n_tokens long, vocabulary long")
+    tasks = max(min(shards, spark.sparkContext.defaultParallelism), text_bytes // _MOST_SHARD_TEXT)
+    dealt = counted.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    built = dealt.groupBy("task", "shard").applyInArrow(build, f"{_SHARDS}, size long, n_tokens long, vocabulary long")
     built.write.parquet(f"{path}/shards")
     sums = spark.read.schema(built.schema).parquet(f"{path}/shards").groupBy().sum("size", "n_tokens", "vocabulary")
     facts = ModelFacts(order, base, shards, text_bytes, *sums.fillna(0).first())
@@ -142,13 +163,14 @@ class LanguageModel:
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _score_by_broadcast(self, docs: DataFrame, text: str) -> DataFrame:
-        facts, context = self.facts, docs.sparkSession.sparkContext
-        shared = context.broadcast({number: tuple(parts) for number, *parts in self._shards.toLocalIterator()})
+        facts = self.facts
+        # A broadcast holds plain data, since executors need not be able to import this package.
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(_Shards.of(self._shards.toLocalIterator(), facts)))
 
-        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return _look_up_all(shared.value, keys, facts)
+        def compute(texts: pa.Array) -> list[np.ndarray]:
+            return _scores(texts, _Shards(*shared.value).look_up, facts)
 
-        return with_computed(docs, [whole_text(text)], _SCORES, lambda texts: _scores(texts, look_up, facts))
+        return with_computed(docs, [whole_text(text)], _SCORES, compute)
 
     def _score_by_exchange(self, docs: DataFrame, text: str) -> DataFrame:
         facts, text_bytes = self.facts, _text_bytes(docs, text)
@@ -168,8 +190,8 @@ class LanguageModel:
             return pa.table({"shard": numbers, "block": asker, "keys": as_binaries(keys, edges).cast(pa.binary())})
 
         def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-            shard = _Shard(*[stored[name][0].as_py() for name in _Shard._fields if len(stored)])
-            found = [shard.look_up(np.frombuffer(keys.as_buffer(), np.uint64), facts.base) for keys in requests["keys"]]
+            shard = _Shards.of(stored.to_pylist(), facts)
+            found = [shard.look_up(np.frombuffer(keys.as_buffer(), np.uint64)) for keys in requests["keys"]]
             packed = [pa.array([arrays[side].tobytes() for arrays in found], pa.binary()) for side in (0, 1)]
             return pa.table([requests["block"], requests["shard"], *packed], ["block", "shard", "levels", "counts"])
 
@@ -196,9 +218,13 @@ def _text_bytes(docs: DataFrame, text: str) -> int:
     return docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
 
 
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
 def _shard_edges(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that sorted keys fall into, and the offsets of their stretches."""
-    numbers = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    numbers = _shard_of(keys, shards)
     starts = np.flatnonzero(starts_run(numbers))
     return numbers[starts], np.append(starts, len(keys))
 
@@ -215,14 +241,6 @@ def _drain(waiting: list[np.ndarray], shards: int) -> pa.RecordBatch:
     return pa.record_batch([numbers, *packed], ["shard", "keys", "counts"])
 
 
-def _look_up_all(shards: Mapping[int, tuple], keys: np.ndarray, facts: ModelFacts) -> tuple[np.ndarray, np.ndarray]:
-    numbers, edges = _shard_edges(keys, facts.shards)
-    stretches = zip(numbers.tolist(), pairwise(edges.tolist()), strict=True)
-    found = [_Shard(*shards.get(number, ())).look_up(keys[start:end], facts.base) for number, (start, end) in stretches]
-    levels, counts = zip(*found, strict=True)
-    return np.concatenate(levels), np.concatenate(counts)
-
-
 def _scores(texts: pa.Array, look_up: LookUp, facts: ModelFacts) -> list[np.ndarray]:
     """The columns of `_SCORES`. ``look_up`` gets each key once, in ascending order."""
     ngrams = Ngrams.of(texts, facts.order)

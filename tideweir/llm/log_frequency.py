@@ -36,15 +36,18 @@ class LogFrequencyFilter:
             np.bitwise_or.at(words, *_locate(keys, level, len(words)))
         return cls(words, base)
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, how many probes in a row succeed."""
+    def levels(self, keys: np.ndarray, starts: np.ndarray | int = 0, sizes: np.ndarray | None = None) -> np.ndarray:
+        """For each key, how many probes in a row succeed.
+
+        Where the words are those of several filters laid end to end, ``starts`` and ``sizes`` tell each key's own.
+        """
+        starts, sizes, _ = np.broadcast_arrays(starts, len(self.words) if sizes is None else sizes, keys)
         levels, found = np.zeros(len(keys), np.int16), np.arange(len(keys))
         for level in range(1, len(_least_counts(self.base))):
-            places, bits = _locate(keys, level, len(self.words))
-            is_member = np.flatnonzero(self.words[places] & bits == bits)
-            if not len(is_member):
+            places, bits = _locate(keys[found], level, sizes[found])
+            found = found[self.words[starts[found] + places] & bits == bits]
+            if not len(found):
                 break
-            keys, found = keys[is_member], found[is_member]
             levels[found] = level
         return levels
 
@@ -64,7 +67,7 @@ def _least_counts(base: float) -> np.ndarray:
     return np.unique(np.ceil(float(base) ** np.arange(math.log(_GREATEST_COUNT, base) + 2)))
 
 
-def _locate(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _locate(keys: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word, from the upper half of a hash, and the bits in it, from the lower half."""
     hashes = scramble(keys ^ scramble(np.array([level], np.uint64)))
     places = ((hashes >> _HALF) * np.uint64(size) >> _HALF).view(np.int64)
