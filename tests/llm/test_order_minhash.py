@@ -1,12 +1,16 @@
 """Fingerprints follow edits, order and repeats. The texts are made up for the tests."""
 
+import tracemalloc
+from collections import Counter
 from statistics import mean
 from string import ascii_lowercase, digits
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, Prose, by_id, documents
+from tideweir.llm import order_minhash
 from tideweir.llm.order_minhash import OrderMinHash
 from tideweir.session import overridden
 
@@ -58,3 +62,63 @@ def test_slots_agree_as_often_as_theory_says(spark, length):
     shared = length - k + 1
     union = shared + 2 * (length + 1)
     assert mean(found) == pytest.approx(shared / union * (shared - 1) / (union - 1), rel=0.2)
+
+
+def mixed(value):
+    """The output function of the SplitMix64 generator."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_fingerprint(text, sketch):
+    """Every slot sorts all numbered k-mers: those dealt to it first, then the others in its own order."""
+    data, seen, numbered = (text or "").encode(), Counter(), []
+    width = min(sketch.k, len(data))
+    for place in range(len(data) - width + 1):
+        kmer = width << 8
+        for byte in data[place : place + width]:
+            kmer = (kmer + byte) * 0x9E3779B97F4A7C15 % 2**64
+        kmer = kmer >> 32 << 32
+        numbered.append((mixed(kmer | seen[kmer]) >> 32, place, kmer))
+        seen[kmer] += 1
+    fingerprint = b""
+    for slot in range(sketch.slots):
+        dealt = range((slot << 32) // sketch.slots, (slot + 1 << 32) // sketch.slots)
+        order = sorted(((0, rank) if rank in dealt else (1, mixed(rank << 32 | slot)), *rest) for rank, *rest in numbered)
+        value = slot
+        for _, kmer in sorted(order[member % len(order)][1:] for member in range(sketch.tuple_size)):
+            value = mixed((value + kmer) % 2**64)
+        fingerprint += (value % 2**32).to_bytes(4, "big")
+    return fingerprint
+
+
+@pytest.mark.parametrize("sketch", [OrderMinHash(), OrderMinHash(k=3, tuple_size=4, slots=7)], ids=["default", "odd"])
+def test_fingerprints_equal_brute_force(spark, sketch):
+    prose = Prose(4)
+    texts = [*AWKWARD_TEXTS[:-1], *(prose.text() for _ in range(10)), *(prose.junk() for _ in range(10))]
+    found = by_id(sketch.apply(documents(spark, texts)), "fingerprint")
+    assert found == [plain_fingerprint(text, sketch) for text in texts]
+
+
+def chosen_kmers(data):
+    sketch = OrderMinHash()
+    return sketch._choose(sketch._kmers(np.frombuffer(data, np.uint8))).tolist()
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1_000])
+def test_occurrences_are_numbered_across_the_stretches_of_a_long_text(monkeypatch, at_once):
+    texts = [b"x" * 3_000, b"ab" * 1_500, (Prose(5).text() * 9).encode()]
+    whole = list(map(chosen_kmers, texts))
+    monkeypatch.setattr(order_minhash, "_KMERS_AT_ONCE", at_once)
+    assert list(map(chosen_kmers, texts)) == whole
+
+
+def test_a_very_long_text_takes_little_more_than_twelve_times_its_size():
+    data = np.random.default_rng(6).bytes(8 << 20)
+    tracemalloc.start()
+    try:
+        chosen_kmers(data)
+        assert tracemalloc.get_traced_memory()[1] < 15 * len(data)
+    finally:
+        tracemalloc.stop()

@@ -23,7 +23,8 @@ SLOT_BYTES = 4
 
 # A 32-bit hash and a position share one integer, so that a plain sort orders both.
 _HASH, _PLACE = np.uint64(0xFFFFFFFF_00000000), np.uint64(0xFFFFFFFF)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF, _ODD = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
+_KMERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class OrderMinHash:
         """Add the binary fingerprint of every whole text as ``into``, replacing a column of that name.
 
         Equal texts have equal fingerprints. Null counts as empty, and a text shorter than ``k`` is its
-        own only k-mer. Every row is kept, repeated or not, and nothing is shuffled.
+        own only k-mer. Every row is kept, repeated or not, and nothing is shuffled. A very long text takes
+        twelve bytes of working memory for each of its own.
         """
 
         def compute(texts: pa.Array) -> list:
@@ -65,14 +67,17 @@ class OrderMinHash:
         return F.aggregate(starts, F.lit(0), count_slot) / self.slots
 
     def _kmers(self, data: np.ndarray) -> np.ndarray:
-        """The hash of the k-mer at each position."""
+        """The 32-bit hash of the k-mer at each position."""
         width = min(self.k, len(data))
-        count = len(data) - width + 1
-        symbols, hashes = data.astype(np.uint64), np.full(count, width << 8, np.uint64)
-        for shift in range(width):
-            hashes += symbols[shift : shift + count]
-            hashes *= _ODD
-        return hashes & _HASH
+        kmers = np.empty(len(data) - width + 1, np.uint32)
+        for part in _stretches(len(kmers)):
+            count, symbols = part.stop - part.start, data[part.start : part.stop + width].astype(np.uint64)
+            hashes = np.full(count, width << 8, np.uint64)
+            for shift in range(width):
+                hashes += symbols[shift : shift + count]
+                hashes *= _ODD
+            kmers[part] = hashes >> _HALF
+        return kmers
 
     def _choose(self, kmers: np.ndarray) -> np.ndarray:
         """For each slot, its first-ranked k-mers in text order.
@@ -81,19 +86,35 @@ class OrderMinHash:
         out, and a slot ranks those dealt to it ahead of the others, which is still a uniformly random
         order. Only a slot that was dealt too few, as in a short text, looks at the others.
         """
-        positions = np.arange(len(kmers), dtype=np.uint64)
-        grouped = np.sort(kmers | positions)
-        hashes, places = grouped & _HASH, grouped & _PLACE
-        occurrences = positions - np.maximum.accumulate(positions * starts_run(hashes))
-        ranked = np.sort(scramble(hashes | occurrences) & _HASH | places)
-
-        slots = np.arange(self.slots, dtype=np.uint64)
-        starts = np.searchsorted(ranked, (slots << np.uint64(32)) // np.uint64(self.slots) << np.uint64(32))
+        ranked, slots = _ranked(kmers), np.arange(self.slots, dtype=np.uint64)
+        starts = np.searchsorted(ranked, (slots << _HALF) // np.uint64(self.slots) << _HALF)
         ends = np.append(starts[1:], len(ranked))
         picks = starts[:, None] + np.arange(self.tuple_size)
         short = np.flatnonzero(ends - starts < self.tuple_size)
         if len(short):
+            positions = np.arange(len(ranked))
             ranks = scramble(ranked & _HASH | slots[short, None]) | np.uint64(1)
             ranks[(positions >= starts[short, None]) & (positions < ends[short, None])] = 0
             picks[short] = np.argsort(ranks)[:, np.arange(self.tuple_size) % len(ranked)]
-        return kmers[np.sort(ranked[picks] & _PLACE)]
+        return kmers[np.sort(ranked[picks] & _PLACE)].astype(np.uint64) << _HALF
+
+
+def _ranked(kmers: np.ndarray) -> np.ndarray:
+    """The hash of every occurrence-numbered k-mer with its position, sorted. All steps reuse one array."""
+    entries, parts = np.arange(len(kmers), dtype=np.uint64), _stretches(len(kmers))
+    for part in parts:
+        entries[part] |= kmers[part].astype(np.uint64) << _HALF
+    entries.sort()
+    # Going backwards leaves the earlier entries sorted, to look up where a stretch's first k-mer began.
+    for part in reversed(parts):
+        hashes, positions = entries[part] & _HASH, np.arange(part.start, part.stop, dtype=np.uint64)
+        firsts = positions * starts_run(hashes)
+        firsts[0] = entries[: part.start].searchsorted(hashes[0])
+        occurrences = positions - np.maximum.accumulate(firsts)
+        entries[part] = scramble(hashes | occurrences) & _HASH | entries[part] & _PLACE
+    entries.sort()
+    return entries
+
+
+def _stretches(count: int) -> list[slice]:
+    return [slice(start, min(start + _KMERS_AT_ONCE, count)) for start in range(0, count, _KMERS_AT_ONCE)]
