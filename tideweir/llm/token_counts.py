@@ -6,7 +6,8 @@ The operator is map-only, and a task merges each distinct word once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Container, Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -23,9 +24,10 @@ from tideweir.llm.words import Memo, cut_words
 _SPACE_MARK = "▁"
 _MERGED_AWAY = -1
 _PROBED_PIECES = 2_000
+_PART_CHARACTERS = 256
 
 
-def count_symbols(word: str, ranks: Mapping[str, float]) -> int:
+def count_symbols(word: str, ranks: Mapping[str, int]) -> int:
     """How many tokens ``word`` becomes: its initial symbols less the merges.
 
     Symbols form a linked list over the positions at which they start. A heap holds the adjacent pairs
@@ -33,23 +35,39 @@ def count_symbols(word: str, ranks: Mapping[str, float]) -> int:
     skipped when they surface. A character outside the vocabulary counts as its UTF-8 bytes.
     """
     size, rank_of = len(word), ranks.get
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
+    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+    # A pair is one integer, a fraction of a tuple's size: its rank, 32 bits for its start and 16 for its length.
+    heap = [rank << 48 | at << 16 | 2 for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
     heapify(heap)
     merges = 0
     while heap:
-        _, start, middle, end = heappop(heap)
-        if following[start] != middle or following[middle] != end:
+        pair = heappop(heap)
+        start = pair >> 16 & 0xFFFFFFFF
+        middle, end = following[start], start + (pair & 0xFFFF)
+        if middle == _MERGED_AWAY or following[middle] != end:
             continue
         following[start], following[middle], preceding[end] = end, _MERGED_AWAY, start
         merges += 1
-        if start > 0 and (rank := rank_of(word[preceding[start] : end])) is not None:
-            heappush(heap, (rank, preceding[start], start, end))
-        if end < size and (rank := rank_of(word[start : following[end]])) is not None:
-            heappush(heap, (rank, start, end, following[end]))
+        before, after = preceding[start], following[end]
+        if start > 0 and (rank := rank_of(word[before:end])) is not None:
+            heappush(heap, rank << 48 | before << 16 | end - before)
+        if end < size and (rank := rank_of(word[start:after])) is not None:
+            heappush(heap, rank << 48 | start << 16 | after - start)
     return sum(1 if character in ranks else len(character.encode()) for character in word) - merges
 
 
+def independent_parts(word: str, joints: Container[str]) -> Iterator[str]:
+    """Cut a long word where no merge can cross: between two characters that are not among the pieces' ``joints``."""
+    start, at = 0, _PART_CHARACTERS
+    while at < len(word):
+        if word[at - 1 : at + 1] in joints:
+            at += 1
+        else:
+            yield word[start:at]
+            start, at = at, at + _PART_CHARACTERS
+    yield word[start:]
+
+
 class PieceCounter:
     """The merge ranks and the text normalisation of a SentencePiece ``.model`` file.
 
@@ -58,12 +76,19 @@ class PieceCounter:
 
     def __init__(self, path: str | Path):
         self._model = model = SentencePieceProcessor(model_file=str(path))
-        ranks = {
-            model.id_to_piece(number).replace(_SPACE_MARK, " "): -model.get_score(number)
+        scores = {
+            model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
             for number in range(model.get_piece_size())
             if not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
         }
-        self._count_words = Memo(lambda words: pa.array([count_symbols(word, ranks) for word in words], pa.int64()))
+        rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        ranks = {piece: rank_of[score] for piece, score in scores.items()}
+        joints = {piece[at : at + 2] for piece in ranks for at in range(len(piece) - 1)}
+
+        def count_word(word: str) -> int:
+            return sum(count_symbols(part, ranks) for part in independent_parts(word, joints))
+
+        self._count_words = Memo(lambda words: pa.array([count_word(word) for word in words], pa.int64()))
         pieces = list(ranks)[:_PROBED_PIECES]
         probes = ["\U0010fffd", *map(str.__add__, pieces, reversed(pieces))]
         agrees = self.count(pa.array(probes)).tolist() == [len(ids) for ids in model.encode(probes, num_threads=1)]
@@ -84,7 +109,8 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, text: str = "text", lim
 
     No begin or end token is counted, and the strings of special tokens are ordinary text. A null or
     empty text has no bytes and no tokens. Every row is kept, repeated or not, and columns with the
-    names of the results are replaced.
+    names of the results are replaced. A very long word is merged part by part; a stretch that allows no
+    cut, such as one letter repeated, takes about 80 bytes of memory per character.
     """
 
     def compute(texts: pa.Array) -> list:
