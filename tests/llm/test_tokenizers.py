@@ -2,6 +2,8 @@
 
 import base64
 import random
+from string import ascii_letters, ascii_lowercase, digits
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tests.llm.samples import AWKWARD_TEXTS, by_id, documents
 from tests.support.tables import physical_plan, rows_of
 from tideweir.llm import byte_bpe, words
 from tideweir.llm.queries import BYTE_RANKS, PIECE_MODEL
-from tideweir.llm.token_counts import PieceCounter, count_symbols, count_tokens
+from tideweir.llm.token_counts import PieceCounter, count_symbols, count_tokens, independent_parts
 
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -113,3 +115,44 @@ def test_a_memo_gives_the_same_results_whatever_it_remembers(monkeypatch, room,
     memo = words.Memo(lambda new: seen.extend(new) or pa.array([word.upper() for word in new], pa.string()))
     assert [memo(pa.array(list(letters))).to_pylist() for letters in ("ab", "bc")] == [["A", "B"], ["B", "C"]]
     assert "".join(seen) == computed
+
+
+def unspaced_texts(length):
+    """Texts in which no space touches a visible ASCII character. Most are a single match of the split pattern."""
+    pick = random.Random(2)
+    alphabets = ["x", "acgt", ascii_lowercase, digits, f"{ascii_letters}{digits}+/", "'stlrev.\n", "-=.", "\n\n \u00a0"]
+    return ["".join(pick.choices(alphabet, k=length)) for alphabet in [*alphabets, "日本語のテキスト", "é🙂a1\u2003"]]
+
+
+def test_long_texts_without_spaces_give_the_ids_offsets_and_counts_of_the_whole(
+    spark, tokenizer, counter, tokenizer_folder
+):
+    texts = [text for long in unspaced_texts(70_000) for text in (long, f"one {long[:40_000]} more")]
+    rows = rows_of(byte_bpe.encode(documents(spark, texts), tokenizer))
+    assert by_id(rows, "token_ids") == tiktoken_encoding(tokenizer_folder).encode_ordinary_batch(texts)
+    for row in rows:
+        assert list(zip(row["token_starts"], row["token_ends"])) == tokenizer.encode(row["text"]).offsets
+    model = SentencePieceProcessor(model_file=str(tokenizer_folder / PIECE_MODEL))
+    assert counter.count(pa.array(texts)).tolist() == [len(model.encode(text)) for text in texts]
+
+
+def test_the_tokenizer_gets_a_bounded_number_of_characters_at_a_time(tokenizer):
+    watched = mock.Mock(wraps=tokenizer)
+    byte_bpe._tokenize(watched, [*unspaced_texts(150_000), *unspaced_texts(9_000) * 2])
+    assert max(len("".join(call.args[0])) for call in watched.encode.call_args_list) <= 1 << 16
+
+
+def test_windows_widen_where_the_end_of_a_word_decides_its_first_tokens(monkeypatch):
+    # Each pair of letters outranks the one before it, so a word is paired off from its end.
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {ascii_letters[at : at + 2].encode(): 400 - at for at in range(len(ascii_letters) - 1)}
+    backwards = byte_bpe._byte_level(byte_bpe._model_from_ranks(ranks))
+    monkeypatch.setattr(byte_bpe, "_CHARACTERS_PER_CALL", 32)
+    for word in (ascii_letters, ascii_letters[:-1]):
+        assert byte_bpe._tokenize_long(backwards, word)[0].tolist() == backwards.encode(word).ids
+    assert byte_bpe._tokenize_windows(backwards, ascii_letters[:-1], 32) is None
+
+
+def test_a_long_word_is_cut_only_between_characters_that_no_piece_joins():
+    assert [len(part) for part in independent_parts("a" * 300 + "b" * 300 + "ab", {"aa", "bb"})] == [300, 300, 2]
+    assert list(independent_parts("", {"aa"})) == [""]

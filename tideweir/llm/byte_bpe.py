@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Encoding, Tokenizer, models, pre_tokenizers
 
 from tideweir.llm.batches import (
     as_binaries,
@@ -26,13 +26,14 @@ from tideweir.llm.batches import (
     lengths_of,
     offsets_of,
     release_memory,
+    runs,
     whole_text,
     with_computed,
 )
 from tideweir.llm.words import Memo, Words, cut_words
 
 _SPACE = 0x20
-_WORDS_PER_CALL = 4_096
+_CHARACTERS_PER_CALL = 1 << 15
 _TOKEN_FIELDS = ("id", "start", "end")
 
 
@@ -112,7 +113,8 @@ def encode(
     With ``decoded``, the same Python worker also computes the ``decoded_bytes`` of `decode`, to check them by.
 
     A null or empty text has no tokens. Every row is kept, repeated or not, and columns with the names
-    of the results are replaced.
+    of the results are replaced. A very long text, with or without spaces, is encoded piece by piece to the
+    same tokens, so its memory is mostly that of its results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_Shipment(tokenizer))
     tokens_of = Memo(lambda words: _tokenize(shared.value, words))
@@ -155,17 +157,60 @@ def _independent_words(texts: pa.Array) -> Words:
 
 def _tokenize(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """For each word, the id, start and end of its tokens. The library's result is bulky, so it gets few at a time."""
-    parts = []
-    for first in range(0, max(len(words), 1), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
-        tokens = pa.StructArray.from_arrays([np.array(encoding.ids, np.int32), spans[::2], spans[1::2]], _TOKEN_FIELDS)
-        parts.append(as_lists(tokens, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))))
+    parts, lengths = [], np.fromiter(map(len, words), np.int64, len(words))
+    # A word that exceeds a call gets an odd call number, and so a call of its own.
+    calls = np.cumsum(lengths) // _CHARACTERS_PER_CALL * 2 - (lengths > _CHARACTERS_PER_CALL)
+    for some in [words[call] for call in runs(calls)] or [[]]:
+        if len(some) == 1:
+            tokens = _tokenize_long(tokenizer, some[0])
+            counts = np.array([tokens.shape[1]])
+        else:
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            tokens, counts = _fields(encoding), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        parts.append(as_lists(pa.StructArray.from_arrays(list(tokens), _TOKEN_FIELDS), counts))
     release_memory()
     return pa.concat_arrays(parts)
 
 
+def _fields(encoding: Encoding, shift: int = 0) -> np.ndarray:
+    """A row for each of `_TOKEN_FIELDS`, with the spans moved by ``shift``."""
+    spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32) + shift
+    return np.stack([np.array(encoding.ids, np.int32), spans[::2], spans[1::2]])
+
+
+def _tokenize_long(tokenizer: Tokenizer, word: str) -> np.ndarray:
+    """The `_fields` of one word, by the narrowest windows that agree. At worst that is one for all of it."""
+    width = _CHARACTERS_PER_CALL
+    while (tokens := _tokenize_windows(tokenizer, word, width)) is None:
+        width *= 2
+    return tokens
+
+
+def _tokenize_windows(tokenizer: Tokenizer, word: str, width: int) -> np.ndarray | None:
+    """The `_fields` of a word from overlapping windows of ``width`` characters, or None if two of them disagree.
+
+    A window starts at a token of the one before, and must repeat that one's tokens for a sixteenth of its width.
+    All neighbouring tokens have then been encoded together. That makes them the tokens of the whole word, because
+    the first merge across a boundary would also happen between those two neighbours alone.
+    """
+    kept, first, expected = [], 0, np.empty((len(_TOKEN_FIELDS), 0), np.int32)
+    while True:
+        tokens = _fields(tokenizer.encode(word[first : first + width], add_special_tokens=False), first)
+        if not np.array_equal(tokens[:, : expected.shape[1]], expected):
+            return None
+        if first + width >= len(word):
+            return np.hstack([*kept, tokens])
+        starts, ends = tokens[1:] - first
+        starts_character = starts >= np.append(0, ends[:-1])
+        cuts = np.flatnonzero(starts_character & (starts >= width // 2) & (starts <= width * 7 // 8))
+        if not len(cuts):
+            return None
+        cut = cuts[-1]
+        kept.append(tokens[:, :cut])
+        expected = tokens[:, cut : np.searchsorted(starts, width * 15 // 16)]
+        first += int(starts[cut])
+
+
 def _word_starts(words: Words) -> np.ndarray:
     """The code point of its text at which each word starts."""
     starts = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
