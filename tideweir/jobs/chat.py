@@ -253,10 +253,11 @@ def buffer_chat(
     *,
     span: timedelta = FRAME_SPAN,
     lateness: timedelta = DEFAULT_LATENESS,
+    max_jump: timedelta | None = None,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Pack each topic and room into frames of parallel arrays, into ``settled``. The result adds the open frames."""
-    buffer = FrameBuffer(spark, output, CHAT_STREAM, FRAME_ARRAYS, span, lateness)
+    buffer = FrameBuffer(spark, output, CHAT_STREAM, FRAME_ARRAYS, span, lateness, max_jump)
     events = _chat(spark, source, options).select("seq", "topic", *MESSAGE_KEY, "chat_message")
     run_per_backlog(events, buffer, f"{output}/checkpoint", options)
     return buffer.read()
@@ -269,10 +270,11 @@ def settle_drafts(
     *,
     quiet: timedelta = QUIET_PERIOD,
     lateness: timedelta = DEFAULT_LATENESS,
+    max_jump: timedelta | None = None,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Thin a stream of edits to the last of each burst, into ``settled``. The result adds the open bursts."""
-    tracker = SessionTracker(spark, output, edit_runs, quiet, describe_bursts, lateness)
+    tracker = SessionTracker(spark, output, edit_runs, quiet, describe_bursts, lateness, max_jump=max_jump)
     edits = edits_and_sends(_chat(spark, source, options)).where(F.col("topic") == DRAFTS)
     run_per_backlog(edits, tracker, f"{output}/checkpoint", options)
     return tracker.read()
@@ -285,13 +287,14 @@ def publish_drafts(
     *,
     quiet: timedelta = QUIET_PERIOD,
     lateness: timedelta = DEFAULT_LATENESS,
+    max_jump: timedelta | None = None,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Publish settled edits, without echoes and with a draft id, to ``drafts``, and sends to ``messages``.
 
     The result adds the edits that are still pending, as they would settle.
     """
-    publisher = DraftPublisher(spark, output, quiet, lateness)
+    publisher = DraftPublisher(spark, output, quiet, lateness, max_jump)
     run_per_backlog(edits_and_sends(_chat(spark, source, options)), publisher, f"{output}/checkpoint", options)
     return publisher.read()
 
@@ -303,10 +306,12 @@ def track_typing(
     *,
     timeout: timedelta = TYPING_TIMEOUT,
     lateness: timedelta = DEFAULT_LATENESS,
+    max_jump: timedelta | None = None,
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Write each typing session to ``settled`` once it has ended. The result lets the open ones time out."""
-    tracker = SessionTracker(spark, output, typing_runs, timeout, partial(describe_sessions, timeout=timeout), lateness)
+    describe = partial(describe_sessions, timeout=timeout)
+    tracker = SessionTracker(spark, output, typing_runs, timeout, describe, lateness, max_jump=max_jump)
     events = typing_events(_chat(spark, source, options)).select("seq", "topic", *MESSAGE_KEY)
     run_per_backlog(events, tracker, f"{output}/checkpoint", options)
     return tracker.read()

@@ -122,10 +122,19 @@ def _publish_polls(readings: DataFrame, output: str, options: RunOptions) -> dic
 
 
 def _publish_closed(
-    batch: Batch, output: str, topic: TopicFolder, field: str, *, lateness: timedelta, own_clocks: bool
+    batch: Batch,
+    output: str,
+    topic: TopicFolder,
+    field: str,
+    *,
+    lateness: timedelta,
+    own_clocks: bool,
+    max_jump: timedelta | None = None,
 ) -> DataFrame:
     """Publish and return the means of the windows that a batch closes. What is too late goes to ``late``."""
-    closed, late = stateful.close_windows(batch, batch.rows, "machine_id", lateness, own_clocks=own_clocks)
+    closed, late = stateful.close_windows(
+        batch, batch.rows, "machine_id", lateness, own_clocks=own_clocks, max_jump=max_jump
+    )
     if late is not None and (count := late.agg(F.sum("readings")).first()[0]):
         log.warning("%d readings came after their window had closed; their totals are in %s/late", count, output)
         AppendTable(topic.spark, f"{output}/late").append(late, batch.token, {"late_readings": count})
@@ -142,6 +151,7 @@ def downsample_to_points(
     field: str = "temperature",
     window: timedelta = MINUTE,
     lateness: timedelta = timedelta(0),
+    max_jump: timedelta | None = None,
     measurement: str = DEFAULT_MEASUREMENT,
     options: RunOptions = ONCE,
 ) -> DataFrame:
@@ -149,12 +159,13 @@ def downsample_to_points(
 
     A window is published once: when all waiting input has been read, and the newest reading of any
     machine is ``lateness`` past its end. Readings that come for it after that are added up in ``late``.
+    With ``max_jump``, a machine whose time leaps further than that closes nothing until a second one follows.
     """
     topic = TopicFolder(spark, f"{output}/downsampled")
     points = PointTable(spark, f"{output}/points")
 
     def store(batch: Batch) -> None:
-        means = _publish_closed(batch, output, topic, field, lateness=lateness, own_clocks=False)
+        means = _publish_closed(batch, output, topic, field, lateness=lateness, own_clocks=False, max_jump=max_jump)
         points.write_points(means, measurement, ["machine_id"], [field], batch.token)
 
     readings = identified(_stream(spark, source, options), [field]).drop("seq")

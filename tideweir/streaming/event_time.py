@@ -20,6 +20,7 @@ from tideweir.functions.columns import Names
 from tideweir.functions.numbers import align
 from tideweir.functions.times import nanos
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
+from tideweir.operators.clocks import advance_clocks
 from tideweir.operators.drafts import PUBLISHED_SCHEMA, QUIET_PERIOD, draft_contexts, follow_drafts, published
 from tideweir.operators.frames import FRAME_SPAN, pack_frames
 from tideweir.operators.keyed import lookup
@@ -34,6 +35,7 @@ from tideweir.streaming.runner import Batch
 DEFAULT_LATENESS = timedelta(minutes=10)
 
 _HORIZON = "_horizon_ns"
+_BEFORE_ALL_TIMES = -(2**63)
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +46,26 @@ class RoomOperator(ABC):
     ``clocks`` has each room's newest time and ``held`` its unfinished rows. ``late`` gets, with their
     ``lag_ns``, the rows that lie more than ``lateness`` behind what earlier batches have seen of their
     room; with ``by_arrival``, behind any row of that room with a smaller ``seq``.
+
+    With ``max_jump``, one user alone moves a room's clock by at most that much in a batch; see `advance_clocks`.
+    Rows stamped further ahead are held, and count as usual once the room has got there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta, by_arrival: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lateness: timedelta,
+        by_arrival: bool = False,
+        max_jump: timedelta | None = None,
+    ):
+        if max_jump is not None and (by_arrival or max_jump < timedelta(0)):
+            raise ValueError("max_jump must not be negative, and does not apply where lag is judged by arrival")
         self.clocks = KeyedTable(spark, f"{folder}/clocks", "room")
         self.held = KeyedTable(spark, f"{folder}/held", "room")
         self.late = AppendTable(spark, f"{folder}/late")
         self._lateness_ns, self._by_arrival = nanos(lateness), by_arrival
+        self._max_jump_ns = None if max_jump is None else nanos(max_jump)
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """New rows in the form in which they are held."""
@@ -62,15 +77,19 @@ class RoomOperator(ABC):
 
     def __call__(self, batch: Batch) -> None:
         before = self.clocks.rows_for(batch.rows, before=batch.token)
-        times = after_carried(before, batch.rows.select("room", F.col("ts_ns").alias("clock_ns")))
-        clocks = batch.keep(times.groupBy("room").agg(F.max("clock_ns").alias("clock_ns")))
-        timely = self.admit(self._set_late_aside(batch, before))
-        rows = after_carried(self.held.rows_for(clocks, before=batch.token), timely).drop(FRESH)
-        horizons = clocks.select("room", (F.col("clock_ns") - self._lateness_ns).alias(_HORIZON))
+        held = self.held.rows_for(batch.rows, before=batch.token)
+        clocks = batch.keep(self._advance(before, after_carried(held, batch.rows)))
+        rows = after_carried(held, self.admit(self._set_late_aside(batch, before))).drop(FRESH)
+        horizon = F.coalesce(F.col("clock_ns") - self._lateness_ns, F.lit(_BEFORE_ALL_TIMES))
+        horizons = clocks.select("room", horizon.alias(_HORIZON))
         unfinished = self.settle(batch, batch.keep(lookup(rows, horizons, "room")))
         self.held.upsert(unfinished.drop(_HORIZON), batch.token, remove=clocks)
         self.clocks.upsert(clocks, batch.token)
 
+    def _advance(self, clocks: DataFrame | None, rows: DataFrame) -> DataFrame:
+        times = rows.select(*AUTHOR, F.col("ts_ns").alias("clock_ns"))
+        return advance_clocks(times, "room", "clock_ns", "user_name", clocks, self._max_jump_ns)
+
     def _set_late_aside(self, batch: Batch, clocks: DataFrame | None) -> DataFrame:
         rows = batch.rows
         rows = rows.withColumn("clock_ns", F.col("ts_ns")) if clocks is None else lookup(rows, clocks, "room")
@@ -101,8 +120,9 @@ class SessionTracker(RoomOperator):
         describe: Callable[[DataFrame], DataFrame],
         lateness: timedelta = DEFAULT_LATENESS,
         by_arrival: bool = False,
+        max_jump: timedelta | None = None,
     ):
-        super().__init__(spark, folder, lateness, by_arrival)
+        super().__init__(spark, folder, lateness, by_arrival, max_jump)
         self.settled = AppendTable(spark, f"{folder}/settled")
         self._to_runs, self._gap, self._describe = to_runs, gap, describe
 
@@ -132,8 +152,9 @@ class FrameBuffer(RoomOperator):
         arrays: Mapping[str, str],
         span: timedelta = FRAME_SPAN,
         lateness: timedelta = DEFAULT_LATENESS,
+        max_jump: timedelta | None = None,
     ):
-        super().__init__(spark, folder, lateness)
+        super().__init__(spark, folder, lateness, max_jump=max_jump)
         self.settled = AppendTable(spark, f"{folder}/settled")
         self._key, self._arrays, self._span = key, arrays, span
 
@@ -151,9 +172,14 @@ class DraftPublisher(RoomOperator):
     """`follow_drafts` into the topics ``drafts`` and ``messages``. ``authors`` keeps each author's context."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, quiet: timedelta = QUIET_PERIOD, lateness: timedelta = DEFAULT_LATENESS
+        self,
+        spark: SparkSession,
+        folder: str,
+        quiet: timedelta = QUIET_PERIOD,
+        lateness: timedelta = DEFAULT_LATENESS,
+        max_jump: timedelta | None = None,
     ):
-        super().__init__(spark, folder, lateness)
+        super().__init__(spark, folder, lateness, max_jump=max_jump)
         self.topics = {name: TopicFolder(spark, f"{folder}/{name}") for name in (DRAFTS, MESSAGES)}
         self.authors = KeyedTable(spark, f"{folder}/authors", AUTHOR, PUBLISHED_SCHEMA)
         self._quiet = quiet

@@ -21,6 +21,7 @@ from tideweir.functions.columns import Names, as_names
 from tideweir.functions.numbers import floor_div
 from tideweir.functions.times import MINUTE, micros, window_end
 from tideweir.operators import distance, episodes, keyed_functions, ordering
+from tideweir.operators.clocks import advance_clocks
 from tideweir.operators.keyed import latest_by_key, lookup
 from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.timeline import Timeline, overall_max, running_max
@@ -167,40 +168,64 @@ def downsample_strictly(
 
 
 def close_windows(
-    batch: Batch, progress: DataFrame, key: Names, lateness: timedelta, *, own_clocks: bool, name: str = "open_windows"
+    batch: Batch,
+    progress: DataFrame,
+    key: Names,
+    lateness: timedelta,
+    *,
+    own_clocks: bool,
+    max_jump: timedelta | None = None,
+    name: str = "open_windows",
 ) -> tuple[DataFrame, DataFrame | None]:
     """Add up pieces of `window_progress`, and return the windows that close and the pieces that come too late.
 
     A window closes once a reading lies ``lateness`` or more past its end: one of any key or, with
     ``own_clocks``, of its own. A piece is late only if an earlier batch has closed its window, so the
-    first batch has none. Carries the open windows.
+    first batch has none. Carries the open windows, and the clock where all keys share one.
+
+    With ``max_jump``, one key alone moves the shared clock by at most that much in a batch; see
+    `advance_clocks`. Its windows further ahead stay open until the clock has got there.
     """
+    if max_jump is not None and (own_clocks or max_jump < timedelta(0)):
+        raise ValueError("max_jump must not be negative, and applies only to a clock that all keys share")
     state = batch.state(name, key)
 
-    def with_is_over(windows: DataFrame, seen: DataFrame) -> DataFrame:
-        newest = F.unix_micros(F.max("newest")).alias("_clock")
+    def with_is_over(windows: DataFrame, seen: DataFrame, shared_clock: int | None) -> DataFrame:
         if own_clocks:
-            clocked = lookup(windows, seen.groupBy(*state.key).agg(newest), key)
+            clocked = lookup(windows, seen.groupBy(*state.key).agg(F.unix_micros(F.max("newest")).alias("_clock")), key)
         else:
-            clocked = windows.withColumn("_clock", F.lit(seen.agg(newest).first()[0]))
+            clocked = windows.withColumn("_clock", F.lit(shared_clock))
         is_over = F.coalesce(F.col("_clock") >= F.unix_micros("time") + micros(lateness), F.lit(False))
         return clocked.select(*windows.columns, is_over.alias("is_over"))
 
-    late = carried = None
+    late = carried = clock = None
     if state.exists():
         carried = state.rows_for(progress, before=batch.token) if own_clocks else state.read(before=batch.token)
     if carried is not None:
-        judged = batch.keep(with_is_over(progress, batch.keep(carried)))
+        if not own_clocks:
+            notes = state.notes(before=batch.token)
+            # Where no clock is noted, no jump was bounded, and so the newest reading is in an open window.
+            clock = notes["clock"] if "clock" in notes else _shared_clock(carried, key, None, None)
+        judged = batch.keep(with_is_over(progress, batch.keep(carried), clock))
         late = judged.where("is_over AND readings > 0").drop("is_over")
         progress = judged.where("NOT is_over").drop("is_over").unionByName(carried)
     sums = [F.sum(column).alias(column) for column in ("readings", "total")]
     windows = batch.keep(progress.groupBy(*state.key, "time").agg(*sums, F.max("newest").alias("newest")))
-    windows = with_is_over(windows, windows)
+    notes = {} if own_clocks else {"clock": _shared_clock(windows, key, clock, max_jump)}
+    windows = with_is_over(windows, windows, notes.get("clock"))
     store = state.upsert if own_clocks else state.replace
-    store(windows.where("NOT is_over").drop("is_over"), batch.token)
+    store(windows.where("NOT is_over").drop("is_over"), batch.token, notes)
     return windows.where("is_over AND readings > 0").drop("is_over", "newest"), late
 
 
+def _shared_clock(windows: DataFrame, key: Names, before: int | None, max_jump: timedelta | None) -> int | None:
+    """The one clock of all keys, in epoch microseconds, after the ``newest`` readings of ``windows``."""
+    names, jump = ("stream", "clock", "sender"), None if max_jump is None else micros(max_jump)
+    times = windows.select(F.lit("all"), F.unix_micros("newest"), F.struct(*as_names(key))).toDF(*names)
+    known = windows.sparkSession.range(1, numPartitions=1).select(F.lit("all"), F.lit(before).cast("long"))
+    return advance_clocks(times, *names, known.toDF(*names[:2]), jump).first()["clock"]
+
+
 def apply_per_key(
     batch: Batch,
     rows: DataFrame,
