@@ -14,8 +14,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, Prose, by_id, documents
-from tests.support.tables import column, rows_of
+from tests.support.tables import assert_same_rows, column, physical_plan, rows_of
 from tests.test_lost_executors import lose_every_executor
+from tideweir.llm import incidence
 from tideweir.llm.components import connected_components
 from tideweir.llm.jaccard import JaccardJoin
 from tideweir.llm.overlaps import overlap_counts
@@ -164,3 +165,15 @@ def test_sparse_and_dense_panels_add_up_to_the_overlaps():
     rows = [{*pick.integers(40, size=20).tolist(), *pick.integers(20_000, size=150).tolist()} for _ in range(120)]
     lists = pa.chunked_array([[sorted(row) for row in rows]])
     assert overlap_counts(lists[:50], lists[50:]).tolist() == [[len(a & b) for b in rows[50:]] for a in rows[:50]]
+
+
+def test_counts_that_pass_through_pools_give_the_same_matrix_and_tasks_follow_the_blocks(spark, monkeypatch):
+    texts = documents(spark, [text or "" for text in families()[:-1]]).toDF("id", "text")
+    with staging(spark, "matrix") as stage:
+        direct = incidence.incidence_matrix(texts, 5, Fraction(4, 5), 3_000, 16, stage)[1]
+        monkeypatch.setattr(incidence, "MAX_UNPOOLED_BLOCKS", 0)
+        pooled = incidence.incidence_matrix(texts, 5, Fraction(4, 5), 3_000, 16, stage)[1]
+        tasks = re.findall(r"hashpartitioning\((pool|row_block|column_block)#\w+, (\d+)\)", physical_plan(pooled))
+        assert_same_rows(pooled, direct)
+    assert {key for key, _ in tasks} == {"pool", "row_block", "column_block"}
+    assert all(int(count) > int(spark.conf.get("spark.sql.shuffle.partitions")) for _, count in tasks)

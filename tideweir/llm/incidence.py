@@ -3,6 +3,10 @@
 A column that only one document has adds nothing to any overlap, and most columns are such. They are
 found exactly: blocks of rows send their column counts to blocks of columns and get the totals back,
 both ways as packed arrays. A column that a third of all documents have costs one count per row block.
+
+Blocks of both kinds grow in number with the corpus, so the arrays between them would shrink to single n-grams. On a
+large corpus the counts therefore pass through pools, each between a span of row blocks and a span of column blocks.
+A block then has as many partners as the square root of the number of blocks, and the totals are the same.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tideweir.llm.batches import (
@@ -31,9 +35,14 @@ from tideweir.llm.staging import Stage, join_summary
 from tideweir.llm.words import shingle_sets
 from tideweir.session import shuffle_partitions
 
+MAX_UNPOOLED_BLOCKS = 16_384
+
+_BLOCKS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 64
 _LEVELS_PER_DOUBLING = 4
 _DOUBLINGS_PER_TIER = 4
+_COUNTS = "row_block long, column_block long, keys binary, counts binary"
+_LEVELS = "row_block long, column_block long, levels binary"
 
 
 def incidence_matrix(
@@ -63,18 +72,15 @@ def incidence_matrix(
     copies = members.where(F.col("id") != F.col("original")).select("id")
     rows = texts.unionByName(copies, allowMissingColumns=True)
 
-    def row_blocks():
-        return rows.withColumn("row_block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("row_block")
+    def row_blocks() -> GroupedData:
+        return _grouped(rows.withColumn("row_block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks, "row_block")
 
-    counts = row_blocks().applyInArrow(
-        lambda block: _count_columns(block, n, blocks), "row_block long, column_block long, keys binary, counts binary"
-    )
-    levels = counts.groupBy("column_block").applyInArrow(
-        lambda cells: _frequency_levels(cells), "row_block long, column_block long, levels binary"
-    )
+    span = 1 if blocks <= MAX_UNPOOLED_BLOCKS else math.isqrt(blocks)
+    counts = row_blocks().applyInArrow(lambda block: _count_columns(block, n, blocks, span), _COUNTS)
+    levels = _levels(counts, blocks) if span == 1 else _pooled_levels(counts, blocks, span)
     matrix = (
         row_blocks()
-        .cogroup(levels.groupBy("row_block"))
+        .cogroup(_grouped(levels, blocks, "row_block"))
         .applyInArrow(
             lambda block, cells: _shared_columns(block, cells, n, blocks, threshold, rare_rows),
             "id long, size long, columns array<long>, prefix array<long>, homes array<long>, anchors array<long>",
@@ -88,6 +94,30 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256).substr(1, 32))
 
 
+def _grouped(rows: DataFrame, blocks: int, *key: str) -> GroupedData:
+    """Groups of about a block each, in more tasks than the session's wherever a task would get many of them."""
+    tasks = math.ceil(blocks / _BLOCKS_PER_TASK)
+    return (rows.repartition(tasks, *key) if tasks > shuffle_partitions(rows.sparkSession) else rows).groupBy(*key)
+
+
+def _levels(counts: DataFrame, blocks: int) -> DataFrame:
+    return _grouped(counts, blocks, "column_block").applyInArrow(lambda cells: _frequency_levels(cells), _LEVELS)
+
+
+def _pooled_levels(counts: DataFrame, blocks: int, span: int) -> DataFrame:
+    """`_levels` for cells that each cover ``span`` column blocks. To those, ``span`` row blocks act as one."""
+
+    def pools(cells: DataFrame, rows: str, columns: str) -> GroupedData:
+        return _grouped(cells.withColumn("pool", F.expr(f"({rows}) * {blocks} + {columns}")), blocks, "pool")
+
+    def sent() -> GroupedData:
+        return pools(counts, f"row_block div {span}", "column_block")
+
+    levels = _levels(sent().applyInArrow(lambda cells: _add_up(cells, span), _COUNTS), blocks)
+    answered = sent().cogroup(pools(levels, "row_block", f"column_block div {span}"))
+    return answered.applyInArrow(lambda cells, answers: _hand_back(cells, answers), _LEVELS)
+
+
 def _read_block(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of a block's originals in order, the hashes of their n-grams, and their sizes."""
     order = pc.sort_indices(block, [("id", "ascending"), ("digest", "ascending")], null_placement="at_start").to_numpy()
@@ -109,25 +139,50 @@ def _column_keys(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return ((hashes >> half) * np.uint64(blocks) >> half << half | hashes & np.uint64(0xFFFFFFFF)).view(np.int64)
 
 
-def _count_columns(block: pa.Table, n: int, blocks: int) -> pa.Table:
+def _count_columns(block: pa.Table, n: int, blocks: int, span: int) -> pa.Table:
     keys, counts = np.unique(_column_keys(_read_block(block, n)[1], blocks), return_counts=True)
-    starts = np.flatnonzero(starts_run(keys >> 32))
+    return _as_cells(block["row_block"][0].as_py(), keys, counts, span)
+
+
+def _as_cells(row_block: int, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Sorted keys and their counts, in a cell per ``span`` column blocks. Keys name their block only if it varies."""
+    receivers = (keys >> 32) // span
+    starts = np.flatnonzero(starts_run(receivers))
     offsets = np.append(starts, len(keys))
     cells = {
-        "row_block": np.full(len(starts), block["row_block"][0].as_py()),
-        "column_block": keys[starts] >> 32,
-        "keys": as_binaries(keys.astype(np.uint32), offsets).cast(pa.binary()),
+        "row_block": np.full(len(starts), row_block),
+        "column_block": receivers[starts],
+        "keys": as_binaries(keys.astype(np.uint32) if span == 1 else keys, offsets).cast(pa.binary()),
         "counts": as_binaries(counts.astype(np.uint32), offsets).cast(pa.binary()),
     }
     return pa.table(cells)
 
 
+def _add_up(cells: pa.Table, span: int) -> pa.Table:
+    """The sums of a pool's cells, in a cell for each of its column blocks."""
+    keys, column = np.unique(unpack(cells["keys"], np.int64), return_inverse=True)
+    sums = np.bincount(column, unpack(cells["counts"], np.uint32))
+    return _as_cells(cells["row_block"][0].as_py() // span, keys, sums, 1)
+
+
+def _hand_back(cells: pa.Table, answers: pa.Table) -> pa.Table:
+    return _with_levels(cells, _levels_of(unpack(cells["keys"], np.int64), answers))
+
+
+def _levels_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The level of each of ``keys``, from the answers to the cells that were made of the distinct ones."""
+    return unpack(answers.sort_by("column_block")["levels"], np.uint8)[np.unique(keys, return_inverse=True)[1]]
+
+
 def _frequency_levels(cells: pa.Table) -> pa.Table:
     """For every key of every cell, one byte that grows with the column's total and is 0 for a total of one."""
     _, column = np.unique(unpack(cells["keys"], np.uint32), return_inverse=True)
     totals = np.bincount(column, unpack(cells["counts"], np.uint32))
-    levels = (_LEVELS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[column]
-    offsets = offsets_of(pc.binary_length(cells["keys"]).to_numpy() // 4)
+    return _with_levels(cells, (_LEVELS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)[column])
+
+
+def _with_levels(cells: pa.Table, levels: np.ndarray) -> pa.Table:
+    offsets = offsets_of(pc.binary_length(cells["counts"]).to_numpy() // 4)
     return cells.select(["row_block", "column_block"]).append_column(
         "levels", as_binaries(levels, offsets).cast(pa.binary())
     )
@@ -137,8 +192,7 @@ def _shared_columns(
     block: pa.Table, cells: pa.Table, n: int, blocks: int, threshold: Fraction, rare_rows: int
 ) -> pa.Table:
     ids, hashes, sizes = _read_block(block, n)
-    _, column = np.unique(_column_keys(hashes, blocks), return_inverse=True)
-    levels = unpack(cells.sort_by("column_block")["levels"], np.uint8)[column]
+    levels = _levels_of(_column_keys(hashes, blocks), cells)
     owners = np.repeat(np.arange(len(ids)), sizes)
     shared = np.bincount(owners[levels > 0], minlength=len(ids))
     needed = -(-sizes * threshold.numerator // threshold.denominator)
