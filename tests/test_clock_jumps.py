@@ -56,15 +56,17 @@ def test_a_room_outlives_a_row_from_the_future_and_follows_a_leap_that_two_users
     assert read_table(spark, f"{output}/late").isEmpty()
 
 
-@pytest.mark.parametrize("job", [chat.buffer_chat, chat.settle_drafts, chat.publish_drafts])
-def test_two_runs_around_a_row_from_the_future_equal_one_run(spark, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "settings"), [(chat.buffer_chat, {}), (chat.settle_drafts, {}), (chat.publish_drafts, BOUNDED)]
+)
+def test_two_runs_around_a_row_from_the_future_equal_one_run(spark, tmp_path, job, settings):
     inbox = f"{tmp_path}/inbox"
     for rows in (
         [(1, "drafts", "ann", 0), (2, "drafts", "eve", 2_000 * DAY_MS), (3, "drafts", "bob", 5_000)],
         [(4, "drafts", "bob", 5_050), (5, "drafts", "ann", 9_000)],
     ):
         send_chat(spark, inbox, *rows)
-        result = job(spark, inbox, f"{tmp_path}/twice", **BOUNDED)
+        result = job(spark, inbox, f"{tmp_path}/twice", **settings)
     assert_same_rows(result, job(spark, inbox, f"{tmp_path}/once"))
 
 

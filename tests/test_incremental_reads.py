@@ -13,16 +13,17 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support.awkward_tables import HOUR, MS
-from tests.support.tables import Tables, assert_same_rows, column, physical_plan
-from tests.test_streaming import drain
+from tests.support.tables import Tables, assert_same_rows, column, frame_of, physical_plan
+from tests.test_streaming import drain, send_chat
 from tideweir.functions.columns import as_schema
 from tideweir.jobs import chat, machines
+from tideweir.operators.drafts import lone_bursts, merge_bursts
 from tideweir.plans import chat_sql, drafts_sql
 from tideweir.sinks.tables import KeyedTable, read_table
 from tideweir.sources.files import stream_files, stream_json_lines
 from tideweir.sources.schemas import CHAT_EVENTS, CHAT_SCORES, MACHINE_READINGS
 from tideweir.sources.topics import stream_topic
-from tideweir.streaming.revisions import EventLog
+from tideweir.streaming.revisions import BurstMerger, EventLog
 
 STREAMS = {
     "csv": lambda spark, path: stream_files(spark, path, "topic string", file_format="csv"),
@@ -115,3 +116,34 @@ def test_stragglers_are_worked_in_from_their_own_stretch_of_time(spark, tmp_path
     assert "LessThanOrEqual(ts_ns" in pushed
     assert all(abs(moment - 5 * HOUR) < 600_000 * MS for moment in column(read, "ts_ns"))
     assert {folder.name for folder in tmp_path.glob("output/*/commit=*1-*-1/hour=*")} <= {"hour=4", "hour=5"}
+
+
+def test_a_straggler_is_sorted_into_its_frame_and_only_that_hour_is_read(spark, tmp_path):
+    first = [(1, "drafts", "ann", 10), (5, "drafts", None, 150), (6, "drafts", "bob", 9 * HOUR // MS)]
+    for rows in (first, [(3, "drafts", "cat", 150), (7, "drafts", "dan", 0)]):
+        send_chat(spark, f"{tmp_path}/inbox", *rows)
+        with results_of(KeyedTable, "_scan") as scans:
+            frames = chat.buffer_chat(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    assert column(frames.orderBy("frame_start_ns"), "user_names") == [["dan", "ann", "cat", None], ["bob"]]
+    assert {Path(file).parent.name for scan in scans[:-1] for file in scan.inputFiles()} == {"hour=0"}
+
+
+def test_a_straggler_joins_two_bursts_across_a_full_hour_and_reopens_no_others(spark, tmp_path):
+    hour = HOUR // MS
+    first = [(seq, "drafts", "ann", hour + ms) for seq, ms in enumerate([-1_401, -1_100, -900, -300, 0, 9 * hour])]
+    for rows in ([*first, (6, "drafts", "bob", hour - 600)], [(7, "drafts", "ann", hour - 600)]):
+        send_chat(spark, f"{tmp_path}/inbox", *rows)
+        with results_of(BurstMerger, "_stored_near") as reads:
+            bursts = chat.settle_drafts(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    found = sorted((row.seq, row.first_ts_ns // MS - hour, row.edits) for row in bursts.collect())
+    assert found == [(0, -1_401, 1), (4, -1_100, 5), (5, 9 * hour, 1), (6, -600, 1)]
+    assert [sorted(column(read, "seq")) for read in reads] == [[2, 4]]
+
+
+def test_overlapping_bursts_of_a_hot_author_merge_as_their_edits_would(spark, tmp_path, tiny_slices):
+    draw, edit = random.Random(5), {"topic": "drafts", "room": "lobby", "user_name": "ann", "chat_message": "hello"}
+    edits = [edit | {"seq": seq, "ts_ns": draw.randrange(-200, 200) * 100 * MS} for seq in range(300)]
+    write(tmp_path / "chat_events.parquet", CHAT_EVENTS, edits)
+    halves = [merge_bursts(lone_bursts(frame_of(spark, edits[start::2]))).toArrow() for start in (0, 1)]
+    merged = merge_bursts(spark.createDataFrame(pa.concat_tables(halves)))
+    assert_same_rows(merged, Tables(tmp_path).sql(drafts_sql.DRAFT_DEBOUNCE_STREAM))

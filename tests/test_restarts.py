@@ -120,6 +120,7 @@ POINTS = ("track_points", "point_id")
 SAMPLES = ("sensor_samples", "seq")
 FRAMES = ("camera_counts", "seq")
 CHAT = ("chat_events", "seq")
+SHUFFLED_CHAT = ("chat_events", SHUFFLED)
 LINES = ("landing_lines", "line_id")
 SHUFFLED_ARCHIVE = ("topic_messages", None)
 
@@ -153,8 +154,8 @@ CASES = [
     ),
     Case(chat.route_chat, *CHAT, equals(chat_sql.CHAT_FAN_OUT), shape=partial(merge_topics, marker="output")),
     Case(chat.average_sentiment, "chat_scores", "seq", equals(chat_sql.CHAT_RUNNING_SENTIMENT_STREAM)),
-    Case(chat.buffer_chat, *CHAT, equals(chat_sql.CHAT_FRAMES_PACK), {"lateness": CHAT_DISORDER}),
-    Case(chat.settle_drafts, *CHAT, equals(drafts_sql.DRAFT_DEBOUNCE_STREAM), {"lateness": CHAT_DISORDER}),
+    Case(chat.buffer_chat, *SHUFFLED_CHAT, equals(chat_sql.CHAT_FRAMES_PACK)),
+    Case(chat.settle_drafts, *SHUFFLED_CHAT, equals(drafts_sql.DRAFT_DEBOUNCE_STREAM)),
     Case(chat.track_typing, *CHAT, equals(drafts_sql.TYPING_SESSIONS), {"lateness": CHAT_DISORDER}),
     Case(chat.track_typing_strictly, *CHAT, equals(drafts_sql.TYPING_SESSIONS_LATE_STREAM)),
     Case(chat.publish_drafts, *CHAT, test_chat.assert_drafts_published, {"lateness": CHAT_DISORDER}),
@@ -250,8 +251,8 @@ def test_polling_and_downsampling_survives_cuts_and_crashes(spark, awkward, tmp_
 def test_nothing_that_waits_is_late_however_it_is_cut_into_batches(spark, awkward, tmp_path, job):
     case = next(case for case in CASES if case.job is job)
     list(arrivals(awkward, case.table, SHUFFLED, tmp_path / "inbox"))
-    options = RunOptions(files_per_batch=1)
-    result = job(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", lateness=timedelta(0), options=options)
+    strictest = dict.fromkeys(case.parameters.keys() & {"lateness"}, timedelta(0))
+    result = job(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", options=RunOptions(files_per_batch=1), **strictest)
     case.check(case.shape(result), awkward)
 
 

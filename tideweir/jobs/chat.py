@@ -21,17 +21,11 @@ from tideweir.models.sentiment import (
 from tideweir.models.word_evidence import WordEvidenceModel
 from tideweir.operators.censoring import Censor, term_usage
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGE_KEY, MESSAGES, is_sent, room_view, verdicts
-from tideweir.operators.drafts import QUIET_PERIOD, describe_bursts, edit_runs, edits_and_sends
+from tideweir.operators.drafts import QUIET_PERIOD, edits_and_sends, lone_bursts
 from tideweir.operators.frames import FRAME_SPAN, encode_frames, unpack_frames
 from tideweir.operators.messages import message_key
 from tideweir.operators.shaping import merge_topics, with_lineage
-from tideweir.operators.typing_activity import (
-    TYPING_TIMEOUT,
-    describe_sessions,
-    draft_moods,
-    typing_events,
-    typing_runs,
-)
+from tideweir.operators.typing_activity import TYPING_TIMEOUT, draft_moods, typing_events
 from tideweir.session import spread
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
 from tideweir.sinks.topics import TopicFolder
@@ -39,8 +33,8 @@ from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.schemas import BANNED_TERMS, CHAT_EVENTS, CHAT_SCORES
 from tideweir.sources.word_lists import read_word_list
 from tideweir.streaming import stateful
-from tideweir.streaming.event_time import DEFAULT_LATENESS, DraftPublisher, FrameBuffer, SessionTracker
-from tideweir.streaming.revisions import MoodPanel, SentimentMatcher, with_verdicts
+from tideweir.streaming.event_time import DEFAULT_LATENESS, DraftPublisher, SessionTracker
+from tideweir.streaming.revisions import BurstMerger, FramePacker, MoodPanel, SentimentMatcher, with_verdicts
 from tideweir.streaming.runner import ONCE, Batch, RunOptions, fan_out, run_per_backlog, run_stream
 
 CHAT_STREAM = ("topic", "room")
@@ -247,37 +241,25 @@ def publish_frames(
 
 
 def buffer_chat(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    span: timedelta = FRAME_SPAN,
-    lateness: timedelta = DEFAULT_LATENESS,
-    max_jump: timedelta | None = None,
-    options: RunOptions = ONCE,
+    spark: SparkSession, source: str, output: str, *, span: timedelta = FRAME_SPAN, options: RunOptions = ONCE
 ) -> DataFrame:
-    """Pack each topic and room into frames of parallel arrays, into ``settled``. The result adds the open frames."""
-    buffer = FrameBuffer(spark, output, CHAT_STREAM, FRAME_ARRAYS, span, lateness, max_jump)
+    """Pack each topic and room into ``frames`` of parallel arrays. A row joins its frame whenever it arrives."""
+    packer = FramePacker(spark, output, CHAT_STREAM, FRAME_ARRAYS, span)
     events = _chat(spark, source, options).select("seq", "topic", *MESSAGE_KEY, "chat_message")
-    run_per_backlog(events, buffer, f"{output}/checkpoint", options)
-    return buffer.read()
+    run_stream(events, packer, f"{output}/checkpoint", options)
+    return packer.frames.read().drop("hour", "seqs")
 
 
 def settle_drafts(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    quiet: timedelta = QUIET_PERIOD,
-    lateness: timedelta = DEFAULT_LATENESS,
-    max_jump: timedelta | None = None,
-    options: RunOptions = ONCE,
+    spark: SparkSession, source: str, output: str, *, quiet: timedelta = QUIET_PERIOD, options: RunOptions = ONCE
 ) -> DataFrame:
-    """Thin a stream of edits to the last of each burst, into ``settled``. The result adds the open bursts."""
-    tracker = SessionTracker(spark, output, edit_runs, quiet, describe_bursts, lateness, max_jump=max_jump)
-    edits = edits_and_sends(_chat(spark, source, options)).where(F.col("topic") == DRAFTS)
-    run_per_backlog(edits, tracker, f"{output}/checkpoint", options)
-    return tracker.read()
+    """Thin a stream of edits to the last of each burst, in ``bursts``, open ones included.
+
+    An edit counts whenever it arrives, and may join two stored bursts. `publish_drafts` hands settled edits on once.
+    """
+    merger = BurstMerger(spark, output, quiet)
+    run_stream(lone_bursts(_chat(spark, source, options)), merger, f"{output}/checkpoint", options)
+    return merger.bursts.read().drop("hour")
 
 
 def publish_drafts(
@@ -310,8 +292,7 @@ def track_typing(
     options: RunOptions = ONCE,
 ) -> DataFrame:
     """Write each typing session to ``settled`` once it has ended. The result lets the open ones time out."""
-    describe = partial(describe_sessions, timeout=timeout)
-    tracker = SessionTracker(spark, output, typing_runs, timeout, describe, lateness, max_jump=max_jump)
+    tracker = SessionTracker(spark, output, timeout, lateness, max_jump=max_jump)
     events = typing_events(_chat(spark, source, options)).select("seq", "topic", *MESSAGE_KEY)
     run_per_backlog(events, tracker, f"{output}/checkpoint", options)
     return tracker.read()
@@ -331,8 +312,7 @@ def track_typing_strictly(
     Lag is judged in the order of ``seq``, so the result does not depend on when the job runs. Returns the
     sessions and the late rows together, told apart by ``kind``.
     """
-    describe = partial(describe_sessions, timeout=timeout)
-    tracker = SessionTracker(spark, output, typing_runs, timeout, describe, lateness, by_arrival=True)
+    tracker = SessionTracker(spark, output, timeout, lateness, by_arrival=True)
     run_per_backlog(typing_events(_chat(spark, source, options)), tracker, f"{output}/checkpoint", options)
     kinds = {
         "session": tracker.read().withColumnsRenamed({"first_seq": "seq", "start_ns": "ts_ns"}),

@@ -15,8 +15,7 @@ from tideweir.functions.times import nanos
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.ordering import FRESH, after_carried
-from tideweir.operators.sessions import as_runs
-from tideweir.operators.timeline import Timeline, nearest, previous, running_sum
+from tideweir.operators.timeline import Timeline, nearest, overall_max, previous, running_max, running_sum
 
 QUIET_PERIOD = timedelta(milliseconds=300)
 PUBLISHED_SCHEMA = (
@@ -88,14 +87,36 @@ def draft_contexts(followed: DataFrame) -> DataFrame:
     return latest_by_key(needed, AUTHOR, ["ts_ns", "seq"]).withColumn("topic", F.lit(MESSAGES))
 
 
-def edit_runs(chat: DataFrame) -> DataFrame:
-    """The edits as runs for `merge_runs`, whose sessions are then the bursts of typing."""
-    return as_runs(edits_and_sends(chat).where(F.col("topic") == DRAFTS).select(*_EDIT_COLUMNS))
+def lone_bursts(chat: DataFrame) -> DataFrame:
+    """Each edit as a burst of its own. A burst is its last edit, with its ``first_ts_ns`` and number of ``edits``."""
+    edits = edits_and_sends(chat).where(F.col("topic") == DRAFTS)
+    return edits.select(*_EDIT_COLUMNS, F.col("ts_ns").alias("first_ts_ns"), F.lit(1).cast("long").alias("edits"))
 
 
-def describe_bursts(sessions: DataFrame) -> DataFrame:
-    """Merged `edit_runs` as the last edit of each burst, its ``first_ts_ns`` and its number of ``edits``."""
-    return sessions.select(*_EDIT_COLUMNS, F.col("start_ns").alias("first_ts_ns"), F.col("length").alias("edits"))
+def merge_bursts(bursts: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
+    """Join each author's bursts that overlap or lie at most ``quiet`` apart.
+
+    The result can be merged with further edits, of any age, and is the same in whichever order they come.
+    """
+    # The earliest start is the greatest of the negated ones.
+    earliness = -F.col("first_ts_ns")
+    is_last = F.coalesce(-F.col("_later") - F.col("ts_ns") > nanos(quiet), F.lit(True))
+    merged = {
+        "first_ts_ns": -F.coalesce("_before._later", "_earliest"),
+        "edits": F.col("_edits") - F.coalesce("_before._edits", F.lit(0)),
+    }
+    return (
+        Timeline.of(bursts, AUTHOR, ["ts_ns", "seq"])
+        .scan(
+            _later=running_max(earliness, ahead=True, inclusive=False),
+            _earliest=overall_max(earliness),
+            _edits=running_sum("edits"),
+        )
+        .where(is_last)
+        .scan(_before=previous(F.struct("_later", "_edits")))
+        .rows.withColumns(merged)
+        .select(*bursts.columns)
+    )
 
 
 def number_drafts(chat: DataFrame) -> DataFrame:

@@ -1,33 +1,32 @@
-"""Chat operators on a stream that need their rows in event-time order, exact to the nanosecond.
+"""Chat operators on a stream that hand each result on once, and so must know when it is final.
 
 Spark's watermark is one clock for a whole stream, so one busy or badly stamped room would close the
 sessions of all others. These handlers for `run_per_backlog` keep each room's newest ``ts_ns`` in a table
 instead. The rows of a batch are joined to it and go through the ordinary table operator together with
 their rooms' unfinished rows. What lies more than the allowed lateness behind its room is final.
+
+Results that may be revised need none of this; see `tideweir.streaming.revisions`.
 """
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import Names
-from tideweir.functions.numbers import align
 from tideweir.functions.times import nanos
 from tideweir.operators.chat import AUTHOR, DRAFTS, MESSAGES
 from tideweir.operators.clocks import advance_clocks
 from tideweir.operators.drafts import PUBLISHED_SCHEMA, QUIET_PERIOD, draft_contexts, follow_drafts, published
-from tideweir.operators.frames import FRAME_SPAN, pack_frames
 from tideweir.operators.keyed import lookup
 from tideweir.operators.messages import decode_records, encode_messages
 from tideweir.operators.ordering import FRESH, after_carried
 from tideweir.operators.sessions import merge_runs
 from tideweir.operators.timeline import Timeline, running_max
+from tideweir.operators.typing_activity import describe_sessions, typing_runs
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
 from tideweir.streaming.runner import Batch
@@ -106,66 +105,35 @@ class RoomOperator(ABC):
 
 
 class SessionTracker(RoomOperator):
-    """`merge_runs` per author, into ``settled``. An open session is held as one row, and an idle author as none.
-
-    ``to_runs`` makes runs of chat rows, and ``describe`` gives merged runs the columns of the results.
-    """
+    """Typing sessions, into ``settled``. An open session is held as one row, and an idle author as none."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        to_runs: Callable[[DataFrame], DataFrame],
-        gap: timedelta,
-        describe: Callable[[DataFrame], DataFrame],
+        timeout: timedelta,
         lateness: timedelta = DEFAULT_LATENESS,
         by_arrival: bool = False,
         max_jump: timedelta | None = None,
     ):
         super().__init__(spark, folder, lateness, by_arrival, max_jump)
         self.settled = AppendTable(spark, f"{folder}/settled")
-        self._to_runs, self._gap, self._describe = to_runs, gap, describe
+        self._timeout = timeout
 
     def admit(self, rows: DataFrame) -> DataFrame:
-        return self._to_runs(rows)
+        return typing_runs(rows)
 
     def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
         is_behind = F.col("ts_ns") < F.col(_HORIZON)
-        sessions = batch.keep(merge_runs(rows.where(is_behind), AUTHOR, self._gap))
-        is_open = F.col("stopped_ns").isNull() & (F.col("ts_ns") + nanos(self._gap) >= F.col(_HORIZON))
-        self.settled.append(self._describe(sessions.where(~is_open)), batch.token)
+        sessions = batch.keep(merge_runs(rows.where(is_behind), AUTHOR, self._timeout))
+        is_open = F.col("stopped_ns").isNull() & (F.col("ts_ns") + nanos(self._timeout) >= F.col(_HORIZON))
+        self.settled.append(describe_sessions(sessions.where(~is_open), timeout=self._timeout), batch.token)
         return rows.where(~is_behind).unionByName(sessions.where(is_open).drop("stopped_ns"))
 
     def read(self) -> DataFrame:
         """The settled sessions, and the open ones as they would settle if the stream ended now."""
-        return self.settled.read().unionByName(self._describe(merge_runs(self.held.read(), AUTHOR, self._gap)))
-
-
-class FrameBuffer(RoomOperator):
-    """`pack_frames` into ``settled``. ``key`` must include the room."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Names,
-        arrays: Mapping[str, str],
-        span: timedelta = FRAME_SPAN,
-        lateness: timedelta = DEFAULT_LATENESS,
-        max_jump: timedelta | None = None,
-    ):
-        super().__init__(spark, folder, lateness, max_jump=max_jump)
-        self.settled = AppendTable(spark, f"{folder}/settled")
-        self._key, self._arrays, self._span = key, arrays, span
-
-    def settle(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        is_complete = align("ts_ns", nanos(self._span)) + nanos(self._span) <= F.col(_HORIZON)
-        self.settled.append(pack_frames(rows.where(is_complete), self._key, self._arrays, self._span), batch.token)
-        return rows.where(~is_complete)
-
-    def read(self) -> DataFrame:
-        """The settled frames, and the open ones as they stand."""
-        return self.settled.read().unionByName(pack_frames(self.held.read(), self._key, self._arrays, self._span))
+        still_open = merge_runs(self.held.read(), AUTHOR, self._timeout)
+        return self.settled.read().unionByName(describe_sessions(still_open, timeout=self._timeout))
 
 
 class DraftPublisher(RoomOperator):

@@ -1,12 +1,14 @@
-"""Results of two chat streams that are revised whenever a row arrives, so that no row is ever too late.
+"""Results of chat streams that are revised whenever a row arrives, so that no row is ever too late.
 
-Rows are appended to the table ``events``, sorted by time. A batch reads back only the stretches of time that
-its rows can affect, runs the ordinary table operators on those, and upserts the results, which lie in one
-partition per hour. A straggler therefore costs its own stretch and hour, however old it is.
+A batch reads back only the stretches of time that its rows can affect, runs the ordinary table operators on
+those, and upserts the results, which lie in one partition per hour. A straggler therefore costs its own
+stretch and hour, however old it is, and a row with a wrong time harms no other. Where the results alone do not
+tell enough, the rows are also appended to the table ``events``, sorted by time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -15,10 +17,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import ColumnOrName, as_column
+from tideweir.functions.columns import ColumnOrName, Names, as_column, as_names
 from tideweir.functions.numbers import align, floor_div
 from tideweir.functions.times import HOUR, MINUTE, from_epoch, nanos, to_epoch, utc_date
 from tideweir.operators.chat import AUTHOR, MESSAGE_KEY, attach_sentiment
+from tideweir.operators.drafts import QUIET_PERIOD, merge_bursts
+from tideweir.operators.frames import FRAME_SPAN, pack_frames
 from tideweir.operators.keyed import lookup
 from tideweir.operators.typing_activity import (
     TYPING_TIMEOUT,
@@ -36,7 +40,7 @@ _SLOT_NS = nanos(MINUTE)
 
 
 def with_verdicts(chat: DataFrame, chat_verdicts: DataFrame) -> DataFrame:
-    """The one stream that the handlers here take."""
+    """The one stream that `SentimentMatcher` and `MoodPanel` take."""
     scores = chat_verdicts.withColumn(_IS_VERDICT, F.lit(True))
     return chat.withColumn(_IS_VERDICT, F.lit(False)).unionByName(scores, allowMissingColumns=True)
 
@@ -93,6 +97,48 @@ class EventLog(AppendTable):
         return self.read().where(stretches.in_dates()).where(stretches.touch("ts_ns", "ts_ns"))
 
 
+class FramePacker:
+    """`pack_frames` on a stream, into ``frames``. A frame lists its ``seqs``, by which later rows are sorted in."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Names, arrays: Mapping[str, str], span: timedelta = FRAME_SPAN
+    ):
+        self._key, self._arrays, self._span = as_names(key), {**arrays, "seqs": "seq"}, span
+        self.frames = KeyedTable(spark, f"{folder}/frames", ["hour", *self._key, "frame_start_ns"], divided_by="hour")
+
+    def __call__(self, batch: Batch) -> None:
+        columns, start = {"timestamps": "ts_ns", **self._arrays}, align("ts_ns", nanos(self._span))
+        rows = batch.rows.select(*self._key, *columns.values())
+        touched = rows.withColumns({"frame_start_ns": start, "hour": _hour_of(start)})
+        if (stored := self.frames.rows_for(touched, before=batch.token)) is not None:
+            rows = rows.union(stored.select(*self._key, F.inline(F.arrays_zip(*columns))))
+        frames = pack_frames(rows, self._key, self._arrays, self._span)
+        self.frames.upsert(frames.withColumn("hour", _hour_of("frame_start_ns")), batch.token)
+
+
+class BurstMerger:
+    """`merge_bursts` on a stream of `lone_bursts`, into ``bursts``. Only the last edit of each is stored."""
+
+    def __init__(self, spark: SparkSession, folder: str, quiet: timedelta = QUIET_PERIOD):
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", ["hour", "seq"], divided_by="hour")
+        self._quiet = quiet
+
+    def __call__(self, batch: Batch) -> None:
+        longest = self.bursts.notes(before=batch.token).get("longest_ns")
+        reopened = None if longest is None else batch.keep(self._stored_near(batch, longest))
+        parts = batch.rows if reopened is None else batch.rows.unionByName(reopened.drop("hour"))
+        bursts = batch.keep(merge_bursts(parts, self._quiet).withColumn("hour", _hour_of("ts_ns")))
+        longest = max(longest or 0, bursts.agg(F.max(F.col("ts_ns") - F.col("first_ts_ns"))).first()[0] or 0)
+        self.bursts.upsert(bursts, batch.token, {"longest_ns": longest}, remove=reopened)
+
+    def _stored_near(self, batch: Batch, longest: int) -> DataFrame:
+        """The earlier bursts of the batch's authors that its edits may join. None lasts over ``longest``."""
+        edits, quiet = batch.keep(batch.rows), nanos(self._quiet)
+        stretches = Stretches.around(edits.withColumn("ts_ns", F.col("ts_ns") - quiet), "ts_ns", 2 * quiet + 1)
+        stored = self.bursts.read(before=batch.token).where(stretches.in_hours(later_by=longest))
+        return _among(stored.where(stretches.touch("first_ts_ns", "ts_ns")), edits.select(*AUTHOR).distinct())
+
+
 class SentimentMatcher:
     """`attach_sentiment` on streams, into ``messages``."""
 
