@@ -43,6 +43,7 @@ JOBS = (
     machines.poll_and_downsample,
     machines.downsample_topic,
     machines.downsample_to_points,
+    machines.downsample_live,
     machines.downsample_open_windows,
     machines.downsample_strictly,
     machines.keep_latest_readings,

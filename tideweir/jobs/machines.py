@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.text import stable_uuid
 from tideweir.functions.times import DAY, HOUR, MINUTE, utc_date, window_end
-from tideweir.operators.downsampling import coarsen_totals, window_progress, window_totals, with_event_time
+from tideweir.operators.downsampling import coarsen_totals, downsample, window_progress, window_totals, with_event_time
 from tideweir.operators.keyed import latest_by_key
 from tideweir.operators.messages import decode_records, encode_messages, header, message_key
 from tideweir.operators.shaping import merge_topics
-from tideweir.session import cached, spread
+from tideweir.session import cached, overridden, spread
 from tideweir.sinks.points import PointTable
 from tideweir.sinks.tables import AppendTable, KeyedTable
 from tideweir.sinks.topics import TopicFolder
@@ -28,8 +28,9 @@ from tideweir.sources.polling import MISSED_POLL, stream_polls
 from tideweir.sources.schemas import MACHINE_FIELDS, MACHINE_READINGS, MACHINE_TAGS
 from tideweir.sources.topics import stream_topic
 from tideweir.streaming import stateful
+from tideweir.streaming.managed_state import STATE_STORE_SETTINGS
 from tideweir.streaming.progress import ProgressLog
-from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, repeat, run_per_backlog, run_stream
+from tideweir.streaming.runner import ONCE, RETRYING, Batch, RunOptions, repeat, run_per_backlog, run_stream, run_writer
 
 POLL_INTERVAL = timedelta(seconds=30)
 DEFAULT_MEASUREMENT = "measurement1"
@@ -174,6 +175,32 @@ def downsample_to_points(
     return points.read_points()
 
 
+def downsample_live(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    fields: Sequence[str] = MACHINE_FIELDS,
+    window: timedelta = MINUTE,
+    lateness: timedelta = timedelta(0),
+    options: RunOptions = ONCE,
+) -> DataFrame:
+    """Average fields per machine and window in one streaming query, appending closed windows to ``windows`` by date.
+
+    Open windows lie in Spark's state store, and its watermark closes them once any reading is ``lateness`` past their
+    end. Readings that come after that are dropped and show only in the query's progress reports;
+    `downsample_to_points` keeps their totals. A batch takes all waiting files, so none of those is late.
+    """
+    if options.files_per_batch is not None:
+        raise ValueError("files wait in no order of time, so cutting them into batches would drop readings as late")
+    readings = identified(_stream(spark, source, options), fields)
+    means = downsample(readings, "machine_id", fields, window, lateness).withColumn("date", utc_date("time"))
+    writer = means.writeStream.format("parquet").partitionBy("date").option("path", f"{output}/windows")
+    with overridden(spark, STATE_STORE_SETTINGS):
+        run_writer(spark, writer, f"{output}/checkpoint", options)
+    return spark.read.schema(means.schema).parquet(f"{output}/windows").drop("date")
+
+
 def downsample_topic(
     spark: SparkSession,
     source: str,

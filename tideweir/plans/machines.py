@@ -50,6 +50,11 @@ def machine_downsample_fields(spark: SparkSession, tables: str) -> DataFrame:
     return downsample(machines.identified(load(spark, tables, _READINGS), MACHINE_FIELDS), "machine_id", MACHINE_FIELDS)
 
 
+def machine_downsample_live_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The one-minute means of all four fields that a stream's watermark has closed."""
+    return machines.downsample_live(spark, path_of(tables, _READINGS), work_folder(spark, "live-windows"))
+
+
 def machine_downsample_current_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The last mean temperature published for each minute, open minutes included."""
     return machines.downsample_open_windows(spark, path_of(tables, _READINGS), work_folder(spark, "open-windows"))

@@ -40,6 +40,8 @@ MACHINE_DOWNSAMPLE_FIELDS = f"""
     FROM identified GROUP BY machine_id, time
 """
 
+MACHINE_DOWNSAMPLE_LIVE_STREAM = f"SELECT * FROM ({MACHINE_DOWNSAMPLE_FIELDS}) QUALIFY time < max(time) OVER ()"
+
 MACHINE_DOWNSAMPLE_CURRENT_STREAM = f"""
     WITH {_TIMED}
     SELECT machine_id, time, count(*) AS readings, avg(temperature) AS temperature
