@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import AWKWARD_TEXTS, Prose, by_id, documents
-from tests.support.tables import column, physical_plan, rows_of
+from tests.support.tables import assert_same_rows, column, physical_plan, rows_of
+from tideweir.llm import quality
 from tideweir.llm.counterfactuals import swapped_sentences
 from tideweir.llm.learning import fit_logistic, labelled_sample, sigmoid
-from tideweir.llm.quality import co_train
+from tideweir.llm.quality import co_train, co_training
 from tideweir.llm.toxicity import ToxicityModel, train_toxicity
 
 
@@ -55,6 +56,31 @@ def test_the_page_view_learns_unlabelled_hosts_from_the_content_view(crawl, qual
     assert mean(column(scored, "quality_score")) == pytest.approx(mean(truth), abs=0.02)
 
 
+def test_the_training_corpus_is_judged_as_any_other_but_described_only_once(spark, crawl, monkeypatch):
+    prose, described, describe = Prose(9), spark.sparkContext.accumulator(0), quality.describe_content
+    texts = [prose.text().replace("\n", " "), prose.junk().replace("\n", " "), None, ""] * 3
+    rivals = documents(spark, texts, [2_000] * 8 + [None] * 4, host=["1-1.example", "0-1.example", None, ""] * 3)
+    docs = crawl[0].union(rivals).withColumns({name: F.lit("mine") for name in ("id", "digest", "page", "content")})
+
+    def counting(texts):
+        described.add(len(texts))
+        return describe(texts)
+
+    monkeypatch.setattr(quality, "describe_content", counting)
+    with co_training(docs, crawl[1], metadata=["host"]) as corpus:
+        scores, by_broadcast = corpus.scores(), corpus.keep()
+        monkeypatch.setattr(quality, "MAX_BROADCAST_REJECTS", 0)
+        by_shuffle = corpus.keep()
+    scores, by_broadcast, by_shuffle = map(rows_of, (scores, by_broadcast, by_shuffle))
+    assert described.value == docs.count()
+
+    expected = corpus.model.score(docs).select(*scores[0])
+    assert Counter(tuple(row.values()) for row in scores) == Counter(map(tuple, expected.collect()))
+    assert_same_rows(by_broadcast, corpus.model.keep(docs))
+    assert_same_rows(by_shuffle, by_broadcast)
+    assert [column(by_shuffle, "text").count(text) for text in texts[:2]] == [3, 0]
+
+
 def test_quality_scores_for_awkward_rows(spark, quality_model):
     hosts = pa.nulls(len(AWKWARD_TEXTS), pa.string())
     docs = documents(spark, AWKWARD_TEXTS, host=hosts).withColumn("quality_score", F.lit("mine"))

@@ -5,15 +5,18 @@ sees what a document says and another the facts about its page. Time and again,
 of the whole corpus that it is surest of and hands them to the other. Both are calibrated on labelled
 documents that neither has learned from, and their evidence is then added.
 
-Training reads the texts once and keeps about a hundred bytes per document. Scoring is map-only.
+Training describes each text once, in about a hundred bytes, and the corpus is then judged by those descriptions.
+Scoring other documents is map-only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,11 @@ from tideweir.llm.batches import where_computed, whole_text, with_computed
 from tideweir.llm.learning import fit_logistic, labelled_sample, log_losses, sigmoid
 from tideweir.llm.quality_views import content_features, describe_content, describe_page, page_features
 from tideweir.llm.staging import staging
+from tideweir.session import cut_lineage
 
+MAX_BROADCAST_REJECTS = 1_000_000
+
+_SCORES = "content_score double, page_score double, quality_score double"
 _FEATURES = {"content": content_features, "page": page_features}
 _TEACHER_OF = {"content": "page", "page": "content"}
 _RIDGE = {"content": 0.3, "page": 3.0}
@@ -64,23 +71,63 @@ class QualityModel:
         A null text counts as empty, and is scored like any other. Every row is kept, equal rows get
         equal scores, and columns with the names of the results are replaced.
         """
-        outputs = "content_score double, page_score double, quality_score double"
-        return with_computed(docs, self._inputs(docs, text), outputs, self._chances)
+        return with_computed(docs, self._inputs(docs, text), _SCORES, self._text_chances)
 
     def keep(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, whose ``quality_score`` is at least ``threshold``."""
-        return where_computed(docs, self._inputs(docs, text), lambda *views: self._chances(*views)[2] >= threshold)
+        return where_computed(docs, self._inputs(docs, text), lambda *views: self._text_chances(*views)[2] >= threshold)
+
+    def chances(self, contents: pa.Array, pages: pa.Array) -> list[np.ndarray]:
+        """The three scores of documents that are already described."""
+        content, page = self.content.log_odds(contents), self.page.log_odds(pages)
+        # Both views include the prior, which must count only once.
+        return [sigmoid(odds).round(9) for odds in (content, page, content + page - self.prior_log_odds)]
 
     def _inputs(self, docs: DataFrame, text: str) -> list:
         return [whole_text(text), describe_page(docs, self.metadata, whole_text(text))]
 
-    def _chances(self, texts: pa.Array, pages: pa.Array) -> list[np.ndarray]:
-        content, page = self.content.log_odds(describe_content(texts)), self.page.log_odds(pages)
-        # Both views include the prior, which must count only once.
-        return [sigmoid(odds).round(9) for odds in (content, page, content + page - self.prior_log_odds)]
+    def _text_chances(self, texts: pa.Array, pages: pa.Array) -> list[np.ndarray]:
+        return self.chances(describe_content(texts), pages)
+
+
+@dataclass(frozen=True)
+class TrainedCorpus:
+    """A model with the documents that it has learned from, which it judges without describing their texts again."""
 
+    model: QualityModel
+    docs: DataFrame
+    descriptions: DataFrame
+    id_column: str
+    text: str
 
-def co_train(
+    def scores(self) -> DataFrame:
+        """For every row, repeated ones and those without an id too, its id and the scores of `QualityModel.score`."""
+        scored = with_computed(self.descriptions, [F.col(view) for view in _FEATURES], _SCORES, self.model.chances)
+        return cut_lineage(scored.drop("digest", *_FEATURES).withColumnRenamed("id", self.id_column))
+
+    def keep(self, threshold: float = 0.5) -> DataFrame:
+        """The rows of `QualityModel.keep`. Rows that share an id, or have none, are each judged by themselves.
+
+        Up to `MAX_BROADCAST_REJECTS` rejected rows are broadcast, as two hashes each; more are joined by a shuffle.
+        """
+        views, names = [F.col(view) for view in _FEATURES], [f"hash_{uuid.uuid4().hex}" for _ in range(2)]
+        model = self.model
+        rejected = where_computed(self.descriptions, views, lambda *described: model.chances(*described)[2] < threshold)
+        rejected = cut_lineage(rejected.select("digest", F.xxhash64("id", "page")).distinct().toDF(*names))
+        side = F.broadcast(rejected) if rejected.count() <= MAX_BROADCAST_REJECTS else rejected
+        whole = whole_text(self.text)
+        origin = F.xxhash64(self.id_column, describe_page(self.docs, model.metadata, whole))
+        return self.docs.join(side, (F.xxhash64(whole) == side[0]) & (origin == side[1]), "left_anti")
+
+
+def co_train(docs: DataFrame, labels: DataFrame, label: str = "quality", **settings: Any) -> QualityModel:
+    """The model of `co_training`, for scoring other documents."""
+    with co_training(docs, labels, label, **settings) as corpus:
+        return corpus.model
+
+
+@contextmanager
+def co_training(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
@@ -92,9 +139,11 @@ def co_train(
     exchanges: int = 3,
     labels_per_exchange: int = 2_000,
     confidence: float = 0.95,
-) -> QualityModel:
+) -> Iterator[TrainedCorpus]:
     """Learn from ``labels`` (1 good, 0 bad) for some of ``docs``, and from all the others.
 
+    The descriptions are stored for the length of the block. Results taken from the corpus in it stay valid.
+
     The models are fitted on at most ``max_labelled`` labelled documents. In each of the ``exchanges`` a
     view offers at most ``labels_per_exchange`` more, whose label it gives a chance of ``confidence`` or
     above. The other view declines them if they make it clearly worse on the calibration documents.
@@ -128,7 +177,8 @@ def co_train(
                 retrained = _fit_view(name, sample, extended, prior) if len(offered) else views[name]
                 if retrained.loss <= _TOLERATED_LOSS * views[name].loss:
                     views[name], received[name] = retrained, extended
-    return QualityModel(views["content"], views["page"], prior, tuple(metadata))
+        model = QualityModel(views["content"], views["page"], prior, tuple(metadata))
+        yield TrainedCorpus(model, docs, corpus, id_column, text)
 
 
 def _targets(rows: pa.Table) -> np.ndarray:

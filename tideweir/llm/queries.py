@@ -19,7 +19,7 @@ from tideweir.llm.html_text import extract_main_text
 from tideweir.llm.jaccard import JaccardJoin
 from tideweir.llm.language_model import train_language_model
 from tideweir.llm.mixing import fit_mixture, train_domains, with_group_totals
-from tideweir.llm.quality import co_train
+from tideweir.llm.quality import co_training
 from tideweir.llm.token_counts import PieceCounter, count_tokens
 from tideweir.llm.toxicity import train_toxicity
 from tideweir.plans.catalog import path_of
@@ -41,8 +41,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's chance of being good, by its content, by its page, and by both."""
-    docs = spread(load(spark, tables, "documents"))
-    scored = co_train(docs, load(spark, tables, "labels")).score(docs)
+    with co_training(spread(load(spark, tables, "documents")), load(spark, tables, "labels")) as corpus:
+        scored = corpus.scores()
     keep = F.col("quality_score") >= 0.5
     return scored.select("doc_id", "quality_score", keep.alias("keep"), "content_score", "page_score")
 
