@@ -1,6 +1,7 @@
 """Exact and approximate vector search against brute force."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from tests.support import by_hand
 from tests.support.tables import assert_same_rows, column, frame_of, physical_plan, rows_of
 from tideweir.functions.columns import as_schema
 from tideweir.jobs.vectors import VECTOR_TOPIC, build_cell_index, search_cell_index
-from tideweir.operators.neighbours import approximate_neighbours
+from tideweir.operators import search
+from tideweir.operators.neighbours import approximate_neighbours, recall_by_probes, with_nearest_cells
 from tideweir.operators.search import best_per_task, search_cells, similarity_search
 from tideweir.session import overridden
 
@@ -39,6 +41,49 @@ def test_every_method_finds_the_same_hits_and_breaks_ties_by_id(spark, method):
         assert_same_rows(hits, expected)
 
 
+def hits_by_hand(stored, asked, k=10):
+    return [
+        {"query_id": number, "rank": rank, "hit_id": hit, "score": score}
+        for number, query in enumerate(asked)
+        for rank, hit, score in by_hand.best_matches(query, dict(enumerate(stored)), k)
+    ]
+
+
+def test_queries_with_more_hits_than_a_task_may_hold_are_not_broadcast(spark):
+    asked = np.random.default_rng(7).normal(size=(30_000, 3))
+    hits = similarity_search(table_of(spark, asked[:12]), table_of(spark, asked), 3)
+    assert "CoGroup" in physical_plan(hits)
+    assert hits.count() == 300_000
+
+
+@pytest.mark.parametrize("dimension", [4, 12], ids=["many ties", "few ties"])
+def test_a_wide_block_of_vectors_gives_the_same_hits(spark, dimension):
+    stored = np.random.default_rng(8).choice([-1.0, 1.0, 2.0], size=(3_001, dimension))
+    hits = similarity_search(table_of(spark, stored).coalesce(1), table_of(spark, stored[-8:]), dimension)
+    assert_same_rows(hits, hits_by_hand(stored, stored[-8:]))
+
+
+def test_more_tiles_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "_VECTORS_PER_TASK", 100)
+    monkeypatch.setattr(search, "_HITS_PER_TASK", 1_000)
+    stored = np.random.default_rng(9).normal(size=(300, 4))
+    vectors, queries = (table_of(spark, side).withColumn("cell", F.lit(0)) for side in (stored, stored[:50]))
+    hits = search_cells(vectors, queries, tile_rows=25)
+    # 24 tiles hold 1,200 vectors and give 6,000 hits.
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", physical_plan(hits)) == ["6", "12", "12"]
+    assert_same_rows(hits, hits_by_hand(stored, stored[:50]))
+
+
+def test_the_recall_curve_is_the_same_from_tiles(spark, monkeypatch):
+    pick, centres = np.random.default_rng(10), np.eye(4)
+    stored, asked = (table_of(spark, pick.choice([-1.0, 1.0, 2.0], size=(count, 4))) for count in (300, 40))
+    members = with_nearest_cells(stored, centres)
+    expected = rows_of(recall_by_probes(members, asked, centres))
+    assert max(column(expected, "hits")) == 400
+    monkeypatch.setattr(search, "MAX_HELD_HITS", 50)
+    assert_same_rows(recall_by_probes(members, asked, centres), expected)
+
+
 def test_a_small_collection_gives_fewer_hits_and_no_queries_give_none(spark):
     vectors = table_of(spark, np.eye(3))
     assert similarity_search(vectors, vectors, 3).count() == 9

@@ -63,7 +63,8 @@ def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1)
 def _top_columns(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     # Rounding keeps equal vectors together, whatever their place in the matrix product.
     distances = -np.round(unit_rows(matrix) @ centres.T, 9)
-    return np.argpartition(distances, count - 1, axis=1)[:, :count]
+    # A view would keep the places of all centres in memory.
+    return np.argpartition(distances, count - 1, axis=1)[:, :count].copy()
 
 
 def cell_radii(members: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -214,10 +215,12 @@ def recall_by_probes(members: DataFrame, queries: DataFrame, centres: np.ndarray
             counts.append((scores >= np.take_along_axis(scores, own[:, None], axis=1)).sum(axis=1))
         return pa.array(np.concatenate(counts))
 
-    # With its cell as its id, each hit names the cell in which it lies.
-    by_cell = members.select(F.col("cell").alias("id"), "vector")
+    # The upper half of a hit's id names the cell in which it lies. The lower spreads a large cell over the tiles.
+    place = F.shiftleft(F.col("cell").cast("long"), 32) + F.pmod(F.xxhash64("id"), F.lit(1 << 32))
+    by_cell = members.select(place.alias("id"), "vector")
     hits = search_distinct(queries, lambda distinct: similarity_search(by_cell, distinct, centres.shape[1], k))
     asked = hits.join(queries.select(F.col("id").alias("query_id"), "vector"), "query_id")
-    gains = asked.select(probes_to_reach("vector", "hit_id").alias("probes")).groupBy("probes").count()
+    probes = probes_to_reach("vector", F.shiftright("hit_id", 32))
+    gains = asked.select(probes.alias("probes")).groupBy("probes").count()
     curve = Timeline.of(cut_lineage(gains), (), "probes").scan(hits=running_sum("count")).scan(all=overall_max("hits"))
     return curve.rows.select("probes", "hits", (F.col("hits") / F.col("all")).alias("recall"))

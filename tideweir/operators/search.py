@@ -14,21 +14,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideweir.functions.vectors import to_matrix
-from tideweir.session import cut_lineage
+from tideweir.session import cut_lineage, shuffled
 
 TOP_K = 10
 MAX_BROADCAST_ENTRIES = 8_000_000
+MAX_HELD_HITS = 250_000
 MAX_CELLS = 32_768
 TILE_ROWS = 16_384
 
 _SCORES_AT_ONCE = 1_000_000
 _SCORE_SCALE = 10**9
+_RUN_COLUMNS = 64
+_VECTORS_PER_TASK = 250_000
+_HITS_PER_TASK = 1_500_000
 
 
 def similarity_search(
@@ -41,12 +45,12 @@ def similarity_search(
 ) -> DataFrame:
     """The ``k`` most similar vectors per query, as ``query_id``, ``rank``, ``hit_id`` and ``score``.
 
-    Queries with at most ``max_broadcast_entries`` numbers in all are sent to every task, and the
-    vectors are read once, where they lie. More queries meet the vectors tile by tile.
+    Queries with at most ``max_broadcast_entries`` numbers and `MAX_HELD_HITS` hits in all are sent to every
+    task, and the vectors are read once, where they lie. More queries meet the vectors tile by tile.
     """
     vectors = vectors.select("id", "vector")
     queries = queries.select("id", "vector")
-    most_queries = max_broadcast_entries // dimension
+    most_queries = min(max_broadcast_entries // dimension, MAX_HELD_HITS // max(k, 1))
     head = queries.limit(most_queries + 1).toArrow()
     if len(head) > most_queries:
         # Both sides are counted before they are tiled, and may be costly to compute.
@@ -74,18 +78,22 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
 
     Cells are numbered from 0 to at most `MAX_CELLS`. A query may be listed in several, a vector in one.
     A cell with more than about ``tile_rows`` rows on either side is covered by a grid of tiles, so no
-    task holds a large cell.
+    task holds a large cell. The number of tasks follows the rows of all tiles, and the hits that they can give.
     """
     sides = {"vector": vectors, "query": queries}
-    parts = {side: _parts_per_cell(rows, tile_rows) for side, rows in sides.items()}
+    sizes = {side: dict(rows.groupBy("cell").count().collect()) for side, rows in sides.items()}
+    parts = {side: _parts_per_cell(sizes[side], tile_rows) for side in sides}
+    searching_tasks, ranking_tasks = _tasks_needed(sizes["vector"], sizes["query"], k, tile_rows)
+    tile = ["cell", "vector_part", "query_part"]
 
-    def tiled(side: str, other: str) -> DataFrame:
-        return sides[side].select(
+    def tiled(side: str, other: str) -> GroupedData:
+        placed = sides[side].select(
             # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
             *[F.col(name).alias(name) for name in ("id", "vector", "cell")],
             F.pmod(F.hash("id"), parts[side]).alias(f"{side}_part"),
             F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
         )
+        return shuffled(placed, searching_tasks, *tile).groupBy(*tile)
 
     schema = _hit_schema(vectors, queries)
     arrow_schema = to_arrow_schema(schema)
@@ -93,14 +101,23 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
         return _best_hits(stored, asked, k, arrow_schema)
 
-    tile = ["cell", "vector_part", "query_part"]
-    tiles = tiled("vector", "query").groupBy(*tile).cogroup(tiled("query", "vector").groupBy(*tile))
-    return _ranked(tiles.applyInArrow(search, schema), k)
+    hits = tiled("vector", "query").cogroup(tiled("query", "vector")).applyInArrow(search, schema)
+    return _ranked(shuffled(hits, ranking_tasks, "query_id"), k)
+
 
+def _tasks_needed(stored: dict[int, int], asked: dict[int, int], k: int, tile_rows: int) -> tuple[int, int]:
+    """For so many rows per cell on each side: how many tasks search the tiles, and how many rank their hits."""
+    rows = hits = 0
+    for cell in stored.keys() | asked.keys():
+        vectors, queries = stored.get(cell, 1), asked.get(cell, 1)
+        visits = queries * math.ceil(vectors / tile_rows)
+        rows += visits + vectors * math.ceil(queries / tile_rows)
+        hits += min(visits * k, queries * vectors)
+    return math.ceil(rows / _VECTORS_PER_TASK), math.ceil(hits / _HITS_PER_TASK)
 
-def _parts_per_cell(rows: DataFrame, tile_rows: int) -> Column:
+
+def _parts_per_cell(sizes: dict[int, int], tile_rows: int) -> Column:
     """Into how many parts the rows of each ``cell`` are divided, looked up in a constant of bounded size."""
-    sizes = dict(rows.groupBy("cell").count().collect())
     parts = [math.ceil(sizes.get(cell, 1) / tile_rows) for cell in range(max(sizes, default=0) + 1)]
     return F.coalesce(F.get(F.from_json(F.lit(json.dumps(parts)), "array<int>"), "cell"), F.lit(1))
 
@@ -125,7 +142,7 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     for start in range(0, len(sources), step):
         scores = sources[start : start + step] @ targets.T
         scores /= np.outer(source_norms[start : start + step], target_norms)
-        closeness, columns = _best_columns(scores, kept)
+        closeness, columns = _best_columns_by_runs(scores, kept)
         rows = np.repeat(np.arange(len(scores)), kept)
         found = [asked["id"].take(rows + start), stored["id"].take(columns)]
         parts.append(pa.table([*found, scores[rows, columns], closeness], schema=schema))
@@ -150,6 +167,21 @@ def _best_columns(scores: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray
     return -distance, columns
 
 
+def _best_columns_by_runs(scores: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_best_columns`, quicker on wide rows: they all lie in the ``kept`` runs of columns with the best maxima."""
+    height, width = scores.shape
+    if width < 4 * kept * _RUN_COLUMNS:
+        return _best_columns(scores, kept)
+    starts = np.arange(0, width, _RUN_COLUMNS)
+    _, runs = _best_columns(np.maximum.reduceat(scores, starts, axis=1), kept)
+    firsts = np.sort(starts[runs].reshape(height, kept))
+    columns = (firsts[:, :, None] + np.arange(_RUN_COLUMNS)).reshape(height, kept * _RUN_COLUMNS)
+    # A short last run is filled up with a score below every cosine.
+    shortlist = np.where(columns < width, np.take_along_axis(scores, columns % width, axis=1), -2.0)
+    closeness, places = _best_columns(shortlist, kept)
+    return closeness, columns[np.repeat(np.arange(height), kept), places]
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("closeness"), "hit_id"))
     return hits.select("query_id", rank.alias("rank"), "hit_id", "score").where(F.col("rank") <= k)

@@ -132,6 +132,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffled(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """``rows`` partitioned by ``key`` into at least ``tasks`` tasks, however few shuffle partitions the session has.
+
+    Rows that one task could hold are divided as Spark sees fit.
+    """
+    if tasks <= 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, by which it also chooses broadcasts. It is huge where nothing is known."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
