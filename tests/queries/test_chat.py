@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 
 from tests.support import by_hand
-from tests.support.tables import Tables, assert_same_rows, grouped, pick, rows_of
+from tests.support.tables import Tables, assert_same_rows, grouped, physical_plan, pick, rows_of
 from tideweir.plans import chat, chat_sql, drafts
 
 
@@ -184,3 +184,12 @@ def test_published_frames(spark, tables):
     result = rows_of(chat.chat_frames_publish_job(spark, tables.folder))
     assert_frames_hold_the_chat(result, tables)
     assert len(grouped(result, "topic_id message_key frame_start_ns")) == len(result)
+
+
+def test_published_frames_are_read_back_in_tasks_of_bounded_size(spark, awkward, monkeypatch):
+    monkeypatch.setattr("tideweir.jobs.chat.MESSAGES_PER_TASK", 20)
+    result = chat.chat_frames_publish_job(spark, awkward.folder)
+    assert "Broadcast" not in physical_plan(result)
+    result = rows_of(result.selectExpr("*", "spark_partition_id() AS task"))
+    assert max(map(len, grouped(result, "task").values())) <= 40
+    assert_frames_hold_the_chat(result, awkward)

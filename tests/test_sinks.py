@@ -148,6 +148,16 @@ def test_offsets_go_on_without_gaps_across_batches_and_writers(spark, tmp_path,
         TopicFolder(spark, tmp_path / "events", partitions=4)
 
 
+def test_a_large_batch_is_numbered_in_tasks_of_bounded_size(spark, tmp_path, tiny_slices, monkeypatch):
+    monkeypatch.setattr("tideweir.sinks.topics.MESSAGES_PER_TASK", 50)
+    topic = TopicFolder(spark, tmp_path, partitions=1)
+    for start in (0, 1_000):
+        topic.publish(encode_messages(spark.range(start, start + 1_000), F.lit("hot")), "id")
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("commit=*/*.parquet")) <= 150
+    messages = decode_records(topic.read(), "id long").select("id", "msg_offset")
+    assert_same_rows(messages, [{"id": number, "msg_offset": number} for number in range(2_000)])
+
+
 @pytest.mark.parametrize(("compression", "codec"), [("gzip", "GZIP"), ("none", "UNCOMPRESSED")])
 def test_topic_compression(spark, tmp_path, compression, codec):
     TopicFolder(spark, tmp_path, compression=compression).publish(encode_messages(pairs(spark, a=1), "key"), "value")

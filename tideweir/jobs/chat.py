@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
@@ -26,9 +27,9 @@ from tideweir.operators.frames import FRAME_SPAN, encode_frames, unpack_frames
 from tideweir.operators.messages import message_key
 from tideweir.operators.shaping import merge_topics, with_lineage
 from tideweir.operators.typing_activity import TYPING_TIMEOUT, draft_moods, typing_events
-from tideweir.session import spread
+from tideweir.session import shuffled, spread
 from tideweir.sinks.tables import AppendTable, KeyedTable, read_table
-from tideweir.sinks.topics import TopicFolder
+from tideweir.sinks.topics import MESSAGES_PER_TASK, TopicFolder
 from tideweir.sources.files import read_parquet, stream_files
 from tideweir.sources.schemas import BANNED_TERMS, CHAT_EVENTS, CHAT_SCORES
 from tideweir.sources.word_lists import read_word_list
@@ -230,14 +231,17 @@ def publish_frames(
         topic.publish(frames, ["frame_start_ns", *CHAT_STREAM], batch.token)
 
     run_per_backlog(_chat(spark, source, options), publish, f"{output}/checkpoint", options)
-    position = ["partition_no", "msg_offset"]
+    messages, position = topic.read(), ["partition_no", "msg_offset"]
+    tasks = math.ceil(messages.count() / MESSAGES_PER_TASK)
     contents = (
-        unpack_frames(spread(topic.read()), *sections)
+        shuffled(unpack_frames(spread(messages), *sections), tasks, *position)
         .groupBy(*position, "topic_id")
         .agg(align(F.min("ts_ns"), nanos(span)).alias("frame_start_ns"), F.count("*").alias("entries"))
     )
     key, value = message_key().alias("message_key"), F.col("msg_value").cast("string").alias("message_value")
-    return topic.read().join(contents, position).select("topic_id", key, "frame_start_ns", "entries", value)
+    # Spark judges the contents by the compressed topic, and would broadcast them, one row for every message.
+    joined = shuffled(messages, tasks, *position).join(contents.hint("shuffle_hash"), position)
+    return joined.select("topic_id", key, "frame_start_ns", "entries", value)
 
 
 def buffer_chat(

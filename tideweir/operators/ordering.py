@@ -37,16 +37,18 @@ def with_sequence(
     into: str = "row_no",
     chunk_size: int | None = None,
     carried: DataFrame | None = None,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 0 without gaps.
 
     With ``chunk_size``, ``chunk_no`` numbers the runs of that many consecutive rows. ``carried``
-    holds the ``rows_before`` of keys whose numbering began in earlier batches.
+    holds the ``rows_before`` of keys whose numbering began in earlier batches. For ``task_rows``,
+    see `Timeline.of`.
     """
     if carried is None:
-        counted = Timeline.of(rows, key, order).scan(_count=running_count())
+        counted = Timeline.of(rows, key, order, task_rows=task_rows).scan(_count=running_count())
     else:
-        timeline = Timeline.of(after_carried(carried, rows), key, [FRESH, *as_names(order)])
+        timeline = Timeline.of(after_carried(carried, rows), key, [FRESH, *as_names(order)], task_rows=task_rows)
         counted = timeline.scan(_count=running_sum(F.coalesce("rows_before", F.lit(1)))).where(F.col(FRESH))
     numbered = counted.rows.select(*rows.columns, (F.col("_count") - 1).alias(into))
     return numbered if chunk_size is None else numbered.withColumn("chunk_no", floor_div(into, chunk_size))

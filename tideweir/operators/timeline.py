@@ -18,6 +18,7 @@ so a recomputed task sees the same slices. Without hot keys the plan is a plain
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -28,7 +29,7 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from tideweir.functions.columns import ColumnOrName, Names, as_column, as_names
 from tideweir.operators.keyed import lookup
-from tideweir.session import cached, estimated_bytes, shuffle_partitions
+from tideweir.session import cached, estimated_bytes, shuffle_partitions, shuffled
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tideweir.minSliceRows"
@@ -151,12 +152,16 @@ class Timeline:
     """True for the rows of keys that span several slices; ``None`` if there are no such keys."""
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Names, order: Names, *, like: DataFrame | None = None) -> Timeline:
+    def of(
+        cls, rows: DataFrame, key: Names, order: Names, *, like: DataFrame | None = None, task_rows: int | None = None
+    ) -> Timeline:
         """Plan the slices of ``rows``, in one pass over their key and order columns unless they are plainly few.
 
         ``key`` may be empty, for one order over the whole table, and may hold nulls. The ``order``
         columns should tell the rows of a key apart. Where ``rows`` is costly to compute, ``like``
         names a cheaper frame with about the same keys and order values to sample instead.
+
+        Slices go to the session's shuffle partitions or, with ``task_rows``, to one task for about so many rows.
         """
         if rows.isStreaming:
             raise ValueError("a timeline needs a table; tideweir.streaming carries ordered operators across batches")
@@ -165,7 +170,7 @@ class Timeline:
         place = [key_hash.alias(_KEY_HASH)]
         place += [_sortable(rows, name).alias(f"order_{index}") for index, name in enumerate(order)]
         places = (rows if like is None else like).select(*place)
-        cuts = _choose_cuts(places)
+        cuts, tasks = _choose_cuts(places, task_rows)
         if key and not cuts:
             return cls(rows.withColumn(SLICE, F.lit(0)), key, order, None)
         is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts})) if key else F.lit(True)
@@ -173,7 +178,7 @@ class Timeline:
         sliced = located.withColumn(SLICE, F.when(is_cut, F.col(SLICE)).otherwise(0)).drop(_PLACE)
         if not cuts:
             return cls(sliced, key, order, None)
-        return cls(_shuffled_once(sliced, [*key, SLICE]), key, order, is_cut)
+        return cls(_shuffled_once(sliced, [*key, SLICE], tasks), key, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -209,7 +214,7 @@ class Timeline:
         return replace(self, sliced=joined.withColumns(combined).drop(*carry.values()))
 
 
-def _shuffled_once(rows: DataFrame, group: list[str]) -> DataFrame:
+def _shuffled_once(rows: DataFrame, group: list[str], tasks: int) -> DataFrame:
     """``rows`` partitioned by ``group`` in one shuffle that all their uses in a query share.
 
     Spark reuses a shuffle only among identical plans, and would first push each use's own filters and
@@ -217,7 +222,7 @@ def _shuffled_once(rows: DataFrame, group: list[str]) -> DataFrame:
     as far as Spark knows, and mentions every column.
     """
     barrier = (F.spark_partition_id() >= 0) | (F.struct("*").cast("string") == "")
-    return rows.repartition(*group).where(barrier)
+    return shuffled(rows, tasks, *group).where(barrier)
 
 
 def _sortable(rows: DataFrame, name: str) -> Column:
@@ -225,8 +230,8 @@ def _sortable(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if isinstance(rows.schema[name].dataType, TimestampType) else F.col(name)
 
 
-def _choose_cuts(places: DataFrame) -> list[Row]:
-    """The sorted places at which a new slice starts.
+def _choose_cuts(places: DataFrame, task_rows: int | None) -> tuple[list[Row], int]:
+    """The sorted places at which a new slice starts, and how many tasks of ``task_rows`` the rows fill.
 
     A key is cut if it has more rows than one task's fair part, and more than the least slice size. It
     then gets a cut after every `_SAMPLES_PER_SLICE` of its sampled rows.
@@ -234,20 +239,21 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     spark = places.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if estimated_bytes(places) <= slice_rows * _BYTES_PER_PLACE:
-        return []
+        return [], 1
     share = min(_SAMPLES_PER_SLICE, slice_rows)
-    tasks = shuffle_partitions(spark)
     # Unlike ``sample``, a draw by hash is a filter, which Spark moves ahead of costly parsing.
     draw = F.xxhash64(*places.drop(_KEY_HASH).columns) / 2.0**64 + 0.5
     with cached(places.where(draw <= share / slice_rows)) as sample:
         sampled = sample.count()
         if sampled <= share:
-            return []
+            return [], 1
+        filled = math.ceil(sampled / share * slice_rows / task_rows) if task_rows else 1
+        tasks = max(shuffle_partitions(spark), filled)
         kept = min(sampled, share * min(_SLICES_PER_TASK * tasks, MAX_CUTS // 2))
         same_key = Window.partitionBy(_KEY_HASH)
         before = F.row_number().over(same_key.orderBy(*places.columns)) - 1
         is_hot = F.count("*").over(same_key) > kept / tasks
-        return (
+        cuts = (
             sample.sample(kept / sampled, seed=0)
             .withColumn("starts_slice", is_hot & (before > 0) & (before % share == 0))
             .where("starts_slice")
@@ -255,6 +261,7 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
             .orderBy(*places.columns)
             .take(MAX_CUTS)
         )
+    return cuts, filled
 
 
 def _count_cuts_passed(rows: DataFrame, cuts: list[Row], schema: StructType) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideweir.functions.columns import Names, as_names
+from tideweir.functions.columns import Names, as_names, once
 from tideweir.operators.ordering import with_sequence
 from tideweir.sinks.tables import AppendTable
 from tideweir.sources.schemas import TOPIC_MESSAGES
 
 DEFAULT_PARTITIONS = 8
+MESSAGES_PER_TASK = 100_000
 
 # Producer settings for compressed topics: large batches that wait to fill up compress best.
 KAFKA_BATCH_BYTES = 10_485_760
@@ -47,13 +48,16 @@ class TopicFolder(AppendTable):
     def _positioned(self, messages: DataFrame, order: list[str], first_offsets: list[int]) -> DataFrame:
         key_hash = F.when(F.col("msg_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("msg_key"))
         places = {f"_order_{name}": F.col(name) for name in order}
-        partition = F.pmod(key_hash, F.lit(self.partitions)).cast("int").alias("partition_no")
+        # Spark would fold a constant key away, and then shuffle the messages again into fewer tasks.
+        partition = once(F.pmod(key_hash, F.lit(self.partitions)).cast("int")).alias("partition_no")
         placed = messages.withColumns(places).select(*places, partition, "msg_key", "msg_value", "headers")
         carried = None
         if any(first_offsets):
             starts = F.posexplode(F.lit(first_offsets)).alias("partition_no", "rows_before")
             carried = self.spark.range(1, numPartitions=1).select(starts)
-        numbered = with_sequence(placed, list(places), "partition_no", into="msg_offset", carried=carried)
+        numbered = with_sequence(
+            placed, list(places), "partition_no", into="msg_offset", carried=carried, task_rows=MESSAGES_PER_TASK
+        )
         return numbered.withColumns({"topic": F.lit(self.name), "broker_time": F.current_timestamp()})
 
     def _next_offsets(self) -> list[int]:
