@@ -134,3 +134,24 @@ def test_a_stored_index_gives_the_hits_of_an_exact_search(spark, tmp_path):
     for k in (10, 200):
         expected = rows_of(similarity_search(vectors, queries, 32, k))
         assert_same_rows(search_cell_index(queries, f"{tmp_path}/index", k=k), expected)
+
+
+@pytest.fixture
+def candidates(monkeypatch):
+    """For each search, how many hits its tiles hand on to be ranked."""
+    counts, ranked = [], search._ranked
+
+    def counting(hits, k):
+        counts.append(hits.count())
+        return ranked(hits, k)
+
+    monkeypatch.setattr(search, "_ranked", counting)
+    return counts
+
+
+def test_neighbours_are_ranked_from_few_candidates_even_if_every_cell_is_read(spark, candidates):
+    matrix = np.random.default_rng(11).normal(size=(900, 32))
+    units = dict(enumerate(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+    assert recall_of(approximate_neighbours(table_of(spark, matrix), 32), units) == 1
+    # The best of each of the 30 cells would be over 300 for a vector.
+    assert max(candidates) < 100 * len(matrix)

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_rows, unit_vector
 from tideweir.operators.keyed import lookup
-from tideweir.operators.search import MAX_CELLS, TOP_K, search_cells, similarity_search
+from tideweir.operators.search import LEAST_SCORE, MAX_CELLS, TOP_K, search_cells, similarity_search
 from tideweir.operators.timeline import Timeline, overall_max, running_sum
 from tideweir.session import cached, cut_lineage
 
@@ -95,7 +95,8 @@ def search_index(
     """The exact ``k`` best hits per query, from a ``search`` that looks queries up in their ``cell``.
 
     The nearest cells give each query a ``k``-th best score. It then meets every cell in which a member
-    could score as much: few among clustered vectors, and up to all among vectors without structure.
+    could score as much: few among clustered vectors, and up to all among vectors without structure. It
+    takes that score along as its `LEAST_SCORE`, so that a cell gives only hits that can be among the best.
 
     With ``probes``, only so many nearest cells are read; `recall_by_probes` tells what that misses.
     """
@@ -109,7 +110,7 @@ def search_index(
 
 
 def _with_cells_in_reach(queries: DataFrame, centres: np.ndarray, radii: np.ndarray) -> DataFrame:
-    """Each query once for each ``cell`` that could hold a vector with the score ``to_beat``."""
+    """Each query once for each ``cell`` that could hold a vector with the score ``to_beat``, its `LEAST_SCORE`."""
     shared = queries.sparkSession.sparkContext.broadcast((centres, radii))
     step = max(1, _SCORES_AT_ONCE // len(centres))
 
@@ -121,10 +122,12 @@ def _with_cells_in_reach(queries: DataFrame, centres: np.ndarray, radii: np.ndar
                 in_reach = _least_angles(unit_rows(to_matrix(block["vector"])), *shared.value) <= reach[:, None]
                 offsets = np.append(0, in_reach.sum(axis=1).cumsum()).astype(np.int32)
                 cells = pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].astype(np.int32))
-                yield block.select(["id", "vector"]).append_column("cells", cells)
+                yield block.select(["id", "vector", "to_beat"]).append_column("cells", cells)
 
-    schema = StructType([queries.schema["id"], queries.schema["vector"]]).add("cells", ArrayType(IntegerType()))
-    return queries.mapInArrow(list_cells, schema).select("id", "vector", F.explode("cells").alias("cell"))
+    schema = StructType([queries.schema[name] for name in ("id", "vector", "to_beat")])
+    listed = queries.mapInArrow(list_cells, schema.add("cells", ArrayType(IntegerType())))
+    least_score = (F.col("to_beat") - _SLACK).alias(LEAST_SCORE)
+    return listed.select("id", "vector", least_score, F.explode("cells").alias("cell"))
 
 
 def _least_angles(units: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 MAX_HELD_HITS = 250_000
 MAX_CELLS = 32_768
 TILE_ROWS = 16_384
+LEAST_SCORE = "least_score"
 
 _SCORES_AT_ONCE = 1_000_000
 _SCORE_SCALE = 10**9
@@ -79,6 +80,8 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     Cells are numbered from 0 to at most `MAX_CELLS`. A query may be listed in several, a vector in one.
     A cell with more than about ``tile_rows`` rows on either side is covered by a grid of tiles, so no
     task holds a large cell. The number of tasks follows the rows of all tiles, and the hits that they can give.
+
+    Queries may have a column `LEAST_SCORE`. Hits that score less then never leave their tile.
     """
     sides = {"vector": vectors, "query": queries}
     sizes = {side: dict(rows.groupBy("cell").count().collect()) for side, rows in sides.items()}
@@ -87,9 +90,10 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     tile = ["cell", "vector_part", "query_part"]
 
     def tiled(side: str, other: str) -> GroupedData:
+        names = [name for name in ("id", "vector", "cell", LEAST_SCORE) if name in sides[side].columns]
         placed = sides[side].select(
             # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
-            *[F.col(name).alias(name) for name in ("id", "vector", "cell")],
+            *[F.col(name).alias(name) for name in names],
             F.pmod(F.hash("id"), parts[side]).alias(f"{side}_part"),
             F.explode(F.sequence(F.lit(0), parts[other] - 1)).alias(f"{other}_part"),
         )
@@ -136,16 +140,22 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     sources = to_matrix(asked["vector"])
     target_norms = np.linalg.norm(targets, axis=1)
     source_norms = np.linalg.norm(sources, axis=1)
+    floors = asked[LEAST_SCORE].to_numpy() if LEAST_SCORE in asked.column_names else None
     kept = min(k, len(targets))
     step = max(1, _SCORES_AT_ONCE // len(targets))
     parts = []
     for start in range(0, len(sources), step):
         scores = sources[start : start + step] @ targets.T
         scores /= np.outer(source_norms[start : start + step], target_norms)
+        askers = np.arange(start, start + len(scores))
+        if floors is not None:
+            has_hits = scores.max(axis=1) >= floors[askers]
+            scores, askers = scores[has_hits], askers[has_hits]
         closeness, columns = _best_columns_by_runs(scores, kept)
         rows = np.repeat(np.arange(len(scores)), kept)
-        found = [asked["id"].take(rows + start), stored["id"].take(columns)]
-        parts.append(pa.table([*found, scores[rows, columns], closeness], schema=schema))
+        best = scores[rows, columns]
+        hits = pa.table([asked["id"].take(askers[rows]), stored["id"].take(columns), best, closeness], schema=schema)
+        parts.append(hits if floors is None else hits.filter(best >= floors[askers[rows]]))
     return pa.concat_tables(parts)
 
 
