@@ -11,7 +11,7 @@ from tests.queries.test_search import recall_of
 from tests.support import by_hand
 from tests.support.tables import assert_same_rows, column, frame_of, physical_plan, rows_of
 from tideweir.functions.columns import as_schema
-from tideweir.jobs.vectors import VECTOR_TOPIC, build_cell_index, search_cell_index
+from tideweir.jobs.vectors import VECTOR_TOPIC, answer_queries, build_cell_index, search_cell_index
 from tideweir.operators import search
 from tideweir.operators.neighbours import approximate_neighbours, recall_by_probes, with_nearest_cells
 from tideweir.operators.search import best_per_task, search_cells, similarity_search
@@ -155,3 +155,25 @@ def test_neighbours_are_ranked_from_few_candidates_even_if_every_cell_is_read(sp
     assert recall_of(approximate_neighbours(table_of(spark, matrix), 32), units) == 1
     # The best of each of the 30 cells would be over 300 for a vector.
     assert max(candidates) < 100 * len(matrix)
+
+
+def index_of(spark, folder, stored):
+    # The messages are made up for the test.
+    bodies = [json.dumps({"doc_uuid": f"{number:04}", "embeddings": row}) for number, row in enumerate(stored.tolist())]
+    messages = [(VECTOR_TOPIC, 0, offset, body.encode()) for offset, body in enumerate(bodies)]
+    schema = "topic string, partition_no int, msg_offset long, msg_value binary"
+    spark.createDataFrame(messages, schema).write.parquet(f"{folder}/topic")
+    build_cell_index(spark, f"{folder}/topic", f"{folder}/index", cells=None)
+    return f"{folder}/index"
+
+
+def test_streamed_queries_are_answered_exactly_from_few_candidates(spark, tmp_path, candidates):
+    pick = np.random.default_rng(12)
+    stored, distinct = (pick.integers(-99, 100, size=(count, 32)).astype(float) for count in (900, 30))
+    asked = np.concatenate([distinct, distinct[:5]])
+    queries = table_of(spark, asked).select("id", F.col("vector").cast("array<float>"))
+    queries.toDF("query_id", "embedding").write.parquet(f"{tmp_path}/queries")
+    answers = answer_queries(spark, f"{tmp_path}/queries", index_of(spark, tmp_path, stored), f"{tmp_path}/answers")
+    hits = answers.withColumn("hit_id", F.col("doc_uuid").cast("int")).drop("doc_uuid")
+    assert_same_rows(hits, hits_by_hand(stored, asked))
+    assert max(candidates) < 100 * len(distinct)
