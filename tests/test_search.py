@@ -177,3 +177,11 @@ def test_streamed_queries_are_answered_exactly_from_few_candidates(spark, tmp_pa
     hits = answers.withColumn("hit_id", F.col("doc_uuid").cast("int")).drop("doc_uuid")
     assert_same_rows(hits, hits_by_hand(stored, asked))
     assert max(candidates) < 100 * len(distinct)
+
+
+def test_a_stored_index_hands_on_few_candidates_but_all_that_tie(spark, tmp_path, candidates):
+    stored = np.random.default_rng(13).choice([-1.0, 1.0], size=(900, 32))
+    stored[::60] = stored[0]
+    hits = search_cell_index(table_of(spark, stored[:30]), index_of(spark, tmp_path, stored))
+    assert_same_rows(hits.withColumn("hit_id", F.col("hit_id").cast("int")), hits_by_hand(stored, stored[:30]))
+    assert max(candidates) < 100 * 30
