@@ -12,7 +12,7 @@ from tests.support import by_hand
 from tests.support.tables import assert_same_rows, column, frame_of, physical_plan, rows_of
 from tideweir.functions.columns import as_schema
 from tideweir.jobs.vectors import VECTOR_TOPIC, answer_queries, build_cell_index, search_cell_index
-from tideweir.operators import search
+from tideweir.operators import neighbours, search
 from tideweir.operators.neighbours import approximate_neighbours, recall_by_probes, with_nearest_cells
 from tideweir.operators.search import best_per_task, search_cells, similarity_search
 from tideweir.session import overridden
@@ -185,3 +185,70 @@ def test_a_stored_index_hands_on_few_candidates_but_all_that_tie(spark, tmp_path
     hits = search_cell_index(table_of(spark, stored[:30]), index_of(spark, tmp_path, stored))
     assert_same_rows(hits.withColumn("hit_id", F.col("hit_id").cast("int")), hits_by_hand(stored, stored[:30]))
     assert max(candidates) < 100 * 30
+
+
+@pytest.fixture
+def copies(monkeypatch):
+    """For each side of each search, how many rows every task sends to the tiles."""
+    counts, shuffled = [], search.shuffled
+
+    def counting(rows, tasks, *key):
+        if "vector_part" in key:
+            counts.append(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return shuffled(rows, tasks, *key)
+
+    monkeypatch.setattr(search, "shuffled", counting)
+    return counts
+
+
+def test_a_streamed_query_is_not_copied_for_every_cell_that_it_meets(spark, tmp_path, copies):
+    pick = np.random.default_rng(14)
+    stored, asked = (pick.integers(-99, 100, size=(count, 32)).astype(float) for count in (400, 200))
+    queries = table_of(spark, asked).select("id", F.col("vector").cast("array<float>"))
+    queries.toDF("query_id", "embedding").write.parquet(f"{tmp_path}/queries")
+    answers = answer_queries(spark, f"{tmp_path}/queries", index_of(spark, tmp_path, stored), f"{tmp_path}/answers")
+    hits = answers.withColumn("hit_id", F.col("doc_uuid").cast("int")).drop("doc_uuid")
+    assert_same_rows(hits, hits_by_hand(stored, asked))
+    # Every query meets nearly all of the 20 cells, and these fit in one tile.
+    assert sum(copies[-1]) == len(asked)
+
+
+@pytest.mark.parametrize("tile_rows", [20, 1_000], ids=["a cell larger than a tile", "too many cells for a bundle"])
+def test_a_query_meets_exactly_the_cells_on_its_list(spark, tile_rows):
+    pick = np.random.default_rng(15)
+    stored, asked = (pick.choice([-1.0, 1.0, 2.0], size=(count, 4)) for count in (300, 40))
+    cells = np.where(np.arange(300) < 60, 7, 2 * pick.integers(50, size=300)).tolist()
+    lists = [[], [1], [120], *(np.flatnonzero(pick.random(110) < 0.6).tolist() for _ in asked[3:])]
+    schema = "id long, vector array<double>"
+    vectors = spark.createDataFrame([*zip(range(300), stored.tolist(), cells)], f"{schema}, cell int")
+    queries = spark.createDataFrame([*zip(range(40), asked.tolist(), lists)], f"{schema}, cells array<int>")
+    expected = [
+        {"query_id": number, "rank": rank, "hit_id": hit, "score": score}
+        for number, (query, listed) in enumerate(zip(asked, lists))
+        if (met := {hit: stored[hit] for hit, cell in enumerate(cells) if cell in listed})
+        for rank, hit, score in by_hand.best_matches(query, met)
+    ]
+    assert_same_rows(search_cells(vectors, queries, tile_rows=tile_rows), expected)
+
+
+def test_a_hit_barely_above_the_least_score_is_kept(spark):
+    stored, asked = np.split(np.random.default_rng(16).normal(size=(101, 32)), [1])
+    expected = hits_by_hand(stored, asked)
+    rows = [(hit["query_id"], query, [0], float(hit["score"]) - 2e-9) for hit, query in zip(expected, asked.tolist())]
+    queries = spark.createDataFrame(rows, "id long, vector array<double>, cells array<int>, least_score double")
+    assert_same_rows(search_cells(table_of(spark, stored).withColumn("cell", F.lit(0)), queries), expected)
+
+
+def test_more_cells_to_list_get_more_tasks(spark, monkeypatch, copies):
+    monkeypatch.setattr(neighbours, "_LISTED_CELLS_PER_TASK", 1_000)
+    matrix = np.random.default_rng(17).normal(size=(400, 32))
+    units = dict(enumerate(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+    assert recall_of(approximate_neighbours(table_of(spark, matrix), 32), units) == 1
+    # Each of the 400 vectors can list 20 cells.
+    assert len(copies[-1]) == 8
+
+
+def test_similar_cells_get_consecutive_numbers():
+    angles = np.array([0.0, 2.0, 0.2, 2.1, 0.1, 1.9])
+    centres = np.column_stack([np.cos(angles), np.sin(angles)])
+    assert neighbours.chained(centres).tolist() == centres[angles.argsort()].tolist()

@@ -18,6 +18,7 @@ from tideweir.operators.messages import with_json_body
 from tideweir.operators.neighbour_graph import COMPARISONS, graph_recall, neighbour_graph
 from tideweir.operators.neighbours import (
     cell_radii,
+    chained,
     fit_centres,
     recall_by_probes,
     rough_centres,
@@ -26,7 +27,7 @@ from tideweir.operators.neighbours import (
     with_cell_similarity,
     with_nearest_cells,
 )
-from tideweir.operators.search import TOP_K, search_cells
+from tideweir.operators.search import TOP_K, needed_cells, search_cells
 from tideweir.session import cached, cut_lineage, scratch_folder
 from tideweir.sinks.catalog import BUCKETS, NamedTable
 from tideweir.sinks.cell_index import RECALL, CellIndex
@@ -116,7 +117,7 @@ def build_cell_index(
     with cached(current_vectors(spark, source, topic, dimension)) as vectors:
         centres = np.eye(1, dimension)
         if size := vectors.count():
-            centres = rough_centres(vectors, size) if cells is None else fit_centres(vectors, cells)
+            centres = chained(rough_centres(vectors, size)) if cells is None else fit_centres(vectors, cells)
         members.replace(with_nearest_cells(vectors, centres).hint("rebalance", "cell"))
     # A search must choose its cells by the very centres that placed the members.
     numbered = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)})
@@ -136,8 +137,7 @@ def search_cell_index(queries: DataFrame, output: str, *, probes: int | None = N
 
     def search(probing: DataFrame, count: int) -> DataFrame:
         probing = cut_lineage(probing)
-        needed = probing.select("cell").distinct().toArrow()["cell"].to_pylist()
-        return search_cells(members.where(F.col("cell").isin(needed)), probing, count)
+        return search_cells(members.where(F.col("cell").isin(needed_cells(probing))), probing, count)
 
     return search_index(queries, search, *_cells(spark, output), k, probes)
 

@@ -22,9 +22,10 @@ from tideweir.functions.vectors import dot, from_matrix, norm, to_matrix, unit_r
 from tideweir.operators.keyed import lookup
 from tideweir.operators.search import LEAST_SCORE, MAX_CELLS, TOP_K, search_cells, similarity_search
 from tideweir.operators.timeline import Timeline, overall_max, running_sum
-from tideweir.session import cached, cut_lineage
+from tideweir.session import cached, cut_lineage, shuffled
 
 _SCORES_AT_ONCE = 2_000_000
+_LISTED_CELLS_PER_TASK = 25_000_000
 # So many cells give a query the score to beat. This affects only the work, never the hits.
 _FIRST_CELLS = 3
 # Widens every bound beyond the rounding of scores, so that tied hits are found too.
@@ -46,6 +47,15 @@ def rough_centres(vectors: DataFrame, size: int) -> np.ndarray:
     return fit_centres(vectors, min(max(math.isqrt(size), 2), MAX_CELLS), iterations=6, careful_start=False)
 
 
+def chained(centres: np.ndarray) -> np.ndarray:
+    """The centres, each followed by the most similar one left, so that a query's cells lie in few bundles."""
+    order, is_left = [0], np.arange(len(centres)) > 0
+    while is_left.any():
+        order.append(np.where(is_left, centres @ centres[order[-1]], -np.inf).argmax())
+        is_left[order[-1]] = False
+    return centres[order]
+
+
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1) -> DataFrame:
     """Each row once for each of the ``probes`` centres most similar to its vector, numbered in ``cell``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
@@ -92,7 +102,7 @@ def search_index(
     k: int = TOP_K,
     probes: int | None = None,
 ) -> DataFrame:
-    """The exact ``k`` best hits per query, from a ``search`` that looks queries up in their ``cell``.
+    """The exact ``k`` best hits per query, from a ``search`` that takes its queries as `search_cells` does.
 
     The nearest cells give each query a ``k``-th best score. It then meets every cell in which a member
     could score as much: few among clustered vectors, and up to all among vectors without structure. It
@@ -105,12 +115,14 @@ def search_index(
     queries = cut_lineage(queries.select("id", "vector"))
     first = search(with_nearest_cells(queries, centres, _FIRST_CELLS), k)
     to_beat = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("to_beat"))
-    bounded = cut_lineage(lookup(queries, to_beat, "id").fillna({"to_beat": -1.0}))
-    return search(_with_cells_in_reach(bounded, centres, radii), k)
+    bounded = lookup(queries, to_beat, "id").fillna({"to_beat": -1.0})
+    if (tasks := math.ceil(queries.count() * len(centres) / _LISTED_CELLS_PER_TASK)) > 1:
+        bounded = shuffled(bounded, tasks, "id")
+    return search(_with_cells_in_reach(cut_lineage(bounded), centres, radii), k)
 
 
 def _with_cells_in_reach(queries: DataFrame, centres: np.ndarray, radii: np.ndarray) -> DataFrame:
-    """Each query once for each ``cell`` that could hold a vector with the score ``to_beat``, its `LEAST_SCORE`."""
+    """Each query with the ``cells`` that could hold a vector with the score ``to_beat``, its `LEAST_SCORE`."""
     shared = queries.sparkSession.sparkContext.broadcast((centres, radii))
     step = max(1, _SCORES_AT_ONCE // len(centres))
 
@@ -127,7 +139,7 @@ def _with_cells_in_reach(queries: DataFrame, centres: np.ndarray, radii: np.ndar
     schema = StructType([queries.schema[name] for name in ("id", "vector", "to_beat")])
     listed = queries.mapInArrow(list_cells, schema.add("cells", ArrayType(IntegerType())))
     least_score = (F.col("to_beat") - _SLACK).alias(LEAST_SCORE)
-    return listed.select("id", "vector", least_score, F.explode("cells").alias("cell"))
+    return listed.select("id", "vector", least_score, "cells")
 
 
 def _least_angles(units: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -172,7 +184,7 @@ def approximate_neighbours(vectors: DataFrame, dimension: int, k: int = TOP_K, p
     distinct = candidates.where("copy_no = 1").select(F.col("digest").alias("id"), "vector")
 
     size = distinct.count()
-    centres = rough_centres(distinct, size) if size else np.eye(1, dimension)
+    centres = chained(rough_centres(distinct, size)) if size else np.eye(1, dimension)
     members = cut_lineage(with_nearest_cells(candidates.select("id", "vector"), centres))
     hits = search_index(distinct, partial(search_cells, members), centres, cell_radii(members, centres), k + 1, probes)
     best = hits.groupBy(F.col("query_id").alias("digest")).agg(

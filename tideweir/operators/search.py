@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideweir.functions.vectors import to_matrix
+from tideweir.functions.vectors import flatten_lists, to_matrix, unit_rows
 from tideweir.session import cut_lineage, shuffled
 
 TOP_K = 10
@@ -32,6 +33,7 @@ LEAST_SCORE = "least_score"
 _SCORES_AT_ONCE = 1_000_000
 _SCORE_SCALE = 10**9
 _RUN_COLUMNS = 64
+_BUNDLE_CELLS = 64
 _VECTORS_PER_TASK = 250_000
 _HITS_PER_TASK = 1_500_000
 
@@ -81,17 +83,26 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     A cell with more than about ``tile_rows`` rows on either side is covered by a grid of tiles, so no
     task holds a large cell. The number of tasks follows the rows of all tiles, and the hits that they can give.
 
+    Queries that meet many cells should have an ascending list ``cells`` in place of ``cell``. Small cells with
+    consecutive numbers then share their tiles as a bundle, and a query is copied per bundle, not per cell.
+
     Queries may have a column `LEAST_SCORE`. Hits that score less then never leave their tile.
     """
+    has_lists = "cell" not in queries.columns
+    cell_sizes = dict(vectors.groupBy("cell").count().collect())
+    bundles = _bundle_numbers(cell_sizes, tile_rows) if has_lists else None
     sides = {"vector": vectors, "query": queries}
-    sizes = {side: dict(rows.groupBy("cell").count().collect()) for side, rows in sides.items()}
-    parts = {side: _parts_per_cell(sizes[side], tile_rows) for side in sides}
+    sizes = {"vector": Counter(), "query": dict(_with_bundle(queries, bundles).groupBy("bundle").count().collect())}
+    for cell, size in cell_sizes.items():
+        sizes["vector"][bundles[cell] if has_lists else cell] += size
+    parts = {side: _parts_per_bundle(sizes[side], tile_rows) for side in sides}
     searching_tasks, ranking_tasks = _tasks_needed(sizes["vector"], sizes["query"], k, tile_rows)
-    tile = ["cell", "vector_part", "query_part"]
+    tile = ["bundle", "vector_part", "query_part"]
 
     def tiled(side: str, other: str) -> GroupedData:
-        names = [name for name in ("id", "vector", "cell", LEAST_SCORE) if name in sides[side].columns]
-        placed = sides[side].select(
+        rows = _with_bundle(sides[side], bundles)
+        names = [name for name in ("id", "vector", "bundle", "cell", "cells", LEAST_SCORE) if name in rows.columns]
+        placed = rows.select(
             # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
             *[F.col(name).alias(name) for name in names],
             F.pmod(F.hash("id"), parts[side]).alias(f"{side}_part"),
@@ -101,29 +112,73 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
 
     schema = _hit_schema(vectors, queries)
     arrow_schema = to_arrow_schema(schema)
+    best_hits = _best_hits_in_listed_cells if has_lists else _best_hits
 
     def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        return _best_hits(stored, asked, k, arrow_schema)
+        return best_hits(stored, asked, k, arrow_schema)
 
     hits = tiled("vector", "query").cogroup(tiled("query", "vector")).applyInArrow(search, schema)
     return _ranked(shuffled(hits, ranking_tasks, "query_id"), k)
 
 
+def needed_cells(queries: DataFrame) -> list[int]:
+    """The cells in which `search_cells` looks for some of the ``queries``."""
+    cell = F.col("cell") if "cell" in queries.columns else F.explode("cells")
+    return queries.select(cell.alias("cell")).distinct().toArrow()["cell"].to_pylist()
+
+
+def _bundle_numbers(sizes: dict[int, int], tile_rows: int) -> list[int]:
+    """The bundle of each cell: consecutive cells that fit in one tile. The last entry is for all further cells."""
+    bundles, bundle, rows, cells = [], 0, 0, 0
+    for cell in range(max(sizes, default=0) + 1):
+        size = sizes.get(cell, 0)
+        if rows + size > tile_rows or cells == _BUNDLE_CELLS:
+            bundle, rows, cells = bundle + 1, 0, 0
+        rows, cells = rows + size, cells + 1
+        bundles.append(bundle)
+    return [*bundles, bundle + 1]
+
+
+def _with_bundle(rows: DataFrame, bundles: list[int] | None) -> DataFrame:
+    """Each row once for each ``bundle`` of its ``cell`` or ``cells``. Without ``bundles``, every cell is one."""
+    if bundles is None:
+        return rows.withColumn("bundle", F.col("cell"))
+    if "cell" in rows.columns:
+        return rows.withColumn("bundle", _entry_of(bundles, "cell"))
+    numbers = np.array(bundles, dtype=np.int32)
+
+    @F.arrow_udf("array<struct<bundle: int, cells: array<int>>>")
+    def split(lists: pa.Array) -> pa.Array:
+        owners, cells = flatten_lists(lists)
+        own = numbers.take(cells, mode="clip")
+        starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(own, prepend=-1))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells)
+        offsets = np.searchsorted(owners[starts], np.arange(len(lists) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([own[starts], runs], ["bundle", "cells"]))
+
+    return rows.select(*rows.drop("bundle", "cells").columns, F.inline(split("cells")))
+
+
 def _tasks_needed(stored: dict[int, int], asked: dict[int, int], k: int, tile_rows: int) -> tuple[int, int]:
-    """For so many rows per cell on each side: how many tasks search the tiles, and how many rank their hits."""
+    """For so many rows per bundle on each side: how many tasks search the tiles, and how many rank their hits."""
     rows = hits = 0
-    for cell in stored.keys() | asked.keys():
-        vectors, queries = stored.get(cell, 1), asked.get(cell, 1)
+    for bundle in stored.keys() | asked.keys():
+        vectors, queries = stored.get(bundle, 1), asked.get(bundle, 1)
         visits = queries * math.ceil(vectors / tile_rows)
         rows += visits + vectors * math.ceil(queries / tile_rows)
         hits += min(visits * k, queries * vectors)
     return math.ceil(rows / _VECTORS_PER_TASK), math.ceil(hits / _HITS_PER_TASK)
 
 
-def _parts_per_cell(sizes: dict[int, int], tile_rows: int) -> Column:
-    """Into how many parts the rows of each ``cell`` are divided, looked up in a constant of bounded size."""
-    parts = [math.ceil(sizes.get(cell, 1) / tile_rows) for cell in range(max(sizes, default=0) + 1)]
-    return F.coalesce(F.get(F.from_json(F.lit(json.dumps(parts)), "array<int>"), "cell"), F.lit(1))
+def _parts_per_bundle(sizes: dict[int, int], tile_rows: int) -> Column:
+    """Into how many parts the rows of each ``bundle`` are divided."""
+    parts = [math.ceil(sizes.get(bundle, 1) / tile_rows) for bundle in range(max(sizes, default=0) + 1)]
+    return F.coalesce(_entry_of(parts, "bundle"), F.lit(1))
+
+
+def _entry_of(numbers: list[int], place: str) -> Column:
+    """The one of the ``numbers`` at ``place``, looked up in a constant of bounded size."""
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<int>"), place)
 
 
 def _hit_schema(vectors: DataFrame, queries: DataFrame) -> StructType:
@@ -159,6 +214,35 @@ def _best_hits(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) ->
     return pa.concat_tables(parts)
 
 
+def _best_hits_in_listed_cells(stored: pa.Table, asked: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
+    """`_best_hits` among the stored vectors whose ``cell`` is one of the asked vector's ``cells``."""
+    best = schema.empty_table()
+    if not len(stored) or not len(asked):
+        return best
+    owners, listed = flatten_lists(asked["cells"].combine_chunks())
+    stored, asked = stored.combine_chunks(), asked.drop_columns("cells").combine_chunks()
+    targets, sources = (unit_rows(to_matrix(side["vector"])).astype(np.float32) for side in (stored, asked))
+    floors = asked[LEAST_SCORE].to_numpy() if LEAST_SCORE in asked.column_names else None
+    cells = stored["cell"].to_numpy()
+    for cell in np.unique(cells):
+        members, askers = np.flatnonzero(cells == cell), owners[listed == cell]
+        if floors is not None:
+            askers = askers[_score_ceilings(sources[askers], targets[members]) >= floors[askers]]
+        best = pa.concat_tables([best, _best_hits(stored.take(members), asked.take(askers), k, schema)])
+        if len(best) > 2 * k * len(asked):
+            best = _best_of(best, k)
+    return _best_of(best, k) if len(best) > k * len(asked) else best
+
+
+def _score_ceilings(sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each source, a score that no target exceeds. Both are unit vectors, whose rounding is allowed for."""
+    step = max(1, _SCORES_AT_ONCE // len(targets))
+    best = np.empty(len(sources))
+    for start in range(0, len(sources), step):
+        best[start : start + step] = (targets @ sources[start : start + step].T).max(axis=0)
+    return best + (targets.shape[1] + 2) * np.finfo(targets.dtype).eps
+
+
 def _best_of(hits: pa.Table, k: int) -> pa.Table:
     ordered = hits.sort_by([("query_id", "ascending"), ("closeness", "descending"), ("hit_id", "ascending")])
     firsts = pc.rank(ordered["query_id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
