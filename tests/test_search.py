@@ -252,3 +252,18 @@ def test_similar_cells_get_consecutive_numbers():
     angles = np.array([0.0, 2.0, 0.2, 2.1, 0.1, 1.9])
     centres = np.column_stack([np.cos(angles), np.sin(angles)])
     assert neighbours.chained(centres).tolist() == centres[angles.argsort()].tolist()
+
+
+@pytest.mark.parametrize("place", ["cell", "cells"])
+def test_a_collection_that_is_searched_for_itself_is_copied_in_tasks_of_bounded_size(spark, monkeypatch, copies, place):
+    monkeypatch.setattr(search, "_VECTORS_PER_TASK", 300)
+    stored = np.random.default_rng(18).normal(size=(150, 4))
+    rows = table_of(spark, stored).coalesce(1)
+    vectors = queries = rows.withColumn("cell", F.lit(0))
+    if place == "cells":
+        vectors = rows.withColumn("cell", (F.col("id") % 30).cast("int"))
+        queries = rows.withColumn("cells", F.lit(list(range(30))))
+    assert_same_rows(search_cells(vectors, queries, tile_rows=25), hits_by_hand(stored, stored))
+    # Each side lies in one partition, and each of its rows goes to six tiles.
+    assert [sum(side) for side in copies] == [900, 900]
+    assert max(map(max, copies)) <= 300

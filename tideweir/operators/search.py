@@ -100,7 +100,12 @@ def search_cells(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, tile_ro
     tile = ["bundle", "vector_part", "query_part"]
 
     def tiled(side: str, other: str) -> GroupedData:
-        rows = _with_bundle(sides[side], bundles)
+        rows = sides[side]
+        is_copied = "cell" not in rows.columns or max(sizes[other].values(), default=0) > tile_rows
+        if is_copied and searching_tasks > 1:
+            # A task buffers all the copies that it makes, so the rows are dealt out before they multiply.
+            rows = shuffled(rows, searching_tasks)
+        rows = _with_bundle(rows, bundles)
         names = [name for name in ("id", "vector", "bundle", "cell", "cells", LEAST_SCORE) if name in rows.columns]
         placed = rows.select(
             # Both sides may stem from one table; a cogroup can tell their columns apart only if they are new.
